@@ -10,12 +10,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import estimated_bytes
+from closebell.operators.skew import fits_one_task
 from closebell.sources.scratch import materialize
 
 BLOCK_ROWS = 8192
-# Grouped input that is no larger than this altogether cannot overload a task, however it is skewed.
-ONE_TASK_BYTES = 8 << 20
 
 _SLICE = "_slice"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
@@ -54,7 +52,7 @@ def with_preceding(
         return Window.partitionBy(*partition).orderBy(*sequence).rowsBetween(Window.unboundedPreceding, -1)
 
     calls = {name: F.expr(f"{function}({value})") for name, (function, value) in aggregates.items()}
-    if keys and estimated_bytes(rows) <= ONE_TASK_BYTES:
+    if keys and fits_one_task(rows):
         return rows.withColumns({name: call.over(before(keys, order)) for name, call in calls.items()})
 
     pieces = [*keys, _SLICE]

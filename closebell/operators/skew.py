@@ -1,5 +1,6 @@
 """Joins and per-key picks that stay balanced when one stock holds a large share of all rows."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all of ``rows`` are no more than one shuffle partition should hold, so that their skew can't matter."""
+    return estimated_bytes(rows) <= _byte_setting(rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether flat ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Estimates are far too high after joins and selective filters, so a failing estimate is checked by measuring.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
     if estimated_bytes(rows) <= limit:
@@ -71,6 +77,11 @@ def last_per(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return _pick(rows, keys, order, "max")
 
 
+def _byte_setting(rows: DataFrame, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", rows.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
 def _pick(rows: DataFrame, keys: Sequence[str], order: str, extreme: str) -> DataFrame:
     # One aggregate per column rather than one struct: fixed-width columns then stay in a hash aggregate, and
     # columns that nobody reads are pruned down to the scan.

@@ -36,27 +36,28 @@ def _table_sizes(wh: Warehouse) -> DataFrame:
 
 def _fact_profile(wh: Warehouse) -> DataFrame:
     faults = {
-        "date_key_orphans": "_day is null",
+        "date_key_orphans": "day is null",
         **{f"null_{measure}": f"{measure} is null" for measure in schemas.REQUIRED_MEASURES},
         "high_below_low": "high_price < low_price",
         "unpriced_closes": "close_price <= 0",
         "negative_volumes": "volume < 0",
         "unpriced_others": "open_price <= 0 or high_price <= 0 or low_price <= 0",
     }
-    orphans = "coalesce(sum(_rows) filter (where {0} is not null and _has_{0} is null), 0)"
-    measures = Measures(
-        fact_rows=m.rows(),
-        first_day=m.Measure("min(_first_day)", {"_first_day": "min(_day)"}),
-        last_day=m.Measure("max(_last_day)", {"_last_day": "max(_day)"}),
-        **{name: m.rows_where(name, condition) for name, condition in faults.items()},
-        **{f"{key}_orphans": m.derive(orphans.format(key), m.rows()) for key in schemas.LOOKUP_KEYS},
+    return wh.facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key())).selectExpr(
+        "count(*) as fact_rows",
+        "min(day) as first_day",
+        "max(day) as last_day",
+        *(f"count_if({condition}) as {name}" for name, condition in faults.items()),
     )
-    facts = wh.facts.withColumn("_day", F.when(dates.on_calendar(), dates.date_of_key()))
-    partials = facts.groupBy(*schemas.LOOKUP_KEYS).agg(*measures.partial)
+
+
+def _lookup_profile(wh: Warehouse) -> DataFrame:
+    combinations = wh.facts.groupBy(*schemas.LOOKUP_KEYS).count()
     for schema in schemas.LOOKUPS:
-        known = wh.table(schema.name).selectExpr(schema.key, f"true as _has_{schema.key}")
-        partials = partials.join(known, schema.key, "left")
-    return partials.agg(*measures.final)
+        known = wh.table(schema.name).selectExpr(schema.key, f"true as has_{schema.key}")
+        combinations = combinations.join(known, schema.key, "left")
+    orphans = "coalesce(sum(count) filter (where {0} is not null and has_{0} is null), 0) as {0}_orphans"
+    return combinations.selectExpr(*map(orphans.format, schemas.LOOKUP_KEYS))
 
 
 def _stock_profile(wh: Warehouse) -> DataFrame:
@@ -123,8 +124,8 @@ def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
         Check("fact_volume", "facts_reach_row_target", _fact_profile, "fact_rows", f"observed >= {int(row_target)}"),
         Check("orphans", "date_orphans", _fact_profile, "date_key_orphans"),
         Check("orphans", "stock_orphans", _stock_profile, "stock_key_orphans"),
-        Check("orphans", "sector_orphans", _fact_profile, "sector_key_orphans"),
-        Check("orphans", "country_orphans", _fact_profile, "country_key_orphans"),
+        Check("orphans", "sector_orphans", _lookup_profile, "sector_key_orphans"),
+        Check("orphans", "country_orphans", _lookup_profile, "country_key_orphans"),
         Check("duplicates", "one_fact_per_stock_day", _duplicate_profile, "repeated_stock_days"),
         *(Check("nulls", f"{name}_is_filled", _fact_profile, f"null_{name}") for name in schemas.REQUIRED_MEASURES),
         Check("business_rules", "high_is_at_least_low", _fact_profile, "high_below_low"),
@@ -152,8 +153,8 @@ def strict_checks() -> list[Check]:
         Check("strict", "one_current_row", _stock_profile, "symbols_not_current_once"),
         Check("strict", "no_overlap", _overlap_profile, "overlapping_pairs"),
         Check("strict", "facts_have_current_stock", _stock_profile, "symbols_out_of_reports"),
-        Check("strict", "exchange_orphans", _fact_profile, "exchange_key_orphans"),
-        Check("strict", "tier_orphans", _fact_profile, "cap_tier_key_orphans"),
+        Check("strict", "exchange_orphans", _lookup_profile, "exchange_key_orphans"),
+        Check("strict", "tier_orphans", _lookup_profile, "cap_tier_key_orphans"),
     ]
 
 

@@ -9,7 +9,8 @@ from closebell.schemas import TableSchema
 # Quoted line breaks keep Spark from splitting a file between tasks, so no file may grow large.
 MAX_LINES_PER_FILE = 2_000_000
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# Quotes are escaped by doubling them. Unless the last option is set, it is NUL, which then gets lost in quoted text.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,

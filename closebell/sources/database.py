@@ -27,17 +27,17 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
+    def from_settings(cls, spark: SparkSession, allow_trial: bool = False) -> Database:
         """The database named by ``spark.closebell.jdbc.url``, with ``.user`` and ``.password`` if they are set.
 
-        Without a URL, a single-process session gets an in-memory Derby database to try the export on. Only that
-        process sees it, so a cluster must name a real one.
+        With ``allow_trial`` and no URL, a single-process session gets an in-memory Derby database to try the export
+        on. Only that process sees it, so a cluster must always name a real one.
         """
         url = spark.conf.get(f"{SETTING_PREFIX}url", None)
         if url:
             settings = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("user", "password")}
             return cls(url, {name: value for name, value in settings.items() if value is not None})
-        if not scratch.is_local(spark):
+        if not (allow_trial and scratch.is_local(spark)):
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
