@@ -1,52 +1,75 @@
-"""Read text cells as names, dates and numbers. A cell that cannot be read gives null, never an error."""
+"""Read text cells as names, dates and numbers. A cell that cannot be read gives null, never an error.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return Spark SQL text, so that they nest.
+"""
+
+from pyspark.sql import DataFrame
 
 # Every character with Unicode's White_Space property.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def trimmed(cell: Column | str) -> Column:
+def trimmed(cell: str) -> str:
     """The cell without white space at either end."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and most cells begin and end in visible ASCII.
+    unpadded = " and ".join(f"{end} >= '!' and {end} < '~'" for end in (cell, f"substring({cell}, -1)"))
+    return f"if({unpadded}, {cell}, btrim({cell}, '{WHITE_SPACE}'))"
 
 
-def text(cell: Column | str) -> Column:
+def text(cell: str) -> str:
     """The trimmed cell, or null if it is blank."""
-    return F.nullif(trimmed(cell), F.lit(""))
+    return f"nullif({trimmed(cell)}, '')"
 
 
-def iso_date(cell: Column | str) -> Column:
+def iso_date(cell: str) -> str:
     """The cell as a date if it is a real day written ``yyyy-MM-dd``."""
-    return F.regexp_substr(trimmed(cell), F.lit(_ISO_DATE)).try_cast("date")
+    return f"try_cast({_spelled(cell, _ISO_DATE)} as date)"
 
 
-def numeral(cell: Column | str) -> Column:
-    """The trimmed cell if it spells a decimal number such as ``12.7`` or ``2.5e+09``.
+def numeral(cell: str) -> str:
+    """The trimmed cell if it spells a decimal number such as ``12.7`` or ``2.5e+09``, otherwise empty or null.
 
     Spark's casts alone would also let ``nan``, ``inf``, ``1d`` and non-ASCII digits through.
     """
-    return F.regexp_substr(trimmed(cell), F.lit(_NUMBER))
+    return _spelled(cell, _NUMBER)
+
+
+def unrounded(number: str) -> str:
+    """A :func:`numeral` as a double."""
+    return f"try_cast({number} as double)"
 
 
-def rounded(number: Column, decimal_type: str) -> Column:
+def rounded(number: str, decimal_type: str) -> str:
     """A :func:`numeral` rounded half away from zero, straight from its digits; null if it doesn't fit."""
     # The decimal parser rejects "0e50" and labours over "1e-999999", so such values never reach it.
-    vanishes = _has_exponent(number) & (F.abs(number.cast("double")) < 1e-30)
-    return F.when(vanishes, "0").otherwise(number).try_cast(decimal_type)
+    vanishes = f"{_has_exponent(number)} and abs({unrounded(number)}) < 1e-30"
+    return f"try_cast(if({vanishes}, '0', {number}) as {decimal_type})"
 
 
-def truncated(number: Column) -> Column:
+def truncated(number: str) -> str:
     """A :func:`numeral` cut toward zero to a ``bigint``; null if it doesn't fit."""
-    integer_part = F.when(~_has_exponent(number), F.substring_index(number, ".", 1))
-    return F.coalesce(integer_part.try_cast("bigint"), rounded(number, "decimal(38,19)").try_cast("bigint"))
+    integer_part = f"try_cast(if({_has_exponent(number)}, null, substring_index({number}, '.', 1)) as bigint)"
+    return f"coalesce({integer_part}, try_cast({rounded(number, 'decimal(38,19)')} as bigint))"
+
+
+def select_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Like ``selectExpr``, for columns that are costly to compute.
+
+    Catalyst copies a column's definition into every later filter on it. With parsed cells that repeats the parsing
+    many times over and makes the generated method too long for the JVM to compile. Nothing is copied through a
+    generator, so the columns pass through one that yields a single row.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
+def _has_exponent(number: str) -> str:
+    return f"(contains({number}, 'e') or contains({number}, 'E'))"
 
 
-def _has_exponent(number: Column) -> Column:
-    return number.contains("e") | number.contains("E")
+def _spelled(cell: str, pattern: str) -> str:
+    return rf"regexp_extract({cell}, r'\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z', 1)"

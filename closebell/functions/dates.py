@@ -19,7 +19,7 @@ YEAR = "cast(date_key div 10000 as int)"
 MONTH = "cast(date_key div 100 % 100 as int)"
 _DAY = "date_key % 100"
 _IS_REAL_DAY = f"""
-    case when {MONTH} not between 1 and 12 or {_DAY} < 1 then false
+    case when {MONTH} < 1 or {MONTH} > 12 or {_DAY} < 1 then false
          when {_DAY} <= 28 then true
          else {_DAY} <= day(last_day(make_date({YEAR}, {MONTH}, 1))) end"""
 
@@ -64,10 +64,8 @@ def date_of_key() -> Column:
 
 def key_of_date(day: str) -> Column:
     """The calendar key of a date column; null for dates off the calendar."""
-    return F.expr(
-        f"if({day} between date'{FIRST_DAY}' and date'{LAST_DAY}',"
-        f" year({day}) * 10000 + month({day}) * 100 + day({day}), null)"
-    )
+    on_the_calendar = f"{day} >= date'{FIRST_DAY}' and {day} <= date'{LAST_DAY}'"
+    return F.expr(f"if({on_the_calendar}, year({day}) * 10000 + month({day}) * 100 + day({day}), null)")
 
 
 def is_weekday(day: Column | str) -> Column:

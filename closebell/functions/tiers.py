@@ -1,10 +1,5 @@
 """Company size classes by market capitalisation."""
 
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Each tier's lowest market capitalisation in dollars, largest tier first.
 TIER_FLOORS = {
     "Mega-cap": 200_000_000_000,
@@ -16,10 +11,8 @@ TIER_FLOORS = {
 UNKNOWN_TIER = "Unknown"
 
 
-def cap_tier(market_cap: Column) -> Column:
-    """The tier name of a capitalisation. Negative values fall into the smallest tier; null is unknown."""
+def cap_tier(market_cap: str) -> str:
+    """SQL for the tier name of a capitalisation. Zero and null are unknown; negative values take the smallest tier."""
     *larger, smallest = TIER_FLOORS
-    unknown = F.when(market_cap.isNull(), UNKNOWN_TIER)
-    return reduce(lambda case, tier: case.when(market_cap >= TIER_FLOORS[tier], tier), larger, unknown).otherwise(
-        smallest
-    )
+    ranges = " ".join(f"when {market_cap} >= {TIER_FLOORS[tier]} then '{tier}'" for tier in larger)
+    return f"case when coalesce({market_cap}, 0) = 0 then '{UNKNOWN_TIER}' {ranges} else '{smallest}' end"

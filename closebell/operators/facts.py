@@ -1,7 +1,8 @@
 """From price lines to fact rows: typing, validation, key lookup, merging and re-keying."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,7 @@ from closebell.functions import cells, dates
 from closebell.operators.keys import assign_surrogate_keys
 from closebell.operators.skew import join_lookup, last_per
 from closebell.operators.versions import current_versions
-from closebell.schemas import FACTS, LOOKUP_KEYS, MEASURE_CELLS, MEASURES, REQUIRED_MEASURES, STAGED_PRICES
-
-STOCK_DAY = FACTS.natural_key
-STOCK_KEYS = ("stock_key", *LOOKUP_KEYS)
+from closebell.schemas import FACTS, MEASURE_CELLS, MEASURES, REQUIRED_MEASURES, STAGED_PRICES, STOCK_DAY, STOCK_KEYS
 
 # Why a line is rejected, in the order of testing. The first two mean that it doesn't belong in this warehouse; the
 # others, that it breaks a constraint of the fact table.
@@ -23,7 +21,7 @@ MISSING_MEASURE = "missing_measure"
 OVERFLOW = "overflow"
 
 
-def coerce_measures(lines: DataFrame, measures: Iterable[str] = MEASURES) -> DataFrame:
+def coerce_measures(lines: DataFrame, measures: Collection[str] = MEASURES) -> DataFrame:
     """Type price lines like facts, whether their cells are still text or already dates and doubles.
 
     Gives the trimmed ``symbol``, ``full_date``, ``date_key`` (null off the calendar) and the ``measures``: volume
@@ -32,17 +30,29 @@ def coerce_measures(lines: DataFrame, measures: Iterable[str] = MEASURES) -> Dat
     """
     kinds = dict(lines.dtypes)
     kept = [name for name in lines.columns if name not in STAGED_PRICES.columns]
-    numbers, values = [], []
-    for cell, measure in MEASURE_CELLS.items():
-        if measure in measures:
-            number, value = _read_measure(cell, kinds.get(cell), f"_{measure}", FACTS.columns[measure])
-            numbers.append(number.alias(f"_{measure}"))
-            values.append(value.alias(measure))
-    day = cells.iso_date("date") if kinds["date"] == "string" else F.col("date")
-    read = lines.select(*kept, cells.text("symbol").alias("symbol"), day.alias("full_date"), *numbers)
-    typed = read.select("*", dates.key_of_date("full_date").alias("date_key"), *values)
-    overflows = " or ".join(f"(_{measure} is not null and {measure} is null)" for measure in measures)
-    return typed.selectExpr(*kept, "symbol", "full_date", "date_key", *measures, f"{overflows} as overflows")
+    readers = {
+        measure: _measure_reader(cell, kinds.get(cell), measure)
+        for cell, measure in MEASURE_CELLS.items()
+        if measure in measures
+    }
+    found = cells.select_once(
+        lines,
+        *kept,
+        f"{cells.text('symbol')} as symbol",
+        f"{cells.iso_date('date') if kinds['date'] == 'string' else 'date'} as full_date",
+        *(f"{reader.number} as {measure}" for measure, reader in readers.items()),
+    )
+    typed = cells.select_once(
+        found.withColumn("date_key", dates.key_of_date("full_date")),
+        *kept,
+        "symbol",
+        "full_date",
+        "date_key",
+        *(f"{reader.value} as {measure}" for measure, reader in readers.items()),
+        f"{' + '.join(f'if({reader.is_number}, 1, 0)' for reader in readers.values())} as _numbers",
+    )
+    fitting = " + ".join(f"int({measure} is not null)" for measure in readers)
+    return typed.selectExpr("* except (_numbers)", f"_numbers > {fitting} as overflows")
 
 
 def check_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -54,8 +64,14 @@ def check_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     arrived = ", ".join(
         f"cast({name if name in lines.columns else 'null'} as string) as {name}" for name in STAGED_PRICES.columns
     )
-    bars = coerce_measures(lines.selectExpr("*", f"struct({arrived}) as cells"))
-    keyed = join_lookup(bars, current_versions(stocks).select("symbol", *STOCK_KEYS), ["symbol"], "left", row_id="line_id")
+    measure_cells = [name for name in lines.columns if name in MEASURE_CELLS]
+    named = lines.selectExpr("*", f"{cells.trimmed('symbol')} as _symbol")
+    targets = current_versions(stocks).where("symbol != ''").selectExpr("symbol as _symbol", *STOCK_KEYS)
+    keyed = coerce_measures(
+        join_lookup(named, targets, ["_symbol"], "left", row_id="line_id").selectExpr(
+            "line_id", *STOCK_KEYS, f"struct({arrived}) as cells", "_symbol as symbol", "date", *measure_cells
+        )
+    )
     reason = f"""
         case when date_key is null then '{UNKNOWN_DATE}'
              when stock_key is null then '{UNKNOWN_SYMBOL}'
@@ -76,18 +92,17 @@ def rejected_bars(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select("line_id", "cells.*", "reason")
 
 
-def build_facts(bars: DataFrame, now: datetime, first_key: int = 0) -> DataFrame:
-    """Accepted bars as fact rows, repeats included. ``price_key`` is ``first_key`` plus the line's id."""
+def build_facts(bars: DataFrame, now: datetime, key_offset: int = 0) -> DataFrame:
+    """Accepted bars as fact rows, repeats included. ``price_key`` is the ``line_id``, which is kept, plus an offset."""
     stamp = dates.timestamp(now)
-    return FACTS.conform(
-        bars.withColumns({"price_key": F.col("line_id") + first_key, "created_at": stamp, "updated_at": stamp})
-    )
+    keyed = bars.withColumns({"price_key": F.col("line_id") + key_offset, "created_at": stamp, "updated_at": stamp})
+    return FACTS.conform(keyed, "line_id")
 
 
 def load_counts(checked: DataFrame) -> DataFrame:
     """One row that sums up :func:`check_bars`: lines by outcome, and the distinct dates and symbols not known."""
-    offender = F.expr(f"case reason when '{UNKNOWN_DATE}' then cells.date when '{UNKNOWN_SYMBOL}' then cells.symbol end")
-    groups = checked.groupBy("reason", cells.text(offender).alias("offender")).count()
+    offender = f"case reason when '{UNKNOWN_DATE}' then cells.date when '{UNKNOWN_SYMBOL}' then cells.symbol end"
+    groups = checked.selectExpr("reason", f"{cells.text(offender)} as offender").groupBy("reason", "offender").count()
 
     def lines(condition: str) -> str:
         return f"coalesce(sum(count) filter (where {condition}), 0)"
@@ -161,11 +176,19 @@ def rekey(facts: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     return moved.select(*facts.columns, "old_stock_key")
 
 
-def _read_measure(cell: str, cell_type: str | None, number: str, fact_type: str) -> tuple[Column, Column]:
-    """The number in a cell, and how the column ``number`` that holds it becomes a value of the fact's type."""
+class _MeasureReader(NamedTuple):
+    """SQL for the number in a cell and, once that has the measure's name, for its presence and its typed value."""
+
+    number: str
+    is_number: str
+    value: str
+
+
+def _measure_reader(cell: str, cell_type: str | None, measure: str) -> _MeasureReader:
+    fact_type = FACTS.columns[measure]
     if cell_type == "string":
-        digits = F.col(number)
-        return cells.numeral(cell), cells.truncated(digits) if fact_type == "bigint" else cells.rounded(digits, fact_type)
+        value = cells.truncated(measure) if fact_type == "bigint" else cells.rounded(measure, fact_type)
+        return _MeasureReader(cells.numeral(cell), f"{measure} != ''", value)
     # The cast to bigint lets exactly 2^63 through as the largest value, hence the bound.
-    value = F.expr(f"try_cast(if({number} < pow(2, 63), {number}, null) as {fact_type})")
-    return F.expr(f"nanvl(double({cell if cell_type else 'null'}), null)"), value
+    value = f"try_cast(if({measure} < pow(2, 63), {measure}, null) as {fact_type})"
+    return _MeasureReader(f"nanvl(double({cell if cell_type else 'null'}), null)", f"{measure} is not null", value)

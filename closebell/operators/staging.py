@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import cells
@@ -147,41 +147,43 @@ def clean_companies(lines: DataFrame, tier_oversized_caps: bool = False) -> Data
     A capitalisation or head count that is zero, junk or beyond 64 bits becomes null, and the tier unknown. With
     ``tier_oversized_caps``, a capitalisation beyond 64 bits is still classed by its size.
     """
-
-    def amount(cell: str) -> Column:
-        return F.nullif(cells.truncated(F.col(cell)), F.lit(0))
-
-    texts = ("symbol", "company_name", "exchange", "currency", "country", "sector", "industry", "website", "description")
-    read = lines.withColumns(
-        {
-            **{name: cells.text(name) for name in texts},
-            **{name: cells.numeral(name) for name in ("market_cap", "employees")},
-        }
+    kept = [name for name in lines.columns if name not in STAGED_COMPANIES.columns]
+    texts = ("symbol", "company_name", "exchange", "currency", "country", "sector", "industry", "website")
+    found = cells.select_once(
+        lines,
+        *kept,
+        *(f"{cells.text(name)} as {name}" for name in (*texts, "description")),
+        *(f"{cells.numeral(name)} as {name}" for name in ("market_cap", "employees")),
+    )
+    typed = cells.select_once(
+        found.where("symbol is not null"),
+        *kept,
+        *texts,
+        f"left(description, {DESCRIPTION_LENGTH}) as description",
+        *(f"{cells.truncated(name)} as {name}" for name in ("market_cap", "employees")),
+        f"{cells.unrounded('market_cap') if tier_oversized_caps else 'null'} as stated_cap",
     )
-    market_cap = size = amount("market_cap")
-    if tier_oversized_caps:
-        size = F.coalesce(market_cap, F.expr("if(abs(double(market_cap)) > 1, double(market_cap), null)"))
-    return read.where("symbol is not null").select(
-        *(name for name in lines.columns if name not in STAGED_COMPANIES.columns),
+    return typed.selectExpr(
+        *kept,
         "symbol",
-        F.coalesce("company_name", "symbol").alias("company_name"),
+        "coalesce(company_name, symbol) as company_name",
         "exchange",
-        F.coalesce("currency", F.lit(DEFAULT_CURRENCY)).alias("currency"),
-        F.coalesce("country", F.lit(DEFAULT_COUNTRY)).alias("country"),
+        f"coalesce(currency, '{DEFAULT_CURRENCY}') as currency",
+        f"coalesce(country, '{DEFAULT_COUNTRY}') as country",
         "sector",
         "industry",
-        market_cap.alias("market_cap"),
-        cap_tier(size).alias("market_cap_tier"),
+        "nullif(market_cap, 0) as market_cap",
+        f"{cap_tier('coalesce(market_cap, stated_cap)')} as market_cap_tier",
         "website",
-        amount("employees").alias("employees"),
-        F.substring("description", 1, DESCRIPTION_LENGTH).alias("description"),
+        "nullif(employees, 0) as employees",
+        "description",
     )
 
 
 def staging_summary(bars: DataFrame, target: int = ROW_TARGET) -> DataFrame:
     """One row on staged bars, typed or still text: rows, symbols, date range, and whether there are enough."""
-    day = cells.iso_date("date") if dict(bars.dtypes)["date"] == "string" else F.col("date")
-    return bars.select(cells.text("symbol").alias("symbol"), day.alias("date")).selectExpr(
+    day = cells.iso_date("date") if dict(bars.dtypes)["date"] == "string" else "date"
+    return bars.selectExpr(f"{cells.text('symbol')} as symbol", f"{day} as date").selectExpr(
         "count(*) as row_count",
         "count(distinct symbol) as symbol_count",
         "min(date) as first_date",

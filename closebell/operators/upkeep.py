@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import dates
-from closebell.operators.facts import STOCK_DAY
 from closebell.operators.skew import join_lookup
+from closebell.schemas import STOCK_DAY
 
 RETAIN_YEARS = 5
 # Every so many loads, the load also applies retention.

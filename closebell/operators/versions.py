@@ -147,7 +147,7 @@ def apply_changes(stocks: DataFrame, requests: DataFrame, updates: Mapping[str,
     one day only the first acts, and applying the same requests again does nothing.
     """
     current = current_versions(stocks)
-    named = requests.withColumn("symbol", cells.trimmed("symbol"))
+    named = requests.withColumn("symbol", F.expr(cells.trimmed("symbol")))
     earliest = first_per(named, ["symbol", "change_date"], "change_id")
     # Requests are rare next to versions. Cutting the lineage here keeps the dimension from being grouped again
     # for each of the uses below.

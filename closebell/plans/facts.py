@@ -122,6 +122,18 @@ def rekey_facts(store: Store) -> DataFrame:
     return moved(store.read(written))
 
 
+def last_price_key(store: Store) -> int:
+    """The highest key among the stored facts, or 0."""
+    return store.read(FACTS).selectExpr("coalesce(max(price_key), 0)").first()[0]
+
+
+def facts_to_append(checked: DataFrame, last_key: int) -> tuple[DataFrame, int]:
+    """The accepted ones among checked lines as facts, keyed in line order above ``last_key``, and the new last key."""
+    first_line, last_line = checked.selectExpr("coalesce(min(line_id), 1)", "coalesce(max(line_id), 0)").first()
+    offset = last_key + 1 - first_line
+    return facts.build_facts(facts.accepted_bars(checked), dates.now(), offset), last_line + offset
+
+
 def write_facts(store: Store, rows: DataFrame, slices: int | None = None) -> Table:
     """Write facts in the clustered layout, for the caller to commit."""
     return store.write(FACTS.name, upkeep.clustered(rows, slices), partition_by=[upkeep.PARTITION])

@@ -78,7 +78,7 @@ def run_maintenance(
         "summaries": "skipped",
     }
     if clean:
-        _delete_facts(store, lambda facts: upkeep.mark_duplicates(facts, groups), expired | F.col("is_duplicate"))
+        _delete_facts(store, groups, also=expired)
         steps["cleaning"] = f"deleted {preview.rows_to_delete} expired and {surplus or 0} duplicate facts"
 
     def statistics() -> str:
@@ -124,8 +124,7 @@ def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS)
 
 def remove_duplicates(store: Store) -> None:
     """Delete all but the first-loaded fact of each stock and date."""
-    groups = materialize(upkeep.duplicate_groups(store.read(FACTS.name)))
-    _delete_facts(store, lambda facts: upkeep.mark_duplicates(facts, groups), F.col("is_duplicate"))
+    _delete_facts(store, materialize(upkeep.duplicate_groups(store.read(FACTS.name))), also=F.lit(False))
 
 
 def cluster_facts(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -154,18 +153,22 @@ def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STA
     store.commit(store.write(STATISTICS, statistics.hint("rebalance")))
 
 
-def _delete_facts(store: Store, prepare: Callable[[DataFrame], DataFrame], doomed: Column) -> None:
-    """Rewrite the files that hold facts which are ``doomed`` once ``prepare`` has added the columns to tell."""
-    touched, untouched = store.split(store.table(FACTS.name), lambda facts: prepare(facts).where(doomed))
+def _delete_facts(store: Store, groups: DataFrame, also: Column) -> None:
+    """Delete the later facts of the duplicate ``groups`` and ``also`` those that meet a condition, in one rewrite."""
+    doomed = F.col("is_duplicate") | also
+    touched, untouched = store.split(
+        store.table(FACTS.name), lambda facts: upkeep.mark_duplicates(facts, groups).where(doomed)
+    )
     if touched.paths:
-        store.commit(untouched.plus(_rewrite(store, prepare(store.read(touched)).where(~doomed))))
+        survivors = upkeep.mark_duplicates(store.read(touched), groups).where(~doomed).drop("is_duplicate")
+        store.commit(untouched.plus(_rewrite(store, survivors)))
 
 
 def _rewrite(store: Store, survivors: DataFrame) -> Table:
     """Write what a deletion leaves of some files. Their order and partitioning carry over, so nothing is shuffled."""
     if upkeep.PARTITION in survivors.columns:
-        return store.write(FACTS.name, upkeep.sorted_in_partitions(FACTS.conform(survivors)), [upkeep.PARTITION])
-    return store.write(FACTS.name, FACTS.conform(survivors))
+        return store.write(FACTS.name, upkeep.sorted_in_partitions(survivors), [upkeep.PARTITION])
+    return store.write(FACTS.name, survivors)
 
 
 def _compacted(store: Store, table: Table, target_bytes: int) -> tuple[Table, int]:

@@ -8,10 +8,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from closebell.functions import dates
 from closebell.operators import facts
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import write_facts, write_quarantine
+from closebell.plans.facts import facts_to_append, last_price_key, write_facts, write_quarantine
 from closebell.reports import monthly_bars, sketches
 from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS, STOCKS
@@ -74,14 +73,13 @@ def append_bars(store: Store, lines: DataFrame) -> DataFrame:
     facts since. Returns the stock-months that received bars, with their number in ``new_bars``.
     """
     stored = store.table(FACTS)
-    checked, months, (last_key,) = run_together(
+    checked, months, last_key = run_together(
         store.spark,
         lambda: materialize(facts.check_bars(lines, store.read(STOCKS.name))),
         lambda: _current_monthly_bars(store, stored),
-        store.read(stored).selectExpr("coalesce(max(price_key), 0)").first,
+        lambda: last_price_key(store),
     )
-    (first_line,) = checked.selectExpr("coalesce(min(line_id), 0)").first()
-    added = facts.build_facts(facts.accepted_bars(checked), dates.now(), first_key=last_key + 1 - first_line)
+    added, _ = facts_to_append(checked, last_key)
 
     def fold_in() -> tuple[Table, Table]:
         arrivals = materialize(monthly_bars.summarize(added))

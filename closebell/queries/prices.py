@@ -5,7 +5,6 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.operators import facts, staging
@@ -97,7 +96,7 @@ def refresh_changed_months(spark: SparkSession, folder: str, target: str | None
 def rekey_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Move facts to their symbol's current version, and return those that moved."""
     moved = fact_jobs.rekey_facts(Store.working_copy(spark, folder, target))
-    return moved.select("price_key", "date_key", "old_stock_key", *facts.STOCK_KEYS)
+    return moved.select("price_key", "date_key", "old_stock_key", *schemas.STOCK_KEYS)
 
 
 def rebuild_warehouse(
@@ -123,7 +122,7 @@ def stream_ingest_bars(spark: SparkSession, folder: str, target: str | None = No
     """Stream the price lines into a fact table that starts empty, and return each fact with its line's id."""
     store = Store.working_copy(spark, folder, target)
     if store.is_new:
-        store.commit(Table(FACTS.name, FACTS.ddl))
+        store.commit(Table(FACTS.name, f"{FACTS.ddl}, line_id bigint"))
     bars.ingest_bars(store, stream_table(spark, folder, PRICE_LINES))
     return _facts_with_lines(store)
 
@@ -158,7 +157,4 @@ def _stream_into(
 
 
 def _facts_with_lines(store: Store) -> DataFrame:
-    """The facts of a table that was filled from empty, where each fact's key is the id of its line."""
-    return store.read(FACTS).select(
-        F.col("price_key").alias("line_id"), "price_key", "date_key", *facts.STOCK_KEYS, *schemas.MEASURES
-    )
+    return store.read(FACTS).select("line_id", "price_key", "date_key", *schemas.STOCK_KEYS, *schemas.MEASURES)

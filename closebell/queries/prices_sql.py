@@ -99,10 +99,13 @@ select line_id, raw_symbol as symbol, raw_date as date, reason from checked wher
 
 STREAM_INGEST_BARS = f"""
 with {_LINES}
-select line_id, line_id as price_key, date_key, {_KEYS}, {_MEASURES} from accepted
+select line_id, date_key, {_KEYS}, {_MEASURES} from accepted
 """
 
-LOAD_FACTS = f"{STREAM_INGEST_BARS} where {_SURVIVES_CLEANUP}"
+LOAD_FACTS = f"""
+with {_LINES}
+select line_id, line_id as price_key, date_key, {_KEYS}, {_MEASURES} from accepted where {_SURVIVES_CLEANUP}
+"""
 
 LOAD_FACTS_ALL_OR_NOTHING = f"""
 with {_LINES},

@@ -8,19 +8,10 @@ from pyspark.sql import functions as F
 from closebell.functions import dates, exact
 from closebell.functions.tiers import UNKNOWN_TIER
 from closebell.operators.ordering import with_moving_means
+from closebell.operators.skew import fits_broadcast
 from closebell.reports import measures as m
 from closebell.reports.measures import BILLIONS, CLOSE, HIGH, LOW, MILLIONS, RETURN, SPREAD, VOLUME, Measures
-from closebell.reports.star import (
-    COUNTRY,
-    EXCHANGE,
-    SECTOR,
-    STOCK,
-    TIER,
-    dated_facts,
-    labelled,
-    star,
-    with_current_stock,
-)
+from closebell.reports.star import COUNTRY, EXCHANGE, SECTOR, STOCK, TIER, dated_facts, labelled, labelled_facts, star
 from closebell.sources.warehouse import Warehouse
 
 # What a subtotal row shows in the columns that it totals over.
@@ -37,11 +28,12 @@ def top_total_return(wh: Warehouse, k: int = 10) -> DataFrame:
     stocks = labelled(wh, wh.current_stocks.select("stock_key", *STOCK.labels, TIER.key), TIER)
     whole_symbol = Window.partitionBy("symbol")
     return (
-        star(wh, dated_facts(wh).dropna(subset=CLOSE), ends, SECTOR, by=["stock_key"])
+        star(wh, dated_facts(wh), ends, SECTOR, by=["stock_key"])
         .join(stocks, "stock_key")
         .repartition("symbol")
         .groupBy(*_STOCK_LABELS)
         .agg(*ends.final)
+        .dropna(subset="first")
         .withColumns({"first": F.min("first").over(whole_symbol), "last": F.max("last").over(whole_symbol)})
         .selectExpr(
             *_STOCK_LABELS,
@@ -92,18 +84,9 @@ def monthly_sector_volume(wh: Warehouse, from_year: int = 2023) -> DataFrame:
 
 def most_volatile_stocks(wh: Warehouse, k: int = 15) -> DataFrame:
     """The ``k`` stocks with the widest mean daily range relative to their close; zero closes are left out of it."""
-    # Each quotient has 17 places. Dropping the last few from their mean removes the division's own error, so that
-    # a mean which is exactly a tie rounds as one.
-    relative_spread = m.Measure(
-        exact.to_scale("round(try_divide(cast(sum(_relative) as decimal(38,15)), sum(_relatives)), 13)", 2),
-        {
-            "_relative": f"sum(try_divide({SPREAD} * 100, {CLOSE}))",
-            "_relatives": f"count_if({SPREAD} is not null and {CLOSE} != 0)",
-        },
-    )
     measures = Measures(
         avg_daily_spread=m.mean(SPREAD, 2),
-        avg_spread_pct_of_price=relative_spread,
+        avg_spread_pct_of_price=m.relative_spread(),
         return_volatility=m.volatility(),
         all_time_high=m.highest(HIGH),
         all_time_low=m.lowest(LOW),
@@ -136,9 +119,14 @@ def sector_year_over_year(wh: Warehouse, years: tuple[int, int] = (2022, 2026))
 
 def top_volume_days(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` single facts with the largest volume; ties go to the earlier day, then the lower symbol."""
-    facts = labelled(wh, dated_facts(wh).dropna(subset=VOLUME), SECTOR)
+    facts = dated_facts(wh).dropna(subset=VOLUME)
+    if not fits_broadcast(STOCK.rows(wh)):
+        # Rather than shuffle all facts to meet their stocks, rule out those below the k-th best stock's record.
+        peaks = labelled(wh, facts.groupBy(STOCK.key, SECTOR.key).agg(F.max(VOLUME).alias("peak")), STOCK, SECTOR)
+        bound = peaks.orderBy(F.desc("peak")).limit(k).selectExpr(f"if(count(*) = {int(k)}, min(peak), {-(2**63)})")
+        facts = facts.where(F.col(VOLUME) >= bound.scalar())
     return (
-        with_current_stock(wh, facts, *STOCK.labels)
+        labelled_facts(wh, facts, STOCK, SECTOR)
         .orderBy(F.desc(VOLUME), "date_key", "symbol", "price_key")
         .limit(k)
         .select(
@@ -208,8 +196,9 @@ def moving_averages(
 
     Frames count facts rather than days and start at ``from_year``, so the first ones are shorter.
     """
-    in_sector = labelled(wh, dated_facts(wh, from_year), SECTOR).where(F.col("sector_name") == sector)
-    facts = with_current_stock(wh, in_sector, "symbol").select("price_key", "full_date", "symbol", CLOSE, VOLUME)
+    in_sector = labelled_facts(wh, dated_facts(wh, from_year), SECTOR).where(F.col("sector_name") == sector)
+    facts = labelled_facts(wh, in_sector, STOCK.only("symbol"))
+    facts = facts.select("price_key", "full_date", "symbol", CLOSE, VOLUME)
     if symbols is not None:
         facts = facts.where(F.col("symbol").isin(*symbols))
     frames = {f"ma_{length}_day": length for length in lengths}
@@ -291,17 +280,26 @@ def _with_subtotals(groups: GroupedData, measures: Measures, totals: Mapping[str
     )
 
 
-REPORTS = (
+# The reports that need single days, and those that can share one scan of the facts into QUARTERLY_MEASURES.
+DAILY_REPORTS = (monthly_sector_volume, top_volume_days, moving_averages)
+QUARTERLY_REPORTS = (
     top_total_return,
     sector_performance,
-    monthly_sector_volume,
     most_volatile_stocks,
     sector_year_over_year,
-    top_volume_days,
     tier_risk_return,
     quarterly_performance,
-    moving_averages,
     country_exchange_profile,
     sector_year_rollup,
     sector_year_region_cube,
 )
+QUARTERLY_MEASURES = (
+    *(m.mean(column, 2) for column in (CLOSE, SPREAD, VOLUME)),
+    *(m.highest(column) for column in (HIGH, RETURN)),
+    *(m.lowest(column) for column in (LOW, RETURN)),
+    m.price_return(),
+    m.volatility(),
+    m.relative_spread(),
+    m.rising(),
+    m.falling(),
+)

@@ -10,7 +10,9 @@ from closebell import schemas
 from closebell.functions import dates
 from closebell.operators.ordering import with_preceding
 from closebell.operators.skew import join_lookup
-from closebell.reports.star import dated_facts
+from closebell.reports import measures as m
+from closebell.reports.measures import CLOSE, HIGH, LOW, OPEN, RETURN, Measures
+from closebell.reports.star import ANY_VERSION, dated_facts, labelled
 from closebell.schemas import TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
@@ -28,11 +30,15 @@ def price_faults(open_: str, high: str, low: str, close: str, daily_return: str)
     }
 
 
+QUALITY_COUNTERS = {
+    name: m.rows_where(name, condition) for name, condition in price_faults(OPEN, HIGH, LOW, CLOSE, RETURN).items()
+}
+
+
 def quality_summary(wh: Warehouse) -> DataFrame:
     """One row counting facts with impossible or missing prices. Without facts the counters are null, not 0."""
-    faults = price_faults("open_price", "high_price", "low_price", "close_price", "daily_return_pct")
-    counters = (f"sum(if({condition}, 1, 0)) as `{name}`" for name, condition in faults.items())
-    return wh.facts.selectExpr("count(*) as total_rows", *counters)
+    counters = Measures(total_rows=m.rows(), **QUALITY_COUNTERS).by(wh.facts)
+    return counters.selectExpr("total_rows", *(f"if(total_rows > 0, `{name}`, null) as `{name}`" for name in QUALITY_COUNTERS))
 
 
 def cell_violations(rows: DataFrame, schema: TableSchema, wh: Warehouse) -> DataFrame:
@@ -109,12 +115,8 @@ def symbol_coverage(wh: Warehouse, stale_days: int = STALE_DAYS) -> DataFrame:
     as the bits of one number, which shrinks the facts about twentyfold before the first shuffle.
     """
     month = ["year", "month"]
-    stock_months = materialize(
-        dated_facts(wh, weekdays=True)
-        .groupBy("stock_key", *month)
-        .agg(F.expr("bit_or(shiftleft(1L, day(full_date))) as days"))
-        .join(wh.stocks.select("stock_key", "symbol"), "stock_key")
-    )
+    stock_months = Measures(days=m.day_bits()).by(dated_facts(wh, weekdays=True), "stock_key", *month)
+    stock_months = materialize(labelled(wh, stock_months, ANY_VERSION))
     # One row per calendar month, so a single window and a broadcast are safe.
     market = (
         stock_months.groupBy(*month)

@@ -28,22 +28,21 @@ from closebell.sources.warehouse import Warehouse
 # The years that the dashboard shows when a request names none that can be read.
 DEFAULT_YEARS = (2021, 2026)
 
+# One scan of the facts into these serves every dataset here except the two monthly trends.
+QUARTERLY_MEASURES = (m.price_return(), m.volatility(), m.mean(CLOSE, 2), m.total(VOLUME, 0))
+
 type Year = int | str | None
 
 
 def kpis(wh: Warehouse, as_of: date) -> DataFrame:
     """One row of headline figures: size, years covered, mean return and close, and the best stock."""
-    measures = Measures(total_rows=m.rows(), avg_daily_return=m.mean(RETURN, 4), avg_close_price=m.mean(CLOSE, 2))
-    dated = dates.on_calendar()
-    facts = wh.facts.select(
-        F.when(dated, F.expr(dates.YEAR)).alias("year"),
-        *(F.when(dated, F.col(column)).alias(column) for column in (RETURN, CLOSE)),
-    )
-    market = facts.groupBy("year").agg(*measures.partial)
+    market = Measures(avg_daily_return=m.mean(RETURN, 4), avg_close_price=m.mean(CLOSE, 2))
     return (
-        market.agg(*measures.final, F.expr(f"coalesce(min(year), {DEFAULT_YEARS[0]}) as date_start_year"))
+        market.partial(dated_facts(wh), "year")
+        .agg(*market.final, F.expr(f"coalesce(min(year), {DEFAULT_YEARS[0]}) as date_start_year"))
         .withColumns(
             {
+                "total_rows": Measures(total_rows=m.rows()).by(wh.facts).scalar(),
                 "total_symbols": wh.current_stocks.agg(F.count_distinct("symbol")).scalar(),
                 "best": top_stocks(wh, 1).select(F.struct("symbol", "total_return")).scalar(),
             }
@@ -65,7 +64,7 @@ def kpis(wh: Warehouse, as_of: date) -> DataFrame:
 def price_trend(wh: Warehouse, as_of: date, years: int = 3) -> DataFrame:
     """The market's mean close per month, over the facts less than ``years`` old."""
     first = dates.years_before(as_of, years) + date.resolution
-    return _monthly_close(with_date_parts(facts_between(wh.facts, first)))
+    return _monthly_close(wh, with_date_parts(facts_between(wh.facts, first)))
 
 
 def price_trend_filtered(
@@ -79,8 +78,7 @@ def price_trend_filtered(
         years = int(start), int(end)
     except (TypeError, ValueError):
         years = DEFAULT_YEARS
-    facts = dated_facts(wh, *years)
-    return _monthly_close(labelled(wh, facts, SECTOR).where(F.col("sector_name") == sector) if sector else facts)
+    return _monthly_close(wh, dated_facts(wh, *years), sector)
 
 
 def top_stocks(wh: Warehouse, k: int = 10) -> DataFrame:
@@ -92,9 +90,10 @@ def top_volume_stocks(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` most traded symbols, by total volume in billions of shares as rounded for display."""
     measures = Measures(total_vol_billions=m.total(VOLUME, 2, BILLIONS))
     return (
-        star(wh, wh.facts.dropna(subset=VOLUME), measures, STOCK)
+        star(wh, wh.facts, measures, STOCK)
         .groupBy("symbol")
         .agg(*measures.final)
+        .dropna()
         .orderBy(F.desc("total_vol_billions"), "symbol")
         .limit(k)
     )
@@ -102,18 +101,18 @@ def top_volume_stocks(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def sector_risk_return(wh: Warehouse) -> DataFrame:
     """Each sector's mean daily return against its volatility, the most volatile first."""
-    return _sector_figures(wh, wh.facts).orderBy(F.desc_nulls_first("volatility"), "sector_name")
+    return _sector_figures(wh).orderBy(F.desc_nulls_first("volatility"), "sector_name")
 
 
 def sector_return(wh: Warehouse) -> DataFrame:
     """The sectors that have returns, ranked by their mean."""
-    figures = _sector_figures(wh, wh.facts.dropna(subset=RETURN)).select("sector_name", "avg_return")
+    figures = _sector_figures(wh).dropna(subset="avg_return").select("sector_name", "avg_return")
     return figures.orderBy(F.desc_nulls_first("avg_return"), "sector_name")
 
 
 def sector_volatility(wh: Warehouse) -> DataFrame:
     """The sectors that have returns, ranked by their volatility."""
-    figures = _sector_figures(wh, wh.facts.dropna(subset=RETURN)).select("sector_name", "volatility")
+    figures = _sector_figures(wh).dropna(subset="avg_return").select("sector_name", "volatility")
     return figures.orderBy(F.desc_nulls_first("volatility"), "sector_name")
 
 
@@ -165,19 +164,25 @@ def insight_year_trend(wh: Warehouse, start: Year = None, end: Year = None, sect
     return trend.orderBy("year", "sector")
 
 
-def _monthly_close(facts: DataFrame) -> DataFrame:
-    months = Measures(avg_close=m.mean(CLOSE, 2)).by(facts, "year", "month")
+def _monthly_close(wh: Warehouse, facts: DataFrame, sector: str | None = None) -> DataFrame:
+    measures = Measures(avg_close=m.mean(CLOSE, 2))
+    if sector:
+        partials = star(wh, facts, measures, SECTOR, by=["year", "month"]).where(F.col("sector_name") == sector)
+    else:
+        partials = measures.partial(facts, "year", "month")
+    months = partials.groupBy("year", "month").agg(*measures.final)
     return months.select(dates.month_label().alias("month"), "avg_close").orderBy("month")
 
 
 def _best_returns(wh: Warehouse, stocks: DataFrame, k: int) -> DataFrame:
-    returns = Measures(total_return=m.price_return()).by(wh.facts.dropna(subset=CLOSE), "stock_key")
-    return stocks.join(returns, "stock_key").orderBy(F.desc_nulls_first("total_return"), "symbol", "stock_key").limit(k)
+    returns = Measures(first=m.earliest(CLOSE), total_return=m.price_return()).by(wh.facts, "stock_key")
+    priced = stocks.join(returns.dropna(subset="first").drop("first"), "stock_key")
+    return priced.orderBy(F.desc_nulls_first("total_return"), "symbol", "stock_key").limit(k)
 
 
-def _sector_figures(wh: Warehouse, facts: DataFrame) -> DataFrame:
+def _sector_figures(wh: Warehouse) -> DataFrame:
     measures = Measures(avg_return=m.mean(RETURN, 4), volatility=m.volatility())
-    return star(wh, facts, measures, SECTOR).groupBy("sector_name").agg(*measures.final)
+    return star(wh, wh.facts, measures, SECTOR).groupBy("sector_name").agg(*measures.final)
 
 
 def _breakdown(wh: Warehouse, dimension: Dimension, *labels: str) -> DataFrame:

@@ -52,7 +52,8 @@ def storage_report(
 
 def run_log_summary(wh: Warehouse, every: int = CLEANUP_EVERY) -> DataFrame:
     """One row on the load log: runs, clean-ups, the last run, and the runs left until the next clean-up."""
-    last_run = "regexp_replace(date_format(max(run_at), 'yyyy-MM-dd HH:mm:ss.SSSSSS'), '[.]0{6}$', '')"
+    # The cast leaves out a fraction's trailing zeros; date_format would go through the session's time zone.
+    last_run = "rpad(string(max(run_at)), if(contains(string(max(run_at)), '.'), 26, 19), '0')"
     return wh.run_log.selectExpr(
         "count(*) as total_runs",
         "count_if(cleanup_ran) as cleanup_runs",
@@ -135,7 +136,7 @@ def yearly_control_totals(wh: Warehouse) -> DataFrame:
         total_volume=m.total(VOLUME, 0),
         total_close=m.total(CLOSE, 4),
     )
-    per_stock = wh.facts.withColumn("year", F.expr(dates.YEAR)).groupBy("year", "stock_key").agg(*measures.partial)
+    per_stock = measures.partial(wh.facts.withColumn("year", F.expr(dates.YEAR)), "year", "stock_key")
     return per_stock.groupBy("year").agg(*measures.final)
 
 
@@ -147,7 +148,7 @@ def control_totals(wh: Warehouse) -> DataFrame:
         total_volume=m.total(VOLUME, 0),
         total_close=m.total(CLOSE, 4),
     )
-    return wh.facts.groupBy(*schemas.FACTS.natural_key).agg(*measures.partial).agg(*measures.final)
+    return measures.partial(wh.facts, *schemas.STOCK_DAY).agg(*measures.final)
 
 
 def table_statistics(wh: Warehouse, tables: Sequence[TableSchema] = schemas.STAR) -> DataFrame:
@@ -156,7 +157,7 @@ def table_statistics(wh: Warehouse, tables: Sequence[TableSchema] = schemas.STAR
     def column_statistics(name: str, kind: str) -> str:
         numeric = kind.endswith("int") or kind.startswith("decimal")
         low, high = (exact.to_scale(f"{end}({name})" if numeric else "null", 4, 28) for end in ("min", "max"))
-        distinct = f"hll_sketch_estimate({distinct_sketch(name)})"
+        distinct = f"hll_sketch_estimate({distinct_sketch(name, kind)})"
         return f"'{name}', count(*), count(*) - count({name}), {distinct}, {low}, {high}"
 
     def statistics(schema: TableSchema) -> DataFrame:

@@ -53,20 +53,25 @@ class Measures:
     def names(self) -> list[str]:
         return list(self._measures)
 
-    @property
-    def partial(self) -> list[Column]:
-        """Aggregates over facts. Measures that need the same sum share it."""
+    def partial(self, facts: DataFrame, *keys: Column | str) -> DataFrame:
+        """The first step: one row of partial sums per key. Measures that need the same sum share it.
+
+        If ``facts`` are already partial rows of a finer grain, their sums are merged.
+        """
         parts = {name: sql for measure in self._measures.values() for name, sql in measure.parts.items()}
-        return [F.expr(f"{sql} as {name}") for name, sql in parts.items()]
+        for name in set(parts).intersection(facts.columns):
+            function = parts[name].partition("(")[0]
+            parts[name] = f"{'sum' if function.startswith('count') else function}({name})"
+        return facts.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in parts.items()))
 
     @property
     def final(self) -> list[Column]:
-        """Aggregates over the rows that :attr:`partial` produced."""
-        return [F.expr(f"{measure} as {name}") for name, measure in self._measures.items()]
+        """The second step: aggregates over partial rows."""
+        return [F.expr(f"{measure} as `{name}`") for name, measure in self._measures.items()]
 
     def by(self, facts: DataFrame, *keys: str) -> DataFrame:
         """Both steps at once, for keys that the facts already have. They share one shuffle."""
-        return facts.groupBy(*keys).agg(*self.partial).groupBy(*keys).agg(*self.final)
+        return self.partial(facts, *keys).groupBy(*keys).agg(*self.final)
 
 
 def derive(sql: str, *inputs: Measure) -> Measure:
@@ -163,6 +168,23 @@ def sharpe_proxy() -> Measure:
     return derive(exact.mean_per_deviation(*map(str, moments), 4), *moments)
 
 
+def relative_spread() -> Measure:
+    """The mean daily range in percent of the close, to two places. Zero closes are left out."""
+    parts = {
+        "_relative_spread": f"sum(try_divide({SPREAD} * 100, {CLOSE}))",
+        "_relative_spreads": f"count_if({SPREAD} is not null and {CLOSE} != 0)",
+    }
+    # Each quotient has 17 places. Dropping the last few from their mean removes the division's own error, so that
+    # a mean which is exactly a tie rounds as one.
+    quotient = "try_divide(cast(sum(_relative_spread) as decimal(38,15)), sum(_relative_spreads))"
+    return Measure(exact.to_scale(f"round({quotient}, 13)", 2), parts)
+
+
+def day_bits() -> Measure:
+    """The days of a month that have facts, as the bits of one number: a set that merges like a sum."""
+    return Measure("bit_or(_day_bits)", {"_day_bits": "bit_or(shiftleft(1L, date_key % 100))"})
+
+
 def rising() -> Measure:
     """The number of facts with a positive return."""
     return rows_where("rising", f"{RETURN} > 0")
@@ -189,28 +211,26 @@ def _units(column: str) -> str:
 
 
 def _sum(column: str) -> Measure:
-    limbs = 3 if column == VOLUME else 2
-    return Measure(f"sum(_sum_{column})", {f"_sum_{column}": _wide_sum(_units(column), limbs)})
+    return _wide_sum(column, _units(column), limbs=3 if column == VOLUME else 2)
 
 
 def _return_moments() -> tuple[Measure, Measure, Measure]:
-    squares = Measure("sum(_squares)", {"_squares": _wide_sum(f"{_units(RETURN)} * {_units(RETURN)}", 3)})
-    return values(RETURN), _sum(RETURN), squares
+    return values(RETURN), _sum(RETURN), _wide_sum("squares", f"{_units(RETURN)} * {_units(RETURN)}", limbs=3)
 
 
-def _wide_sum(value: str, limbs: int) -> str:
+def _wide_sum(name: str, value: str, limbs: int) -> Measure:
     """The exact sum of a ``bigint`` expression as a decimal.
 
     A plain ``bigint`` sum of volumes overflows on a large table, and a decimal sum takes twice as long per row.
-    Adding each group of six digits separately stays in 64 bits for up to 10^12 rows per partial group.
+    Adding each group of six digits separately stays within 64 bits for trillions of rows.
     """
-    terms = []
+    parts, terms = {}, []
     for limb in range(limbs):
         weight = 10 ** (_LIMB_DIGITS * limb)
         digits = f"{value} div {weight}" if limb else value
-        digits = digits if limb == limbs - 1 else f"{digits} % {10**_LIMB_DIGITS}"
-        terms.append(f"sum({digits}) * {weight}BD")
-    return " + ".join(terms)
+        parts[f"_sum{limb}_{name}"] = f"sum({digits})" if limb == limbs - 1 else f"sum({digits} % {10**_LIMB_DIGITS})"
+        terms.append(f"sum(_sum{limb}_{name})" + (f" * {weight}BD" if limb else ""))
+    return Measure(f"({' + '.join(terms)})", parts)
 
 
 def _in_sequence(column: str) -> str:

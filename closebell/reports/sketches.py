@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebell.reports import measures as m
 from closebell.reports.measures import RETURN, Measures
-from closebell.reports.star import SECTOR, STOCK, dated_facts, labelled, star
+from closebell.reports.star import SECTOR, STOCK, dated_facts, labelled_facts, star
 from closebell.sources.warehouse import Warehouse
 
 # 2^14 registers: at most 16 kB per sketch, and a standard error of 0.8 percent.
@@ -13,17 +13,16 @@ SKETCH_BITS = 14
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
-def distinct_sketch(column: str) -> str:
-    """SQL for a HyperLogLog sketch of a column's non-null values.
-
-    Values are hashed first, because the sketch takes few types and would skip empty text.
-    """
-    return f"hll_sketch_agg(if({column} is null, null, xxhash64({column})), {SKETCH_BITS})"
+def distinct_sketch(column: str, kind: str) -> str:
+    """SQL for a HyperLogLog sketch of the non-null values of a column of the type ``kind``."""
+    # The sketch takes few types besides integers, and would skip empty text.
+    value = column if kind in ("int", "bigint") else f"if({column} is null, null, xxhash64({column}))"
+    return f"hll_sketch_agg({value}, {SKETCH_BITS})"
 
 
 def return_quantiles(wh: Warehouse, accuracy: int = 10_000) -> DataFrame:
     """The median and tails of daily returns per sector and year, off by at most ``1 / accuracy`` of the ranks."""
-    returns = labelled(wh, dated_facts(wh).dropna(subset=RETURN), SECTOR)
+    returns = labelled_facts(wh, dated_facts(wh).dropna(subset=RETURN), SECTOR)
     estimates = returns.groupBy("sector_name", "year").agg(
         F.count("*").alias("return_count"), F.percentile_approx(RETURN, list(QUANTILES.values()), accuracy).alias("at")
     )
@@ -32,7 +31,7 @@ def return_quantiles(wh: Warehouse, accuracy: int = 10_000) -> DataFrame:
 
 def monthly_symbol_sketches(wh: Warehouse) -> DataFrame:
     """Per sector and month, the number of current stocks' facts and a sketch of their symbols."""
-    measures = Measures(records=m.rows(), symbols=m.Measure(distinct_sketch("symbol")))
+    measures = Measures(records=m.rows(), symbols=m.Measure(distinct_sketch("symbol", "string")))
     partials = star(wh, dated_facts(wh), measures, STOCK, SECTOR, by=["year", "month"])
     return partials.groupBy("sector_name", "year", "month").agg(*measures.final)
 

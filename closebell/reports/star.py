@@ -1,7 +1,7 @@
 """The ways reports get from facts to dimensions."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from closebell.functions import dates
 from closebell.operators.skew import first_per, join_lookup
 from closebell.operators.upkeep import facts_between
-from closebell.reports.measures import Measures
+from closebell.reports import measures as m
+from closebell.reports.measures import Measure, Measures
+from closebell.schemas import FACTS, STOCK_KEYS
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
 
@@ -21,12 +24,17 @@ class Dimension:
     table: Callable[[Warehouse], DataFrame]
     labels: tuple[str, ...]
 
+    def only(self, *labels: str) -> "Dimension":
+        """The dimension with fewer labels, which can be broadcast up to a larger number of rows."""
+        return replace(self, labels=labels)
+
     def rows(self, wh: Warehouse) -> DataFrame:
         return self.table(wh).selectExpr(self.key, *self.labels)
 
 
 # Only current versions match: facts filed under an expired version drop out until they are reloaded or re-keyed.
 STOCK = Dimension("stock_key", lambda wh: wh.current_stocks, ("symbol", "company_name"))
+ANY_VERSION = Dimension("stock_key", lambda wh: wh.stocks, ("symbol",))
 SECTOR = Dimension("sector_key", lambda wh: wh.sectors, ("sector_name",))
 EXCHANGE = Dimension("exchange_key", lambda wh: wh.exchanges, ("exchange_code", "exchange_name", "country"))
 COUNTRY = Dimension("country_key", lambda wh: wh.countries, ("country_name", "region", "market_type"))
@@ -56,28 +64,37 @@ def dated_facts(
 
 
 def labelled(wh: Warehouse, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
-    """Inner-join rows to dimensions; Spark broadcasts those whose size allows it."""
+    """Inner-join rows that are already reduced, and so not skewed, to dimensions."""
     for dimension in dimensions:
         rows = rows.join(dimension.rows(wh), dimension.key)
     return rows
 
 
+def labelled_facts(wh: Warehouse, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """Inner-join single facts to dimensions, for the reports that can't reduce them first."""
+    for dimension in dimensions:
+        facts = join_lookup(facts, dimension.rows(wh), [dimension.key], row_id="price_key")
+    return facts
+
+
 def star(
     wh: Warehouse, facts: DataFrame, measures: Measures, *dimensions: Dimension, by: Sequence[str] = ()
 ) -> DataFrame:
     """Partial ``measures`` per combination of the dimensions' keys and ``by``, with the dimensions' labels."""
-    partials = facts.groupBy(*(dimension.key for dimension in dimensions), *by).agg(*measures.partial)
-    return labelled(wh, partials, *dimensions)
-
+    return labelled(wh, measures.partial(facts, *(dimension.key for dimension in dimensions), *by), *dimensions)
 
-def with_current_stock(wh: Warehouse, facts: DataFrame, *labels: str) -> DataFrame:
-    """The single facts of current stock versions, with those versions' ``labels``."""
-    return join_lookup(facts, wh.current_stocks.select("stock_key", *labels), ["stock_key"], row_id="price_key")
 
+def by_quarter(wh: Warehouse, needed: Iterable[Measure]) -> Warehouse:
+    """The warehouse with its facts reduced, in one scan, to partial sums per quarter and combination of keys.
 
-def with_symbol(wh: Warehouse, facts: DataFrame) -> DataFrame:
-    """The single facts of any known stock version, current or not, with its ``symbol``."""
-    return join_lookup(facts, wh.stocks.select("stock_key", "symbol"), ["stock_key"], row_id="price_key")
+    Any number of reports can then run on it instead of scanning the facts again, provided that they use only the
+    ``needed`` measures and look at no period shorter than a quarter. Each row is dated on its quarter's first day.
+    """
+    first_day = F.expr(f"{dates.YEAR} * 10000 + int(({dates.MONTH} - 1) div 3) * 300 + 101")
+    quarter = F.when(dates.on_calendar(), first_day).otherwise(0).alias("quarter")
+    partials = Measures(all=m.derive("null", m.rows(), *needed)).partial(wh.facts, *STOCK_KEYS, quarter)
+    reduced = materialize(partials.withColumnRenamed("quarter", "date_key"))
+    return Warehouse(wh.names, lambda name: reduced if name == FACTS.name else wh.table(name))
 
 
 def symbol_bars(wh: Warehouse, *columns: str) -> DataFrame:
@@ -85,5 +102,5 @@ def symbol_bars(wh: Warehouse, *columns: str) -> DataFrame:
 
     A symbol has at most one bar per calendar day here, so a window per symbol is small whatever the skew of the facts.
     """
-    facts = with_symbol(wh, facts_between(wh.facts)).select("symbol", "date_key", "price_key", *columns)
+    facts = labelled_facts(wh, facts_between(wh.facts), ANY_VERSION).select("symbol", "date_key", "price_key", *columns)
     return with_date_parts(first_per(facts, ["symbol", "date_key"], "price_key"))

@@ -13,7 +13,7 @@ from closebell.operators.ordering import with_preceding
 from closebell.operators.versions import current_versions, with_sector_name, with_valid_version
 from closebell.reports import measures as m
 from closebell.reports.measures import CLOSE, RETURN, VOLUME, Measures
-from closebell.reports.star import SECTOR, dated_facts, labelled, star, symbol_bars, with_symbol
+from closebell.reports.star import ANY_VERSION, SECTOR, dated_facts, labelled_facts, star, symbol_bars
 from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ def point_in_time_bars(wh: Warehouse) -> DataFrame:
     """Every dated fact of a known stock, repeats included, with the company version that held on its date."""
     attributes = ["version", "company_name", "industry", "market_cap_tier"]
     shown = ["price_key", "symbol", "full_date", CLOSE]
-    bars = with_symbol(wh, dated_facts(wh)).select(*shown)
+    bars = labelled_facts(wh, dated_facts(wh), ANY_VERSION).select(*shown)
     return with_valid_version(bars, wh.stocks, attributes).select(*shown, "valid_stock_key", *attributes)
 
 
@@ -42,14 +42,9 @@ def sector_performance_as_was(wh: Warehouse) -> DataFrame:
     named = with_sector_name(wh.stocks, wh.sectors)
     sector_now = current_versions(named).selectExpr("symbol", "sector_name as sector_now")
     versions = named.join(sector_now, "symbol", "left").selectExpr("*", "not sector_name <=> sector_now as reclassified")
-    return (
-        with_valid_version(symbol_bars(wh, RETURN), versions, ["sector_name", "reclassified"])
-        .dropna(subset="sector_name")
-        .groupBy("sector_name", "year", "symbol")
-        .agg(*measures.partial)
-        .groupBy("sector_name", "year")
-        .agg(*measures.final)
-    )
+    bars = with_valid_version(symbol_bars(wh, RETURN), versions, ["sector_name", "reclassified"])
+    per_symbol = measures.partial(bars.dropna(subset="sector_name"), "sector_name", "year", "symbol")
+    return per_symbol.groupBy("sector_name", "year").agg(*measures.final)
 
 
 def tier_transition_returns(wh: Warehouse) -> DataFrame:
@@ -125,16 +120,18 @@ def quarter_seasonality(wh: Warehouse) -> DataFrame:
     ``volume_index`` is the mean of each bar's volume relative to its symbol's mean that year, so 1 is usual and
     large stocks weigh no more than small ones.
     """
-    measures = Measures(bar_count=m.rows(), return_volatility=m.unrounded_volatility())
-    bars = labelled(wh, symbol_bars(wh, VOLUME, RETURN, SECTOR.key).where(f"{VOLUME} > 0"), SECTOR)
+    measures = Measures(
+        bar_count=m.rows(),
+        volume_index=m.Measure("sum(_shares / usual) / sum(_bars)", {"_shares": "sum(double(volume))", "_bars": "count(*)"}),
+        return_volatility=m.unrounded_volatility(),
+    )
+    bars = symbol_bars(wh, VOLUME, RETURN, SECTOR.key).where(f"{VOLUME} > 0")
     symbol_year = Window.partitionBy("symbol", "year")
     return (
-        bars.groupBy("symbol", "year", "quarter", "sector_name")
-        .agg(*measures.partial, F.count("*").alias("bars"), F.expr(f"sum(double({VOLUME})) as shares"))
-        .withColumn("usual", F.sum("shares").over(symbol_year) / F.sum("bars").over(symbol_year))
+        star(wh, bars, measures, SECTOR, by=["symbol", "year", "quarter"])
+        .withColumn("usual", F.sum("_shares").over(symbol_year) / F.sum("_bars").over(symbol_year))
         .groupBy("sector_name", "quarter")
-        .agg(*measures.final, F.expr("sum(shares / usual) / sum(bars) as volume_index"))
-        .select("sector_name", "quarter", "bar_count", "volume_index", "return_volatility")
+        .agg(*measures.final)
     )
 
 

@@ -16,9 +16,8 @@ from closebell.reports.star import (
     STOCK,
     TIER,
     dated_facts,
-    labelled,
+    labelled_facts,
     star,
-    with_current_stock,
     with_date_parts,
 )
 from closebell.sources.warehouse import Warehouse
@@ -27,7 +26,6 @@ from closebell.sources.warehouse import Warehouse
 def sector_daily_summary(wh: Warehouse) -> DataFrame:
     """Per day and sector: mean prices, volume, return, volatility, and how many stocks rose and fell."""
     measures = Measures(
-        num_stocks=m.Measure("count(symbol)"),
         avg_open=m.mean(OPEN, 2),
         avg_close=m.mean(CLOSE, 2),
         avg_high=m.mean(HIGH, 2),
@@ -41,10 +39,10 @@ def sector_daily_summary(wh: Warehouse) -> DataFrame:
         best_return_pct=m.highest(RETURN),
         worst_return_pct=m.lowest(RETURN),
     )
-    # There is about one fact per stock and day, so reducing the facts before the joins would gain nothing.
-    facts = labelled(wh, with_current_stock(wh, dated_facts(wh, weekdays=True), "symbol"), SECTOR)
-    per_symbol = facts.groupBy("date_key", "sector_name", "symbol").agg(*measures.partial)
-    return with_date_parts(per_symbol.groupBy("date_key", "sector_name").agg(*measures.final)).select(
+    facts = dated_facts(wh, weekdays=True)
+    figures = star(wh, labelled_facts(wh, facts, STOCK.only()), measures, SECTOR, by=["date_key"])
+    days = figures.groupBy("date_key", "sector_name").agg(*measures.final)
+    return with_date_parts(days.join(_symbols_per_day(wh, facts), ["date_key", "sector_name"])).select(
         "full_date",
         "year",
         "month",
@@ -54,6 +52,7 @@ def sector_daily_summary(wh: Warehouse) -> DataFrame:
         dates.day_name("full_date").alias("day_name"),
         F.lit(False).alias("is_weekend"),
         "sector_name",
+        "num_stocks",
         *measures.names,
     )
 
@@ -131,6 +130,25 @@ def tier_quarterly_summary(wh: Warehouse) -> DataFrame:
     )
 
 
+def _symbols_per_day(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """The exact number of symbols per day and sector.
+
+    A plain distinct count would shuffle about one row per fact. This shuffles one per symbol and month.
+    """
+    traded = Measures(days=m.day_bits())
+    month = ("sector_name", "year", "month")
+    counts = ", ".join(f"sum(getbit(days, {day}))" for day in range(32))
+    return (
+        star(wh, facts, traded, STOCK, SECTOR, by=["year", "month"])
+        .groupBy("symbol", *month)
+        .agg(*traded.final)
+        .groupBy(*month)
+        .agg(F.expr(f"array({counts}) as counts"))
+        .selectExpr(*month, "posexplode(counts) as (day, num_stocks)")
+        .selectExpr("year * 10000 + month * 100 + day as date_key", "sector_name", "num_stocks")
+    )
+
+
 # The names that BI tools know the stored summaries by.
 SECTOR_DAILY = "mv_sector_performance_daily"
 SUMMARIES = {

@@ -80,7 +80,7 @@ def _stock_profile(wh: Warehouse) -> DataFrame:
         stock_key_orphans=m.Measure("coalesce(sum(_facts) filter (where symbol is null), 0)", facts),
     )
     versions = wh.stocks.join(wh.facts.groupBy("stock_key").count(), "stock_key", "full")
-    return versions.groupBy("symbol").agg(*measures.partial).agg(*measures.final)
+    return measures.partial(versions, "symbol").agg(*measures.final)
 
 
 def _duplicate_profile(wh: Warehouse) -> DataFrame:

@@ -45,6 +45,8 @@ TIMESTAMP = "timestamp_ntz"
 
 # The keys that a fact copies from its stock when it is loaded.
 LOOKUP_KEYS = ("exchange_key", "sector_key", "country_key", "cap_tier_key")
+STOCK_KEYS = ("stock_key", *LOOKUP_KEYS)
+STOCK_DAY = ("stock_key", "date_key")
 
 # Each measure cell of a price file, with the fact column that it fills.
 MEASURE_CELLS = {
@@ -271,8 +273,8 @@ FACTS = TableSchema(
         "updated_at": TIMESTAMP,
     },
     required=("price_key", "date_key", "stock_key", *REQUIRED_MEASURES),
-    natural_key=("stock_key", "date_key"),
-    foreign_keys=("date_key", "stock_key", *LOOKUP_KEYS),
+    natural_key=STOCK_DAY,
+    foreign_keys=("date_key", *STOCK_KEYS),
 )
 
 RUN_LOG = TableSchema(

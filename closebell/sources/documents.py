@@ -39,11 +39,9 @@ def as_sections(documents: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.selectExpr(f"struct({sections}) as {DOCUMENT}")
 
 
-def write_documents(documents: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each document as one line of JSON to ``folder/name=<name>/``, all in one job. Nulls are kept."""
-    as_json = F.to_json(DOCUMENT, {"ignoreNullFields": "false"}).alias("value")
-    lines = (document.select(F.lit(name).alias("name"), as_json) for name, document in documents.items())
-    reduce(DataFrame.union, lines).write.partitionBy("name").text(folder)
+def write_document(document: DataFrame, folder: str, name: str) -> None:
+    """Write a document as one line of JSON, nulls included, to the new folder ``<folder>/name=<name>``."""
+    document.select(F.to_json(DOCUMENT, {"ignoreNullFields": "false"})).write.text(f"{folder}/name={name}")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

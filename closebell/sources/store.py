@@ -149,8 +149,10 @@ class Store:
         broken = {path for file in taken for path in _lineage(file)}
         whole = tuple(path for path in table.paths if path not in broken)
         opened = replace(table, paths=tuple(path for path in table.paths if path in broken))
-        spared = {_plain_path(uri) for uri in self._scan(opened).inputFiles()} - taken
-        return replace(table, paths=tuple(sorted(taken))), replace(table, paths=whole + tuple(sorted(spared)))
+        listed = {_plain_path(uri) for uri in self._scan(opened).inputFiles()}
+        if strangers := taken - listed:
+            raise ValueError(f"{min(strangers)} is not a file of {table.name}")
+        return replace(table, paths=tuple(sorted(taken))), replace(table, paths=whole + tuple(sorted(listed - taken)))
 
     def files(self, table: Table) -> DataFrame:
         """``path`` and ``length`` of each data file, from the listing alone: no file is opened."""

@@ -8,7 +8,7 @@ from closebell.operators import facts
 from closebell.operators.skew import first_per, last_per
 from closebell.operators.versions import current_versions, with_sector_name
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import write_facts, write_quarantine
+from closebell.plans.facts import facts_to_append, last_price_key, write_facts, write_quarantine
 from closebell.reports.audits import price_faults
 from closebell.reports.studies import SPIKE_VOLUME
 from closebell.schemas import FACTS, PERCENT, PRICE, SECTORS, STOCKS, TableSchema
@@ -77,16 +77,14 @@ VOLUME_ALERTS = TableSchema(
 def ingest_bars(store: Store, lines: DataFrame) -> None:
     """Append landed lines to the facts, and those that can't be loaded to the quarantine.
 
-    The result equals one batch load of all lines. A fact's key is its positive ``line_id`` plus the highest key
-    stored when the stream first ran, so no other job may add facts to a table that this stream feeds.
+    Apart from the facts' keys, the result equals one batch load of all lines.
     """
-    if store.mark("ingest.first_key") is None:
-        stored = store.read(FACTS)
-        store.commit(marks={"ingest.first_key": stored.selectExpr("coalesce(max(price_key), 0)").first()[0]})
+    last_key = last_price_key(store)
 
     def append(batch: DataFrame) -> list[Table]:
+        nonlocal last_key
         checked = materialize(facts.check_bars(batch, store.read(STOCKS.name)))
-        added = facts.build_facts(facts.accepted_bars(checked), dates.now(), store.mark("ingest.first_key"))
+        added, last_key = facts_to_append(checked, last_key)
         written = run_together(store.spark, lambda: write_facts(store, added), lambda: write_quarantine(store, checked))
         return [store.appended(table) for table in written]
 
@@ -159,10 +157,11 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
 def count_quality(store: Store, lines: DataFrame) -> None:
     """Count bad, missing and late values per landing day. The stream's state is one row per day."""
     counters = (
-        lines.select(
-            F.to_date("landed_at").alias("landing_date"),
-            cells.iso_date("date").alias("bar_date"),
-            *(cells.numeral(name).cast("double").alias(name) for name in _NUMBER_CELLS),
+        cells.select_once(
+            lines,
+            "date(landed_at) as landing_date",
+            f"{cells.iso_date('date')} as bar_date",
+            *(f"{cells.unrounded(cells.numeral(name))} as {name}" for name in _NUMBER_CELLS),
         )
         .withColumn("date_key", dates.key_of_date("bar_date"))
         .groupBy("landing_date")

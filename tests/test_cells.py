@@ -6,15 +6,14 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Column
 
 from closebell.functions import cells
 from closebell.sources.literals import literal_rows
 
 
-def read(spark, texts, expression: Column) -> list:
+def read(spark, texts, expression: str) -> list:
     frame = literal_rows(spark, "cell string", [{"cell": text} for text in texts])
-    return [row[0] for row in frame.select(expression).collect()]
+    return [row[0] for row in frame.selectExpr(expression).collect()]
 
 
 def test_white_space_is_that_of_unicode():

@@ -174,7 +174,7 @@ def test_merged_sketches_stay_small_and_accurate(spark):
     trades = spark.range(600_000).selectExpr("'S' as sector_name", "2024 as year", "id % 7 as month", "id % 200000 as s")
     trades.createOrReplaceTempView("trades")
     monthly = spark.sql(
-        f"select sector_name, year, month, count(*) as records, {sketches.distinct_sketch('s')} as symbols"
+        f"select sector_name, year, month, count(*) as records, {sketches.distinct_sketch('s', 'bigint')} as symbols"
         " from trades group by all"
     )
     assert monthly.selectExpr("max(length(symbols))").first()[0] < 17_000

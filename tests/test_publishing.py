@@ -67,7 +67,7 @@ def test_reports_are_stored_all_or_nothing(spark, awkward):
     assert store.is_new
 
     assert len(publishing.publish_reports(store)) == 12
-    for name in (report.__name__ for report in analytics.REPORTS):
+    for name in (report.__name__ for report in analytics.DAILY_REPORTS + analytics.QUARTERLY_REPORTS):
         assert_matches_sql(store.read(publishing.REPORT_PREFIX + name), awkward, f"from ({statement_of(name)})")
 
 

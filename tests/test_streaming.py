@@ -62,6 +62,9 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, name):
                 run()
         result = run()
     assert_matches_sql(result, write_tables(tmp_path / "whole", **tables), statement_of(name))
+    stored = Store(spark, str(tmp_path / "store"))
+    for schema in (FACTS, STOCKS):
+        assert stored.read(schema).groupBy(schema.key).count().where("count > 1").isEmpty()
 
 
 def test_landed_csv_files_are_added_to_the_stored_facts_once(spark, tmp_path):
