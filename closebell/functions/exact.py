@@ -37,9 +37,9 @@ def ratio(numerator: str, denominator: str, scale: int, precision: int = 18) ->
     return to_scale(f"cast({cut} as decimal(30,0)) * {power_of_ten(-scale - 1)}", scale, precision)
 
 
-def percent_change(first: str, last: str, scale: int = 2) -> str:
+def percent_change(first: str, last: str, scale: int = 2, precision: int = 18) -> str:
     """The change from one price to another in percent; null if the first is 0."""
-    return to_scale(f"try_divide(({last} - {first}) * 100, {first})", scale)
+    return to_scale(f"try_divide(({last} - {first}) * 100, {first})", scale, precision)
 
 
 def variance(count: str, total: str, squares: str) -> str:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from closebell.operators.ordering import with_position
 from closebell.sources.scratch import materialize
 
+MAX_PASSES = 500
+
 type Point = tuple[float, ...]
 
 
@@ -25,7 +27,7 @@ def k_means(
     ``k`` rows. Passes end when no more than ``tolerance`` of the rows would move to another group; until then the
     spread within groups falls with each pass.
     """
-    points = materialize(with_position(materialize(rows), band_order, "_position"))
+    points = materialize(rows)
     count, *variances = points.selectExpr(
         "count(*)", *(f"if(min({name}) = max({name}), 0, var_pop({name}))" for name in features)
     ).first()
@@ -36,11 +38,13 @@ def k_means(
 
     point = f"array({', '.join(f'double({name})' for name in features)})"
     centre = f"array({', '.join(f'double(avg(cast({name} as decimal(24,14))))' for name in features)})"
-    bands = points.groupBy(F.expr(f"(_position - 1) * {k} div {count} as band")).agg(F.expr(f"{centre} as centre"))
+    ranked = with_position(points, band_order, "_position")
+    bands = ranked.groupBy(F.expr(f"(_position - 1) * {k} div {count} as band")).agg(F.expr(f"{centre} as centre"))
     centres = [tuple(band.centre) for band in sorted(bands.collect())]
 
+    # The previous pass's assignment, if it left no group empty. This pass counts how many rows it misplaced.
     settled = None
-    while True:
+    for _ in range(MAX_PASSES):
         assigned = points.selectExpr("*", f"{_nearest(centres, weights)} as _nearest")
         groups = sorted(
             assigned.groupBy("_nearest.id")
@@ -58,6 +62,7 @@ def k_means(
         complete = len(groups) == len(centres) and not can_split
         settled = f"{_nearest(centres, weights)}.id" if complete else None
         centres = [tuple(group.centre) for group in groups] + ([tuple(max(outliers)[1])] if can_split else [])
+    raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
 def _nearest(centres: Sequence[Point], weights: Mapping[str, float]) -> str:

@@ -94,9 +94,7 @@ def rejected_bars(checked: DataFrame) -> DataFrame:
 
 def build_facts(bars: DataFrame, now: datetime, key_offset: int = 0) -> DataFrame:
     """Accepted bars as fact rows, repeats included. ``price_key`` is the ``line_id``, which is kept, plus an offset."""
-    stamp = dates.timestamp(now)
-    keyed = bars.withColumns({"price_key": F.col("line_id") + key_offset, "created_at": stamp, "updated_at": stamp})
-    return FACTS.conform(keyed, "line_id")
+    return _as_facts(bars.withColumn("price_key", F.col("line_id") + key_offset), now)
 
 
 def load_counts(checked: DataFrame) -> DataFrame:
@@ -121,33 +119,36 @@ def latest_bars(bars: DataFrame) -> DataFrame:
     return last_per(bars.drop("symbol"), STOCK_DAY, "line_id")
 
 
-def merge_bars(facts: DataFrame, latest: DataFrame, keys_above: Column, now: datetime) -> DataFrame:
-    """Facts after merging :func:`latest_bars` into them, each with the ``action`` taken.
+def overwrite_facts(facts: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """Let each of the :func:`latest_bars` overwrite the measures of all facts of its stock and date.
 
-    A bar overwrites the measures of every fact of its stock and date (``updated``, or ``unchanged`` if they were
-    equal) and is ``inserted`` if there is none. Other facts are ``kept``.
+    ``action`` tells whether a fact was ``updated``, was ``unchanged`` by an equal bar, or had none and was ``kept``.
     """
     stamp = dates.timestamp(now)
     measures = f"struct({', '.join(MEASURES)})"
-    incoming = latest.selectExpr(*STOCK_DAY, "line_id", *(f"{name} as _{name}" for name in MEASURES))
+    incoming = latest.selectExpr(*STOCK_DAY, "true as _has_bar", *(f"{name} as _{name}" for name in MEASURES))
     action = f"""
-        case when line_id is null then 'kept'
+        case when _has_bar is null then 'kept'
              when {measures} <=> struct({", ".join(f"_{name} as {name}" for name in MEASURES)}) then 'unchanged'
              else 'updated' end"""
-    stored = (
+    merged = (
         join_lookup(facts, incoming, STOCK_DAY, "left", row_id="price_key")
         .selectExpr("*", f"{action} as action")
         .withColumns(
             {
-                **{name: F.expr(f"if(line_id is null, {name}, _{name})") for name in MEASURES},
+                **{name: F.expr(f"if(_has_bar, _{name}, {name})") for name in MEASURES},
                 "updated_at": F.when(F.col("action") == "updated", stamp).otherwise(F.col("updated_at")),
             }
         )
     )
+    return merged.select(*facts.columns, "action")
+
+
+def missing_facts(facts: DataFrame, latest: DataFrame, keys_above: Column, now: datetime) -> DataFrame:
+    """New facts for those of the :func:`latest_bars` whose stock and date have none yet."""
     matched = facts_of(facts.select("price_key", *STOCK_DAY), latest).select(*STOCK_DAY).distinct()
-    inserted = assign_surrogate_keys(latest.join(matched, list(STOCK_DAY), "left_anti"), "price_key", keys_above, STOCK_DAY)
-    inserted = inserted.withColumns({"created_at": stamp, "updated_at": stamp})
-    return FACTS.conform(stored, "action").unionByName(FACTS.conform(inserted, "'inserted' as action"))
+    unmatched = latest.join(matched, list(STOCK_DAY), "left_anti")
+    return _as_facts(assign_surrogate_keys(unmatched, "price_key", keys_above, STOCK_DAY), now)
 
 
 def facts_of(facts: DataFrame, stock_days: DataFrame) -> DataFrame:
@@ -176,6 +177,11 @@ def rekey(facts: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     return moved.select(*facts.columns, "old_stock_key")
 
 
+def _as_facts(bars: DataFrame, now: datetime) -> DataFrame:
+    stamp = dates.timestamp(now)
+    return FACTS.conform(bars.withColumns({"created_at": stamp, "updated_at": stamp}), "line_id")
+
+
 class _MeasureReader(NamedTuple):
     """SQL for the number in a cell and, once that has the measure's name, for its presence and its typed value."""
 

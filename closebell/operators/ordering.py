@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from closebell.operators.skew import fits_one_task
 from closebell.sources.scratch import materialize
 
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 2048
 
 _SLICE = "_slice"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}

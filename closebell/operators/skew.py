@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from closebell.sources.scratch import materialize
 
+# A table of codes whose files are no larger than this is always broadcast.
+CODE_TABLE_BYTES = 8 << 20
+# Lanes land on shuffle partitions by hash; several small ones per partition even out where a few large ones wouldn't.
+LANES_PER_PARTITION = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and costs no job."""
@@ -34,6 +39,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def join_codes(rows: DataFrame, codes: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join to a table of codes, such as the sectors, that doesn't grow with the data.
+
+    With so few keys a shuffle would leave most rows on a few tasks, so after a check of its size the table is
+    broadcast even in a session that has automatic broadcasts off. If it is larger, Spark chooses the join.
+    """
+    return rows.join(F.broadcast(codes) if estimated_bytes(codes) <= CODE_TABLE_BYTES else codes, on, how)
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -45,10 +59,10 @@ def join_lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``lookup`` with few rows per key, without sending a frequent key to one task.
 
-    A lookup that passes the size check is broadcast. Otherwise every key with more than one shuffle partition's
-    share of the rows is dealt over as many lanes as it needs, by a hash of ``row_id``, and only the lookup rows of
-    those keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``where`` is a further
-    SQL condition on both sides. Apart from ``on``, the sides must not share column names.
+    A lookup that passes the size check is broadcast. Otherwise the rows of each frequent key are dealt over as many
+    lanes as its share needs, by a hash of the SQL columns ``row_id``, and only the lookup rows of those keys are
+    repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; ``where`` is a further SQL condition on
+    both sides. Apart from ``on``, the sides must not share column names.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how, where)
@@ -59,7 +73,7 @@ def join_lookup(
     def with_lanes(side: DataFrame) -> DataFrame:
         return side.withColumn("_key_hash", key_hash).join(lanes, "_key_hash", "left").fillna({"_lanes": 1})
 
-    dealt = with_lanes(rows).select(*rows.columns, F.pmod(F.xxhash64(row_id), F.col("_lanes")).alias("_lane"))
+    dealt = with_lanes(rows).select(*rows.columns, F.expr(f"pmod(xxhash64({row_id}), _lanes) as _lane"))
     repeated = with_lanes(lookup).select(*lookup.columns, F.expr("explode(sequence(0L, _lanes - 1))").alias("_lane"))
     return _join(dealt, repeated, [*on, "_lane"], how, where).drop("_lane")
 
@@ -94,11 +108,11 @@ def _pick(rows: DataFrame, keys: Sequence[str], order: str, extreme: str) -> Dat
 
 
 def _lanes_of_frequent_keys(key_hashes: DataFrame) -> DataFrame:
-    """Keys above one partition's share of the rows. There are fewer of them than shuffle partitions."""
-    partitions = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The keys that fill more than one lane, of which there are necessarily fewer than there are lanes."""
+    lanes = LANES_PER_PARTITION * int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = key_hashes.groupBy("_key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    return materialize(counts.select("_key_hash", F.ceil(share * partitions).alias("_lanes")).where("_lanes > 1"))
+    return materialize(counts.select("_key_hash", F.ceil(share * lanes).alias("_lanes")).where("_lanes > 1"))
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where: str | None) -> DataFrame:

@@ -114,7 +114,7 @@ def parse_profiles(feed: DataFrame) -> DataFrame:
     ``failure`` is null if the payload is a well-formed object. A field of the wrong type spoils only itself.
     """
     numbers = {name for name, kind in STAGED_COMPANIES.columns.items() if kind == "double"}
-    fields = ", ".join(f"{field}: {'variant' if name in numbers else 'string'}" for name, field in PROFILE_FIELDS.items())
+    fields = ", ".join(f"{key}: {'variant' if name in numbers else 'string'}" for name, key in PROFILE_FIELDS.items())
     # The parser stops at the end of the first value. Inside an envelope, anything after the payload breaks the parse.
     envelope = F.from_json(
         F.concat(F.lit('{"replies":['), "payload", F.lit('],"whole":true}')),

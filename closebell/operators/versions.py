@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closebell.functions import cells, dates
 from closebell.operators.keys import assign_surrogate_keys, highest_key
 from closebell.operators.ordering import with_preceding
-from closebell.operators.skew import first_per, join_lookup, last_per
+from closebell.operators.skew import first_per, join_codes, join_lookup, last_per
 from closebell.operators.staging import clean_companies
 from closebell.schemas import STOCKS
 from closebell.sources.scratch import materialize
@@ -38,7 +38,7 @@ def current_versions(stocks: DataFrame) -> DataFrame:
 
 def with_sector_name(stocks: DataFrame, sectors: DataFrame, name: str = "sector_name") -> DataFrame:
     """Add the name behind each row's ``sector_key``; null if the key is null or unmatched."""
-    return stocks.join(sectors.selectExpr("sector_key", f"sector_name as {name}"), "sector_key", "left")
+    return join_codes(stocks, sectors.selectExpr("sector_key", f"sector_name as {name}"), "sector_key", "left")
 
 
 def company_snapshots(lines: DataFrame) -> DataFrame:
@@ -127,7 +127,8 @@ def merge_versions(
             "updated_at": F.when(ends, stamp).otherwise(F.col("updated_at")),
         }
     )
-    stamped = added.withColumns({"created_at": stamp, "updated_at": stamp, "employees": F.expr("try_cast(employees as int)")})
+    employees = F.col("employees").try_cast(STOCKS.columns["employees"])
+    stamped = added.withColumns({"created_at": stamp, "updated_at": stamp, "employees": employees})
     return STOCKS.conform(kept).unionByName(STOCKS.conform(stamped))
 
 
@@ -205,7 +206,8 @@ def validity_spans(stocks: DataFrame, attributes: Sequence[str]) -> DataFrame:
         f"date_add(least(effective_to, {last}), 1) as _stop",
         f"struct(effective_from as _since, stock_key as valid_stock_key, {', '.join(attributes)}) as _version",
     )
-    versions = clipped.where("_start < _stop").groupBy("symbol", "_start", "_stop").agg(F.expr("max(_version) as _version"))
+    prevailing = F.max("_version").alias("_version")
+    versions = clipped.where("_start < _stop").groupBy("symbol", "_start", "_stop").agg(prevailing)
     cuts = (
         versions.selectExpr("symbol", "explode(array(_start, _stop)) as valid_from")
         .repartition("symbol")
@@ -213,7 +215,7 @@ def validity_spans(stocks: DataFrame, attributes: Sequence[str]) -> DataFrame:
         .selectExpr("*", "lead(valid_from) over (partition by symbol order by valid_from) as valid_until")
     )
     covering = cuts.join(versions, "symbol").where("valid_from >= _start and valid_from < _stop")
-    winners = covering.groupBy("symbol", "valid_from", "valid_until").agg(F.expr("max(_version) as _version"))
+    winners = covering.groupBy("symbol", "valid_from", "valid_until").agg(prevailing)
     return winners.select("symbol", "valid_from", "valid_until", "_version.*").drop("_since")
 
 
@@ -244,6 +246,5 @@ def _stored_state(stocks: DataFrame, sectors: DataFrame, tracked: Sequence[str])
 def _chain(versions: DataFrame) -> DataFrame:
     """End each of a symbol's new versions the day before the next; the last is current and open-ended."""
     next_start = F.lead("effective_from").over(Window.partitionBy("symbol").orderBy("effective_from"))
-    return versions.withColumns(
-        {"effective_to": F.coalesce(F.date_sub(next_start, 1), F.lit(dates.OPEN_END)), "is_current": next_start.isNull()}
-    )
+    last_day = F.coalesce(F.date_sub(next_start, 1), F.lit(dates.OPEN_END))
+    return versions.withColumns({"effective_to": last_day, "is_current": next_start.isNull()})

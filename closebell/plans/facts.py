@@ -91,23 +91,32 @@ def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
 
     Returns every fact afterwards with the ``action`` taken on it. Merging the same lines again changes no value.
     """
+    now = dates.now()
     checked = materialize(facts.check_bars(lines, store.read(STOCKS.name)))
     latest = materialize(facts.latest_bars(facts.accepted_bars(checked)))
     table = store.table(FACTS)
     touched, untouched = store.split(table, lambda stored: facts.facts_of(stored, latest))
-    merged = facts.merge_bars(store.read(touched), latest, highest_key(store.read(table), "price_key"), dates.now())
-    written, quarantine = run_together(
-        store.spark, lambda: write_facts(store, merged), lambda: write_quarantine(store, checked)
+    last_key = highest_key(store.read(table), "price_key")
+    overwritten, inserted, quarantine = run_together(
+        store.spark,
+        lambda: rewrite_facts(store, facts.overwrite_facts(store.read(touched), latest, now)),
+        lambda: write_facts(store, facts.missing_facts(store.read(touched), latest, last_key, now)),
+        lambda: write_quarantine(store, checked),
     )
-    store.commit(untouched.plus(written), quarantine)
+    store.commit(untouched.plus(overwritten).plus(inserted), quarantine)
     log.info("merged bars into the facts, rewriting %d files", len(touched.paths))
-    return FACTS.conform(store.read(written), "action").union(FACTS.conform(store.read(untouched), "'kept'"))
+    return (
+        FACTS.conform(store.read(overwritten), "action")
+        .union(FACTS.conform(store.read(inserted), "'inserted'"))
+        .union(FACTS.conform(store.read(untouched), "'kept'"))
+    )
 
 
 def rekey_facts(store: Store) -> DataFrame:
     """Move facts to their symbol's current version, so that reports see a changed company's whole history again.
 
-    Only files that hold such a fact are rewritten. Returns the facts that moved, with their ``old_stock_key``.
+    Only files that hold such a fact are rewritten, and facts stay in their files, so after moving many it pays to
+    cluster the table again. Returns the facts that moved, with their ``old_stock_key``.
     """
     now = dates.now()
     targets = materialize(facts.rekey_targets(store.read(STOCKS.name)))
@@ -116,7 +125,7 @@ def rekey_facts(store: Store) -> DataFrame:
         return rows.dropna(subset="old_stock_key")
 
     touched, untouched = store.split(store.table(FACTS.name), lambda stored: moved(facts.rekey(stored, targets, now)))
-    written = write_facts(store, facts.rekey(store.read(touched), targets, now))
+    written = rewrite_facts(store, facts.rekey(store.read(touched), targets, now))
     store.commit(untouched.plus(written))
     log.info("re-keyed facts, rewriting %d files", len(touched.paths))
     return moved(store.read(written))
@@ -139,6 +148,13 @@ def write_facts(store: Store, rows: DataFrame, slices: int | None = None) -> Tab
     return store.write(FACTS.name, upkeep.clustered(rows, slices), partition_by=[upkeep.PARTITION])
 
 
+def rewrite_facts(store: Store, rows: DataFrame) -> Table:
+    """Write what a change makes of some stored files. Their layout carries over, so nothing is shuffled."""
+    if upkeep.PARTITION in rows.columns:
+        return store.write(FACTS.name, upkeep.sorted_in_partitions(rows), partition_by=[upkeep.PARTITION])
+    return store.write(FACTS.name, rows)
+
+
 def write_quarantine(store: Store, checked: DataFrame) -> Table:
     """Write the rejected ones among checked lines, for the caller to commit."""
     return store.write(QUARANTINE.name, facts.rejected_bars(checked))

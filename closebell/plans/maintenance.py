@@ -3,7 +3,7 @@
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -15,7 +15,7 @@ from closebell import schemas
 from closebell.operators import upkeep
 from closebell.operators.skew import estimated_bytes
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import write_facts
+from closebell.plans.facts import rewrite_facts, write_facts
 from closebell.plans.summaries import refresh_summaries
 from closebell.reports import housekeeping
 from closebell.schemas import FACTS, TableSchema
@@ -29,11 +29,12 @@ TARGET_FILE_BYTES = 128 << 20
 # Even a small table is cut this finely, so that each year has several ranges of stocks to skip.
 MIN_CLUSTER_SLICES = 24
 STATISTICS = "table_statistics"
+SKIPPED = "skipped"
 
 
 @dataclass(frozen=True)
-class MaintenanceReport:
-    """What a run found before it changed anything, what it deleted, and the outcome of each of its ``steps``."""
+class Findings:
+    """The state of a warehouse before maintenance. ``surplus_rows`` are the duplicates that retention would leave."""
 
     storage: list[Row]
     dated_rows: int
@@ -41,8 +42,14 @@ class MaintenanceReport:
     newest_date: date | None
     duplicate_groups: int
     rows_to_delete: int
-    expired_deleted: int
-    duplicates_deleted: int
+    surplus_rows: int
+
+
+@dataclass(frozen=True)
+class MaintenanceReport:
+    """What a run found, how many facts it left, and the outcome of each of its steps."""
+
+    found: Findings
     rows_after: int
     steps: dict[str, str]
 
@@ -59,57 +66,25 @@ def run_maintenance(
 
     Each step commits on its own and can be repeated, so a rerun finishes what a stopped run began.
     """
-    wh = Warehouse.of(store)
-    expired = upkeep.is_expired(as_of, retain_years)
-    storage, coverage, preview, groups = run_together(
-        store.spark,
-        housekeeping.storage_report(store).collect,
-        housekeeping.fact_coverage(wh).first,
-        housekeeping.retention_preview(wh, as_of, retain_years).first,
-        lambda: materialize(upkeep.duplicate_groups(wh.facts)),
-    )
-    group_count, surplus = groups.agg(F.count("*"), F.sum(F.when(~expired, F.col("cnt") - 1))).first()
+    found, duplicates = _inspect(store, as_of, retain_years)
+    if clean:
+        _delete_facts(store, duplicates, also=upkeep.is_expired(as_of, retain_years))
+    deletion = f"{found.rows_to_delete} expired and {found.surplus_rows} duplicate facts"
     steps = {
-        "storage": f"{storage[0].total_size_mb} MB, {storage[0].status}",
-        "duplicates": f"{group_count} stock-days are stored more than once",
-        "cleaning": f"dry run: would delete {preview.rows_to_delete} expired and {surplus or 0} duplicate facts",
-        "compaction": "skipped",
-        "statistics": "skipped",
-        "summaries": "skipped",
+        "storage": f"{found.storage[0].total_size_mb} MB, {found.storage[0].status}",
+        "duplicates": f"{found.duplicate_groups} stock-days are stored more than once",
+        "cleaning": f"deleted {deletion}" if clean else f"dry run: would delete {deletion}",
+        "compaction": SKIPPED if skip_compaction else f"merged {compact_tables(store)} small files",
     }
-    if clean:
-        _delete_facts(store, groups, also=expired)
-        steps["cleaning"] = f"deleted {preview.rows_to_delete} expired and {surplus or 0} duplicate facts"
-
-    def statistics() -> str:
-        refresh_statistics(store)
-        return "refreshed"
-
-    def summaries() -> str:
-        failed = [status.summary_name for status in refresh_summaries(store) if not status.populated]
-        return f"failed: {', '.join(failed)}" if failed else "refreshed"
-
-    refreshes = {} if skip_summaries else {"summaries": summaries}
-    if not skip_compaction:
-        steps["compaction"] = f"merged {compact_tables(store)} small files"
-        refreshes["statistics"] = statistics
-    rows_after, *outcomes = run_together(store.spark, store.read(FACTS.name).count, *refreshes.values())
-    steps.update(zip(refreshes, outcomes))
-
-    for table in storage:
-        log.info("%s: %d rows, %d bytes", table.table_name, table.row_count, table.size_bytes)
+    rows_after, steps["statistics"], steps["summaries"] = run_together(
+        store.spark,
+        store.read(FACTS.name).count,
+        lambda: SKIPPED if skip_compaction else _statistics_step(store),
+        lambda: SKIPPED if skip_summaries else _summaries_step(store),
+    )
     for step, outcome in steps.items():
         log.info("maintenance %s: %s", step, outcome)
-    return MaintenanceReport(
-        storage=storage,
-        **coverage.asDict(),
-        duplicate_groups=group_count,
-        rows_to_delete=preview.rows_to_delete,
-        expired_deleted=preview.rows_to_delete if clean else 0,
-        duplicates_deleted=(surplus or 0) if clean else 0,
-        rows_after=rows_after,
-        steps=steps,
-    )
+    return MaintenanceReport(found, rows_after, steps)
 
 
 def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS) -> int:
@@ -117,8 +92,9 @@ def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS)
     preview = housekeeping.retention_preview(Warehouse.of(store), as_of, years).first()
     log.info("retention deletes %d facts dated up to %s", preview.rows_to_delete, preview.cutoff_date)
     if preview.rows_to_delete:
-        touched, untouched = store.split(store.table(FACTS.name), lambda facts: upkeep.expired_facts(facts, as_of, years))
-        store.commit(untouched.plus(_rewrite(store, upkeep.retained_facts(store.read(touched), as_of, years))))
+        expired = partial(upkeep.expired_facts, as_of=as_of, years=years)
+        touched, untouched = store.split(store.table(FACTS.name), expired)
+        store.commit(untouched.plus(rewrite_facts(store, upkeep.retained_facts(store.read(touched), as_of, years))))
     return preview.rows_to_delete
 
 
@@ -136,8 +112,13 @@ def cluster_facts(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def compact_tables(store: Store, names: Iterable[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Merge the small files of the given tables, or of all, without changing a row; returns how many were merged."""
-    tables = [store.table(name) for name in (Warehouse.of(store).names if names is None else names)]
+    """Merge small files without changing a row, and return how many were merged.
+
+    Without ``names``, this covers every table except the feeds and landed lines, which belong to their producers.
+    """
+    if names is None:
+        names = Warehouse.of(store).names - {schema.name for schema in schemas.INPUTS}
+    tables = [store.table(name) for name in names]
     outcomes = run_together(store.spark, *(partial(_compacted, store, table, target_bytes) for table in tables))
     if changed := [table for table, merged in outcomes if merged]:
         store.commit(*changed)
@@ -153,6 +134,33 @@ def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STA
     store.commit(store.write(STATISTICS, statistics.hint("rebalance")))
 
 
+def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, DataFrame]:
+    """The findings, and the groups of duplicates behind them for a deletion to reuse."""
+    wh = Warehouse.of(store)
+    storage, coverage, preview, groups = run_together(
+        store.spark,
+        lambda: housekeeping.storage_report(store).collect(),
+        lambda: housekeeping.fact_coverage(wh).first(),
+        lambda: housekeeping.retention_preview(wh, as_of, retain_years).first(),
+        lambda: materialize(upkeep.duplicate_groups(wh.facts)),
+    )
+    for table in storage:
+        log.info("%s: %d rows, %d bytes", table.table_name, table.row_count, table.size_bytes)
+    retained = ~upkeep.is_expired(as_of, retain_years)
+    group_count, surplus = groups.agg(F.count("*"), F.sum(F.when(retained, F.col("cnt") - 1))).first()
+    return Findings(storage, *coverage, group_count, preview.rows_to_delete, surplus or 0), groups
+
+
+def _statistics_step(store: Store) -> str:
+    refresh_statistics(store)
+    return "refreshed"
+
+
+def _summaries_step(store: Store) -> str:
+    failed = [status.summary_name for status in refresh_summaries(store) if not status.populated]
+    return f"failed: {', '.join(failed)}" if failed else "refreshed"
+
+
 def _delete_facts(store: Store, groups: DataFrame, also: Column) -> None:
     """Delete the later facts of the duplicate ``groups`` and ``also`` those that meet a condition, in one rewrite."""
     doomed = F.col("is_duplicate") | also
@@ -161,14 +169,7 @@ def _delete_facts(store: Store, groups: DataFrame, also: Column) -> None:
     )
     if touched.paths:
         survivors = upkeep.mark_duplicates(store.read(touched), groups).where(~doomed).drop("is_duplicate")
-        store.commit(untouched.plus(_rewrite(store, survivors)))
-
-
-def _rewrite(store: Store, survivors: DataFrame) -> Table:
-    """Write what a deletion leaves of some files. Their order and partitioning carry over, so nothing is shuffled."""
-    if upkeep.PARTITION in survivors.columns:
-        return store.write(FACTS.name, upkeep.sorted_in_partitions(survivors), [upkeep.PARTITION])
-    return store.write(FACTS.name, survivors)
+        store.commit(untouched.plus(rewrite_facts(store, survivors)))
 
 
 def _compacted(store: Store, table: Table, target_bytes: int) -> tuple[Table, int]:
@@ -191,7 +192,7 @@ def _compacted(store: Store, table: Table, target_bytes: int) -> tuple[Table, in
     if None in merged:
         result = result.plus(store.write(table.name, merged.pop(None)))
     if merged:
-        result = result.plus(_rewrite(store, reduce(DataFrame.unionByName, merged.values())))
+        result = result.plus(rewrite_facts(store, reduce(DataFrame.unionByName, merged.values())))
     return result, len(replaced)
 
 

@@ -78,7 +78,7 @@ def stock_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_month_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly summary opened up to single days, each beside its month's open and close."""
-    return summaries.stock_monthly_summary(Warehouse.open(spark, folder), grain="day")
+    return summaries.stock_month_drilldown(Warehouse.open(spark, folder))
 
 
 def tier_quarterly_summary(spark: SparkSession, folder: str) -> DataFrame:

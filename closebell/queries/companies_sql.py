@@ -15,7 +15,8 @@ def reply_text(field: str, default: str = "") -> str:
 
 
 def reply_number(field: str) -> str:
-    return f"if(json_type(payload, '$.{field}') in ('BIGINT', 'UBIGINT', 'DOUBLE'), payload ->> '{field}', null)::double"
+    is_number = f"json_type(payload, '$.{field}') in ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"if({is_number}, payload ->> '{field}', null)::double"
 
 
 STAGE_COMPANIES = f"""

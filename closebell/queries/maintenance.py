@@ -52,7 +52,7 @@ def maintenance_dry_run(
     report = maintenance.run_maintenance(Store.working_copy(spark, folder, target), as_of)
     columns = """dated_rows bigint, oldest_date date, newest_date date, duplicate_groups bigint,
         rows_to_delete bigint, rows_after bigint"""
-    return literal_rows(spark, columns, [vars(report)])
+    return literal_rows(spark, columns, [vars(report.found) | {"rows_after": report.rows_after}])
 
 
 def maintenance_clean(

@@ -14,7 +14,7 @@ from closebell.plans import staging as staging_jobs
 from closebell.queries import DEFAULT_AS_OF
 from closebell.reports.housekeeping import company_overview
 from closebell.reports.summaries import SECTOR_DAILY
-from closebell.schemas import FACTS, PRICE_LINES
+from closebell.schemas import FACTS, PRICE_LINES, TableSchema
 from closebell.sources import scratch
 from closebell.sources.literals import literal_rows
 from closebell.sources.store import Store, Table
@@ -109,7 +109,9 @@ def rebuild_warehouse(
     return company_overview(Warehouse.of(store))
 
 
-def daily_refresh(spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Run the daily reload from the quote downloads, and return the main figures of the refreshed sector summary."""
     store = Store.working_copy(spark, folder, target)
     runs.daily_refresh(store, store.read(schemas.QUOTE_FEED.name), as_of)
@@ -149,7 +151,7 @@ def stream_volume_alerts(spark: SparkSession, folder: str, target: str | None =
 
 
 def _stream_into(
-    spark: SparkSession, folder: str, target: str | None, job: Callable[[Store, DataFrame], None], output: schemas.TableSchema
+    spark: SparkSession, folder: str, target: str | None, job: Callable[[Store, DataFrame], None], output: TableSchema
 ) -> DataFrame:
     store = Store.working_copy(spark, folder, target)
     job(store, stream_table(spark, folder, PRICE_LINES))

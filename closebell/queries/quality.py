@@ -45,7 +45,18 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The stock-days stored more than once, the most repeated first."""
-    return upkeep.duplicate_groups(Warehouse.open(spark, folder).facts).drop("first_price_key").orderBy(F.desc("cnt"), "stock_key", "date_key")
+    groups = upkeep.duplicate_groups(Warehouse.open(spark, folder).facts)
+    return groups.drop("first_price_key").orderBy(F.desc("cnt"), "stock_key", "date_key")
+
+
+def conflicting_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The repeated stock-days whose facts disagree, where cleaning would discard a correction."""
+    return audits.conflicting_bars(Warehouse.open(spark, folder))
+
+
+def derived_measure_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored changes, returns and ranges that don't follow from their fact's prices."""
+    return audits.derived_measure_mismatches(Warehouse.open(spark, folder))
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements of the checks and audits."""
 
-from closebell.queries.shared_sql import CURRENT_ROWS, FACTS
+from closebell.queries.shared_sql import CURRENT_ROWS, FACTS, ratio, units
 
 # The checks' names are left out: they are wording, not results.
 VERIFY_WAREHOUSE = f"""
@@ -127,6 +127,28 @@ select stock_key, date_key, count(*) as cnt from fact_stock_prices
 group by all having cnt > 1 order by cnt desc, stock_key, date_key
 """
 
+CONFLICTING_BARS = """
+select stock_key, date_key, count(*) as fact_count,
+       count(distinct (open_price, high_price, low_price, close_price, adj_close_price, volume, price_change,
+                       daily_return_pct, high_low_spread)) as variant_count,
+       first(close_price order by price_key) as first_close, last(close_price order by price_key) as last_close
+from fact_stock_prices group by all having variant_count > 1
+"""
+
+DERIVED_MEASURE_MISMATCHES = f"""
+select price_key, column_name, stored::decimal(20,4) as stored, expected::decimal(20,4) as expected
+from (
+    select price_key, 'price_change', price_change, close_price - open_price, 0.0001 from fact_stock_prices
+    union all select price_key, 'high_low_spread', high_low_spread, high_price - low_price, 0.0001
+    from fact_stock_prices
+    union all select price_key, 'daily_return_pct', daily_return_pct,
+        {ratio(f"100 * {units('close_price - open_price')}", units("open_price"), 4, 20)},
+        0.0001 + 0.01 * (abs(open_price) + abs(close_price)) / open_price / open_price
+    from fact_stock_prices
+) compared(price_key, column_name, stored, expected, slack)
+where abs(stored - expected) > slack
+"""
+
 SYMBOL_COVERAGE = f"""
 with {FACTS},
 present as (select distinct symbol, full_date from facts where symbol is not null and not is_weekend),

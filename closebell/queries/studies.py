@@ -57,6 +57,11 @@ def adjusted_total_return(spark: SparkSession, folder: str) -> DataFrame:
     return studies.adjusted_total_return(Warehouse.open(spark, folder))
 
 
+def likely_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which a stock appears to have been split, with the ratio."""
+    return studies.likely_splits(Warehouse.open(spark, folder))
+
+
 def risk_return_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Stocks grouped into five profiles of risk and return."""
     return models.risk_return_clusters(Warehouse.open(spark, folder))

@@ -114,6 +114,15 @@ returns as (
 select *, (adjusted_return_pct - price_return_pct)::decimal(18,2) as difference_pct from returns
 """
 
+LIKELY_SPLITS = f"""
+with {BARS}
+select symbol, lag(full_date) over series as previous_date, full_date, lag(close_price) over series as previous_close,
+       close_price, lag(close_price / adj_close_price) over series / (close_price / adj_close_price) as split_ratio
+from bars where close_price > 0 and adj_close_price > 0
+window series as (partition by symbol order by full_date)
+qualify round(greatest(split_ratio, 1 / split_ratio), 13) >= 1.2
+"""
+
 MARKET_SENSITIVITY = f"""
 with {BARS},
 paired as (

@@ -78,7 +78,8 @@ def monthly_sector_volume(wh: Warehouse, from_year: int = 2023) -> DataFrame:
         .groupBy("year", "month", "sector_name")
         .agg(*measures.final)
         .orderBy("year", "month", F.desc_nulls_first("total_volume_millions"), "sector_name")
-        .select("year", "month", dates.month_name(dates.month_start()).alias("month_name"), "sector_name", *measures.names)
+        .withColumn("month_name", dates.month_name(dates.month_start()))
+        .select("year", "month", "month_name", "sector_name", *measures.names)
     )
 
 

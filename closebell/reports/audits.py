@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell import schemas
-from closebell.functions import dates
+from closebell.functions import dates, exact
 from closebell.operators.ordering import with_preceding
-from closebell.operators.skew import join_lookup
+from closebell.operators.skew import join_codes, join_lookup
 from closebell.reports import measures as m
-from closebell.reports.measures import CLOSE, HIGH, LOW, OPEN, RETURN, Measures
-from closebell.reports.star import ANY_VERSION, dated_facts, labelled
+from closebell.reports.measures import CLOSE, HIGH, LOW, OPEN, RETURN, SPREAD, Measures
+from closebell.reports.star import ANY_VERSION, dated_facts, each_day, labelled
 from closebell.schemas import TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
@@ -38,21 +38,17 @@ QUALITY_COUNTERS = {
 def quality_summary(wh: Warehouse) -> DataFrame:
     """One row counting facts with impossible or missing prices. Without facts the counters are null, not 0."""
     counters = Measures(total_rows=m.rows(), **QUALITY_COUNTERS).by(wh.facts)
-    return counters.selectExpr("total_rows", *(f"if(total_rows > 0, `{name}`, null) as `{name}`" for name in QUALITY_COUNTERS))
+    unless_empty = (f"if(total_rows > 0, `{name}`, null) as `{name}`" for name in QUALITY_COUNTERS)
+    return counters.selectExpr("total_rows", *unless_empty)
 
 
 def cell_violations(rows: DataFrame, schema: TableSchema, wh: Warehouse) -> DataFrame:
     """One row per cell of ``rows`` that breaks a not-null, foreign-key or length rule of its table, in one pass."""
     tests = [(column, "not_null", f"{column} is null") for column in schema.required]
     tests += [(column, "length", f"char_length({column}) > {limit}") for column, limit in schema.max_lengths.items()]
-    tests += [(key, "foreign_key", f"{key} is not null and _has_{key} is not true") for key in schema.foreign_keys]
-    parents = {parent.key: parent.name for parent in schemas.STAR}
+    tests += [(key, "foreign_key", f"{key} is not null and _unknown_{key}") for key in schema.foreign_keys]
     for key in schema.foreign_keys:
-        if key == schemas.DATES.key:
-            rows = rows.withColumn(f"_has_{key}", dates.on_calendar())
-        else:
-            known = wh.table(parents[key]).selectExpr(key, f"true as _has_{key}")
-            rows = join_lookup(rows, known, [key], "left", row_id=schema.key)
+        rows = _flag_unknown(rows, key, wh, row_id=schema.key)
     outcomes = ", ".join(f"'{column}', '{rule}', {broken}" for column, rule, broken in tests)
     return (
         rows.where(" or ".join(f"({broken})" for *_, broken in tests))
@@ -87,6 +83,45 @@ def key_violations(wh: Warehouse, tables: Sequence[TableSchema] = schemas.STAR)
     return reduce(DataFrame.union, (repeats(*key) for key in keys))
 
 
+def conflicting_bars(wh: Warehouse) -> DataFrame:
+    """The stock-days whose repeated facts disagree, with the close that was loaded first and the one loaded last.
+
+    Cleaning keeps the first-loaded fact, which loses nothing among equal copies. Here it would discard a correction.
+    """
+    variants = wh.facts.groupBy(*schemas.STOCK_DAY, *schemas.MEASURES).agg(
+        F.count("*").alias("copies"), F.min("price_key").alias("first_key"), F.max("price_key").alias("last_key")
+    )
+    days = variants.groupBy(*schemas.STOCK_DAY).agg(
+        F.sum("copies").alias("fact_count"),
+        F.count("*").alias("variant_count"),
+        F.min_by(CLOSE, "first_key").alias("first_close"),
+        F.max_by(CLOSE, "last_key").alias("last_close"),
+    )
+    return days.where("variant_count > 1")
+
+
+def derived_measure_mismatches(wh: Warehouse) -> DataFrame:
+    """The stored changes, returns and ranges that don't follow from their fact's prices.
+
+    Loads take these measures from the files as they come. They were computed before the prices were rounded, so
+    a difference that this rounding can explain is not reported.
+    """
+    step = "0.0001"
+    slack_in_return = f"{step} + try_divide(100 * {step} * (abs({OPEN}) + abs({CLOSE})), {OPEN} * {OPEN})"
+    rules = {
+        "price_change": (f"{CLOSE} - {OPEN}", step),
+        RETURN: (exact.percent_change(OPEN, CLOSE, 4, precision=20), slack_in_return),
+        SPREAD: (f"{HIGH} - {LOW}", step),
+    }
+    outcomes = ", ".join(
+        f"'{name}', {exact.to_scale(name, 4, 20)}, {exact.to_scale(expected, 4, 20)},"
+        f" abs({name} - ({expected})) > {slack}"
+        for name, (expected, slack) in rules.items()
+    )
+    compared = wh.facts.selectExpr("price_key", f"stack(3, {outcomes}) as (column_name, stored, expected, differs)")
+    return compared.where("differs").drop("differs")
+
+
 def version_history_audit(wh: Warehouse) -> DataFrame:
     """The symbols whose versions overlap, leave gaps, end before they start or aren't current exactly once."""
     faults = {
@@ -132,8 +167,7 @@ def symbol_coverage(wh: Warehouse, stale_days: int = STALE_DAYS) -> DataFrame:
         .groupBy("symbol", *month)
         .agg(F.expr("bit_or(days) as days"))
         .join(F.broadcast(market), month)
-        .selectExpr("*", "explode(sequence(1, 31)) as day")
-        .where("getbit(days, day) = 1")
+        .transform(each_day, "days")
         .selectExpr(
             "symbol",
             "market_end",
@@ -154,3 +188,16 @@ def symbol_coverage(wh: Warehouse, stale_days: int = STALE_DAYS) -> DataFrame:
     return symbols.join(histories, "symbol", "left").fillna(
         {"days_present": 0, "days_missing": 0, "longest_gap": 0, "is_stale": True}
     )
+
+
+def _flag_unknown(rows: DataFrame, key: str, wh: Warehouse, row_id: str) -> DataFrame:
+    """Add ``_unknown_<key>``, which is true where a foreign key matches no row of its dimension."""
+    flag = f"_unknown_{key}"
+    if key == schemas.DATES.key:
+        return rows.withColumn(flag, ~dates.on_calendar())
+    (dimension,) = (wh.table(schema.name) for schema in schemas.STAR if schema.key == key)
+    if key in schemas.LOOKUP_KEYS:
+        return join_codes(rows, dimension.selectExpr(key, f"false as {flag}"), key, "left").fillna({flag: True})
+    # The known stocks may be too many to broadcast, but the unknown ones are usually few.
+    unknown = materialize(rows.select(key).distinct().join(dimension, key, "left_anti"))
+    return join_lookup(rows, unknown.selectExpr(key, f"true as {flag}"), [key], "left", row_id=row_id)

@@ -202,7 +202,8 @@ def _breakdown(wh: Warehouse, dimension: Dimension, *labels: str) -> DataFrame:
 
 
 def _classified_stocks(wh: Warehouse, sector: str | None) -> DataFrame:
-    stocks = labelled(wh, wh.current_stocks, SECTOR).selectExpr("stock_key", *STOCK.labels, "sector_name as sector", TIER.key)
+    classified = labelled(wh, wh.current_stocks, SECTOR)
+    stocks = classified.selectExpr("stock_key", *STOCK.labels, "sector_name as sector", TIER.key)
     return stocks.where(F.col("sector") == sector) if sector else stocks
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.functions import dates, exact
+from closebell.operators.skew import join_codes
 from closebell.operators.upkeep import CLEANUP_EVERY, RETAIN_YEARS, expired_facts, facts_between
 from closebell.operators.versions import with_sector_name
 from closebell.reports import measures as m
@@ -91,7 +92,7 @@ def company_overview(wh: Warehouse) -> DataFrame:
     )
     return (
         with_sector_name(wh.current_stocks, wh.sectors)
-        .join(wh.exchanges.select("exchange_key", "exchange_code"), "exchange_key", "left")
+        .transform(join_codes, wh.exchanges.select("exchange_key", "exchange_code"), "exchange_key", "left")
         .join(measures.by(dated_facts(wh), "stock_key"), "stock_key", "left")
         .fillna({"fact_rows": 0})
         .select("symbol", "company_name", "sector_name", "exchange_code", "market_cap_tier", *measures.names)
@@ -101,7 +102,8 @@ def company_overview(wh: Warehouse) -> DataFrame:
 def retention_preview(wh: Warehouse, as_of: date, years: int = RETAIN_YEARS) -> DataFrame:
     """One row: the last day that retention would remove, and how many facts would go."""
     cutoff = dates.years_before(as_of, years)
-    return expired_facts(wh.facts, as_of, years).selectExpr(f"date'{cutoff}' as cutoff_date", "count(*) as rows_to_delete")
+    expired = expired_facts(wh.facts, as_of, years)
+    return expired.selectExpr(f"date'{cutoff}' as cutoff_date", "count(*) as rows_to_delete")
 
 
 def yearly_losses(before: Warehouse, after: Warehouse) -> DataFrame:

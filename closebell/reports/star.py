@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import dates
-from closebell.operators.skew import first_per, join_lookup
-from closebell.operators.upkeep import facts_between
+from closebell.operators.skew import first_per, join_codes, join_lookup
+from closebell.operators.upkeep import PARTITION, facts_between
 from closebell.reports import measures as m
 from closebell.reports.measures import Measure, Measures
-from closebell.schemas import FACTS, STOCK_KEYS
+from closebell.schemas import FACTS, LOOKUP_KEYS, STOCK_KEYS
 from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
@@ -24,6 +25,11 @@ class Dimension:
     table: Callable[[Warehouse], DataFrame]
     labels: tuple[str, ...]
 
+    @property
+    def grows(self) -> bool:
+        """Whether the dimension grows with the facts, rather than being a short table of codes."""
+        return self.key not in LOOKUP_KEYS
+
     def only(self, *labels: str) -> "Dimension":
         """The dimension with fewer labels, which can be broadcast up to a larger number of rows."""
         return replace(self, labels=labels)
@@ -55,6 +61,12 @@ def with_date_parts(facts: DataFrame) -> DataFrame:
     )
 
 
+def each_day(months: DataFrame, bits: str) -> DataFrame:
+    """One row per ``day`` of the month whose bit is set in the column ``bits``; see ``measures.day_bits``."""
+    days = ", ".join(map(str, range(1, 32)))
+    return months.selectExpr("*", f"explode(array({days})) as day").where(f"getbit({bits}, day) = 1")
+
+
 def dated_facts(
     wh: Warehouse, first_year: int = dates.FIRST_DAY.year, last_year: int = dates.LAST_DAY.year, weekdays: bool = False
 ) -> DataFrame:
@@ -64,16 +76,20 @@ def dated_facts(
 
 
 def labelled(wh: Warehouse, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
-    """Inner-join rows that are already reduced, and so not skewed, to dimensions."""
+    """Inner-join rows that are already reduced to a few per stock to dimensions."""
     for dimension in dimensions:
-        rows = rows.join(dimension.rows(wh), dimension.key)
+        labels = dimension.rows(wh)
+        rows = rows.join(labels, dimension.key) if dimension.grows else join_codes(rows, labels, dimension.key)
     return rows
 
 
 def labelled_facts(wh: Warehouse, facts: DataFrame, *dimensions: Dimension) -> DataFrame:
     """Inner-join single facts to dimensions, for the reports that can't reduce them first."""
     for dimension in dimensions:
-        facts = join_lookup(facts, dimension.rows(wh), [dimension.key], row_id="price_key")
+        if dimension.grows:
+            facts = join_lookup(facts, dimension.rows(wh), [dimension.key], row_id="price_key")
+        else:
+            facts = labelled(wh, facts, dimension)
     return facts
 
 
@@ -97,6 +113,23 @@ def by_quarter(wh: Warehouse, needed: Iterable[Measure]) -> Warehouse:
     return Warehouse(wh.names, lambda name: reduced if name == FACTS.name else wh.table(name))
 
 
+def price_history(
+    wh: Warehouse,
+    first: date = dates.FIRST_DAY,
+    last: date = dates.LAST_DAY,
+    stock_key: int | None = None,
+    sector_key: int | None = None,
+) -> DataFrame:
+    """The facts of a range of days, of one stock version or sector if given.
+
+    All filters reach the scan, so on a clustered table only the files that can match are read.
+    """
+    facts = facts_between(wh.facts, first, last)
+    for key, wanted in ((STOCK.key, stock_key), (SECTOR.key, sector_key)):
+        facts = facts if wanted is None else facts.where(F.col(key) == wanted)
+    return facts.drop(PARTITION)
+
+
 def symbol_bars(wh: Warehouse, *columns: str) -> DataFrame:
     """Each symbol's price series across all its versions: the first-loaded fact of every calendar day.
 

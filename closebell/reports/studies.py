@@ -4,6 +4,8 @@ They follow a symbol across all its versions and count each of its days once; se
 :func:`closebell.reports.star.symbol_bars`.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def sector_performance_as_was(wh: Warehouse) -> DataFrame:
     )
     named = with_sector_name(wh.stocks, wh.sectors)
     sector_now = current_versions(named).selectExpr("symbol", "sector_name as sector_now")
-    versions = named.join(sector_now, "symbol", "left").selectExpr("*", "not sector_name <=> sector_now as reclassified")
+    reclassified = F.expr("not sector_name <=> sector_now")
+    versions = named.join(sector_now, "symbol", "left").withColumn("reclassified", reclassified)
     bars = with_valid_version(symbol_bars(wh, RETURN), versions, ["sector_name", "reclassified"])
     per_symbol = measures.partial(bars.dropna(subset="sector_name"), "sector_name", "year", "symbol")
     return per_symbol.groupBy("sector_name", "year").agg(*measures.final)
@@ -120,9 +123,10 @@ def quarter_seasonality(wh: Warehouse) -> DataFrame:
     ``volume_index`` is the mean of each bar's volume relative to its symbol's mean that year, so 1 is usual and
     large stocks weigh no more than small ones.
     """
+    trading = {"_shares": f"sum(double({VOLUME}))", "_bars": "count(*)"}
     measures = Measures(
         bar_count=m.rows(),
-        volume_index=m.Measure("sum(_shares / usual) / sum(_bars)", {"_shares": "sum(double(volume))", "_bars": "count(*)"}),
+        volume_index=m.Measure("sum(_shares / usual) / sum(_bars)", trading),
         return_volatility=m.unrounded_volatility(),
     )
     bars = symbol_bars(wh, VOLUME, RETURN, SECTOR.key).where(f"{VOLUME} > 0")
@@ -136,7 +140,7 @@ def quarter_seasonality(wh: Warehouse) -> DataFrame:
 
 
 def drawdown_recovery(wh: Warehouse, months: int = 18) -> DataFrame:
-    """Each stock's deepest fall from a peak of its adjusted close, and whether it topped that peak within ``months``."""
+    """Each stock's deepest fall from a peak of its adjusted close, and whether it topped that within ``months``."""
     so_far = "over (partition by symbol order by full_date rows unbounded preceding)"
     # The wider numerator gives the quotient 26 places, enough to order any two ratios of prices exactly.
     fraction_left = "cast(close as decimal(21,13)) / peak.close"
@@ -164,9 +168,8 @@ def drawdown_recovery(wh: Warehouse, months: int = 18) -> DataFrame:
 
 def volume_spike_market_moves(wh: Warehouse, threshold: int = SPIKE_VOLUME) -> DataFrame:
     """Every weekday bar above ``threshold`` shares, with the market's mean return before, on and after its day."""
-    bars = materialize(
-        symbol_bars(wh, VOLUME, RETURN).where(dates.is_weekday("full_date")).select("symbol", "full_date", VOLUME, RETURN)
-    )
+    weekdays = symbol_bars(wh, VOLUME, RETURN).where(dates.is_weekday("full_date"))
+    bars = materialize(weekdays.select("symbol", "full_date", VOLUME, RETURN))
     # There is at most one row per calendar day from here on, so one window and a broadcast are safe.
     daily = Measures(market_return_pct=m.mean(RETURN, 4)).by(bars, "full_date")
     market = daily.selectExpr(
@@ -197,3 +200,27 @@ def adjusted_total_return(wh: Warehouse) -> DataFrame:
         )
         .withColumn("difference_pct", F.expr(exact.to_scale("adjusted_return_pct - price_return_pct", 2)))
     )
+
+
+def likely_splits(wh: Warehouse, min_ratio: Decimal = Decimal("1.2")) -> DataFrame:
+    """The days on which a stock's close changed scale against its adjusted close: 2 marks a two-for-one split.
+
+    The reports use the unadjusted close, so these are the stocks whose price return they misstate. A ratio must
+    reach ``min_ratio`` or, for a reverse split, its inverse; dividends move it far less.
+    """
+    now, before = f"({CLOSE} * before.{ADJUSTED_CLOSE})", f"(before.{CLOSE} * {ADJUSTED_CLOSE})"
+    previous_bar = f"lag(struct(full_date, {CLOSE}, {ADJUSTED_CLOSE})) over (partition by symbol order by full_date)"
+    return (
+        symbol_bars(wh, CLOSE, ADJUSTED_CLOSE)
+        .where(f"{CLOSE} > 0 and {ADJUSTED_CLOSE} > 0")
+        .selectExpr("*", f"{previous_bar} as before")
+        .where(f"greatest({before}, {now}) >= {min_ratio:f}BD * least({before}, {now})")
+        .selectExpr(
+            "symbol",
+            "before.full_date as previous_date",
+            "full_date",
+            f"before.{CLOSE} as previous_close",
+            CLOSE,
+            f"double({before}) / double({now}) as split_ratio",
+        )
+    )

@@ -1,12 +1,11 @@
 """The three summaries that are stored for BI tools. All cover weekday facts of current stock versions."""
 
-from typing import Literal
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebell.functions import dates, exact
 from closebell.functions.tiers import UNKNOWN_TIER
+from closebell.operators.skew import join_lookup
 from closebell.reports import measures as m
 from closebell.reports.measures import BILLIONS, CLOSE, HIGH, LOW, MILLIONS, OPEN, RETURN, SPREAD, VOLUME, Measures
 from closebell.reports.star import (
@@ -16,12 +15,33 @@ from closebell.reports.star import (
     STOCK,
     TIER,
     dated_facts,
+    each_day,
     labelled_facts,
     star,
     with_date_parts,
 )
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
+_SYMBOL_MONTH = ("symbol", "year", "month")
+_STOCK_DIMENSIONS = (STOCK, SECTOR, TIER, COUNTRY, EXCHANGE)
+_STOCK_LABELS = ("symbol", "company_name", "sector_name", "market_cap_tier", "country_name", "exchange_code")
+_STOCK_MEASURES = Measures(
+    trading_days=m.rows(),
+    month_open=m.earliest(OPEN),
+    month_high=m.highest(HIGH),
+    month_low=m.lowest(LOW),
+    month_close=m.latest(CLOSE),
+    total_volume_millions=m.total(VOLUME, 2, MILLIONS),
+    avg_daily_volume_millions=m.mean(VOLUME, 2, MILLIONS),
+    avg_daily_return_pct=m.mean(RETURN, 4),
+    total_monthly_return_pct=m.total(RETURN, 4, precision=18),
+    monthly_volatility=m.volatility(),
+    avg_daily_spread=m.mean(SPREAD, 2),
+    positive_days=m.rising(),
+    negative_days=m.falling(),
+)
+
 
 def sector_daily_summary(wh: Warehouse) -> DataFrame:
     """Per day and sector: mean prices, volume, return, volatility, and how many stocks rose and fell."""
@@ -57,52 +77,31 @@ def sector_daily_summary(wh: Warehouse) -> DataFrame:
     )
 
 
-def stock_monthly_summary(wh: Warehouse, grain: Literal["month", "day"] = "month") -> DataFrame:
+def stock_monthly_summary(wh: Warehouse) -> DataFrame:
     """Each stock's monthly bar and performance. The month's return is the plain sum of its daily returns.
 
-    With ``grain="day"`` there is a row per date and distinct open and close, for drilling down; only ``month_open``
-    and ``month_close`` then span the month.
+    A stock whose labels change within a month has a row for each set of them, all with the same open and close.
     """
-    measures = Measures(
-        trading_days=m.rows(),
-        month_open=m.earliest(OPEN),
-        month_high=m.highest(HIGH),
-        month_low=m.lowest(LOW),
-        month_close=m.latest(CLOSE),
-        total_volume_millions=m.total(VOLUME, 2, MILLIONS),
-        avg_daily_volume_millions=m.mean(VOLUME, 2, MILLIONS),
-        avg_daily_return_pct=m.mean(RETURN, 4),
-        total_monthly_return_pct=m.total(RETURN, 4, precision=18),
-        monthly_volatility=m.volatility(),
-        avg_daily_spread=m.mean(SPREAD, 2),
-        positive_days=m.rising(),
-        negative_days=m.falling(),
-    )
-    labels = (*STOCK.labels, "sector_name", "market_cap_tier", "country_name", "exchange_code")
-    finer = {"month": (), "day": ("full_date", OPEN, CLOSE)}[grain]
-    periods = ("year", "month", *finer)
-    whole_month = Window.partitionBy("symbol", "year", "month")
-    return (
-        star(wh, dated_facts(wh, weekdays=True), measures, STOCK, SECTOR, TIER, COUNTRY, EXCHANGE, by=periods)
-        .repartition("symbol", "year", "month")
-        .groupBy(*periods, *labels)
-        .agg(*measures.final)
-        .withColumns(
-            {"month_open": F.min("month_open").over(whole_month), "month_close": F.max("month_close").over(whole_month)}
-        )
-        .withColumns({end: F.expr(exact.to_scale(f"{end}.value", 2)) for end in ("month_open", "month_close")})
-        .select(
-            *finer[:1],
-            "year",
-            "month",
-            dates.month_name(dates.month_start()).alias("month_name"),
-            dates.fiscal_quarter(dates.month_start()).alias("fiscal_quarter"),
-            *labels,
-            *measures.names,
-        )
+    whole_month = Window.partitionBy(*_SYMBOL_MONTH)
+    return _stock_months(
+        star(wh, dated_facts(wh, weekdays=True), _STOCK_MEASURES, *_STOCK_DIMENSIONS, by=["year", "month"])
+        .repartition(*_SYMBOL_MONTH)
+        .groupBy("year", "month", *_STOCK_LABELS)
+        .agg(*_STOCK_MEASURES.final)
+        .withColumn("month_open", F.min("month_open").over(whole_month))
+        .withColumn("month_close", F.max("month_close").over(whole_month))
     )
 
 
+def stock_month_drilldown(wh: Warehouse) -> DataFrame:
+    """The monthly summary with a row per date and distinct open and close; only those two still span the month."""
+    facts = labelled_facts(wh, dated_facts(wh, weekdays=True), *_STOCK_DIMENSIONS)
+    days = _STOCK_MEASURES.by(facts, "full_date", OPEN, CLOSE, "year", "month", *_STOCK_LABELS)
+    ends = materialize(Measures(month_open=m.earliest(OPEN), month_close=m.latest(CLOSE)).by(facts, *_SYMBOL_MONTH))
+    joined = join_lookup(days.drop("month_open", "month_close"), ends, _SYMBOL_MONTH, row_id=f"{OPEN}, {CLOSE}")
+    return _stock_months(joined, "full_date")
+
+
 def tier_quarterly_summary(wh: Warehouse) -> DataFrame:
     """Per quarter and known size tier: return, risk, volume and win rate. The cumulative return is a plain sum."""
     measures = Measures(
@@ -130,22 +129,32 @@ def tier_quarterly_summary(wh: Warehouse) -> DataFrame:
     )
 
 
+def _stock_months(rows: DataFrame, *leading: str) -> DataFrame:
+    ends = {end: F.expr(exact.to_scale(f"{end}.value", 2)) for end in ("month_open", "month_close")}
+    return rows.withColumns(ends).select(
+        *leading,
+        "year",
+        "month",
+        dates.month_name(dates.month_start()).alias("month_name"),
+        dates.fiscal_quarter(dates.month_start()).alias("fiscal_quarter"),
+        *_STOCK_LABELS,
+        *_STOCK_MEASURES.names,
+    )
+
+
 def _symbols_per_day(wh: Warehouse, facts: DataFrame) -> DataFrame:
     """The exact number of symbols per day and sector.
 
     A plain distinct count would shuffle about one row per fact. This shuffles one per symbol and month.
     """
     traded = Measures(days=m.day_bits())
-    month = ("sector_name", "year", "month")
-    counts = ", ".join(f"sum(getbit(days, {day}))" for day in range(32))
     return (
         star(wh, facts, traded, STOCK, SECTOR, by=["year", "month"])
-        .groupBy("symbol", *month)
+        .groupBy("symbol", "sector_name", "year", "month")
         .agg(*traded.final)
-        .groupBy(*month)
-        .agg(F.expr(f"array({counts}) as counts"))
-        .selectExpr(*month, "posexplode(counts) as (day, num_stocks)")
-        .selectExpr("year * 10000 + month * 100 + day as date_key", "sector_name", "num_stocks")
+        .transform(each_day, "days")
+        .groupBy(F.expr("year * 10000 + month * 100 + day as date_key"), "sector_name")
+        .agg(F.count("*").alias("num_stocks"))
     )
 
 

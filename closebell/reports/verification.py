@@ -16,6 +16,7 @@ from closebell import schemas
 from closebell.functions import dates
 from closebell.operators import seeds
 from closebell.operators.dimensions import build_calendar
+from closebell.operators.skew import join_codes
 from closebell.operators.staging import ROW_TARGET
 from closebell.operators.upkeep import duplicate_groups
 from closebell.reports import measures as m
@@ -55,7 +56,7 @@ def _lookup_profile(wh: Warehouse) -> DataFrame:
     combinations = wh.facts.groupBy(*schemas.LOOKUP_KEYS).count()
     for schema in schemas.LOOKUPS:
         known = wh.table(schema.name).selectExpr(schema.key, f"true as has_{schema.key}")
-        combinations = combinations.join(known, schema.key, "left")
+        combinations = join_codes(combinations, known, schema.key, "left")
     orphans = "coalesce(sum(count) filter (where {0} is not null and has_{0} is null), 0) as {0}_orphans"
     return combinations.selectExpr(*map(orphans.format, schemas.LOOKUP_KEYS))
 
@@ -112,6 +113,7 @@ class Check:
 def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
     """The 31 checks that follow every load, in report order."""
     calendar_days = (dates.LAST_DAY - dates.FIRST_DAY).days + 1
+    tiers = len(seeds.TIERS)
     span = "datediff(last_day, first_day)"
     return [
         Check("row_counts", "calendar_is_complete", _table_sizes, "dim_date_rows", f"observed >= {calendar_days}"),
@@ -140,9 +142,7 @@ def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
         Check("symbol_coverage", "symbols_have_facts", _stock_profile, "symbols_with_facts", "observed > 0"),
         Check("completeness", "stocks_have_sector", _stock_profile, "stocks_without_sector"),
         Check("completeness", "stocks_have_exchange", _stock_profile, "stocks_without_exchange"),
-        Check(
-            "completeness", "all_tiers_exist", _table_sizes, "dim_market_cap_tier_rows", f"observed >= {len(seeds.TIERS)}"
-        ),
+        Check("completeness", "all_tiers_exist", _table_sizes, "dim_market_cap_tier_rows", f"observed >= {tiers}"),
     ]
 
 

@@ -11,7 +11,7 @@ from closebell.plans.concurrency import run_together
 from closebell.plans.facts import facts_to_append, last_price_key, write_facts, write_quarantine
 from closebell.reports.audits import price_faults
 from closebell.reports.studies import SPIKE_VOLUME
-from closebell.schemas import FACTS, PERCENT, PRICE, SECTORS, STOCKS, TableSchema
+from closebell.schemas import PERCENT, PRICE, SECTORS, STOCKS, TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
 from closebell.streaming.batches import process_available, upsert
@@ -103,7 +103,8 @@ def track_latest_bars(store: Store, lines: DataFrame) -> None:
         )
 
     def merge(batch: DataFrame) -> list[Table]:
-        bars = facts.coerce_measures(batch, ["close_price", "volume"]).dropna(subset=["symbol", "date_key", "close_price"])
+        typed = facts.coerce_measures(batch, ["close_price", "volume"])
+        bars = typed.dropna(subset=["symbol", "date_key", "close_price"])
         arrivals = materialize(latest(bars.selectExpr("*", "full_date as bar_date", "1L as times_seen")))
         kept, _, written = upsert(store, LATEST_BARS, arrivals, latest)
         return [kept.plus(written)]
@@ -126,13 +127,15 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
         "positive_stocks": "if(daily_return_pct > 0, 1L, 0L)",
         "negative_stocks": "if(daily_return_pct < 0, 1L, 0L)",
     }
+    mean_return = exact.mean("return_sum * 10000", "return_count", 4, exponent=-4)
 
     def latest(bars: DataFrame) -> DataFrame:
         return last_per(bars, keys, "line_id")
 
     def contributions(bars: Table, sign: str) -> DataFrame:
         dated = store.read(bars).dropna(subset="sector_name").withColumn("full_date", dates.date_of_key())
-        return dated.selectExpr("full_date", "sector_name", *(f"{sign}{sql} as {name}" for name, sql in amounts.items()))
+        signed = (f"{sign}{amount} as {name}" for name, amount in amounts.items())
+        return dated.selectExpr("full_date", "sector_name", *signed)
 
     def update(batch: DataFrame) -> list[Table]:
         bars = facts.accepted_bars(facts.check_bars(batch, store.read(STOCKS.name)))
@@ -147,7 +150,7 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
             .groupBy("full_date", "sector_name")
             .agg(*(F.sum(name).alias(name) for name in amounts))
             .where("num_stocks > 0")
-            .withColumn("avg_daily_return_pct", F.expr(exact.mean("return_sum * 10000", "return_count", 4, exponent=-4)))
+            .withColumn("avg_daily_return_pct", F.expr(mean_return))
         )
         return [kept.plus(written), store.write(SECTOR_DAILY.name, SECTOR_DAILY.conform(figures))]
 
@@ -156,6 +159,7 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
 
 def count_quality(store: Store, lines: DataFrame) -> None:
     """Count bad, missing and late values per landing day. The stream's state is one row per day."""
+    faults = (F.expr(f"count_if({condition}) as `{name}`") for name, condition in _LINE_FAULTS.items())
     counters = (
         cells.select_once(
             lines,
@@ -165,16 +169,14 @@ def count_quality(store: Store, lines: DataFrame) -> None:
         )
         .withColumn("date_key", dates.key_of_date("bar_date"))
         .groupBy("landing_date")
-        .agg(F.count("*").alias("total_rows"), *(F.expr(f"count_if({sql}) as `{name}`") for name, sql in _LINE_FAULTS.items()))
-    )
-    process_available(
-        store,
-        QUALITY_COUNTERS.name,
-        counters,
-        lambda days: [store.write(QUALITY_COUNTERS.name, days.hint("rebalance"))],
-        mode="complete",
+        .agg(F.count("*").alias("total_rows"), *faults)
     )
 
+    def replace(days: DataFrame) -> list[Table]:
+        return [store.write(QUALITY_COUNTERS.name, days)]
+
+    process_available(store, QUALITY_COUNTERS.name, counters, replace, mode="complete", state_partitions=2)
+
 
 def raise_volume_alerts(store: Store, lines: DataFrame, threshold: int = SPIKE_VOLUME) -> None:
     """Append one alert per known stock and day, for the first line that reports more than ``threshold`` shares.

@@ -1,7 +1,8 @@
 """Read a landing folder as a stream, and commit its micro-batches to a store exactly once."""
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,11 @@ log = logging.getLogger(__name__)
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: TableSchema, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: TableSchema,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The files that land in a folder, or match a glob, as a stream: oldest first, with the declared schema."""
     options = dict(csv_files.READ_OPTIONS) if file_format == "csv" else {}
@@ -30,12 +35,18 @@ def stream_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataF
 
 
 def process_available(
-    store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame], Iterable[Table]], mode: str = "append"
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame], Iterable[Table]],
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Process what has landed since the stream ``name`` last ran on this store, then stop.
 
     ``apply`` writes the tables that a batch changes. They are committed together with the batch's number, so the
-    batch that Spark replays after a stop is either applied for the first time or recognised and skipped.
+    batch that Spark replays after a stop is either applied for the first time or recognised and skipped. A stream
+    with little state can ask for few ``state_partitions``, each of which costs a file per batch.
     """
     progress = f"stream.{name}"
     checkpoint = f"{store.root}/_streams/{name}"
@@ -52,7 +63,8 @@ def process_available(
         log.info("stream %s: committed batch %d", name, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -71,3 +83,15 @@ def upsert(
     replaced, kept = store.split(store.table(schema), lambda stored: stored.join(arrivals, keys, "left_semi"))
     merged = combine(store.read(replaced).unionByName(arrivals)) if replaced.paths else arrivals
     return kept, replaced, store.write(schema.name, schema.conform(merged).orderBy(*keys))
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream that is started in this block keeps the setting; the session gets its own back."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -36,3 +36,9 @@ def sample(data_root) -> str:
 def awkward(tmp_path_factory) -> str:
     """Small tables in which ties, nulls, repeats and broken histories are the rule."""
     return support.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.generate(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """All tables, without rows."""
+    return support.write_tables(tmp_path_factory.mktemp("empty"))

@@ -97,7 +97,8 @@ def price_line(line_id: int, symbol: str | None, day: str | None, **changes) ->
 
 
 def company_line(row_id: int, symbol: str | None, snapshot_date: date, **cells) -> dict:
-    return {"row_id": row_id, "snapshot_date": snapshot_date, "symbol": symbol, "company_name": f"{symbol} Inc.", **cells}
+    """A line under the name that :func:`stock` gives the symbol."""
+    return dict(row_id=row_id, snapshot_date=snapshot_date, symbol=symbol, company_name=f"{symbol} Inc.") | cells
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -21,7 +21,8 @@ def test_calendar_agrees_with_python(spark):
 
 def test_names_can_be_padded(spark):
     day = date(2026, 5, 4)
-    assert rows(build_calendar(spark, day, day, pad_names=True), "month_name", "day_name") == [("May      ", "Monday   ")]
+    padded = build_calendar(spark, day, day, pad_names=True)
+    assert rows(padded, "month_name", "day_name") == [("May      ", "Monday   ")]
 
 
 def test_exactly_the_calendars_keys_are_valid(spark):

@@ -23,18 +23,23 @@ def test_white_space_is_that_of_unicode():
 
 def test_text_is_trimmed_at_the_ends_only(spark):
     padded = f"{cells.WHITE_SPACE}a {chr(0xA0)}b{cells.WHITE_SPACE}"
-    assert read(spark, [padded, cells.WHITE_SPACE, "", None], cells.text("cell")) == [f"a {chr(0xA0)}b", None, None, None]
+    assert read(spark, [padded], cells.text("cell")) == [f"a {chr(0xA0)}b"]
+    assert read(spark, [cells.WHITE_SPACE, "", None], cells.text("cell")) == [None, None, None]
 
 
 def test_only_real_iso_days_are_dates(spark):
     unreadable = ["2025-02-29", "2024-2-9", "02/09/2024", "2024-02-09 10:00", "2024-02", "0000-01-01", "NaT", "", None]
     assert read(spark, unreadable, cells.iso_date("cell")) == [None] * len(unreadable)
-    assert read(spark, ["\t2024-02-29\n", "1999-12-31"], cells.iso_date("cell")) == [date(2024, 2, 29), date(1999, 12, 31)]
+    readable = {"\t2024-02-29\n": date(2024, 2, 29), "1999-12-31": date(1999, 12, 31)}
+    assert read(spark, readable, cells.iso_date("cell")) == list(readable.values())
 
 
 def test_only_decimal_numbers_are_numerals(spark):
     junk = ["nan", "inf", "Infinity", "N/A", "1,200", "1d", "1f", "0x1F", "1e", "e5", ".", "-", "1 2", "１２", "", None]
-    assert read(spark, junk, cells.numeral("cell")) == [None] * len(junk)
+    number = cells.numeral("cell")
+    assert not any(read(spark, junk, number))
+    for value in (cells.unrounded(number), cells.rounded(number, "decimal(12,4)"), cells.truncated(number)):
+        assert read(spark, junk, value) == [None] * len(junk)
 
 
 def test_extreme_exponents_are_zero_or_too_large(spark):

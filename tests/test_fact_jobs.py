@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
@@ -97,6 +98,28 @@ def test_merging_again_changes_no_value(spark, awkward):
     assert bag(store.read(FACTS), *FACTS.columns) == once
 
 
+def test_jobs_build_on_what_the_others_left(store):
+    jobs = [
+        lambda: facts.reload_facts(store, lines(store, *GOOD), TODAY, cleanup_every=None),
+        lambda: facts.upsert_bars(store, lines(store, price_line(1, "AAA", "2021-05-06", volume="77"))),
+        lambda: summaries.append_bars(store, lines(store, price_line(1, "AAA", "2021-05-06", volume="88"))),
+        lambda: store.commit(store.write(STOCKS.name, store.read(STOCKS).withColumn("sector_key", F.lit(2**40)))),
+        lambda: facts.rekey_facts(store),
+        lambda: maintenance.compact_tables(store),
+        lambda: maintenance.cluster_facts(store),
+        lambda: facts.upsert_bars(store, lines(store, price_line(1, "AAA", "2021-05-07"), *GOOD[:1])),
+        lambda: maintenance.remove_duplicates(store),
+        lambda: maintenance.apply_retention(store, TODAY),
+    ]
+    for job in jobs:
+        job()
+        assert store.read(FACTS).columns == [*FACTS.columns, "line_id", "year"]
+    assert bag(store.read(FACTS), "date_key", "volume", "sector_key") == [
+        (20210506, 77, 2**40),
+        (20210507, 1000, 2**40),
+    ]
+
+
 def test_monthly_bars_equal_a_recomputation_after_every_append(spark, awkward, caplog):
     store = Store.working_copy(spark, awkward)
 

@@ -29,7 +29,7 @@ def store(spark, awkward) -> Store:
 def test_a_dry_run_refreshes_but_deletes_nothing(store):
     before = stored_facts(store)
     report = maintenance.run_maintenance(store, TODAY)
-    assert report.rows_to_delete > 0 and (report.expired_deleted, report.duplicates_deleted) == (0, 0)
+    assert report.found.rows_to_delete > 0 and report.steps["cleaning"].startswith("dry run")
     assert stored_facts(store) == before
     assert {*SUMMARIES, maintenance.STATISTICS} <= set(store.tables)
     assert list(report.steps) == ["storage", "duplicates", "cleaning", "compaction", "statistics", "summaries"]
@@ -47,10 +47,10 @@ def test_cleaning_accounts_for_every_row_and_is_done_in_one_run(store, clustered
         maintenance.cluster_facts(store)
     options = {"clean": True, "retain_years": 3, "skip_summaries": True}
     first = maintenance.run_maintenance(store, TODAY, **options)
-    assert first.expired_deleted + first.duplicates_deleted + first.rows_after == 2500
+    assert first.found.rows_to_delete + first.found.surplus_rows + first.rows_after == 2500
     assert stored_facts(store) == expected
     second = maintenance.run_maintenance(store, TODAY, skip_compaction=True, **options)
-    assert (second.expired_deleted, second.duplicates_deleted, second.rows_after) == (0, 0, first.rows_after)
+    assert (second.found.rows_to_delete, second.found.surplus_rows, second.rows_after) == (0, 0, first.rows_after)
 
 
 def test_a_rerun_finishes_a_stopped_cleaning(store):
@@ -58,7 +58,7 @@ def test_a_rerun_finishes_a_stopped_cleaning(store):
         maintenance.run_maintenance(store, TODAY, clean=True, skip_summaries=True)
     reopened = Store(store.spark, store.root)
     report = maintenance.run_maintenance(reopened, TODAY, clean=True)
-    assert report.duplicate_groups == 0 and report.steps["statistics"] == report.steps["summaries"] == "refreshed"
+    assert report.found.duplicate_groups == 0 and report.steps["statistics"] == report.steps["summaries"] == "refreshed"
     for name, summary in SUMMARIES.items():
         assert bag(reopened.read(name)) == bag(summary(Warehouse.of(reopened)))
 

@@ -73,7 +73,8 @@ def test_clusters_are_stable_and_beat_volatility_bands(spark, folder):
     ids=["single", "identical", "three distinct", "mostly identical", "many"],
 )
 def test_k_means_fills_every_group_it_can_whatever_the_partitioning(spark, points):
-    frame = literal_rows(spark, "id int, x double, y double", [{"id": n, "x": x, "y": y} for n, (x, y) in enumerate(points)])
+    numbered = [{"id": number, "x": x, "y": y} for number, (x, y) in enumerate(points)]
+    frame = literal_rows(spark, "id int, x double, y double", numbered)
     found = rows(k_means(frame, ["x", "y"], ["y", "id"], 5).orderBy("y", "id"))
     assert_sound_clusters(np.array(found)[:, 1:3], np.array(found)[:, 3].astype(int))
     assert rows(k_means(frame.repartition(3), ["x", "y"], ["y", "id"], 5).orderBy("y", "id")) == found
@@ -83,7 +84,10 @@ def test_sensitivity_is_undefined_without_variation(spark, tmp_path):
     wave = [0.1 * (day % 3) for day in range(30)]
     rounded = [round(value, 1) for value in wave]
     moving = series(spark, tmp_path / "a", {"FLAT": [0.3] * 30, "WAVE": rounded, "IDLE": [None] * 30})
-    assert bag(models.market_sensitivity(moving)) == [nearly(("FLAT", 30, 0.3, 0.0, None)), nearly(("WAVE", 30, -0.3, 2.0, 1.0))]
+    assert bag(models.market_sensitivity(moving)) == [
+        nearly(("FLAT", 30, 0.3, 0.0, None)),
+        nearly(("WAVE", 30, -0.3, 2.0, 1.0)),
+    ]
     still = series(spark, tmp_path / "b", {"DOWN": [round(0.7 - value, 1) for value in wave], "UP": rounded})
     assert bag(models.market_sensitivity(still)) == [("DOWN", 30, None, None, None), ("UP", 30, None, None, None)]
 
@@ -103,7 +107,9 @@ def test_size_and_liquidity_fit_agrees_with_numpy(spark, folder):
     assert rows(studies.size_liquidity_model(spark, folder)) == [nearly(expected)]
 
 
-@pytest.mark.parametrize("caps", [[7, 70, 700, 7000], [5, 5, 5, 5], [3, 8, None, 0]], ids=["collinear", "constant", "few"])
+@pytest.mark.parametrize(
+    "caps", [[7, 70, 700, 7000], [5, 5, 5, 5], [3, 8, None, 0]], ids=["collinear", "constant", "few"]
+)
 def test_a_fit_that_is_not_unique_is_null(spark, tmp_path, caps):
     returns = {symbol: [day % (key + 2) for day in range(30)] for key, symbol in enumerate("ABCD")}
     fit = models.size_liquidity_model(series(spark, tmp_path, returns, market_cap=caps))
@@ -135,7 +141,8 @@ def test_forecast_beats_the_previous_swing_on_held_out_bars(spark, sample):
 def test_forecast_does_not_look_ahead(spark, sample):
     wh = Warehouse.open(spark, sample)
     wilder = wh.facts.selectExpr("* except (high_price)", "high_price * if(date_key >= 20250303, 2, 1) as high_price")
-    altered = Warehouse.from_frames({"fact_stock_prices": wilder.where("date_key < 20250303 or high_price >= 2 * low_price"), "dim_stock": wh.stocks})
+    same_bars = wilder.where("date_key < 20250303 or high_price >= 2 * low_price")
+    altered = Warehouse.from_frames({"fact_stock_prices": same_bars, "dim_stock": wh.stocks})
 
     def through_the_day(warehouse: Warehouse) -> list[tuple]:
         predictions = models.forecast_swings(warehouse).predictions
@@ -167,11 +174,12 @@ def test_active_stocks_are_estimated_at_every_level(spark, folder):
         from facts where is_current and year is not null and sector_name is not null
         group by rollup (sector_name), rollup (year, month)"""
     estimates = studies.approx_active_stocks(spark, folder)
-    assert_matches_sql(estimates.withColumn("active_stocks", estimates.active_stocks * 1.0), folder, exact, tolerance=0.05)
+    as_doubles = estimates.withColumn("active_stocks", estimates.active_stocks.cast("double"))
+    assert_matches_sql(as_doubles, folder, exact, tolerance=0.05)
 
 
 def test_merged_sketches_stay_small_and_accurate(spark):
-    trades = spark.range(600_000).selectExpr("'S' as sector_name", "2024 as year", "id % 7 as month", "id % 200000 as s")
+    trades = spark.range(600_000).selectExpr("'S' sector_name", "2024 year", "id % 7 month", "id % 200000 s")
     trades.createOrReplaceTempView("trades")
     monthly = spark.sql(
         f"select sector_name, year, month, count(*) as records, {sketches.distinct_sketch('s', 'bigint')} as symbols"

@@ -10,6 +10,7 @@ from closebell.operators.facts import check_bars, rejected_bars
 from closebell.plans.facts import write_facts
 from closebell.reports import analytics, dashboard, summaries
 from closebell.reports.pages import Page
+from closebell.reports.star import price_history
 from closebell.schemas import FACTS, PRICE_LINES
 from tests.support import AS_IF_LARGE, TODAY, settings
 
@@ -18,7 +19,8 @@ from tests.support import AS_IF_LARGE, TODAY, settings
 def plan(capsys):
     def explain(frame: DataFrame, mode: str = "simple") -> str:
         capsys.readouterr()
-        with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 999, "spark.sql.debug.maxToStringFields": 99}):
+        in_full = {"spark.sql.maxMetadataStringLength": 999, "spark.sql.debug.maxToStringFields": 99}
+        with settings(frame.sparkSession, in_full):
             frame.explain(mode)
         return capsys.readouterr().out
 
@@ -56,7 +58,7 @@ def test_nothing_that_grows_is_broadcast_unchecked(spark, wh, plan):
             summaries.sector_daily_summary(wh),
             check_bars(wh.table(PRICE_LINES.name), wh.stocks),
         ):
-            assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan(frame))) <= {"_key_hash"}
+            assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan(frame))) <= {"_key_hash", "sector_key"}
 
 
 def test_scans_read_only_the_needed_columns_and_dates(wh, plan):
@@ -71,6 +73,9 @@ def test_year_filters_prune_partitions(spark, awkward, plan):
     text = plan(analytics.quarterly_performance(Warehouse.of(store)), "formatted")
     assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2024", text)
 
+    text = plan(price_history(Warehouse.of(store), TODAY, TODAY, stock_key=7), "formatted")
+    assert re.search(r"PartitionFilters: \[.*year#\d+ <= 2026", text) and "EqualTo(stock_key,7)" in text
+
 
 def test_each_cell_is_parsed_once_even_under_a_filter(wh, plan):
     text = plan(rejected_bars(check_bars(wh.table(PRICE_LINES.name), wh.stocks)), "formatted")

@@ -19,7 +19,9 @@ def as_if_large(spark):
 def skewed(spark) -> DataFrame:
     """Half of the rows have key 0, and a fifth of the values are null."""
     return spark.range(4000).selectExpr(
-        "id", "if(id % 2 = 0, 0, id % 97) as key", "if(id % 5 = 0, null, cast(id * 37 % 1000 as decimal(12,4))) as value"
+        "id",
+        "if(id % 2 = 0, 0, id % 97) as key",
+        "if(id % 5 = 0, null, cast(id * 37 % 1000 as decimal(12,4))) as value",
     )
 
 
@@ -76,7 +78,8 @@ def test_preceding_aggregates_equal_a_window(skewed, keys):
 def test_moving_means_equal_a_window_whatever_the_blocks(skewed, block_rows):
     lengths = {"own": 1, "short": 3, "long": 10}
     series = Window.partitionBy("key").orderBy("id")
-    expected = skewed.withColumns({name: F.avg("value").over(series.rowsBetween(1 - n, 0)) for name, n in lengths.items()})
+    means = {name: F.avg("value").over(series.rowsBetween(1 - length, 0)) for name, length in lengths.items()}
+    expected = skewed.withColumns(means)
     found = ordering.with_moving_means(skewed, ["key"], ["id"], "value", lengths, block_rows)
     shown = ["id", *(F.col(name).cast("decimal(18,6)") for name in lengths)]
     assert bag(found, *shown) == bag(expected, *shown)

@@ -35,7 +35,7 @@ def test_a_reader_keeps_the_state_it_opened(spark, store):
 def test_a_failed_write_leaves_the_table_readable(spark, store):
     store.commit(store.write("numbers", spark.range(3)))
     with pytest.raises(Exception, match="disk full"):
-        store.commit(store.write("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) as id")))
+        store.commit(store.write("numbers", spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id)")))
     assert Store(spark, store.root).read("numbers").count() == 3
 
 

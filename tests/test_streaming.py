@@ -74,6 +74,7 @@ def test_landed_csv_files_are_added_to_the_stored_facts_once(spark, tmp_path):
     for line_id, symbol in enumerate(["AAA", "ZZZ", "AAA"], start=1):
         line = f"{line_id},2026-05-05T18:00:00,{symbol},2026-05-0{line_id},10,12,9,11,11,1000,1,10,3"
         (landing / f"{line_id}.csv").write_text(f"{','.join(PRICE_LINES.columns)}\n{line}\n")
+        os.utime(landing / f"{line_id}.csv", (1_700_000_000 + line_id,) * 2)
     for _ in range(2):
         bars.ingest_bars(store, read_landing(spark, str(landing), PRICE_LINES, "csv", files_per_batch=2))
         assert bag(store.read(FACTS), "price_key", "date_key") == [(2, 20240102), (3, 20260501), (5, 20260503)]
