@@ -3,6 +3,8 @@
 The functions take and return Spark SQL text, so that they nest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 # Every character with Unicode's White_Space property.
@@ -39,6 +41,12 @@ def numeral(cell: str) -> str:
     return _spelled(cell, _NUMBER)
 
 
+def all_plain(cells: Sequence[str]) -> str:
+    """Whether every one of the cells is already its own :func:`numeral`, as most are. One match settles them all."""
+    joined = ", ".join(f"{cell}, ' '" for cell in cells)
+    return rf"concat({joined}) rlike r'\A(?:-?+[0-9]++\.?+[0-9]*+ ){{{len(cells)}}}\z'"
+
+
 def unrounded(number: str) -> str:
     """A :func:`numeral` as a double."""
     return f"try_cast({number} as double)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions import cells, dates
 from closebell.operators.keys import assign_surrogate_keys
-from closebell.operators.skew import join_lookup, last_per
+from closebell.operators.skew import join_lookup, last_per, spread_if_small
 from closebell.operators.versions import current_versions
 from closebell.schemas import FACTS, MEASURE_CELLS, MEASURES, REQUIRED_MEASURES, STAGED_PRICES, STOCK_DAY, STOCK_KEYS
 
@@ -35,8 +35,9 @@ def coerce_measures(lines: DataFrame, measures: Collection[str] = MEASURES) -> D
         for cell, measure in MEASURE_CELLS.items()
         if measure in measures
     }
+    texts = [cell for cell, measure in MEASURE_CELLS.items() if measure in readers and kinds.get(cell) == "string"]
     found = cells.select_once(
-        lines,
+        lines.withColumn("_plain", F.expr(cells.all_plain(texts))),
         *kept,
         f"{cells.text('symbol')} as symbol",
         f"{cells.iso_date('date') if kinds['date'] == 'string' else 'date'} as full_date",
@@ -65,7 +66,7 @@ def check_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
         f"cast({name if name in lines.columns else 'null'} as string) as {name}" for name in STAGED_PRICES.columns
     )
     measure_cells = [name for name in lines.columns if name in MEASURE_CELLS]
-    named = lines.selectExpr("*", f"{cells.trimmed('symbol')} as _symbol")
+    named = spread_if_small(lines, "line_id").selectExpr("*", f"{cells.trimmed('symbol')} as _symbol")
     targets = current_versions(stocks).where("symbol != ''").selectExpr("symbol as _symbol", *STOCK_KEYS)
     keyed = coerce_measures(
         join_lookup(named, targets, ["_symbol"], "left", row_id="line_id").selectExpr(
@@ -194,7 +195,7 @@ def _measure_reader(cell: str, cell_type: str | None, measure: str) -> _MeasureR
     fact_type = FACTS.columns[measure]
     if cell_type == "string":
         value = cells.truncated(measure) if fact_type == "bigint" else cells.rounded(measure, fact_type)
-        return _MeasureReader(cells.numeral(cell), f"{measure} != ''", value)
+        return _MeasureReader(f"if(_plain, {cell}, {cells.numeral(cell)})", f"{measure} != ''", value)
     # The cast to bigint lets exactly 2^63 through as the largest value, hence the bound.
     value = f"try_cast(if({measure} < pow(2, 63), {measure}, null) as {fact_type})"
     return _MeasureReader(f"nanvl(double({cell if cell_type else 'null'}), null)", f"{measure} is not null", value)

@@ -10,6 +10,8 @@ from closebell.sources.scratch import materialize
 
 # A table of codes whose files are no larger than this is always broadcast.
 CODE_TABLE_BYTES = 8 << 20
+# Less input than this is not worth a task of its own.
+SPREAD_BYTES = 256 << 10
 # Lanes land on shuffle partitions by hash; several small ones per partition even out where a few large ones wouldn't.
 LANES_PER_PARTITION = 8
 
@@ -39,6 +41,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
+def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a small input over the cores before costly work on each row; Spark would read it in one or two tasks.
+
+    Larger inputs already have tasks enough and are not shuffled.
+    """
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SPREAD_BYTES)
+    scan_tasks = 1 + size // max(1, _byte_setting(rows, "spark.sql.files.openCostInBytes"))
+    return rows.repartition(tasks, row_id) if tasks > 2 * scan_tasks else rows
+
+
 def join_codes(rows: DataFrame, codes: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join to a table of codes, such as the sectors, that doesn't grow with the data.
 

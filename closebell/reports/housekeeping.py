@@ -86,8 +86,8 @@ def company_overview(wh: Warehouse) -> DataFrame:
     """Every current stock version with its classification and the extent of its facts, to look over a fresh load."""
     measures = Measures(
         fact_rows=m.rows(),
-        first_date=m.Measure("min(_first_date)", {"_first_date": "min(full_date)"}),
-        last_date=m.Measure("max(_last_date)", {"_last_date": "max(full_date)"}),
+        first_date=m.extreme("min", "full_date"),
+        last_date=m.extreme("max", "full_date"),
         avg_daily_return_pct=m.mean(RETURN, 4),
     )
     return (
@@ -133,8 +133,8 @@ def yearly_control_totals(wh: Warehouse) -> DataFrame:
     measures = Measures(
         row_count=m.rows(),
         stock_count=m.Measure("count(*)"),
-        first_date_key=m.Measure("min(_first_key)", {"_first_key": "min(date_key)"}),
-        last_date_key=m.Measure("max(_last_key)", {"_last_key": "max(date_key)"}),
+        first_date_key=m.extreme("min", "date_key"),
+        last_date_key=m.extreme("max", "date_key"),
         total_volume=m.total(VOLUME, 0),
         total_close=m.total(CLOSE, 4),
     )

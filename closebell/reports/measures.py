@@ -9,7 +9,8 @@ way the facts are never shuffled to meet it, and a stock with a third of all row
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +31,21 @@ BILLIONS = 9
 
 _PLACES = 4
 _LIMB_DIGITS = 6
+_DATE_BITS = 16
+_KEY_BITS = 47
 
 
 @dataclass(frozen=True)
 class Measure:
-    """SQL for a result over partial rows, and the aggregates over facts that fill the partial columns it reads."""
+    """SQL for a result over partial rows, and how the partial columns that it reads come about.
+
+    ``parts`` gives each such column its aggregate over facts and the function that merges it. ``refinements`` are
+    further expressions that the facts must be grouped by for those aggregates to be right.
+    """
 
     sql: str
-    parts: Mapping[str, str] = field(default_factory=dict)
+    parts: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    refinements: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return self.sql
@@ -58,11 +66,13 @@ class Measures:
 
         If ``facts`` are already partial rows of a finer grain, their sums are merged.
         """
-        parts = {name: sql for measure in self._measures.values() for name, sql in measure.parts.items()}
-        for name in set(parts).intersection(facts.columns):
-            function = parts[name].partition("(")[0]
-            parts[name] = f"{'sum' if function.startswith('count') else function}({name})"
-        return facts.groupBy(*keys).agg(*(F.expr(f"{sql} as {name}") for name, sql in parts.items()))
+        needs = derive("", *self._measures.values())
+        if set(needs.parts) <= set(facts.columns):
+            aggregates = [f"{merge}({name}) as {name}" for name, (_, merge) in needs.parts.items()]
+        else:
+            aggregates = [f"{over_facts} as {name}" for name, (over_facts, _) in needs.parts.items()]
+            keys = (*keys, *map(F.expr, needs.refinements))
+        return facts.groupBy(*keys).agg(*map(F.expr, aggregates))
 
     @property
     def final(self) -> list[Column]:
@@ -70,28 +80,41 @@ class Measures:
         return [F.expr(f"{measure} as `{name}`") for name, measure in self._measures.items()]
 
     def by(self, facts: DataFrame, *keys: str) -> DataFrame:
-        """Both steps at once, for keys that the facts already have. They share one shuffle."""
+        """Both steps at once, for keys that the facts already have."""
         return self.partial(facts, *keys).groupBy(*keys).agg(*self.final)
 
 
+def part(name: str, over_facts: str, merge: str) -> Measure:
+    """An aggregate whose results for parts of the facts give that for the whole under the function ``merge``."""
+    return Measure(f"{merge}(_{name})", {f"_{name}": (over_facts, merge)})
+
+
 def derive(sql: str, *inputs: Measure) -> Measure:
     """A measure whose ``sql`` is written in terms of ``inputs``."""
-    return Measure(sql, {name: part for measure in inputs for name, part in measure.parts.items()})
+    parts = {name: aggregates for measure in inputs for name, aggregates in measure.parts.items()}
+    return Measure(sql, parts, tuple(dict.fromkeys(key for measure in inputs for key in measure.refinements)))
 
 
 def rows() -> Measure:
     """The number of facts."""
-    return Measure("coalesce(sum(_rows), 0)", {"_rows": "count(*)"})
+    count = part("rows", "count(*)", "sum")
+    return derive(f"coalesce({count}, 0)", count)
 
 
 def rows_where(name: str, condition: str) -> Measure:
     """The number of facts that meet a condition."""
-    return Measure(f"coalesce(sum(_{name}), 0)", {f"_{name}": f"count_if({condition})"})
+    count = part(name, f"count_if({condition})", "sum")
+    return derive(f"coalesce({count}, 0)", count)
 
 
 def values(column: str) -> Measure:
     """The number of non-null values."""
-    return Measure(f"sum(_count_{column})", {f"_count_{column}": f"count({column})"})
+    return part(f"count_{column}", f"count({column})", "sum")
+
+
+def extreme(function: Literal["min", "max"], column: str) -> Measure:
+    """The smallest or largest value, as it is."""
+    return part(f"{function}_{column}", f"{function}({column})", function)
 
 
 def distinct(label: str) -> Measure:
@@ -124,24 +147,26 @@ def mean_shares() -> Measure:
     return derive(f"bigint({exact.mean(units.sql, count.sql, 0, precision=19)})", units, count)
 
 
-def highest(column: str, scale: int = 2, precision: int = 18) -> Measure:
-    """The largest value."""
-    return Measure(exact.to_scale(f"max(_max_{column})", scale, precision), {f"_max_{column}": f"max({column})"})
+def highest(column: str) -> Measure:
+    """The largest value, to two places."""
+    value = extreme("max", column)
+    return derive(exact.to_scale(value.sql, 2), value)
 
 
-def lowest(column: str, scale: int = 2, precision: int = 18) -> Measure:
-    """The smallest value."""
-    return Measure(exact.to_scale(f"min(_min_{column})", scale, precision), {f"_min_{column}": f"min({column})"})
+def lowest(column: str) -> Measure:
+    """The smallest value, to two places."""
+    value = extreme("min", column)
+    return derive(exact.to_scale(value.sql, 2), value)
 
 
 def earliest(column: str) -> Measure:
     """The first non-null ``value`` by date and load order, in a struct that can be compared with others."""
-    return Measure(f"min(_first_{column})", {f"_first_{column}": f"min({_in_sequence(column)})"})
+    return _end_of_series("min", column)
 
 
 def latest(column: str) -> Measure:
     """The last non-null ``value``; see :func:`earliest`."""
-    return Measure(f"max(_last_{column})", {f"_last_{column}": f"max({_in_sequence(column)})"})
+    return _end_of_series("max", column)
 
 
 def price_return() -> Measure:
@@ -170,19 +195,16 @@ def sharpe_proxy() -> Measure:
 
 def relative_spread() -> Measure:
     """The mean daily range in percent of the close, to two places. Zero closes are left out."""
-    parts = {
-        "_relative_spread": f"sum(try_divide({SPREAD} * 100, {CLOSE}))",
-        "_relative_spreads": f"count_if({SPREAD} is not null and {CLOSE} != 0)",
-    }
+    ratios = part("relative_spread", f"sum(try_divide({SPREAD} * 100, {CLOSE}))", "sum")
+    count = rows_where("relative_spreads", f"{SPREAD} is not null and {CLOSE} != 0")
     # Each quotient has 17 places. Dropping the last few from their mean removes the division's own error, so that
     # a mean which is exactly a tie rounds as one.
-    quotient = "try_divide(cast(sum(_relative_spread) as decimal(38,15)), sum(_relative_spreads))"
-    return Measure(exact.to_scale(f"round({quotient}, 13)", 2), parts)
+    return derive(exact.to_scale(f"round(try_divide(cast({ratios} as decimal(38,15)), {count}), 13)", 2), ratios, count)
 
 
 def day_bits() -> Measure:
     """The days of a month that have facts, as the bits of one number: a set that merges like a sum."""
-    return Measure("bit_or(_day_bits)", {"_day_bits": "bit_or(shiftleft(1L, date_key % 100))"})
+    return part("day_bits", "bit_or(shiftleft(1L, date_key % 100))", "bit_or")
 
 
 def rising() -> Measure:
@@ -197,8 +219,8 @@ def falling() -> Measure:
 
 def rising_pct() -> Measure:
     """The share of all facts that rose, in percent; flat and unknown returns lower it."""
-    part, whole = rising(), rows()
-    return derive(exact.mean(f"{part} * 100", whole.sql, 1), part, whole)
+    some, every = rising(), rows()
+    return derive(exact.mean(f"{some} * 100", every.sql, 1), some, every)
 
 
 def _places(column: str) -> int:
@@ -224,14 +246,27 @@ def _wide_sum(name: str, value: str, limbs: int) -> Measure:
     A plain ``bigint`` sum of volumes overflows on a large table, and a decimal sum takes twice as long per row.
     Adding each group of six digits separately stays within 64 bits for trillions of rows.
     """
-    parts, terms = {}, []
+    sums, terms = [], []
     for limb in range(limbs):
         weight = 10 ** (_LIMB_DIGITS * limb)
         digits = f"{value} div {weight}" if limb else value
-        parts[f"_sum{limb}_{name}"] = f"sum({digits})" if limb == limbs - 1 else f"sum({digits} % {10**_LIMB_DIGITS})"
-        terms.append(f"sum(_sum{limb}_{name})" + (f" * {weight}BD" if limb else ""))
-    return Measure(f"({' + '.join(terms)})", parts)
+        digits = digits if limb == limbs - 1 else f"{digits} % {10**_LIMB_DIGITS}"
+        sums.append(part(f"sum{limb}_{name}", f"sum({digits})", "sum"))
+        terms.append(f"{sums[-1]} * {weight}BD" if limb else sums[-1].sql)
+    return derive(f"({' + '.join(terms)})", *sums)
 
 
-def _in_sequence(column: str) -> str:
-    return f"if({column} is null, null, struct(date_key, price_key, {column} as value))"
+def _end_of_series(function: Literal["min", "max"], column: str) -> Measure:
+    """Comparing (date, key) structs would make Spark sort all facts, where a ``bigint`` allows a hash aggregate.
+
+    The low bits of both fit into one. Their high bits, which hardly vary, go into the grouping instead.
+    """
+    dates, keys = f"shiftright(date_key, {_DATE_BITS})", f"shiftright(price_key, {_KEY_BITS})"
+    low_bits = f"shiftleft(bigint(date_key & {2**_DATE_BITS - 1}), {_KEY_BITS}) | (price_key & {2**_KEY_BITS - 1})"
+    order = f"if({column} is null, null, {low_bits})"
+    found = f"""if({function}({order}) is null, null, struct(
+        shiftleft({dates}, {_DATE_BITS}) | int(shiftright({function}({order}), {_KEY_BITS})) as date_key,
+        shiftleft({keys}, {_KEY_BITS}) | ({function}({order}) & {2**_KEY_BITS - 1}) as price_key,
+        {function}_by({column}, {order}) as value))"""
+    measure = part(f"{function}_dated_{column}", found, function)
+    return replace(measure, refinements=(f"{dates} as _dates", f"{keys} as _keys"))

@@ -20,8 +20,8 @@ def summarize(facts: DataFrame) -> DataFrame:
     measures = Measures(
         trading_days=m.rows(),
         first_open=m.earliest(OPEN),
-        month_high=m.highest(HIGH, 4, 12),
-        month_low=m.lowest(LOW, 4, 12),
+        month_high=m.extreme("max", HIGH),
+        month_low=m.extreme("min", LOW),
         last_close=m.latest(CLOSE),
         total_volume=m.total(VOLUME, 0),
     )

@@ -108,7 +108,7 @@ def by_quarter(wh: Warehouse, needed: Iterable[Measure]) -> Warehouse:
     """
     first_day = F.expr(f"{dates.YEAR} * 10000 + int(({dates.MONTH} - 1) div 3) * 300 + 101")
     quarter = F.when(dates.on_calendar(), first_day).otherwise(0).alias("quarter")
-    partials = Measures(all=m.derive("null", m.rows(), *needed)).partial(wh.facts, *STOCK_KEYS, quarter)
+    partials = Measures(needed=m.derive("", m.rows(), *needed)).partial(wh.facts, *STOCK_KEYS, quarter)
     reduced = materialize(partials.withColumnRenamed("quarter", "date_key"))
     return Warehouse(wh.names, lambda name: reduced if name == FACTS.name else wh.table(name))
 

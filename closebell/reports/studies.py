@@ -123,17 +123,17 @@ def quarter_seasonality(wh: Warehouse) -> DataFrame:
     ``volume_index`` is the mean of each bar's volume relative to its symbol's mean that year, so 1 is usual and
     large stocks weigh no more than small ones.
     """
-    trading = {"_shares": f"sum(double({VOLUME}))", "_bars": "count(*)"}
+    shares, bar_count = m.part("shares", f"sum(double({VOLUME}))", "sum"), m.rows()
     measures = Measures(
-        bar_count=m.rows(),
-        volume_index=m.Measure("sum(_shares / usual) / sum(_bars)", trading),
+        bar_count=bar_count,
+        volume_index=m.derive(f"sum(_shares / usual) / {bar_count}", shares, bar_count),
         return_volatility=m.unrounded_volatility(),
     )
     bars = symbol_bars(wh, VOLUME, RETURN, SECTOR.key).where(f"{VOLUME} > 0")
     symbol_year = Window.partitionBy("symbol", "year")
     return (
         star(wh, bars, measures, SECTOR, by=["symbol", "year", "quarter"])
-        .withColumn("usual", F.sum("_shares").over(symbol_year) / F.sum("_bars").over(symbol_year))
+        .withColumn("usual", F.sum("_shares").over(symbol_year) / F.sum("_rows").over(symbol_year))
         .groupBy("sector_name", "quarter")
         .agg(*measures.final)
     )

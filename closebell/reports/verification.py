@@ -19,8 +19,6 @@ from closebell.operators.dimensions import build_calendar
 from closebell.operators.skew import join_codes
 from closebell.operators.staging import ROW_TARGET
 from closebell.operators.upkeep import duplicate_groups
-from closebell.reports import measures as m
-from closebell.reports.measures import Measures
 from closebell.sources.warehouse import Warehouse
 
 MIN_SPAN_DAYS = 1095
@@ -71,17 +69,19 @@ def _stock_profile(wh: Warehouse) -> DataFrame:
         "stocks_without_sector": "symbol is not null and sector_key is null",
         "stocks_without_exchange": "symbol is not null and exchange_key is null",
     }
-    facts = {"_facts": "sum(count)"}
-    measures = Measures(
-        **{name: m.rows_where(name, condition) for name, condition in kinds.items()},
-        symbols=m.Measure("count(symbol)"),
-        symbols_with_facts=m.Measure("count(symbol) filter (where _facts > 0)", facts),
-        symbols_not_current_once=m.Measure("count(symbol) filter (where _current_rows != 1)"),
-        symbols_out_of_reports=m.Measure("count(symbol) filter (where _facts > 0 and _current_rows = 0)", facts),
-        stock_key_orphans=m.Measure("coalesce(sum(_facts) filter (where symbol is null), 0)", facts),
-    )
+    # Facts of unknown stocks end up in the one group without a symbol.
     versions = wh.stocks.join(wh.facts.groupBy("stock_key").count(), "stock_key", "full")
-    return measures.partial(versions, "symbol").agg(*measures.final)
+    symbols = versions.groupBy("symbol").agg(
+        F.sum("count").alias("facts"), *(F.expr(f"count_if({test}) as {name}") for name, test in kinds.items())
+    )
+    return symbols.selectExpr(
+        "count(symbol) as symbols",
+        "count(symbol) filter (where facts > 0) as symbols_with_facts",
+        "count(symbol) filter (where current_rows != 1) as symbols_not_current_once",
+        "count(symbol) filter (where facts > 0 and current_rows = 0) as symbols_out_of_reports",
+        "coalesce(sum(facts) filter (where symbol is null), 0) as stock_key_orphans",
+        *(f"coalesce(sum({name}), 0) as {name}" for name in kinds),
+    )
 
 
 def _duplicate_profile(wh: Warehouse) -> DataFrame:

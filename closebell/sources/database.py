@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,7 @@ class Database:
     def from_settings(cls, spark: SparkSession, allow_trial: bool = False) -> Database:
         """The database named by ``spark.closebell.jdbc.url``, with ``.user`` and ``.password`` if they are set.
 
-        With ``allow_trial`` and no URL, a single-process session gets an in-memory Derby database to try the export
+        With ``allow_trial`` and no URL, a single-process session gets an embedded Derby database to try the export
         on. Only that process sees it, so a cluster must always name a real one.
         """
         url = spark.conf.get(f"{SETTING_PREFIX}url", None)
@@ -41,7 +41,9 @@ class Database:
             raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:closebell_{uuid.uuid4().hex};create=true")
+        folder = urlparse(scratch.new_folder(spark, "database"))
+        storage = "directory" if folder.scheme in ("", "file") else "memory"
+        return cls(f"jdbc:derby:{storage}:{folder.path};create=true")
 
     def read(self, spark: SparkSession, table: str, **options) -> DataFrame:
         """Scan a table, or a query in brackets. Spark's JDBC ``options`` can divide the scan between tasks."""

@@ -65,3 +65,8 @@ def test_numbers_agree_with_decimal_arithmetic(spark, texts):
     assert read(spark, texts, cells.rounded(cells.numeral("cell"), "decimal(12,4)")) == prices
     volumes = [int(value) if -(2**63) <= int(value) < 2**63 else None for value in exact]
     assert read(spark, texts, cells.truncated(cells.numeral("cell"))) == volumes
+
+
+def test_cells_count_as_plain_only_if_each_is_one_bare_number(spark):
+    texts = ["-12.5", "7", "1 2", " 7", "7\n", "", "1e3", "1.2.3", None]
+    assert [bool(plain) for plain in read(spark, texts, cells.all_plain(["'3'", "cell"]))] == [True] * 2 + [False] * 7

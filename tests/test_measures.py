@@ -54,3 +54,22 @@ def test_groups_agree_with_unlimited_precision(spark):
             assert mean == to_places(statistics.mean(returns), 4)
             assert risk == (None if deviation is None else to_places(deviation, 4))
             assert sharpe == (to_places(statistics.mean(returns) / deviation, 4) if deviation else None)
+
+
+def test_first_and_last_follow_date_then_key_over_their_whole_ranges(spark):
+    chance = random.Random(4)
+    days = [-(2**31), -1, 0, 2**16 - 1, 2**16, 20250623, 20250624, 20250625, 2**31 - 1]
+    keys = [-(2**63), -(2**47) - 1, -1, 0, 1, 2**47 - 1, 2**47, 2**47 + 1, 2**63 - 1]
+    groups = [
+        [(chance.choice(days), key, chance.choice([None, Decimal(key % 97)])) for key in chance.sample(keys, 4)]
+        for _ in range(500)
+    ]
+    columns = ("series", "date_key", "price_key", CLOSE)
+    facts = literal_rows(
+        spark,
+        f"series int, date_key int, price_key bigint, {CLOSE} decimal(12,4)",
+        [dict(zip(columns, (series, *bar))) for series, group in enumerate(groups) for bar in group],
+    )
+    for series, *ends in Measures(first=m.earliest(CLOSE), last=m.latest(CLOSE)).by(facts, "series").collect():
+        priced = [bar for bar in groups[series] if bar[2] is not None]
+        assert ends == [min(priced, default=None), max(priced, default=None)]

@@ -72,7 +72,7 @@ def test_reports_are_stored_all_or_nothing(spark, awkward):
 
 
 class TestExport:
-    """Against a Derby database that lives in the memory of the test's own JVM."""
+    """Against a Derby database that is embedded in the test's own JVM."""
 
     @pytest.fixture(autouse=True)
     def exported_before(self, spark, tmp_path):
