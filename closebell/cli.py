@@ -19,7 +19,7 @@ from closebell.sources.database import Database
 from closebell.sources.store import Store
 from closebell.sources.warehouse import Warehouse
 from closebell.streaming import bars, companies
-from closebell.streaming.batches import read_landing
+from closebell.streaming.batches import read_landing, read_staged_landing
 
 FAILED = 1
 
@@ -86,7 +86,10 @@ def _rekey(store: Store, options: argparse.Namespace) -> None:
 def _stream(store: Store, options: argparse.Namespace) -> None:
     """Process the files that have landed since the last run, then stop."""
     job, schema = STREAMS[options.job]
-    job(store, read_landing(store.spark, options.landing, schema, options.format, options.files_per_batch))
+    if options.format == "staged":
+        job(store, read_staged_landing(store.spark, options.landing, schema, options.files_per_batch))
+    else:
+        job(store, read_landing(store.spark, options.landing, schema, options.format, options.files_per_batch))
 
 
 def _refresh(store: Store, options: argparse.Namespace) -> int:
@@ -187,7 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command("stream", _stream)
     add("job", choices=STREAMS)
     add("landing", help="the folder that files land in")
-    add("--format", choices=("csv", "parquet"), default="csv")
+    add(
+        "--format",
+        choices=("staged", "csv", "parquet"),
+        default="staged",
+        help="staged CSV files as they are, or files whose lines already carry a number and a time of arrival",
+    )
     add("--files-per-batch", type=int)
 
     command("refresh", _refresh)

@@ -40,6 +40,7 @@ class Findings:
     dated_rows: int
     oldest_date: date | None
     newest_date: date | None
+    distinct_days: int
     duplicate_groups: int
     rows_to_delete: int
     surplus_rows: int

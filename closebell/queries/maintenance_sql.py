@@ -13,7 +13,9 @@ from etl_run_log
 
 FACT_COVERAGE = f"""
 with {FACTS}
-select count(full_date) as dated_rows, min(full_date) as oldest_date, max(full_date) as newest_date from facts
+select count(full_date) as dated_rows, min(full_date) as oldest_date, max(full_date) as newest_date,
+       count(distinct full_date) as distinct_days
+from facts
 """
 
 RETENTION_PREVIEW = f"""
@@ -29,7 +31,7 @@ union all select 'mv_market_cap_tier_quarterly', true, count(*) from ({TIER_QUAR
 """
 
 MAINTENANCE_DRY_RUN = f"""
-select *, (select count(*) from ({DUPLICATE_GROUPS})) as duplicate_groups,
+select * exclude (distinct_days), (select count(*) from ({DUPLICATE_GROUPS})) as duplicate_groups,
        (select rows_to_delete from ({RETENTION_PREVIEW})) as rows_to_delete,
        (select count(*) from fact_stock_prices) as rows_after
 from ({FACT_COVERAGE})

@@ -77,9 +77,14 @@ def storage_monitor(store: Store) -> DataFrame:
 
 
 def fact_coverage(wh: Warehouse) -> DataFrame:
-    """One row: how many facts fall on calendar days, and the oldest and newest of those days."""
-    days = facts_between(wh.facts).select(dates.date_of_key().alias("day"))
-    return days.selectExpr("count(*) as dated_rows", "min(day) as oldest_date", "max(day) as newest_date")
+    """One row: how many facts fall on calendar days, the oldest and newest of those days, and their number."""
+    days = facts_between(wh.facts).groupBy("date_key").count().withColumn("day", dates.date_of_key())
+    return days.selectExpr(
+        "coalesce(sum(count), 0) as dated_rows",
+        "min(day) as oldest_date",
+        "max(day) as newest_date",
+        "count(*) as distinct_days",
+    )
 
 
 def company_overview(wh: Warehouse) -> DataFrame:

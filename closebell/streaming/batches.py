@@ -5,13 +5,18 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closebell.operators.ordering import number_in_place
 from closebell.schemas import TableSchema
 from closebell.sources import csv_files, filesystem
 from closebell.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
+_UNNUMBERED_FILE = "_unnumbered_file"
+_NUMBERS_PER_BATCH = 2**42
+
 
 def read_landing(
     spark: SparkSession,
@@ -28,6 +33,24 @@ def read_landing(
     return spark.readStream.schema(schema.ddl).format(file_format).options(maxFileAge="36500d", **options).load(path)
 
 
+def read_staged_landing(
+    spark: SparkSession, path: str, schema: TableSchema, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like :func:`read_landing`, for staged CSV files as they are: without a line's number and time of arrival.
+
+    Those are the first two columns of ``schema``. The time is taken from the file, and :func:`process_available`
+    numbers the lines of each batch above those of the batches before.
+    """
+    (number, _), (arrival, kind), *cells = schema.columns.items()
+    lines = read_landing(spark, path, TableSchema(schema.name, dict(cells)), "csv", files_per_batch)
+    return lines.selectExpr(
+        f"bigint(null) as {number}",
+        f"cast(_metadata.file_modification_time as {kind}) as {arrival}",
+        "*",
+        f"struct(_metadata.file_modification_time, _metadata.file_path) as {_UNNUMBERED_FILE}",
+    )
+
+
 def stream_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """``<table>.parquet`` in ``folder`` as a stream, whether it is one file or a folder that files land in."""
     # A stream can't be opened on a single file, but it can on a pattern that matches one.
@@ -59,7 +82,7 @@ def process_available(
             # Spark insists that a batch with stateful operators is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        store.commit(*apply(batch), marks={progress: number})
+        store.commit(*apply(_numbered(batch, number)), marks={progress: number})
         log.info("stream %s: committed batch %d", name, number)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).option("checkpointLocation", checkpoint)
@@ -85,6 +108,14 @@ def upsert(
     return kept, replaced, store.write(schema.name, schema.conform(merged).orderBy(*keys))
 
 
+def _numbered(batch: DataFrame, batch_number: int) -> DataFrame:
+    if _UNNUMBERED_FILE not in batch.columns:
+        return batch
+    number = batch.columns[0]
+    positioned = number_in_place(batch, [_UNNUMBERED_FILE], number)
+    return positioned.withColumn(number, F.col(number) + batch_number * _NUMBERS_PER_BATCH)
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream that is started in this block keeps the setting; the session gets its own back."""

@@ -1,7 +1,8 @@
 """Keep the versioned stock dimension current from company snapshots that land in any order."""
 
 import logging
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +22,22 @@ from closebell.streaming.batches import process_available
 
 log = logging.getLogger(__name__)
 
-# The dimension as the stream found it, every snapshot seen since, and every key that the stream has handed out.
 BASELINE = "dim_stock_baseline"
 SNAPSHOTS = "company_snapshots"
-ISSUED_KEYS = TableSchema("issued_stock_keys", {"stock_key": "bigint", "symbol": "string", "effective_from": "date"})
+ISSUED_KEYS = TableSchema(
+    "issued_stock_keys",
+    {"stock_key": "bigint", "symbol": "string", "effective_from": "date"},
+    natural_key=("symbol", "effective_from"),
+)
 
-_VERSION = ["symbol", "effective_from"]
+
+@dataclass(frozen=True)
+class _Memory:
+    """The dimension as the stream found it, every snapshot seen since, and every key the stream has handed out."""
+
+    baseline: Table
+    snapshots: Table
+    issued: Table
 
 
 def track_company_versions(store: Store, lines: DataFrame) -> None:
@@ -43,43 +54,56 @@ def track_company_versions(store: Store, lines: DataFrame) -> None:
 
 def _apply_batch(store: Store, lines: DataFrame) -> list[Table]:
     now = dates.now()
-    lookups, arrived, (baseline, earlier, issued) = run_together(
+    lookups, arrived = run_together(
         store.spark,
         lambda: extend_lookups(store, lines, now),
         lambda: store.write(SNAPSHOTS, versions.company_snapshots(lines)),
-        lambda: _history_so_far(store),
     )
-    wh = Warehouse.of(store, *lookups)
-    snapshots = replace(arrived, paths=earlier + arrived.paths)
+    memory = _memory_with(store, arrived)
     symbols = store.read(arrived).select("symbol")
-
-    def affected(table: Table) -> DataFrame:
-        return store.read(table).join(symbols, "symbol", "left_semi")
-
-    history = first_per(affected(snapshots), ["symbol", "snapshot_date"], "row_id")
-    opened = resolve_company_keys(versions.versions_from_snapshots(history, affected(baseline), wh.sectors), wh)
-    used_keys = wh.stocks.select("stock_key").union(store.read(issued).select("stock_key"))
-    reusable = store.read(issued).join(store.read(baseline), "stock_key", "left_anti")
-    keyed = materialize(
-        versions.with_stock_keys(opened, highest_key(used_keys, "stock_key"))
-        .join(reusable.withColumnRenamed("stock_key", "_issued"), _VERSION, "left")
-        .withColumn("stock_key", F.coalesce("_issued", "stock_key"))
+    added, (touched, untouched) = run_together(
+        store.spark,
+        lambda: materialize(_replayed_versions(store, memory, symbols, Warehouse.of(store, *lookups))),
+        lambda: store.split(store.table(STOCKS.name), lambda stocks: _only(stocks, symbols)),
     )
-    rebuilt = versions.merge_versions(affected(baseline), keyed, now)
-    stocks, new_keys = run_together(
+    stocks = _rebuilt(store.read(touched), store.read(memory.baseline), symbols, added, now)
+    rewritten, issued = run_together(
         store.spark,
-        lambda: store.write(STOCKS.name, rebuilt.unionByName(wh.stocks.join(symbols, "symbol", "left_anti"))),
-        lambda: store.write(ISSUED_KEYS.name, ISSUED_KEYS.conform(keyed.where("_issued is null"))),
+        lambda: store.write(STOCKS.name, stocks),
+        lambda: store.write(ISSUED_KEYS.name, ISSUED_KEYS.conform(added.where("earlier_key is null"))),
     )
-    return [*lookups, baseline, snapshots, stocks, issued.plus(new_keys)]
+    return [*lookups, untouched.plus(rewritten), memory.baseline, memory.snapshots, memory.issued.plus(issued)]
 
 
-def _history_so_far(store: Store) -> tuple[Table, tuple[str, ...], Table]:
-    """The baseline, the paths of the snapshots seen since, and the keys issued."""
+def _memory_with(store: Store, arrived: Table) -> _Memory:
     issued = store.table(ISSUED_KEYS)
     if BASELINE in store.tables:
-        known = store.read(BASELINE).select("stock_key").union(store.read(issued).select("stock_key"))
-        if store.read(STOCKS.name).join(known, "stock_key", "left_anti").isEmpty():
-            return store.table(BASELINE), store.table(SNAPSHOTS).paths, issued
+        own_keys = store.read(BASELINE).select("stock_key").union(store.read(issued).select("stock_key"))
+        if store.read(STOCKS.name).join(own_keys, "stock_key", "left_anti").isEmpty():
+            return _Memory(store.table(BASELINE), store.appended(arrived), issued)
         log.warning("another job has added stock versions; lines older than those can no longer be placed")
-    return replace(store.table(STOCKS.name), name=BASELINE), (), issued
+    return _Memory(replace(store.table(STOCKS.name), name=BASELINE), arrived, issued)
+
+
+def _replayed_versions(store: Store, memory: _Memory, symbols: DataFrame, wh: Warehouse) -> DataFrame:
+    """All versions that the snapshots of ``symbols`` add to the baseline, with ``earlier_key`` if they had one."""
+    baseline, issued = store.read(memory.baseline), store.read(memory.issued)
+    snapshots = first_per(_only(store.read(memory.snapshots), symbols), ["symbol", "snapshot_date"], "row_id")
+    opened = resolve_company_keys(versions.versions_from_snapshots(snapshots, _only(baseline, symbols), wh.sectors), wh)
+    last_key = highest_key(baseline.select("stock_key").union(issued.select("stock_key")), "stock_key")
+    earlier = issued.join(baseline, "stock_key", "left_anti").withColumnRenamed("stock_key", "earlier_key")
+    return (
+        versions.with_stock_keys(opened, last_key)
+        .join(earlier, list(ISSUED_KEYS.natural_key), "left")
+        .withColumn("stock_key", F.coalesce("earlier_key", "stock_key"))
+    )
+
+
+def _rebuilt(stored: DataFrame, baseline: DataFrame, symbols: DataFrame, added: DataFrame, now: datetime) -> DataFrame:
+    """The ``stored`` rows, with those of ``symbols`` replaced by their baseline and the ``added`` versions."""
+    others = stored.join(symbols, "symbol", "left_anti")
+    return versions.merge_versions(_only(baseline, symbols), added, now).unionByName(others)
+
+
+def _only(rows: DataFrame, symbols: DataFrame) -> DataFrame:
+    return rows.join(symbols, "symbol", "left_semi")

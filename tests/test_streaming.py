@@ -11,10 +11,19 @@ import pytest
 from closebell import Store
 from closebell.plans.dimensions import apply_industry_changes
 from closebell.queries.catalog import QUERIES
-from closebell.schemas import COMPANY_LINES, FACTS, INDUSTRY_CHANGES, PRICE_LINES, QUARANTINE, STOCKS, TableSchema
+from closebell.schemas import (
+    COMPANY_LINES,
+    FACTS,
+    INDUSTRY_CHANGES,
+    PRICE_LINES,
+    QUARANTINE,
+    STAGED_PRICES,
+    STOCKS,
+    TableSchema,
+)
 from closebell.sources.literals import literal_rows
 from closebell.streaming import bars
-from closebell.streaming.batches import read_landing
+from closebell.streaming.batches import read_landing, read_staged_landing
 from closebell.streaming.companies import track_company_versions
 from tests import awkward_tables, support
 from tests.support import assert_matches_sql, bag, company_line, fact, rows, statement_of, stock, write_tables
@@ -81,6 +90,21 @@ def test_landed_csv_files_are_added_to_the_stored_facts_once(spark, tmp_path):
         assert rows(store.read(QUARANTINE), "line_id", "reason") == [(2, "unknown_symbol")]
 
 
+def test_staged_files_are_numbered_in_the_order_they_landed(spark, tmp_path):
+    store = Store(spark, write_tables(tmp_path))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for age, (name, closes) in enumerate({"d": [1, 2], "c": [3], "b": [4, 5, 6], "a": [7, 8]}.items()):
+        lines = [f"AAA,2023-11-13,10,12,9,{close},11,1000,1,10,3" for close in closes]
+        (landing / f"{name}.csv").write_text("\n".join([",".join(STAGED_PRICES.columns), *lines]))
+        os.utime(landing / f"{name}.csv", (1_700_000_000 + age,) * 2)
+    for job in (bars.track_latest_bars, bars.count_quality):
+        job(store, read_staged_landing(spark, str(landing), PRICE_LINES, files_per_batch=2))
+    assert rows(store.read(bars.LATEST_BARS), "close_price", "times_seen") == [("8.0000", 8)]
+    assert rows(store.read(bars.QUALITY_COUNTERS), "landing_date", "late_rows") == [(date(2023, 11, 14), 8)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_stream_does_not_start_over_without_its_checkpoint(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store"))
     store.commit(marks={f"stream.{bars.LATEST_BARS.name}": 0})
