@@ -25,14 +25,21 @@ def facts_between(facts: DataFrame, first: date = dates.FIRST_DAY, last: date =
     return facts.where(dates.on_calendar(first, last))
 
 
+def retention_cutoff(as_of: date, years: int = RETAIN_YEARS) -> date:
+    """The last day that retention removes."""
+    if years < 1:
+        raise ValueError(f"retention must keep at least one year, not {years}")
+    return dates.years_before(as_of, years)
+
+
 def is_expired(as_of: date, years: int = RETAIN_YEARS) -> Column:
     """Whether a fact is at least ``years`` old. One whose key names no calendar day never is."""
-    return dates.on_calendar(last=dates.years_before(as_of, years))
+    return dates.on_calendar(last=retention_cutoff(as_of, years))
 
 
 def expired_facts(facts: DataFrame, as_of: date, years: int = RETAIN_YEARS) -> DataFrame:
     """The facts that retention removes."""
-    return facts_between(facts, last=dates.years_before(as_of, years))
+    return facts_between(facts, last=retention_cutoff(as_of, years))
 
 
 def retained_facts(facts: DataFrame, as_of: date, years: int = RETAIN_YEARS) -> DataFrame:

@@ -197,7 +197,8 @@ def validity_spans(stocks: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Each symbol's calendar cut into spans that don't overlap, with the version that holds in each.
 
     Where versions overlap, the one that began last holds, then the one with the highest key. Days without a version
-    have no span. Spans run from ``valid_from`` up to but excluding ``valid_until``.
+    have no span. Spans run from ``valid_from`` up to but excluding ``valid_until``. A symbol has at most one span
+    per calendar day, and where its history is sound, each span meets exactly one version.
     """
     first, last = f"date'{dates.FIRST_DAY}'", f"date'{dates.LAST_DAY}'"
     clipped = stocks.selectExpr(

@@ -10,6 +10,7 @@ from closebell.plans import runs
 from closebell.queries import DEFAULT_AS_OF
 from closebell.reports import audits, verification
 from closebell.schemas import LOOKUP_KEYS
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
 
@@ -45,7 +46,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The stock-days stored more than once, the most repeated first."""
-    groups = upkeep.duplicate_groups(Warehouse.open(spark, folder).facts)
+    groups = materialize(upkeep.duplicate_groups(Warehouse.open(spark, folder).facts))
     return groups.drop("first_price_key").orderBy(F.desc("cnt"), "stock_key", "date_key")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.functions import dates, exact
 from closebell.operators.skew import join_codes
-from closebell.operators.upkeep import CLEANUP_EVERY, RETAIN_YEARS, expired_facts, facts_between
+from closebell.operators.upkeep import CLEANUP_EVERY, RETAIN_YEARS, expired_facts, facts_between, retention_cutoff
 from closebell.operators.versions import with_sector_name
 from closebell.reports import measures as m
 from closebell.reports.measures import CLOSE, RETURN, VOLUME, Measures
@@ -106,7 +106,7 @@ def company_overview(wh: Warehouse) -> DataFrame:
 
 def retention_preview(wh: Warehouse, as_of: date, years: int = RETAIN_YEARS) -> DataFrame:
     """One row: the last day that retention would remove, and how many facts would go."""
-    cutoff = dates.years_before(as_of, years)
+    cutoff = retention_cutoff(as_of, years)
     expired = expired_facts(wh.facts, as_of, years)
     return expired.selectExpr(f"date'{cutoff}' as cutoff_date", "count(*) as rows_to_delete")
 

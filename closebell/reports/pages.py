@@ -1,4 +1,8 @@
-"""The dashboard's datasets in the shapes that its page reads as JSON."""
+"""The dashboard's datasets in the shapes that its page reads as JSON.
+
+Each function reduces the facts once for all its documents, apart from the monthly trends, and returns a builder per
+document so that they can be planned and written side by side.
+"""
 
 from collections.abc import Callable
 from datetime import date
@@ -15,59 +19,61 @@ from closebell.sources.warehouse import Warehouse
 type Builders = dict[str, Callable[[], DataFrame]]
 
 
-class Page:
-    """Builds the documents of one warehouse state. All but the monthly trends share one scan of the facts."""
+def charts(wh: Warehouse, as_of: date) -> Builders:
+    """The five chart series and the sector list, each as ordered labels and values."""
+    return _charts(wh, by_quarter(wh, dashboard.QUARTERLY_MEASURES), as_of) | {
+        "sector-list": lambda: as_series(dashboard.sector_list(wh), ["sector_name"], "sector_name", None)
+    }
 
-    def __init__(self, wh: Warehouse):
-        self._wh = wh
-        self._quarters = by_quarter(wh, (*dashboard.QUARTERLY_MEASURES, *audits.QUALITY_COUNTERS.values()))
 
-    def charts(self, as_of: date) -> Builders:
-        """The five chart series and the sector list, each as ordered labels and values."""
-        wh, quarters = self._wh, self._quarters
-        return {
-            "price-trend": lambda: _trend(dashboard.price_trend(wh, as_of).dropna()),
-            "top-stocks": lambda: _bars(dashboard.top_stocks(quarters), "symbol", "total_return"),
-            "sector-return": lambda: _bars(dashboard.sector_return(quarters), "sector_name", "avg_return"),
-            "sector-volatility": lambda: _bars(dashboard.sector_volatility(quarters), "sector_name", "volatility"),
-            "volume": lambda: _bars(dashboard.top_volume_stocks(quarters), "symbol", "total_vol_billions"),
-            "sector-list": lambda: as_series(dashboard.sector_list(wh), ["sector_name"], "sector_name", None),
-        }
+def insights(wh: Warehouse, start: Year = None, end: Year = None, sector: str | None = None) -> Builders:
+    """The four executive findings as ordered lists in one document."""
+    return {"insights": lambda: _insights(by_quarter(wh, dashboard.QUARTERLY_MEASURES), start, end, sector)}
+
+
+def datasets(wh: Warehouse, as_of: date, start: Year = None, end: Year = None, sector: str | None = None) -> Builders:
+    """Every dataset that follows from the tables' rows. The filters apply to the drill-down and the insights."""
+    quarters = by_quarter(wh, (*dashboard.QUARTERLY_MEASURES, *audits.QUALITY_COUNTERS.values()))
+
+    def scatter() -> DataFrame:
+        return _ranking(dashboard.sector_risk_return(quarters).toDF("sector", "return", "volatility"), "volatility")
+
+    def breakdown(report: DataFrame) -> DataFrame:
+        return _ranking(report.withColumnRenamed("total_vol_b", "volume_b"), "avg_return")
+
+    return _charts(wh, quarters, as_of) | {
+        "kpis": lambda: as_record(dashboard.kpis(quarters, as_of)),
+        "risk-return": scatter,
+        "price-trend-filtered": lambda: _trend(dashboard.price_trend_filtered(wh, start, end, sector)),
+        "exchange-breakdown": lambda: breakdown(dashboard.exchange_breakdown(quarters)),
+        "cap-tier-breakdown": lambda: breakdown(dashboard.cap_tier_breakdown(quarters)),
+        "sector-list": lambda: as_list(dashboard.sector_list(wh), ["sector_name"], "sector_name"),
+        "quality": lambda: as_record(audits.quality_summary(quarters)),
+        "insights": lambda: _insights(quarters, start, end, sector),
+    }
+
+
+def _charts(wh: Warehouse, quarters: Warehouse, as_of: date) -> Builders:
+    return {
+        "price-trend": lambda: _trend(dashboard.price_trend(wh, as_of).dropna()),
+        "top-stocks": lambda: _bars(dashboard.top_stocks(quarters), "symbol", "total_return"),
+        "sector-return": lambda: _bars(dashboard.sector_return(quarters), "sector_name", "avg_return"),
+        "sector-volatility": lambda: _bars(dashboard.sector_volatility(quarters), "sector_name", "volatility"),
+        "volume": lambda: _bars(dashboard.top_volume_stocks(quarters), "symbol", "total_vol_billions"),
+    }
+
 
-    def insights(self, start: Year = None, end: Year = None, sector: str | None = None) -> DataFrame:
-        """The four executive findings as ordered lists in one document."""
-        filters = (self._quarters, start, end, sector)
-        best = dashboard.insight_top_stocks(self._quarters, sector)
-        order = [F.desc_nulls_first("total_return"), "symbol", "stock_key"]
-        return as_sections(
-            {
-                "top_stocks": as_list(best, order, "struct(symbol, company_name, sector, total_return)"),
-                "sector_perf": _ranking(dashboard.insight_sector_ranking(*filters), "avg_return"),
-                "tier_perf": _ranking(dashboard.insight_tier_sharpe(*filters), "sharpe_proxy"),
-                "year_trend": as_list(dashboard.insight_year_trend(*filters), ["year", "sector"]),
-            }
-        )
-
-    def datasets(self, as_of: date, start: Year = None, end: Year = None, sector: str | None = None) -> Builders:
-        """Every dataset that follows from the tables' rows. The filters apply to the drill-down and the insights."""
-        wh, quarters = self._wh, self._quarters
-
-        def scatter() -> DataFrame:
-            return _ranking(dashboard.sector_risk_return(quarters).toDF("sector", "return", "volatility"), "volatility")
-
-        def breakdown(report: DataFrame) -> DataFrame:
-            return _ranking(report.withColumnRenamed("total_vol_b", "volume_b"), "avg_return")
-
-        return self.charts(as_of) | {
-            "kpis": lambda: as_record(dashboard.kpis(quarters, as_of)),
-            "risk-return": scatter,
-            "price-trend-filtered": lambda: _trend(dashboard.price_trend_filtered(wh, start, end, sector)),
-            "exchange-breakdown": lambda: breakdown(dashboard.exchange_breakdown(quarters)),
-            "cap-tier-breakdown": lambda: breakdown(dashboard.cap_tier_breakdown(quarters)),
-            "sector-list": lambda: as_list(dashboard.sector_list(wh), ["sector_name"], "sector_name"),
-            "quality": lambda: as_record(audits.quality_summary(quarters)),
-            "insights": lambda: self.insights(start, end, sector),
+def _insights(wh: Warehouse, start: Year, end: Year, sector: str | None) -> DataFrame:
+    best = dashboard.insight_top_stocks(wh, sector)
+    order = [F.desc_nulls_first("total_return"), "symbol", "stock_key"]
+    return as_sections(
+        {
+            "top_stocks": as_list(best, order, "struct(symbol, company_name, sector, total_return)"),
+            "sector_perf": _ranking(dashboard.insight_sector_ranking(wh, start, end, sector), "avg_return"),
+            "tier_perf": _ranking(dashboard.insight_tier_sharpe(wh, start, end, sector), "sharpe_proxy"),
+            "year_trend": as_list(dashboard.insight_year_trend(wh, start, end, sector), ["year", "sector"]),
         }
+    )
 
 
 def _trend(report: DataFrame) -> DataFrame:

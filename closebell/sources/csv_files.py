@@ -15,6 +15,7 @@ _WRITE_OPTIONS = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": MAX_LINES_PER_FILE,
 }
 READ_OPTIONS = {

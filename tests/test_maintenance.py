@@ -74,6 +74,13 @@ def test_retention_takes_the_cutoff_day_and_leaves_younger_files_in_place(spark,
     assert maintenance.apply_retention(store, TODAY) == 0
 
 
+@pytest.mark.parametrize("years", [0, -1])
+def test_a_retention_that_would_delete_everything_is_refused(store, years):
+    with pytest.raises(ValueError, match="at least one year"):
+        maintenance.run_maintenance(store, TODAY, clean=True, retain_years=years)
+    assert store.is_new
+
+
 def test_the_first_loaded_of_duplicates_stays(spark, tmp_path):
     repeated = [fact(3, 1, 20240102, volume=3), fact(2, 1, 20240102, volume=None), fact(9, 2, 20240102)]
     store = Store(spark, write_tables(tmp_path, fact_stock_prices=repeated))

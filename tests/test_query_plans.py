@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
 from closebell.plans.facts import write_facts
-from closebell.reports import analytics, dashboard, summaries
-from closebell.reports.pages import Page
+from closebell.reports import analytics, dashboard, pages, summaries
 from closebell.reports.star import price_history
 from closebell.schemas import FACTS, PRICE_LINES
 from tests.support import AS_IF_LARGE, TODAY, settings
@@ -83,6 +82,6 @@ def test_each_cell_is_parsed_once_even_under_a_filter(wh, plan):
 
 
 def test_only_the_trends_of_the_dashboard_scan_the_facts_again(wh, plan):
-    datasets = Page(wh).datasets(TODAY)
+    datasets = pages.datasets(wh, TODAY)
     scanning = {name for name, build in datasets.items() if f"{FACTS.name}.parquet" in plan(build())}
     assert scanning == {"price-trend", "price-trend-filtered"}
