@@ -49,8 +49,8 @@ def company_snapshots(lines: DataFrame) -> DataFrame:
 def latest_snapshots(lines: DataFrame) -> DataFrame:
     """Cleaned company lines, one per symbol: the first of its latest ``snapshot_date``."""
     cleaned = clean_companies(lines, tier_oversized_caps=True)
-    ranked = cleaned.withColumn("_age", F.expr("struct(-unix_date(snapshot_date) as days, row_id)"))
-    return first_per(ranked, ["symbol"], "_age").drop("_age")
+    line = F.min_by(F.struct(*cleaned.columns), F.expr("struct(-unix_date(snapshot_date), row_id)"))
+    return cleaned.groupBy("symbol").agg(line.alias("line")).select("line.*")
 
 
 def detect_changes(

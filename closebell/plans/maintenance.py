@@ -25,7 +25,9 @@ from closebell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 << 20
+CLUSTERED_FILE_BYTES = 128 << 20
+# Files of this size already cost little to open. Merging further would rewrite much more, in fewer tasks.
+COMPACTED_FILE_BYTES = 32 << 20
 # Even a small table is cut this finely, so that each year has several ranges of stocks to skip.
 MIN_CLUSTER_SLICES = 24
 STATISTICS = "table_statistics"
@@ -104,7 +106,7 @@ def remove_duplicates(store: Store) -> None:
     _delete_facts(store, materialize(upkeep.duplicate_groups(store.read(FACTS.name))), also=F.lit(False))
 
 
-def cluster_facts(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
+def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
     """Rewrite all facts so that queries for some dates or one stock read little of them, and refresh statistics."""
     facts = store.read(FACTS.name)
     slices = max(MIN_CLUSTER_SLICES, math.ceil(estimated_bytes(facts) / target_bytes))
@@ -112,7 +114,7 @@ def cluster_facts(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:
     refresh_statistics(store, [FACTS])
 
 
-def compact_tables(store: Store, names: Iterable[str] | None = None, target_bytes: int = TARGET_FILE_BYTES) -> int:
+def compact_tables(store: Store, names: Iterable[str] | None = None, target_bytes: int = COMPACTED_FILE_BYTES) -> int:
     """Merge small files without changing a row, and return how many were merged.
 
     Without ``names``, this covers every table except the feeds and landed lines, which belong to their producers.

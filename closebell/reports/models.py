@@ -3,8 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ TRAIN_BEFORE = date(2025, 1, 1)
 _SWING_MEMORIES = (1, 5, 20, 100)
 # Added to a swing, in percent, before taking its logarithm, so that a day without a range stays finite.
 _SWING_FLOOR = 0.1
+# The widest swing that stored prices can have; it keeps a prediction for outlandish bars finite.
+_WIDEST_SWING = 10**14
 
 
 def risk_return_clusters(wh: Warehouse, k: int = 5, min_bars: int = MIN_BARS) -> DataFrame:
@@ -155,15 +156,21 @@ def forecast_swings(wh: Warehouse, train_before: date = TRAIN_BEFORE) -> SwingFo
         "full_date",
         "actual_swing",
         "previous_swing",
-        f"greatest(exp({estimate}) - {_SWING_FLOOR}D, 0D) as predicted_swing",
+        f"greatest(least(exp({estimate}) - {_SWING_FLOOR}D, {_WIDEST_SWING}D), 0D) as predicted_swing",
     )
     return SwingForecast(predictions, weights)
 
 
 def _fit(examples: DataFrame, features: list[str]) -> dict[str, float] | None:
-    """Ridge regression of ``label`` on ``features``; None unless there are ten examples per feature."""
-    if examples.count() < 10 * len(features):
+    """Least-squares weights for ``label``; None unless there are ten examples per feature.
+
+    One aggregate gives the normal equations, which are a few dozen numbers however many examples there are.
+    """
+    terms = ["1D", *features]
+    sums = ", ".join(f"array({', '.join(f'sum({row} * {term})' for term in (*terms, 'label'))})" for row in terms)
+    count, equations = examples.selectExpr("count(*)", f"array({sums})").first()
+    if count < 10 * len(features):
         return None
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(vectors)
-    return {"intercept": model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
+    matrix = np.array(equations)
+    weights, *_ = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-9)
+    return dict(zip(["intercept", *features], weights.tolist()))
