@@ -25,6 +25,15 @@ def facts_between(facts: DataFrame, first: date = dates.FIRST_DAY, last: date =
     return facts.where(dates.on_calendar(first, last))
 
 
+def not_before(stored: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
+    """The stored rows that are no older, by the column ``day``, than the oldest arrival.
+
+    Only these can match an arrival. When just recent days arrive, the scan skips older files by their statistics.
+    """
+    (oldest,) = arrivals.agg(F.min(day)).first()
+    return stored.where(F.col(day) >= F.lit(oldest))
+
+
 def retention_cutoff(as_of: date, years: int = RETAIN_YEARS) -> date:
     """The last day that retention removes."""
     if years < 1:

@@ -95,7 +95,9 @@ def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
     checked = materialize(facts.check_bars(lines, store.read(STOCKS.name)))
     latest = materialize(facts.latest_bars(facts.accepted_bars(checked)))
     table = store.table(FACTS)
-    touched, untouched = store.split(table, lambda stored: facts.facts_of(stored, latest))
+    touched, untouched = store.split(
+        table, lambda stored: facts.facts_of(upkeep.not_before(stored, latest, "date_key"), latest)
+    )
     last_key = highest_key(store.read(table), "price_key")
     overwritten, inserted, quarantine = run_together(
         store.spark,

@@ -115,8 +115,8 @@ def track_latest_bars(store: Store, lines: DataFrame) -> None:
 def track_sector_daily(store: Store, lines: DataFrame) -> None:
     """Keep weekday figures per sector current, counting only the last loadable line of each symbol and day.
 
-    The figures are sums. A batch takes back what the bars it replaces had added and adds their successors, so it
-    never reads the whole history.
+    The figures are sums. A batch takes back what the bars it replaces had added and adds their successors, so they
+    are never recomputed from the whole history.
     """
     keys = SECTOR_BARS.natural_key
     amounts = {

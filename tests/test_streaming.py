@@ -105,6 +105,17 @@ def test_staged_files_are_numbered_in_the_order_they_landed(spark, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_batch_of_new_days_or_of_junk_rewrites_nothing(spark, tmp_path):
+    store = Store(spark, write_tables(tmp_path / "store"))
+    files = set()
+    for line_id, day in enumerate(["2026-05-04", "2026-05-05", "not a date"]):
+        land(tmp_path / "landing", PRICE_LINES, [support.price_line(line_id, "AAA", day)])
+        bars.track_latest_bars(store, read_landing(spark, str(tmp_path / "landing"), PRICE_LINES))
+        earlier, files = files, set(store.read(bars.LATEST_BARS).inputFiles())
+        assert earlier <= files
+    assert bag(store.read(bars.LATEST_BARS), "line_id", "times_seen") == [(0, 1), (1, 1)]
+
+
 def test_a_stream_does_not_start_over_without_its_checkpoint(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store"))
     store.commit(marks={f"stream.{bars.LATEST_BARS.name}": 0})
