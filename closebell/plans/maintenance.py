@@ -6,7 +6,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -183,24 +184,19 @@ def _compacted(store: Store, table: Table, target_bytes: int) -> tuple[Table, in
     for path, length in store.files(table).collect():
         folder = path.split("/")[-2]
         partitions[folder if folder.startswith(f"{upkeep.PARTITION}=") else None].append((length, path))
+    loose = _pack(partitions.pop(None, ()), target_bytes)
+    partitioned = [paths for files in partitions.values() for paths in _pack(files, target_bytes)]
 
-    merged, replaced = {}, []
-    for partition, files in partitions.items():
-        bins = [paths for paths in _pack(files, target_bytes) if len(paths) > 1]
-        if small := tuple(path for paths in bins for path in paths):
-            merged[partition] = store.read(Table(table.name, table.ddl, small)).coalesce(len(bins))
-            replaced += small
-
-    _, result = store.split_files(table, replaced)
-    if None in merged:
-        result = result.plus(store.write(table.name, merged.pop(None)))
-    if merged:
-        result = result.plus(rewrite_facts(store, reduce(DataFrame.unionByName, merged.values())))
-    return result, len(replaced)
+    replaced, result = store.split_files(table, chain(*loose, *partitioned))
+    if loose:
+        result = result.plus(store.write(table.name, store.read_grouped(table, loose)))
+    if partitioned:
+        result = result.plus(rewrite_facts(store, store.read_grouped(table, partitioned)))
+    return result, len(replaced.paths)
 
 
 def _pack(files: Iterable[tuple[int, str]], capacity: int) -> list[list[str]]:
-    """Fill bins of ``capacity`` bytes with files, the smallest first."""
+    """Fill bins of ``capacity`` bytes with files, the smallest first, and return those that hold several."""
     bins, room = [], 0
     for length, path in sorted(files):
         if length > room or not bins:
@@ -208,4 +204,4 @@ def _pack(files: Iterable[tuple[int, str]], capacity: int) -> list[list[str]]:
             room = capacity
         bins[-1].append(path)
         room -= length
-    return bins
+    return [paths for paths in bins if len(paths) > 1]

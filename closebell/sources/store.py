@@ -154,12 +154,21 @@ class Store:
             raise ValueError(f"{min(strangers)} is not a file of {table.name}")
         return replace(table, paths=tuple(sorted(taken))), replace(table, paths=whole + tuple(sorted(listed - taken)))
 
+    def read_grouped(self, table: Table, groups: Sequence[Sequence[str]]) -> DataFrame:
+        """The rows of some of a table's files, with one partition for each group of files."""
+        chosen = replace(table, paths=tuple(path for group in groups for path in group))
+        numbers = {path: number for number, group in enumerate(groups) for path in group}
+        listing = self._listing(chosen).select("path", "_metadata.file_path").collect()
+        routes = ({_FILE: uri, "_group": numbers[path]} for path, uri in listing)
+        rows = self._scan(chosen, with_file=True)
+        routed = rows.join(literal_rows(self.spark, f"{_FILE} string, _group int", routes), _FILE)
+        return routed.repartitionById(len(groups), "_group").drop(_FILE, "_group")
+
     def files(self, table: Table) -> DataFrame:
         """``path`` and ``length`` of each data file, from the listing alone: no file is opened."""
         if not table.paths:
             return literal_rows(self.spark, "path string, length bigint")
-        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return listing.load(list(table.paths)).select("path", "length")
+        return self._listing(table).select("path", "length")
 
     def superseded_folders(self) -> list[str]:
         """Written folders that the latest commit no longer uses.
@@ -170,6 +179,9 @@ class Store:
         written = filesystem.matches(self.spark, f"{self.root}/*/{{{_WRITE}=,}}v{'[0-9a-f]' * 32}")
         return [folder for folder in written if folder not in used]
 
+    def _listing(self, table: Table) -> DataFrame:
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(table.paths))
+
     def _scan(self, table: Table, with_file: bool = False) -> DataFrame:
         by_base = defaultdict(list)
         for path in table.paths:

@@ -120,6 +120,20 @@ def test_compaction_merges_within_partitions_and_changes_no_row(store):
     assert maintenance.compact_tables(store) == 0
 
 
+def test_compacted_files_stay_near_the_target_whatever_the_mix_of_sizes(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "with a space"))
+
+    def files(count: int, rows_each: int):
+        return store.write("numbers", spark.range(0, count * rows_each, 1, count).selectExpr("xxhash64(id) as value"))
+
+    huge = files(1, 40_000)
+    store.commit(files(60, 1).plus(files(12, 10_000)).plus(huge))
+    assert maintenance.compact_tables(store, target_bytes=250_000) > 60
+    sizes = sorted(length for _, length in store.files(store.table("numbers")).collect())
+    assert len(sizes) <= 7 and sizes[-2] <= 250_000 and huge.paths[0] in store.table("numbers").paths
+    assert store.read("numbers").count() == 160_060
+
+
 def test_storage_is_measured_in_data_files_and_graded(store):
     store.commit(write_facts(store, store.read(FACTS)))
     report = {row.table_name: row for row in housekeeping.storage_report(store).collect()}
