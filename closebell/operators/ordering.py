@@ -14,22 +14,27 @@ from closebell.operators.skew import fits_one_task
 from closebell.sources.scratch import materialize
 
 BLOCK_ROWS = 2048
+# So many runs, each with a file path, take some tens of megabytes.
+BROADCAST_RUNS = 200_000
 
 _SLICE = "_slice"
 _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
 def number_in_place(rows: DataFrame, runs: Sequence[str], name: str) -> DataFrame:
-    """Number rows from 1 in the order they already have, without a shuffle.
+    """Number rows from 1 in the order they already have.
 
     The columns ``runs`` name and order unbroken runs of rows within partitions, such as file splits. There is
-    about one run per task, and only their sizes meet in one place. The columns are dropped.
+    about one run per task or input file, and only their sizes meet in one place. They are broadcast if they are few
+    enough; otherwise the rows are shuffled to meet them. The columns are dropped.
     """
     fixed = materialize(rows.withColumn(name, F.monotonically_increasing_id()))
     sizes = fixed.groupBy(*runs).agg(F.min(name).alias("_first"), F.count("*").alias("_size"))
     rows_before = F.sum("_size").over(Window.orderBy(*runs)) - F.col("_size")
     shifts = sizes.select(*runs, (rows_before + F.expr("1 - _first")).alias("_shift"))
-    numbered = fixed.join(F.broadcast(shifts), list(runs)).withColumn(name, F.expr(f"{name} + _shift"))
+    if fixed._jdf.rdd().getNumPartitions() + len(rows._jdf.inputFiles()) <= BROADCAST_RUNS:
+        shifts = F.broadcast(shifts)
+    numbered = fixed.join(shifts, list(runs)).withColumn(name, F.expr(f"{name} + _shift"))
     return numbered.drop("_shift", *runs)
 
 
@@ -42,7 +47,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], aggregates: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Give each row aggregates of the rows before it that share its non-null ``keys``; null for the first row.
+    """Give each row aggregates of the rows before it that share its ``keys``, null or not; null for the first row.
 
     ``aggregates`` maps a new column's name to ``"sum"`` or ``"max"`` and the SQL value to aggregate. Without keys,
     all rows form one sequence.
@@ -59,7 +64,7 @@ def with_preceding(
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     totals = sliced.groupBy(*pieces).agg(*(call.alias(name) for name, call in calls.items()))
     carried = totals.select(
-        *pieces,
+        *(F.col(piece).alias(f"_of_{piece}") for piece in pieces),
         *(
             F.expr(f"{function}({name})").over(before(keys, [_SLICE])).alias(f"_carried_{name}")
             for name, (function, _) in aggregates.items()
@@ -67,7 +72,7 @@ def with_preceding(
     )
     return (
         sliced.withColumns({name: call.over(before(pieces, order)) for name, call in calls.items()})
-        .join(carried, pieces)
+        .join(carried, F.expr(" and ".join(f"{piece} <=> _of_{piece}" for piece in pieces)))
         .selectExpr(
             *rows.columns,
             *(

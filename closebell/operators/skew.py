@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from closebell.sources.scratch import materialize
 
@@ -27,16 +28,18 @@ def fits_one_task(rows: DataFrame) -> bool:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether flat ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Estimates are far too high after joins and selective filters, so a failing estimate is checked by measuring.
+    Estimates are far too high after joins and selective filters, so flat rows whose estimate fails are measured.
     """
     limit = _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
     if estimated_bytes(rows) <= limit:
         return True
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        return False
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
     measured = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0]
     return (measured or 0) <= limit
 
@@ -80,7 +83,9 @@ def join_lookup(
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how, where)
 
-    key_hash = F.xxhash64(*on)
+    # Equal values of different types hash differently, so both sides are hashed as the type they are compared in.
+    compared = rows.select(*on).union(lookup.select(*on)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared))
     lanes = F.broadcast(_lanes_of_frequent_keys(rows.select(key_hash.alias("_key_hash"))))
 
     def with_lanes(side: DataFrame) -> DataFrame:
