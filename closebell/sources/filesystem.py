@@ -38,13 +38,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, content: str) -> None:
+def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. It must not exist yet."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):

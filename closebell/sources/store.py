@@ -130,7 +130,8 @@ class Store:
             current = {**self._tables, **{table.name: table for table in tables}}
             notes = {**self._marks, **(marks or {})}
             state = {"number": number, "tables": [asdict(table) for table in current.values()], "marks": notes}
-            filesystem.publish_text(self.spark, f"{self.root}/_commits/{number:012d}.json", json.dumps(state, indent=1))
+            content = json.dumps(state, indent=1).encode()
+            filesystem.publish_file(self.spark, f"{self.root}/_commits/{number:012d}.json", content)
             self._number, self._tables, self._marks = number, current, notes
 
     def split(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> tuple[Table, Table]:
