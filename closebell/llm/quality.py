@@ -1,11 +1,14 @@
 """Quality filtering by a likelihood ratio of hashed n-grams, in Spark SQL expressions only.
 
-Two multinomials over buckets of word unigrams and bigrams are counted, one on trusted text and one on the raw corpus
-(as in Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). A document's score is the
-mean log ratio of the two over its n-grams. It is kept if it passes two base rules and its score reaches a threshold.
+Two multinomials over buckets of unigrams and bigrams are counted, one on trusted text and one on the raw corpus (as in
+Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). Runs of punctuation are tokens of
+their own there. A document's score is the mean log ratio of the two over its n-grams. It is kept if it passes two base
+rules and its score reaches a threshold.
 """
 
 import json
+import re
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,17 +20,20 @@ from closebell.sources.scratch import materialize
 # The model has one weight per bucket, whatever the size of the corpus.
 BUCKETS = 1 << 16
 # Added to each bucket of both multinomials at the size of the trusted one, so that rare n-grams count for little.
-PSEUDO_COUNT = 4
+PSEUDO_COUNT = 16
 # In nats per n-gram. Text like the trusted one scores above 0; the margin allows for chance in short texts.
-THRESHOLD = -0.1
+THRESHOLD = -0.25
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # No more labelled documents than this are trusted, which bounds the broadcast of their ids.
 MAX_TRUSTED_DOCS = 50_000
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+WHITE_SPACE = r" \t\n\x0B\f\r"
 SYMBOLS = "#*$%&|<>"
 
+# Java tests a class of single characters with one look-up, but ranges one by one.
+_PUNCTUATION = re.escape(string.punctuation)
+_TOKEN = f"[^{WHITE_SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 # Weights are whole numbers of this part of a nat, so their sums are exact.
 _UNIT = 10_000
 
@@ -40,7 +46,7 @@ class QualityModel:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRUSTED_DOCS) -> DataFrame:
-    """The rows whose ``doc_id`` has ``quality`` 1 in ``labels``; of more than ``max_docs`` ids, those that hash lowest."""
+    """The rows whose ``doc_id`` has ``quality`` 1 in ``labels``; of over ``max_docs`` ids, those that hash lowest."""
     ids = labels.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
@@ -53,9 +59,8 @@ def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS
     texts = raw.select(whole_text().alias("text"), F.lit(0).alias("trusted")).union(
         trusted.select(whole_text(), F.lit(1))
     )
-    ngrams = let(_word_hashes(_words(F.col("text"))), lambda hashes: F.concat(hashes, _extended(hashes, hashes, 1)))
     counts = materialize(
-        texts.select("trusted", F.explode(ngrams).alias("ngram"))
+        texts.select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.sum("trusted").alias("in_trusted"), F.sum(1 - F.col("trusted")).alias("in_raw"))
     )
@@ -99,54 +104,56 @@ def _verdict(text: Column, model: QualityModel, threshold: float) -> Column:
     # Parsed once when the plan is optimized; a literal per weight would take far longer to build.
     weights = F.from_json(F.lit(json.dumps(model.weights, separators=(",", ":"))), "array<bigint>")
 
-    def total_weight(ngrams: Column) -> Column:
-        def add(total: Column, ngram: Column) -> Column:
-            return total + F.get(weights, F.pmod(ngram, F.lit(len(model.weights))).cast("int"))
+    def add_weight(total: Column, ngram: Column) -> Column:
+        return total + F.get(weights, F.pmod(ngram, F.lit(len(model.weights))).cast("int"))
 
-        return F.aggregate(ngrams, F.lit(0).cast("long"), add)
+    def mean_weight(ngrams: Column) -> Column:
+        return F.aggregate(ngrams, F.lit(0).cast("long"), add_weight) / F.greatest(F.size(ngrams), F.lit(1)) / _UNIT
 
-    def measure(words: Column, unigrams: Column, bigrams: Column) -> Column:
-        ngrams = F.greatest(F.size(unigrams) + F.size(bigrams), F.lit(1))
+    def measure(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            let(_extended(bigrams, unigrams, 2), _words_in_repeated_windows).cast("long").alias("n_repeat_words"),
-            ((total_weight(unigrams) + total_weight(bigrams)) / ngrams / _UNIT).alias("log_ratio"),
-        )
-
-    def measure_words(words: Column) -> Column:
-        return let(
-            _word_hashes(words),
-            lambda unigrams: let(_extended(unigrams, unigrams, 1), lambda bigrams: measure(words, unigrams, bigrams)),
+            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
+            let(_ngrams(text), mean_weight).alias("log_ratio"),
         )
 
     def decide(found: Column) -> Column:
         failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
         return found.withField("base_failed", failed).withField("kept", ~failed & (found.log_ratio >= threshold))
 
-    return let(let(_words(text), measure_words), decide)
+    return let(let(_words(text), measure), decide)
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _ngrams(text: Column) -> Column:
+    """The hashes of all tokens and of all pairs of neighbouring tokens."""
+
+    def with_bigrams(unigrams: Column) -> Column:
+        bigrams = F.transform(_all_but_last(unigrams, 1), lambda first, at: F.xxhash64(first, F.get(unigrams, at + 1)))
+        return F.concat(unigrams, bigrams)
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+
 
+def _all_but_last(items: Column, count: int) -> Column:
+    return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
 
-def _extended(ngrams: Column, unigrams: Column, n: int) -> Column:
-    """The 64-bit hashes of all windows of ``n + 1`` words, from those of ``n`` words."""
-    leading = F.slice(ngrams, 1, F.greatest(F.size(ngrams) - 1, F.lit(0)))
-    return F.transform(leading, lambda ngram, start: F.xxhash64(ngram, F.get(unigrams, start + n)))
 
+def _words_in_repeated_windows(words: Column) -> Column:
+    """Sorting by 64-bit hash brings equal windows together; each that equals a neighbour covers three words."""
 
-def _words_in_repeated_windows(trigrams: Column) -> Column:
-    """Sorting brings equal windows together; each that equals a neighbour covers its start and the next two words."""
+    def window(word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
+        return F.struct(hashed.alias("hash"), start.alias("start"))
 
     def repeated(ordered: Column) -> Column:
-        def equals_neighbour(window: Column, index: Column) -> Column:
-            return (window.hash == F.get(ordered, index - 1).hash) | (window.hash == F.get(ordered, index + 1).hash)
+        def equals_neighbour(own: Column, index: Column) -> Column:
+            return (own.hash == F.get(ordered, index - 1).hash) | (own.hash == F.get(ordered, index + 1).hash)
 
         return F.sort_array(F.filter(ordered, equals_neighbour).start)
 
@@ -154,8 +161,7 @@ def _words_in_repeated_windows(trigrams: Column) -> Column:
         added = F.transform(starts, lambda start, index: F.least(F.lit(3), start - F.get(starts, index - 1)))
         return F.aggregate(added, F.lit(0), lambda total, words: total + words)
 
-    windows = F.transform(trigrams, lambda trigram, start: F.struct(trigram.alias("hash"), start.alias("start")))
-    return let(let(F.sort_array(windows), repeated), covered)
+    return let(let(F.sort_array(F.transform(_all_but_last(words, 2), window)), repeated), covered)
 
 
 def _duplicate_lines(text: Column) -> Column:
