@@ -112,13 +112,18 @@ def _disjoint_occurrences(pairs: np.ndarray, chosen: np.ndarray, rank_type: np.d
     real = chosen.take(ranks) == pairs.take(places)
     places, ranks = places[real], ranks[real]
 
-    touching = np.diff(places) == 1
-    beaten = np.zeros(len(places), bool)
-    beaten[:-1] = touching & (ranks[1:] < ranks[:-1])
-    beaten[1:] |= touching & (ranks[:-1] < ranks[1:])
-    # In a run of one symbol, every second pair gives way.
-    repeats = np.flatnonzero(touching & (ranks[:-1] == ranks[1:])) + 1
-    run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    beaten[repeats[(repeats - run_starts) % 2 == 0]] = True
-    winners = np.flatnonzero(~beaten)
+    # Downhill from a locally most frequent pair, and along a run of one symbol, every second pair gives way.
+    touching = np.flatnonzero(np.diff(places) == 1)
+    right_wins = ranks.take(touching + 1) < ranks.take(touching)
+    replaced = np.ones(len(places), bool)
+    replaced[_every_second(touching[~right_wins]) + 1] = False
+    replaced[-_every_second(-touching[right_wins][::-1])] = False
+    winners = np.flatnonzero(replaced)
     return places.take(winners), ranks.take(winners)
+
+
+def _every_second(numbers: np.ndarray) -> np.ndarray:
+    """The first, third and so on of each run of consecutive ones among ascending ``numbers``."""
+    starts_run = np.diff(numbers, prepend=numbers[:1]) != 1
+    run_starts = np.maximum.accumulate(np.where(starts_run, numbers, numbers[:1]))
+    return numbers[(numbers - run_starts) & 1 == 0]
