@@ -114,6 +114,10 @@ class _TreeBuilder(HTMLParser):
         if self._open_tags["a"]:
             self._link_chars += len(data)
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip ``<![...>`` like a comment, as browsers do. The base class fails on most of them."""
+        return self.parse_bogus_comment(start, report)
+
     def end_text(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
