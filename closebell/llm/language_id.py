@@ -1,12 +1,12 @@
 """Language identification by error-correcting output codes.
 
-Each language has a codeword, and for each bit a naive Bayes classifier on hashed byte n-grams tells the languages
-with that bit from the others. A text gets the language whose codeword has the least exponential loss against the
-classifiers' margins, each bit weighted by how often it was right for that language in training. See Escalera, Pujol
-and Radeva, "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010).
+Each language has a codeword, and for each bit a naive Bayes classifier on hashed character n-grams tells the
+languages with that bit from the others. A text gets the language whose codeword has the least exponential loss against
+the classifiers' margins, each bit weighted by how often it was right for that language in training. See Escalera,
+Pujol and Radeva, "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -25,20 +25,21 @@ MIN_SCORE = 0.05
 # These two bound the model, which is broadcast, to 64 MB.
 MAX_LANGUAGES = 256
 BUCKET_BITS = 16
-NGRAM_BYTES = 4
+LONGEST_NGRAM = 4
 # The share of every distribution that is spread evenly over all buckets.
 SMOOTHING = 0.01
 # Margins are mean log odds over a text's n-grams and so many neutral ones, which damps those of very short texts.
 NEUTRAL_NGRAMS = 16
 
-_WINDOW_BYTES = 1 << 15
+_WINDOW_CHARS = 1 << 15
+_GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(0x100))
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``bit_weights`` have a row per language, ``log_odds`` a row per bucket; all a column per bit."""
+    """All arrays have a column per bit. ``log_odds`` has a row per bucket, the others one per language."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -133,13 +134,15 @@ def codebook(languages: int) -> np.ndarray:
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The buckets of all byte n-grams of the text's words, folded and parted by single spaces, in several arrays."""
-    content = b" %b " % b" ".join(text.lower().encode().translate(_BLANK_ASCII_NON_LETTERS).split())
-    quads = np.ndarray(len(content), "<u4", content + bytes(3), strides=[1])
-    masks = np.array([[(1 << 8 * size) - 1] for size in range(1, NGRAM_BYTES + 1)], np.uint32)
-    for start in range(0, len(quads), _WINDOW_BYTES):
-        ngrams = quads[start : start + _WINDOW_BYTES].copy() & masks
-        yield (ngrams * np.uint32(0x9E3779B1) >> 32 - BUCKET_BITS).ravel()
+    """The buckets of all n-grams of the text's words, folded and parted by single spaces, in arrays of bounded size."""
+    words = b" ".join(text.lower().encode().translate(_BLANK_ASCII_NON_LETTERS).split()).decode()
+    characters = np.frombuffer(f" {words} ".ljust(len(words) + 1 + LONGEST_NGRAM, "\0").encode("utf-32-le"), "<u4")
+    for start in range(0, len(words) + 2, _WINDOW_CHARS):
+        end = min(start + _WINDOW_CHARS, len(words) + 2)
+        hashes = [np.uint32(1)]
+        for shift in range(LONGEST_NGRAM):
+            hashes.append((hashes[-1] + characters[start + shift : end + shift]) * _GOLDEN_RATIO)
+        yield np.concatenate(hashes[1:]) >> 32 - BUCKET_BITS
 
 
 def has_letter(text: str) -> bool:
@@ -159,7 +162,9 @@ def _with_bit_weights(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     return replace(model, bit_weights=right / right.sum(axis=1, keepdims=True))
 
 
-def _sums_by_language(sample: DataFrame, width: int, cells_of_text) -> dict[str, np.ndarray]:
+def _sums_by_language(
+    sample: DataFrame, width: int, cells_of_text: Callable[[str], Iterable[np.ndarray]]
+) -> dict[str, np.ndarray]:
     """For each language, how often the arrays ``cells_of_text(text)`` of its texts name each of ``width`` cells."""
 
     def count(batches: Batches) -> Batches:
