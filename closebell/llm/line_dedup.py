@@ -131,7 +131,8 @@ def _edited(docs: DataFrame, thresholds: dict) -> DataFrame:
         return F.concat_ws("\n", F.transform(kept, lambda index: F.get(lines, index)))
 
     shortened = let(F.split(whole_text("row.text"), "\n"), remaining)
-    return keyed.join(edits, ["doc_id", "text_hash"], "left").select(
+    # Edits grow with the corpus, and their compressed size says little of their arrays, so they are never broadcast.
+    return keyed.join(edits.hint("merge"), ["doc_id", "text_hash"], "left").select(
         "row",
         "doc_id",
         F.when(F.col("removed").isNotNull(), shortened).otherwise(F.col("row.text")).alias("text"),
