@@ -20,8 +20,8 @@ from closebell.llm.tasks import Batches, bounded_slices, map_batches, ship_libra
 UNDETERMINED = "und"
 # Training reads about so many documents of each language; more don't make n-gram frequencies any better.
 DOCS_PER_LANGUAGE = 20_000
-# A prediction with a lower score is ambiguous: the second codeword is almost as near as the first.
-MIN_SCORE = 0.05
+# A prediction with a lower score is ambiguous. Hash collisions alone give an unknown script about 0.1.
+MIN_SCORE = 0.25
 # These two bound the model, which is broadcast, to 64 MB.
 MAX_LANGUAGES = 256
 BUCKET_BITS = 16
@@ -75,7 +75,7 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_LA
     Of a language with more than ``docs_per_language`` rows, about so many are drawn by a hash of their text, so the
     model doesn't depend on partitioning. Tasks count n-grams and right bits, and only their sums are collected.
     """
-    examples = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
+    examples = labelled.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text").dropna(subset="lang")
     sizes = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
