@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -64,6 +65,28 @@ def parse_html(html: str) -> Node:
     return builder.root
 
 
+def texts_below(node: Node) -> Iterator[Node]:
+    """The texts below ``node`` in page order, apart from those in furniture."""
+    pending = [node]
+    while pending:
+        node = pending.pop()
+        if node.tag == TEXT:
+            yield node
+        elif not node.furniture:
+            pending += reversed(node.children)
+
+
+def outermost(node: Node, tag: str) -> list[Node]:
+    """The elements with this tag that lie neither in another such element nor in furniture."""
+    if node.furniture:
+        return []
+    return [node] if node.tag == tag else [found for child in node.children for found in outermost(child, tag)]
+
+
+def has_title(node: Node) -> bool:
+    return bool(outermost(node, "h1"))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -151,10 +174,10 @@ def _prune(node: Node) -> int:
 def _clear_layout_wrappers(node: Node, page_chars: int) -> bool:
     """Unmark blocks like ``<div class="has-sidebar">`` that hold the article, and tell whether ``node`` holds it."""
     holds_article = any([_clear_layout_wrappers(child, page_chars) for child in node.children if child.children])
-    titled = len(node.children) > 1 and any(child.tag == "h1" for child in node.children)
     if node.tag in FURNITURE_TAGS - {"form"} or node.tag == "header":
         return False
-    if holds_article or node.tag == "main" or titled and 2 * node.chars > page_chars:
+    most_of_page = 2 * node.chars > page_chars and len(node.children) > 1
+    if holds_article or node.tag == "main" or most_of_page and any(map(has_title, node.children)):
         node.furniture = False
         return True
     return False

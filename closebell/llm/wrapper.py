@@ -7,11 +7,11 @@ those in the region where the site's varying prose lies are the content.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from closebell.llm.dom import PROSE, TEXT, Node
+from closebell.llm.dom import PROSE, TEXT, Node, has_title, outermost, texts_below
 
 # A text is constant if this share of the distinct pages that fill its slot have it, and at least so many. Within an
 # element that declares itself the article it takes more pages, because articles quote each other.
@@ -62,9 +62,9 @@ class Wrapper:
         for page in pages:
             run = _as_run([page], _shapes_of(page, shapes))
             self._merge(run, self.root, simple_tree_matching(run, self.root)[1])
-        distinct = {tuple(leaf.text for leaf in _prose(page)): page for page in pages}.values()
+        distinct = {tuple(leaf.text for leaf in texts_below(page)): page for page in pages}.values()
         for page in distinct:
-            filled = {(self._slot_of[leaf], leaf.text) for leaf in _prose(page)}
+            filled = {(self._slot_of[leaf], leaf.text) for leaf in texts_below(page)}
             for slot, text in filled:
                 slot.texts[text] += 1
             for slot in {slot for slot, _ in filled}:
@@ -80,12 +80,12 @@ class Wrapper:
         """
         articles = _declared_articles(page)
         if articles:
-            leaves = [leaf for article in articles for leaf in _prose(article)]
+            leaves = [leaf for article in articles for leaf in texts_below(article)]
             varying = [leaf for leaf in leaves if not self._is_constant(leaf, MIN_PAGES_IN_ARTICLE)]
             enough = 2 * sum(leaf.chars for leaf in varying) >= sum(leaf.chars for leaf in leaves)
             content = varying if enough else leaves
         else:
-            leaves = [leaf for leaf in _prose(self._region(page)) if not self._is_menu(leaf)]
+            leaves = [leaf for leaf in texts_below(self._region(page)) if not self._is_menu(leaf)]
             content = [leaf for leaf in leaves if not self._is_constant(leaf, MIN_PAGES)]
             if not self.root.chars:
                 content = leaves
@@ -121,7 +121,7 @@ class Wrapper:
         return counted.link_chars >= MENU_LINK_SHARE * counted.chars
 
     def _region(self, node: Node) -> Node:
-        """Descend while one container holds nearly all varying prose of the site, and no title or prose is beside it."""
+        """Descend while one container holds nearly all varying prose, and no title or prose stands beside it."""
 
         def prose_chars(block: Node) -> int:
             slot = self._slot_of[block]
@@ -132,7 +132,7 @@ class Wrapper:
             beside = [child for child in node.children if child is not main and prose_chars(child)]
             dominant = prose_chars(main) > REGION_SHARE * prose_chars(node) > 0 and main.tag not in PROSE
             belongs = (
-                self._slot_of[child] is self._slot_of[main] or child.tag in PROSE | {TEXT} or _has_title(child)
+                self._slot_of[child] is self._slot_of[main] or child.tag in PROSE | {TEXT} or has_title(child)
                 for child in beside
             )
             if not dominant or any(belongs):
@@ -187,30 +187,9 @@ def _as_run(nodes: list[Node], shape_of: dict[Node, int]) -> Run:
     return Run(nodes[0].label, children, nodes)
 
 
-def _prose(node: Node) -> Iterator[Node]:
-    """The texts below ``node`` in page order, apart from those in declared furniture."""
-    pending = [node]
-    while pending:
-        node = pending.pop()
-        if node.tag == TEXT:
-            yield node
-        elif not node.furniture:
-            pending += reversed(node.children)
-
-
-def _outermost(node: Node, tag: str) -> list[Node]:
-    if node.furniture:
-        return []
-    return [node] if node.tag == tag else [found for child in node.children for found in _outermost(child, tag)]
-
-
-def _has_title(node: Node) -> bool:
-    return bool(_outermost(node, "h1"))
-
-
 def _declared_articles(page: Node) -> list[Node]:
-    """The ``main`` element, or the ``article`` elements, unless the page's title stands beside them in ``main``."""
-    mains = _outermost(page, "main")
-    articles = [article for scope in mains or [page] for article in _outermost(scope, "article")]
-    titled = [article for article in articles if _has_title(article)]
-    return titled or (mains if any(map(_has_title, mains)) else articles or mains)
+    """The articles with a title; else ``main`` if that has one; else all articles, or ``main``, or nothing."""
+    mains = outermost(page, "main")
+    articles = [article for scope in mains or [page] for article in outermost(scope, "article")]
+    titled = [article for article in articles if has_title(article)]
+    return titled or (mains if any(map(has_title, mains)) else articles or mains)

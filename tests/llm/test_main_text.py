@@ -48,6 +48,7 @@ def unmarked_page(seed: int) -> str:
         ("<main><h1>T</h1><p>a<div class='top-ad'>b</div><form>c</form><aside>d</aside><p>e</main>", "T a e"),
         ("<article>a<section id=comments><article>b</article></section></article>", "a"),
         ("<div class=cookieNotice>c</div><div class='has-sidebar'><h1>Title</h1><p>a text</div>", "Title a text"),
+        ("<nav>n</nav><article class='tag-social'><header><h1>Title</h1></header><p>a</article>", "Title a"),
         ("<form><main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main></form>", "a b c d"),
         ("<ul><li class=ad>a<li>b</ul><div role=navigation>c</div><p class=header-ad style='display: none'>d", "b"),
         ("<div><a href=/>Home</a> <a href=/x>More</a></div><p>see <a href=/y>this</a> text", "see this text"),
@@ -105,7 +106,8 @@ def test_any_tag_soup_gives_trimmed_text(pages):
 
 
 def test_a_large_host_is_split_and_odd_rows_pass_through(spark, as_if_large):
-    site = [(seed, f"HTTPS://user@News.example:{seed}/a", unmarked_page(seed), " ".join(story(seed))) for seed in range(300)]
+    urls = [f"HTTPS://user@News.example:{port}/a" for port in range(300)]
+    site = [(seed, url, unmarked_page(seed), " ".join(story(seed))) for seed, url in enumerate(urls)]
     odd = [
         (1000, None, "<p>Same<p>one", "Same one"),
         (1001, "no url", "<p>Same<p>two", "Same two"),
