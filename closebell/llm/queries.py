@@ -4,6 +4,8 @@ The folder holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` an
 read. Results carry digests where the operators give ids or payloads, so that two runs are easy to compare.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,12 @@ from closebell.llm.embedding_dedup import embedding_groups
 from closebell.llm.main_text import extract_main_text
 from closebell.llm.simhash import simhash_groups
 from closebell.llm.token_ids import DocumentEncoder
+from closebell.sources import filesystem
+from closebell.sources.literals import literal_rows
 from closebell.sources.scratch import new_folder
 
+log = logging.getLogger(__name__)
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_END_ID = 1
@@ -22,9 +28,18 @@ SHARD_END_ID = 2
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, with the columns that its files have."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's quality labels. A corpus need not have any; then only the base rules judge it."""
+    if filesystem.exists(spark, f"{folder}/labels.parquet"):
+        return read_table(spark, folder, "labels")
+    log.warning("%s has no labels, so no text is trusted", folder)
+    return literal_rows(spark, "doc_id long, quality int")
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document by automaton: its number of ids, and SHA-256 of the ids and the decoded text."""
     tokenizer = bpe_automaton.ByteLevelBpe(tokenizer_file(BYTE_TOKENIZER, tokenizers))
@@ -96,5 +111,5 @@ def archive_pages(spark: SparkSession, folder: str, target: str | None = None) -
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures and verdict, with the documents labelled good as the trusted text."""
     docs = read_table(spark, folder, "documents")
-    trusted = quality.trusted_documents(docs, read_table(spark, folder, "labels"))
+    trusted = quality.trusted_documents(docs, read_labels(spark, folder))
     return quality.judge_quality(docs, quality.fit_quality_model(docs, trusted))
