@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebell.llm import language_id, line_dedup, packing, quality, simhash
 from closebell.llm.chunk_cache import tokenizer_file
-from closebell.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_table
+from closebell.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_labels, read_table
 from closebell.llm.token_ids import DocumentEncoder
 from closebell.sources.scratch import scratch_table
 
@@ -28,7 +28,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are short, repetitive or unlike those of ``docs`` that the table ``labels`` calls good."""
-    trusted = quality.trusted_documents(docs, read_table(spark, sf_dir, "labels"))
+    trusted = quality.trusted_documents(docs, read_labels(spark, sf_dir))
     return quality.keep_quality(docs, quality.fit_quality_model(docs, trusted))
 
 
