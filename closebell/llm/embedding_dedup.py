@@ -72,8 +72,8 @@ def embedding_groups(
     )
     # 128 bits of hash stand for the label and vector, so that rows find their group again without the vector.
     content = "named_struct('high', xxhash64(label, embedding), 'low', xxhash64(size(embedding), embedding, label))"
-    rows = embeddings.select("vec_id", "label", "embedding").selectExpr("*", f"if({usable}, {content}, null) content")
-    rows = rows.select("vec_id", "label", "embedding", "content.*")
+    hashed = embeddings.selectExpr("vec_id", "label", "embedding", f"if({usable}, {content}, null) as content")
+    rows = hashed.select("vec_id", "label", "embedding", "content.*")
     distinct = rows.where("high is not null").groupBy("label", "embedding", "high", "low")
     merged = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     nodes = scratch_table(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
@@ -87,9 +87,9 @@ def embedding_groups(
         .join(found.groupBy("node").agg(F.sum("neighbours").alias("neighbours")), "node", "left")
         .selectExpr("high", "low", "copies - 1 + coalesce(neighbours, 0) as n_links", "component_id")
     )
-    keys = rows.select("vec_id", "high", "low")
+    linked = scratch_table(groups.where("n_links > 0"), "groups")
     return (
-        join_lookup(keys, scratch_table(groups.where("n_links > 0"), "groups"), ["high", "low"], "left", row_id="vec_id")
+        join_lookup(rows.select("vec_id", "high", "low"), linked, ["high", "low"], "left", row_id="vec_id")
         .selectExpr("vec_id", "coalesce(n_links, 0) as n_links", "coalesce(component_id, vec_id) as component_id")
         .withColumn("kept", F.expr("vec_id <=> component_id"))
     )

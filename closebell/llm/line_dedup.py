@@ -6,6 +6,8 @@ Each such line pairs a document with just the first one that holds it, so pairs
 square of a group. Pairs are aligned by patience diff on line hashes, and texts are shuffled only once, at the end.
 """
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ PASSAGE_CHARS = 100
 # Shorter common blocks stay, as unrelated texts share them by chance.
 MIN_BLOCK_CHARS = 30
 
-_BLOCKS = "doc_id long, text_hash long, first_line long, n_lines long, source_id long, source_line long"
+_BLOCK_COLUMNS = ("doc_id", "text_hash", "first_line", "n_lines", "source_id", "source_line")
 
 
 def repeated_blocks(
@@ -55,24 +57,15 @@ def repeated_blocks(
         "outlines",
     )
     pairs = scratch_table(_overlapping_pairs(outlines, rare_share, passage_chars), "overlaps")
-    sources = outlines.selectExpr("doc_id as source_id", "hashes as source_hashes")
+    sources = outlines.selectExpr("doc_id as source_id", "hashes as source")
     both = join_lookup(pairs.join(outlines, ["doc_id", "text_hash"]), sources, ["source_id"], row_id="doc_id")
 
     def align(batches: Batches) -> Batches:
-        schema = pa.schema([(column.split()[0], pa.int64()) for column in _BLOCKS.split(",")])
         for batch in batches:
-            found = []
-            for row in range(len(batch)):
-                doc_id, text_hash, source_id = (batch[name][row].as_py() for name in pairs_columns)
-                later, sizes, earlier = (batch[name][row].values.to_numpy().tolist() for name in outline_columns)
-                for start, source_line, length in common_blocks(earlier, later):
-                    if sum(sizes[start : start + length]) >= min_block_chars or length == len(later) == len(earlier):
-                        found.append((doc_id, text_hash, start, length, source_id, source_line))
-            if found:
-                yield pa.record_batch(list(zip(*found)), schema=schema)
+            blocks = [block for row in range(len(batch)) for block in _aligned(batch, row, min_block_chars)]
+            yield pa.RecordBatch.from_pylist(blocks, pa.schema(dict.fromkeys(_BLOCK_COLUMNS, pa.int64())))
 
-    pairs_columns, outline_columns = ["doc_id", "text_hash", "source_id"], ["hashes", "sizes", "source_hashes"]
-    return map_batches(both, align, _BLOCKS)
+    return map_batches(both, align, ", ".join(f"{name} long" for name in _BLOCK_COLUMNS))
 
 
 def remove_repeated_blocks(docs: DataFrame, **thresholds) -> DataFrame:
@@ -95,8 +88,8 @@ def _overlapping_pairs(outlines: DataFrame, rare_share: float, passage_chars: in
     """Each document with every ``source_id`` that is the first to hold one of its telling lines, or its whole text."""
     worded = "filter(arrays_zip(hashes, sizes), line -> line.sizes > 0)"
     # The whole text is one more line, which is a passage by itself and stands apart from the others.
-    whole = f"named_struct('line', xxhash64(hashes), 'chars', {passage_chars}, 'ordinal', -2)"
-    numbered = f"transform({worded}, (line, i) -> named_struct('line', line.hashes, 'chars', line.sizes + 1, 'ordinal', i))"
+    whole = f"struct(xxhash64(hashes) as line, {passage_chars} as chars, -2 as ordinal)"
+    numbered = f"transform({worded}, (own, index) -> struct(own.hashes line, own.sizes + 1 chars, index ordinal))"
     lines = outlines.selectExpr("doc_id", "text_hash", f"inline(array_append({numbered}, {whole}))")
     shared = scratch_table(
         outlines.selectExpr("doc_id", f"explode(array_append(array_distinct({worded}.hashes), xxhash64(hashes))) line")
@@ -115,6 +108,14 @@ def _overlapping_pairs(outlines: DataFrame, rare_share: float, passage_chars: in
     return measured.where(rare | (F.col("run_chars") >= passage_chars)).select(*document, "source_id").distinct()
 
 
+def _aligned(pairs: pa.RecordBatch, row: int, min_block_chars: int) -> Iterator[dict]:
+    names = {name: pairs[name][row].as_py() for name in ("doc_id", "text_hash", "source_id")}
+    later, sizes, earlier = (pairs[name][row].values.to_numpy().tolist() for name in ("hashes", "sizes", "source"))
+    for start, source_line, length in common_blocks(earlier, later):
+        if sum(sizes[start : start + length]) >= min_block_chars or length == len(later) == len(earlier):
+            yield names | {"first_line": start, "n_lines": length, "source_line": source_line}
+
+
 def _edited(docs: DataFrame, thresholds: dict) -> DataFrame:
     """Each input ``row`` as a struct, beside its new ``text`` and what was removed."""
     edits = scratch_table(
