@@ -13,7 +13,7 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,7 +27,6 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 SEED = 42
 TILE_ROWS = 4096
-TILE_PAIRS_PER_TASK = 500
 
 _SHINGLES_AT_ONCE = 1 << 15
 _STRIP_ROWS = 16
@@ -61,8 +60,9 @@ def simhash_groups(
     equal results, and a null id joins its group but names it only if all ids there are null. Equal fingerprints are
     merged before they are compared, so a group of copies costs as much as one document.
     """
-    prints = scratch_table(docs.select("doc_id", _fingerprints(docs, shingle_words).alias("node")), "fingerprints")
-    grouped = join_lookup(prints, _groups(prints, radius, tile_rows), ["node"], row_id="doc_id")
+    prints = _stored_fingerprints(docs, shingle_words)
+    groups = scratch_table(_groups(prints, F.col("doc_id"), radius, tile_rows).drop("first_id"), "groups")
+    grouped = join_lookup(prints.select("doc_id", "node"), groups, ["node"], row_id="doc_id")
     return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
 
 
@@ -70,16 +70,10 @@ def keep_one_per_group(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Of each group of :func:`simhash_groups`, the row with the smallest id, unchanged; just one if it is repeated."""
-    row = F.struct("*")
-    keyed = docs.select(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), row.alias("row"))
-    hashed = docs.select("doc_id", F.xxhash64(whole_text()), _fingerprints(docs, shingle_words))
-    prints = scratch_table(hashed.toDF("doc_id", "text_hash", "node"), "fingerprints")
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    nodes = scratch_table(prints.groupBy("node").agg(F.min(order).alias("first_id")), "distinct-fingerprints")
-    groups = with_component_ids(nodes, near_links(nodes, radius, tile_rows))
-    kept = groups.where("first_id <=> component_id").select("first_id.kept_id", "first_id.kept_hash")
-    chosen = keyed.join(kept, F.expr("text_hash = kept_hash and struct(doc_id) = struct(kept_id)"), "left_semi")
-    return chosen.dropDuplicates(["text_hash"]).select("row.*")
+    groups = _groups(_stored_fingerprints(docs, shingle_words), F.col("identity"), radius, tile_rows)
+    kept = groups.where("first_id = component_id").select(F.col("first_id").alias("identity"))
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    return rows.join(kept.hint("merge"), "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
 
 
 def near_links(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -105,9 +99,8 @@ def near_links(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROW
         .join(others.drop("other_nodes"), "other_cell")
         .where("cell < other_cell or tile <= other_tile")
     )
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, tiles.count() * len(shifts) // TILE_PAIRS_PER_TASK)
-    loaded = pairs.join(tiles, ["cell", "tile"]).join(others, ["other_cell", "other_tile"])
+    # Shuffled even when small, so that tasks get equal shares of the bytes, and with them of the comparisons.
+    loaded = pairs.join(tiles, ["cell", "tile"]).join(others.hint("merge"), ["other_cell", "other_tile"])
 
     def compare(batches: Batches) -> Batches:
         for batch in batches:
@@ -115,8 +108,7 @@ def near_links(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROW
             links = [compare_tiles(left.values.to_numpy(), right.values.to_numpy(), radius) for left, right in both]
             yield pa.record_batch(list(np.concatenate(links, axis=1)), ["a", "b"])
 
-    dealt = loaded.repartition(tasks, "cell", "tile", "other_cell", "other_tile").select("nodes", "other_nodes")
-    return map_batches(dealt, compare, "a long, b long")
+    return map_batches(loaded.select("nodes", "other_nodes"), compare, "a long, b long")
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
@@ -161,17 +153,24 @@ def _cell_shifts(segments: int, radius: int, base: int) -> Iterator[int]:
             yield change + base * rest
 
 
-def _fingerprints(docs: DataFrame, shingle_words: int):
+def _identity() -> Column:
+    """Tells rows apart unless they are repeats, and orders them by id with nulls last."""
+    parts = [F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")]
+    return F.struct(*parts).alias("identity")
+
+
+def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     ship_library(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return fingerprints(whole_text().cast("binary"))
+    node = fingerprints(whole_text().cast("binary")).alias("node")
+    return scratch_table(docs.select("doc_id", _identity(), node), "fingerprints")
 
 
-def _groups(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    nodes = scratch_table(prints.groupBy("node").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = with_component_ids(nodes, near_links(nodes, radius, tile_rows))
-    return scratch_table(groups.select("node", "component_id"), "groups")
+def _groups(prints: DataFrame, name: Column, radius: int, tile_rows: int) -> DataFrame:
+    """Each distinct fingerprint with the smallest ``name`` among its own rows and among those of its group."""
+    nodes = scratch_table(prints.groupBy("node").agg(F.min(name).alias("first_id")), "distinct-fingerprints")
+    return with_component_ids(nodes, near_links(nodes, radius, tile_rows))
