@@ -25,6 +25,9 @@ _SWING_MEMORIES = (1, 5, 20, 100)
 _SWING_FLOOR = 0.1
 # The widest swing that stored prices can have; it keeps a prediction for outlandish bars finite.
 _WIDEST_SWING = 10**14
+# The forecast before any training, and how strongly the fit is held to it: about as much as by so many bars.
+_PRIOR_WEIGHTS = {"swing_20": 1.0}
+_RIDGE = 10.0
 
 
 def risk_return_clusters(wh: Warehouse, k: int = 5, min_bars: int = MIN_BARS) -> DataFrame:
@@ -114,7 +117,8 @@ def forecast_swings(wh: Warehouse, train_before: date = TRAIN_BEFORE) -> SwingFo
 
     Calm and turbulent spells persist, so the model is a regression on the stock's mean swings over short and long
     stretches of its earlier bars, its last return and its last volume. Working on logarithms aims it at the median,
-    which is what minimises absolute error. With too few bars to learn from, it predicts the recent mean.
+    which is what minimises absolute error. The fit starts from predicting the recent mean, and leaves that as far as
+    the training bars justify.
     """
     earlier = "partition by symbol order by full_date"
     seen = f"(row_number() over ({earlier}) - 1)"
@@ -149,7 +153,7 @@ def forecast_swings(wh: Warehouse, train_before: date = TRAIN_BEFORE) -> SwingFo
         .dropna(subset="previous_swing")
     )
     is_training = F.col("full_date") < F.lit(train_before)
-    weights = _fit(examples.where(is_training), list(features)) or {"intercept": 0.0, "swing_20": 1.0}
+    weights = _fit(examples.where(is_training), list(features))
     estimate = " + ".join(f"{weight!r}D * {1 if name == 'intercept' else name}" for name, weight in weights.items())
     predictions = examples.where(~is_training).selectExpr(
         "symbol",
@@ -161,16 +165,13 @@ def forecast_swings(wh: Warehouse, train_before: date = TRAIN_BEFORE) -> SwingFo
     return SwingForecast(predictions, weights)
 
 
-def _fit(examples: DataFrame, features: list[str]) -> dict[str, float] | None:
-    """Least-squares weights for ``label``; None unless there are ten examples per feature.
+def _fit(examples: DataFrame, features: list[str]) -> dict[str, float]:
+    """Ridge weights for ``label``, drawn towards the prior ones. Without examples they are just those.
 
     One aggregate gives the normal equations, which are a few dozen numbers however many examples there are.
     """
-    terms = ["1D", *features]
-    sums = ", ".join(f"array({', '.join(f'sum({row} * {term})' for term in (*terms, 'label'))})" for row in terms)
-    count, equations = examples.selectExpr("count(*)", f"array({sums})").first()
-    if count < 10 * len(features):
-        return None
-    matrix = np.array(equations)
-    weights, *_ = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-9)
-    return dict(zip(["intercept", *features], weights.tolist()))
+    names, terms = ["intercept", *features], ["1D", *features]
+    sums = [", ".join(f"coalesce(sum({row} * {term}), 0)" for term in (*terms, "label")) for row in terms]
+    equations = np.array(examples.selectExpr(*(f"array({row})" for row in sums)).first())
+    prior, pull = np.array([_PRIOR_WEIGHTS.get(name, 0.0) for name in names]), _RIDGE * np.eye(len(names))
+    return dict(zip(names, np.linalg.solve(equations[:, :-1] + pull, equations[:, -1] + pull @ prior).tolist()))

@@ -138,6 +138,12 @@ def test_forecast_beats_the_previous_swing_on_held_out_bars(spark, sample):
     assert errors.bars >= 1000 and errors.model_error <= 0.88 * errors.baseline_error
 
 
+@pytest.mark.parametrize("examples", [0, 59, 60])
+def test_the_forecast_is_one_ridge_fit_at_any_number_of_examples(spark, examples):
+    weights = models._fit(spark.range(examples).selectExpr("0D as swing_20", "1D as label"), ["swing_20"])
+    assert weights == pytest.approx({"intercept": examples / (examples + 10), "swing_20": 1})
+
+
 def test_forecast_does_not_look_ahead(spark, sample):
     wh = Warehouse.open(spark, sample)
     wilder = wh.facts.selectExpr("* except (high_price)", "high_price * if(date_key >= 20250303, 2, 1) as high_price")
