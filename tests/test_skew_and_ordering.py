@@ -39,6 +39,14 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how, where):
     assert bag(joined, *plain.columns) == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("types", [("bigint", "int"), ("int", "bigint"), ("int", "decimal(20,0)")])
+def test_lookup_join_matches_keys_of_different_types(spark, skewed, how, types):
+    many = skewed.withColumn("key", F.col("key").cast(types[0]))
+    lookup = spark.range(50).selectExpr(f"cast(id as {types[1]}) as key", "-id as label")
+    assert bag(skew.join_lookup(many, lookup, ["key"], how, row_id="id")) == bag(many.join(lookup, "key", how))
+
+
 def test_lookup_join_spreads_a_frequent_key(spark, skewed):
     lookup = spark.range(97).selectExpr("id as key", "-id as label")
     with settings(spark, {"spark.sql.shuffle.partitions": 16}):
@@ -52,6 +60,7 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10KB"}):
         assert skew.fits_broadcast(texts.where("id < 5"))
         assert not skew.fits_broadcast(texts.where("id < 500"))
+        assert not skew.fits_broadcast(texts.where("id < 5").selectExpr("array_repeat(text, 9999)"))
 
 
 def test_picks_keep_the_nulls_of_the_chosen_row(spark):
@@ -60,7 +69,9 @@ def test_picks_keep_the_nulls_of_the_chosen_row(spark):
     assert bag(skew.last_per(frame, ["key"], "id")) == [(1, 2, "b"), (None, 4, None)]
 
 
-def test_positions_equal_a_global_row_number(skewed):
+@pytest.mark.parametrize("broadcast_runs", [0, ordering.BROADCAST_RUNS])
+def test_positions_equal_a_global_row_number(skewed, monkeypatch, broadcast_runs):
+    monkeypatch.setattr(ordering, "BROADCAST_RUNS", broadcast_runs)
     order = [F.desc("key"), F.col("id")]
     expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     assert bag(ordering.with_position(skewed, order), *expected.columns) == bag(expected)
@@ -68,6 +79,7 @@ def test_positions_equal_a_global_row_number(skewed):
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_preceding_aggregates_equal_a_window(skewed, keys):
+    skewed = skewed.withColumn("key", F.expr("if(id % 4 = 1, null, key)"))
     before = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumns({"total": F.sum("value").over(before), "peak": F.max("value").over(before)})
     found = ordering.with_preceding(skewed, keys, ["id"], {"total": ("sum", "value"), "peak": ("max", "value")})
