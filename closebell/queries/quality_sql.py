@@ -146,7 +146,7 @@ from (
         0.0001 + 0.01 * (abs(open_price) + abs(close_price)) / open_price / open_price
     from fact_stock_prices
 ) compared(price_key, column_name, stored, expected, slack)
-where abs(stored - expected) > slack
+where abs(stored - expected) > slack or (stored is null) != (expected is null)
 """
 
 SYMBOL_COVERAGE = f"""

@@ -104,7 +104,7 @@ def derived_measure_mismatches(wh: Warehouse) -> DataFrame:
     """The stored changes, returns and ranges that don't follow from their fact's prices.
 
     Loads take these measures from the files as they come. They were computed before the prices were rounded, so
-    a difference that this rounding can explain is not reported.
+    a difference that this rounding can explain is not reported. A null is, unless the prices give none either.
     """
     step = "0.0001"
     slack_in_return = f"{step} + try_divide(100 * {step} * (abs({OPEN}) + abs({CLOSE})), {OPEN} * {OPEN})"
@@ -115,7 +115,7 @@ def derived_measure_mismatches(wh: Warehouse) -> DataFrame:
     }
     outcomes = ", ".join(
         f"'{name}', {exact.to_scale(name, 4, 20)}, {exact.to_scale(expected, 4, 20)},"
-        f" abs({name} - ({expected})) > {slack}"
+        f" coalesce(abs({name} - ({expected})) > {slack}, not {name} <=> ({expected}))"
         for name, (expected, slack) in rules.items()
     )
     compared = wh.facts.selectExpr("price_key", f"stack(3, {outcomes}) as (column_name, stored, expected, differs)")
