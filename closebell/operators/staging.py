@@ -3,10 +3,10 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions import cells
+from closebell.functions import cells, digits
 from closebell.functions.tiers import cap_tier
 from closebell.schemas import STAGED_COMPANIES
 from closebell.sources.literals import literal_rows
@@ -16,15 +16,7 @@ DESCRIPTION_LENGTH = 300
 DEFAULT_COUNTRY = "USA"
 DEFAULT_CURRENCY = "USD"
 
-# Staged price columns, with their names in a download that has one group of columns per ticker.
-QUOTE_FIELDS = {
-    "open": "Open",
-    "high": "High",
-    "low": "Low",
-    "close": "Close",
-    "adj_close": "Adj Close",
-    "volume": "Volume",
-}
+QUOTE_FIELDS = ("open", "high", "low", "close", "adj_close", "volume")
 
 # Staged company columns, with the fields of a profile reply that fill them.
 PROFILE_FIELDS = {
@@ -41,8 +33,11 @@ PROFILE_FIELDS = {
     "description": "longBusinessSummary",
 }
 
-# Holds all 17 digits of any double from 1e-7 to 1e11, and leaves room to subtract and scale without rounding.
-_WIDE_PRICE = "decimal(35,24)"
+
+def quotes_of(feed: DataFrame) -> DataFrame:
+    """One row per ticker and date of a feed of either shape: with a list of quotes, or with a column per ticker."""
+    has_list = dict(feed.dtypes).get("quotes", "").startswith("array")
+    return explode_quotes(feed) if has_list else unpivot_quotes([feed])
 
 
 def explode_quotes(feed: DataFrame) -> DataFrame:
@@ -52,26 +47,31 @@ def explode_quotes(feed: DataFrame) -> DataFrame:
 
 
 def unpivot_quotes(downloads: Iterable[DataFrame], symbols: Iterable[str] | None = None) -> DataFrame:
-    """One row per ticker and date from wide downloads: a ``Date`` column and one struct of quotes per ticker.
+    """One row per ticker and date from wide downloads, in which each struct column holds one ticker's quotes.
 
-    With ``symbols``, other tickers are left out; a wanted symbol that a download lacks is skipped.
+    The symbol is the column's name in upper case, and the date comes from ``quote_date`` or ``Date``. Other plain
+    columns are kept. Fields may be spelled like ``Adj Close``, and absent ones are null. With ``symbols``, other
+    tickers are left out; a wanted symbol that a download lacks is skipped.
     """
     wanted = None if symbols is None else set(symbols)
     ddl = ", ".join(["symbol string", "date date", *(f"{name} double" for name in QUOTE_FIELDS)])
 
     def long_form(wide: DataFrame) -> DataFrame:
-        tickers = [name for name in wide.columns if name != "Date" and (wanted is None or name in wanted)]
+        structs = [name for name, kind in wide.dtypes if kind.startswith("struct")]
+        tickers = [f"`{name.replace('`', '``')}`" for name in structs if wanted is None or name.upper() in wanted]
         if not tickers:
             return literal_rows(wide.sparkSession, ddl)
-        quotes = wide.unpivot("Date", [f"`{name.replace('`', '``')}`" for name in tickers], "symbol", "quote")
-        present = quotes.schema["quote"].dataType.fieldNames()
+        day = "quote_date" if "quote_date" in wide.columns else "Date"
+        kept = [name for name in wide.columns if name not in structs and name.lower() != day.lower()]
+        quotes = wide.unpivot([*kept, day], tickers, "symbol", "quote")
+        spelled = {field.lower().replace(" ", "_"): field for field in quotes.schema["quote"].dataType.fieldNames()}
         fields = [
-            (F.col("quote")[field] if field in present else F.lit(None)).cast("double").alias(name)
-            for name, field in QUOTE_FIELDS.items()
+            (F.col("quote")[spelled[name]] if name in spelled else F.lit(None)).cast("double").alias(name)
+            for name in QUOTE_FIELDS
         ]
-        return quotes.select("symbol", F.col("Date").cast("date").alias("date"), *fields)
+        return quotes.select(*kept, F.upper("symbol").alias("symbol"), F.col(day).cast("date").alias("date"), *fields)
 
-    return reduce(DataFrame.unionByName, map(long_form, downloads))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(long_form, downloads))
 
 
 def normalize_quotes(quotes: DataFrame) -> DataFrame:
@@ -83,28 +83,14 @@ def normalize_quotes(quotes: DataFrame) -> DataFrame:
 def derive_measures(bars: DataFrame) -> DataFrame:
     """Add the day's ``price_change``, ``daily_return_pct`` and ``high_low_spread``, each to four places.
 
-    The arithmetic is done on the prices' decimal digits: in binary, 10.00005 - 10 falls just short of the tie and
-    would round down. Doubles take over only for magnitudes that no decimal holds. Infinite prices give null.
+    They are exact for the prices' shortest decimal forms, at any magnitude. Infinite prices give null.
     """
-    prices = ("open", "high", "low", "close")
-
-    def if_finite(left: str, right: str, value: str) -> str:
-        return f"if(greatest(abs({left}), abs({right})) < double('inf'), round({value}, 4), null)"
-
-    def difference(left: str, right: str) -> str:
-        return f"coalesce(double(round(_{left} - _{right}, 4)), {if_finite(left, right, f'{left} - {right}')})"
-
-    # Integer division cuts the percentage after five places, which decides the rounding to four.
-    daily_return = f"""
-        case when open = 0 then null
-             when _open is not null and _close is not null and abs(open) >= 1e-7 and abs(close / open) < 1e11
-             then double(round(((_close - _open) * 10000000 div _open) * 0.00001, 4))
-             else {if_finite("close", "open", "(close - open) / open * 100")} end"""
-    return bars.selectExpr("*", *(f"try_cast({name} as {_WIDE_PRICE}) as _{name}" for name in prices)).selectExpr(
+    decimals = (f"{digits.as_decimal(name)} as _{name}" for name in ("open", "high", "low", "close"))
+    return bars.selectExpr("*", *decimals).selectExpr(
         *bars.columns,
-        f"{difference('close', 'open')} as price_change",
-        f"{daily_return} as daily_return_pct",
-        f"{difference('high', 'low')} as high_low_spread",
+        f"{digits.difference('close', 'open', '_close', '_open')} as price_change",
+        f"{digits.percent_change('open', 'close', '_open', '_close')} as daily_return_pct",
+        f"{digits.difference('high', 'low', '_high', '_low')} as high_low_spread",
     )
 
 
@@ -113,40 +99,42 @@ def parse_profiles(feed: DataFrame) -> DataFrame:
 
     ``failure`` is null if the payload is a well-formed object. A field of the wrong type spoils only itself.
     """
-    numbers = {name for name, kind in STAGED_COMPANIES.columns.items() if kind == "double"}
-    fields = ", ".join(f"{key}: {'variant' if name in numbers else 'string'}" for name, key in PROFILE_FIELDS.items())
-    # The parser stops at the end of the first value. Inside an envelope, anything after the payload breaks the parse.
-    envelope = F.from_json(
-        F.concat(F.lit('{"replies":['), "payload", F.lit('],"whole":true}')),
-        f"replies array<struct<{fields}>>, whole boolean, corrupt string",
-        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"},
-    )
+
+    def parsed(kind: str) -> Column:
+        fields = [f"{field} {kind}" for name, field in PROFILE_FIELDS.items() if STAGED_COMPANIES.columns[name] == kind]
+        options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+        return F.from_json("payload", ", ".join([*fields, "bad string"]), options)
 
     def staged(name: str, field: str) -> str:
-        value = f"get(_parsed.replies, 0).{field}"
-        if name in numbers:
-            return f"if(schema_of_variant({value}) rlike '^(BIGINT|DECIMAL|DOUBLE)', double({value}), null)"
-        value = f"left({value}, {DESCRIPTION_LENGTH})" if name == "description" else value
+        if STAGED_COMPANIES.columns[name] == "double":
+            return f"_numbers.{field}"
+        value = f"left(_texts.{field}, {DESCRIPTION_LENGTH})" if name == "description" else f"_texts.{field}"
         return f"coalesce({value}, '{DEFAULT_CURRENCY if name == 'currency' else ''}')"
 
-    failure = """
+    # Any value can be read as text, so only bad syntax fails that parse; but it stops after the first value. That
+    # nothing follows is shown by reaching a key behind the payload which the payload can't contain: its own hash.
+    envelope = """concat('{"reply":', payload, ',"', _seal, '":0}')"""
+    failure = rf"""
         case when coalesce(trim(payload), '') = '' then 'empty_reply'
-             when _parsed.whole and _parsed.corrupt is null
-                  and size(_parsed.replies) = 1 and get(_parsed.replies, 0) is not null then null
+             when payload rlike r'\A\s*\{{' and _texts.bad is null
+                  and json_object_keys({envelope}) = array('reply', _seal) then null
              else 'not_a_json_object' end"""
-    return feed.withColumn("_parsed", envelope).selectExpr(
+    read = feed.withColumns({"_texts": parsed("string"), "_numbers": parsed("double"), "_seal": F.sha1("payload")})
+    return read.selectExpr(
         *(name for name in feed.columns if name != "payload"),
         *(f"{staged(name, field)} as {name}" for name, field in PROFILE_FIELDS.items()),
         f"{failure} as failure",
     )
 
 
-def clean_companies(lines: DataFrame, tier_oversized_caps: bool = False) -> DataFrame:
+def clean_companies(lines: DataFrame, tier_stated_caps: bool = False) -> DataFrame:
     """Trim and type company lines, fill their defaults and add ``market_cap_tier``; lines without a symbol go.
 
     A capitalisation or head count that is zero, junk or beyond 64 bits becomes null, and the tier unknown. With
-    ``tier_oversized_caps``, a capitalisation beyond 64 bits is still classed by its size.
+    ``tier_stated_caps``, the tier follows the number as stated instead, even if it is a fraction or beyond 64 bits.
     """
+    # A number too small even for a double is not zero if any of its digits isn't.
+    stated_cap = f"if(market_cap rlike '^[^eE]*[1-9]', coalesce(nullif({cells.unrounded('market_cap')}, 0), 1), null)"
     kept = [name for name in lines.columns if name not in STAGED_COMPANIES.columns]
     texts = ("symbol", "company_name", "exchange", "currency", "country", "sector", "industry", "website")
     found = cells.select_once(
@@ -161,7 +149,7 @@ def clean_companies(lines: DataFrame, tier_oversized_caps: bool = False) -> Data
         *texts,
         f"left(description, {DESCRIPTION_LENGTH}) as description",
         *(f"{cells.truncated(name)} as {name}" for name in ("market_cap", "employees")),
-        f"{cells.unrounded('market_cap') if tier_oversized_caps else 'null'} as stated_cap",
+        f"{stated_cap if tier_stated_caps else 'null'} as stated_cap",
     )
     return typed.selectExpr(
         *kept,
@@ -173,7 +161,7 @@ def clean_companies(lines: DataFrame, tier_oversized_caps: bool = False) -> Data
         "sector",
         "industry",
         "nullif(market_cap, 0) as market_cap",
-        f"{cap_tier('coalesce(market_cap, stated_cap)')} as market_cap_tier",
+        f"{cap_tier('coalesce(nullif(market_cap, 0), stated_cap)')} as market_cap_tier",
         "website",
         "nullif(employees, 0) as employees",
         "description",

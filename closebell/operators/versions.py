@@ -43,12 +43,12 @@ def with_sector_name(stocks: DataFrame, sectors: DataFrame, name: str = "sector_
 
 def company_snapshots(lines: DataFrame) -> DataFrame:
     """Cleaned company lines, one per symbol and ``snapshot_date``: the first that arrived."""
-    return first_per(clean_companies(lines, tier_oversized_caps=True), ["symbol", "snapshot_date"], "row_id")
+    return first_per(clean_companies(lines, tier_stated_caps=True), ["symbol", "snapshot_date"], "row_id")
 
 
 def latest_snapshots(lines: DataFrame) -> DataFrame:
     """Cleaned company lines, one per symbol: the first of its latest ``snapshot_date``."""
-    cleaned = clean_companies(lines, tier_oversized_caps=True)
+    cleaned = clean_companies(lines, tier_stated_caps=True)
     line = F.min_by(F.struct(*cleaned.columns), F.expr("struct(-unix_date(snapshot_date), row_id)"))
     return cleaned.groupBy("symbol").agg(line.alias("line")).select("line.*")
 
@@ -127,9 +127,13 @@ def merge_versions(
             "updated_at": F.when(ends, stamp).otherwise(F.col("updated_at")),
         }
     )
-    employees = F.col("employees").try_cast(STOCKS.columns["employees"])
-    stamped = added.withColumns({"created_at": stamp, "updated_at": stamp, "employees": employees})
-    return STOCKS.conform(kept).unionByName(STOCKS.conform(stamped))
+    return STOCKS.conform(kept).unionByName(as_stock_rows(added, now))
+
+
+def as_stock_rows(added: DataFrame, now: datetime) -> DataFrame:
+    """Keyed versions in the dimension's columns. A head count too large for its column becomes null."""
+    stamp, employees = dates.timestamp(now), F.col("employees").try_cast(STOCKS.columns["employees"])
+    return STOCKS.conform(added.withColumns({"created_at": stamp, "updated_at": stamp, "employees": employees}))
 
 
 @dataclass(frozen=True)

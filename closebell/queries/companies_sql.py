@@ -35,7 +35,7 @@ _LINES = f"""lines as (
            coalesce({text("m.company_name")}, {text("m.symbol")}) as company_name, {text("m.exchange")} as exchange,
            {text("m.currency")} as currency, {text("m.country")} as country, {text("m.sector")} as sector_name,
            {text("m.industry")} as industry, nullif({whole(numeral("m.market_cap"))}, 0) as market_cap,
-           {tier(f"trunc({numeral('m.market_cap')}::double)")} as market_cap_tier, {text("m.website")} as website,
+           {tier(f"{numeral('m.market_cap')}::double")} as market_cap_tier, {text("m.website")} as website,
            nullif({whole(numeral("m.employees"))}, 0) as employees, left({text("m.description")}, 300) as description
     from company_metadata m)"""
 
@@ -87,6 +87,30 @@ select snapshot_date, symbol, stock_key,
 from flagged
 """
 
+SEED_DIMENSIONS = """
+with stored as (
+    select 'dim_exchange' as dimension, exchange_key as old_key, exchange_code as code, exchange_name as name,
+           null::bigint as min_market_cap, null::bigint as max_market_cap
+    from dim_exchange
+    union all select 'dim_country', country_key, country_code, country_name, null, null from dim_country
+    union all select 'dim_market_cap_tier', cap_tier_key, tier_name, tier_name, min_market_cap, max_market_cap
+    from dim_market_cap_tier),
+seeds(dimension, code, name, low, high) as (
+    select 'dim_exchange', *, null, null from (values
+        ('NASDAQ', 'NASDAQ Stock Market'), ('NYSE', 'New York Stock Exchange'), ('NYQ', 'NYSE (Yahoo format)'),
+        ('NMS', 'NASDAQ Market Select'), ('NGM', 'NASDAQ Global Market'), ('LSE', 'London Stock Exchange'),
+        ('OTHER', 'Other / Unknown Exchange'))
+    union all select 'dim_country', *, null, null from (values
+        ('USA', 'United States'), ('GBR', 'United Kingdom'), ('CHN', 'China'), ('JPN', 'Japan'), ('DEU', 'Germany'),
+        ('FRA', 'France'), ('CAN', 'Canada'), ('AUS', 'Australia'), ('IND', 'India'), ('OTHER', 'Other / Unknown'))
+    union all select 'dim_market_cap_tier', tier, * from (values
+        ('Mega-cap', 200e9, null), ('Large-cap', 10e9, 200e9), ('Mid-cap', 2e9, 10e9), ('Small-cap', 300e6, 2e9),
+        ('Micro-cap', 0, 300e6), ('Unknown', null, null)) tiers(tier))
+from stored
+union all
+select dimension, null, code, name, low::bigint, high::bigint from seeds anti join stored using (dimension, code)
+"""
+
 LOAD_SECTORS = f"""
 with {_LINES}
 select sector_name, industry_group, false as is_new from dim_sector

@@ -40,11 +40,28 @@ def test_measures_of_unusable_prices_are_null(spark):
     ]
 
 
-def test_measures_of_huge_and_tiny_prices_fall_back_to_doubles(spark):
-    assert derived(spark, (2.0**60, 2.0**61, 2.0**60, 2.0**61), (2.0**-100, 1.0, 2.0**-100, 2.0**-99)) == [
-        (2.0**60, 100.0, 2.0**60),
-        (0.0, 100.0, 1.0),
+def exact_measures(bar: tuple) -> tuple:
+    opening, high, low, close = (Decimal(repr(value)) for value in bar)
+    with localcontext(prec=700):
+        exact = (close - opening, (close - opening) / opening * 100, high - low)
+        return tuple(float(value.quantize(Decimal("0.0001"), ROUND_HALF_UP)) for value in exact)
+
+
+def test_measures_of_huge_and_tiny_prices_are_exact_too(spark):
+    by_hand = [(2e-8, 0.00005, 1e-30, 2.000001e-8), (3e-9, 2.0**61, 2.0**60, 10.07), (1e-9, 0.0, 0.0, 0.0)]
+    assert derived(spark, *by_hand) == [
+        (0.0, 0.0001, 0.0),
+        (10.07, 335666666566.6667, 2.0**60),
+        (0.0, -100.0, 0.0),
     ]
+    chance = random.Random(6)
+
+    def price(exponent: int) -> float:
+        digits = chance.choice([2, 2.000001, 1.999999, 5, -5, round(chance.uniform(-9, 9), chance.randint(3, 16))])
+        return float(f"{digits}e{exponent + chance.choice([0, 0, 0, 1, -7, 12, 30])}")
+
+    bars = [tuple(price(exponent) for _ in range(4)) for exponent in chance.choices(range(-40, 40), k=3000)]
+    assert derived(spark, *bars) == [exact_measures(bar) for bar in bars]
 
 
 def test_measures_agree_with_decimal_arithmetic(spark):
@@ -53,14 +70,8 @@ def test_measures_agree_with_decimal_arithmetic(spark):
     def price() -> float:
         return round(chance.uniform(0.1, 1) * 10 ** chance.randint(-3, 5), chance.choice([4, 5, 5, 6, 20]))
 
-    def expected(bar: tuple) -> tuple:
-        opening, high, low, close = (Decimal(repr(value)) for value in bar)
-        with localcontext(prec=60):
-            exact = (close - opening, (close - opening) / opening * 100, high - low)
-            return tuple(float(value.quantize(Decimal("0.0001"), ROUND_HALF_UP)) for value in exact)
-
     bars = [(chance.choice([price(), 16.0, 20.0, 0.8]), price(), price(), price()) for _ in range(20_000)]
-    assert derived(spark, *bars) == [expected(bar) for bar in bars]
+    assert derived(spark, *bars) == [exact_measures(bar) for bar in bars]
 
 
 def test_wide_downloads_become_one_row_per_traded_ticker(spark):
@@ -113,6 +124,26 @@ def test_failed_replies_are_reported_and_the_rest_staged(spark, tmp_path):
     ]
 
 
+def test_only_whole_objects_are_replies_and_a_mistyped_field_spoils_only_itself(spark):
+    staged = {
+        ' {"longName":"X","marketCap":{"a":1,"a":2},"fullTimeEmployees":7} ': ("X", None, 7.0),
+        '{"marketCap":"5","fullTimeEmployees":[1,{}],"longName":"X"}': ("X", None, None),
+        '{"fullTimeEmployees":"NaN","marketCap":2.5e3,"bad":1}': ("", 2500.0, None),
+    }
+    broken = [
+        '{"longName":"X"}],"whole":true}',
+        '{"longName":"X"}}',
+        '{},"reply":{}',
+        '{"longName":"X"},{}',
+        '{"marketCap":NaN}',
+        '{"other":"\\x"}',
+    ]
+    feed = literal_rows(spark, PROFILE_FEED.ddl, [{"payload": payload} for payload in (*staged, *broken)])
+    replies = rows(staging.parse_profiles(feed), "company_name", "market_cap", "employees", "failure")
+    assert replies[: len(staged)] == [(*fields, None) for fields in staged.values()]
+    assert [reply[-1] for reply in replies[len(staged) :]] == ["not_a_json_object"] * len(broken)
+
+
 def test_any_text_survives_the_csv_files(spark, tmp_path):
     chance = random.Random(2)
     pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "\0", "\\N", "null", "é", "😀", chr(0xFEFF)]
@@ -148,3 +179,10 @@ def test_companies_take_defaults_and_tiers(spark):
     assert rows(cleaned, "company_name", "country", "currency", "market_cap_tier") == [
         ("AAA", "USA", "USD", tier) for tier in caps.values()
     ]
+
+
+def test_loads_class_a_capitalisation_as_it_is_stated(spark):
+    caps = {"0.5": "Micro-cap", "1e-999": "Micro-cap", "-0.0e5": "Unknown", "1e30": "Mega-cap", "1,5": "Unknown"}
+    lines = [company_line(number, "AAA", TODAY, market_cap=cap) for number, cap in enumerate(caps)]
+    cleaned = staging.clean_companies(literal_rows(spark, COMPANY_LINES.ddl, lines), tier_stated_caps=True)
+    assert rows(cleaned, "market_cap", "market_cap_tier") == [(None, tier) for tier in caps.values()]
