@@ -1,7 +1,7 @@
 """Pass-or-fail checks of a loaded warehouse. A failed check is a row of the report, never an error.
 
-Checks are conditions on counters. The counters come from a few profiles, each one narrow pass over the tables, so
-adding a check adds no scan.
+Checks are conditions on counters, which come from a few profiles of the tables, so adding a check adds no scan. The
+facts are read twice: once for their repeats, and once into counts per combination of keys for everything else.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -19,11 +19,22 @@ from closebell.operators.dimensions import build_calendar
 from closebell.operators.skew import join_codes
 from closebell.operators.staging import ROW_TARGET
 from closebell.operators.upkeep import duplicate_groups
+from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
 MIN_SPAN_DAYS = 1095
 RECENT_DAYS = 30
 
+_FACT_COUNTS = "fact counts"
+_FAULTS = {
+    "date_key_orphans": "day is null",
+    **{f"null_{measure}": f"{measure} is null" for measure in schemas.REQUIRED_MEASURES},
+    "high_below_low": "high_price < low_price",
+    "unpriced_closes": "close_price <= 0",
+    "negative_volumes": "volume < 0",
+    "unpriced_others": "open_price <= 0 or high_price <= 0 or low_price <= 0",
+}
+
 
 def _table_sizes(wh: Warehouse) -> DataFrame:
     stored_calendar = schemas.DATES.name in wh.names
@@ -33,25 +44,30 @@ def _table_sizes(wh: Warehouse) -> DataFrame:
     return names.selectExpr(*(f"count_if(name = '{name}') as {name}_rows" for name in tables))
 
 
+def _fact_counts(facts: DataFrame) -> DataFrame:
+    return (
+        facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key()))
+        .groupBy(*schemas.STOCK_KEYS)
+        .agg(
+            F.count("*").alias("count"),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            *(F.expr(f"count_if({condition}) as {name}") for name, condition in _FAULTS.items()),
+        )
+    )
+
+
 def _fact_profile(wh: Warehouse) -> DataFrame:
-    faults = {
-        "date_key_orphans": "day is null",
-        **{f"null_{measure}": f"{measure} is null" for measure in schemas.REQUIRED_MEASURES},
-        "high_below_low": "high_price < low_price",
-        "unpriced_closes": "close_price <= 0",
-        "negative_volumes": "volume < 0",
-        "unpriced_others": "open_price <= 0 or high_price <= 0 or low_price <= 0",
-    }
-    return wh.facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key())).selectExpr(
-        "count(*) as fact_rows",
-        "min(day) as first_day",
-        "max(day) as last_day",
-        *(f"count_if({condition}) as {name}" for name, condition in faults.items()),
+    return wh.table(_FACT_COUNTS).selectExpr(
+        "coalesce(sum(count), 0) as fact_rows",
+        "min(first_day) as first_day",
+        "max(last_day) as last_day",
+        *(f"coalesce(sum({name}), 0) as {name}" for name in _FAULTS),
     )
 
 
 def _lookup_profile(wh: Warehouse) -> DataFrame:
-    combinations = wh.facts.groupBy(*schemas.LOOKUP_KEYS).count()
+    combinations = wh.table(_FACT_COUNTS)
     for schema in schemas.LOOKUPS:
         known = wh.table(schema.name).selectExpr(schema.key, f"true as has_{schema.key}")
         combinations = join_codes(combinations, known, schema.key, "left")
@@ -70,7 +86,8 @@ def _stock_profile(wh: Warehouse) -> DataFrame:
         "stocks_without_exchange": "symbol is not null and exchange_key is null",
     }
     # Facts of unknown stocks end up in the one group without a symbol.
-    versions = wh.stocks.join(wh.facts.groupBy("stock_key").count(), "stock_key", "full")
+    facts = wh.table(_FACT_COUNTS).groupBy("stock_key").agg(F.sum("count").alias("count"))
+    versions = wh.stocks.join(facts, "stock_key", "full")
     symbols = versions.groupBy("symbol").agg(
         F.sum("count").alias("facts"), *(F.expr(f"count_if({test}) as {name}") for name, test in kinds.items())
     )
@@ -160,7 +177,10 @@ def strict_checks() -> list[Check]:
 
 def run_checks(wh: Warehouse, checks: Sequence[Check], as_of: date) -> DataFrame:
     """One row per check, in order: ``check_no``, ``check_name``, ``observed`` and ``passed``."""
-    profiles = [profile(wh) for profile in dict.fromkeys(check.profile for check in checks)]
+    shared = Warehouse(
+        wh.names, lambda name: materialize(_fact_counts(wh.facts)) if name == _FACT_COUNTS else wh.table(name)
+    )
+    profiles = [profile(shared) for profile in dict.fromkeys(check.profile for check in checks)]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
     counters = stacked.selectExpr(f"date'{as_of}' as as_of", *(f"max({name}) as {name}" for name in stacked.columns))
     numbered = list(enumerate(checks, start=1))
