@@ -57,6 +57,11 @@ def adjusted_total_return(spark: SparkSession, folder: str) -> DataFrame:
     return studies.adjusted_total_return(Warehouse.open(spark, folder))
 
 
+def sector_holding_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """An equal-weight holding of each sector, compounded over every three-year period, against the market."""
+    return studies.sector_holding_returns(Warehouse.open(spark, folder))
+
+
 def likely_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which a stock appears to have been split, with the ratio."""
     return studies.likely_splits(Warehouse.open(spark, folder))

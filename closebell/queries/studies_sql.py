@@ -135,3 +135,23 @@ select symbol, count(*) as bar_count,
        if(count(distinct market) > 1 and count(distinct own) > 1, corr(own, market) ** 2, null) as r_squared
 from paired group by symbol having count(*) >= 30
 """
+
+SECTOR_HOLDING_RETURNS = f"""
+with {BARS},
+ends as (
+    select symbol, date_trunc('month', full_date)::date as month_start, adj_close_price::double as close, sector_name
+    from bars where adj_close_price > 0 qualify full_date = max(full_date) over (partition by symbol, year, month)),
+growths as (
+    select b.sector_name, a.month_start, a.close / b.close as growth
+    from ends a join ends b on a.symbol = b.symbol and a.month_start = b.month_start + interval 1 month),
+sectors as (
+    select sector_name, month_start, count(*) as num_stocks, avg(growth) as monthly_growth from growths group by all),
+market as (select month_start, avg(growth) as monthly_growth from growths group by all)
+select *,
+       (select if(count(*) = 36, product(monthly_growth), null) from sectors p
+        where p.sector_name = s.sector_name and datediff('month', p.month_start, s.month_start) between 0 and 35
+       ) as growth_3y,
+       (select if(count(*) = 36, product(monthly_growth), null) from market p
+        where datediff('month', p.month_start, s.month_start) between 0 and 35) as market_growth_3y
+from sectors s where sector_name is not null
+"""

@@ -202,6 +202,51 @@ def adjusted_total_return(wh: Warehouse) -> DataFrame:
     )
 
 
+def sector_holding_returns(wh: Warehouse, years: int = 3) -> DataFrame:
+    """The monthly growth of an equal-weight holding of each sector, compounded over ``years`` beside the market's.
+
+    A stock's growth runs between the last adjusted closes of two neighbouring months, and counts for the sector that
+    it was filed under at the start. Growth over a period is null if any of its months has none.
+    """
+    month_ends = (
+        symbol_bars(wh, ADJUSTED_CLOSE, SECTOR.key)
+        .where(f"{ADJUSTED_CLOSE} > 0")
+        .groupBy("symbol", F.expr("year * 12 + month - 1 as period"))
+        .agg(F.max_by(ADJUSTED_CLOSE, "date_key").alias("close"), F.max_by(SECTOR.key, "date_key").alias(SECTOR.key))
+    )
+    month_before = "lag(struct(period, close, sector_key)) over (partition by symbol order by period)"
+    growths = (
+        month_ends.selectExpr("period", "close", f"{month_before} as before")
+        .where("before.period = period - 1")
+        .selectExpr("period", "before.sector_key", "double(close) / double(before.close) as growth")
+    )
+    months = (
+        with_sector_name(growths, wh.sectors)
+        .groupBy("sector_name", "period")
+        .agg(F.count("*").alias("num_stocks"), F.sum("growth").alias("growth"))
+    )
+
+    def compounded(growth: str, partition: str = "") -> str:
+        span = f"over ({partition} order by period range {12 * years - 1} preceding)"
+        return f"if(count({growth}) {span} = {12 * years}, exp(sum(ln({growth})) {span}), null)"
+
+    # There is one row per sector and month from here on. One row of each month carries the market's growth.
+    market = """if(row_number() over (partition by period order by sector_name) = 1,
+        sum(growth) over (partition by period) / sum(num_stocks) over (partition by period), null)"""
+    return (
+        months.selectExpr("*", "growth / num_stocks as monthly_growth", f"{market} as market_growth")
+        .selectExpr(
+            "sector_name",
+            "make_date(period div 12, period % 12 + 1, 1) as month_start",
+            "num_stocks",
+            "monthly_growth",
+            f"{compounded('monthly_growth', 'partition by sector_name')} as growth_{years}y",
+            f"{compounded('market_growth')} as market_growth_{years}y",
+        )
+        .dropna(subset="sector_name")
+    )
+
+
 def likely_splits(wh: Warehouse, min_ratio: Decimal = Decimal("1.2")) -> DataFrame:
     """The days on which a stock's close changed scale against its adjusted close: 2 marks a two-for-one split.
 
