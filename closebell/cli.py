@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell import schemas
+from closebell.functions.dates import FIRST_DAY
 from closebell.operators.upkeep import RETAIN_YEARS
-from closebell.plans import dimensions, facts, maintenance, publishing, runs, summaries
+from closebell.plans import dimensions, facts, live_tables, maintenance, onboarding, publishing, runs, summaries
 from closebell.queries.catalog import QUERIES
+from closebell.reports.lookups import price_history
 from closebell.session import build_session
 from closebell.sources import csv_files
 from closebell.sources.database import Database
@@ -46,14 +48,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _rebuild(store: Store, options: argparse.Namespace) -> None:
     """Build the warehouse from nothing, out of the two vendor feeds."""
-    quotes = _read_parquet(store, options.quotes, schemas.QUOTE_FEED)
     profiles = _read_parquet(store, options.profiles, schemas.PROFILE_FEED)
-    runs.rebuild_warehouse(store, quotes, profiles, options.as_of, options.run_id)
+    runs.rebuild_warehouse(store, _read_quotes(store, options), profiles, options.as_of, options.run_id)
 
 
 def _daily(store: Store, options: argparse.Namespace) -> None:
     """Stage fresh downloads, reload the facts and refresh the summaries."""
-    runs.daily_refresh(store, _read_parquet(store, options.quotes, schemas.QUOTE_FEED), options.as_of, options.run_id)
+    runs.daily_refresh(store, _read_quotes(store, options), options.as_of, options.run_id)
 
 
 def _load_companies(store: Store, options: argparse.Namespace) -> None:
@@ -73,6 +74,18 @@ def _load_prices(store: Store, options: argparse.Namespace) -> int | None:
         return FAILED
 
 
+def _onboard(store: Store, options: argparse.Namespace) -> None:
+    """Add the companies whose bars were skipped as unknown, and append those bars."""
+    prices = csv_files.read_prices_csv(store.spark, options.prices)
+    lines = csv_files.read_companies_csv(store.spark, options.companies)
+    onboarding.onboard_new_symbols(store, prices, lines.withColumn("snapshot_date", F.lit(options.as_of))).show()
+
+
+def _history(store: Store, options: argparse.Namespace) -> None:
+    """Show one symbol's stored bars up to the run date."""
+    price_history(Warehouse.of(store), options.symbol, options.since, options.as_of).show(options.rows)
+
+
 def _reclassify(store: Store, options: argparse.Namespace) -> None:
     """Apply dated industry changes as new stock versions."""
     dimensions.apply_industry_changes(store, _read_parquet(store, options.changes, schemas.INDUSTRY_CHANGES))
@@ -113,7 +126,7 @@ def _maintain(store: Store, options: argparse.Namespace) -> int:
 
 
 def _cluster(store: Store, options: argparse.Namespace) -> None:
-    """Lay out the facts for date-range and single-stock queries."""
+    """Lay out the facts for filters on dates, a stock, a sector, a tier or a country."""
     maintenance.cluster_facts(store)
 
 
@@ -152,9 +165,17 @@ def _query(store: Store, options: argparse.Namespace) -> None:
 def _sql(store: Store, options: argparse.Namespace) -> None:
     """Show the result of a SQL statement over the stored tables."""
     Warehouse.of(store).create_views()
+    for name, read in live_tables.VIEWS.items():
+        read(store).createOrReplaceTempView(name)
     store.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
+def _read_quotes(store: Store, options: argparse.Namespace) -> DataFrame:
+    if options.wide:
+        return store.spark.read.option("mergeSchema", True).parquet(options.quotes)
+    return _read_parquet(store, options.quotes, schemas.QUOTE_FEED)
+
+
 def _read_parquet(store: Store, path: str, schema: schemas.TableSchema) -> DataFrame:
     return store.spark.read.schema(schema.ddl).parquet(path)
 
@@ -173,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, handler in (("rebuild", _rebuild), ("daily", _daily)):
         add = command(name, handler)
         add("--quotes", required=True, help="Parquet files of quote downloads")
-        add("--run-id", help="a run with the same id resumes the earlier one (default: the run date)")
+        add("--wide", action="store_true", help="the downloads have a column of quotes for each ticker")
+        add("--run-id", help="a run with the same id resumes the earlier one (default: from the date and the feeds)")
         if handler is _rebuild:
             add("--profiles", required=True, help="Parquet files of profile replies")
 
@@ -184,6 +206,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--mode", choices=("reload", "all-or-nothing", "merge", "append"), default="reload")
     add("--splittable", action="store_true", help="no cell holds a line break, so large files can be read in parts")
 
+    add = command("onboard", _onboard)
+    add("--prices", required=True, help="price CSV files")
+    add("--companies", required=True, help="company CSV files")
+
+    add = command("history", _history)
+    add("symbol")
+    add("--since", type=date.fromisoformat, default=FIRST_DAY)
+    add("--rows", type=int, default=50, help="how many rows to show")
+
     command("reclassify", _reclassify)("changes", help="Parquet files of change requests")
     command("rekey", _rekey)
 

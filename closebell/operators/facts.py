@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import cells, dates
-from closebell.operators.keys import assign_surrogate_keys
+from closebell.operators.keys import assign_surrogate_keys, content_digest
 from closebell.operators.skew import join_lookup, last_per, spread_if_small
 from closebell.operators.versions import current_versions
 from closebell.schemas import FACTS, MEASURE_CELLS, MEASURES, REQUIRED_MEASURES, STAGED_PRICES, STOCK_DAY, STOCK_KEYS
@@ -93,6 +93,23 @@ def rejected_bars(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select("line_id", "cells.*", "reason")
 
 
+def quarantined_bars(checked: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The :func:`rejected_bars` with a ``delivery_id`` that depends only on the checked lines of their ``delivery``."""
+    identity = content_digest(delivery.select("line_id", "symbol", "date_key", *MEASURES))
+    return rejected_bars(checked).withColumn("delivery_id", identity.scalar())
+
+
+def unknown_symbols(bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The symbols of typed lines on calendar days that have no current version, and how much each loses for it."""
+    dated = bars.dropna(subset=["symbol", "date_key"]).withColumn("day", dates.date_of_key())
+    losses = dated.groupBy("symbol").agg(
+        F.count("*").alias("skipped_lines"), F.min("day").alias("first_date"), F.max("day").alias("last_date")
+    )
+    known = stocks.groupBy("symbol").agg(F.bool_or("is_current").alias("is_current"))
+    unknown = losses.join(known, "symbol", "left").where("is_current is not true")
+    return unknown.selectExpr(*losses.columns, "is_current is not null as has_versions")
+
+
 def build_facts(bars: DataFrame, now: datetime, key_offset: int = 0) -> DataFrame:
     """Accepted bars as fact rows, repeats included. ``price_key`` is the ``line_id``, which is kept, plus an offset."""
     return _as_facts(bars.withColumn("price_key", F.col("line_id") + key_offset), now)

@@ -1,4 +1,4 @@
-"""Surrogate keys for rows that join a table."""
+"""Surrogate keys for rows that join a table, and the identity of a whole delivery."""
 
 from collections.abc import Sequence
 
@@ -24,3 +24,9 @@ def assign_surrogate_keys(
     lane = F.pmod(F.xxhash64(*natural_key), F.lit(KEY_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*natural_key, *order)).cast("bigint")
     return rows.withColumn(key, (turn - 1) * KEY_LANES + lane + 1).withColumn(key, F.col(key) + above)
+
+
+def content_digest(rows: DataFrame) -> DataFrame:
+    """One row with a ``digest`` that tells these rows from others, whatever their order or files."""
+    total = "sum(cast(xxhash64(*) as decimal(20,0)))"
+    return rows.selectExpr(f"lower(hex(xxhash64(count(*), {total}))) as digest")

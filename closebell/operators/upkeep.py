@@ -1,4 +1,4 @@
-"""What maintenance does to the fact table: retention, removal of duplicates and physical layout."""
+"""What maintenance does to the fact table: retention and removal of duplicates."""
 
 from datetime import date
 
@@ -6,16 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import dates
+from closebell.operators.layout import PARTITION
 from closebell.operators.skew import join_lookup
 from closebell.schemas import STOCK_DAY
 
 RETAIN_YEARS = 5
 # Every so many loads, the load also applies retention.
 CLEANUP_EVERY = 4
-# The fact table's partition column. It is not one of the table's declared columns.
-PARTITION = "year"
-
-_STORED_ORDER = (PARTITION, *STOCK_DAY, "price_key")
 
 
 def facts_between(facts: DataFrame, first: date = dates.FIRST_DAY, last: date = dates.LAST_DAY) -> DataFrame:
@@ -25,13 +22,12 @@ def facts_between(facts: DataFrame, first: date = dates.FIRST_DAY, last: date =
     return facts.where(dates.on_calendar(first, last))
 
 
-def not_before(stored: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
-    """The stored rows that are no older, by the column ``day``, than the oldest arrival.
+def on_days_of(stored: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
+    """The stored rows whose calendar ``day`` is that of an arrival, since only these can match one.
 
-    Only these can match an arrival. When just recent days arrive, the scan skips older files by their statistics.
+    The calendar bounds the list of days. It reaches the scan, so one late bar opens its own day and not all since.
     """
-    (oldest,) = arrivals.agg(F.min(day)).first()
-    return stored.where(F.col(day) >= F.lit(oldest))
+    return stored.where(F.col(day).isin([value for (value,) in arrivals.select(day).distinct().collect()]))
 
 
 def retention_cutoff(as_of: date, years: int = RETAIN_YEARS) -> date:
@@ -74,22 +70,3 @@ def remove_duplicates(facts: DataFrame, groups: DataFrame | None = None) -> Data
     """Keep only the first-loaded fact of each stock and date."""
     marked = mark_duplicates(facts, duplicate_groups(facts) if groups is None else groups)
     return marked.where("not is_duplicate").drop("is_duplicate")
-
-
-def clustered(facts: DataFrame, slices: int | None = None) -> DataFrame:
-    """Arrange facts for writing: by year, and within a year into sorted ranges of stocks.
-
-    A date filter then prunes partitions, and a stock filter skips files by their key ranges. ``price_key`` comes
-    last in the order so that a stock-day of any size can be divided between files.
-    """
-    ranges = _with_partition(facts).repartitionByRange(*([slices] if slices else []), *_STORED_ORDER)
-    return ranges.sortWithinPartitions(*_STORED_ORDER)
-
-
-def sorted_in_partitions(facts: DataFrame) -> DataFrame:
-    """Put the facts of each task in the stored order, without a shuffle. For facts read from clustered files."""
-    return _with_partition(facts).sortWithinPartitions(*_STORED_ORDER)
-
-
-def _with_partition(facts: DataFrame) -> DataFrame:
-    return facts.withColumn(PARTITION, F.expr(dates.YEAR))

@@ -1,7 +1,7 @@
 """Jobs that put bars into the fact table: a full reload, a merge, and re-keying."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from closebell.functions import dates
 from closebell.operators import facts, upkeep
 from closebell.operators.keys import highest_key
+from closebell.operators.layout import PARTITION, FactLayout
 from closebell.operators.staging import ROW_TARGET
 from closebell.plans.concurrency import run_together
-from closebell.schemas import FACTS, QUARANTINE, RUN_LOG, STOCKS
+from closebell.schemas import FACTS, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
@@ -22,7 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a reload did. Skipped lines have an unknown date or symbol; violating ones break a column's constraint."""
+    """What a reload did. Skipped lines have an unknown date or symbol; violating ones break a column's constraint.
+
+    ``rows_stored`` counts the table before a clean-up took ``rows_expired`` from it. The unknown symbols are stored by
+    name in the table ``unknown_symbols``.
+    """
 
     status: str
     rows_read: int
@@ -34,6 +39,7 @@ class LoadReport:
     rows_stored: int
     target_met: bool
     cleanup_ran: bool
+    rows_expired: int = 0
 
 
 def reload_facts(
@@ -48,7 +54,7 @@ def reload_facts(
 
     The table is always written compact and clustered. A run whose number is a multiple of ``cleanup_every`` also
     applies retention. With ``all_or_nothing``, a single violating line fails the load: facts and log stay as they
-    were, and only the quarantine is stored, to show what to fix. ``marks`` are committed with a successful load.
+    were, and its rejects join the quarantine, to show what to fix. ``marks`` are committed with a successful load.
     """
     now = dates.now()
     checked, (runs, last_id) = run_together(
@@ -56,14 +62,17 @@ def reload_facts(
         lambda: materialize(facts.check_bars(lines, store.read(STOCKS.name))),
         store.read(RUN_LOG).selectExpr("count(*)", "coalesce(max(id), 0)").first,
     )
-    counts, quarantine = run_together(
-        store.spark, facts.load_counts(checked).first, lambda: write_quarantine(store, checked)
+    counts, quarantine, unknown = run_together(
+        store.spark,
+        facts.load_counts(checked).first,
+        lambda: store.write(QUARANTINE.name, facts.quarantined_bars(checked, checked)),
+        lambda: store.write(UNKNOWN_SYMBOLS.name, facts.unknown_symbols(checked, store.read(STOCKS.name))),
     )
     failed = all_or_nothing and counts.rows_violating > 0
     inserted = 0 if failed else counts.rows_read - counts.rows_skipped - counts.rows_violating
     cleanup = not failed and cleanup_every is not None and (runs + 1) % cleanup_every == 0
     if failed:
-        store.commit(quarantine)
+        store.commit(_with_new_rejects(store, store.read(quarantine)), unknown)
     else:
         loaded = facts.build_facts(facts.accepted_bars(checked), now)
         written = run_together(
@@ -71,9 +80,10 @@ def reload_facts(
             lambda: write_facts(store, upkeep.retained_facts(loaded, as_of) if cleanup else loaded),
             lambda: log_run(store, last_id + 1, now, inserted, cleanup),
         )
-        store.commit(*written, quarantine, marks=marks)
+        store.commit(*written, quarantine, unknown, marks=marks)
 
-    stored = store.read(FACTS.name).count()
+    remaining = store.read(FACTS.name).count()
+    stored = inserted if cleanup else remaining
     report = LoadReport(
         status="failed" if failed else "loaded",
         **counts.asDict(),
@@ -81,6 +91,7 @@ def reload_facts(
         rows_stored=stored,
         target_met=stored >= ROW_TARGET,
         cleanup_ran=cleanup,
+        rows_expired=stored - remaining,
     )
     log.log(logging.ERROR if failed else logging.INFO, "fact load: %s; rejects are in %s", report, QUARANTINE.name)
     return report
@@ -96,16 +107,16 @@ def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
     latest = materialize(facts.latest_bars(facts.accepted_bars(checked)))
     table = store.table(FACTS)
     touched, untouched = store.split(
-        table, lambda stored: facts.facts_of(upkeep.not_before(stored, latest, "date_key"), latest)
+        table, lambda stored: facts.facts_of(upkeep.on_days_of(stored, latest, "date_key"), latest)
     )
     last_key = highest_key(store.read(table), "price_key")
     overwritten, inserted, quarantine = run_together(
         store.spark,
-        lambda: rewrite_facts(store, facts.overwrite_facts(store.read(touched), latest, now)),
+        lambda: rewrite_facts(store, touched, lambda stored: facts.overwrite_facts(stored, latest, now)),
         lambda: write_facts(store, facts.missing_facts(store.read(touched), latest, last_key, now)),
-        lambda: write_quarantine(store, checked),
+        lambda: extend_quarantine(store, checked),
     )
-    store.commit(untouched.plus(overwritten).plus(inserted), quarantine)
+    store.commit(untouched.plus(overwritten, inserted), quarantine)
     log.info("merged bars into the facts, rewriting %d files", len(touched.paths))
     return (
         FACTS.conform(store.read(overwritten), "action")
@@ -127,7 +138,7 @@ def rekey_facts(store: Store) -> DataFrame:
         return rows.dropna(subset="old_stock_key")
 
     touched, untouched = store.split(store.table(FACTS.name), lambda stored: moved(facts.rekey(stored, targets, now)))
-    written = rewrite_facts(store, facts.rekey(store.read(touched), targets, now))
+    written = rewrite_facts(store, touched, lambda stored: facts.rekey(stored, targets, now))
     store.commit(untouched.plus(written))
     log.info("re-keyed facts, rewriting %d files", len(touched.paths))
     return moved(store.read(written))
@@ -147,22 +158,34 @@ def facts_to_append(checked: DataFrame, last_key: int) -> tuple[DataFrame, int]:
 
 def write_facts(store: Store, rows: DataFrame, slices: int | None = None) -> Table:
     """Write facts in the clustered layout, for the caller to commit."""
-    return store.write(FACTS.name, upkeep.clustered(rows, slices), partition_by=[upkeep.PARTITION])
+    layout = FactLayout.fitted_to(rows)
+    return store.write(FACTS.name, layout.clustered(rows, slices), [PARTITION], layout.group_rows)
 
 
-def rewrite_facts(store: Store, rows: DataFrame) -> Table:
-    """Write what a change makes of some stored files. Their layout carries over, so nothing is shuffled."""
-    if upkeep.PARTITION in rows.columns:
-        return store.write(FACTS.name, upkeep.sorted_in_partitions(rows), partition_by=[upkeep.PARTITION])
-    return store.write(FACTS.name, rows)
+def rewrite_facts(store: Store, files: Table, change: Callable[[DataFrame], DataFrame]) -> Table:
+    """Write what a change makes of some stored files. Their layout carries over, so nothing is shuffled for it."""
+    stored = store.read(files)
+    if PARTITION not in stored.columns:
+        return store.write(FACTS.name, change(stored))
+    layout = FactLayout.fitted_to(stored)
+    return store.write(FACTS.name, layout.sorted(change(stored)), [PARTITION], layout.group_rows)
 
 
-def write_quarantine(store: Store, checked: DataFrame) -> Table:
-    """Write the rejected ones among checked lines, for the caller to commit."""
-    return store.write(QUARANTINE.name, facts.rejected_bars(checked))
+def extend_quarantine(store: Store, checked: DataFrame, delivery: DataFrame | None = None) -> Table:
+    """The quarantine with the rejected ones among checked lines added, for the caller to commit.
+
+    If they are only part of a ``delivery``, pass all its checked lines too. A delivery that comes again adds nothing.
+    """
+    return _with_new_rejects(store, facts.quarantined_bars(checked, checked if delivery is None else delivery))
 
 
 def log_run(store: Store, run_id: int, run_at: datetime, rows_inserted: int, cleanup_ran: bool) -> Table:
     """Write one more entry of the load log, for the caller to commit."""
     entry = {"id": run_id, "run_at": run_at, "rows_inserted": rows_inserted, "cleanup_ran": cleanup_ran}
     return store.appended(store.write(RUN_LOG.name, literal_rows(store.spark, RUN_LOG.ddl, [entry])))
+
+
+def _with_new_rejects(store: Store, rejects: DataFrame) -> Table:
+    earlier = store.read(QUARANTINE)
+    same_line = [rejects[name].eqNullSafe(earlier[name]) for name in QUARANTINE.columns]
+    return store.appended(store.write(QUARANTINE.name, rejects.join(earlier, same_line, "left_anti")))

@@ -2,23 +2,26 @@
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebell import schemas
+from closebell.functions import dates
 from closebell.operators import upkeep
+from closebell.operators.layout import UNDATED
 from closebell.operators.skew import estimated_bytes
 from closebell.plans.concurrency import run_together
 from closebell.plans.facts import rewrite_facts, write_facts
+from closebell.plans.live_tables import LIVE_TABLES
 from closebell.plans.summaries import refresh_summaries
 from closebell.reports import housekeeping
+from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS, TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
@@ -29,8 +32,6 @@ log = logging.getLogger(__name__)
 CLUSTERED_FILE_BYTES = 128 << 20
 # Files of this size already cost little to open. Merging further would rewrite much more, in fewer tasks.
 COMPACTED_FILE_BYTES = 32 << 20
-# Even a small table is cut this finely, so that each year has several ranges of stocks to skip.
-MIN_CLUSTER_SLICES = 24
 STATISTICS = "table_statistics"
 SKIPPED = "skipped"
 
@@ -40,6 +41,8 @@ class Findings:
     """The state of a warehouse before maintenance. ``surplus_rows`` are the duplicates that retention would leave."""
 
     storage: list[Row]
+    superseded_files: int
+    superseded_bytes: int
     dated_rows: int
     oldest_date: date | None
     newest_date: date | None
@@ -72,13 +75,14 @@ def run_maintenance(
     """
     found, duplicates = _inspect(store, as_of, retain_years)
     if clean:
-        _delete_facts(store, duplicates, also=upkeep.is_expired(as_of, retain_years))
+        _delete_facts(store, duplicates, upkeep.retention_cutoff(as_of, retain_years))
     deletion = f"{found.rows_to_delete} expired and {found.surplus_rows} duplicate facts"
     steps = {
-        "storage": f"{found.storage[0].total_size_mb} MB, {found.storage[0].status}",
+        "storage": f"{found.storage[0].total_size_mb} MB, {found.storage[0].status}; "
+        f"another {found.superseded_bytes} bytes are in {found.superseded_files} superseded files",
         "duplicates": f"{found.duplicate_groups} stock-days are stored more than once",
         "cleaning": f"deleted {deletion}" if clean else f"dry run: would delete {deletion}",
-        "compaction": SKIPPED if skip_compaction else f"merged {compact_tables(store)} small files",
+        "compaction": SKIPPED if skip_compaction else _compaction_step(store),
     }
     rows_after, steps["statistics"], steps["summaries"] = run_together(
         store.spark,
@@ -92,43 +96,62 @@ def run_maintenance(
 
 
 def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS) -> int:
-    """Delete the facts that are at least ``years`` old and return their number. Younger years' files stay in place."""
-    preview = housekeeping.retention_preview(Warehouse.of(store), as_of, years).first()
-    log.info("retention deletes %d facts dated up to %s", preview.rows_to_delete, preview.cutoff_date)
-    if preview.rows_to_delete:
-        expired = partial(upkeep.expired_facts, as_of=as_of, years=years)
-        touched, untouched = store.split(store.table(FACTS.name), expired)
-        store.commit(untouched.plus(rewrite_facts(store, upkeep.retained_facts(store.read(touched), as_of, years))))
-    return preview.rows_to_delete
+    """Delete the facts that are at least ``years`` old and return their number.
+
+    Wholly expired years are counted from their footers and unlisted, and younger years' files stay in place.
+    """
+    cutoff = upkeep.retention_cutoff(as_of, years)
+    expired = partial(upkeep.expired_facts, as_of=as_of, years=years)
+    old_years, table = _split_at_year(store, cutoff)
+    doomed = store.read(old_years).select().union(expired(store.read(table)).select()).count()
+    log.info("retention deletes %d facts dated up to %s", doomed, cutoff)
+    if doomed:
+        touched, untouched = store.split(table, expired)
+        retained = partial(upkeep.retained_facts, as_of=as_of, years=years)
+        store.commit(untouched.plus(rewrite_facts(store, touched, retained)) if touched.paths else untouched)
+    return doomed
 
 
 def remove_duplicates(store: Store) -> None:
     """Delete all but the first-loaded fact of each stock and date."""
-    _delete_facts(store, materialize(upkeep.duplicate_groups(store.read(FACTS.name))), also=F.lit(False))
+    _delete_facts(store, materialize(upkeep.duplicate_groups(store.read(FACTS.name))), cutoff=date.min)
 
 
-def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
-    """Rewrite all facts so that queries for some dates or one stock read little of them, and refresh statistics."""
+def lay_out_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
+    """Rewrite all facts so that a filter on dates, a stock, a sector, a tier or a country reads little of them."""
     facts = store.read(FACTS.name)
-    slices = max(MIN_CLUSTER_SLICES, math.ceil(estimated_bytes(facts) / target_bytes))
+    slices = max(store.spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(facts) / target_bytes))
     store.commit(write_facts(store, facts, slices))
+
+
+def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
+    """Apply :func:`lay_out_facts` and refresh the table's statistics."""
+    lay_out_facts(store, target_bytes)
     refresh_statistics(store, [FACTS])
 
 
 def compact_tables(store: Store, names: Iterable[str] | None = None, target_bytes: int = COMPACTED_FILE_BYTES) -> int:
-    """Merge small files without changing a row, and return how many were merged.
+    """Merge small files, partition by partition and without changing a row, and return how many were merged.
 
-    Without ``names``, this covers every table except the feeds and landed lines, which belong to their producers.
+    Without ``names``, this covers all tables but the inputs, which belong to their producers, and the summaries,
+    which every refresh lays out anew.
     """
     if names is None:
-        names = Warehouse.of(store).names - {schema.name for schema in schemas.INPUTS}
-    tables = [store.table(name) for name in names]
-    outcomes = run_together(store.spark, *(partial(_compacted, store, table, target_bytes) for table in tables))
-    if changed := [table for table, merged in outcomes if merged]:
-        store.commit(*changed)
+        names = Warehouse.of(store).names - {*SUMMARIES, *(schema.name for schema in schemas.INPUTS)}
+    parts = [part for name in names for part in store.partitions(store.table(name)).items()]
+    outcomes = run_together(store.spark, *(partial(_compacted, store, *part, target_bytes) for part in parts))
+    changed = [replace(store.table(name), paths=()) for name in {part.name for part, merged in outcomes if merged}]
+    if changed:
+        store.commit(*(table.plus(*(part for part, _ in outcomes if part.name == table.name)) for table in changed))
     return sum(merged for _, merged in outcomes)
 
 
+def fold_deltas(store: Store) -> None:
+    """Fold what the streams have appended into their tables' bases, so that readers have nothing left to combine."""
+    if tables := list(chain(*run_together(store.spark, *(partial(live.fold, store) for live in LIVE_TABLES)))):
+        store.commit(*tables)
+
+
 def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STAR) -> None:
     """Replace the stored column statistics of ``tables``."""
     statistics = housekeeping.table_statistics(Warehouse.of(store), tables)
@@ -141,9 +164,10 @@ def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STA
 def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, DataFrame]:
     """The findings, and the groups of duplicates behind them for a deletion to reuse."""
     wh = Warehouse.of(store)
-    storage, coverage, preview, groups = run_together(
+    storage, superseded, coverage, preview, groups = run_together(
         store.spark,
         lambda: housekeeping.storage_report(store).collect(),
+        lambda: housekeeping.superseded_storage(store).first(),
         lambda: housekeeping.fact_coverage(wh).first(),
         lambda: housekeeping.retention_preview(wh, as_of, retain_years).first(),
         lambda: materialize(upkeep.duplicate_groups(wh.facts)),
@@ -152,7 +176,12 @@ def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, Da
         log.info("%s: %d rows, %d bytes", table.table_name, table.row_count, table.size_bytes)
     retained = ~upkeep.is_expired(as_of, retain_years)
     group_count, surplus = groups.agg(F.count("*"), F.sum(F.when(retained, F.col("cnt") - 1))).first()
-    return Findings(storage, *coverage, group_count, preview.rows_to_delete, surplus or 0), groups
+    return Findings(storage, *superseded, *coverage, group_count, preview.rows_to_delete, surplus or 0), groups
+
+
+def _compaction_step(store: Store) -> str:
+    fold_deltas(store)
+    return f"merged {compact_tables(store)} small files"
 
 
 def _statistics_step(store: Store) -> str:
@@ -165,34 +194,47 @@ def _summaries_step(store: Store) -> str:
     return f"failed: {', '.join(failed)}" if failed else "refreshed"
 
 
-def _delete_facts(store: Store, groups: DataFrame, also: Column) -> None:
-    """Delete the later facts of the duplicate ``groups`` and ``also`` those that meet a condition, in one rewrite."""
-    doomed = F.col("is_duplicate") | also
-    touched, untouched = store.split(
-        store.table(FACTS.name), lambda facts: upkeep.mark_duplicates(facts, groups).where(doomed)
-    )
+def _split_at_year(store: Store, cutoff: date) -> tuple[Table, Table]:
+    """The partitions of the facts whose whole year ends by ``cutoff``, and the rest. No file is listed for this."""
+    table = store.table(FACTS.name)
+    old = rest = replace(table, paths=())
+    for year, part in store.partitions(table).items():
+        if year is not None and int(year) != UNDATED and date(int(year), 12, 31) <= cutoff:
+            old = old.plus(part)
+        else:
+            rest = rest.plus(part)
+    return old, rest if old.paths else table
+
+
+def _delete_facts(store: Store, groups: DataFrame, cutoff: date) -> None:
+    """Delete the later facts of the duplicate ``groups`` and all dated up to ``cutoff``, in one rewrite."""
+
+    def marked(facts: DataFrame) -> DataFrame:
+        return upkeep.mark_duplicates(facts, groups)
+
+    doomed = F.col("is_duplicate") | dates.on_calendar(last=cutoff)
+    old_years, table = _split_at_year(store, cutoff)
+    touched, table = store.split(table, lambda facts: marked(facts).where(doomed))
     if touched.paths:
-        survivors = upkeep.mark_duplicates(store.read(touched), groups).where(~doomed).drop("is_duplicate")
-        store.commit(untouched.plus(rewrite_facts(store, survivors)))
+        survivors = rewrite_facts(store, touched, lambda facts: marked(facts).where(~doomed).drop("is_duplicate"))
+        table = table.plus(survivors)
+    if touched.paths or old_years.paths:
+        store.commit(table)
 
 
-def _compacted(store: Store, table: Table, target_bytes: int) -> tuple[Table, int]:
-    """The table with its small files merged within each partition, and the number of files that this replaces."""
-    if len(store.read(table).inputFiles()) < 2:
+def _compacted(store: Store, partition: str | None, table: Table, target_bytes: int) -> tuple[Table, int]:
+    """One partition of a table with its small files merged, and the number of files that this replaces.
+
+    The small files of a year of facts are laid out anew together, so compaction keeps what filters can skip.
+    """
+    small = store.files(table).where(F.col("length") < target_bytes).select("length", "path").collect()
+    groups = _pack(small, target_bytes)
+    if not groups:
         return table, 0
-    partitions = defaultdict(list)
-    for path, length in store.files(table).collect():
-        folder = path.split("/")[-2]
-        partitions[folder if folder.startswith(f"{upkeep.PARTITION}=") else None].append((length, path))
-    loose = _pack(partitions.pop(None, ()), target_bytes)
-    partitioned = [paths for files in partitions.values() for paths in _pack(files, target_bytes)]
-
-    replaced, result = store.split_files(table, chain(*loose, *partitioned))
-    if loose:
-        result = result.plus(store.write(table.name, store.read_grouped(table, loose)))
-    if partitioned:
-        result = result.plus(rewrite_facts(store, store.read_grouped(table, partitioned)))
-    return result, len(replaced.paths)
+    replaced, rest = store.split_files(table, chain(*groups))
+    if partition is None:
+        return rest.plus(store.write(table.name, store.read_grouped(table, groups))), len(replaced.paths)
+    return rest.plus(write_facts(store, store.read(replaced), len(groups))), len(replaced.paths)
 
 
 def _pack(files: Iterable[tuple[int, str]], capacity: int) -> list[list[str]]:

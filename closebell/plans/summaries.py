@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from closebell.operators import facts
+from closebell.operators.layout import rows_per_group
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import facts_to_append, last_price_key, write_facts, write_quarantine
+from closebell.plans.facts import extend_quarantine, facts_to_append, last_price_key, write_facts
 from closebell.reports import monthly_bars, sketches
-from closebell.reports.summaries import SUMMARIES
+from closebell.reports.summaries import STORED_ORDERS, SUMMARIES
 from closebell.schemas import FACTS, STOCKS
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
@@ -45,7 +46,7 @@ def refresh_summaries(
 
     def attempt(name: str) -> tuple[Table | None, SummaryStatus]:
         try:
-            table = store.write(name, summaries[name](wh))
+            table = _write_summary(store, name, summaries[name](wh))
             return table, SummaryStatus(name, True, store.read(table).count())
         except Exception as error:
             log.exception("summary %s could not be refreshed", name)
@@ -60,6 +61,12 @@ def refresh_summaries(
     return statuses
 
 
+def refresh_all_summaries(store: Store) -> None:
+    """Like :func:`refresh_summaries`, but raises an error if any summary failed, once the others are stored."""
+    if failed := [status for status in refresh_summaries(store) if not status.populated]:
+        raise RuntimeError(f"summaries failed; run again to retry them: {failed}")
+
+
 def refresh_symbol_sketches(store: Store) -> DataFrame:
     """Store, and return, one sketch of the traded symbols per sector and month."""
     store.commit(store.write(SYMBOL_SKETCHES, sketches.monthly_symbol_sketches(Warehouse.of(store))))
@@ -88,13 +95,20 @@ def append_bars(store: Store, lines: DataFrame) -> DataFrame:
         return untouched, _write_monthly_bars(store, monthly_bars.merge(store.read(touched), arrivals))
 
     new_facts, quarantine, (untouched, rewritten) = run_together(
-        store.spark, lambda: write_facts(store, added), lambda: write_quarantine(store, checked), fold_in
+        store.spark, lambda: write_facts(store, added), lambda: extend_quarantine(store, checked), fold_in
     )
     grown = stored.plus(new_facts)
     store.commit(grown, quarantine, untouched.plus(rewritten), marks={MONTHLY_BARS: _fingerprint(grown)})
     return store.read(rewritten).where("new_bars > 0")
 
 
+def _write_summary(store: Store, name: str, rows: DataFrame) -> Table:
+    if name not in STORED_ORDERS:
+        return store.write(name, rows)
+    rows = materialize(rows)
+    return store.write(name, rows.orderBy(*STORED_ORDERS[name]), group_rows=rows_per_group(rows.count()))
+
+
 def _current_monthly_bars(store: Store, stored_facts: Table) -> Table:
     if store.mark(MONTHLY_BARS) == _fingerprint(stored_facts):
         return store.table(MONTHLY_BARS)

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell import schemas
 from closebell.operators import facts, staging
 from closebell.plans import facts as fact_jobs
-from closebell.plans import runs, summaries
+from closebell.plans import live_tables, onboarding, runs, summaries
 from closebell.plans import staging as staging_jobs
 from closebell.queries import DEFAULT_AS_OF
 from closebell.reports.housekeeping import company_overview
 from closebell.reports.summaries import SECTOR_DAILY
-from closebell.schemas import FACTS, PRICE_LINES, TableSchema
+from closebell.schemas import FACTS, PRICE_LINES
 from closebell.sources import scratch
 from closebell.sources.literals import literal_rows
 from closebell.sources.store import Store, Table
@@ -30,6 +30,13 @@ def stage_prices(spark: SparkSession, folder: str, target: str | None = None) ->
     return staging_jobs.read_staged(store, schemas.STAGED_PRICES)
 
 
+def unpivot_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """One bar per traded ticker and row of the wide downloads, which have a column of quotes for each ticker."""
+    wide = spark.read.option("mergeSchema", True).parquet(f"{folder}/{schemas.WIDE_QUOTE_FEED}.parquet")
+    quotes = staging.normalize_quotes(staging.unpivot_quotes([wide]))
+    return quotes.select("download_id", "symbol", "date", *staging.QUOTE_FIELDS)
+
+
 def staging_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row that sizes up the price lines before a load."""
     return staging.staging_summary(Store(spark, folder).read(PRICE_LINES.name))
@@ -42,6 +49,18 @@ def rejected_bars(spark: SparkSession, folder: str) -> DataFrame:
     return facts.rejected_bars(checked).select("line_id", "symbol", "date", "reason")
 
 
+def unknown_symbol_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store and return the symbols whose lines a load skips for want of a current version, with what each loses."""
+    store = Store.working_copy(spark, folder, target)
+    return onboarding.report_unknown_symbols(store, store.read(PRICE_LINES.name))
+
+
+def onboard_new_symbols(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add those unknown symbols that have a company line, append their bars, and return each with its new facts."""
+    store = Store.working_copy(spark, folder, target)
+    return onboarding.onboard_new_symbols(store, store.read(PRICE_LINES.name), store.read(schemas.COMPANY_LINES.name))
+
+
 def load_facts(spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the facts by the loadable lines of the price CSV files, and return each fact with its line's id."""
     store = Store.working_copy(spark, folder, target)
@@ -54,7 +73,7 @@ def load_facts_all_or_nothing(
 ) -> DataFrame:
     """Replace the facts only if no line breaks a constraint, and return one row on the outcome."""
     store = Store.working_copy(spark, folder, target)
-    report = fact_jobs.reload_facts(store, store.read(PRICE_LINES.name), as_of, all_or_nothing=True, cleanup_every=None)
+    report = fact_jobs.reload_facts(store, store.read(PRICE_LINES.name), as_of, all_or_nothing=True)
     columns = """status string, rows_read bigint, rows_skipped bigint, rows_violating bigint, unknown_dates bigint,
         unknown_symbols bigint, rows_inserted bigint, rows_stored bigint, target_met boolean"""
     return literal_rows(spark, columns, [asdict(report)])
@@ -131,31 +150,28 @@ def stream_ingest_bars(spark: SparkSession, folder: str, target: str | None = No
 
 def stream_latest_bars(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into a table of the latest version of every bar, and return it."""
-    return _stream_into(spark, folder, target, bars.track_latest_bars, bars.LATEST_BARS)
+    return live_tables.LATEST_BARS.read(_streamed(spark, folder, target, bars.track_latest_bars))
 
 
 def stream_sector_daily(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into daily sector figures that follow corrections, and return them."""
-    figures = _stream_into(spark, folder, target, bars.track_sector_daily, bars.SECTOR_DAILY)
-    return figures.drop("return_count", "return_sum")
+    return live_tables.sector_daily(_streamed(spark, folder, target, bars.track_sector_daily))
 
 
 def stream_quality_counters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into counters of bad, missing and late values per landing day, and return them."""
-    return _stream_into(spark, folder, target, bars.count_quality, bars.QUALITY_COUNTERS)
+    return _streamed(spark, folder, target, bars.count_quality).read(bars.QUALITY_COUNTERS)
 
 
 def stream_volume_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into one alert per stock and day above 500 million shares, and return the alerts."""
-    return _stream_into(spark, folder, target, bars.raise_volume_alerts, bars.VOLUME_ALERTS)
+    return _streamed(spark, folder, target, bars.raise_volume_alerts).read(bars.VOLUME_ALERTS)
 
 
-def _stream_into(
-    spark: SparkSession, folder: str, target: str | None, job: Callable[[Store, DataFrame], None], output: TableSchema
-) -> DataFrame:
+def _streamed(spark: SparkSession, folder: str, target: str | None, job: Callable[[Store, DataFrame], None]) -> Store:
     store = Store.working_copy(spark, folder, target)
     job(store, stream_table(spark, folder, PRICE_LINES))
-    return store.read(output)
+    return store
 
 
 def _facts_with_lines(store: Store) -> DataFrame:

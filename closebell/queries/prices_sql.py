@@ -50,6 +50,13 @@ select quote.ticker as symbol, quote_date as date,
 from (select quote_date, unnest(quotes) as quote from quote_feed) where not isnan(quote.close)
 """
 
+UNPIVOT_QUOTES = f"""
+select download_id, upper(ticker) as symbol, quote_date as date,
+       {", ".join(f"nullif(quote.{name}, 'nan') as {name}" for name in list(_CELLS)[:6])}
+from (unpivot wide_quote_feed on columns(* exclude (download_id, quote_date, fetched_at)) into name ticker value quote)
+where not isnan(quote.close)
+"""
+
 
 def _checked(lines: str) -> str:
     """The text ``lines`` typed and keyed in ``checked``, with a ``reason`` if rejected, and the ``accepted`` ones."""
@@ -97,6 +104,30 @@ with {_LINES}
 select line_id, raw_symbol as symbol, raw_date as date, reason from checked where reason is not null
 """
 
+UNKNOWN_SYMBOL_REPORT = f"""
+with {_LINES}
+select symbol, count(*) as skipped_lines, min(full_date) as first_date, max(full_date) as last_date,
+       symbol in (select symbol from dim_stock) as has_versions
+from checked where reason = 'unknown_symbol' and symbol is not null group by symbol
+"""
+
+ONBOARD_NEW_SYMBOLS = f"""
+with {_LINES},
+waiting as (
+    select symbol, full_date, volume,
+           open_price + high_price + low_price + close_price is not null and volume is not null
+           and not overflows as fits
+    from checked where reason = 'unknown_symbol'),
+companies as (
+    select {text("m.symbol")} as symbol, {text("m.company_name")} as name, {text("m.sector")} as sector_name
+    from company_metadata m
+    qualify row_number() over (partition by {text("m.symbol")} order by snapshot_date desc, row_id) = 1)
+select symbol, coalesce(name, symbol) as company_name, sector_name, count(*) filter (fits) as fact_rows,
+       min(full_date) filter (fits) as first_date, max(full_date) filter (fits) as last_date,
+       (sum(volume) filter (fits))::decimal(28,0) as total_volume, count(*) filter (not fits) as rejected_lines
+from waiting join companies using (symbol) group by all
+"""
+
 STREAM_INGEST_BARS = f"""
 with {_LINES}
 select line_id, date_key, {_KEYS}, {_MEASURES} from accepted
@@ -168,7 +199,7 @@ current_rows as (
     select {text("p.symbol")} as symbol, coalesce({text(reply_text("longName"))}, {text("p.symbol")}) as company_name,
            {text(reply_text("sector"))} as sector_name,
            coalesce({text(reply_text("exchange"))}, 'OTHER') as exchange_code,
-           {tier(f"trunc({reply_number('marketCap')})")} as market_cap_tier
+           {tier(reply_number("marketCap"))} as market_cap_tier
     from replies p where {text("p.symbol")} is not null
     qualify row_number() over (partition by {text("p.symbol")} order by fetch_id) = 1),
 {_checked(_STAGED_LINES)}

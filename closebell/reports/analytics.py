@@ -11,7 +11,19 @@ from closebell.operators.ordering import with_moving_means
 from closebell.operators.skew import fits_broadcast
 from closebell.reports import measures as m
 from closebell.reports.measures import BILLIONS, CLOSE, HIGH, LOW, MILLIONS, RETURN, SPREAD, VOLUME, Measures
-from closebell.reports.star import COUNTRY, EXCHANGE, SECTOR, STOCK, TIER, dated_facts, labelled, labelled_facts, star
+from closebell.reports.star import (
+    COUNTRY,
+    EXCHANGE,
+    SECTOR,
+    STOCK,
+    TIER,
+    dated_facts,
+    facts_of_member,
+    labelled,
+    labelled_facts,
+    star,
+)
+from closebell.schemas import SECTORS
 from closebell.sources.warehouse import Warehouse
 
 # What a subtotal row shows in the columns that it totals over.
@@ -197,7 +209,7 @@ def moving_averages(
 
     Frames count facts rather than days and start at ``from_year``, so the first ones are shorter.
     """
-    in_sector = labelled_facts(wh, dated_facts(wh, from_year), SECTOR).where(F.col("sector_name") == sector)
+    in_sector = facts_of_member(wh, dated_facts(wh, from_year), SECTORS, sector)
     facts = labelled_facts(wh, in_sector, STOCK.only("symbol"))
     facts = facts.select("price_key", "full_date", "symbol", CLOSE, VOLUME)
     if symbols is not None:

@@ -19,10 +19,12 @@ from closebell.reports.star import (
     TIER,
     Dimension,
     dated_facts,
+    facts_of_member,
     labelled,
     star,
     with_date_parts,
 )
+from closebell.schemas import SECTORS
 from closebell.sources.warehouse import Warehouse
 
 # The years that the dashboard shows when a request names none that can be read.
@@ -35,18 +37,31 @@ type Year = int | str | None
 
 
 def kpis(wh: Warehouse, as_of: date) -> DataFrame:
-    """One row of headline figures: size, years covered, mean return and close, and the best stock."""
-    market = Measures(avg_daily_return=m.mean(RETURN, 4), avg_close_price=m.mean(CLOSE, 2))
+    """One row of headline figures from one scan: size, years covered, mean return and close, and the best stock."""
+    means = {"avg_daily_return": m.mean(RETURN, 4), "avg_close_price": m.mean(CLOSE, 2)}
+    returns = {"first": m.earliest(CLOSE), "total_return": m.price_return()}
+    market = Measures(total_rows=m.rows(), **means)
+    year = F.when(dates.on_calendar(), F.expr(dates.YEAR)).alias("first_year")
+    stocks = (
+        Measures(total_rows=m.rows(), **means, **returns)
+        .partial(wh.facts, "stock_key", year)
+        .withColumns({part: F.expr(f"if(first_year is null, null, {part})") for part in Measures(**means).parts})
+        .groupBy("stock_key")
+        .agg(
+            *Measures(**returns).final,
+            F.min("first_year").alias("first_year"),
+            *(F.sum(part).alias(part) for part in market.parts),
+        )
+    )
+    rank = "struct(total_return is not null, -total_return, symbol, stock_key, total_return)"
     return (
-        market.partial(dated_facts(wh), "year")
-        .agg(*market.final, F.expr(f"coalesce(min(year), {DEFAULT_YEARS[0]}) as date_start_year"))
-        .withColumns(
-            {
-                "total_rows": Measures(total_rows=m.rows()).by(wh.facts).scalar(),
-                "total_symbols": wh.current_stocks.agg(F.count_distinct("symbol")).scalar(),
-                "best": top_stocks(wh, 1).select(F.struct("symbol", "total_return")).scalar(),
-            }
+        stocks.join(STOCK.only("symbol").rows(wh), "stock_key", "left")
+        .agg(
+            *market.final,
+            F.expr(f"coalesce(min(first_year), {DEFAULT_YEARS[0]}) as date_start_year"),
+            F.expr(f"min({rank}) filter (where symbol is not null and first is not null) as best"),
         )
+        .withColumn("total_symbols", wh.current_stocks.agg(F.count_distinct("symbol")).scalar())
         .selectExpr(
             "total_rows",
             "total_symbols",
@@ -64,7 +79,7 @@ def kpis(wh: Warehouse, as_of: date) -> DataFrame:
 def price_trend(wh: Warehouse, as_of: date, years: int = 3) -> DataFrame:
     """The market's mean close per month, over the facts less than ``years`` old."""
     first = dates.years_before(as_of, years) + date.resolution
-    return _monthly_close(wh, with_date_parts(facts_between(wh.facts, first)))
+    return _monthly_close(with_date_parts(facts_between(wh.facts, first)))
 
 
 def price_trend_filtered(
@@ -78,7 +93,8 @@ def price_trend_filtered(
         years = int(start), int(end)
     except (TypeError, ValueError):
         years = DEFAULT_YEARS
-    return _monthly_close(wh, dated_facts(wh, *years), sector)
+    facts = dated_facts(wh, *years)
+    return _monthly_close(facts_of_member(wh, facts, SECTORS, sector) if sector else facts)
 
 
 def top_stocks(wh: Warehouse, k: int = 10) -> DataFrame:
@@ -164,13 +180,8 @@ def insight_year_trend(wh: Warehouse, start: Year = None, end: Year = None, sect
     return trend.orderBy("year", "sector")
 
 
-def _monthly_close(wh: Warehouse, facts: DataFrame, sector: str | None = None) -> DataFrame:
-    measures = Measures(avg_close=m.mean(CLOSE, 2))
-    if sector:
-        partials = star(wh, facts, measures, SECTOR, by=["year", "month"]).where(F.col("sector_name") == sector)
-    else:
-        partials = measures.partial(facts, "year", "month")
-    months = partials.groupBy("year", "month").agg(*measures.final)
+def _monthly_close(facts: DataFrame) -> DataFrame:
+    months = Measures(avg_close=m.mean(CLOSE, 2)).by(facts, "year", "month")
     return months.select(dates.month_label().alias("month"), "avg_close").orderBy("month")
 
 

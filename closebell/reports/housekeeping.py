@@ -51,6 +51,11 @@ def storage_report(
     )
 
 
+def superseded_storage(store: Store) -> DataFrame:
+    """One row: the files that deletions and rewrites left behind, and their bytes, which stay taken until removed."""
+    return store.superseded_files().selectExpr("count(*) as files", "coalesce(sum(length), 0) as size_bytes")
+
+
 def run_log_summary(wh: Warehouse, every: int = CLEANUP_EVERY) -> DataFrame:
     """One row on the load log: runs, clean-ups, the last run, and the runs left until the next clean-up."""
     # The cast leaves out a fraction's trailing zeros; date_format would go through the session's time zone.

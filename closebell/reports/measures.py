@@ -61,6 +61,11 @@ class Measures:
     def names(self) -> list[str]:
         return list(self._measures)
 
+    @property
+    def parts(self) -> list[str]:
+        """The columns that partial rows hold for these measures."""
+        return list(derive("", *self._measures.values()).parts)
+
     def partial(self, facts: DataFrame, *keys: Column | str) -> DataFrame:
         """The first step: one row of partial sums per key. Measures that need the same sum share it.
 

@@ -2,20 +2,21 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import dates
-from closebell.operators.skew import first_per, join_codes, join_lookup
-from closebell.operators.upkeep import PARTITION, facts_between
+from closebell.operators.skew import first_per, fits_broadcast, join_codes, join_lookup
+from closebell.operators.upkeep import facts_between
 from closebell.reports import measures as m
 from closebell.reports.measures import Measure, Measures
-from closebell.schemas import FACTS, LOOKUP_KEYS, STOCK_KEYS
+from closebell.schemas import FACTS, LOOKUP_KEYS, STOCK_KEYS, TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
+MAX_LISTED_KEYS = 1000
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -113,21 +114,29 @@ def by_quarter(wh: Warehouse, needed: Iterable[Measure]) -> Warehouse:
     return Warehouse(wh.names, lambda name: reduced if name == FACTS.name else wh.table(name))
 
 
-def price_history(
-    wh: Warehouse,
-    first: date = dates.FIRST_DAY,
-    last: date = dates.LAST_DAY,
-    stock_key: int | None = None,
-    sector_key: int | None = None,
-) -> DataFrame:
-    """The facts of a range of days, of one stock version or sector if given.
+def facts_of_member(wh: Warehouse, facts: DataFrame, dimension: TableSchema, name: str) -> DataFrame:
+    """The facts filed under any key that has this name, code or symbol in ``dimension``.
+
+    A name has few keys as a rule. They become a filter that reaches the scan; more than that are joined.
+    """
+    keys = wh.table(dimension.name).where(F.col(dimension.natural_key[0]) == name).select(dimension.key)
+    listed = [key for (key,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) > MAX_LISTED_KEYS:
+        return join_lookup(facts, keys, [dimension.key], "left_semi", row_id="price_key")
+    return facts.where(F.col(dimension.key).isin(listed))
+
+
+def current_facts(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """The facts of current stock versions, for reports that need no label and can't reduce them by stock first.
 
-    All filters reach the scan, so on a clustered table only the files that can match are read.
+    Where the current keys are too many to broadcast, the others that facts use may well be few, as they are after
+    every reload. Only if neither side passes the size check are the facts shuffled.
     """
-    facts = facts_between(wh.facts, first, last)
-    for key, wanted in ((STOCK.key, stock_key), (SECTOR.key, sector_key)):
-        facts = facts if wanted is None else facts.where(F.col(key) == wanted)
-    return facts.drop(PARTITION)
+    current = STOCK.only().rows(wh)
+    if fits_broadcast(current):
+        return facts.join(F.broadcast(current), STOCK.key, "left_semi")
+    others = materialize(facts.select(STOCK.key).distinct().join(current, STOCK.key, "left_anti"))
+    return facts if others.isEmpty() else join_lookup(facts, others, [STOCK.key], "left_anti", row_id="price_key")
 
 
 def symbol_bars(wh: Warehouse, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from closebell.reports.star import (
     SECTOR,
     STOCK,
     TIER,
+    current_facts,
     dated_facts,
     each_day,
     labelled_facts,
@@ -44,8 +45,12 @@ _STOCK_MEASURES = Measures(
 
 
 def sector_daily_summary(wh: Warehouse) -> DataFrame:
-    """Per day and sector: mean prices, volume, return, volatility, and how many stocks rose and fell."""
-    measures = Measures(
+    """Per day and sector: mean prices, volume, return, volatility, and how many stocks rose and fell.
+
+    A plain distinct count of symbols would shuffle about one row per fact. Instead, one scan counts each fact twice:
+    with its values towards its day, and without them towards the set of days on which its stock traded that month.
+    """
+    figures = dict(
         avg_open=m.mean(OPEN, 2),
         avg_close=m.mean(CLOSE, 2),
         avg_high=m.mean(HIGH, 2),
@@ -59,10 +64,23 @@ def sector_daily_summary(wh: Warehouse) -> DataFrame:
         best_return_pct=m.highest(RETURN),
         worst_return_pct=m.lowest(RETURN),
     )
-    facts = dated_facts(wh, weekdays=True)
-    figures = star(wh, labelled_facts(wh, facts, STOCK.only()), measures, SECTOR, by=["date_key"])
-    days = figures.groupBy("date_key", "sector_name").agg(*measures.final)
-    return with_date_parts(days.join(_symbols_per_day(wh, facts), ["date_key", "sector_name"])).select(
+    twice = current_facts(wh, dated_facts(wh, weekdays=True)).selectExpr("*", "stack(2, true, false) as for_day")
+    counted = twice.withColumns(
+        {
+            "stock_key": F.expr("if(for_day, null, stock_key)"),
+            "day_key": F.expr("if(for_day, date_key, null)"),
+            **{name: F.expr(f"if(for_day, {name}, null)") for name in (OPEN, CLOSE, HIGH, LOW, VOLUME, RETURN, SPREAD)},
+        }
+    )
+    sums = Measures(days=m.day_bits(), **figures)
+    partials = star(wh, counted, sums, SECTOR, by=["year", "month", "day_key", "stock_key"])
+    named = partials.join(STOCK.only("symbol").rows(wh), "stock_key", "left")
+    days = (
+        each_day(sums.partial(named, "sector_name", "year", "month", "day_key", "symbol"), "_day_bits")
+        .groupBy(F.expr("year * 10000 + month * 100 + day as date_key"), "sector_name")
+        .agg(F.count("symbol").alias("num_stocks"), *Measures(**figures).final)
+    )
+    return with_date_parts(days).select(
         "full_date",
         "year",
         "month",
@@ -73,7 +91,7 @@ def sector_daily_summary(wh: Warehouse) -> DataFrame:
         F.lit(False).alias("is_weekend"),
         "sector_name",
         "num_stocks",
-        *measures.names,
+        *figures,
     )
 
 
@@ -142,26 +160,18 @@ def _stock_months(rows: DataFrame, *leading: str) -> DataFrame:
     )
 
 
-def _symbols_per_day(wh: Warehouse, facts: DataFrame) -> DataFrame:
-    """The exact number of symbols per day and sector.
-
-    A plain distinct count would shuffle about one row per fact. This shuffles one per symbol and month.
-    """
-    traded = Measures(days=m.day_bits())
-    return (
-        star(wh, facts, traded, STOCK, SECTOR, by=["year", "month"])
-        .groupBy("symbol", "sector_name", "year", "month")
-        .agg(*traded.final)
-        .transform(each_day, "days")
-        .groupBy(F.expr("year * 10000 + month * 100 + day as date_key"), "sector_name")
-        .agg(F.count("*").alias("num_stocks"))
-    )
-
-
 # The names that BI tools know the stored summaries by.
 SECTOR_DAILY = "mv_sector_performance_daily"
+STOCK_MONTHLY = "mv_stock_monthly_summary"
+TIER_QUARTERLY = "mv_market_cap_tier_quarterly"
 SUMMARIES = {
     SECTOR_DAILY: sector_daily_summary,
-    "mv_stock_monthly_summary": stock_monthly_summary,
-    "mv_market_cap_tier_quarterly": tier_quarterly_summary,
+    STOCK_MONTHLY: stock_monthly_summary,
+    TIER_QUARTERLY: tier_quarterly_summary,
+}
+# Stored in these orders, a large summary lets a filter on a period, sector, symbol or tier skip most row groups.
+STORED_ORDERS = {
+    SECTOR_DAILY: ("year", "sector_name", "full_date"),
+    STOCK_MONTHLY: ("year", "sector_name", "symbol", "month"),
+    TIER_QUARTERLY: ("year", "market_cap_tier", "quarter"),
 }

@@ -74,6 +74,9 @@ QUOTE_FEED = TableSchema(
     },
 )
 
+# Downloads like the above with a struct column per ticker instead of ``quotes``, so their files declare the columns.
+WIDE_QUOTE_FEED = "wide_quote_feed"
+
 PROFILE_FEED = TableSchema(
     "profile_feed", {"fetch_id": "bigint", "symbol": "string", "fetched_at": TIMESTAMP, "payload": "string"}
 )
@@ -283,9 +286,22 @@ RUN_LOG = TableSchema(
     required=("id",),
 )
 
-# Price lines that could not become facts, with their cells as they arrived.
+# Price lines that could not become facts, with their cells as they arrived and a digest of their whole delivery.
 QUARANTINE = TableSchema(
-    "quarantined_bars", {"line_id": "bigint", **STAGED_PRICES.as_text().columns, "reason": "string"}
+    "quarantined_bars",
+    {"line_id": "bigint", **STAGED_PRICES.as_text().columns, "reason": "string", "delivery_id": "string"},
+)
+
+# The symbols whose lines the last load skipped for want of a current version.
+UNKNOWN_SYMBOLS = TableSchema(
+    "unknown_symbols",
+    {
+        "symbol": "string",
+        "skipped_lines": "bigint",
+        "first_date": "date",
+        "last_date": "date",
+        "has_versions": "boolean",
+    },
 )
 
 LOOKUPS = (SECTORS, EXCHANGES, COUNTRIES, TIERS)

@@ -22,6 +22,13 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders directly in ``folder`` that Spark's readers don't hide, in order."""
+    file_system, location = _locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(f"{folder}/{name}" for name in names if not name.startswith(("_", ".")))
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last of :func:`matches`, without fetching the others."""
     file_system, location = _locate(spark, pattern)
@@ -39,7 +46,10 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file so that readers see all of it or nothing. It must not exist yet."""
+    """Create a small file so that readers see all of it or nothing. It must not exist yet.
+
+    Of two racing writers one is refused only where a rename is atomic and won't overwrite, as on HDFS.
+    """
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)

@@ -10,6 +10,7 @@ Nothing is ever deleted here; :meth:`Store.superseded_folders` lists what an ope
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections import defaultdict
@@ -30,6 +31,7 @@ MAX_ROWS_PER_FILE = 20_000_000
 _FILE = "_file"
 # Partitioned writes share one base path, under a partition column of this name, so that one scan reads them all.
 _WRITE = "write"
+_PARTITION_VALUE = re.compile(rf"/{_WRITE}=v\w+/\w+=([^/]+)")
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,9 @@ class Table:
     paths: tuple[str, ...] = ()
     format: str = "parquet"
 
-    def plus(self, other: Table) -> Table:
-        """This table with the rows of ``other`` added."""
-        return replace(self, paths=self.paths + other.paths)
+    def plus(self, *others: Table) -> Table:
+        """This table with the rows of ``others`` added."""
+        return replace(self, paths=(*self.paths, *(path for other in others for path in other.paths)))
 
 
 class Store:
@@ -112,10 +114,18 @@ class Store:
         """An unused folder for the next contents of a table."""
         return f"{self.root}/{name}/{f'{_WRITE}=' if partitioned else ''}v{uuid.uuid4().hex}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
-        """Write ``rows`` to a new folder. Readers don't see them until the returned table is committed."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), group_rows: int | None = None
+    ) -> Table:
+        """Write ``rows`` to a new folder. Readers don't see them until the returned table is committed.
+
+        ``group_rows`` limits the rows in a row group, the unit that a filtered scan can skip.
+        """
         folder = self.new_folder(name, bool(partition_by))
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder)
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        if group_rows:
+            writer = writer.option("parquet.block.row.count.limit", group_rows)
+        writer.partitionBy(*partition_by).parquet(folder)
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes if column not in partition_by)
         return Table(name, ddl, (folder,))
 
@@ -145,15 +155,33 @@ class Store:
         return self.split_files(table, [_plain_path(row[_FILE]) for row in found])
 
     def split_files(self, table: Table, files: Iterable[str]) -> tuple[Table, Table]:
-        """Divide a table into the given files and the rest. Folders that lose no file stay listed as folders."""
+        """Divide a table into the given files and the rest.
+
+        Only the folders that lose a file are opened, so the other partitions of a write stay listed as folders.
+        """
         taken = set(files)
-        broken = {path for file in taken for path in _lineage(file)}
-        whole = tuple(path for path in table.paths if path not in broken)
-        opened = replace(table, paths=tuple(path for path in table.paths if path in broken))
-        listed = {_plain_path(uri) for uri in self._scan(opened).inputFiles()}
-        if strangers := taken - listed:
+        opened = {path for file in taken for path in _lineage(file)} - taken
+
+        def entries(path: str) -> list[str]:
+            if path not in opened:
+                return [path]
+            return [entry for child in filesystem.children(self.spark, path) for entry in entries(child)]
+
+        listed = [entry for path in table.paths for entry in entries(path)]
+        if strangers := taken.difference(listed):
             raise ValueError(f"{min(strangers)} is not a file of {table.name}")
-        return replace(table, paths=tuple(sorted(taken))), replace(table, paths=whole + tuple(sorted(listed - taken)))
+        rest = tuple(path for path in listed if path not in taken)
+        return replace(table, paths=tuple(sorted(taken))), replace(table, paths=rest)
+
+    def partitions(self, table: Table) -> dict[str | None, Table]:
+        """Divide a table by the value of its partition column, from folder names alone; ``None`` has loose files."""
+        paths = defaultdict(list)
+        for path in table.paths:
+            is_whole_write = path.rpartition("/")[2].startswith(f"{_WRITE}=")
+            for entry in filesystem.children(self.spark, path) if is_whole_write else [path]:
+                value = _PARTITION_VALUE.search(entry)
+                paths[value and value[1]].append(entry)
+        return {value: replace(table, paths=tuple(entries)) for value, entries in paths.items()}
 
     def read_grouped(self, table: Table, groups: Sequence[Sequence[str]]) -> DataFrame:
         """The rows of some of a table's files, with one partition for each group of files."""
@@ -177,8 +205,16 @@ class Store:
         They can go once no reader of an earlier state, no working copy and no unfinished job needs them.
         """
         used = {path for table in self._tables.values() for entry in table.paths for path in _lineage(entry)}
-        written = filesystem.matches(self.spark, f"{self.root}/*/{{{_WRITE}=,}}v{'[0-9a-f]' * 32}")
-        return [folder for folder in written if folder not in used]
+        return [folder for folder in self._written_folders() if folder not in used]
+
+    def superseded_files(self) -> DataFrame:
+        """``path`` and ``length`` of each data file written here that the latest commit no longer uses."""
+        written = Table("written", "", tuple(self._written_folders()))
+        own = (path for table in self._tables.values() for path in table.paths if path.startswith(f"{self.root}/"))
+        return self.files(written).join(self.files(replace(written, paths=tuple(own))), "path", "left_anti")
+
+    def _written_folders(self) -> list[str]:
+        return filesystem.matches(self.spark, f"{self.root}/*/{{{_WRITE}=,}}v{'[0-9a-f]' * 32}")
 
     def _listing(self, table: Table) -> DataFrame:
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(table.paths))

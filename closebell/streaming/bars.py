@@ -3,59 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.functions import cells, dates, exact
+from closebell.functions import cells, dates
 from closebell.operators import facts
 from closebell.operators.skew import first_per, last_per
 from closebell.operators.versions import current_versions, with_sector_name
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import facts_to_append, last_price_key, write_facts, write_quarantine
+from closebell.plans.facts import extend_quarantine, facts_to_append, last_price_key, write_facts
+from closebell.plans.live_tables import LATEST_BARS, SECTOR_BARS, SECTOR_SUMS
 from closebell.reports.audits import price_faults
 from closebell.reports.studies import SPIKE_VOLUME
-from closebell.schemas import PERCENT, PRICE, SECTORS, STOCKS, TableSchema
+from closebell.schemas import SECTORS, STOCKS, TableSchema
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
-from closebell.streaming.batches import process_available, upsert
-
-LATEST_BARS = TableSchema(
-    "latest_bars",
-    {
-        "symbol": "string",
-        "bar_date": "date",
-        "line_id": "bigint",
-        "close_price": PRICE,
-        "volume": "bigint",
-        "times_seen": "bigint",
-    },
-    natural_key=("symbol", "bar_date"),
-)
-
-SECTOR_BARS = TableSchema(
-    "live_sector_bars",
-    {
-        "symbol": "string",
-        "date_key": "int",
-        "line_id": "bigint",
-        "sector_name": "string",
-        "volume": "bigint",
-        "daily_return_pct": PERCENT,
-    },
-    natural_key=("symbol", "date_key"),
-)
-
-SECTOR_DAILY = TableSchema(
-    "live_sector_daily",
-    {
-        "full_date": "date",
-        "sector_name": "string",
-        "num_stocks": "bigint",
-        "total_volume": "decimal(28,0)",
-        "avg_daily_return_pct": "decimal(18,4)",
-        "positive_stocks": "bigint",
-        "negative_stocks": "bigint",
-        "return_count": "bigint",
-        "return_sum": "decimal(22,4)",
-    },
-)
+from closebell.streaming.batches import process_available
 
 _NUMBER_CELLS = ("open", "high", "low", "close", "daily_return_pct")
 _LINE_FAULTS = {
@@ -85,40 +45,35 @@ def ingest_bars(store: Store, lines: DataFrame) -> None:
         nonlocal last_key
         checked = materialize(facts.check_bars(batch, store.read(STOCKS.name)))
         added, last_key = facts_to_append(checked, last_key)
-        written = run_together(store.spark, lambda: write_facts(store, added), lambda: write_quarantine(store, checked))
-        return [store.appended(table) for table in written]
+        return run_together(
+            store.spark, lambda: store.appended(write_facts(store, added)), lambda: extend_quarantine(store, checked)
+        )
 
     process_available(store, "ingest_bars", lines, append)
 
 
 def track_latest_bars(store: Store, lines: DataFrame) -> None:
-    """Keep the last line of every symbol and day that has a usable close, and count how often the bar came."""
-
-    def latest(bars: DataFrame) -> DataFrame:
-        return bars.groupBy(*LATEST_BARS.natural_key).agg(
-            F.max("line_id").alias("line_id"),
-            F.max_by("close_price", "line_id").alias("close_price"),
-            F.max_by("volume", "line_id").alias("volume"),
-            F.sum("times_seen").alias("times_seen"),
-        )
+    """Keep the last line of every symbol and day that has a usable close, and count how often the bar came.
+
+    A batch reads nothing stored. ``LATEST_BARS.read`` gives the result.
+    """
 
     def merge(batch: DataFrame) -> list[Table]:
         typed = facts.coerce_measures(batch, ["close_price", "volume"])
         bars = typed.dropna(subset=["symbol", "date_key", "close_price"])
-        arrivals = materialize(latest(bars.selectExpr("*", "full_date as bar_date", "1L as times_seen")))
-        kept, _, written = upsert(store, LATEST_BARS, arrivals, latest)
-        return [kept.plus(written)]
+        arrivals = LATEST_BARS.combined(bars.selectExpr("*", "full_date as bar_date", "1L as times_seen"))
+        return [LATEST_BARS.upsert(store, arrivals)]
 
-    process_available(store, LATEST_BARS.name, lines, merge)
+    process_available(store, "latest_bars", lines, merge)
 
 
 def track_sector_daily(store: Store, lines: DataFrame) -> None:
     """Keep weekday figures per sector current, counting only the last loadable line of each symbol and day.
 
     The figures are sums. A batch takes back what the bars it replaces had added and adds their successors, so they
-    are never recomputed from the whole history.
+    are never recomputed from the whole history. ``live_tables.sector_daily`` gives the result.
     """
-    keys = SECTOR_BARS.natural_key
+    keys = SECTOR_BARS.schema.natural_key
     amounts = {
         "num_stocks": "1L",
         "total_volume": "cast(volume as decimal(19,0))",
@@ -127,34 +82,25 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
         "positive_stocks": "if(daily_return_pct > 0, 1L, 0L)",
         "negative_stocks": "if(daily_return_pct < 0, 1L, 0L)",
     }
-    mean_return = exact.mean("return_sum * 10000", "return_count", 4, exponent=-4)
-
-    def latest(bars: DataFrame) -> DataFrame:
-        return last_per(bars, keys, "line_id")
 
-    def contributions(bars: Table, sign: str) -> DataFrame:
-        dated = store.read(bars).dropna(subset="sector_name").withColumn("full_date", dates.date_of_key())
+    def contributions(bars: DataFrame, sign: str) -> DataFrame:
+        dated = bars.dropna(subset="sector_name").withColumn("full_date", dates.date_of_key())
         signed = (f"{sign}{amount} as {name}" for name, amount in amounts.items())
         return dated.selectExpr("full_date", "sector_name", *signed)
 
     def update(batch: DataFrame) -> list[Table]:
         bars = facts.accepted_bars(facts.check_bars(batch, store.read(STOCKS.name)))
-        weekdays = latest(bars.select(*keys, "line_id", "sector_key", "volume", "daily_return_pct")).where(
-            dates.is_weekday(dates.date_of_key())
-        )
-        arrivals = materialize(with_sector_name(weekdays, store.read(SECTORS.name)).drop("sector_key"))
-        kept, replaced, written = upsert(store, SECTOR_BARS, arrivals, latest)
-        changes = contributions(written, "+").union(contributions(replaced, "-"))
-        figures = (
-            changes.union(store.read(SECTOR_DAILY).select(*changes.columns))
-            .groupBy("full_date", "sector_name")
-            .agg(*(F.sum(name).alias(name) for name in amounts))
-            .where("num_stocks > 0")
-            .withColumn("avg_daily_return_pct", F.expr(mean_return))
+        latest = last_per(bars.select(*keys, "line_id", "sector_key", "volume", "daily_return_pct"), keys, "line_id")
+        named = with_sector_name(latest.where(dates.is_weekday(dates.date_of_key())), store.read(SECTORS.name))
+        arrivals = materialize(SECTOR_BARS.schema.conform(named))
+        before = materialize(SECTOR_BARS.read(store, arrivals))
+        after = SECTOR_BARS.combined(before.unionByName(arrivals))
+        changes = SECTOR_SUMS.combined(contributions(after, "+").union(contributions(before, "-")))
+        return run_together(
+            store.spark, lambda: SECTOR_BARS.upsert(store, arrivals), lambda: SECTOR_SUMS.upsert(store, changes)
         )
-        return [kept.plus(written), store.write(SECTOR_DAILY.name, SECTOR_DAILY.conform(figures))]
 
-    process_available(store, SECTOR_DAILY.name, lines, update)
+    process_available(store, "live_sector_daily", lines, update)
 
 
 def count_quality(store: Store, lines: DataFrame) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.ordering import number_in_place
-from closebell.operators.upkeep import not_before
 from closebell.schemas import TableSchema
 from closebell.sources import csv_files, filesystem
 from closebell.sources.store import Store, Table
@@ -95,22 +94,6 @@ def process_available(
         query.stop()
 
 
-def upsert(
-    store: Store, schema: TableSchema, arrivals: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> tuple[Table, Table, Table]:
-    """Merge ``arrivals`` into a table by natural key, rewriting only the files that hold one of their keys.
-
-    The key ends in a day. Both sides have one row per key, which ``combine`` restores. Returns the files that stay,
-    those that go, and their replacement.
-    """
-    keys = list(schema.natural_key)
-    replaced, kept = store.split(
-        store.table(schema), lambda stored: not_before(stored, arrivals, keys[-1]).join(arrivals, keys, "left_semi")
-    )
-    merged = combine(store.read(replaced).unionByName(arrivals)) if replaced.paths else arrivals
-    return kept, replaced, store.write(schema.name, schema.conform(merged).orderBy(*keys))
-
-
 def _numbered(batch: DataFrame, batch_number: int) -> DataFrame:
     if _UNNUMBERED_FILE not in batch.columns:
         return batch

@@ -33,7 +33,7 @@ ODD_NUMBERS = [
     *("9999.99994", "9999.99995", "99999999.99994", "99999999.99995", "500000000.9", "500000001"),
     *("9223372036854775807", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "1e+19"),
 ]
-CAPS = ["200000000000", "199999999999.9", "1e10", "2e9", "300000000", "299999999", "-5", "0", "1e19", "nan", "", None]
+CAPS = [*"200000000000 199999999999.9 1e10 2e9 300000000 299999999 -5 0 1e19 nan 0.5".split(), None]
 COUNTRIES = ["United States", "US", "UK", "Australia", "USA", "india", "Upper Marrow", "Upper Marrak", "Far North Isle"]
 
 
@@ -188,4 +188,5 @@ def generate(seed: int) -> dict[str, list[dict]]:
         ],
         "quote_feed": downloads + downloads[:5],
         "profile_feed": replies + replies[:5],
+        "wide_quote_feed": [{**row, "hot": quote(), "aaa": quote(), "date": quote()} for row in downloads] * 2,
     }

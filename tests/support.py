@@ -17,12 +17,19 @@ from pyspark.sql import DataFrame
 
 from closebell import Store, schemas
 from closebell.functions.dates import OPEN_END
+from closebell.operators.staging import QUOTE_FIELDS
 from closebell.queries.catalog import QUERIES
 
 TODAY = date(2026, 5, 5)
-INPUT_TABLES = (*schemas.INPUTS, *schemas.STAR, schemas.RUN_LOG)
-
-_QUOTE = pa.struct([("ticker", pa.string()), *((name, pa.float64()) for name in list(schemas.MEASURE_CELLS)[:6])])
+_WIDE_QUOTE = f"struct<{', '.join(f'{name}: double' for name in QUOTE_FIELDS)}>"
+WIDE_QUOTES = schemas.TableSchema(
+    schemas.WIDE_QUOTE_FEED,
+    {"download_id": "bigint", "quote_date": "date", "fetched_at": schemas.TIMESTAMP}
+    | dict.fromkeys(("hot", "aaa", "date", "idle"), _WIDE_QUOTE),
+)
+INPUT_TABLES = (*schemas.INPUTS, WIDE_QUOTES, *schemas.STAR, schemas.RUN_LOG)
+
+_QUOTE = pa.struct([("ticker", pa.string()), *((name, pa.float64()) for name in QUOTE_FIELDS)])
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -33,6 +40,7 @@ _ARROW_TYPES = {
     schemas.PRICE: pa.decimal128(12, 4),
     schemas.PERCENT: pa.decimal128(8, 4),
     schemas.QUOTE_FEED.columns["quotes"]: pa.list_(_QUOTE),
+    _WIDE_QUOTE: pa.struct(list(_QUOTE)[1:]),
 }
 
 

@@ -1,9 +1,10 @@
 """A session at the command line, with made-up companies and prices."""
 
-from closebell import Warehouse
+from closebell import Store, Warehouse
 from closebell.cli import main
+from closebell.operators.staging import QUOTE_FIELDS
 from closebell.schemas import STAGED_COMPANIES, STAGED_PRICES
-from tests.support import rows
+from tests.support import TODAY, rows, stock, write_tables
 
 
 def test_from_feeds_to_reports(spark, data_root, tmp_path, capsys):
@@ -36,3 +37,17 @@ def test_from_feeds_to_reports(spark, data_root, tmp_path, capsys):
     assert run("superseded") == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("facts_reach_row_target", "Mills", "New, Inc.", "/store/dim_stock/"))
+
+
+def test_wide_downloads_and_onboarding(spark, tmp_path, capsys):
+    quote = dict.fromkeys(QUOTE_FIELDS, 10.0)
+    download = {"download_id": 1, "quote_date": TODAY, "aaa": quote, "hot": quote | {"close": 12.5}}
+    store = write_tables(tmp_path / "store", dim_stock=[stock(1, "AAA")], wide_quote_feed=[download])
+    assert main(["daily", store, "--wide", "--quotes", f"{store}/wide_quote_feed.parquet"]) == 0
+    assert rows(Warehouse.open(spark, store).facts, "stock_key", "close_price") == [(1, "10.0000")]
+
+    (tmp_path / "new.csv").write_text(f"{','.join(STAGED_COMPANIES.columns)}\nHOT,Hot Inc.,,,,,,,,,,\n")
+    staged = Store(spark, store).location(STAGED_PRICES.name)
+    assert main(["onboard", store, "--prices", staged, "--companies", str(tmp_path / "new.csv")]) == 0
+    assert main(["history", store, "HOT", "--as-of", str(TODAY)]) == 0
+    assert "12.5000" in capsys.readouterr().out

@@ -9,10 +9,11 @@ from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
 from closebell.plans import facts, maintenance, summaries
 from closebell.plans.facts import LoadReport
+from closebell.plans.onboarding import onboard_new_symbols
 from closebell.reports import analytics, dashboard, monthly_bars
-from closebell.schemas import FACTS, MEASURES, PRICE_LINES, QUARANTINE, RUN_LOG, STOCKS
+from closebell.schemas import COMPANY_LINES, FACTS, MEASURES, PRICE_LINES, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
-from tests.support import TODAY, bag, fact, failing_write, price_line, rows, stock, write_tables
+from tests.support import TODAY, bag, company_line, fact, failing_write, price_line, rows, stock, write_tables
 
 GOOD = [price_line(1, "AAA", "2021-05-05"), price_line(2, " AAA", "2021-05-06", volume="12.7", low="99")]
 SKIPPED = [price_line(3, "ZZZ", "2017-12-31"), price_line(4, "aaa", "2024-01-02", open="")]
@@ -39,11 +40,42 @@ def test_a_reload_replaces_the_facts_and_quarantines_the_rest(store):
         (5, "nan", "missing_measure"),
         (6, "10", "overflow"),
     ]
-
-
-def test_every_fourth_run_applies_retention(store):
-    reports = [facts.reload_facts(store, lines(store, *GOOD), TODAY) for _ in range(5)]
-    assert [report.rows_stored for report in reports] == [2, 2, 2, 1, 2]
+    assert rows(store.read(UNKNOWN_SYMBOLS)) == [("aaa", 1, date(2024, 1, 2), date(2024, 1, 2), False)]
+
+
+def test_later_loads_add_to_the_quarantine_and_a_replay_adds_nothing(store):
+    facts.reload_facts(store, lines(store, *GOOD, *SKIPPED), TODAY)
+    for _ in range(2):
+        facts.upsert_bars(store, lines(store, *GOOD, VIOLATING[0]))
+        summaries.append_bars(store, lines(store, SKIPPED[0]))
+        facts.reload_facts(store, lines(store, VIOLATING[1]), TODAY, all_or_nothing=True)
+        assert bag(store.read(QUARANTINE), "line_id") == [(3,), (3,), (4,), (5,), (6,)]
+    assert store.read(QUARANTINE).select("delivery_id").distinct().count() == 4
+
+
+def test_onboarding_recovers_waiting_bars_once_even_after_a_stop(store):
+    waiting = [price_line(7, " NEW", "2024-01-02"), price_line(8, "NEW", "2024-01-03", low=""), *GOOD, *SKIPPED]
+    companies = [company_line(1, "NEW", TODAY, sector="Mills"), company_line(2, "IDLE", TODAY, sector="Unwanted")]
+    before = bag(store.read(FACTS), *FACTS.columns)
+
+    def onboard():
+        company_lines = literal_rows(store.spark, COMPANY_LINES.ddl, companies)
+        return rows(onboard_new_symbols(store, lines(store, *waiting), company_lines).drop("stock_key"))
+
+    with failing_write(FACTS.name):
+        onboard()
+    assert onboard() == [("NEW", "NEW Inc.", "Mills", 1, date(2024, 1, 2), date(2024, 1, 2), "1000", 1)]
+    assert onboard() == []
+    assert bag(store.read(FACTS), *FACTS.columns)[:-1] == before
+    assert bag(store.read(STOCKS), "symbol", "version") == [("AAA", 1), ("NEW", 1)]
+    assert bag(Warehouse.of(store).sectors, "sector_name") == [("Mills",)]
+    assert bag(store.read(QUARANTINE), "line_id", "reason") == [(4, "unknown_symbol"), (8, "missing_measure")]
+
+
+@pytest.mark.parametrize("all_or_nothing", [False, True])
+def test_every_fourth_run_applies_retention(store, all_or_nothing):
+    reports = [facts.reload_facts(store, lines(store, *GOOD), TODAY, all_or_nothing) for _ in range(5)]
+    assert [report.rows_stored - report.rows_expired for report in reports] == [2, 2, 2, 1, 2]
     assert bag(store.read(RUN_LOG), "id", "rows_inserted", "cleanup_ran") == [(run, 2, run == 4) for run in range(1, 6)]
 
 

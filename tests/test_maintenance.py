@@ -92,17 +92,28 @@ def test_clustered_facts_let_date_and_stock_filters_skip_most_rows(spark, sample
     store = Store.working_copy(spark, sample)
     before = stored_facts(store)
     maintenance.cluster_facts(store)
+    assert store.read(maintenance.STATISTICS).count() == len(FACTS.columns)
+    maintenance.run_maintenance(store, TODAY, skip_summaries=True)
     assert stored_facts(store) == before
 
     def share_to_read(column: str, low: int, high: int) -> float:
-        groups = [pq.read_metadata(file).row_group(0) for file in fact_files(store)]
+        files = [pq.read_metadata(file) for file in fact_files(store)]
+        groups = [file.row_group(index) for file in files for index in range(file.num_row_groups)]
         ranges = [(group.column(list(FACTS.columns).index(column)).statistics, group.num_rows) for group in groups]
         return sum(count for keys, count in ranges if keys.min <= high and keys.max >= low) / len(before)
 
     assert share_to_read("date_key", 20240101, 20240630) < 0.3
     for stock_key in sorted({row[2] for row in before})[::20]:
         assert share_to_read("stock_key", stock_key, stock_key) < 0.4
-    assert store.read(maintenance.STATISTICS).count() == len(FACTS.columns)
+
+
+def test_maintenance_reports_the_files_that_rewrites_left_behind(store):
+    maintenance.lay_out_facts(store)
+    left_behind = fact_files(store)
+    maintenance.lay_out_facts(store)
+    found = maintenance.run_maintenance(store, TODAY, skip_compaction=True, skip_summaries=True).found
+    assert found.superseded_files == len(left_behind)
+    assert found.superseded_bytes == sum(Path(file).stat().st_size for file in left_behind)
 
 
 def test_compaction_merges_within_partitions_and_changes_no_row(store):

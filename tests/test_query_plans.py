@@ -1,6 +1,8 @@
 """The properties of plans that decide whether they hold up on large tables."""
 
 import re
+from collections.abc import Callable
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,10 +10,10 @@ from pyspark.sql import DataFrame
 from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
 from closebell.plans.facts import write_facts
-from closebell.reports import analytics, dashboard, pages, summaries
-from closebell.reports.star import price_history
-from closebell.schemas import FACTS, PRICE_LINES
-from tests.support import AS_IF_LARGE, TODAY, settings
+from closebell.reports import analytics, dashboard, pages, summaries, verification
+from closebell.reports.lookups import keyed_facts
+from closebell.schemas import FACTS, PRICE_LINES, STOCKS
+from tests.support import AS_IF_LARGE, TODAY, bag, settings
 
 
 @pytest.fixture
@@ -31,6 +33,16 @@ def wh(spark, sample) -> Warehouse:
     return Warehouse.open(spark, sample)
 
 
+def fact_scans(wh: Warehouse, report: Callable[[Warehouse], DataFrame]) -> int:
+    """The scans in the report's plan, and in those of the checkpoints that it takes on the way."""
+    kind = type(wh.facts)
+    with patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoint:
+        frames = [report(wh), *(call.args[0] for call in checkpoint.call_args_list)]
+    with settings(wh.facts.sparkSession, {"spark.sql.maxMetadataStringLength": 999}):
+        plans = [frame._jdf.queryExecution().sparkPlan().toString() for frame in frames]
+    return "".join(plans).count(f"{FACTS.name}.parquet")
+
+
 @pytest.mark.parametrize(
     "report",
     [
@@ -50,6 +62,36 @@ def test_facts_are_scanned_once_and_reduced_before_any_shuffle(spark, wh, plan,
     assert re.findall(r"Exchange|Join|Aggregate", above)[-1] == "Aggregate"
 
 
+@pytest.mark.parametrize(
+    ("report", "with_broadcasts", "without"),
+    [
+        (lambda wh: dashboard.kpis(wh, TODAY), 1, 1),
+        (lambda wh: verification.verification_report(wh, TODAY, strict=True), 2, 2),
+        (summaries.sector_daily_summary, 1, 3),
+    ],
+)
+def test_number_of_fact_scans(spark, wh, report, with_broadcasts, without):
+    assert fact_scans(wh, report) == with_broadcasts
+    with settings(spark, AS_IF_LARGE):
+        assert fact_scans(wh, report) == without
+
+
+def test_facts_stay_in_place_if_only_the_keys_that_are_not_current_fit_a_broadcast(spark, wh, plan):
+    idle = spark.range(-9000, -1000).selectExpr("id as stock_key", "string(id) as symbol", "true as is_current")
+    stocks = wh.stocks.unionByName(idle, allowMissingColumns=True)
+    grown = Warehouse(wh.names, lambda name: stocks if name == STOCKS.name else wh.table(name))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20KB"}):
+        summary = summaries.sector_daily_summary(grown)
+        assert re.search(r"BroadcastHashJoin .* LeftAnti", plan(summary)) and "_lane" not in plan(summary)
+        assert fact_scans(grown, summaries.sector_daily_summary) == 2
+    assert bag(summary) == bag(summaries.sector_daily_summary(wh))
+
+
+def test_the_keys_of_a_sector_reach_the_scan(wh, plan):
+    text = plan(dashboard.price_trend_filtered(wh, sector="Technology"), "formatted")
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(sector_key", text) and "Join" not in text
+
+
 def test_nothing_that_grows_is_broadcast_unchecked(spark, wh, plan):
     with settings(spark, AS_IF_LARGE):
         for frame in (
@@ -72,7 +114,7 @@ def test_year_filters_prune_partitions(spark, awkward, plan):
     text = plan(analytics.quarterly_performance(Warehouse.of(store)), "formatted")
     assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2024", text)
 
-    text = plan(price_history(Warehouse.of(store), TODAY, TODAY, stock_key=7), "formatted")
+    text = plan(keyed_facts(Warehouse.of(store), TODAY, TODAY, stock_key=7), "formatted")
     assert re.search(r"PartitionFilters: \[.*year#\d+ <= 2026", text) and "EqualTo(stock_key,7)" in text
 
 

@@ -6,10 +6,13 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from closebell import Store
 from closebell.plans.dimensions import apply_industry_changes
+from closebell.plans.live_tables import LATEST_BARS, LIVE_TABLES
+from closebell.plans.maintenance import fold_deltas
 from closebell.queries.catalog import QUERIES
 from closebell.schemas import (
     COMPANY_LINES,
@@ -100,25 +103,36 @@ def test_staged_files_are_numbered_in_the_order_they_landed(spark, tmp_path):
         os.utime(landing / f"{name}.csv", (1_700_000_000 + age,) * 2)
     for job in (bars.track_latest_bars, bars.count_quality):
         job(store, read_staged_landing(spark, str(landing), PRICE_LINES, files_per_batch=2))
-    assert rows(store.read(bars.LATEST_BARS), "close_price", "times_seen") == [("8.0000", 8)]
+    assert rows(LATEST_BARS.read(store), "close_price", "times_seen") == [("8.0000", 8)]
     assert rows(store.read(bars.QUALITY_COUNTERS), "landing_date", "late_rows") == [(date(2023, 11, 14), 8)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_batch_of_new_days_or_of_junk_rewrites_nothing(spark, tmp_path):
-    store = Store(spark, write_tables(tmp_path / "store"))
-    files = set()
-    for line_id, day in enumerate(["2026-05-04", "2026-05-05", "not a date"]):
-        land(tmp_path / "landing", PRICE_LINES, [support.price_line(line_id, "AAA", day)])
-        bars.track_latest_bars(store, read_landing(spark, str(tmp_path / "landing"), PRICE_LINES))
-        earlier, files = files, set(store.read(bars.LATEST_BARS).inputFiles())
-        assert earlier <= files
-    assert bag(store.read(bars.LATEST_BARS), "line_id", "times_seen") == [(0, 1), (1, 1)]
+@pytest.mark.parametrize("name", ["stream_latest_bars", "stream_sector_daily"])
+def test_a_delivery_writes_about_as_many_rows_as_it_brings(spark, sample, tmp_path, name):
+    lines = pq.read_table(f"{sample}/{PRICE_LINES.name}.parquet").sort_by("landed_at").to_pylist()
+    deliveries = [list(group) for _, group in itertools.groupby(lines, lambda line: line["landed_at"])]
+    backlog = [line for delivery in deliveries[:-4] for line in delivery]
+    Store.working_copy(spark, sample, str(tmp_path / "store")).commit()
+
+    def files() -> set[Path]:
+        return set((tmp_path / "store").glob("*/v*/*.parquet"))
+
+    for number, delivery in enumerate([backlog, *deliveries[-4:], [support.price_line(-1, "AAA", "not a date")]]):
+        land(tmp_path / f"{PRICE_LINES.name}.parquet", PRICE_LINES, delivery)
+        before = files()
+        result = QUERIES[name](spark, str(tmp_path), target=str(tmp_path / "store"))
+        assert sum(pq.read_metadata(file).num_rows for file in files() - before) <= 2 * len(delivery)
+        if number in (0, 2):
+            store = Store(spark, str(tmp_path / "store"))
+            fold_deltas(store)
+            assert not any(store.table(live.deltas).paths for live in LIVE_TABLES)
+    assert_matches_sql(result, sample, statement_of(name))
 
 
 def test_a_stream_does_not_start_over_without_its_checkpoint(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store"))
-    store.commit(marks={f"stream.{bars.LATEST_BARS.name}": 0})
+    store.commit(marks={"stream.latest_bars": 0})
     land(tmp_path / "landing", PRICE_LINES, [])
     with pytest.raises(RuntimeError, match="checkpoint"):
         bars.track_latest_bars(store, read_landing(spark, str(tmp_path / "landing"), PRICE_LINES))
