@@ -1,11 +1,14 @@
 """Packing documents into training sequences with little padding, as a cutting-stock problem.
 
-A document is cut only where it fills a whole sequence, so one that fits a sequence is never split. Spark counts the
-pieces by length, :mod:`closebell.llm.cutting_stock` plans patterns for that small histogram, and Spark deals the
-pieces to the patterns' places by their rank.
+Spark counts the pieces by length, :mod:`closebell.llm.cutting_stock` plans patterns for that small histogram, and
+Spark deals the pieces to the patterns' places by their rank. A document is cut where it fills a whole sequence, and
+elsewhere only if the corpus has lengths that no patterns combine well.
 """
 
+import math
 from collections import Counter
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,75 @@ from closebell.sources.scratch import scratch_table
 CAPACITY = 2048
 # Lengths are rounded up into so many classes. That bounds the linear program and wastes half a class per piece.
 LENGTH_CLASSES = 256
+# Remainders are cut finer while the patterns would need this share more sequences than full ones would.
+MAX_WASTE = 0.02
+
+
+@dataclass(frozen=True)
+class SequencePlan:
+    """How many sequences get each pattern of sizes. Sizes count in ``step`` tokens and add up to ``room``."""
+
+    step: int
+    room: int
+    sequences: Counter[Pattern]
+
+    @classmethod
+    def for_lengths(cls, lengths: Mapping[int, int], capacity: int) -> "SequencePlan":
+        """Plan for so many pieces of each length."""
+        longest = max(lengths.keys() - {capacity}, default=capacity)
+        step = 1 << ((longest - 1) // LENGTH_CLASSES).bit_length()
+        room, sizes = capacity // step, Counter()
+        for length, pieces in lengths.items():
+            sizes[min(math.ceil(length / step), room)] += pieces
+        return cls(step, room, plan_bins(sizes, room))
+
+    def is_tight(self, max_waste: float) -> bool:
+        """Whether it needs at most this share more sequences than if all were full."""
+        full_sequences = sum(sum(pattern) * count for pattern, count in self.sequences.items()) / self.room
+        return self.sequences.total() <= math.ceil(full_sequences * (1 + max_waste))
+
+    def places(self) -> list[dict]:
+        """For each place of each pattern, the ranks of its pieces and what turns a rank into a sequence's id."""
+        patterns = sorted(self.sequences.items(), reverse=True)
+        first_sequences = offsets_of([count for _, count in patterns]).tolist()
+        slots = [(size, first, count) for (sizes, count), first in zip(patterns, first_sequences) for size in sizes]
+        places, rank = [], 1
+        for size, first_sequence, count in sorted(slots, key=lambda slot: -slot[0]):
+            places.append({"size": size, "first": rank, "last": rank + count - 1, "shift": first_sequence - rank})
+            rank += count
+        return places
+
+
+def pack_documents(
+    docs: DataFrame,
+    encoder: DocumentEncoder,
+    capacity: int = CAPACITY,
+    max_waste: float = MAX_WASTE,
+    reduce: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+) -> DataFrame:
+    """The pieces of :func:`cut_pieces` with their ``sequence_id`` and ``offset``, which count from 0 without gaps.
+
+    Pieces are ranked by falling length, then by id, nulls first, and start; repeated rows each get their places. Only
+    the histogram and the plan are ever in one place, and ``capacity`` bounds both. ``reduce`` may replace the column
+    ``ids`` by something smaller before the pieces are stored and shuffled.
+    """
+
+    def stored_pieces(grain: int) -> DataFrame:
+        pieces = reduce(cut_pieces(docs, encoder, capacity, grain))
+        keyed = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("piece"))
+        return scratch_table(keyed, "pieces")
 
+    stored = stored_pieces(capacity)
+    lengths = dict(stored.groupBy("piece.length").count().collect())
+    grain, plan = capacity, SequencePlan.for_lengths(lengths, capacity)
+    while not plan.is_tight(max_waste) and grain > 1:
+        grain //= 2
+        plan = SequencePlan.for_lengths(_lengths_at_grain(lengths, capacity, grain), capacity)
+    return _placed(stored if grain == capacity else stored_pieces(grain), plan)
 
-def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY) -> DataFrame:
-    """Encode each row and cut its ids into full sequences and a remainder, without a shuffle.
+
+def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int, grain: int) -> DataFrame:
+    """Encode each row and cut its ids into full sequences, and their remainder every ``grain``, without a shuffle.
 
     Returns ``doc_id``, ``start`` and ``length`` within the document, ``doc_tokens``, and ``ids`` as little-endian
     32-bit integers. A null or empty text is one piece of just the end id. Rows with a null or repeated id are cut
@@ -38,56 +106,23 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
         for batch in bounded_slices(batches, "text"):
             ids, offsets = shared.value.encode(batch["text"])
             tokens = np.diff(offsets)
-            counts = -(-tokens // capacity)
-            row = np.repeat(np.arange(len(batch)), counts)
-            start = (np.arange(len(row)) - offsets_of(counts)[row]) * capacity
-            length = np.minimum(tokens[row] - start, capacity)
-            columns = [batch["doc_id"].take(row), start, length, tokens[row], packed_ids(ids, offsets_of(length))]
-            yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+            remainders = offsets[1:] - tokens % capacity
+            starts = [_steps(offsets[:-1], remainders, capacity), _steps(remainders, offsets[1:], grain)]
+            cuts = np.sort(np.concatenate([*starts, offsets[-1:]]))
+            row = np.searchsorted(offsets, cuts[:-1], "right") - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "start": cuts[:-1] - offsets[row],
+                    "length": np.diff(cuts),
+                    "doc_tokens": tokens[row],
+                    "ids": packed_ids(ids, cuts),
+                }
+            )
 
     return map_batches(ids_and_texts(docs), cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_classes: int = LENGTH_CLASSES) -> DataFrame:
-    """Add or replace ``sequence_id`` and ``offset``, which both count from 0 without gaps.
-
-    ``pieces`` need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns come along. Pieces
-    are ranked by falling length, then by id, nulls first, and start. Repeated rows each get a place. Only the
-    histogram and the plan are ever in one place, and ``length_classes`` bounds both.
-    """
-    spark, step = pieces.sparkSession, -(-capacity // length_classes)
-    room = capacity // step
-    pieces = pieces.drop("sequence_id", "offset")
-    keyed = pieces.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("piece"))
-    stored = scratch_table(keyed, "pieces")
-    sized = stored.selectExpr(
-        "key",
-        "piece.doc_id",
-        "piece.start",
-        "piece.length",
-        f"if(piece.length between 1 and {capacity}, least((piece.length + {step - 1}) div {step}, {room}), 0) as size",
-    )
-    histogram = dict(sized.groupBy("size").count().collect())
-    if 0 in histogram:
-        raise ValueError(f"{histogram[0]} pieces don't have a length from 1 to {capacity}")
-
-    places = literal_rows(spark, "size long, first long, last long, shift long", _places(plan_bins(histogram, room)))
-    ranked = with_position(sized, [F.desc("length"), "doc_id", "start", "key"], "rank")
-    before = Window.partitionBy("sequence_id").orderBy("rank")
-    placed = (
-        ranked.join(F.broadcast(places), "size")
-        .where("rank between first and last")
-        .withColumn("sequence_id", F.col("rank") + F.col("shift"))
-        .select("key", "sequence_id", (F.sum("length").over(before) - F.col("length")).alias("offset"))
-    )
-    return stored.join(placed, "key").select("piece.*", "sequence_id", "offset")
-
-
-def pack_documents(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACITY) -> DataFrame:
-    """Every piece of every document with its ids and its place; see :func:`cut_pieces` and :func:`place_pieces`."""
-    return place_pieces(cut_pieces(docs, encoder, capacity), capacity)
-
-
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, its pieces' ``doc_ids`` and ``offsets``, and its ``ids``.
 
@@ -106,13 +141,32 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = CAPACITY)
     )
 
 
-def _places(plan: Counter[Pattern]) -> list[dict]:
-    """For each place of each pattern, the ranks of the pieces that fill it and what turns a rank into a sequence."""
-    patterns = sorted(plan, reverse=True)
-    first_sequences = offsets_of([plan[pattern] for pattern in patterns]).tolist()
-    slots = [(size, first, plan[pattern]) for pattern, first in zip(patterns, first_sequences) for size in pattern]
-    places, rank = [], 1
-    for size, first_sequence, sequences in sorted(slots, key=lambda slot: -slot[0]):
-        places.append({"size": size, "first": rank, "last": rank + sequences - 1, "shift": first_sequence - rank})
-        rank += sequences
-    return places
+def _steps(starts: np.ndarray, stops: np.ndarray, step: int) -> np.ndarray:
+    """``range(start, stop, step)`` for each start and stop, one after the other."""
+    counts = -((starts - stops) // step)
+    return np.repeat(starts - step * offsets_of(counts)[:-1], counts) + step * np.arange(counts.sum())
+
+
+def _lengths_at_grain(lengths: Mapping[int, int], capacity: int, grain: int) -> Counter[int]:
+    finer: Counter[int] = Counter()
+    for length, pieces in lengths.items():
+        grains, rest = (0, length) if length == capacity else divmod(length, grain)
+        finer[grain] += grains * pieces
+        finer[rest] += pieces if rest else 0
+    return +finer
+
+
+def _placed(stored: DataFrame, plan: SequencePlan) -> DataFrame:
+    """Rank and place the pieces by their lengths alone; their other columns are shuffled only once, at the end."""
+    size = f"least(ceil(piece.length / {plan.step}), {plan.room}) as size"
+    sized = stored.selectExpr("key", "piece.doc_id", "piece.start", "piece.length", size)
+    places = literal_rows(stored.sparkSession, "size long, first long, last long, shift long", plan.places())
+    so_far = Window.partitionBy("sequence_id").orderBy("rank")
+    placed = (
+        with_position(sized, [F.desc("length"), "doc_id", "start", "key"], "rank")
+        .join(F.broadcast(places), "size")
+        .where("rank between first and last")
+        .withColumn("sequence_id", F.col("rank") + F.col("shift"))
+        .select("key", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
+    )
+    return stored.join(placed, "key").select("piece.*", "sequence_id", "offset")

@@ -62,10 +62,12 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens: each piece with the CRC-32 of its ids, and its place."""
+
+    def with_digests(pieces: DataFrame) -> DataFrame:
+        return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+
     encoder = DocumentEncoder(tokenizer_file(WORD_TOKENIZER, tokenizers), PACKING_END_ID)
-    pieces = packing.cut_pieces(read_table(spark, folder, "documents"), encoder)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(digests)
+    return packing.pack_documents(read_table(spark, folder, "documents"), encoder, reduce=with_digests)
 
 
 def store_token_shards(

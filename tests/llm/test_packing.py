@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from closebell.llm import queries
 from closebell.llm.chunk_cache import tokenizer_file
 from closebell.llm.cutting_stock import best_patterns, plan_bins, solve_relaxation
-from closebell.llm.packing import assemble_sequences, pack_documents, place_pieces
+from closebell.llm.packing import assemble_sequences, pack_documents
 from closebell.llm.token_ids import DocumentEncoder
-from tests.llm.samples import documents, odd_documents, prose, table
+from tests.llm.samples import documents, odd_documents, prose
 from tests.support import bag, in_order
 
 
@@ -81,14 +81,18 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, encoder, word_ids,
     assert ids == [*word_ids("a " * words), 1, *[7] * 16][:padded]
 
 
-def test_places_do_not_depend_on_partitioning_even_if_most_lengths_are_equal(spark, as_if_large):
-    rows = [(doc_id, 0, 700 if doc_id % 2 else 1 + doc_id * 37 % 1000) for doc_id in range(600)]
-    pieces = table(spark, "doc_id long, start long, length long", rows)
-    placed = place_pieces(pieces, 1000, length_classes=30)
-    assert bag(placed) == bag(place_pieces(pieces.repartition(7), 1000, length_classes=30))
-    sequence_lengths(placed.collect(), 1000)
-    with pytest.raises(ValueError, match="length from 1 to 500"):
-        place_pieces(pieces, 500)
+def test_places_do_not_depend_on_partitioning_even_if_most_lengths_are_equal(spark, as_if_large, encoder):
+    docs = documents(spark, [(doc_id, "a " * (700 if doc_id % 2 else doc_id * 37 % 1000)) for doc_id in range(60)])
+    placed = pack_documents(docs, encoder, capacity=1001)
+    assert bag(placed) == bag(pack_documents(docs.repartition(7), encoder, capacity=1001))
+    sequence_lengths(placed.collect(), 1001)
+
+
+@pytest.mark.parametrize("words, count", [(0, 4000), (699, 200), (1099, 200), (1599, 200)])
+def test_documents_of_one_awkward_length_get_little_padding_too(spark, encoder, words, count):
+    docs = documents(spark, [(doc_id, "a " * words) for doc_id in range(count)])
+    lengths = sequence_lengths(pack_documents(docs, encoder).collect(), 2048)
+    assert sum(lengths) == count * (words + 1) > 0.97 * 2048 * len(lengths)
 
 
 def test_no_documents_give_no_pieces(spark, encoder):
@@ -100,4 +104,5 @@ def test_the_sample_is_packed_with_little_padding(spark, sample, sample_sql, wor
     pieces = queries.pack_sequences(spark, sample).collect()
     lengths = sequence_lengths(pieces, 2048)
     assert sum(lengths) == sum(map(len, ids.values())) > 0.98 * 2048 * len(lengths)
+    assert all(row.start % 2048 == 0 for row in pieces)
     assert all(crc32(np.array(ids[row.doc_id][row.start :][: row.length], "<u4")) == row.ids_crc32 for row in pieces)
