@@ -4,6 +4,7 @@ Two documents overlap if they share a rare line. A short line that very many doc
 says nothing about overlap; but a long run of shared lines or a whole equal text does, however often it was copied.
 Each such line pairs a document with just the first one that holds it, so pairs grow with the lines and not with the
 square of a group. Pairs are aligned by patience diff on line hashes, and texts are shuffled only once, at the end.
+A very long document takes part as overlapping sections, so no pair costs more than two sections do.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,12 @@ RARE_DOCS = 8
 PASSAGE_CHARS = 100
 # Shorter common blocks stay, as unrelated texts share them by chance.
 MIN_BLOCK_CHARS = 30
+# Sections start so many lines apart and overlap by so many, which lets a block be measured across their border.
+SECTION_LINES = 512
+OVERLAP_LINES = 64
 
+_SECTION = ("doc_id", "text_hash", "start")
+_SOURCE = ("source_id", "source_start")
 _BLOCK_COLUMNS = ("doc_id", "text_hash", "first_line", "n_lines", "source_id", "source_line")
 
 
@@ -38,27 +44,14 @@ def repeated_blocks(
     """The blocks to delete: ``n_lines`` from ``first_line`` of a document equal those from ``source_line`` of another.
 
     The document is named by ``doc_id`` and ``text_hash``, the other by its smaller ``source_id``. Lines count from 0,
-    end at line feeds and compare without the blanks around them. Blocks from different sources may overlap. A block
-    has at least ``min_block_chars`` characters or is the whole of both texts. With ``passage_chars=0`` every shared
-    line shows overlap, so boilerplate lines go too.
+    end at line feeds and compare without the blanks around them. Blocks may overlap. Each has at least
+    ``min_block_chars`` characters or is the whole of both texts. With ``passage_chars=0`` every shared line shows
+    overlap, so boilerplate lines go too.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    outlines = scratch_table(
-        ids_and_texts(docs)
-        .where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines"))
-        .selectExpr(
-            "doc_id",
-            "text_hash",
-            "transform(lines, line -> xxhash64(line)) as hashes",
-            "transform(lines, line -> length(line)) as sizes",
-        )
-        .distinct(),
-        "outlines",
-    )
+    outlines = scratch_table(_section_outlines(docs), "outlines")
     pairs = scratch_table(_overlapping_pairs(outlines, rare_share, passage_chars), "overlaps")
-    sources = outlines.selectExpr("doc_id as source_id", "hashes as source")
-    both = join_lookup(pairs.join(outlines, ["doc_id", "text_hash"]), sources, ["source_id"], row_id="doc_id")
+    sources = outlines.select("doc_id", "start", "hashes").toDF(*_SOURCE, "source")
+    both = join_lookup(pairs.join(outlines, list(_SECTION)), sources, _SOURCE, row_id="doc_id, start")
 
     def align(batches: Batches) -> Batches:
         for batch in batches:
@@ -84,36 +77,56 @@ def keep_first_blocks(docs: DataFrame, **thresholds) -> DataFrame:
     return edited.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+def _section_outlines(docs: DataFrame) -> DataFrame:
+    """Each section of each distinct document: the line at its ``start``, and its lines' ``hashes`` and ``sizes``."""
+
+    def sections(lines: Column) -> Column:
+        def outline(start: Column) -> Column:
+            own = F.slice(lines, start + 1, SECTION_LINES + OVERLAP_LINES)
+            hashes, sizes = F.transform(own, lambda line: F.xxhash64(line)), F.transform(own, F.length)
+            return F.struct(start.alias("start"), hashes.alias("hashes"), sizes.alias("sizes"))
+
+        last_start = F.greatest(F.size(lines) - OVERLAP_LINES - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last_start, F.lit(SECTION_LINES)), outline)
+
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    worded = ids_and_texts(docs).where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
+    outlined = worded.select("doc_id", F.xxhash64("text").alias("text_hash"), let(trimmed, sections).alias("sections"))
+    return outlined.select("doc_id", "text_hash", F.inline_outer("sections")).distinct()
+
+
 def _overlapping_pairs(outlines: DataFrame, rare_share: float, passage_chars: int) -> DataFrame:
-    """Each document with every ``source_id`` that is the first to hold one of its telling lines, or its whole text."""
-    worded = "filter(arrays_zip(hashes, sizes), line -> line.sizes > 0)"
+    """Each section with every earlier one that is the first to hold one of its telling lines, or its whole text."""
+    worded = "filter(arrays_zip(hashes, sizes), own -> own.sizes > 0)"
     # The whole text is one more line, which is a passage by itself and stands apart from the others.
     whole = f"struct(xxhash64(hashes) as line, {passage_chars} as chars, -2 as ordinal)"
     numbered = f"transform({worded}, (own, index) -> struct(own.hashes line, own.sizes + 1 chars, index ordinal))"
-    lines = outlines.selectExpr("doc_id", "text_hash", f"inline(array_append({numbered}, {whole}))")
+    lines = outlines.selectExpr(*_SECTION, f"inline(array_append({numbered}, {whole}))")
+    held = f"explode(array_append(array_distinct({worded}.hashes), xxhash64(hashes))) as line"
     shared = scratch_table(
-        outlines.selectExpr("doc_id", f"explode(array_append(array_distinct({worded}.hashes), xxhash64(hashes))) line")
+        outlines.selectExpr("struct(doc_id as source_id, start as source_start) as holder", held)
         .groupBy("line")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("source_id"))
-        .where("holders > 1"),
+        .agg(F.count("*").alias("holders"), F.min("holder").alias("first"))
+        .where("holders > 1")
+        .select("line", "holders", "first.*"),
         "shared-lines",
     )
-    inherited = join_lookup(lines, shared, ["line"], row_id="doc_id").where("source_id < doc_id")
+    inherited = join_lookup(lines, shared, ["line"], row_id="doc_id, start").where("source_id < doc_id")
 
-    document = ["doc_id", "text_hash"]
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*document).orderBy("ordinal"))
-    run_chars = F.sum("chars").over(Window.partitionBy(*document, "run"))
+    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*_SECTION).orderBy("ordinal"))
+    run_chars = F.sum("chars").over(Window.partitionBy(*_SECTION, "run"))
     rare = F.col("holders") <= max(RARE_DOCS, rare_share * outlines.count())
     measured = inherited.withColumn("run", run).withColumn("run_chars", run_chars)
-    return measured.where(rare | (F.col("run_chars") >= passage_chars)).select(*document, "source_id").distinct()
+    return measured.where(rare | (F.col("run_chars") >= passage_chars)).select(*_SECTION, *_SOURCE).distinct()
 
 
 def _aligned(pairs: pa.RecordBatch, row: int, min_block_chars: int) -> Iterator[dict]:
-    names = {name: pairs[name][row].as_py() for name in ("doc_id", "text_hash", "source_id")}
+    pair = {name: pairs[name][row].as_py() for name in (*_SECTION, *_SOURCE)}
     later, sizes, earlier = (pairs[name][row].values.to_numpy().tolist() for name in ("hashes", "sizes", "source"))
-    for start, source_line, length in common_blocks(earlier, later):
-        if sum(sizes[start : start + length]) >= min_block_chars or length == len(later) == len(earlier):
-            yield names | {"first_line": start, "n_lines": length, "source_line": source_line}
+    for here, there, length in common_blocks(earlier, later):
+        if sum(sizes[here : here + length]) >= min_block_chars or length == len(later) == len(earlier):
+            lines = {"first_line": pair["start"] + here, "n_lines": length, "source_line": pair["source_start"] + there}
+            yield pair | lines
 
 
 def _edited(docs: DataFrame, thresholds: dict) -> DataFrame:
