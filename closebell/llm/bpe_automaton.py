@@ -153,18 +153,21 @@ class ByteLevelBpe:
         return ids
 
 
-def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer: ByteLevelBpe, decode_again: bool = False) -> DataFrame:
     """``doc_id`` and the array ``ids`` for every row, without a shuffle. The broadcast grows with the vocabulary only.
 
     A null or empty text has no ids. Null ids and repeated rows pass through. Time is linear even in one endless word.
+    ``decode_again`` adds the ``text`` of :func:`decode_documents` without a second Python worker for each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Batches) -> Batches:
         for batch in bounded_slices(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
+            ids = shared.value.encode(batch["text"])
+            decoded = {"text": emit_labels(ids, shared.value.labels)} if decode_again else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    return map_batches(ids_and_texts(docs), encode, "doc_id long, ids array<int>")
+    return map_batches(ids_and_texts(docs), encode, "doc_id long, ids array<int>" + ", text string" * decode_again)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: ByteLevelBpe) -> DataFrame:

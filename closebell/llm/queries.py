@@ -43,8 +43,7 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document by automaton: its number of ids, and SHA-256 of the ids and the decoded text."""
     tokenizer = bpe_automaton.ByteLevelBpe(tokenizer_file(BYTE_TOKENIZER, tokenizers))
-    encoded = bpe_automaton.encode_documents(read_table(spark, folder, "documents"), tokenizer)
-    return bpe_automaton.decode_documents(encoded, tokenizer).select(
+    return bpe_automaton.encode_documents(read_table(spark, folder, "documents"), tokenizer, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
