@@ -67,20 +67,29 @@ class TokenAutomaton:
     def path(self, word: str) -> list[int]:
         """The token ids on the one path that spells ``word``.
 
-        Arcs are tried longest first. Only one path leads to each position, so none is visited twice.
+        The longest arc is followed first, and a dead end leads back to the next shorter one. Only one path leads to
+        each position, so none is entered twice.
         """
-        arcs, gaps, ids = self.arcs, self.gaps, []
-        position, state, untried = 0, 0, []
+        arcs, gaps = self.arcs, self.gaps
+        ids, trail, limit = [], [], len(word)
+        position = state = 0
         while position < len(word):
-            missing, depth = gaps[state], len(ids)
-            for end in range(position + 1, len(word) + 1):
+            missing, longest = gaps[state], None
+            for end in range(position + 1, limit + 1):
                 arc = arcs.get(word[position:end], False)
                 if arc is False:
                     break
                 if arc and not bisect_right(missing, arc[1]) & 1:
-                    untried.append((depth, end, arc))
-            depth, position, (token, _, state) = untried.pop()
-            ids[depth:] = [token]
+                    longest = end, arc
+            if longest:
+                trail.append((position, state))
+                position, (token, _, state) = longest
+                ids.append(token)
+                limit = len(word)
+            else:
+                limit = position - 1
+                position, state = trail.pop()
+                ids.pop()
         return ids
 
 
