@@ -21,6 +21,7 @@ BLOCKS = PROSE | set(
 UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 # For elements that end an open sibling: the siblings, and the containers beyond which none is looked for.
 IMPLIED_ENDS = {
+    "a": ({"a"}, UNSEEN),
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
@@ -37,6 +38,7 @@ FURNITURE_WORDS = set(
     " social sponsor sponsored subscribe".split()
 )
 
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -58,7 +60,9 @@ def parse_html(html: str) -> Node:
     """The blocks of any string that hold text, with references decoded and white space reduced to single spaces."""
     builder = _TreeBuilder()
     builder.feed(html)
-    builder.close()
+    # What is left unread is a tag or comment that never ends, which browsers drop, or text that ends in a reference.
+    if not _MARKUP_START.match(builder.rawdata):
+        builder.close()
     builder.end_text()
     _prune(builder.root)
     _clear_layout_wrappers(builder.root, builder.root.chars)
@@ -102,8 +106,8 @@ class _TreeBuilder(HTMLParser):
             self._parts.append(" ")
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        if tag in BLOCKS or tag == "a":
-            self.handle_endtag("a" if tag == "a" else "p")
+        if tag in BLOCKS and self._open_tags["p"]:
+            self._end_sibling({"p"}, UNSEEN)
         if tag in IMPLIED_ENDS:
             self._end_sibling(*IMPLIED_ENDS[tag])
 

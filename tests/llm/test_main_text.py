@@ -52,6 +52,8 @@ def unmarked_page(seed: int) -> str:
         ("<form><main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main></form>", "a b c d"),
         ("<ul><li class=ad>a<li>b</ul><div role=navigation>c</div><p class=header-ad style='display: none'>d", "b"),
         ("<div><a href=/>Home</a> <a href=/x>More</a></div><p>see <a href=/y>this</a> text", "see this text"),
+        ("<p>a<button><div>b</div></button> c <a href='cut off", "a c"),
+        pytest.param("<p>AT&T" + "<a " * 100_000, "AT&T", id="endless tag"),
         ("<nav>only a menu</nav>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
