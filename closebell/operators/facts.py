@@ -93,10 +93,14 @@ def rejected_bars(checked: DataFrame) -> DataFrame:
     return checked.where("reason is not null").select("line_id", "cells.*", "reason")
 
 
-def quarantined_bars(checked: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The :func:`rejected_bars` with a ``delivery_id`` that depends only on the checked lines of their ``delivery``."""
-    identity = content_digest(delivery.select("line_id", "symbol", "date_key", *MEASURES))
-    return rejected_bars(checked).withColumn("delivery_id", identity.scalar())
+def delivery_id(checked: DataFrame) -> str:
+    """A name for the lines of :func:`check_bars` that is the same whenever they come, whatever stocks are known."""
+    return content_digest(checked.select("line_id", "symbol", "date_key", *MEASURES))
+
+
+def quarantined_bars(checked: DataFrame, delivery: str) -> DataFrame:
+    """The :func:`rejected_bars` under the id of their delivery."""
+    return rejected_bars(checked).withColumn("delivery_id", F.lit(delivery))
 
 
 def unknown_symbols(bars: DataFrame, stocks: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def assign_surrogate_keys(
     return rows.withColumn(key, (turn - 1) * KEY_LANES + lane + 1).withColumn(key, F.col(key) + above)
 
 
-def content_digest(rows: DataFrame) -> DataFrame:
-    """One row with a ``digest`` that tells these rows from others, whatever their order or files."""
+def content_digest(rows: DataFrame) -> str:
+    """A short text that tells these rows from others, whatever their order or files."""
     total = "sum(cast(xxhash64(*) as decimal(20,0)))"
-    return rows.selectExpr(f"lower(hex(xxhash64(count(*), {total}))) as digest")
+    return rows.selectExpr(f"lower(hex(xxhash64(count(*), {total})))").first()[0]

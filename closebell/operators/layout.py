@@ -37,15 +37,19 @@ class FactLayout:
     group_rows: int
 
     @classmethod
-    def fitted_to(cls, facts: DataFrame) -> "FactLayout":
-        """Measure the facts to be written, or those they derive from. Only ``stock_key`` is read."""
+    def fitted_to(cls, facts: DataFrame, table_group_rows: int = 0) -> "FactLayout":
+        """Measure the facts to be written, or those they derive from. Only ``stock_key`` is read.
+
+        A few facts that join a large table get the larger row groups of that table.
+        """
         shares = [band / STOCK_BANDS for band in range(1, STOCK_BANDS)]
         count, starts = facts.agg(F.count("*"), F.percentile_approx("stock_key", shares, 100)).first()
-        return cls(tuple(starts or ()), rows_per_group(count))
+        return cls(tuple(starts or ()), max(rows_per_group(count), table_group_rows))
 
     def clustered(self, facts: DataFrame, slices: int | None = None) -> DataFrame:
         """Deal facts into sorted ranges of the stored order, one for each task that writes."""
-        return self.sorted(self._with_partition(facts).repartitionByRange(*[slices] * bool(slices), *self._order))
+        tasks = [slices] if slices else []
+        return self._with_partition(facts).repartitionByRange(*tasks, *self._order).sortWithinPartitions(*self._order)
 
     def sorted(self, facts: DataFrame) -> DataFrame:
         """Put the facts of each task in the stored order, without a shuffle."""

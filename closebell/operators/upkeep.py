@@ -27,7 +27,9 @@ def on_days_of(stored: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
 
     The calendar bounds the list of days. It reaches the scan, so one late bar opens its own day and not all since.
     """
-    return stored.where(F.col(day).isin([value for (value,) in arrivals.select(day).distinct().collect()]))
+    kind = dict(arrivals.dtypes)[day]
+    days = [f"{kind}('{value}')" for (value,) in arrivals.select(day).distinct().collect()]
+    return stored.where(f"{day} in ({', '.join(days)})" if days else "false")
 
 
 def retention_cutoff(as_of: date, years: int = RETAIN_YEARS) -> date:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebell.functions import dates
 from closebell.operators import facts, upkeep
@@ -65,14 +66,14 @@ def reload_facts(
     counts, quarantine, unknown = run_together(
         store.spark,
         facts.load_counts(checked).first,
-        lambda: store.write(QUARANTINE.name, facts.quarantined_bars(checked, checked)),
+        lambda: store.write(QUARANTINE.name, facts.quarantined_bars(checked, facts.delivery_id(checked))),
         lambda: store.write(UNKNOWN_SYMBOLS.name, facts.unknown_symbols(checked, store.read(STOCKS.name))),
     )
     failed = all_or_nothing and counts.rows_violating > 0
     inserted = 0 if failed else counts.rows_read - counts.rows_skipped - counts.rows_violating
     cleanup = not failed and cleanup_every is not None and (runs + 1) % cleanup_every == 0
     if failed:
-        store.commit(_with_new_rejects(store, store.read(quarantine)), unknown)
+        store.commit(extend_quarantine(store, checked), unknown)
     else:
         loaded = facts.build_facts(facts.accepted_bars(checked), now)
         written = run_together(
@@ -158,7 +159,7 @@ def facts_to_append(checked: DataFrame, last_key: int) -> tuple[DataFrame, int]:
 
 def write_facts(store: Store, rows: DataFrame, slices: int | None = None) -> Table:
     """Write facts in the clustered layout, for the caller to commit."""
-    layout = FactLayout.fitted_to(rows)
+    layout = FactLayout.fitted_to(rows, store.table(FACTS).group_rows)
     return store.write(FACTS.name, layout.clustered(rows, slices), [PARTITION], layout.group_rows)
 
 
@@ -167,25 +168,23 @@ def rewrite_facts(store: Store, files: Table, change: Callable[[DataFrame], Data
     stored = store.read(files)
     if PARTITION not in stored.columns:
         return store.write(FACTS.name, change(stored))
-    layout = FactLayout.fitted_to(stored)
+    layout = FactLayout.fitted_to(stored, files.group_rows)
     return store.write(FACTS.name, layout.sorted(change(stored)), [PARTITION], layout.group_rows)
 
 
-def extend_quarantine(store: Store, checked: DataFrame, delivery: DataFrame | None = None) -> Table:
+def extend_quarantine(store: Store, checked: DataFrame, delivery: str | None = None) -> Table:
     """The quarantine with the rejected ones among checked lines added, for the caller to commit.
 
-    If they are only part of a ``delivery``, pass all its checked lines too. A delivery that comes again adds nothing.
+    If they are only part of a ``delivery``, pass its id. A delivery that comes again adds nothing.
     """
-    return _with_new_rejects(store, facts.quarantined_bars(checked, checked if delivery is None else delivery))
+    delivery = delivery or facts.delivery_id(checked)
+    rejects = facts.quarantined_bars(checked, delivery)
+    earlier = store.read(QUARANTINE).where(F.col("delivery_id") == delivery)
+    same_line = [rejects[name].eqNullSafe(earlier[name]) for name in QUARANTINE.columns]
+    return store.appended(store.write(QUARANTINE.name, rejects.join(earlier, same_line, "left_anti")))
 
 
 def log_run(store: Store, run_id: int, run_at: datetime, rows_inserted: int, cleanup_ran: bool) -> Table:
     """Write one more entry of the load log, for the caller to commit."""
     entry = {"id": run_id, "run_at": run_at, "rows_inserted": rows_inserted, "cleanup_ran": cleanup_ran}
     return store.appended(store.write(RUN_LOG.name, literal_rows(store.spark, RUN_LOG.ddl, [entry])))
-
-
-def _with_new_rejects(store: Store, rejects: DataFrame) -> Table:
-    earlier = store.read(QUARANTINE)
-    same_line = [rejects[name].eqNullSafe(earlier[name]) for name in QUARANTINE.columns]
-    return store.appended(store.write(QUARANTINE.name, rejects.join(earlier, same_line, "left_anti")))

@@ -44,7 +44,7 @@ def onboard_new_symbols(store: Store, price_lines: DataFrame, company_lines: Dat
     recovered, quarantine = run_together(
         store.spark,
         lambda: write_facts(store, facts_to_append(rechecked, last_key)[0]),
-        lambda: extend_quarantine(store, rechecked, delivery=checked),
+        lambda: extend_quarantine(store, rechecked, facts.delivery_id(checked)),
     )
     store.commit(*lookups, store.appended(added), store.appended(recovered), quarantine)
     log.info("added %d symbols and recovered %d facts", store.read(added).count(), store.read(recovered).count())

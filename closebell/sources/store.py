@@ -36,12 +36,13 @@ _PARTITION_VALUE = re.compile(rf"/{_WRITE}=v\w+/\w+=([^/]+)")
 
 @dataclass(frozen=True)
 class Table:
-    """The folders and files that hold a table's rows."""
+    """The folders and files that hold a table's rows, and the size of row groups that it was laid out with."""
 
     name: str
     ddl: str
     paths: tuple[str, ...] = ()
     format: str = "parquet"
+    group_rows: int = 0
 
     def plus(self, *others: Table) -> Table:
         """This table with the rows of ``others`` added."""
@@ -114,9 +115,7 @@ class Store:
         """An unused folder for the next contents of a table."""
         return f"{self.root}/{name}/{f'{_WRITE}=' if partitioned else ''}v{uuid.uuid4().hex}"
 
-    def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), group_rows: int | None = None
-    ) -> Table:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), group_rows: int = 0) -> Table:
         """Write ``rows`` to a new folder. Readers don't see them until the returned table is committed.
 
         ``group_rows`` limits the rows in a row group, the unit that a filtered scan can skip.
@@ -127,7 +126,7 @@ class Store:
             writer = writer.option("parquet.block.row.count.limit", group_rows)
         writer.partitionBy(*partition_by).parquet(folder)
         ddl = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes if column not in partition_by)
-        return Table(name, ddl, (folder,))
+        return Table(name, ddl, (folder,), group_rows=group_rows)
 
     def appended(self, added: Table) -> Table:
         """The committed table, if there is one, with the written rows ``added``."""
