@@ -34,7 +34,7 @@ def merged_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
     return tokens
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.randoms(use_true_random=False), st.lists(st.text("ab", max_size=40), max_size=8))
 def test_any_merge_table_compiles_to_an_automaton_that_merges_alike(draw, words):
     labels, merges = ["a", "b"], []
@@ -48,7 +48,7 @@ def test_any_merge_table_compiles_to_an_automaton_that_merges_alike(draw, words)
         assert [labels[token] for token in automaton.path(word)] == merged_in_order(word, merges)
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.text() | st.text(" \n\t 'stAé1.!|<"), min_size=1, max_size=4))
 def test_ids_are_the_librarys_and_decode_to_the_text(library, compiled, texts):
     ids = compiled.encode(pa.array(texts))

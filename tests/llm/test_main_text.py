@@ -101,7 +101,7 @@ def test_long_pages_of_alternating_blocks_are_whole():
 FRAGMENTS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <main> <article> <h1> <svg/> <![x <!-- <? < &#x x y".split()
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map(" ".join), min_size=1, max_size=4))
 def test_any_tag_soup_gives_trimmed_text(pages):
     assert all(text == " ".join(text.split()) for text in texts_of(*pages))

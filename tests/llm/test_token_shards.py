@@ -31,7 +31,7 @@ def as_shard(ids: np.ndarray) -> bytes:
     return shard_bytes(*compress(ids), pa.array([1]), np.array([len(ids)]))
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200)
 @given(st.lists(st.text() | st.text(" \n'sAÉßÿ×1.!<|") | st.sampled_from(ODD_TEXTS[1:8]), min_size=1, max_size=4))
 def test_the_encoder_gives_the_librarys_ids(encoder_and_library, texts):
     encoder, library = encoder_and_library
@@ -46,7 +46,7 @@ def test_a_full_cache_forgets_words_but_changes_no_id(monkeypatch, word_ids):
     assert ids.tolist() == [*word_ids(prose(1, 300)), 2]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 9)), min_size=1, max_size=60), st.data())
 def test_any_range_of_any_sequence_expands_to_its_ids(runs, data):
     ids = np.repeat(*np.array(runs).T).astype("<u4") * 1000
