@@ -72,8 +72,9 @@ def keep_one_per_group(
     """Of each group of :func:`simhash_groups`, the row with the smallest id, unchanged; just one if it is repeated."""
     groups = _groups(_stored_fingerprints(docs, shingle_words), F.col("identity"), radius, tile_rows)
     kept = groups.where("first_id = component_id").select(F.col("first_id").alias("identity"))
-    rows = docs.select(_identity(), F.struct("*").alias("row"))
-    return rows.join(kept.hint("merge"), "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+    # With one type on both sides, the join's partitioning also serves to drop repeats, so texts are shuffled once.
+    rows = docs.select(_identity().cast(kept.schema["identity"].dataType), F.struct("*")).toDF("identity", "row")
+    return rows.join(kept.hint("merge"), "identity").dropDuplicates(["identity"]).select("row.*")
 
 
 def near_links(nodes: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:

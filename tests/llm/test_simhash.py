@@ -65,6 +65,7 @@ def test_odd_rows_and_many_copies(spark, as_if_large):
 
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns and {2, 21, 100}.isdisjoint(group for *_, group in expected)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(identity") == 2
     assert bag(kept, "doc_id") == in_order({(group,) for *_, group in expected})
 
 
