@@ -19,13 +19,11 @@ from closebell.operators.dimensions import build_calendar
 from closebell.operators.skew import join_codes
 from closebell.operators.staging import ROW_TARGET
 from closebell.operators.upkeep import duplicate_groups
-from closebell.sources.scratch import materialize
 from closebell.sources.warehouse import Warehouse
 
 MIN_SPAN_DAYS = 1095
 RECENT_DAYS = 30
 
-_FACT_COUNTS = "fact counts"
 _FAULTS = {
     "date_key_orphans": "day is null",
     **{f"null_{measure}": f"{measure} is null" for measure in schemas.REQUIRED_MEASURES},
@@ -44,38 +42,33 @@ def _table_sizes(wh: Warehouse) -> DataFrame:
     return names.selectExpr(*(f"count_if(name = '{name}') as {name}_rows" for name in tables))
 
 
-def _fact_counts(facts: DataFrame) -> DataFrame:
+def _fact_profile(wh: Warehouse, per: Sequence[str] = ()) -> DataFrame:
     return (
-        facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key()))
-        .groupBy(*schemas.STOCK_KEYS)
+        wh.facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key()))
+        .groupBy(*per)
         .agg(
-            F.count("*").alias("count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
+            F.expr("count(*) as fact_rows"),
+            F.expr("min(day) as first_day"),
+            F.expr("max(day) as last_day"),
             *(F.expr(f"count_if({condition}) as {name}") for name, condition in _FAULTS.items()),
         )
     )
 
 
-def _fact_profile(wh: Warehouse) -> DataFrame:
-    return wh.table(_FACT_COUNTS).selectExpr(
-        "coalesce(sum(count), 0) as fact_rows",
-        "min(first_day) as first_day",
-        "max(last_day) as last_day",
-        *(f"coalesce(sum({name}), 0) as {name}" for name in _FAULTS),
-    )
-
-
-def _lookup_profile(wh: Warehouse) -> DataFrame:
-    combinations = wh.table(_FACT_COUNTS)
+def _key_profile(wh: Warehouse) -> DataFrame:
+    """How the facts' keys match the dimensions. The counters of :func:`_fact_profile` come along from the same scan."""
+    counts = _fact_profile(wh, per=schemas.STOCK_KEYS)
     for schema in schemas.LOOKUPS:
         known = wh.table(schema.name).selectExpr(schema.key, f"true as has_{schema.key}")
-        combinations = join_codes(combinations, known, schema.key, "left")
-    orphans = "coalesce(sum(count) filter (where {0} is not null and has_{0} is null), 0) as {0}_orphans"
-    return combinations.selectExpr(*map(orphans.format, schemas.LOOKUP_KEYS))
-
+        counts = join_codes(counts, known, schema.key, "left")
+    orphans = {f"{key}_orphans": f"{key} is not null and has_{key} is null" for key in schemas.LOOKUP_KEYS}
+    counts = counts.selectExpr("*", *(f"if({test}, fact_rows, 0) as {name}" for name, test in orphans.items()))
+    merged = [
+        "min(first_day) as first_day",
+        "max(last_day) as last_day",
+        *(f"coalesce(sum({name}), 0) as {name}" for name in ("fact_rows", *_FAULTS, *orphans)),
+    ]
 
-def _stock_profile(wh: Warehouse) -> DataFrame:
     open_ended = f"effective_to = date'{dates.OPEN_END}'"
     kinds = {
         "stock_rows": "symbol is not null",
@@ -86,17 +79,17 @@ def _stock_profile(wh: Warehouse) -> DataFrame:
         "stocks_without_exchange": "symbol is not null and exchange_key is null",
     }
     # Facts of unknown stocks end up in the one group without a symbol.
-    facts = wh.table(_FACT_COUNTS).groupBy("stock_key").agg(F.sum("count").alias("count"))
-    versions = wh.stocks.join(facts, "stock_key", "full")
+    versions = wh.stocks.join(counts.groupBy("stock_key").agg(*map(F.expr, merged)), "stock_key", "full")
     symbols = versions.groupBy("symbol").agg(
-        F.sum("count").alias("facts"), *(F.expr(f"count_if({test}) as {name}") for name, test in kinds.items())
+        *map(F.expr, merged), *(F.expr(f"count_if({test}) as {name}") for name, test in kinds.items())
     )
     return symbols.selectExpr(
+        *merged,
         "count(symbol) as symbols",
-        "count(symbol) filter (where facts > 0) as symbols_with_facts",
+        "count(symbol) filter (where fact_rows > 0) as symbols_with_facts",
         "count(symbol) filter (where current_rows != 1) as symbols_not_current_once",
-        "count(symbol) filter (where facts > 0 and current_rows = 0) as symbols_out_of_reports",
-        "coalesce(sum(facts) filter (where symbol is null), 0) as stock_key_orphans",
+        "count(symbol) filter (where fact_rows > 0 and current_rows = 0) as symbols_out_of_reports",
+        "coalesce(sum(fact_rows) filter (where symbol is null), 0) as stock_key_orphans",
         *(f"coalesce(sum({name}), 0) as {name}" for name in kinds),
     )
 
@@ -138,13 +131,13 @@ def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
             Check("row_counts", f"{schema.name}_has_rows", _table_sizes, f"{schema.name}_rows", "observed >= 1")
             for schema in schemas.LOOKUPS
         ),
-        Check("row_counts", "dim_stock_has_rows", _stock_profile, "stock_rows", "observed >= 1"),
+        Check("row_counts", "dim_stock_has_rows", _key_profile, "stock_rows", "observed >= 1"),
         Check("row_counts", "fact_stock_prices_has_rows", _fact_profile, "fact_rows", "observed >= 1"),
         Check("fact_volume", "facts_reach_row_target", _fact_profile, "fact_rows", f"observed >= {int(row_target)}"),
         Check("orphans", "date_orphans", _fact_profile, "date_key_orphans"),
-        Check("orphans", "stock_orphans", _stock_profile, "stock_key_orphans"),
-        Check("orphans", "sector_orphans", _lookup_profile, "sector_key_orphans"),
-        Check("orphans", "country_orphans", _lookup_profile, "country_key_orphans"),
+        Check("orphans", "stock_orphans", _key_profile, "stock_key_orphans"),
+        Check("orphans", "sector_orphans", _key_profile, "sector_key_orphans"),
+        Check("orphans", "country_orphans", _key_profile, "country_key_orphans"),
         Check("duplicates", "one_fact_per_stock_day", _duplicate_profile, "repeated_stock_days"),
         *(Check("nulls", f"{name}_is_filled", _fact_profile, f"null_{name}") for name in schemas.REQUIRED_MEASURES),
         Check("business_rules", "high_is_at_least_low", _fact_profile, "high_below_low"),
@@ -153,12 +146,12 @@ def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
         Check("business_rules", "open_high_low_are_positive", _fact_profile, "unpriced_others"),
         Check("date_coverage", "facts_span_three_years", _fact_profile, span, f"observed >= {MIN_SPAN_DAYS}"),
         Check("date_coverage", "facts_span_several_days", _fact_profile, span, "observed > 0"),
-        Check("versions", "current_rows_match_symbols", _stock_profile, "current_rows", "observed = symbols"),
-        Check("versions", "current_rows_are_open", _stock_profile, "open_current_rows", "observed = current_rows"),
-        Check("versions", "expired_rows_are_closed", _stock_profile, "open_expired_rows"),
-        Check("symbol_coverage", "symbols_have_facts", _stock_profile, "symbols_with_facts", "observed > 0"),
-        Check("completeness", "stocks_have_sector", _stock_profile, "stocks_without_sector"),
-        Check("completeness", "stocks_have_exchange", _stock_profile, "stocks_without_exchange"),
+        Check("versions", "current_rows_match_symbols", _key_profile, "current_rows", "observed = symbols"),
+        Check("versions", "current_rows_are_open", _key_profile, "open_current_rows", "observed = current_rows"),
+        Check("versions", "expired_rows_are_closed", _key_profile, "open_expired_rows"),
+        Check("symbol_coverage", "symbols_have_facts", _key_profile, "symbols_with_facts", "observed > 0"),
+        Check("completeness", "stocks_have_sector", _key_profile, "stocks_without_sector"),
+        Check("completeness", "stocks_have_exchange", _key_profile, "stocks_without_exchange"),
         Check("completeness", "all_tiers_exist", _table_sizes, "dim_market_cap_tier_rows", f"observed >= {tiers}"),
     ]
 
@@ -167,20 +160,18 @@ def strict_checks() -> list[Check]:
     """Checks for faults that the standard ones can miss, because those compare totals or skip a key."""
     return [
         Check("strict", "recent_data", _fact_profile, "datediff(as_of, last_day)", f"observed <= {RECENT_DAYS}"),
-        Check("strict", "one_current_row", _stock_profile, "symbols_not_current_once"),
+        Check("strict", "one_current_row", _key_profile, "symbols_not_current_once"),
         Check("strict", "no_overlap", _overlap_profile, "overlapping_pairs"),
-        Check("strict", "facts_have_current_stock", _stock_profile, "symbols_out_of_reports"),
-        Check("strict", "exchange_orphans", _lookup_profile, "exchange_key_orphans"),
-        Check("strict", "tier_orphans", _lookup_profile, "cap_tier_key_orphans"),
+        Check("strict", "facts_have_current_stock", _key_profile, "symbols_out_of_reports"),
+        Check("strict", "exchange_orphans", _key_profile, "exchange_key_orphans"),
+        Check("strict", "tier_orphans", _key_profile, "cap_tier_key_orphans"),
     ]
 
 
 def run_checks(wh: Warehouse, checks: Sequence[Check], as_of: date) -> DataFrame:
     """One row per check, in order: ``check_no``, ``check_name``, ``observed`` and ``passed``."""
-    shared = Warehouse(
-        wh.names, lambda name: materialize(_fact_counts(wh.facts)) if name == _FACT_COUNTS else wh.table(name)
-    )
-    profiles = [profile(shared) for profile in dict.fromkeys(check.profile for check in checks)]
+    needed = dict.fromkeys(check.profile for check in checks)
+    profiles = [profile(wh) for profile in needed if profile is not _fact_profile or _key_profile not in needed]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
     counters = stacked.selectExpr(f"date'{as_of}' as as_of", *(f"max({name}) as {name}" for name in stacked.columns))
     numbered = list(enumerate(checks, start=1))
