@@ -202,7 +202,8 @@ def validity_spans(stocks: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
     Where versions overlap, the one that began last holds, then the one with the highest key. Days without a version
     have no span. Spans run from ``valid_from`` up to but excluding ``valid_until``. A symbol has at most one span
-    per calendar day, and where its history is sound, each span meets exactly one version.
+    per calendar day. Spans and versions are never paired: a version is cut into aligned blocks of 1, 2, 4, ... days,
+    each block keeps its prevailing version, and a span looks up one block of each size.
     """
     first, last = f"date'{dates.FIRST_DAY}'", f"date'{dates.LAST_DAY}'"
     clipped = stocks.selectExpr(
@@ -219,7 +220,24 @@ def validity_spans(stocks: DataFrame, attributes: Sequence[str]) -> DataFrame:
         .distinct()
         .selectExpr("*", "lead(valid_from) over (partition by symbol order by valid_from) as valid_until")
     )
-    covering = cuts.join(versions, "symbol").where("valid_from >= _start and valid_from < _stop")
+    sizes = ", ".join(str(1 << level) for level in range(((dates.LAST_DAY - dates.FIRST_DAY).days + 1).bit_length()))
+    each_size = f"explode(array({sizes})) as _days"
+    # Of the blocks of one size within a version, only an odd first and an even last one lie in no larger block.
+    blocks = (
+        versions.selectExpr("*", each_size)
+        .selectExpr(
+            "*",
+            f"ceil(datediff(_start, {first}) / _days) as _first",
+            f"datediff(_stop, {first}) div _days - 1 as _last",
+        )
+        .where("_first <= _last")
+        .selectExpr("*", "explode(array(if(_first % 2 = 1, _first, null), if(_last % 2 = 0, _last, null))) as _block")
+        .dropna(subset="_block")
+        .groupBy("symbol", "_days", "_block")
+        .agg(prevailing)
+    )
+    probes = cuts.selectExpr("*", each_size).selectExpr("*", f"datediff(valid_from, {first}) div _days as _block")
+    covering = probes.join(blocks, ["symbol", "_days", "_block"])
     winners = covering.groupBy("symbol", "valid_from", "valid_until").agg(prevailing)
     return winners.select("symbol", "valid_from", "valid_until", "_version.*").drop("_since")
 
