@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.operators.skew import estimated_bytes
+from closebell.operators.skew import estimated_bytes, join_lookup
 from closebell.sources.scratch import scratch_table
 
 LINK_BYTES_PER_TASK = 16 << 20
@@ -34,21 +34,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves get no row. In each pass every node takes its smallest neighbour as parent; its link to the
     parent moves on to the grandparent, and every other link moves to the parents of its two ends. Paths halve and
     links never multiply, so a few passes leave only stars. A hub's neighbours are never gathered: parents come from
-    an aggregate, and they are stored before the joins so that adaptive execution can split a hub's partition.
+    an aggregate, and a hub's links are dealt over many tasks to look them up.
     """
     ordered = links.where("a != b").selectExpr("greatest(a, b) as high", "least(a, b) as low", "true as moved")
     edges = scratch_table(ordered, "links")
     tasks = max(links.sparkSession.sparkContext.defaultParallelism, estimated_bytes(edges) // LINK_BYTES_PER_TASK)
     while not edges.where("moved").isEmpty():
         parents = scratch_table(edges.groupBy("high").agg(F.min("low").alias("parent")).coalesce(tasks), "parents")
-        ends = (
-            edges.join(parents, "high")
-            .join(parents.toDF("low", "low_parent"), "low", "left")
-            .selectExpr(
-                "if(low = parent, high, parent) as a",
-                "coalesce(low_parent, low) as b",
-                "low != parent or low_parent is not null as moved",
-            )
+        of_high = join_lookup(edges, parents, ["high"], row_id="low")
+        ends = join_lookup(of_high, parents.toDF("low", "low_parent"), ["low"], "left", row_id="high").selectExpr(
+            "if(low = parent, high, parent) as a",
+            "coalesce(low_parent, low) as b",
+            "low != parent or low_parent is not null as moved",
         )
         merged = ends.where("a != b").groupBy(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
         edges = scratch_table(merged.agg(F.max("moved").alias("moved")).coalesce(tasks), "links")
@@ -56,7 +53,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each distinct ``node`` the smallest ``first_id`` among the nodes it reaches, as ``component_id``."""
+    """Give each distinct ``node`` the smallest ``first_id`` among the nodes it reaches, as ``component_id``.
+
+    The nodes of a very large component are dealt over many tasks to receive its id.
+    """
     rooted = nodes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = scratch_table(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
-    return rooted.join(smallest, "root").drop("root")
+    return join_lookup(rooted, smallest, ["root"], row_id="node").drop("root")

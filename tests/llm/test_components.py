@@ -3,9 +3,11 @@ import random
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from closebell.llm.components import connected_components, spanning_links
+from closebell.llm.components import connected_components, spanning_links, with_component_ids
 from tests.llm.samples import smallest_reachable, table
+from tests.support import settings
 
 
 def roots_of(links: list[tuple[int, int]]) -> dict[int, int]:
@@ -23,3 +25,12 @@ def test_a_long_path_a_hub_and_loops(spark, as_if_large):
     path = random.Random(0).sample(range(-60, 60), 120)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(300, 700)), (900, 900), (901, 902), (902, 901)]
     assert dict(connected_components(table(spark, "a long, b long", links)).collect()) == roots_of(links)
+
+
+def test_a_component_of_nearly_all_nodes_is_spread_over_the_tasks(spark, as_if_large):
+    nodes = spark.range(4000).selectExpr("id as node", "9000 - id as first_id")
+    star = spark.range(1, 3900).selectExpr("id as a", "0L as b")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        named = with_component_ids(nodes, star).where("component_id = 9000 - 3899")
+        per_task = [row["count"] for row in named.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3900 and max(per_task) < 3900 / 3
