@@ -150,18 +150,22 @@ def _verified(block_pairs: DataFrame, min_cosine: float) -> DataFrame:
 def _new_links(
     units: np.ndarray, earlier_buckets: np.ndarray, second: np.ndarray | None, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The near pairs that met in no earlier table: within one block, or across two if ``second`` marks one of them."""
+    """The near pairs that met in no earlier table: within one block, or across two if ``second`` marks one of them.
+
+    Pairs that have met are struck out first, so a cluster of near copies is measured once and not in every table.
+    """
     if second is None:
-        left, right = np.nonzero(np.triu(units @ units.T >= min_cosine, 1))
+        left = right = np.arange(len(units))
+        unmet = left[:, None] < right
     else:
-        rows, columns = np.nonzero(units[~second] @ units[second].T >= min_cosine)
-        left, right = np.flatnonzero(~second)[rows], np.flatnonzero(second)[columns]
+        left, right = np.flatnonzero(~second), np.flatnonzero(second)
+        unmet = np.ones((len(left), len(right)), bool)
     for buckets in earlier_buckets.T:
-        if not len(left):
-            break
-        new = buckets[left] != buckets[right]
-        left, right = left[new], right[new]
-    return left, right
+        unmet &= buckets[left, None] != buckets[right]
+        if not unmet.any():
+            return left[:0], right[:0]
+    rows, columns = np.nonzero(unmet & (units[left] @ units[right].T >= min_cosine))
+    return left[rows], right[columns]
 
 
 def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
