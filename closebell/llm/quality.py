@@ -9,6 +9,7 @@ rules and its score reaches a threshold.
 import json
 import re
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ _PUNCTUATION = re.escape(string.punctuation)
 _TOKEN = f"[^{WHITE_SPACE}{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 # Weights are whole numbers of this part of a nat, so their sums are exact.
 _UNIT = 10_000
+# Enough for any index into an array.
+_START_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -59,9 +62,15 @@ def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS
     texts = raw.select(whole_text().alias("text"), F.lit(0).alias("trusted")).union(
         trusted.select(whole_text(), F.lit(1))
     )
+    ngrams = _buckets_at(F.col("token"), F.get("tokens", F.col("index") + 1), buckets)
+    # A row per token keeps the hashing in generated code, which functions over arrays would leave.
     counts = materialize(
-        texts.select("trusted", F.explode(_ngrams(F.col("text"))).alias("ngram"))
-        .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        texts.select("trusted", _tokens(F.col("text")).alias("tokens"))
+        .select("*", F.posexplode_outer("tokens").alias("index", "token"))
+        .where("token is not null")
+        .select("trusted", F.explode(F.array(*ngrams)).alias("bucket"))
+        .where("bucket is not null")
+        .groupBy("bucket")
         .agg(F.sum("trusted").alias("in_trusted"), F.sum(1 - F.col("trusted")).alias("in_raw"))
     )
     all_trusted, all_raw = counts.agg(F.sum("in_trusted"), F.sum("in_raw")).first()
@@ -104,18 +113,19 @@ def _verdict(text: Column, model: QualityModel, threshold: float) -> Column:
     # Parsed once when the plan is optimized; a literal per weight would take far longer to build.
     weights = F.from_json(F.lit(json.dumps(model.weights, separators=(",", ":"))), "array<bigint>")
 
-    def add_weight(total: Column, ngram: Column) -> Column:
-        return total + F.get(weights, F.pmod(ngram, F.lit(len(model.weights))).cast("int"))
+    def mean_weight(tokens: Column) -> Column:
+        def weight_at(token: Column, index: Column) -> Column:
+            unigram, bigram = _buckets_at(token, F.get(tokens, index + 1), len(model.weights))
+            return F.get(weights, unigram) + F.coalesce(F.get(weights, bigram), F.lit(0))
 
-    def mean_weight(ngrams: Column) -> Column:
-        return F.aggregate(ngrams, F.lit(0).cast("long"), add_weight) / F.greatest(F.size(ngrams), F.lit(1)) / _UNIT
+        return _sum(F.transform(tokens, weight_at)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _UNIT
 
     def measure(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
-            let(_ngrams(text), mean_weight).alias("log_ratio"),
+            _words_in_repeated_windows(words).alias("n_repeat_words"),
+            let(_tokens(text), mean_weight).alias("log_ratio"),
         )
 
     def decide(found: Column) -> Column:
@@ -129,39 +139,59 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
 
 
-def _ngrams(text: Column) -> Column:
-    """The hashes of all tokens and of all pairs of neighbouring tokens."""
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    def with_bigrams(unigrams: Column) -> Column:
-        bigrams = F.transform(_all_but_last(unigrams, 1), lambda first, at: F.xxhash64(first, F.get(unigrams, at + 1)))
-        return F.concat(unigrams, bigrams)
 
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.xxhash64(token)), with_bigrams)
+def _buckets_at(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of the unigram and the bigram that start at a token. The last token of a text starts no bigram."""
 
+    def bucket(*ngram: Column) -> Column:
+        return F.pmod(F.hash(*ngram), F.lit(buckets))
 
-def _all_but_last(items: Column, count: int) -> Column:
-    return F.slice(items, 1, F.greatest(F.size(items) - count, F.lit(0)))
+    return bucket(token), F.when(following.isNotNull(), bucket(token, following))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting by 64-bit hash brings equal windows together; each that equals a neighbour covers three words."""
+    """Sorting brings equal windows together; each that equals a neighbour covers three words.
 
-    def window(word: Column, start: Column) -> Column:
-        hashed = F.xxhash64(word, F.get(words, start + 1), F.get(words, start + 2))
-        return F.struct(hashed.alias("hash"), start.alias("start"))
+    All windows are first sorted as single numbers, a hash above the start, which is fast and leaves few suspects.
+    Only those are then sorted and compared by their words, so that no collision of hashes can count as a repeat.
+    """
 
-    def repeated(ordered: Column) -> Column:
-        def equals_neighbour(own: Column, index: Column) -> Column:
-            return (own.hash == F.get(ordered, index - 1).hash) | (own.hash == F.get(ordered, index + 1).hash)
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
 
-        return F.sort_array(F.filter(ordered, equals_neighbour).start)
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.hash(*window(start)).cast("long"), _START_BITS) + start
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(F.lit(3), start - F.get(starts, index - 1)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+        return _sum(F.transform(starts, lambda start, index: F.least(F.lit(3), start - F.get(starts, index - 1))))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), as_number)
+    suspects = _sharing_a_key(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeats = _sharing_a_key(F.transform(suspects, spelled_out), lambda suspect: suspect.words)
+    return let(F.sort_array(repeats.start), covered)
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another item has too. Sorting the items must sort their keys."""
+
+    def shared(ordered: Column) -> Column:
+        def like_a_neighbour(item: Column, index: Column) -> Column:
+            return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+
+        return F.filter(ordered, like_a_neighbour)
 
-    return let(let(F.sort_array(F.transform(_all_but_last(words, 2), window)), repeated), covered)
+    return let(F.sort_array(items), shared)
 
 
 def _duplicate_lines(text: Column) -> Column:
