@@ -9,7 +9,7 @@ rules and its score reaches a threshold.
 import json
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +29,7 @@ MAX_REPEAT_PERCENT = 50
 # No more labelled documents than this are trusted, which bounds the broadcast of their ids.
 MAX_TRUSTED_DOCS = 50_000
 
-WHITE_SPACE = r" \t\n\x0B\f\r"
+WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
 # Java tests a class of single characters with one look-up, but ranges one by one.
@@ -57,21 +57,17 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TR
 def fit_quality_model(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> QualityModel:
     """Count every n-gram of the ``text`` of both tables. If either has no word, all weights are 0.
 
-    Counts are summed within tasks first, so a frequent word is one row per task in the shuffle.
+    ``buckets`` is a power of two. Counts are summed within tasks first, so a frequent word is one row per task in the
+    shuffle.
     """
-    texts = raw.select(whole_text().alias("text"), F.lit(0).alias("trusted")).union(
-        trusted.select(whole_text(), F.lit(1))
-    )
-    ngrams = _buckets_at(F.col("token"), F.get("tokens", F.col("index") + 1), buckets)
-    # A row per token keeps the hashing in generated code, which functions over arrays would leave.
+    if buckets < 1 or buckets.bit_count() != 1:
+        raise ValueError(f"the number of buckets must be a power of two, not {buckets}")
     counts = materialize(
-        texts.select("trusted", _tokens(F.col("text")).alias("tokens"))
-        .select("*", F.posexplode_outer("tokens").alias("index", "token"))
-        .where("token is not null")
-        .select("trusted", F.explode(F.array(*ngrams)).alias("bucket"))
-        .where("bucket is not null")
+        _bucket_counts(raw, buckets)
+        .selectExpr("bucket", "0L as in_trusted", "count as in_raw")
+        .union(_bucket_counts(trusted, buckets).selectExpr("bucket", "count", "0L"))
         .groupBy("bucket")
-        .agg(F.sum("trusted").alias("in_trusted"), F.sum(1 - F.col("trusted")).alias("in_raw"))
+        .agg(F.sum("in_trusted").alias("in_trusted"), F.sum("in_raw").alias("in_raw"))
     )
     all_trusted, all_raw = counts.agg(F.sum("in_trusted"), F.sum("in_raw")).first()
     if not all_trusted or not all_raw:
@@ -93,11 +89,13 @@ def judge_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     A null or empty text has zero of everything and isn't kept. Null ids and repeated rows pass through. The work on a
     text of n words is at most of the order n log n.
     """
-    text = whole_text()
-    judged = docs.select(
+    text = F.col("text")
+    # Each symbol is one byte, and bytes needn't be counted one by one as code points must.
+    symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{SYMBOLS}]", ""))
+    judged = docs.select("doc_id", whole_text().alias("text")).select(
         "doc_id",
         _verdict(text, model, threshold).alias("verdict"),
-        (F.length(text) - F.length(F.regexp_replace(text, f"[{SYMBOLS}]+", ""))).cast("long").alias("n_symbols"),
+        symbols.cast("long").alias("n_symbols"),
         _duplicate_lines(text).cast("long").alias("n_dup_lines"),
     )
     leading = ["doc_id", "verdict.n_words", "verdict.word_chars", "n_symbols", "n_dup_lines"]
@@ -109,47 +107,79 @@ def keep_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESH
     return docs.where(_verdict(whole_text(), model, threshold)["kept"])
 
 
-def _verdict(text: Column, model: QualityModel, threshold: float) -> Column:
-    # Parsed once when the plan is optimized; a literal per weight would take far longer to build.
-    weights = F.from_json(F.lit(json.dumps(model.weights, separators=(",", ":"))), "array<bigint>")
+def _bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """Each ``bucket`` with the ``count`` of the unigrams and bigrams in it.
+
+    A row per token keeps the hashing in generated code, which functions over arrays would leave.
+    """
+    token, following = F.col("token"), F.col("following")
+    ngrams = F.array(_bucket([token], buckets), F.when(following.isNotNull(), _bucket([token, following], buckets)))
+    return (
+        docs.select(_tokens(whole_text()).alias("tokens"))
+        .select("tokens", F.posexplode_outer("tokens").alias("index", "token"))
+        .where(token.isNotNull())
+        .select(token, F.get("tokens", F.col("index") + 1).alias("following"))
+        .select(F.explode(ngrams).alias("bucket"))
+        .where("bucket is not null")
+        .groupBy("bucket")
+        .count()
+    )
 
-    def mean_weight(tokens: Column) -> Column:
-        def weight_at(token: Column, index: Column) -> Column:
-            unigram, bigram = _buckets_at(token, F.get(tokens, index + 1), len(model.weights))
-            return F.get(weights, unigram) + F.coalesce(F.get(weights, bigram), F.lit(0))
 
-        return _sum(F.transform(tokens, weight_at)) / F.greatest(2 * F.size(tokens) - 1, F.lit(1)) / _UNIT
+def _verdict(text: Column, model: QualityModel, threshold: float) -> Column:
+    def measure(parts: Column) -> Column:
+        def of_words(words: Column) -> Column:
+            return F.struct(
+                F.size(words).cast("long").alias("n_words"),
+                (F.length(text) - (F.size(parts) - 1)).cast("long").alias("word_chars"),
+                _words_in_repeated_windows(words).alias("n_repeat_words"),
+                _mean_weight(text, model).alias("log_ratio"),
+            )
 
-    def measure(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
-            _words_in_repeated_windows(words).alias("n_repeat_words"),
-            let(_tokens(text), mean_weight).alias("log_ratio"),
-        )
+        return let(F.array_remove(parts, ""), of_words)
 
     def decide(found: Column) -> Column:
         failed = (found.n_words < MIN_WORDS) | (100 * found.n_repeat_words > MAX_REPEAT_PERCENT * found.n_words)
         return found.withField("base_failed", failed).withField("kept", ~failed & (found.log_ratio >= threshold))
 
-    return let(let(_words(text), measure), decide)
+    return let(let(_between_white_space(text), measure), decide)
+
+
+def _mean_weight(text: Column, model: QualityModel) -> Column:
+    """The mean weight of the text's unigrams and bigrams in nats, or 0 if it has none."""
 
+    def mean(tokens: Column, weights: Column) -> Column:
+        def weight(*ngram: Column) -> Column:
+            return F.get(weights, _bucket(ngram, len(model.weights)))
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{WHITE_SPACE}]"), "")
+        bigrams = F.size(tokens) - 1
+        both = F.zip_with(F.slice(tokens, 1, bigrams), _from(tokens, 1), lambda a, b: weight(a, b) + weight(b))
+        total = weight(F.get(tokens, 0)) + _sum(both)
+        return F.when(bigrams >= 0, total / (2 * bigrams + 1) / _UNIT).otherwise(0.0)
+
+    # Parsed once when the plan is optimized; a literal per weight would take far longer to build.
+    table = F.from_json(F.lit(json.dumps(model.weights, separators=(",", ":"))), "array<bigint>")
+    return let(table, lambda weights: let(_tokens(text), lambda tokens: mean(tokens, weights)))
+
+
+def _between_white_space(text: Column) -> Column:
+    """What lies between the characters of white space, be it empty. Splitting at one character needs no regex."""
+    for character in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.split(text, " ")
 
 
 def _tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
-def _buckets_at(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of the unigram and the bigram that start at a token. The last token of a text starts no bigram."""
+def _bucket(ngram: Sequence[Column], buckets: int) -> Column:
+    return F.hash(*ngram).bitwiseAND(buckets - 1)
 
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.hash(*ngram), F.lit(buckets))
 
-    return bucket(token), F.when(following.isNotNull(), bucket(token, following))
+def _from(items: Column, index: int) -> Column:
+    """The items from this index on. A shifted copy costs less than arithmetic on the index of every item."""
+    return F.slice(items, index + 1, F.size(items))
 
 
 def _sum(numbers: Column) -> Column:
@@ -163,35 +193,44 @@ def _words_in_repeated_windows(words: Column) -> Column:
     Only those are then sorted and compared by their words, so that no collision of hashes can count as a repeat.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
+    def as_numbers(second: Column, third: Column) -> Column:
+        def number(first: Column, start: Column) -> Column:
+            hashed = F.xxhash64(first, F.get(second, start), F.get(third, start))
+            return F.shiftleft(hashed, _START_BITS).bitwiseOR(start)
 
-    def as_number(start: Column) -> Column:
-        return F.shiftleft(F.hash(*window(start)).cast("long"), _START_BITS) + start
+        return F.transform(F.slice(words, 1, F.size(third)), number)
+
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), _START_BITS) == 0
 
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+        window = F.concat_ws(" ", F.get(words, start), F.get(words, start + 1), F.get(words, start + 2))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         return _sum(F.transform(starts, lambda start, index: F.least(F.lit(3), start - F.get(starts, index - 1))))
 
-    numbers = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0))), as_number)
-    suspects = _sharing_a_key(numbers, lambda number: F.shiftright(number, _START_BITS))
-    repeats = _sharing_a_key(F.transform(suspects, spelled_out), lambda suspect: suspect.words)
+    numbers = let(_from(words, 1), lambda second: let(_from(words, 2), lambda third: as_numbers(second, third)))
+    suspects = F.transform(_having_a_twin(numbers, same_hash), spelled_out)
+    repeats = _having_a_twin(suspects, lambda one, other: one.words == other.words)
     return let(F.sort_array(repeats.start), covered)
 
 
-def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items whose ``key`` another item has too. Sorting the items must sort their keys."""
+def _having_a_twin(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The items that are ``alike`` another one. Sorting must make neighbours of such items."""
 
-    def shared(ordered: Column) -> Column:
+    def twins(ordered: Column, preceding: Column, following: Column) -> Column:
         def like_a_neighbour(item: Column, index: Column) -> Column:
-            return (key(item) == key(F.get(ordered, index - 1))) | (key(item) == key(F.get(ordered, index + 1)))
+            return alike(item, F.get(preceding, index)) | alike(item, F.get(following, index))
 
         return F.filter(ordered, like_a_neighbour)
 
-    return let(F.sort_array(items), shared)
+    def among(ordered: Column) -> Column:
+        shifted = F.concat(F.array(F.lit(None)), ordered)
+        return let(shifted, lambda before: let(_from(ordered, 1), lambda after: twins(ordered, before, after)))
+
+    return let(F.sort_array(items), among)
 
 
 def _duplicate_lines(text: Column) -> Column:

@@ -52,6 +52,18 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert scores == pytest.approx({1: 2 * good / 3, 2: 2 * bad / 3}, abs=1e-4)
 
 
+def test_every_unigram_and_bigram_counts_once_however_few_tokens_there_are(spark):
+    docs = documents(spark, list(enumerate([None, " \n", "a", "a b", "a, b"])))
+    scores = bag(judge_quality(docs, QualityModel((10_000,))), "doc_id", "log_ratio")
+    assert scores == [(0, 0.0), (1, 0.0), (2, 1.0), (3, 1.0), (4, 1.0)]
+
+
+@pytest.mark.parametrize("buckets", [-2, 0, 1000])
+def test_the_number_of_buckets_is_a_power_of_two(spark, buckets):
+    with pytest.raises(ValueError, match="power of two"):
+        fit_quality_model(documents(spark, []), documents(spark, []), buckets)
+
+
 def test_junk_that_passes_the_base_rules_goes_and_a_tie_stays(spark):
     clean = [(seed, prose(seed, 300)) for seed in range(150)]
     junk = [(seed, prose(seed, 300).replace(" ", "### ")) for seed in range(150, 170)]
