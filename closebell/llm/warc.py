@@ -35,6 +35,8 @@ RECORD_COLUMNS = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _HTTP_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,18})", re.IGNORECASE | re.MULTILINE)
+# Some servers end their header lines with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -148,7 +150,7 @@ def _target_uri(url: str) -> str:
 def _as_row(path: str, record: Record) -> dict:
     headers, http_head, payload = record.headers, b"", record.block
     if headers.get("content-type", "").startswith("application/http"):
-        http_head, _, payload = payload.partition(b"\r\n\r\n")
+        http_head, payload = _HTTP_HEAD_END.split(payload, maxsplit=1)
     if headers["warc-type"] == "revisit":
         declared = _HTTP_LENGTH.search(http_head)
         payload, size = None, int(declared[1]) if declared else None
@@ -161,7 +163,7 @@ def _as_row(path: str, record: Record) -> dict:
         "length": record.end - record.offset,
         "record_id": headers.get("warc-record-id"),
         "record_type": headers["warc-type"],
-        "url": headers.get("warc-target-uri"),
+        "url": _bare_uri(headers.get("warc-target-uri")),
         "page_id": _number(headers.get("page-id")),
         "refers_to": _number(headers.get("refers-to-page-id")),
         "payload_bytes": size,
@@ -170,8 +172,16 @@ def _as_row(path: str, record: Record) -> dict:
     }
 
 
+def _bare_uri(uri: str | None) -> str | None:
+    """Without the angle brackets that WARC 1.0 puts around it."""
+    return uri[1:-1] if uri and uri.startswith("<") and uri.endswith(">") else uri
+
+
 def _number(text: str | None) -> int | None:
-    return int(text) if text and re.fullmatch("-?[0-9]{1,19}", text) else None
+    """The header's value if it is a 64-bit integer."""
+    if text and re.fullmatch("-?[0-9]{1,19}", text) and -(1 << 63) <= int(text) < 1 << 63:
+        return int(text)
+    return None
 
 
 def _bounded_groups(records: Iterable[Record]) -> Iterator[list[Record]]:

@@ -89,3 +89,24 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_the_sample_matches_its_sql(spark, sample, sample_sql):
     assert bag(queries.archive_pages(spark, sample)) == in_order(sample_sql(ARCHIVED_RECORDS))
+
+
+def test_the_habits_of_other_writers_and_servers_lose_nothing(spark, tmp_path):
+    # The responses and their ids are made up for the test.
+    responses = [
+        ("<http://a.example/>", 1 << 63, b"HTTP/1.0 200 OK\nServer: old\n\nfirst\r\n\r\nsecond"),
+        ("http://b.example/<b>", -(1 << 63), b"HTTP/1.1 200 OK\r\n\r\n\n\nbody"),
+        ("http://c.example/", "none", b"HTTP/1.1 204 No Content\r\n"),
+    ]
+    common = {"WARC-Type": "response", "Content-Type": "application/http"}
+    members = [
+        record_member(common | {"WARC-Target-URI": uri, "Page-ID": page_id}, block, 1)
+        for uri, page_id, block in responses
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(members))
+    found = read_warc(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [(row.url, row.page_id, row.payload) for row in found] == [
+        ("http://a.example/", None, b"first\r\n\r\nsecond"),
+        ("http://b.example/<b>", -(1 << 63), b"\n\nbody"),
+        ("http://c.example/", None, b""),
+    ]
