@@ -1,6 +1,6 @@
 """Each corpus operator as one call on a folder of tables, with its production parameters.
 
-The folder holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet`` and is only
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as ``<name>.parquet`` and is only
 read. Results carry digests where the operators give ids or payloads, so that two runs are easy to compare.
 """
 
@@ -9,20 +9,33 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebell.llm import bpe_automaton, language_id, line_dedup, packing, quality, token_shards, warc
+from closebell.llm import (
+    bpe_automaton,
+    language_id,
+    line_dedup,
+    packing,
+    quality,
+    quality_classifier,
+    token_alignment,
+    token_shards,
+    warc,
+)
 from closebell.llm.chunk_cache import tokenizer_file
 from closebell.llm.embedding_dedup import embedding_groups
+from closebell.llm.lexical_search import search_documents
 from closebell.llm.main_text import extract_main_text
 from closebell.llm.simhash import simhash_groups
 from closebell.llm.token_ids import DocumentEncoder
+from closebell.llm.tokenizer_pair import TokenizerPair
 from closebell.sources import filesystem
 from closebell.sources.literals import literal_rows
-from closebell.sources.scratch import new_folder
+from closebell.sources.scratch import new_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 PACKING_END_ID = 1
 SHARD_END_ID = 2
 
@@ -114,3 +127,30 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     trusted = quality.trusted_documents(docs, read_labels(spark, folder))
     return quality.judge_quality(docs, quality.fit_quality_model(docs, trusted))
+
+
+def classify_quality(spark: SparkSession, folder: str, max_trusted: int = quality.MAX_TRUSTED_DOCS) -> DataFrame:
+    """Score every document's quality with a model that saw no label of the third of them marked ``held_out``.
+
+    All documents are the unlabelled text, and up to ``max_trusted`` that are labelled good the trusted text.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    measured = scratch_table(quality_classifier.measure_documents(read_table(spark, folder, "documents")), "traits")
+    trusted = quality.trusted_documents(measured, read_labels(spark, folder).where(~held_out), max_trusted)
+    model = quality_classifier.fit_quality_classifier(scratch_table(trusted, "trusted-traits"), measured)
+    scored = quality_classifier.score_documents(measured, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align two tokenizations of every document: its tokens, groups and links, and the SHA-256 of its groups."""
+    pair = TokenizerPair(tokenizer_file(BYTE_TOKENIZER, tokenizers), tokenizer_file(PIECE_TOKENIZER, tokenizers))
+    aligned = token_alignment.align_documents(read_table(spark, folder, "documents"), pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = token_alignment.score_alignments(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that score highest for each benchmark item, with their ranks and scores."""
+    return search_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))

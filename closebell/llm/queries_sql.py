@@ -42,3 +42,28 @@ select page_id, payload_bytes,
        nullif(first_id, page_id) as refers_to
 from payloads
 """
+
+# The ranking of ``search_benchmark``.
+RANKED_DOCUMENTS = r"""
+with texts as (
+    select false as is_item, doc_id as id, text from documents union all select true, item_id, text from benchmark
+), terms as (
+    select is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
+    from texts
+), postings as (
+    select id as doc_id, term, count(*) as tf, sum(tf) over (partition by id) as n, count(*) over (partition by term) as df
+    from terms where not is_item group by id, term
+), corpus as (
+    select count(distinct doc_id) as docs, sum(tf) as total from postings
+), scores as (
+    select id as item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::bigint
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * docs // total))))::bigint as score
+    from (select distinct id, term from terms where is_item) join postings using (term), corpus
+    group by all
+)
+select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank, doc_id, score
+from scores where score > 0 qualify rank <= 50
+"""

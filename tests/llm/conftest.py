@@ -27,8 +27,8 @@ def as_if_large(spark):
 
 @pytest.fixture
 def sample_sql(sample):
-    """Runs a DuckDB statement on the sample documents, labels and pages."""
+    """Runs a DuckDB statement on the sample documents, labels, pages and benchmark."""
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "pages"):
+        for name in ("documents", "labels", "pages", "benchmark"):
             connection.read_parquet(f"{sample}/{name}.parquet").create_view(name)
         yield lambda statement: connection.sql(statement).fetchall()

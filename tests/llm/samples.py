@@ -25,6 +25,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "ids row key piece node cell tie site lane turn lines score kept trusted start length rank size offset high low"
     " payload sha1 first_id text_hash removed component_id sequence_id verdict prediction content copies"
+    " traits fold groups link_a count block before"
 ).split()
 
 SYLLABLES = {
