@@ -12,7 +12,19 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.functions.dates import FIRST_DAY
 from closebell.operators.upkeep import RETAIN_YEARS
-from closebell.plans import dimensions, facts, live_tables, maintenance, onboarding, publishing, runs, summaries
+from closebell.plans import (
+    dimensions,
+    facts,
+    live_tables,
+    maintenance,
+    onboarding,
+    publishing,
+    quarantine,
+    runs,
+    screening,
+    sql_tables,
+    summaries,
+)
 from closebell.queries.catalog import QUERIES
 from closebell.reports.lookups import price_history
 from closebell.session import build_session
@@ -39,7 +51,7 @@ type Handler = Callable[[Store, argparse.Namespace], int | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a load was refused, or a check or summary failed."""
+    """Run one command. The exit status is 1 if a load or a record was refused, or a check or summary failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("closebell").setLevel(logging.INFO)
@@ -57,6 +69,13 @@ def _daily(store: Store, options: argparse.Namespace) -> None:
     runs.daily_refresh(store, _read_quotes(store, options), options.as_of, options.run_id)
 
 
+def _screen(store: Store, options: argparse.Namespace) -> int:
+    """Sort the records of CSV files into well-formed and malformed ones, without loading any."""
+    read = csv_files.read_prices_csv if options.source == "prices" else csv_files.read_companies_csv
+    (report,) = screening.screen_files(store, read(store.spark, options.files))
+    return FAILED if report.records_quarantined else 0
+
+
 def _load_companies(store: Store, options: argparse.Namespace) -> None:
     """Load company CSV files into the dimensions, as the snapshot of the run date."""
     lines = csv_files.read_companies_csv(store.spark, options.files)
@@ -81,6 +100,12 @@ def _onboard(store: Store, options: argparse.Namespace) -> None:
     onboarding.onboard_new_symbols(store, prices, lines.withColumn("snapshot_date", F.lit(options.as_of))).show()
 
 
+def _retry(store: Store, options: argparse.Namespace) -> None:
+    """Load the quarantined price lines that have become loadable, and mark them as resolved."""
+    for table in (schemas.QUARANTINE_ARCHIVE, schemas.QUARANTINE):
+        quarantine.retry_quarantine(store, options.as_of, table)
+
+
 def _history(store: Store, options: argparse.Namespace) -> None:
     """Show one symbol's stored bars up to the run date."""
     price_history(Warehouse.of(store), options.symbol, options.since, options.as_of).show(options.rows)
@@ -105,6 +130,11 @@ def _stream(store: Store, options: argparse.Namespace) -> None:
         job(store, read_landing(store.spark, options.landing, schema, options.format, options.files_per_batch))
 
 
+def _fold(store: Store, options: argparse.Namespace) -> None:
+    """Fold the deltas that streams have appended into their tables."""
+    live_tables.fold_deltas(store)
+
+
 def _refresh(store: Store, options: argparse.Namespace) -> int:
     """Recompute the three stored summaries."""
     return 0 if all(status.populated for status in summaries.refresh_summaries(store)) else FAILED
@@ -126,7 +156,7 @@ def _maintain(store: Store, options: argparse.Namespace) -> int:
 
 
 def _cluster(store: Store, options: argparse.Namespace) -> None:
-    """Lay out the facts for filters on dates, a stock, a sector, a tier or a country."""
+    """Lay out the facts for filters on dates, heavy volume, a stock, a sector, a tier or a country."""
     maintenance.cluster_facts(store)
 
 
@@ -137,7 +167,7 @@ def _superseded(store: Store, options: argparse.Namespace) -> None:
 
 
 def _publish(store: Store, options: argparse.Namespace) -> None:
-    """Publish the dashboard's JSON documents, or store the analytical reports."""
+    """Publish the dashboard's JSON documents, the analytical reports, or the star schema as SQL tables."""
     filters = (options.start, options.end, options.sector)
     match options.output:
         case "dashboard":
@@ -148,6 +178,8 @@ def _publish(store: Store, options: argparse.Namespace) -> None:
             publishing.publish_insights(store, *filters)
         case "reports":
             publishing.publish_reports(store)
+        case "tables":
+            sql_tables.publish_sql_tables(store, options.database)
 
 
 def _export(store: Store, options: argparse.Namespace) -> None:
@@ -167,6 +199,8 @@ def _sql(store: Store, options: argparse.Namespace) -> None:
     Warehouse.of(store).create_views()
     for name, read in live_tables.VIEWS.items():
         read(store).createOrReplaceTempView(name)
+    if options.statistics:
+        sql_tables.publish_sql_tables(store)
     store.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
@@ -199,6 +233,10 @@ def _parser() -> argparse.ArgumentParser:
         if handler is _rebuild:
             add("--profiles", required=True, help="Parquet files of profile replies")
 
+    add = command("screen", _screen)
+    add("source", choices=tuple(screening.SOURCES.values()))
+    add("files")
+
     command("load-companies", _load_companies)("files")
 
     add = command("load-prices", _load_prices)
@@ -210,6 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--prices", required=True, help="price CSV files")
     add("--companies", required=True, help="company CSV files")
 
+    command("retry", _retry)
+
     add = command("history", _history)
     add("symbol")
     add("--since", type=date.fromisoformat, default=FIRST_DAY)
@@ -229,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("--files-per-batch", type=int)
 
+    command("fold", _fold)
     command("refresh", _refresh)
     command("verify", _verify)("--strict", action="store_true", help="add six stricter checks")
 
@@ -242,10 +283,11 @@ def _parser() -> argparse.ArgumentParser:
     command("superseded", _superseded)
 
     add = command("publish", _publish)
-    add("output", choices=("dashboard", "charts", "insights", "reports"))
+    add("output", choices=("dashboard", "charts", "insights", "reports", "tables"))
     add("--start", type=int, help="the first year of the filtered datasets")
     add("--end", type=int, help="their last year")
     add("--sector")
+    add("--database", help="the catalog database of the tables (default: named after the store)")
 
     command("export", _export)
 
@@ -255,5 +297,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("sql", _sql)
     add("statement")
+    add("--statistics", action="store_true", help="publish the star schema as analysed tables first, and plan by cost")
     add("--rows", type=int, default=50, help="how many rows to show")
     return parser

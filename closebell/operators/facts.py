@@ -1,24 +1,34 @@
 """From price lines to fact rows: typing, validation, key lookup, merging and re-keying."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import cells, dates
-from closebell.operators.keys import assign_surrogate_keys, content_digest
 from closebell.operators.skew import join_lookup, last_per, spread_if_small
 from closebell.operators.versions import current_versions
-from closebell.schemas import FACTS, MEASURE_CELLS, MEASURES, REQUIRED_MEASURES, STAGED_PRICES, STOCK_DAY, STOCK_KEYS
-
-# Why a line is rejected, in the order of testing. The first two mean that it doesn't belong in this warehouse; the
-# others, that it breaks a constraint of the fact table.
+from closebell.schemas import (
+    FACTS,
+    MEASURE_CELLS,
+    MEASURES,
+    QUARANTINE,
+    REQUIRED_MEASURES,
+    STAGED_PRICES,
+    STOCK_DAY,
+    STOCK_KEYS,
+)
+from closebell.sources.csv_files import MALFORMED
+
+# Why a well-formed line is rejected, in the order of testing. The first two mean that it doesn't belong in this
+# warehouse; the others, that it breaks a constraint of the fact table.
 UNKNOWN_DATE = "unknown_date"
 UNKNOWN_SYMBOL = "unknown_symbol"
 MISSING_MEASURE = "missing_measure"
 OVERFLOW = "overflow"
+SKIPS = (UNKNOWN_DATE, UNKNOWN_SYMBOL)
 
 
 def coerce_measures(lines: DataFrame, measures: Collection[str] = MEASURES) -> DataFrame:
@@ -56,12 +66,15 @@ def coerce_measures(lines: DataFrame, measures: Collection[str] = MEASURES) -> D
     return typed.selectExpr("* except (_numbers)", f"_numbers > {fitting} as overflows")
 
 
-def check_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+def check_bars(lines: DataFrame, stocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type every line, look up its symbol's current version, and give the ``reason`` if it can't become a fact.
 
     Rejected lines keep their cells as they arrived in ``cells``. Implausible values, such as a high below the low,
-    reject nothing: the quality checks report those.
+    reject nothing: the quality checks report those. A line that a CSV reader marked as ``malformed`` has that as its
+    reason and keeps the mark. The columns ``keep`` are carried along.
     """
+    screened = MALFORMED in lines.columns
+    carried = ["line_id", *keep, *[MALFORMED] * screened]
     arrived = ", ".join(
         f"cast({name if name in lines.columns else 'null'} as string) as {name}" for name in STAGED_PRICES.columns
     )
@@ -70,37 +83,34 @@ def check_bars(lines: DataFrame, stocks: DataFrame) -> DataFrame:
     targets = current_versions(stocks).where("symbol != ''").selectExpr("symbol as _symbol", *STOCK_KEYS)
     keyed = coerce_measures(
         join_lookup(named, targets, ["_symbol"], "left", row_id="line_id").selectExpr(
-            "line_id", *STOCK_KEYS, f"struct({arrived}) as cells", "_symbol as symbol", "date", *measure_cells
+            *carried, *STOCK_KEYS, f"struct({arrived}) as cells", "_symbol as symbol", "date", *measure_cells
         )
     )
     reason = f"""
-        case when date_key is null then '{UNKNOWN_DATE}'
+        case when {f"{MALFORMED} is not null" if screened else "false"} then '{MALFORMED}'
+             when date_key is null then '{UNKNOWN_DATE}'
              when stock_key is null then '{UNKNOWN_SYMBOL}'
              when {" or ".join(f"{measure} is null" for measure in REQUIRED_MEASURES)} then '{MISSING_MEASURE}'
              when overflows then '{OVERFLOW}' end"""
     return keyed.selectExpr("*", f"{reason} as reason").selectExpr(
-        "line_id", "symbol", "date_key", *STOCK_KEYS, *MEASURES, "reason", "if(reason is null, null, cells) as cells"
+        *carried, "symbol", "date_key", *STOCK_KEYS, *MEASURES, "reason", "if(reason is null, null, cells) as cells"
     )
 
 
 def accepted_bars(checked: DataFrame) -> DataFrame:
     """The lines of :func:`check_bars` that can be loaded, with their keys and measures."""
-    return checked.where("reason is null").drop("reason", "cells")
+    return checked.where("reason is null").drop("reason", "cells", MALFORMED)
 
 
 def rejected_bars(checked: DataFrame) -> DataFrame:
-    """The other lines of :func:`check_bars`, as they arrived, each with its reason."""
-    return checked.where("reason is not null").select("line_id", "cells.*", "reason")
-
-
-def delivery_id(checked: DataFrame) -> str:
-    """A name for the lines of :func:`check_bars` that is the same whenever they come, whatever stocks are known."""
-    return content_digest(checked.select("line_id", "symbol", "date_key", *MEASURES))
+    """The other well-formed lines of :func:`check_bars`, as they arrived, each with its reason."""
+    return checked.where(F.col("reason") != MALFORMED).select("line_id", "cells.*", "reason")
 
 
-def quarantined_bars(checked: DataFrame, delivery: str) -> DataFrame:
-    """The :func:`rejected_bars` under the id of their delivery."""
-    return rejected_bars(checked).withColumn("delivery_id", F.lit(delivery))
+def quarantined_bars(checked: DataFrame, delivery: str, now: datetime) -> DataFrame:
+    """The :func:`rejected_bars` as open lines of the quarantine, under the id of their delivery."""
+    stamps = {"delivery_id": F.lit(delivery), "quarantined_at": dates.timestamp(now)}
+    return QUARANTINE.conform(rejected_bars(checked).withColumns(stamps))
 
 
 def unknown_symbols(bars: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -116,24 +126,20 @@ def unknown_symbols(bars: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def build_facts(bars: DataFrame, now: datetime, key_offset: int = 0) -> DataFrame:
     """Accepted bars as fact rows, repeats included. ``price_key`` is the ``line_id``, which is kept, plus an offset."""
-    return _as_facts(bars.withColumn("price_key", F.col("line_id") + key_offset), now)
+    return as_facts(bars.withColumn("price_key", F.col("line_id") + key_offset), now)
 
 
-def load_counts(checked: DataFrame) -> DataFrame:
-    """One row that sums up :func:`check_bars`: lines by outcome, and the distinct dates and symbols not known."""
-    offender = f"case reason when '{UNKNOWN_DATE}' then cells.date when '{UNKNOWN_SYMBOL}' then cells.symbol end"
-    groups = checked.selectExpr("reason", f"{cells.text(offender)} as offender").groupBy("reason", "offender").count()
+def as_facts(bars: DataFrame, now: datetime) -> DataFrame:
+    """Accepted bars that already have a ``price_key`` as fact rows, followed by their ``line_id``."""
+    stamp = dates.timestamp(now)
+    return FACTS.conform(bars.withColumns({"created_at": stamp, "updated_at": stamp}), "line_id")
 
-    def lines(condition: str) -> str:
-        return f"coalesce(sum(count) filter (where {condition}), 0)"
 
-    return groups.selectExpr(
-        "coalesce(sum(count), 0) as rows_read",
-        f"{lines(f'reason in {UNKNOWN_DATE, UNKNOWN_SYMBOL}')} as rows_skipped",
-        f"{lines(f'reason in {MISSING_MEASURE, OVERFLOW}')} as rows_violating",
-        f"count(offender) filter (where reason = '{UNKNOWN_DATE}') as unknown_dates",
-        f"count(offender) filter (where reason = '{UNKNOWN_SYMBOL}') as unknown_symbols",
-    )
+def unknown_counts(checked: DataFrame) -> DataFrame:
+    """One row: the distinct dates and symbols for which lines of :func:`check_bars` were skipped."""
+    offender = f"case reason when '{UNKNOWN_DATE}' then cells.date when '{UNKNOWN_SYMBOL}' then cells.symbol end"
+    offenders = checked.selectExpr("reason", f"{cells.text(offender)} as offender").distinct()
+    return offenders.selectExpr(*(f"count(offender) filter (where reason = '{skip}') as {skip}s" for skip in SKIPS))
 
 
 def latest_bars(bars: DataFrame) -> DataFrame:
@@ -166,11 +172,11 @@ def overwrite_facts(facts: DataFrame, latest: DataFrame, now: datetime) -> DataF
     return merged.select(*facts.columns, "action")
 
 
-def missing_facts(facts: DataFrame, latest: DataFrame, keys_above: Column, now: datetime) -> DataFrame:
-    """New facts for those of the :func:`latest_bars` whose stock and date have none yet."""
+def missing_facts(facts: DataFrame, latest: DataFrame, key_offset: int, now: datetime) -> DataFrame:
+    """New facts for those of the :func:`latest_bars` whose stock and date have none yet; see :func:`build_facts`."""
     matched = facts_of(facts.select("price_key", *STOCK_DAY), latest).select(*STOCK_DAY).distinct()
     unmatched = latest.join(matched, list(STOCK_DAY), "left_anti")
-    return _as_facts(assign_surrogate_keys(unmatched, "price_key", keys_above, STOCK_DAY), now)
+    return build_facts(unmatched, now, key_offset)
 
 
 def facts_of(facts: DataFrame, stock_days: DataFrame) -> DataFrame:
@@ -199,11 +205,6 @@ def rekey(facts: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     return moved.select(*facts.columns, "old_stock_key")
 
 
-def _as_facts(bars: DataFrame, now: datetime) -> DataFrame:
-    stamp = dates.timestamp(now)
-    return FACTS.conform(bars.withColumns({"created_at": stamp, "updated_at": stamp}), "line_id")
-
-
 class _MeasureReader(NamedTuple):
     """SQL for the number in a cell and, once that has the measure's name, for its presence and its typed value."""
 

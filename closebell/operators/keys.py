@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 KEY_LANES = 4096
 
@@ -28,5 +29,22 @@ def assign_surrogate_keys(
 
 def content_digest(rows: DataFrame) -> str:
     """A short text that tells these rows from others, whatever their order or files."""
-    total = "sum(cast(xxhash64(*) as decimal(20,0)))"
-    return rows.selectExpr(f"lower(hex(xxhash64(count(*), {total})))").first()[0]
+    return rows.agg(digest(rows.schema, rows.columns)).first()[0]
+
+
+def digest(schema: StructType, columns: Sequence[str]) -> Column:
+    """The aggregate behind :func:`content_digest`, over some columns of rows with this schema."""
+    parts = (part for name in columns for part in _hashed_parts(F.col(f"`{name}`"), schema[name].dataType))
+    return F.lower(F.hex(F.xxhash64(F.count("*"), F.sum(F.xxhash64(*parts).cast("decimal(20,0)")))))
+
+
+def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
+    """Spark's hashes skip nulls, so that (null, 5) would equal (5, null). Here every null leaves a trace, at any depth."""
+    match kind:
+        case StructType():
+            inner = [part for field in kind for part in _hashed_parts(value[field.name], field.dataType)]
+        case ArrayType():
+            inner = [F.transform(value, lambda element: F.xxhash64(*_hashed_parts(element, kind.elementType)))]
+        case _:
+            inner = [value]
+    return [value.isNull(), *inner]

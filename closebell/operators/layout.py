@@ -1,10 +1,14 @@
 """How facts lie in their files, so that a filter on any of their keys lets a scan skip most of the rest.
 
-Each year is a partition folder. Within it, facts are ordered by a few bands of stock keys, then by sector, tier and
-country, and then by month, stock and day. Files hold many row groups, so Parquet's statistics and dictionaries rule
-out most of a file that can't be skipped whole. The larger the table, the further down this order the skipping goes.
+Each year is a partition folder. Within it, facts follow a space-filling curve through volume, date, country, tier,
+sector and stock. Each of these is ranked so that the bits of its rank halve the rows, and the curve takes bits of the
+ranks in turn, as a Z-order does. Its cells come in Gray code order: neighbours differ in one bit, so a row group that
+spans two cells is wide in one key only. Files hold many row groups, and Parquet's statistics and dictionaries rule out
+most of a file that can't be skipped whole. The larger the table, the more bits of every key take effect.
 """
 
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,51 +21,119 @@ PARTITION = "year"
 # The partition of the facts whose key names no calendar day. They never expire, so they share no year's folder.
 UNDATED = 0
 
-STOCK_BANDS = 4
 # A table is cut into about so many row groups, within these bounds on their rows.
 ROW_GROUPS = 4096
 MIN_GROUP_ROWS = 1 << 9
 MAX_GROUP_ROWS = 1 << 19
 
+# The key that gives each bit of the curve, the highest first. The bit of volume sets only the heaviest facts apart.
+CURVE = (
+    "volume month month country tier sector sector tier tier sector country stock month stock month sector country"
+    " stock week stock week"
+).split()
+# A year of fewer row groups than this can't be divided by every key, so it spends them on stocks and dates.
+FEW_GROUPS = 32
+SHORT_CURVE = "volume stock stock stock month month month stock".split()
+
+# Ranks have so many bits, and come from as many quantiles as those can number.
+_RANK_BITS = 6
+_RANKS = 1 << _RANK_BITS
+_SEGMENTS = {"country": "country_key", "tier": "cap_tier_key", "sector": "sector_key"}
+_PROFILED = ("date_key", "stock_key", "volume", *_SEGMENTS.values())
+_POSITION = "_position"
+# ``price_key`` comes last so that a stock-day of any size can be divided between files.
+_ORDER = (PARTITION, _POSITION, "stock_key", "date_key", "price_key")
+
 
 def rows_per_group(table_rows: int) -> int:
     """The size of row groups that gives even a modest table enough of them to skip."""
     return min(max(table_rows // ROW_GROUPS, MIN_GROUP_ROWS), MAX_GROUP_ROWS)
 
 
+def profile() -> list[Column]:
+    """The aggregates over some facts from which :meth:`FactLayout.of` lays them out."""
+    shares = [(rank + 0.5) / _RANKS for rank in range(_RANKS)]
+    listed = ", ".join(f"{share}D" for share in shares)
+    quantiles = (f"percentile_approx({name}, array({listed}), {8 * _RANKS}) as {name}_quantiles" for name in _PROFILED)
+    return [F.count("*").alias("profiled_rows"), *map(F.expr, quantiles)]
+
+
 @dataclass(frozen=True)
 class FactLayout:
-    """The stock keys at which the bands part, and the rows in a row group."""
+    """SQL for a fact's position on the curve, and the rows in a row group."""
 
-    band_starts: tuple[int, ...]
+    position: str
     group_rows: int
 
     @classmethod
-    def fitted_to(cls, facts: DataFrame, table_group_rows: int = 0) -> "FactLayout":
-        """Measure the facts to be written, or those they derive from. Only ``stock_key`` is read.
+    def of(cls, figures: Mapping, table_group_rows: int = 0) -> "FactLayout":
+        """The layout for facts with this :func:`profile`. A few that join a large table get its larger row groups."""
+        rows = figures["profiled_rows"]
+        group_rows = max(rows_per_group(rows), table_group_rows)
+        quantiles = {name: figures[f"{name}_quantiles"] or [0] * _RANKS for name in _PROFILED}
+        fullest_year = max(Counter(key // 10_000 for key in quantiles["date_key"]).values())
+        groups = rows * fullest_year // _RANKS // group_rows
+        # Cells much smaller than a row group would let nothing more be skipped, and only cut up each stock's series.
+        curve = (CURVE if groups >= FEW_GROUPS else SHORT_CURVE)[: groups.bit_length() + 4]
+        return cls(_position(curve, quantiles), group_rows)
 
-        A few facts that join a large table get the larger row groups of that table.
-        """
-        shares = [band / STOCK_BANDS for band in range(1, STOCK_BANDS)]
-        count, starts = facts.agg(F.count("*"), F.percentile_approx("stock_key", shares, 100)).first()
-        return cls(tuple(starts or ()), max(rows_per_group(count), table_group_rows))
+    @classmethod
+    def fitted_to(cls, facts: DataFrame, table_group_rows: int = 0) -> "FactLayout":
+        """Like :meth:`of`, with a pass of its own over the keys and volumes of ``facts``."""
+        return cls.of(facts.agg(*profile()).first().asDict(), table_group_rows)
 
     def clustered(self, facts: DataFrame, slices: int | None = None) -> DataFrame:
         """Deal facts into sorted ranges of the stored order, one for each task that writes."""
         tasks = [slices] if slices else []
-        return self._with_partition(facts).repartitionByRange(*tasks, *self._order).sortWithinPartitions(*self._order)
+        return self._sorted(self._placed(facts).repartitionByRange(*tasks, *_ORDER))
 
     def sorted(self, facts: DataFrame) -> DataFrame:
         """Put the facts of each task in the stored order, without a shuffle."""
-        return self._with_partition(facts).sortWithinPartitions(*self._order)
+        return self._sorted(self._placed(facts))
 
-    @property
-    def _order(self) -> list[Column | str]:
-        # ``price_key`` comes last so that a stock-day of any size can be divided between files.
-        band = F.expr(" + ".join(f"int(stock_key >= {start})" for start in self.band_starts or (0,)))
-        segment = ("sector_key", "cap_tier_key", "country_key")
-        return [PARTITION, band, *segment, F.expr("date_key div 100"), "stock_key", "date_key", "price_key"]
+    def _placed(self, facts: DataFrame) -> DataFrame:
+        year = F.when(dates.on_calendar(), F.expr(dates.YEAR)).otherwise(UNDATED)
+        return facts.withColumns({PARTITION: year, _POSITION: F.expr(self.position)})
 
     @staticmethod
-    def _with_partition(facts: DataFrame) -> DataFrame:
-        return facts.withColumn(PARTITION, F.when(dates.on_calendar(), F.expr(dates.YEAR)).otherwise(UNDATED))
+    def _sorted(placed: DataFrame) -> DataFrame:
+        return placed.sortWithinPartitions(*_ORDER).drop(_POSITION)
+
+
+def _position(curve: Sequence[str], quantiles: Mapping[str, Sequence[int]]) -> str:
+    """Decoding a Gray code is linear in exclusive-or, so each key's share of the position is a constant per rank."""
+    stock_step = _RANKS >> curve.count("stock")
+    ranks = {
+        "volume": [(f"volume > {quantiles['volume'][-2]}", _RANKS - 1)],
+        # Two bits for the quarter, and two for the month within it.
+        "month": [(f"{dates.MONTH} = {month + 1}", (month // 3 * 4 + month % 3) * _RANKS // 16) for month in range(12)],
+        "week": [(f"date_key % 100 div 8 = {week}", week * _RANKS // 4) for week in range(4)],
+        "stock": [(f"stock_key >= {quantiles['stock_key'][rank]}", rank) for rank in range(0, _RANKS, stock_step)[::-1]],
+        **{key: _ranks_by_frequency(column, quantiles[column]) for key, column in _SEGMENTS.items()},
+    }
+    shares = (
+        " ".join(f"when {condition} then {_share_of_position(curve, key, rank)}" for condition, rank in ranks[key])
+        for key in dict.fromkeys(curve)
+    )
+    return " ^ ".join(f"(case {cases} else 0 end)" for cases in shares)
+
+
+def _ranks_by_frequency(column: str, quantiles: Sequence[int]) -> list[tuple[str, int]]:
+    """Each member's condition, with the middle of the ranks that it covers when the most frequent ones come first.
+
+    The first bit then parts a dominant member from all others, wherever its key lies among theirs.
+    """
+    ranks, covered = [], 0
+    for member, count in Counter(quantiles).most_common():
+        ranks.append((f"{column} = {member}", covered + (count - 1) // 2))
+        covered += count
+    return [*ranks, ("true", _RANKS - 1)]
+
+
+def _share_of_position(curve: Sequence[str], key: str, rank: int) -> int:
+    """Each set bit of the rank flips its own bit of the position and all lower ones."""
+    share = 0
+    for turn, place in enumerate((place for place, owner in enumerate(curve) if owner == key), start=1):
+        if rank >> (_RANK_BITS - turn) & 1:
+            share ^= (1 << (len(curve) - place)) - 1
+    return share

@@ -30,18 +30,21 @@ def fits_one_task(rows: DataFrame) -> bool:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Estimates are far too high after joins and selective filters, so flat rows whose estimate fails are measured.
+    Estimates are far too high after joins and selective filters, so flat rows whose estimate fails are measured. So
+    are arrays whose estimate passes, since Parquet can store them in a tiny part of their size.
     """
     limit = _byte_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
+    arrays = [8 * F.array_size(name).cast("long") for name, kind in rows.dtypes if kind.startswith("array")]
     if estimated_bytes(rows) <= limit:
-        return True
-    if not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
+        if not arrays:
+            return True
+    elif not all(isinstance(field.dataType, AtomicType) for field in rows.schema):
         return False
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    measured = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()[0]
-    return (measured or 0) <= limit
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    row_bytes = sum((F.coalesce(size, F.lit(0)) for size in (*texts, *arrays)), F.lit(8 * len(rows.columns)))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def spread_if_small(rows: DataFrame, row_id: str) -> DataFrame:

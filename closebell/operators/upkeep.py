@@ -9,11 +9,15 @@ from closebell.functions import dates
 from closebell.operators.layout import PARTITION
 from closebell.operators.skew import join_lookup
 from closebell.schemas import STOCK_DAY
+from closebell.sources.scratch import materialize
 
 RETAIN_YEARS = 5
 # Every so many loads, the load also applies retention.
 CLEANUP_EVERY = 4
 
+# A month has a counter for each day from 0 to 31. Impossible days beyond those get further rows of counters.
+_DAY_SLOTS = 32
+
 
 def facts_between(facts: DataFrame, first: date = dates.FIRST_DAY, last: date = dates.LAST_DAY) -> DataFrame:
     """The facts dated on a calendar day from ``first`` through ``last``, read from those years' partitions only."""
@@ -28,8 +32,9 @@ def on_days_of(stored: DataFrame, arrivals: DataFrame, day: str) -> DataFrame:
     The calendar bounds the list of days. It reaches the scan, so one late bar opens its own day and not all since.
     """
     kind = dict(arrivals.dtypes)[day]
-    days = [f"{kind}('{value}')" for (value,) in arrivals.select(day).distinct().collect()]
-    return stored.where(f"{day} in ({', '.join(days)})" if days else "false")
+    days = [value for (value,) in arrivals.select(day).distinct().collect()]
+    listed = ", ".join(f"{kind}('{value}')" for value in days if value is not None)
+    return stored.where(f"{day} in ({listed or 'null'}) or {None in days} and {day} is null")
 
 
 def retention_cutoff(as_of: date, years: int = RETAIN_YEARS) -> date:
@@ -54,21 +59,45 @@ def retained_facts(facts: DataFrame, as_of: date, years: int = RETAIN_YEARS) ->
     return facts.where(~is_expired(as_of, years))
 
 
+def stock_day_counts(facts: DataFrame, at_least: int = 1) -> DataFrame:
+    """The stock-days that have ``at_least`` so many facts, with their number, ``cnt``. Any ``date_key`` counts as a day.
+
+    Nearly every stock-day has one fact, so grouping by it would shuffle the whole table. Here a month's days are
+    counted side by side instead, and the shuffle holds one row per stock and month.
+    """
+    months = stock_months(facts).where(f"array_max(day_counts) >= {int(at_least)}")
+    days = months.selectExpr("stock_key", "month_key", "posexplode(day_counts) as (slot, cnt)")
+    return days.where(f"cnt >= {int(at_least)}").selectExpr("stock_key", "int(month_key + slot) as date_key", "cnt")
+
+
+def stock_months(facts: DataFrame, *aggregates: str) -> DataFrame:
+    """Per ``stock_key`` and ``month_key``, the facts of each day from that key on in ``day_counts``, and any aggregates."""
+    slotted = facts.selectExpr("*", f"coalesce(pmod(date_key, 100) % {_DAY_SLOTS}, 0) as _slot")
+    counters = ", ".join(f"count(*) filter (where _slot = {slot})" for slot in range(_DAY_SLOTS))
+    months = slotted.groupBy("stock_key", F.expr("bigint(date_key) - _slot as month_key"))
+    return months.agg(F.expr(f"array({counters}) as day_counts"), *map(F.expr, aggregates))
+
+
 def duplicate_groups(facts: DataFrame) -> DataFrame:
-    """The stock-days stored more than once, with their number of facts, ``cnt``, and the first one's key."""
-    groups = facts.groupBy(*STOCK_DAY).agg(F.count("*").alias("cnt"), F.min("price_key").alias("first_price_key"))
-    return groups.where("cnt > 1")
+    """The stock-days stored more than once, with their number of facts, ``cnt``."""
+    return stock_day_counts(facts, at_least=2)
+
+
+def first_facts(facts: DataFrame, groups: DataFrame) -> DataFrame:
+    """For each of the :func:`duplicate_groups`, the lowest key among its facts as ``first_price_key``."""
+    keys = facts.select("price_key", *STOCK_DAY)
+    repeated = join_lookup(keys, groups.select(*STOCK_DAY), STOCK_DAY, "left_semi", row_id="price_key")
+    return repeated.groupBy(*STOCK_DAY).agg(F.min("price_key").alias("first_price_key"))
 
 
-def mark_duplicates(facts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``is_duplicate``: the fact is in one of the :func:`duplicate_groups` and wasn't loaded first."""
-    firsts = groups.select(*STOCK_DAY, "first_price_key")
+def mark_duplicates(facts: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``is_duplicate``: the fact has the stock and day of one of the :func:`first_facts`, and was loaded later."""
     return join_lookup(facts, firsts, STOCK_DAY, "left", row_id="price_key").selectExpr(
         *facts.columns, "(price_key > first_price_key) is true as is_duplicate"
     )
 
 
-def remove_duplicates(facts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+def remove_duplicates(facts: DataFrame) -> DataFrame:
     """Keep only the first-loaded fact of each stock and date."""
-    marked = mark_duplicates(facts, duplicate_groups(facts) if groups is None else groups)
-    return marked.where("not is_duplicate").drop("is_duplicate")
+    firsts = materialize(first_facts(facts, materialize(duplicate_groups(facts))))
+    return mark_duplicates(facts, firsts).where("not is_duplicate").drop("is_duplicate")

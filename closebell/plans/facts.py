@@ -1,23 +1,25 @@
-"""Jobs that put bars into the fact table: a full reload, a merge, and re-keying."""
+"""Jobs that put bars into the fact table: a full reload, an append, a merge, and re-keying."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from closebell.functions import dates
 from closebell.operators import facts, upkeep
-from closebell.operators.keys import highest_key
-from closebell.operators.layout import PARTITION, FactLayout
 from closebell.operators.staging import ROW_TARGET
 from closebell.plans.concurrency import run_together
+from closebell.plans.delivery import Delivery, check_delivery
+from closebell.plans.fact_files import HighestKeys, highest_keys, rewrite_facts, write_facts
+from closebell.plans.quarantine import extend_quarantine
+from closebell.plans.screening import set_aside
+from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.schemas import FACTS, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
 from closebell.sources.scratch import materialize
-from closebell.sources.store import Store, Table
+from closebell.sources.store import Change, Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +28,9 @@ log = logging.getLogger(__name__)
 class LoadReport:
     """What a reload did. Skipped lines have an unknown date or symbol; violating ones break a column's constraint.
 
-    ``rows_stored`` counts the table before a clean-up took ``rows_expired`` from it. The unknown symbols are stored by
-    name in the table ``unknown_symbols``.
+    Malformed lines, whose cells don't line up with the columns, count among the violating ones. ``rows_stored`` counts
+    the table before a clean-up took ``rows_expired`` from it. The unknown symbols are stored by name in the table
+    ``unknown_symbols``.
     """
 
     status: str
@@ -41,8 +44,10 @@ class LoadReport:
     target_met: bool
     cleanup_ran: bool
     rows_expired: int = 0
+    rows_malformed: int = 0
 
 
+@followed_by_sql_tables
 def reload_facts(
     store: Store,
     lines: DataFrame,
@@ -56,68 +61,81 @@ def reload_facts(
     The table is always written compact and clustered. A run whose number is a multiple of ``cleanup_every`` also
     applies retention. With ``all_or_nothing``, a single violating line fails the load: facts and log stay as they
     were, and its rejects join the quarantine, to show what to fix. ``marks`` are committed with a successful load.
+
+    The lines are read once, and the loadable ones twice more: to sample the bounds of their files and to write those.
     """
-    now = dates.now()
-    checked, (runs, last_id) = run_together(
+    now, stocks = dates.now(), store.read(STOCKS.name)
+    delivery, (runs, last_id) = run_together(
         store.spark,
-        lambda: materialize(facts.check_bars(lines, store.read(STOCKS.name))),
+        lambda: check_delivery(lines, stocks, upkeep.retention_cutoff(as_of)),
         store.read(RUN_LOG).selectExpr("count(*)", "coalesce(max(id), 0)").first,
     )
-    counts, quarantine, unknown = run_together(
-        store.spark,
-        facts.load_counts(checked).first,
-        lambda: store.write(QUARANTINE.name, facts.quarantined_bars(checked, facts.delivery_id(checked))),
-        lambda: store.write(UNKNOWN_SYMBOLS.name, facts.unknown_symbols(checked, store.read(STOCKS.name))),
-    )
-    failed = all_or_nothing and counts.rows_violating > 0
-    inserted = 0 if failed else counts.rows_read - counts.rows_skipped - counts.rows_violating
+    failed = all_or_nothing and delivery.rows_violating > 0
     cleanup = not failed and cleanup_every is not None and (runs + 1) % cleanup_every == 0
     if failed:
-        store.commit(extend_quarantine(store, checked), unknown)
+        writes = [lambda: extend_quarantine(store, delivery, loaded=False)]
     else:
-        loaded = facts.build_facts(facts.accepted_bars(checked), now)
-        written = run_together(
-            store.spark,
-            lambda: write_facts(store, upkeep.retained_facts(loaded, as_of) if cleanup else loaded),
-            lambda: log_run(store, last_id + 1, now, inserted, cleanup),
-        )
-        store.commit(*written, quarantine, unknown, marks=marks)
-
-    remaining = store.read(FACTS.name).count()
-    stored = inserted if cleanup else remaining
+        loaded = facts.build_facts(delivery.accepted, now)
+        kept = upkeep.retained_facts(loaded, as_of) if cleanup else loaded
+        writes = [
+            lambda: write_facts(store, kept, figures=delivery.layout_figures),
+            lambda: store.write(QUARANTINE.name, facts.quarantined_bars(delivery.rejected, delivery.id, now)),
+            lambda: log_run(store, last_id + 1, now, delivery.rows_accepted, cleanup),
+        ]
+    *written, malformed, unknown = run_together(
+        store.spark,
+        *writes,
+        lambda: store.write(UNKNOWN_SYMBOLS.name, facts.unknown_symbols(delivery.rejected, stocks)),
+        lambda: malformed_records(store, delivery),
+        facts.unknown_counts(delivery.rejected).first,
+    )
+    keys = HighestKeys(delivery.last_line, delivery.highest_stock_key)
+    store.commit(*written, *malformed, marks=None if failed else {**(marks or {}), **keys.mark(written[0])})
+
+    stored = store.read(FACTS.name).count() if failed else delivery.rows_accepted
     report = LoadReport(
         status="failed" if failed else "loaded",
-        **counts.asDict(),
-        rows_inserted=inserted,
+        rows_read=delivery.rows_read,
+        rows_skipped=delivery.rows_skipped,
+        rows_violating=delivery.rows_violating,
+        **unknown.asDict(),
+        rows_inserted=0 if failed else delivery.rows_accepted,
         rows_stored=stored,
         target_met=stored >= ROW_TARGET,
         cleanup_ran=cleanup,
-        rows_expired=stored - remaining,
+        rows_expired=delivery.rows_expired if cleanup else 0,
+        rows_malformed=delivery.rows_malformed,
     )
     log.log(logging.ERROR if failed else logging.INFO, "fact load: %s; rejects are in %s", report, QUARANTINE.name)
     return report
 
 
+@followed_by_sql_tables
 def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
     """Merge new, late and corrected bars into the facts, rewriting only the files that hold one of their days.
 
     Returns every fact afterwards with the ``action`` taken on it. Merging the same lines again changes no value.
     """
     now = dates.now()
-    checked = materialize(facts.check_bars(lines, store.read(STOCKS.name)))
-    latest = materialize(facts.latest_bars(facts.accepted_bars(checked)))
-    table = store.table(FACTS)
+    delivery, keys = receive(store, lines)
+    latest = materialize(facts.latest_bars(delivery.accepted))
     touched, untouched = store.split(
-        table, lambda stored: facts.facts_of(upkeep.on_days_of(stored, latest, "date_key"), latest)
+        store.table(FACTS), lambda stored: facts.facts_of(upkeep.on_days_of(stored, latest, "date_key"), latest)
     )
-    last_key = highest_key(store.read(table), "price_key")
-    overwritten, inserted, quarantine = run_together(
+
+    def insert() -> Table:
+        missing = facts.missing_facts(store.read(touched), latest, delivery.key_offset(keys), now)
+        return write_facts(store, missing, figures=delivery.layout_figures)
+
+    overwritten, inserted, quarantine, malformed = run_together(
         store.spark,
         lambda: rewrite_facts(store, touched, lambda stored: facts.overwrite_facts(stored, latest, now)),
-        lambda: write_facts(store, facts.missing_facts(store.read(touched), latest, last_key, now)),
-        lambda: extend_quarantine(store, checked),
+        insert,
+        lambda: extend_quarantine(store, delivery),
+        lambda: malformed_records(store, delivery),
     )
-    store.commit(untouched.plus(overwritten, inserted), quarantine)
+    merged = untouched.plus(overwritten, inserted)
+    store.commit(merged, quarantine, *malformed, marks=delivery.keys_after(keys).mark(merged))
     log.info("merged bars into the facts, rewriting %d files", len(touched.paths))
     return (
         FACTS.conform(store.read(overwritten), "action")
@@ -126,6 +144,7 @@ def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
     )
 
 
+@followed_by_sql_tables
 def rekey_facts(store: Store) -> DataFrame:
     """Move facts to their symbol's current version, so that reports see a changed company's whole history again.
 
@@ -145,43 +164,30 @@ def rekey_facts(store: Store) -> DataFrame:
     return moved(store.read(written))
 
 
-def last_price_key(store: Store) -> int:
-    """The highest key among the stored facts, or 0."""
-    return store.read(FACTS).selectExpr("coalesce(max(price_key), 0)").first()[0]
-
-
-def facts_to_append(checked: DataFrame, last_key: int) -> tuple[DataFrame, int]:
-    """The accepted ones among checked lines as facts, keyed in line order above ``last_key``, and the new last key."""
-    first_line, last_line = checked.selectExpr("coalesce(min(line_id), 1)", "coalesce(max(line_id), 0)").first()
-    offset = last_key + 1 - first_line
-    return facts.build_facts(facts.accepted_bars(checked), dates.now(), offset), last_line + offset
-
-
-def write_facts(store: Store, rows: DataFrame, slices: int | None = None) -> Table:
-    """Write facts in the clustered layout, for the caller to commit."""
-    layout = FactLayout.fitted_to(rows, store.table(FACTS).group_rows)
-    return store.write(FACTS.name, layout.clustered(rows, slices), [PARTITION], layout.group_rows)
+def receive(store: Store, lines: DataFrame) -> tuple[Delivery, HighestKeys]:
+    """The start of an incremental load: its checked lines and the keys in use. No stored fact is read."""
+    return tuple(
+        run_together(store.spark, lambda: check_delivery(lines, store.read(STOCKS.name)), lambda: highest_keys(store))
+    )
 
 
-def rewrite_facts(store: Store, files: Table, change: Callable[[DataFrame], DataFrame]) -> Table:
-    """Write what a change makes of some stored files. Their layout carries over, so nothing is shuffled for it."""
-    stored = store.read(files)
-    if PARTITION not in stored.columns:
-        return store.write(FACTS.name, change(stored))
-    layout = FactLayout.fitted_to(stored, files.group_rows)
-    return store.write(FACTS.name, layout.sorted(change(stored)), [PARTITION], layout.group_rows)
+def append_facts(store: Store, delivery: Delivery, keys: HighestKeys, waiting: str = "false") -> Change:
+    """The facts with a delivery's accepted lines added in order above ``keys``, then the quarantine with its others.
 
+    See :func:`extend_quarantine` for ``waiting``.
+    """
+    added = facts.build_facts(delivery.accepted, dates.now(), delivery.key_offset(keys))
+    grown, quarantine = run_together(
+        store.spark,
+        lambda: store.appended(write_facts(store, added, figures=delivery.layout_figures)),
+        lambda: extend_quarantine(store, delivery, waiting=waiting),
+    )
+    return Change([grown, quarantine], delivery.keys_after(keys).mark(grown))
 
-def extend_quarantine(store: Store, checked: DataFrame, delivery: str | None = None) -> Table:
-    """The quarantine with the rejected ones among checked lines added, for the caller to commit.
 
-    If they are only part of a ``delivery``, pass its id. A delivery that comes again adds nothing.
-    """
-    delivery = delivery or facts.delivery_id(checked)
-    rejects = facts.quarantined_bars(checked, delivery)
-    earlier = store.read(QUARANTINE).where(F.col("delivery_id") == delivery)
-    same_line = [rejects[name].eqNullSafe(earlier[name]) for name in QUARANTINE.columns]
-    return store.appended(store.write(QUARANTINE.name, rejects.join(earlier, same_line, "left_anti")))
+def malformed_records(store: Store, delivery: Delivery) -> list[Table]:
+    """:func:`set_aside` for a delivery, which knows without looking whether it has any."""
+    return set_aside(store, delivery.rejected) if delivery.rows_malformed else []
 
 
 def log_run(store: Store, run_id: int, run_at: datetime, rows_inserted: int, cleanup_ran: bool) -> Table:

@@ -3,27 +3,44 @@
 A batch only appends its rows to a table's deltas. Readers combine them with the base, and maintenance folds them in.
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebell.functions import exact
 from closebell.operators.upkeep import on_days_of
+from closebell.plans.concurrency import run_together
 from closebell.schemas import PERCENT, PRICE, TableSchema
 from closebell.sources.store import Store, Table
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class FoldReport:
+    """A live table's unfolded deltas, and the rows stored in them and its base, before and after a fold."""
+
+    table_name: str
+    deltas_before: int
+    rows_before: int
+    deltas_after: int
+    rows_after: int
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """Rows of one natural key, which starts with a day, combine into one.
 
-    The columns ``summed`` add up, and any others come from the row with the highest ``line_id``.
+    The columns ``summed`` add up, and any others come from the row with the highest ``line_id``, or the lowest.
     """
 
     schema: TableSchema
     summed: tuple[str, ...] = ()
+    first_line_wins: bool = False
 
     @property
     def base(self) -> TableSchema:
@@ -35,8 +52,9 @@ class LiveTable:
 
     def combined(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
+        pick = F.min_by if self.first_line_wins else F.max_by
         aggregates = [
-            (F.sum(name) if name in self.summed else F.max_by(name, "line_id")).alias(name)
+            (F.sum(name) if name in self.summed else pick(name, "line_id")).alias(name)
             for name in self.schema.columns
             if name not in self.schema.natural_key
         ]
@@ -51,11 +69,20 @@ class LiveTable:
         """The current rows, or only those with one of the given ``keys``."""
         rows = store.read(self.base).union(store.read(self.deltas))
         rows = rows if keys is None else self._matching(rows, keys)
-        return self.combined(rows) if store.table(self.deltas).paths else rows
+        return self.combined(rows) if self.pending_deltas(store) else rows
+
+    def pending_deltas(self, store: Store) -> int:
+        """How many deltas have been appended since the last fold."""
+        return len(store.table(self.deltas).paths)
+
+    def stored_rows(self, store: Store) -> int:
+        """The rows in base and deltas, from their footers."""
+        table = store.table(self.base).plus(store.table(self.deltas))
+        return store.read(table).count() if table.paths else 0
 
     def fold(self, store: Store) -> list[Table]:
         """Write the base files that the deltas touch anew, for the caller to commit along with the emptied deltas."""
-        if not store.table(self.deltas).paths:
+        if not self.pending_deltas(store):
             return []
         deltas = store.read(self.deltas)
         touched, untouched = store.split(store.table(self.base), lambda rows: self._matching(rows, deltas))
@@ -63,8 +90,10 @@ class LiveTable:
         return [untouched.plus(store.write(self.base.name, merged)), Table(self.deltas.name, self.schema.ddl)]
 
     def _matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        key = list(self.schema.natural_key)
-        return on_days_of(rows, keys, key[0]).join(keys, key, "left_semi")
+        key = self.schema.natural_key
+        wanted = keys.selectExpr(*(f"{name} as _{name}" for name in key))
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key]
+        return on_days_of(rows, keys, key[0]).join(wanted, same, "left_semi")
 
 
 LATEST_BARS = LiveTable(
@@ -116,7 +145,44 @@ SECTOR_SUMS = LiveTable(
     summed=tuple(_SECTOR_SUMS),
 )
 
-LIVE_TABLES = (LATEST_BARS, SECTOR_BARS, SECTOR_SUMS)
+VOLUME_ALERTS = LiveTable(
+    TableSchema(
+        "volume_alerts",
+        {"symbol": "string", "bar_date": "date", "line_id": "bigint", "volume": "bigint", "company_name": "string"},
+        natural_key=("bar_date", "symbol"),
+    ),
+    first_line_wins=True,
+)
+
+_COUNTERS = ("total_rows", "bad_prices", "bad_hl", "nulls", "null_returns", "bad_dates", "late_rows")
+QUALITY_COUNTERS = LiveTable(
+    TableSchema(
+        "quality_counters",
+        {"landing_date": "date", **dict.fromkeys(_COUNTERS, "bigint")},
+        natural_key=("landing_date",),
+    ),
+    summed=_COUNTERS,
+)
+
+LIVE_TABLES = (LATEST_BARS, SECTOR_BARS, SECTOR_SUMS, VOLUME_ALERTS, QUALITY_COUNTERS)
+
+
+def fold_deltas(store: Store) -> list[FoldReport]:
+    """Fold what the streams have appended into the bases of all live tables, which then hold one row per key.
+
+    All tables change in one commit, and readers get the same rows before and after it. The streams' progress is left
+    as it is, so they resume where they were. Without deltas nothing is written.
+    """
+
+    def fold(live: LiveTable) -> tuple[list[Table], FoldReport]:
+        deltas, rows, tables = live.pending_deltas(store), live.stored_rows(store), live.fold(store)
+        return tables, FoldReport(live.schema.name, deltas, rows, 0, store.read(tables[0]).count() if tables else rows)
+
+    written, reports = zip(*run_together(store.spark, *(partial(fold, live) for live in LIVE_TABLES)))
+    if any(written):
+        store.commit(*(table for tables in written for table in tables))
+        log.info("folded live tables: %s", reports)
+    return list(reports)
 
 
 def sector_daily(store: Store) -> DataFrame:
@@ -137,4 +203,7 @@ def sector_daily(store: Store) -> DataFrame:
 
 
 # What SQL users see of the live tables.
-VIEWS: Mapping[str, Callable[[Store], DataFrame]] = {"latest_bars": LATEST_BARS.read, "live_sector_daily": sector_daily}
+VIEWS: Mapping[str, Callable[[Store], DataFrame]] = {
+    **{live.schema.name: live.read for live in (LATEST_BARS, VOLUME_ALERTS, QUALITY_COUNTERS)},
+    "live_sector_daily": sector_daily,
+}

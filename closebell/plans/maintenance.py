@@ -1,12 +1,11 @@
-"""Keep the stored tables small and fast: retention, duplicate removal, compaction, layout and statistics."""
+"""Keep the stored tables small and fast: retention, duplicate removal, layout, statistics, and runs of them all."""
 
 import logging
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,23 +14,23 @@ from closebell import schemas
 from closebell.functions import dates
 from closebell.operators import upkeep
 from closebell.operators.layout import UNDATED
+from closebell.operators.ordering import with_position
 from closebell.operators.skew import estimated_bytes
+from closebell.plans.compaction import BATCH_FILES, compact_tables
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import rewrite_facts, write_facts
-from closebell.plans.live_tables import LIVE_TABLES
+from closebell.plans.fact_files import rewrite_facts, write_facts
+from closebell.plans.live_tables import fold_deltas
+from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.plans.summaries import refresh_summaries
 from closebell.reports import housekeeping
-from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS, TableSchema
-from closebell.sources.scratch import materialize
+from closebell.sources.scratch import materialize, scratch_table
 from closebell.sources.store import Store, Table
 from closebell.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 CLUSTERED_FILE_BYTES = 128 << 20
-# Files of this size already cost little to open. Merging further would rewrite much more, in fewer tasks.
-COMPACTED_FILE_BYTES = 32 << 20
 STATISTICS = "table_statistics"
 SKIPPED = "skipped"
 
@@ -61,6 +60,7 @@ class MaintenanceReport:
     steps: dict[str, str]
 
 
+@followed_by_sql_tables
 def run_maintenance(
     store: Store,
     as_of: date,
@@ -95,6 +95,7 @@ def run_maintenance(
     return MaintenanceReport(found, rows_after, steps)
 
 
+@followed_by_sql_tables
 def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS) -> int:
     """Delete the facts that are at least ``years`` old and return their number.
 
@@ -112,13 +113,22 @@ def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS)
     return doomed
 
 
-def remove_duplicates(store: Store) -> None:
-    """Delete all but the first-loaded fact of each stock and date."""
-    _delete_facts(store, materialize(upkeep.duplicate_groups(store.read(FACTS.name))), cutoff=date.min)
+@followed_by_sql_tables
+def remove_duplicates(store: Store, batch_files: int = BATCH_FILES) -> int:
+    """Delete all but the first-loaded fact of each stock and date, and return how many went.
+
+    Only files that hold a duplicate are rewritten, ``batch_files`` at a time and with a commit after each batch, so a
+    run that stops keeps what it has done. A table without duplicates is read once, for two of its columns.
+    """
+    groups = materialize(upkeep.duplicate_groups(store.read(FACTS.name)))
+    if surplus := groups.agg(F.sum(F.col("cnt") - 1)).first()[0]:
+        _delete_facts(store, groups, date.min, batch_files)
+    return surplus or 0
 
 
+@followed_by_sql_tables
 def lay_out_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
-    """Rewrite all facts so that a filter on dates, a stock, a sector, a tier or a country reads little of them."""
+    """Rewrite all facts so that a filter on dates, heavy volume, a stock, sector, tier or country reads few of them."""
     facts = store.read(FACTS.name)
     slices = max(store.spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(facts) / target_bytes))
     store.commit(write_facts(store, facts, slices))
@@ -130,28 +140,6 @@ def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> Non
     refresh_statistics(store, [FACTS])
 
 
-def compact_tables(store: Store, names: Iterable[str] | None = None, target_bytes: int = COMPACTED_FILE_BYTES) -> int:
-    """Merge small files, partition by partition and without changing a row, and return how many were merged.
-
-    Without ``names``, this covers all tables but the inputs, which belong to their producers, and the summaries,
-    which every refresh lays out anew.
-    """
-    if names is None:
-        names = Warehouse.of(store).names - {*SUMMARIES, *(schema.name for schema in schemas.INPUTS)}
-    parts = [part for name in names for part in store.partitions(store.table(name)).items()]
-    outcomes = run_together(store.spark, *(partial(_compacted, store, *part, target_bytes) for part in parts))
-    changed = [replace(store.table(name), paths=()) for name in {part.name for part, merged in outcomes if merged}]
-    if changed:
-        store.commit(*(table.plus(*(part for part, _ in outcomes if part.name == table.name)) for table in changed))
-    return sum(merged for _, merged in outcomes)
-
-
-def fold_deltas(store: Store) -> None:
-    """Fold what the streams have appended into their tables' bases, so that readers have nothing left to combine."""
-    if tables := list(chain(*run_together(store.spark, *(partial(live.fold, store) for live in LIVE_TABLES)))):
-        store.commit(*tables)
-
-
 def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STAR) -> None:
     """Replace the stored column statistics of ``tables``."""
     statistics = housekeeping.table_statistics(Warehouse.of(store), tables)
@@ -206,44 +194,27 @@ def _split_at_year(store: Store, cutoff: date) -> tuple[Table, Table]:
     return old, rest if old.paths else table
 
 
-def _delete_facts(store: Store, groups: DataFrame, cutoff: date) -> None:
-    """Delete the later facts of the duplicate ``groups`` and all dated up to ``cutoff``, in one rewrite."""
-
-    def marked(facts: DataFrame) -> DataFrame:
-        return upkeep.mark_duplicates(facts, groups)
-
-    doomed = F.col("is_duplicate") | dates.on_calendar(last=cutoff)
+def _delete_facts(store: Store, groups: DataFrame, cutoff: date, batch_files: int = BATCH_FILES) -> None:
+    """Delete the later facts of the duplicate ``groups`` and all dated up to ``cutoff``, rewriting each file once."""
     old_years, table = _split_at_year(store, cutoff)
-    touched, table = store.split(table, lambda facts: marked(facts).where(doomed))
-    if touched.paths:
-        survivors = rewrite_facts(store, touched, lambda facts: marked(facts).where(~doomed).drop("is_duplicate"))
-        table = table.plus(survivors)
-    if touched.paths or old_years.paths:
+    if old_years.paths:
         store.commit(table)
+    firsts = materialize(upkeep.first_facts(store.read(table), groups))
+    doomed = F.col("is_duplicate") | dates.on_calendar(last=cutoff)
 
+    def survivors(facts: DataFrame) -> DataFrame:
+        return upkeep.mark_duplicates(facts, firsts).where(~doomed).drop("is_duplicate")
 
-def _compacted(store: Store, partition: str | None, table: Table, target_bytes: int) -> tuple[Table, int]:
-    """One partition of a table with its small files merged, and the number of files that this replaces.
+    files = store.files_with(table, lambda facts: upkeep.mark_duplicates(facts, firsts).where(doomed))
+    for paths in _in_batches(files, batch_files):
+        touched, rest = store.split_files(store.table(FACTS), paths)
+        store.commit(rest.plus(rewrite_facts(store, touched, survivors)))
 
-    The small files of a year of facts are laid out anew together, so compaction keeps what filters can skip.
-    """
-    small = store.files(table).where(F.col("length") < target_bytes).select("length", "path").collect()
-    groups = _pack(small, target_bytes)
-    if not groups:
-        return table, 0
-    replaced, rest = store.split_files(table, chain(*groups))
-    if partition is None:
-        return rest.plus(store.write(table.name, store.read_grouped(table, groups))), len(replaced.paths)
-    return rest.plus(write_facts(store, store.read(replaced), len(groups))), len(replaced.paths)
-
-
-def _pack(files: Iterable[tuple[int, str]], capacity: int) -> list[list[str]]:
-    """Fill bins of ``capacity`` bytes with files, the smallest first, and return those that hold several."""
-    bins, room = [], 0
-    for length, path in sorted(files):
-        if length > room or not bins:
-            bins.append([])
-            room = capacity
-        bins[-1].append(path)
-        room -= length
-    return [paths for paths in bins if len(paths) > 1]
+
+def _in_batches(files: DataFrame, size: int) -> Iterator[list[str]]:
+    """All values of ``path``, so many at a time. Their order keeps the files of a folder together."""
+    count = files.count()
+    numbered = scratch_table(with_position(files, ["path"]), "files") if count > size else None
+    for start in range(0, count, size):
+        batch = files if numbered is None else numbered.where(F.col("position").between(start + 1, start + size))
+        yield [row.path for row in batch.collect()]

@@ -1,6 +1,7 @@
 """Recover the bars that loads skip because the warehouse doesn't know their symbol."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from closebell.operators import facts, versions
 from closebell.operators.dimensions import resolve_company_keys
 from closebell.operators.keys import highest_key
 from closebell.plans.concurrency import run_together
+from closebell.plans.delivery import check_delivery
 from closebell.plans.dimensions import extend_lookups
-from closebell.plans.facts import extend_quarantine, facts_to_append, last_price_key, write_facts
+from closebell.plans.facts import append_facts, receive
+from closebell.plans.screening import set_aside, well_formed
+from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.reports import measures as m
 from closebell.reports.star import with_date_parts
 from closebell.schemas import FACTS, STOCKS, UNKNOWN_SYMBOLS
@@ -29,29 +33,34 @@ def report_unknown_symbols(store: Store, lines: DataFrame) -> DataFrame:
     return store.read(UNKNOWN_SYMBOLS)
 
 
+@followed_by_sql_tables
 def onboard_new_symbols(store: Store, price_lines: DataFrame, company_lines: DataFrame) -> DataFrame:
     """Add the companies for which bars are waiting, and append those bars, all in one commit and without a reload.
 
     A line waits if its date is usable and its symbol has no current version. Waiting lines that still can't be loaded
-    are quarantined. Returns each added symbol with the extent of its new facts; a rerun finds none left to add.
+    are quarantined. The same commit resolves the recovered lines that earlier loads had quarantined, and takes the
+    added symbols off the unknown ones. Returns each with the extent of its new facts; a rerun finds none left to add.
     """
-    checked = materialize(facts.check_bars(price_lines, store.read(STOCKS.name)))
-    waiting = checked.where((F.col("reason") == facts.UNKNOWN_SYMBOL) & F.col("symbol").isNotNull())
-    *lookups, added = _write_companies(store, company_lines, waiting.select("symbol").distinct())
+    delivery, keys = receive(store, price_lines)
+    is_waiting = f"reason = '{facts.UNKNOWN_SYMBOL}' and symbol is not null"
+    waiting = delivery.rejected.where(is_waiting)
+    symbols = waiting.select("symbol").distinct()
+    *lookups, added = _write_companies(store, well_formed(company_lines), symbols, keys.stock_key)
 
-    rechecked = materialize(facts.check_bars(facts.rejected_bars(waiting).drop("reason"), store.read(added)))
-    last_key = last_price_key(store)
-    recovered, quarantine = run_together(
+    rechecked = replace(check_delivery(facts.rejected_bars(waiting).drop("reason"), store.read(added)), id=delivery.id)
+    still_unknown = store.read(UNKNOWN_SYMBOLS).join(store.read(added), "symbol", "left_anti")
+    recovered, unknown, malformed = run_together(
         store.spark,
-        lambda: write_facts(store, facts_to_append(rechecked, last_key)[0]),
-        lambda: extend_quarantine(store, rechecked, facts.delivery_id(checked)),
+        lambda: append_facts(store, rechecked, keys, is_waiting),
+        lambda: [store.write(UNKNOWN_SYMBOLS.name, still_unknown)] if UNKNOWN_SYMBOLS.name in store.tables else [],
+        lambda: set_aside(store, delivery.rejected, company_lines),
     )
-    store.commit(*lookups, store.appended(added), store.appended(recovered), quarantine)
-    log.info("added %d symbols and recovered %d facts", store.read(added).count(), store.read(recovered).count())
-    return _extent_of_new_facts(store, store.read(added), last_key, rechecked)
+    store.commit(*lookups, store.appended(added), *recovered.tables, *unknown, *malformed, marks=recovered.marks)
+    log.info("added %d symbols and recovered %d facts", store.read(added).count(), rechecked.rows_accepted)
+    return _extent_of_new_facts(store, store.read(added), keys.price_key, rechecked.rejected)
 
 
-def _write_companies(store: Store, company_lines: DataFrame, symbols: DataFrame) -> list[Table]:
+def _write_companies(store: Store, company_lines: DataFrame, symbols: DataFrame, fact_stock_key: int) -> list[Table]:
     """Write the extended lookups, and then a first version for each of the ``symbols`` that has a company line."""
     now, stocks = dates.now(), store.read(STOCKS.name)
     companies = materialize(versions.latest_snapshots(company_lines).join(symbols, "symbol", "left_semi"))
@@ -59,12 +68,11 @@ def _write_companies(store: Store, company_lines: DataFrame, symbols: DataFrame)
     wh = Warehouse.of(store, *lookups)
     opened = resolve_company_keys(versions.versions_from_snapshots(companies, stocks, wh.sectors), wh)
     # Above the facts' keys too, so that no fact with a dangling key comes to belong to a new company.
-    used_keys = stocks.select("stock_key").union(store.read(FACTS).select("stock_key"))
-    keyed = versions.with_stock_keys(opened, highest_key(used_keys, "stock_key"))
+    keyed = versions.with_stock_keys(opened, F.greatest(highest_key(stocks, "stock_key"), F.lit(fact_stock_key)))
     return [*lookups, store.write(STOCKS.name, versions.as_stock_rows(keyed, now))]
 
 
-def _extent_of_new_facts(store: Store, added: DataFrame, last_key: int, rechecked: DataFrame) -> DataFrame:
+def _extent_of_new_facts(store: Store, added: DataFrame, last_key: int, rejects: DataFrame) -> DataFrame:
     measures = m.Measures(
         fact_rows=m.rows(),
         first_date=m.extreme("min", "full_date"),
@@ -72,11 +80,11 @@ def _extent_of_new_facts(store: Store, added: DataFrame, last_key: int, rechecke
         total_volume=m.total(m.VOLUME, 0),
     )
     loaded = measures.by(with_date_parts(store.read(FACTS).where(F.col("price_key") > last_key)), "stock_key")
-    rejected = rechecked.groupBy("stock_key").agg(F.count("reason").alias("rejected_lines"))
+    rejected = rejects.groupBy("stock_key").agg(F.count("*").alias("rejected_lines"))
     return (
         versions.with_sector_name(added, Warehouse.of(store).sectors)
         .join(loaded, "stock_key", "left")
-        .join(rejected, "stock_key")
-        .fillna({"fact_rows": 0})
+        .join(rejected, "stock_key", "left")
+        .fillna({"fact_rows": 0, "rejected_lines": 0})
         .select("symbol", "stock_key", "company_name", "sector_name", *measures.names, "rejected_lines")
     )

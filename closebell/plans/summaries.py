@@ -1,6 +1,5 @@
 """Keep the stored summaries in step with the facts, in full or only where new bars fall."""
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -8,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from closebell.functions import dates
 from closebell.operators import facts
 from closebell.operators.layout import rows_per_group
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import extend_quarantine, facts_to_append, last_price_key, write_facts
+from closebell.plans.facts import append_facts, malformed_records, receive
+from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.reports import monthly_bars, sketches
 from closebell.reports.summaries import STORED_ORDERS, SUMMARIES
-from closebell.schemas import FACTS, STOCKS
+from closebell.schemas import FACTS
 from closebell.sources.scratch import materialize
 from closebell.sources.store import Store, Table
 from closebell.sources.warehouse import Warehouse
@@ -73,20 +74,17 @@ def refresh_symbol_sketches(store: Store) -> DataFrame:
     return store.read(SYMBOL_SKETCHES)
 
 
+@followed_by_sql_tables
 def append_bars(store: Store, lines: DataFrame) -> DataFrame:
     """Append the loadable price lines to the facts and fold them into the stored monthly bars, in one commit.
 
     The stored facts aren't read again for this, unless the monthly bars are missing or another job has changed the
     facts since. Returns the stock-months that received bars, with their number in ``new_bars``.
     """
-    stored = store.table(FACTS)
-    checked, months, last_key = run_together(
-        store.spark,
-        lambda: materialize(facts.check_bars(lines, store.read(STOCKS.name))),
-        lambda: _current_monthly_bars(store, stored),
-        lambda: last_price_key(store),
+    (delivery, highest), months = run_together(
+        store.spark, lambda: receive(store, lines), lambda: _current_monthly_bars(store, store.table(FACTS))
     )
-    added, _ = facts_to_append(checked, last_key)
+    added = facts.build_facts(delivery.accepted, dates.now(), delivery.key_offset(highest))
 
     def fold_in() -> tuple[Table, Table]:
         arrivals = materialize(monthly_bars.summarize(added))
@@ -94,11 +92,12 @@ def append_bars(store: Store, lines: DataFrame) -> DataFrame:
         touched, untouched = store.split(months, lambda rows: rows.join(arrivals, keys, "left_semi"))
         return untouched, _write_monthly_bars(store, monthly_bars.merge(store.read(touched), arrivals))
 
-    new_facts, quarantine, (untouched, rewritten) = run_together(
-        store.spark, lambda: write_facts(store, added), lambda: extend_quarantine(store, checked), fold_in
+    appended, malformed, (untouched, rewritten) = run_together(
+        store.spark, lambda: append_facts(store, delivery, highest), lambda: malformed_records(store, delivery), fold_in
     )
-    grown = stored.plus(new_facts)
-    store.commit(grown, quarantine, untouched.plus(rewritten), marks={MONTHLY_BARS: _fingerprint(grown)})
+    grown, quarantine = appended.tables
+    marks = {**appended.marks, MONTHLY_BARS: grown.fingerprint}
+    store.commit(grown, quarantine, *malformed, untouched.plus(rewritten), marks=marks)
     return store.read(rewritten).where("new_bars > 0")
 
 
@@ -110,7 +109,7 @@ def _write_summary(store: Store, name: str, rows: DataFrame) -> Table:
 
 
 def _current_monthly_bars(store: Store, stored_facts: Table) -> Table:
-    if store.mark(MONTHLY_BARS) == _fingerprint(stored_facts):
+    if store.mark(MONTHLY_BARS) == stored_facts.fingerprint:
         return store.table(MONTHLY_BARS)
     log.info("building %s from all facts", MONTHLY_BARS)
     return _write_monthly_bars(store, monthly_bars.summarize(store.read(stored_facts)))
@@ -118,8 +117,3 @@ def _current_monthly_bars(store: Store, stored_facts: Table) -> Table:
 
 def _write_monthly_bars(store: Store, months: DataFrame) -> Table:
     return store.write(MONTHLY_BARS, months.orderBy("year", "month", "stock_key"))
-
-
-def _fingerprint(table: Table) -> str:
-    """Tells one state of a table from another, since written folders never change."""
-    return hashlib.sha256("\n".join(table.paths).encode()).hexdigest()

@@ -1,5 +1,6 @@
-"""Look-ups by symbol, segment and period that read little of the stored tables."""
+"""Look-ups by symbol, segment, period and volume that read little of the stored tables."""
 
+import calendar
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -11,6 +12,7 @@ from closebell.plans.maintenance import lay_out_facts
 from closebell.plans.summaries import refresh_all_summaries
 from closebell.reports import lookups
 from closebell.reports.lookups import DAILY, MONTHLY, QUARTERLY
+from closebell.reports.studies import SPIKE_VOLUME
 from closebell.sources.store import Store
 from closebell.sources.warehouse import Warehouse
 
@@ -49,6 +51,28 @@ def segment_lookups(
     )
 
 
+def date_volume_lookups(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    day: date = date(2025, 3, 14),
+    month: tuple[int, int] = (2025, 3),
+    volume_above: int = SPIKE_VOLUME,
+) -> DataFrame:
+    """Lay out the facts, and return from them the whole market's bars of a day, of a month, and with heavy volume."""
+    store = Store.working_copy(spark, folder, target)
+    lay_out_facts(store)
+    wh = Warehouse.of(store)
+    found = {
+        "day": lookups.keyed_facts(wh, day, day),
+        "month": lookups.keyed_facts(wh, date(*month, 1), date(*month, calendar.monthrange(*month)[1])),
+        "heavy_volume": lookups.heavy_facts(wh, volume_above),
+    }
+    return lookups.with_symbol_and_date(wh, _stacked(found)).select(
+        "lookup", "price_key", "full_date", "stock_key", "symbol", "close_price", "volume", "daily_return_pct"
+    )
+
+
 def summary_lookups(
     spark: SparkSession,
     folder: str,

@@ -24,6 +24,15 @@ select lookup, year, month, count(*) as row_count, count(distinct stock_key) as
 from found where year is not null group by all
 """
 
+DATE_VOLUME_LOOKUPS = f"""
+with {FACTS},
+found as (
+    select 'day' as lookup, * from facts where full_date = date '2025-03-14'
+    union all select 'month', * from facts where year = 2025 and month = 3
+    union all select 'heavy_volume', * from facts where volume > 500000000 and full_date is not null)
+select lookup, price_key, full_date, stock_key, symbol, close_price, volume, daily_return_pct from found
+"""
+
 SUMMARY_LOOKUPS = f"""
 with daily as ({SECTOR_DAILY_SUMMARY}),
 monthly as (select *, make_date(year, month, 1) as first_day from ({STOCK_MONTHLY_SUMMARY})),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebell import schemas
 from closebell.operators import facts, staging
 from closebell.plans import facts as fact_jobs
-from closebell.plans import live_tables, onboarding, runs, summaries
+from closebell.plans import live_tables, onboarding, quarantine, runs, summaries
 from closebell.plans import staging as staging_jobs
 from closebell.queries import DEFAULT_AS_OF
 from closebell.reports.housekeeping import company_overview
@@ -61,6 +61,21 @@ def onboard_new_symbols(spark: SparkSession, folder: str, target: str | None = N
     return onboarding.onboard_new_symbols(store, store.read(PRICE_LINES.name), store.read(schemas.COMPANY_LINES.name))
 
 
+def retry_quarantine(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load those lines set aside by earlier loads that have become loadable, and return every line with its outcome.
+
+    That is ``loaded`` with its new fact, ``resolved_earlier``, or the reason for which it stays in quarantine.
+    """
+    store = Store.working_copy(spark, folder, target)
+    quarantine.retry_quarantine(store, as_of, schemas.QUARANTINE_ARCHIVE)
+    return quarantine.outcomes(store, schemas.QUARANTINE_ARCHIVE).select(
+        *("line_id", "status", "resolved_on", "price_key", "date_key", "stock_key", "sector_key"),
+        *("close_price", "volume", "daily_return_pct"),
+    )
+
+
 def load_facts(spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the facts by the loadable lines of the price CSV files, and return each fact with its line's id."""
     store = Store.working_copy(spark, folder, target)
@@ -160,12 +175,12 @@ def stream_sector_daily(spark: SparkSession, folder: str, target: str | None = N
 
 def stream_quality_counters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into counters of bad, missing and late values per landing day, and return them."""
-    return _streamed(spark, folder, target, bars.count_quality).read(bars.QUALITY_COUNTERS)
+    return live_tables.QUALITY_COUNTERS.read(_streamed(spark, folder, target, bars.count_quality))
 
 
 def stream_volume_alerts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stream the price lines into one alert per stock and day above 500 million shares, and return the alerts."""
-    return _streamed(spark, folder, target, bars.raise_volume_alerts).read(bars.VOLUME_ALERTS)
+    return live_tables.VOLUME_ALERTS.read(_streamed(spark, folder, target, bars.raise_volume_alerts))
 
 
 def _streamed(spark: SparkSession, folder: str, target: str | None, job: Callable[[Store, DataFrame], None]) -> Store:

@@ -104,6 +104,14 @@ with {_LINES}
 select line_id, raw_symbol as symbol, raw_date as date, reason from checked where reason is not null
 """
 
+RETRY_QUARANTINE = f"""
+with {CURRENT_ROWS}, {_checked("(from quarantined_prices where resolved_on is null)")}
+select line_id, if(resolved_on is null, coalesce(checked.reason, 'loaded'), 'resolved_earlier') as status,
+       if(status = 'loaded', date '2026-05-05', q.resolved_on) as resolved_on,
+       a.date_key, a.stock_key, a.sector_key, a.close_price, a.volume, a.daily_return_pct
+from quarantined_prices q left join checked using (line_id) left join accepted a using (line_id)
+"""
+
 UNKNOWN_SYMBOL_REPORT = f"""
 with {_LINES}
 select symbol, count(*) as skipped_lines, min(full_date) as first_date, max(full_date) as last_date,

@@ -56,3 +56,30 @@ union all select 'dim_market_cap_tier', count(*) from dim_market_cap_tier
 union all select 'dim_stock', count(*) from dim_stock
 union all select 'fact_stock_prices', count(*) from fact_stock_prices
 """
+
+_LOOKUP_KEYS = {
+    "dim_sector": "sector_key",
+    "dim_exchange": "exchange_key",
+    "dim_country": "country_key",
+    "dim_market_cap_tier": "cap_tier_key",
+}
+_KEY_COLUMNS = [
+    ("dim_date", "date_key"),
+    *_LOOKUP_KEYS.items(),
+    *(("dim_stock", key) for key in ("stock_key", *_LOOKUP_KEYS.values())),
+    *(("fact_stock_prices", key) for key in ("price_key", "date_key", "stock_key", *_LOOKUP_KEYS.values())),
+]
+_RETAINED = "where date_key not in (select date_key from dim_date where full_date <= date '2021-05-05')"
+
+# The planner only estimates distinct values, so here they are counted under another name.
+KEY_STATISTICS = f"with {CALENDAR}, dim_date as (from calendar)" + " union all ".join(
+    f"""
+select '{stage}' as stage, '{table}' as table_name, '{key}' as column_name, count(*) as row_count,
+       count(*) as planner_rows, count(*) - count({key}) as null_count, min({key})::bigint as min_key,
+       max({key})::bigint as max_key, count(distinct {key}) as distinct_count
+from {table} {_RETAINED if (stage, table) == ("cleaned", "fact_stock_prices") else ""}"""
+    for stage in ("published", "cleaned")
+    for table, key in _KEY_COLUMNS
+)
+
+PUBLISH_SQL_TABLES = f"select * exclude (distinct_count) from ({KEY_STATISTICS})"

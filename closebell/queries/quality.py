@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators import upkeep, versions
-from closebell.plans import runs
+from closebell.plans import dimensions, runs
 from closebell.queries import DEFAULT_AS_OF
 from closebell.reports import audits, verification
 from closebell.schemas import LOOKUP_KEYS
 from closebell.sources.scratch import materialize
+from closebell.sources.store import Store
 from closebell.sources.warehouse import Warehouse
 
 
@@ -47,7 +48,7 @@ def key_violations(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The stock-days stored more than once, the most repeated first."""
     groups = materialize(upkeep.duplicate_groups(Warehouse.open(spark, folder).facts))
-    return groups.drop("first_price_key").orderBy(F.desc("cnt"), "stock_key", "date_key")
+    return groups.orderBy(F.desc("cnt"), "stock_key", "date_key")
 
 
 def conflicting_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,6 +66,14 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return audits.symbol_coverage(Warehouse.open(spark, folder))
 
 
+def calendar_coverage(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store the date dimension, and return each of its days with its facts and stocks, and whether it is a gap."""
+    store = Store.working_copy(spark, folder, target)
+    dimensions.store_calendar(store)
+    days = audits.calendar_coverage(Warehouse.of(store))
+    return days.withColumns({name: F.col(name).cast("int") for name, kind in days.dtypes if kind == "smallint"})
+
+
 def version_history_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The companies whose version history is broken."""
     return audits.version_history_audit(Warehouse.open(spark, folder))

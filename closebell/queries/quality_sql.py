@@ -1,6 +1,6 @@
 """DuckDB statements of the checks and audits."""
 
-from closebell.queries.shared_sql import CURRENT_ROWS, FACTS, ratio, units
+from closebell.queries.shared_sql import CALENDAR, CURRENT_ROWS, FACTS, ratio, units
 
 # The checks' names are left out: they are wording, not results.
 VERIFY_WAREHOUSE = f"""
@@ -188,3 +188,17 @@ CURRENT_STOCK_VERSIONS = f"""
 with {CURRENT_ROWS}
 select symbol, stock_key, exchange_key, sector_key, country_key, cap_tier_key from current_rows
 """
+
+CALENDAR_COVERAGE = f"""
+with {CALENDAR},
+days as (
+    select calendar.*, count(price_key) as fact_rows, count(distinct stock_key) as stock_count
+    from calendar left join fact_stock_prices using (date_key) group by all)
+select date_key, full_date, day(full_date)::int as day, month, month_name, quarter, year,
+       dayofweek(full_date)::int as day_of_week, day_name, is_weekend, not is_weekend as is_trading_day,
+       false as is_holiday, fiscal_quarter, week(full_date)::int as week_of_year, fact_rows, stock_count,
+       not is_weekend and fact_rows = 0
+           and exists (from days other where other.fact_rows > 0 and other.full_date < days.full_date)
+           and exists (from days other where other.fact_rows > 0 and other.full_date > days.full_date) as is_gap
+from days
+"""

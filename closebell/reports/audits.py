@@ -10,6 +10,7 @@ from closebell import schemas
 from closebell.functions import dates, exact
 from closebell.operators.ordering import with_preceding
 from closebell.operators.skew import join_codes, join_lookup
+from closebell.operators.upkeep import facts_between, stock_day_counts
 from closebell.reports import measures as m
 from closebell.reports.measures import CLOSE, HIGH, LOW, OPEN, RETURN, SPREAD, Measures
 from closebell.reports.star import ANY_VERSION, dated_facts, each_day, labelled
@@ -201,3 +202,25 @@ def _flag_unknown(rows: DataFrame, key: str, wh: Warehouse, row_id: str) -> Data
     # The known stocks may be too many to broadcast, but the unknown ones are usually few.
     unknown = materialize(rows.select(key).distinct().join(dimension, key, "left_anti"))
     return join_lookup(rows, unknown.selectExpr(key, f"true as {flag}"), [key], "left", row_id=row_id)
+
+
+def calendar_coverage(wh: Warehouse) -> DataFrame:
+    """Every day of the stored calendar with its number of facts and of distinct stock versions, and ``is_gap``.
+
+    A gap is a trading day without facts between two days that have some. The calendar knows no holidays, so days on
+    which the market was closed show as gaps too.
+    """
+    calendar = wh.table(schemas.DATES.name)
+    days = (
+        stock_day_counts(facts_between(wh.facts))
+        .groupBy("date_key")
+        .agg(F.sum("cnt").alias("fact_rows"), F.count("*").alias("stock_count"))
+    )
+    # This window holds the calendar's few thousand days, however many facts there are.
+    first, last = (f"{end}(if(fact_rows is null, null, date_key)) over ()" for end in ("min", "max"))
+    return calendar.join(days, "date_key", "left").selectExpr(
+        *calendar.columns,
+        "coalesce(fact_rows, 0) as fact_rows",
+        "coalesce(stock_count, 0) as stock_count",
+        f"(is_trading_day and fact_rows is null and date_key > {first} and date_key < {last}) is true as is_gap",
+    )

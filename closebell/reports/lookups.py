@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.functions import dates
 from closebell.operators.layout import PARTITION
+from closebell.operators.skew import join_lookup
 from closebell.operators.upkeep import facts_between
 from closebell.reports import measures as m
 from closebell.reports import summaries
-from closebell.reports.star import facts_of_member, with_date_parts
+from closebell.reports.star import ANY_VERSION, facts_of_member, with_date_parts
 from closebell.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,17 @@ def price_history(wh: Warehouse, symbol: str, first: date = dates.FIRST_DAY, las
     return facts.orderBy("date_key", "price_key").select("price_key", *shown)
 
 
+def heavy_facts(wh: Warehouse, above: int, first: date = dates.FIRST_DAY, last: date = dates.LAST_DAY) -> DataFrame:
+    """The facts of a range of days on which more than ``above`` shares were traded."""
+    return keyed_facts(wh, first, last).where(F.col("volume") > above)
+
+
+def with_symbol_and_date(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """Give found facts their ``full_date`` and the ``symbol`` of their stock version, which is null without one."""
+    named = join_lookup(facts, ANY_VERSION.rows(wh), [ANY_VERSION.key], "left", row_id="price_key")
+    return named.withColumn("full_date", dates.date_of_key())
+
+
 def segment_months(
     wh: Warehouse,
     sector: str | None = None,

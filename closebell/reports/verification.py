@@ -1,7 +1,7 @@
 """Pass-or-fail checks of a loaded warehouse. A failed check is a row of the report, never an error.
 
 Checks are conditions on counters, which come from a few profiles of the tables, so adding a check adds no scan. The
-facts are read twice: once for their repeats, and once into counts per combination of keys for everything else.
+facts are read twice, and reduced before any shuffle: dates and measures per stock and month, and keys per combination.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -18,14 +18,14 @@ from closebell.operators import seeds
 from closebell.operators.dimensions import build_calendar
 from closebell.operators.skew import join_codes
 from closebell.operators.staging import ROW_TARGET
-from closebell.operators.upkeep import duplicate_groups
+from closebell.operators.upkeep import stock_months
 from closebell.sources.warehouse import Warehouse
 
 MIN_SPAN_DAYS = 1095
 RECENT_DAYS = 30
 
 _FAULTS = {
-    "date_key_orphans": "day is null",
+    "date_key_orphans": "day_key is null",
     **{f"null_{measure}": f"{measure} is null" for measure in schemas.REQUIRED_MEASURES},
     "high_below_low": "high_price < low_price",
     "unpriced_closes": "close_price <= 0",
@@ -42,32 +42,31 @@ def _table_sizes(wh: Warehouse) -> DataFrame:
     return names.selectExpr(*(f"count_if(name = '{name}') as {name}_rows" for name in tables))
 
 
-def _fact_profile(wh: Warehouse, per: Sequence[str] = ()) -> DataFrame:
-    return (
-        wh.facts.withColumn("day", F.when(dates.on_calendar(), dates.date_of_key()))
-        .groupBy(*per)
-        .agg(
-            F.expr("count(*) as fact_rows"),
-            F.expr("min(day) as first_day"),
-            F.expr("max(day) as last_day"),
-            *(F.expr(f"count_if({condition}) as {name}") for name, condition in _FAULTS.items()),
-        )
+def _fact_profile(wh: Warehouse) -> DataFrame:
+    months = stock_months(
+        wh.facts.withColumn("day_key", F.when(dates.on_calendar(), F.col("date_key"))),
+        "count(*) as fact_rows",
+        "min(day_key) as first_key",
+        "max(day_key) as last_key",
+        *(f"count(*) filter (where {condition}) as {name}" for name, condition in _FAULTS.items()),
+    )
+    return months.selectExpr(
+        "to_date(string(min(first_key)), 'yyyyMMdd') as first_day",
+        "to_date(string(max(last_key)), 'yyyyMMdd') as last_day",
+        "coalesce(sum(size(array_remove(array_remove(day_counts, 0L), 1L))), 0) as repeated_stock_days",
+        *(f"coalesce(sum({name}), 0) as {name}" for name in ("fact_rows", *_FAULTS)),
     )
 
 
 def _key_profile(wh: Warehouse) -> DataFrame:
-    """How the facts' keys match the dimensions. The counters of :func:`_fact_profile` come along from the same scan."""
-    counts = _fact_profile(wh, per=schemas.STOCK_KEYS)
+    """How the facts' keys match the dimensions, and the state of the stocks' versions."""
+    counts = wh.facts.groupBy(*schemas.STOCK_KEYS).agg(F.count("*").alias("facts"))
     for schema in schemas.LOOKUPS:
         known = wh.table(schema.name).selectExpr(schema.key, f"true as has_{schema.key}")
         counts = join_codes(counts, known, schema.key, "left")
     orphans = {f"{key}_orphans": f"{key} is not null and has_{key} is null" for key in schemas.LOOKUP_KEYS}
-    counts = counts.selectExpr("*", *(f"if({test}, fact_rows, 0) as {name}" for name, test in orphans.items()))
-    merged = [
-        "min(first_day) as first_day",
-        "max(last_day) as last_day",
-        *(f"coalesce(sum({name}), 0) as {name}" for name in ("fact_rows", *_FAULTS, *orphans)),
-    ]
+    counts = counts.selectExpr("*", *(f"if({test}, facts, 0) as {name}" for name, test in orphans.items()))
+    merged = [f"coalesce(sum({name}), 0) as {name}" for name in ("facts", *orphans)]
 
     open_ended = f"effective_to = date'{dates.OPEN_END}'"
     kinds = {
@@ -86,18 +85,14 @@ def _key_profile(wh: Warehouse) -> DataFrame:
     return symbols.selectExpr(
         *merged,
         "count(symbol) as symbols",
-        "count(symbol) filter (where fact_rows > 0) as symbols_with_facts",
+        "count(symbol) filter (where facts > 0) as symbols_with_facts",
         "count(symbol) filter (where current_rows != 1) as symbols_not_current_once",
-        "count(symbol) filter (where fact_rows > 0 and current_rows = 0) as symbols_out_of_reports",
-        "coalesce(sum(fact_rows) filter (where symbol is null), 0) as stock_key_orphans",
+        "count(symbol) filter (where facts > 0 and current_rows = 0) as symbols_out_of_reports",
+        "coalesce(sum(facts) filter (where symbol is null), 0) as stock_key_orphans",
         *(f"coalesce(sum({name}), 0) as {name}" for name in kinds),
     )
 
 
-def _duplicate_profile(wh: Warehouse) -> DataFrame:
-    return duplicate_groups(wh.facts).selectExpr("count(*) as repeated_stock_days")
-
-
 def _overlap_profile(wh: Warehouse) -> DataFrame:
     """Count overlapping pairs of versions without forming them: each start meets the versions open at the time."""
     events = wh.stocks.where("effective_from <= effective_to").selectExpr(
@@ -138,7 +133,7 @@ def standard_checks(row_target: int = ROW_TARGET) -> list[Check]:
         Check("orphans", "stock_orphans", _key_profile, "stock_key_orphans"),
         Check("orphans", "sector_orphans", _key_profile, "sector_key_orphans"),
         Check("orphans", "country_orphans", _key_profile, "country_key_orphans"),
-        Check("duplicates", "one_fact_per_stock_day", _duplicate_profile, "repeated_stock_days"),
+        Check("duplicates", "one_fact_per_stock_day", _fact_profile, "repeated_stock_days"),
         *(Check("nulls", f"{name}_is_filled", _fact_profile, f"null_{name}") for name in schemas.REQUIRED_MEASURES),
         Check("business_rules", "high_is_at_least_low", _fact_profile, "high_below_low"),
         Check("business_rules", "close_is_positive", _fact_profile, "unpriced_closes"),
@@ -170,8 +165,7 @@ def strict_checks() -> list[Check]:
 
 def run_checks(wh: Warehouse, checks: Sequence[Check], as_of: date) -> DataFrame:
     """One row per check, in order: ``check_no``, ``check_name``, ``observed`` and ``passed``."""
-    needed = dict.fromkeys(check.profile for check in checks)
-    profiles = [profile(wh) for profile in needed if profile is not _fact_profile or _key_profile not in needed]
+    profiles = [profile(wh) for profile in dict.fromkeys(check.profile for check in checks)]
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
     counters = stacked.selectExpr(f"date'{as_of}' as as_of", *(f"max({name}) as {name}" for name in stacked.columns))
     numbered = list(enumerate(checks, start=1))

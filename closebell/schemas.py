@@ -286,10 +286,30 @@ RUN_LOG = TableSchema(
     required=("id",),
 )
 
-# Price lines that could not become facts, with their cells as they arrived and a digest of their whole delivery.
+# Price lines that loads before this store's time set aside. ``resolved_on`` is null while a line is open.
+QUARANTINE_ARCHIVE = TableSchema(
+    "quarantined_prices",
+    {"line_id": "bigint", "quarantined_at": TIMESTAMP, **STAGED_PRICES.as_text().columns, "resolved_on": "date"},
+)
+
+# Price lines that could not become facts, with their cells as they arrived, a digest of their whole delivery and, if a
+# retry has loaded one since, the key of its fact.
 QUARANTINE = TableSchema(
     "quarantined_bars",
-    {"line_id": "bigint", **STAGED_PRICES.as_text().columns, "reason": "string", "delivery_id": "string"},
+    {**QUARANTINE_ARCHIVE.columns, "reason": "string", "delivery_id": "string", "price_key": "bigint"},
+)
+
+# Records of landed CSV files whose cells don't line up with the columns, as they were written.
+MALFORMED_RECORDS = TableSchema(
+    "malformed_records",
+    {
+        "source": "string",
+        "record_id": "bigint",
+        "file": "string",
+        "cell_count": "int",
+        "reason": "string",
+        "raw_text": "string",
+    },
 )
 
 # The symbols whose lines the last load skipped for want of a current version.
@@ -307,4 +327,4 @@ UNKNOWN_SYMBOLS = TableSchema(
 LOOKUPS = (SECTORS, EXCHANGES, COUNTRIES, TIERS)
 STAR = (*LOOKUPS, STOCKS, FACTS)
 INPUTS = (QUOTE_FEED, PROFILE_FEED, PRICE_LINES, COMPANY_LINES, INDUSTRY_CHANGES)
-BY_NAME = {schema.name: schema for schema in (*INPUTS, DATES, *STAR, RUN_LOG, QUARANTINE)}
+BY_NAME = {schema.name: schema for schema in (*INPUTS, DATES, *STAR, RUN_LOG, QUARANTINE, QUARANTINE_ARCHIVE)}

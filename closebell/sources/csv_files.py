@@ -1,6 +1,7 @@
-"""The staged CSV files, written so that any text reads back unchanged, and read with declared schemas."""
+"""The staged CSV files, written so that any text reads back unchanged, and screened as they are read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from closebell import schemas
 from closebell.operators.ordering import number_in_place
@@ -28,30 +29,72 @@ READ_OPTIONS = {
     "nullValue": f"{chr(0xFDD0)}null{chr(0xFDD0)}",
 }
 
+# The column that marks a record whose cells can't be trusted, and why they can't.
+MALFORMED = "malformed"
+TOO_MANY_CELLS = "too_many_cells"
+TOO_FEW_CELLS = "too_few_cells"
+UNREADABLE_CELL = "unreadable_cell"
+
+_RAW_TEXT = "_raw_text"
+_SCREENING_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _RAW_TEXT,
+    # A parser that picks out only the columns asked for doesn't notice how many cells a record has.
+    "columnPruning": False,
+    # A record with more cells than this fails the read. Its file has most likely lost its line breaks.
+    "maxColumns": 1 << 20,
+}
+_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write ``rows`` to a new folder. Its files, taken by name, hold them in the order of their partitions."""
     rows.write.options(**_WRITE_OPTIONS).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: TableSchema, multi_line: bool = True) -> DataFrame:
-    """Read CSV files with a header. Without ``multi_line``, no cell may hold a line break, but large files split."""
-    return spark.read.schema(schema.ddl).options(**{**READ_OPTIONS, "multiLine": multi_line}).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
+    """Read back what :func:`write_csv` wrote. Files of any other origin need :func:`read_screened`."""
+    return spark.read.schema(schema.ddl).options(**READ_OPTIONS).csv(path)
+
+
+def read_screened(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: TableSchema, multi_line: bool = True
+) -> DataFrame:
+    """Read price or company files with a header, as a batch or a stream, and mark the records that are ``malformed``.
+
+    That column is null for a sound record. For one with too many or too few cells, or with a cell that isn't of its
+    declared type, it holds the ``reason``, ``cell_count``, ``raw_text`` and ``file``, and all cells are null, as they
+    may have shifted. Columns before the symbol number or date the record; they stay and aren't counted as cells.
+    Without ``multi_line``, no cell may hold a line break, but large files split.
+    """
+    names = list(schema.columns)
+    stamps, cells = names[: names.index("symbol")], names[names.index("symbol") :]
+    count = f"length(regexp_replace({_RAW_TEXT}, r'{_CELL}', '')) + {1 - len(stamps)}"
+    reason = f"""case sign({count} - {len(cells)})
+        when 1 then '{TOO_MANY_CELLS}' when -1 then '{TOO_FEW_CELLS}' else '{UNREADABLE_CELL}' end"""
+    fault = f"struct({reason} as reason, {count} as cell_count, {_RAW_TEXT} as raw_text, _metadata.file_path as file)"
+    options = {**READ_OPTIONS, **_SCREENING_OPTIONS, "multiLine": multi_line}
+    records = reader.schema(f"{schema.ddl}, {_RAW_TEXT} string").options(**options).format("csv").load(path)
+    return records.selectExpr(
+        *stamps,
+        *(f"if({_RAW_TEXT} is null, `{cell}`, null) as `{cell}`" for cell in cells),
+        f"if({_RAW_TEXT} is null, null, {fault}) as {MALFORMED}",
+    )
 
 
 def read_prices_csv(spark: SparkSession, path: str, typed: bool = False, multi_line: bool = True) -> DataFrame:
-    """The lines of eleven-column price files, numbered by ``line_id``.
+    """The lines of eleven-column price files from :func:`read_screened`, numbered by ``line_id``.
 
     Cells stay text, so that a faulty line can be quarantined as it arrived. Files that the staging job wrote hold
     only dates and numbers and are faster to read ``typed``.
     """
     schema = schemas.STAGED_PRICES if typed else schemas.STAGED_PRICES.as_text()
-    return number_lines(read_csv(spark, path, schema, multi_line), "line_id")
+    return number_lines(read_screened(spark.read, path, schema, multi_line), "line_id")
 
 
 def read_companies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of twelve-column company files as text, numbered by ``row_id``."""
-    return number_lines(read_csv(spark, path, schemas.STAGED_COMPANIES.as_text()), "row_id")
+    """The lines of twelve-column company files from :func:`read_screened`, as text and numbered by ``row_id``."""
+    return number_lines(read_screened(spark.read, path, schemas.STAGED_COMPANIES.as_text()), "row_id")
 
 
 def number_lines(lines: DataFrame, name: str) -> DataFrame:

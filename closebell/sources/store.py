@@ -9,29 +9,38 @@ Nothing is ever deleted here; :meth:`Store.superseded_folders` lists what an ope
 
 from __future__ import annotations
 
+import hashlib
 import json
+import logging
 import re
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from urllib.parse import unquote
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.schemas import BY_NAME, TableSchema
 from closebell.sources import filesystem, scratch
 from closebell.sources.literals import literal_rows
 
+log = logging.getLogger(__name__)
+
 MAX_ROWS_PER_FILE = 20_000_000
+# A change names at most so many of the files that it rewrites; beyond that it takes whole folders.
+MAX_NAMED_FILES = 50_000
 
 _FILE = "_file"
 # Partitioned writes share one base path, under a partition column of this name, so that one scan reads them all.
 _WRITE = "write"
 _PARTITION_VALUE = re.compile(rf"/{_WRITE}=v\w+/\w+=([^/]+)")
+_FOOTER_SETTINGS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,19 @@ class Table:
         """This table with the rows of ``others`` added."""
         return replace(self, paths=(*self.paths, *(path for other in others for path in other.paths)))
 
+    @property
+    def fingerprint(self) -> str:
+        """Tells one state of the table from another, since written folders never change."""
+        return hashlib.sha256("\n".join(self.paths).encode()).hexdigest()
+
+
+@dataclass(frozen=True)
+class Change:
+    """Written tables and progress notes that are to be committed together."""
+
+    tables: Sequence[Table]
+    marks: Mapping[str, object] = field(default_factory=dict)
+
 
 class Store:
     """The tables under ``root`` as of its latest commit.
@@ -143,34 +165,49 @@ class Store:
             filesystem.publish_file(self.spark, f"{self.root}/_commits/{number:012d}.json", content)
             self._number, self._tables, self._marks = number, current, notes
 
-    def split(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> tuple[Table, Table]:
-        """Divide a table into the files that hold affected rows and the rest, so a change rewrites only the first.
+    def split(
+        self, table: Table, affected: Callable[[DataFrame], DataFrame], max_files: int = MAX_NAMED_FILES
+    ) -> tuple[Table, Table]:
+        """Divide a table into a part that holds all affected rows and the rest, so a change rewrites only the first.
 
-        ``affected`` filters the table's rows and keeps their columns. Only file names leave the cluster.
+        That part is the :meth:`files_with` such rows. If they are more than ``max_files``, the folders that have most
+        of them are taken whole instead, so that no more names than that leave the cluster.
         """
         if not table.paths:
             return table, table
-        found = affected(self._scan(table, with_file=True)).select(_FILE).distinct().collect()
-        return self.split_files(table, [_plain_path(row[_FILE]) for row in found])
-
-    def split_files(self, table: Table, files: Iterable[str]) -> tuple[Table, Table]:
-        """Divide a table into the given files and the rest.
-
-        Only the folders that lose a file are opened, so the other partitions of a write stay listed as folders.
+        found = self.files_with(table, affected)
+        if len(named := found.take(max_files + 1)) <= max_files:
+            return self.split_files(table, (path for (path,) in named))
+        folder = F.regexp_replace("path", "/[^/]*$", "")
+        folders, counts = zip(*found.groupBy(folder.alias("folder")).count().orderBy("count", "folder").collect())
+        light = sum(total <= max_files for total in accumulate(counts))
+        named = found.where(folder.isin(list(folders[:light]))).collect()
+        return self.split_files(table, [*(path for (path,) in named), *folders[light:]])
+
+    def files_with(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``path`` of each file that holds a row of ``affected``, which filters the rows and keeps their columns."""
+        uris = affected(self._scan(table, with_file=True)).select(_FILE).distinct()
+        return scratch.materialize(uris.select(_plain_path(_FILE).alias("path")))
+
+    def split_files(self, table: Table, paths: Iterable[str]) -> tuple[Table, Table]:
+        """Divide a table into what it has of the given files and folders, and the rest.
+
+        Only the folders that lose a part are opened, so the other partitions of a write stay listed as folders.
         """
-        taken = set(files)
-        opened = {path for file in taken for path in _lineage(file)} - taken
+        wanted = set(paths)
+        opened = {folder for path in wanted for folder in _lineage(path)} - wanted
 
         def entries(path: str) -> list[str]:
             if path not in opened:
                 return [path]
             return [entry for child in filesystem.children(self.spark, path) for entry in entries(child)]
 
-        listed = [entry for path in table.paths for entry in entries(path)]
-        if strangers := taken.difference(listed):
-            raise ValueError(f"{min(strangers)} is not a file of {table.name}")
-        rest = tuple(path for path in listed if path not in taken)
-        return replace(table, paths=tuple(sorted(taken))), replace(table, paths=rest)
+        taken, rest = [], []
+        for entry in (entry for path in table.paths for entry in entries(path)):
+            (rest if wanted.isdisjoint(_lineage(entry)) else taken).append(entry)
+        if strangers := wanted.difference(*map(_lineage, taken)):
+            raise ValueError(f"{min(strangers)} is not a part of {table.name}")
+        return replace(table, paths=tuple(taken)), replace(table, paths=tuple(rest))
 
     def partitions(self, table: Table) -> dict[str | None, Table]:
         """Divide a table by the value of its partition column, from folder names alone; ``None`` has loose files."""
@@ -198,6 +235,21 @@ class Store:
             return literal_rows(self.spark, "path string, length bigint")
         return self._listing(table).select("path", "length")
 
+    def maxima(self, table: Table, columns: Sequence[str]) -> list:
+        """The highest value in each of some integer columns, from the files' footers if all have statistics."""
+        if not table.paths:
+            return [None] * len(columns)
+        # Only Spark's second Parquet reader answers from footers, so a session of its own is switched to that.
+        session = self.spark.newSession()
+        for setting, value in (self.spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
+            session.conf.set(setting, value)
+        try:
+            rows = [scan.agg(*map(F.max, columns)).first() for scan in _scans(session, table)]
+        except (Py4JJavaError, PySparkException):
+            log.warning("the footers of %s don't tell its highest values, so it is scanned", table.name)
+            rows = [self.read(table).agg(*map(F.max, columns)).first()]
+        return [max((row[n] for row in rows if row[n] is not None), default=None) for n in range(len(columns))]
+
     def superseded_folders(self) -> list[str]:
         """Written folders that the latest commit no longer uses.
 
@@ -219,23 +271,31 @@ class Store:
         return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(table.paths))
 
     def _scan(self, table: Table, with_file: bool = False) -> DataFrame:
-        by_base = defaultdict(list)
-        for path in table.paths:
-            by_base[path.rpartition(f"/{_WRITE}=")[0]].append(path)
-        scans = []
-        for base, paths in by_base.items():
-            reader = self.spark.read.schema(table.ddl)
-            scan = (reader.option("basePath", base) if base else reader).parquet(*paths)
-            scan = scan.withColumn(_FILE, F.col("_metadata.file_path")) if with_file else scan
-            scans.append(scan.drop(_WRITE) if base else scan)
-        if not scans:
-            return literal_rows(self.spark, table.ddl)
+        if not table.paths:
+            return literal_rows(self.spark, f"{table.ddl}, {_FILE} string" if with_file else table.ddl)
+        scans = _scans(self.spark, table, with_file)
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
 
-def _plain_path(uri: str) -> str:
-    """A file's URI in the spelling that file listings use."""
-    return unquote(uri).replace(":///", ":/", 1)
+def partition_of(path: str) -> Column:
+    """For a column of paths, the keys of :meth:`Store.partitions`."""
+    return F.nullif(F.regexp_extract(path, _PARTITION_VALUE.pattern, 1), F.lit(""))
+
+
+def _scans(spark: SparkSession, table: Table, with_file: bool = False) -> Iterator[DataFrame]:
+    by_base = defaultdict(list)
+    for path in table.paths:
+        by_base[path.rpartition(f"/{_WRITE}=")[0]].append(path)
+    for base, paths in by_base.items():
+        reader = spark.read.schema(table.ddl)
+        scan = (reader.option("basePath", base) if base else reader).parquet(*paths)
+        scan = scan.withColumn(_FILE, F.col("_metadata.file_path")) if with_file else scan
+        yield scan.drop(_WRITE) if base else scan
+
+
+def _plain_path(uri: str) -> Column:
+    """A column of file URIs in the spelling that listings use. In a path, a plus sign doesn't stand for a space."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^/]+):///", "$1:/")
 
 
 def _lineage(path: str) -> list[str]:

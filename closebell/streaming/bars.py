@@ -8,13 +8,13 @@ from closebell.operators import facts
 from closebell.operators.skew import first_per, last_per
 from closebell.operators.versions import current_versions, with_sector_name
 from closebell.plans.concurrency import run_together
-from closebell.plans.facts import extend_quarantine, facts_to_append, last_price_key, write_facts
-from closebell.plans.live_tables import LATEST_BARS, SECTOR_BARS, SECTOR_SUMS
+from closebell.plans.facts import append_facts, receive
+from closebell.plans.live_tables import LATEST_BARS, QUALITY_COUNTERS, SECTOR_BARS, SECTOR_SUMS, VOLUME_ALERTS
 from closebell.reports.audits import price_faults
 from closebell.reports.studies import SPIKE_VOLUME
-from closebell.schemas import SECTORS, STOCKS, TableSchema
+from closebell.schemas import SECTORS, STOCKS
 from closebell.sources.scratch import materialize
-from closebell.sources.store import Store, Table
+from closebell.sources.store import Change, Store
 from closebell.streaming.batches import process_available
 
 _NUMBER_CELLS = ("open", "high", "low", "close", "daily_return_pct")
@@ -23,33 +23,14 @@ _LINE_FAULTS = {
     "bad_dates": "date_key is null",
     "late_rows": "date_key is not null and bar_date < landing_date",
 }
-QUALITY_COUNTERS = TableSchema(
-    "landing_quality", {"landing_date": "date", "total_rows": "bigint", **dict.fromkeys(_LINE_FAULTS, "bigint")}
-)
-
-VOLUME_ALERTS = TableSchema(
-    "volume_alerts",
-    {"symbol": "string", "bar_date": "date", "line_id": "bigint", "volume": "bigint", "company_name": "string"},
-    natural_key=("symbol", "bar_date"),
-)
 
 
 def ingest_bars(store: Store, lines: DataFrame) -> None:
     """Append landed lines to the facts, and those that can't be loaded to the quarantine.
 
-    Apart from the facts' keys, the result equals one batch load of all lines.
+    Apart from the facts' keys, the result equals one batch load of all lines. A batch reads no stored fact.
     """
-    last_key = last_price_key(store)
-
-    def append(batch: DataFrame) -> list[Table]:
-        nonlocal last_key
-        checked = materialize(facts.check_bars(batch, store.read(STOCKS.name)))
-        added, last_key = facts_to_append(checked, last_key)
-        return run_together(
-            store.spark, lambda: store.appended(write_facts(store, added)), lambda: extend_quarantine(store, checked)
-        )
-
-    process_available(store, "ingest_bars", lines, append)
+    process_available(store, "ingest_bars", lines, lambda batch: append_facts(store, *receive(store, batch)))
 
 
 def track_latest_bars(store: Store, lines: DataFrame) -> None:
@@ -58,11 +39,11 @@ def track_latest_bars(store: Store, lines: DataFrame) -> None:
     A batch reads nothing stored. ``LATEST_BARS.read`` gives the result.
     """
 
-    def merge(batch: DataFrame) -> list[Table]:
+    def merge(batch: DataFrame) -> Change:
         typed = facts.coerce_measures(batch, ["close_price", "volume"])
         bars = typed.dropna(subset=["symbol", "date_key", "close_price"])
         arrivals = LATEST_BARS.combined(bars.selectExpr("*", "full_date as bar_date", "1L as times_seen"))
-        return [LATEST_BARS.upsert(store, arrivals)]
+        return Change([LATEST_BARS.upsert(store, arrivals)])
 
     process_available(store, "latest_bars", lines, merge)
 
@@ -88,7 +69,7 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
         signed = (f"{sign}{amount} as {name}" for name, amount in amounts.items())
         return dated.selectExpr("full_date", "sector_name", *signed)
 
-    def update(batch: DataFrame) -> list[Table]:
+    def update(batch: DataFrame) -> Change:
         bars = facts.accepted_bars(facts.check_bars(batch, store.read(STOCKS.name)))
         latest = last_per(bars.select(*keys, "line_id", "sector_key", "volume", "daily_return_pct"), keys, "line_id")
         named = with_sector_name(latest.where(dates.is_weekday(dates.date_of_key())), store.read(SECTORS.name))
@@ -96,46 +77,44 @@ def track_sector_daily(store: Store, lines: DataFrame) -> None:
         before = materialize(SECTOR_BARS.read(store, arrivals))
         after = SECTOR_BARS.combined(before.unionByName(arrivals))
         changes = SECTOR_SUMS.combined(contributions(after, "+").union(contributions(before, "-")))
-        return run_together(
+        deltas = run_together(
             store.spark, lambda: SECTOR_BARS.upsert(store, arrivals), lambda: SECTOR_SUMS.upsert(store, changes)
         )
+        return Change(deltas)
 
     process_available(store, "live_sector_daily", lines, update)
 
 
 def count_quality(store: Store, lines: DataFrame) -> None:
-    """Count bad, missing and late values per landing day. The stream's state is one row per day."""
-    faults = (F.expr(f"count_if({condition}) as `{name}`") for name, condition in _LINE_FAULTS.items())
-    counters = (
-        cells.select_once(
-            lines,
+    """Count bad, missing and late values per landing day. ``QUALITY_COUNTERS.read`` adds up the batches' counts."""
+
+    def count(batch: DataFrame) -> Change:
+        typed = cells.select_once(
+            batch,
             "date(landed_at) as landing_date",
             f"{cells.iso_date('date')} as bar_date",
             *(f"{cells.unrounded(cells.numeral(name))} as {name}" for name in _NUMBER_CELLS),
         )
-        .withColumn("date_key", dates.key_of_date("bar_date"))
-        .groupBy("landing_date")
-        .agg(F.count("*").alias("total_rows"), *faults)
-    )
-
-    def replace(days: DataFrame) -> list[Table]:
-        return [store.write(QUALITY_COUNTERS.name, days)]
+        faults = (F.expr(f"count_if({condition}) as `{name}`") for name, condition in _LINE_FAULTS.items())
+        days = typed.withColumn("date_key", dates.key_of_date("bar_date")).groupBy("landing_date")
+        return Change([QUALITY_COUNTERS.upsert(store, days.agg(F.count("*").alias("total_rows"), *faults))])
 
-    process_available(store, QUALITY_COUNTERS.name, counters, replace, mode="complete", state_partitions=2)
+    process_available(store, QUALITY_COUNTERS.schema.name, lines, count)
 
 
 def raise_volume_alerts(store: Store, lines: DataFrame, threshold: int = SPIKE_VOLUME) -> None:
     """Append one alert per known stock and day, for the first line that reports more than ``threshold`` shares.
 
-    Lines must land in ``line_id`` order. Later repeats and corrections neither repeat nor withdraw an alert.
+    Lines must land in ``line_id`` order. Later repeats and corrections neither repeat nor withdraw an alert. A batch
+    reads only the stored alerts of its own days, and ``VOLUME_ALERTS.read`` gives them all.
     """
-    keys = list(VOLUME_ALERTS.natural_key)
+    keys = list(VOLUME_ALERTS.schema.natural_key)
 
-    def alert(batch: DataFrame) -> list[Table]:
+    def alert(batch: DataFrame) -> Change:
         bars = facts.coerce_measures(batch, ["volume"]).where(f"date_key is not null and volume > {int(threshold)}")
-        spikes = first_per(bars.selectExpr("symbol", "full_date as bar_date", "line_id", "volume"), keys, "line_id")
+        firsts = first_per(bars.selectExpr("symbol", "full_date as bar_date", "line_id", "volume"), keys, "line_id")
         names = current_versions(store.read(STOCKS.name)).select("symbol", "company_name")
-        alerts = spikes.join(store.read(VOLUME_ALERTS), keys, "left_anti").join(names, "symbol")
-        return [store.appended(store.write(VOLUME_ALERTS.name, alerts))]
+        spikes = materialize(firsts.join(names, "symbol"))
+        return Change([VOLUME_ALERTS.upsert(store, spikes.join(VOLUME_ALERTS.read(store, spikes), keys, "left_anti"))])
 
-    process_available(store, VOLUME_ALERTS.name, lines, alert)
+    process_available(store, VOLUME_ALERTS.schema.name, lines, alert)

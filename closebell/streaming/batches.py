@@ -1,16 +1,18 @@
 """Read a landing folder as a stream, and commit its micro-batches to a store exactly once."""
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.operators.ordering import number_in_place
+from closebell.plans.screening import set_aside, well_formed
+from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.schemas import TableSchema
 from closebell.sources import csv_files, filesystem
-from closebell.sources.store import Store, Table
+from closebell.sources.scratch import materialize
+from closebell.sources.store import Change, Store
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +27,17 @@ def read_landing(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The files that land in a folder, or match a glob, as a stream: oldest first, with the declared schema."""
-    options = dict(csv_files.READ_OPTIONS) if file_format == "csv" else {}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
+    """The files that land in a folder, or match a glob, as a stream: oldest first, with the declared schema.
+
+    CSV files are screened like those of a batch load, and :func:`process_available` sets their malformed records aside.
+    """
     # By default Spark ignores a file that is a week older than the newest, as a restored one may well be.
-    return spark.readStream.schema(schema.ddl).format(file_format).options(maxFileAge="36500d", **options).load(path)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if file_format == "csv":
+        return csv_files.read_screened(reader, path, schema)
+    return reader.schema(schema.ddl).format(file_format).load(path)
 
 
 def read_staged_landing(
@@ -57,19 +64,12 @@ def stream_table(spark: SparkSession, folder: str, schema: TableSchema) -> DataF
     return read_landing(spark, f"{folder}/{{{schema.name}}}.parquet", schema)
 
 
-def process_available(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    apply: Callable[[DataFrame], Iterable[Table]],
-    mode: str = "append",
-    state_partitions: int | None = None,
-) -> None:
+@followed_by_sql_tables
+def process_available(store: Store, name: str, stream: DataFrame, apply: Callable[[DataFrame], Change]) -> None:
     """Process what has landed since the stream ``name`` last ran on this store, then stop.
 
     ``apply`` writes the tables that a batch changes. They are committed together with the batch's number, so the
-    batch that Spark replays after a stop is either applied for the first time or recognised and skipped. A stream
-    with little state can ask for few ``state_partitions``, each of which costs a file per batch.
+    batch that Spark replays after a stop is either applied for the first time or recognised and skipped.
     """
     progress = f"stream.{name}"
     checkpoint = f"{store.root}/_streams/{name}"
@@ -79,36 +79,24 @@ def process_available(
     def commit_once(batch: DataFrame, number: int) -> None:
         if number == store.mark(progress):
             log.info("stream %s: batch %d is already committed", name, number)
-            # Spark insists that a batch with stateful operators is read to its end.
-            batch.write.format("noop").mode("append").save()
             return
-        store.commit(*apply(_numbered(batch, number)), marks={progress: number})
+        lines = _parsed_once(batch, number)
+        change = apply(well_formed(lines))
+        store.commit(*change.tables, *set_aside(store, lines), marks={**change.marks, progress: number})
         log.info("stream %s: committed batch %d", name, number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(commit_once).option("checkpointLocation", checkpoint)
-    with _shuffle_partitions(stream.sparkSession, state_partitions) if state_partitions else nullcontext():
-        query = writer.trigger(availableNow=True).start()
+    writer = stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", checkpoint)
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def _numbered(batch: DataFrame, batch_number: int) -> DataFrame:
+def _parsed_once(batch: DataFrame, batch_number: int) -> DataFrame:
+    """A batch of CSV records stored, and numbered unless they are. Any other batch is cheap to read again."""
     if _UNNUMBERED_FILE not in batch.columns:
-        return batch
+        return materialize(batch) if csv_files.MALFORMED in batch.columns else batch
     number = batch.columns[0]
     positioned = number_in_place(batch, [_UNNUMBERED_FILE], number)
     return positioned.withColumn(number, F.col(number) + batch_number * _NUMBERS_PER_BATCH)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream that is started in this block keeps the setting; the session gets its own back."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

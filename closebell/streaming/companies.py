@@ -16,7 +16,7 @@ from closebell.plans.concurrency import run_together
 from closebell.plans.dimensions import extend_lookups
 from closebell.schemas import STOCKS, TableSchema
 from closebell.sources.scratch import materialize
-from closebell.sources.store import Store, Table
+from closebell.sources.store import Change, Store, Table
 from closebell.sources.warehouse import Warehouse
 from closebell.streaming.batches import process_available
 
@@ -49,7 +49,7 @@ def track_company_versions(store: Store, lines: DataFrame) -> None:
 
     If another job has added versions in the meantime, the dimension as it then stands becomes the new baseline.
     """
-    process_available(store, "company_versions", lines, lambda batch: _apply_batch(store, materialize(batch)))
+    process_available(store, "company_versions", lines, lambda batch: Change(_apply_batch(store, materialize(batch))))
 
 
 def _apply_batch(store: Store, lines: DataFrame) -> list[Table]:

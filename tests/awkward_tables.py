@@ -189,4 +189,8 @@ def generate(seed: int) -> dict[str, list[dict]]:
         "quote_feed": downloads + downloads[:5],
         "profile_feed": replies + replies[:5],
         "wide_quote_feed": [{**row, "hot": quote(), "aaa": quote(), "date": quote()} for row in downloads] * 2,
+        "quarantined_prices": [
+            {**line, "quarantined_at": line["landed_at"], "resolved_on": rarely(DAYS, None)}
+            for line in map(price_line, ids(400))
+        ],
     }

@@ -2,6 +2,8 @@
 
 import importlib
 import re
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -27,7 +29,7 @@ WIDE_QUOTES = schemas.TableSchema(
     {"download_id": "bigint", "quote_date": "date", "fetched_at": schemas.TIMESTAMP}
     | dict.fromkeys(("hot", "aaa", "date", "idle"), _WIDE_QUOTE),
 )
-INPUT_TABLES = (*schemas.INPUTS, WIDE_QUOTES, *schemas.STAR, schemas.RUN_LOG)
+INPUT_TABLES = (*schemas.INPUTS, WIDE_QUOTES, *schemas.STAR, schemas.RUN_LOG, schemas.QUARANTINE_ARCHIVE)
 
 _QUOTE = pa.struct([("ticker", pa.string()), *((name, pa.float64()) for name in QUOTE_FIELDS)])
 _ARROW_TYPES = {
@@ -172,6 +174,22 @@ def settings(spark, values: Mapping[str, object]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def work_done(spark):
+    """Gives a counter that, after the block, holds the rows that its Spark jobs ``read`` from files and ``shuffled``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = engine.statusStore().lastStageAttempt(number)
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def failing_write(table: str):
     """Expect the block to stop because a store can't write ``table``."""

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
+from closebell.operators.keys import content_digest
 from closebell.plans import facts, maintenance, summaries
+from closebell.plans.fact_files import highest_keys
 from closebell.plans.facts import LoadReport
 from closebell.plans.onboarding import onboard_new_symbols
 from closebell.reports import analytics, dashboard, monthly_bars
 from closebell.schemas import COMPANY_LINES, FACTS, MEASURES, PRICE_LINES, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
-from tests.support import TODAY, bag, company_line, fact, failing_write, price_line, rows, stock, write_tables
+from tests.support import TODAY, bag, company_line, fact, failing_write, price_line, rows, stock, work_done, write_tables
 
 GOOD = [price_line(1, "AAA", "2021-05-05"), price_line(2, " AAA", "2021-05-06", volume="12.7", low="99")]
 SKIPPED = [price_line(3, "ZZZ", "2017-12-31"), price_line(4, "aaa", "2024-01-02", open="")]
@@ -97,6 +99,38 @@ def test_a_stopped_reload_changes_nothing(store, table):
     assert Store(store.spark, store.root).tables == before
 
 
+def test_a_reload_reads_its_lines_once_and_the_loadable_ones_twice_more(store):
+    good = lines(store, GOOD[1]).withColumn("line_id", F.expr("explode(sequence(10L, 20009L))"))
+    landed = store.read(store.write(PRICE_LINES.name, good.union(lines(store, *SKIPPED, *VIOLATING))))
+    with work_done(store.spark) as work:
+        assert facts.reload_facts(store, landed, TODAY).rows_inserted == 20_000
+    assert 3 * 20_000 <= work["read"] < 3 * 20_000 + 100
+
+
+def test_an_incremental_load_starts_without_reading_a_stored_fact(store):
+    many = store.spark.range(5000).selectExpr("id as price_key", "id % 70 as stock_key", "20210104 as date_key")
+    store.commit(store.write(FACTS.name, FACTS.conform(many)))
+    with work_done(store.spark) as work:
+        change = facts.append_facts(store, *facts.receive(store, lines(store, *GOOD)))
+    store.commit(*change.tables, marks=change.marks)
+    assert work["read"] < 100 and bag(store.read(FACTS).where("price_key >= 5000"), "price_key") == [(5000,), (5001,)]
+
+    with work_done(store.spark) as work:
+        assert highest_keys(Store(store.spark, store.root)) == (5001, 69)
+    assert not work
+    maintenance.apply_retention(store, TODAY, years=1)
+    assert store.read(FACTS).isEmpty() and highest_keys(store) == (5001, 69)
+    store.commit(store.appended(store.write(FACTS.name, FACTS.conform(many.withColumn("price_key", F.lit(9000))))))
+    assert highest_keys(store) == (9000, 69)
+
+
+def test_a_null_that_moves_changes_the_digest_at_any_depth(spark):
+    quotes = [None, [], [None], [(None, None)], [(None, 5.0)], [(5.0, None)], [None, (5.0, None)], [(5.0, None), None]]
+    feeds = [{"low": 5.0}, {"high": 5.0}, *({"quotes": listed} for listed in quotes)]
+    columns = "low double, high double, quotes array<struct<adj_close: double, volume: double>>"
+    assert len({content_digest(literal_rows(spark, columns, [feed])) for feed in feeds}) == len(feeds)
+
+
 def test_optional_cells_may_be_absent(store):
     bare = lines(store, *GOOD, *VIOLATING).drop("adj_close", "price_change", "daily_return_pct", "high_low_spread")
     assert rows(rejected_bars(check_bars(bare, store.read(STOCKS))), "line_id", "adj_close") == [(5, None)]

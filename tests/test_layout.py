@@ -1,17 +1,20 @@
 """Filters skip most of the stored facts and summaries, and changes keep the lists of files short."""
 
 from datetime import date
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebell import Store, Warehouse
+from closebell.operators import layout
 from closebell.plans import facts, maintenance, summaries
-from closebell.reports.lookups import MONTHLY, keyed_facts
+from closebell.reports.lookups import MONTHLY, heavy_facts, keyed_facts
 from closebell.reports.summaries import STOCK_MONTHLY
 from closebell.schemas import FACTS, PRICE_LINES
 from closebell.sources.literals import literal_rows
-from tests.support import TODAY, bag, fact, price_line, settings, stock, write_tables
+from tests.support import TODAY, bag, fact, price_line, rows, settings, stock, write_tables
 
 
 def rows_scanned(frame: DataFrame) -> int:
@@ -32,6 +35,7 @@ def test_every_key_skips_most_facts_even_after_compaction(spark, tmp_path):
         "pmod(hash(id % 3000, 1), 10) as sector_key",
         "pmod(hash(id % 3000, 2), 5) as cap_tier_key",
         "greatest(pmod(hash(id % 3000, 3), 100) - 96, 0) as country_key",
+        "bigint(1e6 / (pmod(hash(id), 100000) + 1) * 100000) as volume",
     )
     store = Store(spark, str(tmp_path))
     store.commit(store.write(FACTS.name, FACTS.conform(bars)))
@@ -45,6 +49,20 @@ def test_every_key_skips_most_facts_even_after_compaction(spark, tmp_path):
     shares = [rows_scanned(keyed_facts(Warehouse.of(store), **keys)) / total for keys in filters]
     assert all(0 < share < 0.4 for share in shares), shares
 
+    wh = Warehouse.of(store)
+    year = keyed_facts(wh, date(2023, 1, 1), date(2023, 12, 31)).count()
+    for first, last in [(date(2023, 3, 14),) * 2, *((date(2023, month, 1), date(2023, month, 28)) for month in (1, 6, 11))]:
+        assert 0 < rows_scanned(keyed_facts(wh, first, last)) < year / 3
+    assert 0 < rows_scanned(heavy_facts(wh, 500_000_000)) < 0.03 * total
+
+
+def test_neighbouring_cells_of_the_curve_differ_in_one_key(spark):
+    keys = ["id % 2 as country_key", "id div 2 % 2 as cap_tier_key", "id div 4 % 4 as sector_key"]
+    bars = spark.range(64).selectExpr(*keys, "int(20240101 + id div 16 * 300) as date_key", "1L stock_key", "1L volume")
+    figures = bars.agg(*layout.profile()).first().asDict() | {"profiled_rows": 10**9}
+    cells = rows(bars.orderBy(F.expr(layout.FactLayout.of(figures).position)))
+    assert all(sum(a != b for a, b in zip(*pair)) == 1 for pair in pairwise(cells))
+
 
 def test_a_large_monthly_summary_skips_by_period_sector_and_symbol(spark, tmp_path):
     total = 240_000

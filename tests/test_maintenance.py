@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,11 +7,12 @@ import pytest
 from closebell import Store, Warehouse, schemas
 from closebell.operators import upkeep
 from closebell.plans import maintenance
-from closebell.plans.facts import write_facts
+from closebell.plans.fact_files import rewrite_facts, write_facts
 from closebell.reports import housekeeping
 from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS
-from tests.support import TODAY, bag, duckdb_result, fact, failing_write, rows, write_tables
+from closebell.sources.literals import literal_rows
+from tests.support import TODAY, bag, duckdb_result, fact, failing_write, in_order, rows, work_done, write_tables
 
 
 def stored_facts(store: Store) -> list[tuple]:
@@ -88,6 +90,42 @@ def test_the_first_loaded_of_duplicates_stays(spark, tmp_path):
     assert bag(store.read(FACTS), "price_key", "volume") == [(2, None), (9, 1000)]
 
 
+def test_duplicates_are_counted_under_any_key_with_one_shuffled_row_per_stock_and_month(spark):
+    keys = [0, -1, -(2**31), 2**31 - 1, 20250231, 20250232, 20250264, 20250299, 20250300, None]
+    odd = literal_rows(spark, FACTS.ddl, [{"stock_key": 1, "date_key": key} for n, key in enumerate(keys) for _ in range(n)])
+    assert bag(upkeep.duplicate_groups(odd)) == bag(odd.groupBy("stock_key", "date_key").count().where("count > 1"))
+
+    clean = spark.range(0, 100 * 12 * 28, 1, 4).selectExpr(
+        "id div 336 as stock_key", "int(20240101 + id div 28 % 12 * 100 + id % 28) as date_key"
+    )
+    with work_done(spark) as work:
+        assert upkeep.duplicate_groups(clean).collect() == []
+    assert work["shuffled"] == 100 * 12
+
+
+def test_duplicates_go_in_bounded_batches_that_outlast_a_stop(store):
+    store.commit(write_facts(store, store.read(FACTS), slices=4))
+    firsts = {}
+    for row in sorted(stored_facts(store), key=lambda row: row[0]):
+        firsts.setdefault(row[1:3], row)
+    sizes = []
+
+    def rewrite_until_stopped(store, files, change):
+        sizes.append(len(files.paths))
+        if len(sizes) == 2:
+            raise OSError("power cut")
+        return rewrite_facts(store, files, change)
+
+    with patch.object(maintenance, "rewrite_facts", rewrite_until_stopped):
+        with pytest.raises(OSError, match="power cut"):
+            maintenance.remove_duplicates(store, batch_files=4)
+        left = Store(store.spark, store.root).read(FACTS).count()
+        assert len(firsts) < left < 2500
+        assert maintenance.remove_duplicates(store, batch_files=4) == left - len(firsts)
+    assert max(sizes) == 4 and stored_facts(store) == in_order(firsts.values())
+    assert maintenance.remove_duplicates(store) == 0
+
+
 def test_clustered_facts_let_date_and_stock_filters_skip_most_rows(spark, sample):
     store = Store.working_copy(spark, sample)
     before = stored_facts(store)
@@ -145,6 +183,15 @@ def test_compacted_files_stay_near_the_target_whatever_the_mix_of_sizes(spark, t
     assert store.read("numbers").count() == 160_060
 
 
+def test_compaction_holds_one_batch_of_paths_at_a_time_and_still_merges_all(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.commit(store.write("numbers", spark.range(0, 21, 1, 21)))
+    with patch.object(Store, "read_grouped", autospec=True, side_effect=Store.read_grouped) as read:
+        maintenance.compact_tables(store, batch_files=10)
+    assert [sum(map(len, call.args[2])) for call in read.call_args_list] == [10, 10, 3]
+    assert len(store.read("numbers").inputFiles()) == 1 and bag(store.read("numbers")) == bag(spark.range(21))
+
+
 def test_storage_is_measured_in_data_files_and_graded(store):
     store.commit(write_facts(store, store.read(FACTS)))
     report = {row.table_name: row for row in housekeeping.storage_report(store).collect()}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebell import Store, Warehouse
 from closebell.operators.facts import check_bars, rejected_bars
-from closebell.plans.facts import write_facts
+from closebell.plans.fact_files import write_facts
 from closebell.reports import analytics, dashboard, pages, summaries, verification
 from closebell.reports.lookups import keyed_facts
 from closebell.schemas import FACTS, PRICE_LINES, STOCKS

@@ -1,18 +1,21 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from closebell import Store, Warehouse
 from closebell.schemas import FACTS
 from closebell.sources import scratch
-from tests.support import bag, fact, rows, settings, write_tables
+from tests.support import bag, fact, rows, settings, work_done, write_tables
 
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "a store, 100% new"))
+    return Store(spark, str(tmp_path / "a store, 100% new + odd"))
 
 
 def test_written_rows_show_only_after_the_commit(spark, store):
@@ -65,6 +68,25 @@ def test_split_finds_the_files_that_hold_affected_rows(spark, store):
     assert plain.paths[0] in untouched.paths
 
 
+def test_split_takes_the_most_touched_folders_whole_rather_than_name_too_many_files(spark, store):
+    light, heavy, idle = (store.write("numbers", spark.range(start, start + 6, 1, 6)) for start in (0, 10, 20))
+    _, table = store.split(light.plus(heavy, idle), lambda numbers: numbers.where("id = 15"))
+    touched, untouched = store.split(table, lambda numbers: numbers.where("id in (0, 10, 11, 12)"), max_files=2)
+    assert sorted(rows(store.read(touched))) == [(0,), (10,), (11,), (12,), (13,), (14,)]
+    assert bag(store.read(untouched.plus(touched))) == bag(store.read(table))
+    assert heavy.paths[0] in store.split(light.plus(heavy), lambda numbers: numbers.where("id > 4"), 2)[0].paths
+
+
+def test_maxima_come_from_the_footers_unless_one_has_no_statistics(spark, store, tmp_path):
+    table = store.write("numbers", spark.range(0, 5000, 1, 2).withColumn("year", F.col("id") % 2), ["year"])
+    table = table.plus(store.write("numbers", spark.range(-9, 0, 1, 1)))
+    with work_done(spark) as work:
+        assert store.maxima(table, ["id"]) == [4999]
+    assert work["read"] < 20
+    pq.write_table(pa.table({"id": [7000]}), tmp_path / "bare.parquet", write_statistics=False)
+    assert store.maxima(replace(table, paths=(*table.paths, str(tmp_path / "bare.parquet"))), ["id"]) == [7000]
+
+
 def test_superseded_folders_are_listed_not_deleted(spark, store):
     first, second = store.write("numbers", spark.range(3)), store.write("numbers", spark.range(0, 4, 1, 2))
     store.commit(first)

@@ -11,8 +11,7 @@ import pytest
 
 from closebell import Store
 from closebell.plans.dimensions import apply_industry_changes
-from closebell.plans.live_tables import LATEST_BARS, LIVE_TABLES
-from closebell.plans.maintenance import fold_deltas
+from closebell.plans.live_tables import LATEST_BARS, LIVE_TABLES, QUALITY_COUNTERS, VOLUME_ALERTS, FoldReport, fold_deltas
 from closebell.queries.catalog import QUERIES
 from closebell.schemas import (
     COMPANY_LINES,
@@ -104,7 +103,7 @@ def test_staged_files_are_numbered_in_the_order_they_landed(spark, tmp_path):
     for job in (bars.track_latest_bars, bars.count_quality):
         job(store, read_staged_landing(spark, str(landing), PRICE_LINES, files_per_batch=2))
     assert rows(LATEST_BARS.read(store), "close_price", "times_seen") == [("8.0000", 8)]
-    assert rows(store.read(bars.QUALITY_COUNTERS), "landing_date", "late_rows") == [(date(2023, 11, 14), 8)]
+    assert rows(QUALITY_COUNTERS.read(store), "landing_date", "late_rows") == [(date(2023, 11, 14), 8)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -130,6 +129,38 @@ def test_a_delivery_writes_about_as_many_rows_as_it_brings(spark, sample, tmp_pa
     assert_matches_sql(result, sample, statement_of(name))
 
 
+def test_folding_changes_no_row_whether_it_stops_or_runs_twice(spark, tmp_path):
+    store = Store(spark, write_tables(tmp_path / "store", dim_stock=[stock(1, "AAA")]))
+    tables = (LATEST_BARS, VOLUME_ALERTS, QUALITY_COUNTERS)
+
+    def deliver(line_id: int, day: str) -> None:
+        land(tmp_path / "landing", PRICE_LINES, [support.price_line(line_id, "AAA", day, volume=f"{line_id}e9")])
+        for job in (bars.track_latest_bars, bars.raise_volume_alerts, bars.count_quality):
+            job(store, read_landing(spark, str(tmp_path / "landing"), PRICE_LINES))
+
+    def seen() -> list:
+        return [bag(live.read(Store(spark, store.root))) for live in tables]
+
+    deliver(1, "2024-01-02")
+    deliver(2, "2024-01-02")
+    before = seen()
+    with support.failing_write(VOLUME_ALERTS.base.name):
+        fold_deltas(store)
+    assert seen() == before and LATEST_BARS.pending_deltas(store) == 2
+
+    reports = [report for report in fold_deltas(store) if report.deltas_before]
+    assert reports == [FoldReport(live.schema.name, 2, stored, 0, 1) for live, stored in zip(tables, (2, 1, 2))]
+    folded = dict(store.tables)
+    assert seen() == before and not any(report.deltas_before for report in fold_deltas(store))
+    assert store.tables == folded
+
+    deliver(3, "2024-01-02")
+    fold_deltas(store)
+    assert rows(store.read(LATEST_BARS.base), "line_id", "times_seen") == [(3, 3)]
+    assert rows(store.read(VOLUME_ALERTS.base), "line_id", "volume") == [(1, 10**9)]
+    assert rows(store.read(QUALITY_COUNTERS.base), "landing_date", "total_rows") == [(None, 3)]
+
+
 def test_a_stream_does_not_start_over_without_its_checkpoint(spark, tmp_path):
     store = Store(spark, write_tables(tmp_path / "store"))
     store.commit(marks={"stream.latest_bars": 0})
