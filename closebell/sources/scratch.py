@@ -39,12 +39,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder.
+def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, with any ``options`` of the writer.
 
     Unlike a checkpoint it is compressed, lets readers skip columns and tells the optimizer its true size.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
