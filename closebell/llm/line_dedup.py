@@ -1,9 +1,10 @@
 """Removing from each document the blocks of lines that it shares with an earlier one, by pairwise alignment.
 
-Two documents overlap if they share a rare line. A short line that very many documents hold, such as a licence notice,
-says nothing about overlap; but a long run of shared lines or a whole equal text does, however often it was copied.
-Each such line pairs a document with just the first one that holds it, so pairs grow with the lines and not with the
-square of a group. Pairs are aligned by patience diff on line hashes, and texts are shuffled only once, at the end.
+Documents are paired through the rarest line of any block that they could share: a line that is long enough to be a
+block by itself, or a short one that no more documents hold than a shared line beside it. Rarity is thus only ever
+compared between neighbouring lines, and neither the size of the corpus nor the number of copies changes a result. Each
+such line pairs a document with just the first one that holds it, so pairs grow with the lines and not with the square
+of a group. Pairs are aligned by patience diff on line hashes, and texts are shuffled only once, at the end.
 A very long document takes part as overlapping sections, so no pair costs more than two sections do.
 """
 
@@ -19,11 +20,6 @@ from closebell.llm.tasks import Batches, map_batches
 from closebell.operators.skew import join_lookup
 from closebell.sources.scratch import scratch_table
 
-# A line is rare if no more than this share of the documents hold it, or no more than this number.
-RARE_SHARE = 0.005
-RARE_DOCS = 8
-# A run of shared lines with so many characters shows overlap even if they are frequent. Over 50 words always have.
-PASSAGE_CHARS = 100
 # Shorter common blocks stay, as unrelated texts share them by chance.
 MIN_BLOCK_CHARS = 30
 # Sections start so many lines apart and overlap by so many, which lets a block be measured across their border.
@@ -35,21 +31,15 @@ _SOURCE = ("source_id", "source_start")
 _BLOCK_COLUMNS = ("doc_id", "text_hash", "first_line", "n_lines", "source_id", "source_line")
 
 
-def repeated_blocks(
-    docs: DataFrame,
-    rare_share: float = RARE_SHARE,
-    passage_chars: int = PASSAGE_CHARS,
-    min_block_chars: int = MIN_BLOCK_CHARS,
-) -> DataFrame:
+def repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """The blocks to delete: ``n_lines`` from ``first_line`` of a document equal those from ``source_line`` of another.
 
     The document is named by ``doc_id`` and ``text_hash``, the other by its smaller ``source_id``. Lines count from 0,
     end at line feeds and compare without the blanks around them. Blocks may overlap. Each has at least
-    ``min_block_chars`` characters or is the whole of both texts. With ``passage_chars=0`` every shared line shows
-    overlap, so boilerplate lines go too.
+    ``min_block_chars`` characters or is the whole of both texts.
     """
     outlines = scratch_table(_section_outlines(docs), "outlines")
-    pairs = scratch_table(_overlapping_pairs(outlines, rare_share, passage_chars), "overlaps")
+    pairs = scratch_table(_overlapping_pairs(outlines, min_block_chars), "overlaps")
     sources = outlines.select("doc_id", "start", "hashes").toDF(*_SOURCE, "source")
     both = join_lookup(pairs.join(outlines, list(_SECTION)), sources, _SOURCE, row_id="doc_id, start")
 
@@ -61,19 +51,19 @@ def repeated_blocks(
     return map_batches(both, align, ", ".join(f"{name} long" for name in _BLOCK_COLUMNS))
 
 
-def remove_repeated_blocks(docs: DataFrame, **thresholds) -> DataFrame:
+def remove_repeated_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """For every row ``doc_id``, ``text`` without its :func:`repeated_blocks`, ``n_removed_lines`` and ``source_ids``.
 
     The document with the smallest id keeps a block, and an exact copy is left with the empty text. Null and blank
     texts and rows with a null id stay as they are. Rows with one id are not earlier than each other, so repeated rows
     get equal results. Repeats within one document go only if an earlier document has them too.
     """
-    return _edited(docs.select("doc_id", "text"), thresholds).select("doc_id", "text", "n_removed_lines", "source_ids")
+    return _edited(docs.select("doc_id", "text"), min_block_chars).drop("row")
 
 
-def keep_first_blocks(docs: DataFrame, **thresholds) -> DataFrame:
+def keep_first_blocks(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """All columns of ``docs`` with the texts of :func:`remove_repeated_blocks`, less the rows that lost all words."""
-    edited = _edited(docs, thresholds).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    edited = _edited(docs, min_block_chars).where((F.col("n_removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return edited.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
@@ -95,12 +85,12 @@ def _section_outlines(docs: DataFrame) -> DataFrame:
     return outlined.select("doc_id", "text_hash", F.inline_outer("sections")).distinct()
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_share: float, passage_chars: int) -> DataFrame:
-    """Each section with every earlier one that is the first to hold one of its telling lines, or its whole text."""
+def _overlapping_pairs(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """Each section with every earlier one that is the first to hold one of its anchor lines, or its whole text."""
     worded = "filter(arrays_zip(hashes, sizes), own -> own.sizes > 0)"
-    # The whole text is one more line, which is a passage by itself and stands apart from the others.
-    whole = f"struct(xxhash64(hashes) as line, {passage_chars} as chars, -2 as ordinal)"
-    numbered = f"transform({worded}, (own, index) -> struct(own.hashes line, own.sizes + 1 chars, index ordinal))"
+    # The whole text is one more line, which is a block by itself and stands apart from the others.
+    whole = f"struct(xxhash64(hashes) as line, {min_block_chars} as chars, -2 as ordinal)"
+    numbered = f"transform({worded}, (own, index) -> struct(own.hashes line, own.sizes chars, index ordinal))"
     lines = outlines.selectExpr(*_SECTION, f"inline(array_append({numbered}, {whole}))")
     held = f"explode(array_append(array_distinct({worded}.hashes), xxhash64(hashes))) as line"
     shared = scratch_table(
@@ -113,11 +103,12 @@ def _overlapping_pairs(outlines: DataFrame, rare_share: float, passage_chars: in
     )
     inherited = join_lookup(lines, shared, ["line"], row_id="doc_id, start").where("source_id < doc_id")
 
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*_SECTION).orderBy("ordinal"))
-    run_chars = F.sum("chars").over(Window.partitionBy(*_SECTION, "run"))
-    rare = F.col("holders") <= max(RARE_DOCS, rare_share * outlines.count())
-    measured = inherited.withColumn("run", run).withColumn("run_chars", run_chars)
-    return measured.where(rare | (F.col("run_chars") >= passage_chars)).select(*_SECTION, *_SOURCE).distinct()
+    def is_as_rare_as_neighbour(step: int) -> Column:
+        beside = F.lead(F.struct("ordinal", "holders"), step).over(Window.partitionBy(*_SECTION).orderBy("ordinal"))
+        return (beside["ordinal"] == F.col("ordinal") + step) & (F.col("holders") <= beside["holders"])
+
+    is_anchor = (F.col("chars") >= min_block_chars) | is_as_rare_as_neighbour(-1) | is_as_rare_as_neighbour(1)
+    return inherited.withColumn("is_anchor", is_anchor).where("is_anchor").select(*_SECTION, *_SOURCE).distinct()
 
 
 def _aligned(pairs: pa.RecordBatch, row: int, min_block_chars: int) -> Iterator[dict]:
@@ -129,10 +120,10 @@ def _aligned(pairs: pa.RecordBatch, row: int, min_block_chars: int) -> Iterator[
             yield pair | lines
 
 
-def _edited(docs: DataFrame, thresholds: dict) -> DataFrame:
+def _edited(docs: DataFrame, min_block_chars: int) -> DataFrame:
     """Each input ``row`` as a struct, beside its new ``text`` and what was removed."""
     edits = scratch_table(
-        repeated_blocks(docs, **thresholds)
+        repeated_blocks(docs, min_block_chars)
         .selectExpr("*", "explode(sequence(int(first_line), int(first_line + n_lines - 1))) as removed")
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("removed").alias("removed"), F.sort_array(F.collect_set("source_id")).alias("source_ids")),
