@@ -4,26 +4,35 @@ Each language has a codeword, and for each bit a naive Bayes classifier on hashe
 languages with that bit from the others. A text gets the language whose codeword has the least exponential loss against
 the classifiers' margins, each bit weighted by how often it was right for that language in training. See Escalera,
 Pujol and Radeva, "On the Decoding Process in Ternary Error-Correcting Output Codes" (2010).
+
+One more bit is set in every codeword, and its classifier tells all languages from noise. A text that lacks this bit is
+far from every codeword, which is not the same as lying between two: close languages make a text ambiguous but known.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.columns import whole_text
 from closebell.llm.tasks import Batches, bounded_slices, map_batches, ship_library
+from closebell.operators.skew import join_codes
+from closebell.sources.literals import literal_rows
+from closebell.sources.scratch import scratch_table
 
 UNDETERMINED = "und"
 # Training reads about so many documents of each language; more don't make n-gram frequencies any better.
 DOCS_PER_LANGUAGE = 20_000
-# A prediction with a lower score is ambiguous. Hash collisions alone give an unknown script about 0.1.
+# A prediction with a lower score is ambiguous.
 MIN_SCORE = 0.25
-# These two bound the model, which is broadcast, to 64 MB.
-MAX_LANGUAGES = 256
+# Codewords have at most so many bits for each doubling of the languages. A bit takes 256 kB of the broadcast model.
+BITS_PER_DOUBLING = 10
 BUCKET_BITS = 16
 LONGEST_NGRAM = 4
 # The share of every distribution that is spread evenly over all buckets.
@@ -32,14 +41,24 @@ SMOOTHING = 0.01
 NEUTRAL_NGRAMS = 16
 
 _WINDOW_CHARS = 1 << 15
+# A task passes on its counts whenever it holds those of so many languages.
+_HELD_LANGUAGES = 128
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(0x100))
-_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "ambiguous": pa.bool_()})
+_PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "known": pa.bool_(), "ambiguous": pa.bool_()})
+
+
+class Prediction(NamedTuple):
+    """The nearest language, by what share it is nearer than the next, and whether the text is like any of them."""
+
+    language: str
+    score: float
+    known: bool
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All arrays have a column per bit. ``log_odds`` has a row per bucket, the others one per language."""
+    """All arrays have a column per bit. ``log_odds`` has a row per bucket and a last column for the common bit."""
 
     languages: list[str]
     codewords: np.ndarray
@@ -47,7 +66,7 @@ class LanguageModel:
     bit_weights: np.ndarray
 
     def margins(self, text: str) -> np.ndarray:
-        """Each classifier's evidence that the text's language has its bit set."""
+        """Each classifier's evidence that the text's language has its bit set; the common bit comes last."""
         total, ngrams = np.zeros(self.log_odds.shape[1]), NEUTRAL_NGRAMS
         for buckets in ngram_buckets(text):
             total += np.ones(len(buckets), np.float32) @ self.log_odds.take(buckets, axis=0)
@@ -62,75 +81,73 @@ class LanguageModel:
         nearest, second = np.argsort(losses, kind="stable")[:2]
         return self.languages[nearest], round(float(1 - losses[nearest] / losses[second]), 6)
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The language and a score from 0 to 1; ``und`` and 0 without a letter or without any learned language."""
+    def predict(self, text: str) -> Prediction:
+        """A text without a letter is ``und``, scores 0 and isn't known. So is any text if no language was learned."""
         if not self.languages or not has_letter(text):
-            return UNDETERMINED, 0.0
-        return self.decode(self.margins(text))
+            return Prediction(UNDETERMINED, 0.0, False)
+        margins = self.margins(text)
+        return Prediction(*self.decode(margins[:-1]), known=bool(margins[-1] > 0))
 
 
 def fit_language_model(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of rows. Those with a null language or no letter teach nothing.
 
     Of a language with more than ``docs_per_language`` rows, about so many are drawn by a hash of their text, so the
-    model doesn't depend on partitioning. Tasks count n-grams and right bits, and only their sums are collected.
+    model doesn't depend on partitioning. Tasks count n-grams and right bits, and only their sums are collected. There
+    may be any number of languages.
     """
     examples = labelled.select(F.col("lang").cast("string"), whole_text()).toDF("lang", "text").dropna(subset="lang")
-    sizes = dict(examples.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
-    rate = F.lit(1.0)
-    for language, size in sizes.items():
-        if size > docs_per_language:
-            rate = F.when(F.col("lang") == language, docs_per_language / size).otherwise(rate)
-    sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < rate * (1 << 40))
-
-    counts = _sums_by_language(sample, 1 << BUCKET_BITS, ngram_buckets)
-    languages = sorted(counts)
-    codewords = codebook(len(languages))
-    frequencies = np.array([counts[name] / counts[name].sum() for name in languages]).reshape(-1, 1 << BUCKET_BITS)
-    smoothed = (1 - SMOOTHING) * frequencies + SMOOTHING / (1 << BUCKET_BITS)
-    with_bit, without = (smoothed.T @ side / side.sum(axis=0) for side in (codewords > 0, codewords < 0))
-    model = LanguageModel(languages, codewords, np.log(with_bit / without).astype(np.float32), np.ones_like(codewords))
-    return _with_bit_weights(model, sample) if len(languages) > 1 else model
+    rates = examples.groupBy("lang").agg((docs_per_language / F.count("*")).alias("rate"))
+    rated = join_codes(examples, scratch_table(rates, "languages"), "lang")
+    sample = rated.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("rate") * (1 << 40)).drop("rate")
+
+    counts = scratch_table(_sums_by_language(sample, 1 << BUCKET_BITS, ngram_buckets), "ngram-counts")
+    totals = dict(sorted(counts.groupBy("lang").sum("count").collect()))
+    codewords = codebook(len(totals))
+    model = LanguageModel(list(totals), codewords, _log_odds(counts, totals, codewords), np.ones_like(codewords))
+    return _with_bit_weights(model, sample) if len(totals) > 1 else model
 
 
 def language_of(spark: SparkSession, model: LanguageModel, min_score: float = MIN_SCORE) -> Column:
-    """A struct of ``lang_pred``, ``score`` and ``ambiguous`` for the column ``text``, from that column alone."""
+    """A struct of ``lang_pred``, ``score``, ``known`` and ``ambiguous``, from the column ``text`` alone."""
     ship_library(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double, ambiguous boolean")
+    @F.arrow_udf("lang_pred string, score double, known boolean, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
         found = (shared.value.predict(text.as_py()) for text in texts)
-        return pa.array([(name, score, score < min_score or not score) for name, score in found], _PREDICTION)
+        return pa.array([(*each, each.score < min_score or not each.score) for each in found], _PREDICTION)
 
     return predict(whole_text())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` and ``ambiguous`` for every row, without a shuffle.
+    """``doc_id``, ``lang_pred``, ``score``, ``ambiguous`` and ``known`` for every row, without a shuffle.
 
-    A text that is null or has no letter is ``und``, scores 0 and is ambiguous. Null ids and repeated rows pass
-    through, and a long text is read in windows of bounded size.
+    A text that is null or has no letter is ``und``, scores 0, and is ambiguous and not known. A tie goes to the first
+    language by name. Null ids and repeated rows pass through, and a long text is read in windows of bounded size.
     """
     predicted = docs.select("doc_id", language_of(docs.sparkSession, model, min_score).alias("prediction"))
-    return predicted.select("doc_id", "prediction.*")
+    return predicted.select("doc_id", *(f"prediction.{name}" for name in ("lang_pred", "score", "ambiguous", "known")))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, whose language :func:`identify_languages` doesn't find ambiguous."""
-    return docs.where(~language_of(docs.sparkSession, model, min_score)["ambiguous"])
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, unchanged, that :func:`identify_languages` finds known. A text between two close languages stays."""
+    return docs.where(language_of(docs.sparkSession, model)["known"])
 
 
 def codebook(languages: int) -> np.ndarray:
-    """Rows of a Hadamard matrix as codewords of 1 and -1, any two of which differ in over half of the bits.
+    """Rows of a Hadamard matrix as codewords of 1 and -1.
 
-    Up to six languages get the rows in which every way to part them in two is a bit.
+    Up to six languages get the rows in which every way to part them in two is a bit. Up to 32 get all columns, so that
+    any two codewords differ in over half of the bits. More get columns picked one by one to part the nearest codewords.
     """
     rows = [(1 << index) >> 1 for index in range(languages)] if languages <= 6 else list(range(languages))
-    columns = np.arange(1, 1 << max(rows, default=0).bit_length())
-    return 1.0 - 2 * (np.bitwise_count(np.array(rows, np.int64)[:, None] & columns) & 1)
+    doublings = max(rows, default=0).bit_length()
+    columns = np.arange(1, 1 << doublings)
+    if len(columns) > BITS_PER_DOUBLING * doublings:
+        columns = _parting_columns(columns, BITS_PER_DOUBLING * doublings)
+    return 1.0 - 2 * _parities(np.array(rows, np.int64), columns)
 
 
 def ngram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -149,40 +166,76 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
+def _parities(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(rows[:, None] & columns) & 1
+
+
+def _parting_columns(differences: np.ndarray, count: int) -> np.ndarray:
+    """The code is linear, so two rows are as far apart as the row of their exclusive-or is from the first one."""
+    draw, distances, picked = np.random.default_rng(0), np.zeros(len(differences)), []
+    for _ in range(count):
+        candidates = draw.choice(differences, 32)
+        parted = _parities(differences, candidates)
+        best = np.argmax(np.exp(distances.min() - distances) @ parted)
+        picked.append(candidates[best])
+        distances += parted[:, best]
+    return np.array(picked)
+
+
+def _log_odds(counts: DataFrame, totals: dict[str, int], codewords: np.ndarray) -> np.ndarray:
+    """Spark mixes the languages' frequencies for each bit, so what is collected doesn't grow with their number."""
+    has_bit = np.column_stack([codewords > 0, np.ones(len(totals), bool)])
+    entries = ({"lang": name, "total": totals[name], "bits": bits} for name, bits in zip(totals, has_bit.tolist()))
+    languages = literal_rows(counts.sparkSession, "lang string, total long, bits array<boolean>", entries)
+    # Whole numbers add up alike in any order.
+    unit = 1 << 40
+    sums = (F.expr(f"sum(if(bits[{bit}], bigint(count / total * {unit}), 0))") for bit in range(has_bit.shape[1]))
+    cells, *columns = join_codes(counts, languages, "lang").groupBy("cell").agg(*sums).toArrow().columns
+    with_bit = np.zeros((1 << BUCKET_BITS, has_bit.shape[1]))
+    with_bit[cells.to_numpy()] = np.column_stack(columns) / unit
+
+    def smoothed(frequencies: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        even = np.where(languages > 0, SMOOTHING, 1)
+        return (1 - even) * frequencies / np.maximum(languages, 1) + even / (1 << BUCKET_BITS)
+
+    odds = smoothed(with_bit, has_bit.sum(axis=0)) / smoothed(with_bit[:, -1:] - with_bit, (~has_bit).sum(axis=0))
+    return np.log(odds).astype(np.float32)
+
+
 def _with_bit_weights(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     """Weigh each bit of a codeword by its classifier's accuracy on the texts of that language."""
     shared, bits = sample.sparkSession.sparkContext.broadcast(model), model.codewords.shape[1]
 
     def votes(text: str) -> list[np.ndarray]:
-        return [np.arange(bits) + bits * (shared.value.margins(text) > 0)]
+        return [np.arange(bits) + bits * (shared.value.margins(text)[:-1] > 0)]
 
-    counted = _sums_by_language(sample, 2 * bits, votes)
-    against, in_favour = np.hsplit(np.array([counted[name] for name in model.languages]), 2)
+    counted = _sums_by_language(sample, 2 * bits, votes).toArrow()
+    rows = pc.index_in(counted["lang"], pa.array(model.languages, counted["lang"].type))
+    tally = np.zeros((len(model.languages), 2 * bits))
+    tally[rows.to_numpy(), counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    against, in_favour = np.hsplit(tally, 2)
     right = 1 + np.where(model.codewords > 0, in_favour, against)
     return replace(model, bit_weights=right / right.sum(axis=1, keepdims=True))
 
 
-def _sums_by_language(
-    sample: DataFrame, width: int, cells_of_text: Callable[[str], Iterable[np.ndarray]]
-) -> dict[str, np.ndarray]:
-    """For each language, how often the arrays ``cells_of_text(text)`` of its texts name each of ``width`` cells."""
+def _sums_by_language(sample: DataFrame, width: int, cells_of_text: Callable[[str], Iterable[np.ndarray]]) -> DataFrame:
+    """For each ``lang``, the ``count`` of each ``cell`` below ``width`` among the ``cells_of_text`` of its texts."""
+
+    def passed_on(sums: dict[str, np.ndarray]) -> Batches:
+        while sums:
+            language, total = sums.popitem()
+            cells = np.flatnonzero(total)
+            yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells, "count": total[cells]})
 
     def count(batches: Batches) -> Batches:
-        sums: dict[str, np.ndarray] = {}
+        sums = defaultdict(lambda: np.zeros(width, np.int64))
         for batch in bounded_slices(batches, "text"):
             for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 for cells in cells_of_text(text) if has_letter(text) else ():
-                    if language not in sums:
-                        sums[language] = np.zeros(width, np.int64)
                     np.add.at(sums[language], cells.astype(np.intp), 1)
-        for language, total in sums.items():
-            cells = np.flatnonzero(total)
-            yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells, "count": total[cells]})
+                if len(sums) >= _HELD_LANGUAGES:
+                    yield from passed_on(sums)
+        yield from passed_on(sums)
 
-    counts = map_batches(sample, count, "lang string, cell long, count long").groupBy("lang", "cell").sum("count")
-    cells = F.collect_list(F.struct("cell", F.col("sum(count)").alias("count")))
-    table = counts.groupBy("lang").agg(cells.alias("cells")).select("lang", "cells.cell", "cells.count").toArrow()
-    return {
-        language.as_py(): np.bincount(cell.values, count.values, width)
-        for language, cell, count in zip(*table.columns)
-    }
+    partial = map_batches(sample, count, "lang string, cell long, count long")
+    return partial.groupBy("lang", "cell").agg(F.sum("count").alias("count"))

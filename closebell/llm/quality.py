@@ -4,6 +4,9 @@ Two multinomials over buckets of unigrams and bigrams are counted, one on truste
 Xie et al., "Data Selection for Language Models via Importance Resampling", 2023). Runs of punctuation are tokens of
 their own there. A document's score is the mean log ratio of the two over its n-grams. It is kept if it passes two base
 rules and its score reaches a threshold.
+
+Anything that the trusted text lacks scores low, good text in another language included. Trust some text of every
+language that is to be kept.
 """
 
 import json

@@ -1,10 +1,12 @@
 """From raw documents to packed training sequences: language, quality, repeated lines, near copies, packing.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns they were given. The operators' docstrings say what becomes of nulls, ties and repeated rows; an
-empty table passes through every stage as an empty table.
+return the columns they were given, whatever their names. Every stage reads texts whole, however long, and passes an
+empty table on as an empty table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,17 @@ from closebell.llm.queries import PACKING_END_ID, WORD_TOKENIZER, read_labels, r
 from closebell.llm.token_ids import DocumentEncoder
 from closebell.sources.scratch import scratch_table
 
+log = logging.getLogger(__name__)
+
+# A stage that keeps a smaller share of its documents than this logs a warning.
+ALARMING_SHARE = 0.5
 
-def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that ``docs`` are labelled with, and drop texts without a letter or a clear language.
 
-    If no document has a label there is nothing to tell apart, and only texts without a letter go.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Learn the languages that ``docs`` are labelled with, and drop the texts that are like none of them.
+
+    Null and empty texts go, as do all without a letter. One that lies between two languages, or ties, stays. Repeated
+    rows are judged alike. If no document has a label, all texts together are learned as one language.
     """
     model = language_id.fit_language_model(docs)
     if not model.languages:
@@ -27,30 +35,43 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are short, repetitive or unlike those of ``docs`` that the table ``labels`` calls good."""
+    """Drop texts that are short, repetitive or unlike those of ``docs`` that the table ``labels`` calls good.
+
+    Null and empty texts are short. A score right at the threshold is kept, and repeated rows are judged alike. A
+    language in which no text is labelled good is unlike the good ones, and goes.
+    """
     trusted = quality.trusted_documents(docs, read_labels(spark, sf_dir))
     return quality.keep_quality(docs, quality.fit_quality_model(docs, trusted))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, drop texts that lose all, and count ``n_chars`` anew."""
+    """Delete the blocks of lines that an earlier document has, drop texts that lose all, and count ``n_chars`` anew.
+
+    Null and blank texts and rows without an id stay as they are. Rows with one id don't shorten each other.
+    """
     return line_dedup.keep_first_blocks(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of SimHashes over three-word shingles that lie within three bits."""
+    """Keep the first document of each group of SimHashes over three-word shingles that lie within three bits.
+
+    Null and blank texts all have the fingerprint zero and form one group. Of repeated rows, one stays.
+    """
     return simhash.keep_one_per_group(docs, shingle_words=3, radius=3)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its place in a sequence of 2,048 tokens, its ids and their CRC-32."""
+    """Each piece of each document with its place in a sequence of 2,048 tokens, its ids and their CRC-32.
+
+    A null or empty text is just its end token, a long one is cut into pieces, and every repeated row is packed.
+    """
     pieces = packing.pack_documents(docs, DocumentEncoder(tokenizer_file(WORD_TOKENIZER), PACKING_END_ID))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 STAGES = [
-    ("language_id", keep_clear_languages),
+    ("language_id", keep_known_languages),
     ("quality_rules", keep_good_quality),
     ("line_dedup", remove_repeated_lines),
     ("simhash_dedup", remove_near_copies),
@@ -59,8 +80,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is stored in the shared folder and read by the next."""
+    """Apply all stages to the table ``documents``. Each result is stored in the shared folder and read by the next.
+
+    The share that each filtering stage kept is logged, as labels that miss a part of the corpus can remove it all.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (last_name, last_stage) = STAGES
+    given = docs.count()
+    for name, stage in filters:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+        kept = docs.count()
+        level = logging.WARNING if kept < ALARMING_SHARE * given else logging.INFO
+        log.log(level, "%s kept %d of %d documents (%.1f%%)", name, kept, given, 100 * kept / max(given, 1))
+        given = kept
+    return scratch_table(last_stage(spark, docs, sf_dir), last_name)

@@ -1,5 +1,6 @@
 """The stages in turn, on documents that are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -50,17 +51,43 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path, wor
     assert sum(row.length for row in results[4]) == sum(len(word_ids(text)) + 1 for text in texts.values())
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_and_very_long_rows(spark, tmp_path, word_ids, name):
+    rows = odd_documents()
+    docs = documents(spark, [(*row, "aa") for row in rows]).withColumn("n_chars", F.length("text").cast("long"))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        assert bag(found.agg(F.sum("length"))) == [(sum(len(word_ids(text)) + 1 for _, text in rows),)]
+        return
+    assert found.dtypes == docs.dtypes
+    kept = bag(found, "doc_id", "text")
+    assert set(kept) <= set(rows)
+    # How often the null, the empty, the blank and the very long text stay.
+    expected = {"line_dedup": [1, 1, 1, 1], "simhash_dedup": [1, 0, 0, 1]}.get(name, [0, 0, 0, 1])
+    assert [kept.count(rows[doc_id]) for doc_id in (0, 1, 2, 10)] == expected
+    assert kept.count(rows[5]) == {"quality_rules": 0, "simhash_dedup": 1}.get(name, 2)
+
+
+def test_a_few_documents_with_a_close_label_remove_no_language(spark, sample):
+    docs = corpus_pipeline.read_table(spark, sample, "documents")
+    relabelled = docs.withColumn("lang", F.expr("if(lang = 'en' and doc_id % 90 = 0, 'en-GB', lang)"))
+    kept = corpus_pipeline.keep_known_languages(spark, relabelled, sample).where("lang like 'en%'")
+    assert not relabelled.where("lang = 'en-GB'").isEmpty() and kept.count() > 0.99 * docs.where("lang = 'en'").count()
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     assert run_stages(spark, documents(spark, []), tmp_path) == [[]] * 5
 
 
 def test_without_any_labels_only_letters_and_the_base_rules_count(spark, tmp_path):
     docs = documents(spark, [(1, prose(1, 60), None), (2, "12", None)])
-    for stage in (corpus_pipeline.keep_clear_languages, corpus_pipeline.keep_good_quality):
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.keep_good_quality):
         assert bag(stage(spark, docs, str(tmp_path)), "doc_id") == [(1,)]
 
 
-def test_most_of_the_sample_is_packed_and_what_is_labelled_bad_is_not(spark, sample, sample_sql):
+def test_most_of_the_sample_is_packed_and_what_is_labelled_bad_is_not(spark, sample, sample_sql, caplog):
+    caplog.set_level("INFO", "corpus_pipeline")
     packed = {doc_id for (doc_id,) in bag(corpus_pipeline.run(spark, sample), "doc_id")}
     bad = {doc_id for (doc_id,) in sample_sql("select doc_id from labels where quality = 0")}
     assert len(packed) > 600 and len(packed & bad) < 0.1 * len(bad)
+    assert caplog.text.count(" kept ") == 4

@@ -1,3 +1,6 @@
+import math
+import random
+from collections import Counter
 from dataclasses import replace
 from itertools import combinations
 from zlib import crc32
@@ -18,13 +21,67 @@ def model(spark):
     return fit_language_model(documents(spark, [*TRAINING, (900, None, "xx"), (901, "12", "yy"), (902, "ta ko", None)]))
 
 
-@pytest.mark.parametrize("languages", [2, 3, 4, 6, 7, 20, 256])
+@pytest.mark.parametrize("languages", [2, 3, 4, 6, 7, 20, 32])
 def test_codewords_differ_in_over_half_of_the_bits_and_every_bit_divides(languages):
     codewords = codebook(languages)
     assert all(2 * (left != right).sum() > len(left) for left, right in combinations(codewords, 2))
     assert (np.abs(codewords.sum(axis=0)) < languages).all()
 
 
+@pytest.mark.parametrize("languages, bits", [(33, 60), (256, 80), (1000, 100)])
+def test_many_languages_get_codewords_of_logarithmic_length_that_stay_far_apart(languages, bits):
+    codewords = codebook(languages)
+    distances = (bits - codewords @ codewords.T)[np.triu_indices(languages, 1)] / 2
+    assert codewords.shape == (languages, bits) and distances.min() >= 0.38 * bits
+    assert (np.abs(codewords.sum(axis=0)) < languages).all()
+
+
+def test_three_hundred_languages_train_and_predict(spark):
+    def text(language: int, seed: int) -> str:
+        words = ["".join(random.Random(f"{language} {n}").choices("abcdefghijklmnopqrstuvwxyz", k=5)) for n in range(8)]
+        return " ".join(random.Random(seed).choices(words, k=40))
+
+    model = fit_language_model(documents(spark, [(n, text(n, 0), f"l{n}") for n in range(300)]).coalesce(1))
+    assert [model.predict(text(n, 1))[::2] for n in range(300)] == [(f"l{n}", True) for n in range(300)]
+
+
+def test_margins_and_decoding_equal_a_plain_computation(model):
+    def buckets(text: str) -> list[int]:
+        found, padded = [], f" {text} \0\0\0"
+        for start in range(len(text) + 2):
+            state = 1
+            for character in padded[start : start + 4]:
+                state = (state + ord(character)) * 0x9E3779B1 % 2**32
+                found.append(state >> 16)
+        return found
+
+    texts = [[text for _, text, lang in TRAINING if lang == name] for name in model.languages]
+    counts = [Counter(bucket for text in own for bucket in buckets(text)) for own in texts]
+    frequencies = [{bucket: count / counted.total() for bucket, count in counted.items()} for counted in counts]
+
+    def log_chance(bucket: int, bit: int, sign: int) -> float:
+        side = [own.get(bucket, 0) for own, codeword in zip(frequencies, model.codewords) if codeword[bit] == sign]
+        return math.log(0.99 * sum(side) / len(side) + 0.01 / 65536)
+
+    mixed = f"{prose(1, 9, 'bb')} {prose(2, 4, 'dd')}"
+    seen, bits = buckets(mixed), range(model.codewords.shape[1])
+    margins = [sum(log_chance(b, bit, 1) - log_chance(b, bit, -1) for b in seen) / (len(seen) + 16) for bit in bits]
+    assert model.margins(mixed)[:-1] == pytest.approx(margins, abs=1e-4)
+    (least, language), (second, _), *_ = sorted(
+        (sum(weights[bit] * math.exp(-codeword[bit] * margins[bit]) for bit in bits), name)
+        for name, codeword, weights in zip(model.languages, model.codewords, model.bit_weights)
+    )
+    assert model.predict(mixed) == (language, pytest.approx(1 - least / second, abs=1e-4), True)
+
+
+def test_close_labels_make_a_language_ambiguous_but_keep_it(spark):
+    variants = [(seed, text, f"aa-{seed % 3}" if lang == "aa" else lang) for seed, text, lang in TRAINING]
+    model = fit_language_model(documents(spark, variants))
+    docs = documents(spark, [(seed, prose(seed, 60)) for seed in range(1000, 1020)])
+    assert bag(identify_languages(docs, model), "ambiguous") == [(True,)] * 20
+    assert keep_identified(docs, model).count() == 20
+
+
 def test_only_labelled_texts_with_letters_are_learned(model):
     assert model.languages == sorted(SYLLABLES)
     assert [model.predict(prose(1000, 8, language))[0] for language in SYLLABLES] == list(SYLLABLES)
@@ -48,7 +105,7 @@ def test_unreliable_bits_count_for_less(model):
 def test_odd_rows_get_a_defined_prediction(spark, model):
     rows = [*odd_documents(), (50, "12 + 3 = 15 🙂")]
     found = identify_languages(documents(spark, rows), model).collect()
-    by_id = {row.doc_id: row[1:] for row in found}
+    by_id = {row.doc_id: row[1:4] for row in found}
     assert len(found) == len(rows) and all(0 <= row.score <= 1 for row in found)
     assert [by_id[doc_id] for doc_id in (0, 1, 2, 50)] == [("und", 0.0, True)] * 4
     assert by_id[10][::2] == ("aa", False) and by_id[None][0] in SYLLABLES
@@ -67,8 +124,8 @@ def test_a_bounded_sample_does_not_depend_on_partitioning(spark, model):
 
 
 def test_one_language_or_none(spark):
-    assert fit_language_model(documents(spark, TRAINING[:1])).predict("any text") == ("aa", 1.0)
-    assert fit_language_model(documents(spark, [])).predict("any text") == ("und", 0.0)
+    assert fit_language_model(documents(spark, TRAINING[:1])).predict(prose(9, 20)) == ("aa", 1.0, True)
+    assert fit_language_model(documents(spark, [])).predict("any text") == ("und", 0.0, False)
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample, sample_sql):
