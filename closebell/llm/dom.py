@@ -1,14 +1,14 @@
 """A forgiving reader of HTML into a tree of blocks: inline markup is dissolved, and texts are the leaves."""
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
+from enum import IntEnum
+from functools import lru_cache
 from html.parser import HTMLParser
 
 TEXT = "#text"
-# Deeper elements are dissolved into their ancestors, as browsers do, which bounds every recursion over a tree.
-MAX_DEPTH = 100
 
 # Elements by their part in HTML: those without an end tag, those that start a block, and those that show no prose.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -29,75 +29,84 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# How markup declares the furniture around an article: by element, by ARIA role, or by a word in a class or id.
-FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+# How markup declares the furniture around an article: by element or by ARIA role.
+FURNITURE_TAGS = set("aside dialog footer menu nav".split())
 FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+# Words in a class or id: those that name furniture, those that only say where or in what form it comes, and first
+# words that make the name a remark about its element, as in ``has-comments``.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar"
     " social sponsor sponsored subscribe".split()
 )
+QUALIFYING_WORDS = set(
+    "area article articles bar block body bottom box button buttons container content entry form global header icons"
+    " inline inner item js left link links list main media page panel post posts primary reader right section side"
+    " signup site slot stories text thread top unit user widget wrap wrapper".split()
+)
+REMARK_WORDS = set("cat category has hide is no show tag topic with without".split())
 
 _MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(IntEnum):
+    """How strongly markup suggests that a block is furniture."""
+
+    NONE = 0
+    # A class or id has such a word among others, like ``related-work``.
+    HINTED = 1
+    # A class or id says nothing else, like ``top-ad``, or the block is a form.
+    NAMED = 2
+    # The element or its role is furniture by definition.
+    DECLARED = 3
+
+
 @dataclass(slots=True, eq=False)
 class Node:
     """A block or a text. Nodes with equal ``label``, the tag and the first class or id without digits, may align."""
 
-    tag: str
     label: str
-    furniture: bool = False
+    mark: Mark = Mark.NONE
     children: list["Node"] = field(default_factory=list)
     text: str = ""
-    chars: int = 0
     link_chars: int = 0
 
 
-def parse_html(html: str) -> Node:
-    """The blocks of any string that hold text, with references decoded and white space reduced to single spaces."""
+def parse_html(html: str) -> list[Node]:
+    """The root of any string's tree, and then its texts and the blocks that hold one, in page order and at any depth.
+
+    References are decoded, and white space is reduced to single spaces.
+    """
     builder = _TreeBuilder()
     builder.feed(html)
     # What is left unread is a tag or comment that never ends, which browsers drop, or text that ends in a reference.
     if not _MARKUP_START.match(builder.rawdata):
         builder.close()
     builder.end_text()
-    _prune(builder.root)
-    _clear_layout_wrappers(builder.root, builder.root.chars)
-    return builder.root
+    root, *nodes = in_page_order(builder.root)
+    for node in (*reversed(nodes), root):
+        node.children = [child for child in node.children if child.children or child.text]
+    return [root, *(node for node in nodes if node.children or node.text)]
 
 
-def texts_below(node: Node) -> Iterator[Node]:
-    """The texts below ``node`` in page order, apart from those in furniture."""
-    pending = [node]
+def in_page_order[Tree](root: Tree) -> list[Tree]:
+    """All nodes of a tree, each before its ``children``."""
+    ordered, pending = [], [root]
     while pending:
-        node = pending.pop()
-        if node.tag == TEXT:
-            yield node
-        elif not node.furniture:
-            pending += reversed(node.children)
-
-
-def outermost(node: Node, tag: str) -> list[Node]:
-    """The elements with this tag that lie neither in another such element nor in furniture."""
-    if node.furniture:
-        return []
-    return [node] if node.tag == tag else [found for child in node.children for found in outermost(child, tag)]
-
-
-def has_title(node: Node) -> bool:
-    return bool(outermost(node, "h1"))
+        ordered.append(pending.pop())
+        pending += reversed(ordered[-1].children)
+    return ordered
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("body", "body")
-        # Each open element, the node that receives its content, and that node's depth.
-        self._open: list[tuple[str, Node, int]] = [("", self.root, 0)]
-        self._open_tags: Counter[str] = Counter()
+        self.root = Node("body")
+        # Each open element with the node that receives its content, and for each tag its places in that list.
+        self._open: list[tuple[str, Node]] = [("", self.root)]
+        self._open_tags: defaultdict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._link_chars = 0
 
@@ -111,20 +120,18 @@ class _TreeBuilder(HTMLParser):
         if tag in IMPLIED_ENDS:
             self._end_sibling(*IMPLIED_ENDS[tag])
 
-        _, node, depth = self._open[-1]
+        _, node = self._open[-1]
         values = {name: value or "" for name, value in attrs}
         unseen = tag in UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         names = f"{values.get('class', '')} {values.get('id', '')}".split()
-        furniture = self._is_furniture(tag, values.get("role", ""), names)
-        if unseen or furniture or tag in BLOCKS:
+        mark = self._mark(tag, values.get("role", ""), names)
+        if unseen or mark >= Mark.NAMED or tag in BLOCKS:
             self.end_text()
-            child = Node(tag, " ".join([tag, *_NAME_WORD.findall("".join(names[:1]))]), furniture)
-            if depth < MAX_DEPTH and not unseen:
-                node.children.append(child)
-            if depth < MAX_DEPTH or unseen or furniture:
-                node, depth = child, depth + 1
-        self._open.append((tag, node, depth))
-        self._open_tags[tag] += 1
+            parent, node = node, Node(" ".join([tag, *_NAME_WORD.findall("".join(names[:1]))]), mark)
+            if not unseen:
+                parent.children.append(node)
+        self._open_tags[tag].append(len(self._open))
+        self._open.append((tag, node))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag == "br":
@@ -134,7 +141,7 @@ class _TreeBuilder(HTMLParser):
             if self._open[-1][1] is not self._open[-2][1]:
                 self.end_text()
             closed = self._open.pop()[0]
-            self._open_tags[closed] -= 1
+            self._open_tags[closed].pop()
 
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
@@ -148,40 +155,31 @@ class _TreeBuilder(HTMLParser):
     def end_text(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            leaf = Node(TEXT, TEXT, text=text, chars=len(text), link_chars=min(len(text), self._link_chars))
-            self._open[-1][1].children.append(leaf)
+            self._open[-1][1].children.append(Node(TEXT, text=text, link_chars=min(len(text), self._link_chars)))
         self._parts, self._link_chars = [], 0
 
     def _end_sibling(self, siblings: set[str], containers: set[str]) -> None:
-        for tag, _, _ in reversed(self._open[-MAX_DEPTH:]):
-            if tag in siblings:
-                self.handle_endtag(tag)
-            if tag in siblings or tag in containers:
-                return
-
-    def _is_furniture(self, tag: str, role: str, names: list[str]) -> bool:
-        # The names of a heading are often made from its words, and the header of an article holds its title.
-        words = set() if tag in HEADINGS else {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-        in_article = self._open_tags["article"] or self._open_tags["main"]
-        page_header = not in_article and (tag == "header" or "header" in words)
-        return page_header or tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
-
-
-def _prune(node: Node) -> int:
-    """Drop the blocks without text, and give every other its number of characters."""
-    if node.children:
-        node.children = [child for child in node.children if _prune(child)]
-        node.chars = sum(child.chars for child in node.children)
-    return node.chars
-
-
-def _clear_layout_wrappers(node: Node, page_chars: int) -> bool:
-    """Unmark blocks like ``<div class="has-sidebar">`` that hold the article, and tell whether ``node`` holds it."""
-    holds_article = any([_clear_layout_wrappers(child, page_chars) for child in node.children if child.children])
-    if node.tag in FURNITURE_TAGS - {"form"} or node.tag == "header":
-        return False
-    most_of_page = 2 * node.chars > page_chars and len(node.children) > 1
-    if holds_article or node.tag == "main" or most_of_page and any(map(has_title, node.children)):
-        node.furniture = False
-        return True
-    return False
+        if (place := self._innermost(siblings)) > self._innermost(containers):
+            self.handle_endtag(self._open[place][0])
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        return max((places[-1] for places in map(self._open_tags.get, tags) if places), default=0)
+
+    def _mark(self, tag: str, role: str, names: list[str]) -> Mark:
+        # The header of an article holds its title, and the names of a heading are often made from its words.
+        in_article = bool(self._open_tags["article"] or self._open_tags["main"])
+        if tag in FURNITURE_TAGS or role in FURNITURE_ROLES or tag == "header" and not in_article:
+            return Mark.DECLARED
+        if tag == "form":
+            return Mark.NAMED
+        return max((_mark_of_name(name, in_article) for name in names if tag not in HEADINGS), default=Mark.NONE)
+
+
+@lru_cache(maxsize=1 << 12)
+def _mark_of_name(name: str, in_article: bool) -> Mark:
+    words = [word.lower() for word in _NAME_WORD.findall(name)]
+    if not any(word in FURNITURE_WORDS or word == "header" and not in_article for word in words):
+        return Mark.NONE
+    if words[0] in REMARK_WORDS:
+        return Mark.NONE
+    return Mark.NAMED if all(word in FURNITURE_WORDS or word in QUALIFYING_WORDS for word in words) else Mark.HINTED

@@ -1,79 +1,135 @@
-"""The main text of web pages, by wrappers that are induced from the pages of each host.
+"""The main text of web pages, by one wrapper per host that is induced from all of its pages.
 
-Pages are shuffled once, by host. A large host is dealt over many lanes, and a task works through a lane in cohorts of
-bounded size. Each cohort gets a wrapper from all of its pages, so no task ever holds a host and no page is left out.
+Pages are parsed once, into a layout and a list of texts. Each distinct layout of a host is aligned once, and Spark
+counts the hashes of all texts per slot. From those counts each layout gets its extraction, which is joined back to the
+pages. No step gathers a host: its pages, layouts and texts are only ever aggregated, or joined with salted keys.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from xxhash import xxh64_intdigest
 
 from closebell.llm.columns import whole_text
 from closebell.llm.dom import parse_html
 from closebell.llm.tasks import Batches, bounded_slices, map_batches
-from closebell.llm.wrapper import Wrapper
-
-# A cohort has between one and two times so many pages or characters, unless its lane has fewer.
-COHORT_PAGES = 64
-COHORT_CHARS = 8 << 20
-# A lane has about so many pages, or more where otherwise over so many hosts would need several lanes.
-LANE_PAGES = 256
-MAX_SPLIT_HOSTS = 200_000
+from closebell.llm.tree_matching import layout_of
+from closebell.llm.wrapper import CONSTANT_SHARE, Constant, Slot, extraction_for, slots_of
+from closebell.operators.skew import join_lookup
+from closebell.sources.scratch import scratch_table
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
-_RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = COHORT_PAGES, lane_pages: int = LANE_PAGES) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article's ``text`` for every row, with its blocks joined by single spaces.
 
-    Template text goes, and so do scripts, styles and the slots that the markup declares as menus, headers, footers,
-    sidebars, notices, adverts, forms or comments, even where they vary. Null html, or a page without an article,
-    gives the empty text. A page whose URL is null or has no host is a site of its own, where only markup and the
-    distribution of its text decide. Null ids and repeated rows pass through.
+    Template text goes, and so do scripts, styles and the slots that the markup marks as menus, headers, footers,
+    sidebars, notices, adverts, forms or comments, even where they vary. A text depends on the pages of its own host
+    alone, not on their order or partitioning. Copies, and pages that differ only in digits, count as one page.
+
+    Null html, or a page without an article, gives the empty text. A page of any length or depth is read whole. Where
+    two blocks tie for the content, both stay. A page whose URL is null or has no host is a site of its own, where only
+    markup and the distribution of its text decide. Null ids and repeated rows pass through.
     """
-    host = F.lower(F.regexp_extract(whole_text("url"), _HOST, 1))
+    parsed = scratch_table(_parsed(pages), "parsed-pages", compression="zstd")
+    layouts = scratch_table(_aligned_layouts(parsed), "layouts")
+    extractions = scratch_table(_extractions(layouts, _counted_slots(parsed, layouts)), "extractions")
+    taken = "filter(texts, (text, n) -> content[blocks[n]] and not array_contains(template, xxhash64(text)))"
+    texts = parsed.select("page_id", "url", "layout_key", "blocks", "texts", "row")
+    matched = join_lookup(texts, extractions, ["layout_key"], "left", row_id="row")
+    return matched.selectExpr("page_id", "url", f"array_join({taken}, ' ') as text")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page's ``layout`` and ``texts``, their ``blocks`` and ``links``, and a ``version`` blind to digits."""
+    host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit(""))
     rows = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+        F.xxhash64(F.coalesce(host, whole_text("html"))).alias("site"),
         whole_text("html").alias("html"),
-        F.when(host == "", 0).otherwise(F.xxhash64(host)).alias("site"),
     )
-    lane_pages = max(lane_pages, -(-rows.count() // MAX_SPLIT_HOSTS))
-    split_hosts = rows.groupBy("site").agg(F.ceil(F.count("*") / lane_pages).alias("lanes")).where("lanes > 1")
-    dealt = (
-        rows.join(F.broadcast(split_hosts), "site", "left")
-        .withColumn("turn", F.xxhash64("page_id", "url", "html"))
-        .withColumn("lane", F.pmod("turn", F.coalesce("lanes", F.lit(1))))
-        .repartition("site", "lane")
-        .sortWithinPartitions("site", "lane", "turn")
+
+    def parse(page: dict) -> dict:
+        nodes = parse_html(page["html"])
+        layout, blocks = layout_of(nodes)
+        texts, links = ([getattr(node, name) for node in nodes if node.text] for name in ("text", "link_chars"))
+        version = xxh64_intdigest("\n".join(texts).encode().translate(None, b"0123456789")) >> 1
+        return page | {"layout": layout, "version": version, "texts": texts, "blocks": blocks, "links": links}
+
+    columns = """page_id long, url string, site long, layout string, version long, texts array<string>,
+        blocks array<int>, links array<int>"""
+    keys = {"layout_key": F.xxhash64("site", "layout"), "row": F.monotonically_increasing_id()}
+    return _map_rows(rows, parse, "html", columns).withColumns(keys)
+
+
+def _aligned_layouts(parsed: DataFrame) -> DataFrame:
+    """Each distinct ``layout`` of a site, with the ``slots`` of its blocks."""
+    layouts = parsed.groupBy("site", "layout_key", "layout").count()
+    standing = F.struct("count", F.length("layout"), "layout")
+    commonest = layouts.groupBy("site").agg(F.max(standing)["layout"].alias("commonest"))
+    paired = join_lookup(layouts, scratch_table(commonest, "commonest-layouts"), ["site"], row_id="layout_key")
+
+    def align(row: dict) -> dict:
+        return row | {"slots": slots_of(row["layout"], row["commonest"], row["site"])}
+
+    return _map_rows(paired, align, "layout", "layout_key long, layout string, slots array<long>")
+
+
+def _counted_slots(parsed: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The fields of a :class:`Slot` for each ``slot``, from one page of each version."""
+    texts = """array_distinct(transform(texts, (text, n) ->
+        struct(blocks[n] as block, xxhash64(text) as text, length(text) as chars, links[n] as link_chars)))"""
+    versions = parsed.groupBy("layout_key", "version").agg(F.expr(f"min({texts}) as entries"))
+    placed = join_lookup(versions, layouts.select("layout_key", "slots"), ["layout_key"], row_id="version")
+    # One more entry without a text counts the page itself in each slot that it fills.
+    filled = "transform(array_distinct(entries.block), n -> struct(n block, bigint(null) text, 0 chars, 0 link_chars))"
+    entries = placed.selectExpr("slots", f"inline(concat(entries, {filled}))").selectExpr(
+        "slots[block] as slot", "text", "chars", "link_chars", "text is null as fills"
+    )
+    sums = entries.groupingSets([["slot", "text"], ["slot"]], "slot", "text").agg(
+        F.expr("grouping(text) = 1 as whole_slot"),
+        F.expr("if(grouping(text) = 1, count_if(fills), count_if(not fills)) as pages"),
+        *(F.sum(name).alias(name) for name in ("chars", "link_chars")),
+    )
+    counted = scratch_table(sums.where("whole_slot or pages > 1"), "slot-counts")
+    slots = counted.where("whole_slot").select("slot", "pages", "chars", "link_chars")
+    repeated = counted.where("not whole_slot")
+    constants = (
+        join_lookup(repeated, slots.selectExpr("slot", "pages as slot_pages"), ["slot"], row_id="text")
+        .where(F.col("pages") >= CONSTANT_SHARE * F.col("slot_pages"))
+        .groupBy("slot")
+        .agg(F.collect_list(F.struct(*Constant._fields)).alias("constants"))
     )
+    return scratch_table(slots.join(constants.hint("merge"), "slot", "left"), "slots")
+
+
+def _extractions(layouts: DataFrame, slots: DataFrame) -> DataFrame:
+    """Each ``layout_key`` with the fields of its :class:`Extraction`. A layout gathers no more slots than it has."""
+    used = layouts.selectExpr("layout_key", "posexplode(slots) as (block, slot)")
+    counted = join_lookup(used, slots, ["slot"], row_id="layout_key").groupBy("layout_key")
+    gathered = counted.agg(F.collect_list(F.struct("block", *Slot._fields)).alias("counted"))
+
+    def as_slot(block: int, constants: list[dict] | None, **sums: int) -> tuple[int, Slot]:
+        return block, Slot(**sums, constants=sorted(Constant(**text) for text in constants or ()))
+
+    def choose(row: dict) -> dict:
+        return row | extraction_for(row["layout"], dict(as_slot(**slot) for slot in row["counted"]))._asdict()
+
+    rows = gathered.join(layouts.select("layout_key", "layout").hint("merge"), "layout_key")
+    return _map_rows(rows, choose, "layout", "layout_key long, content array<boolean>, template array<long>")
+
+
+def _map_rows(rows: DataFrame, function: Callable[[dict], dict], largest_column: str, columns: str) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def apply(batches: Batches) -> Batches:
+        for batch in bounded_slices(batches, largest_column):
+            yield pa.RecordBatch.from_pylist(list(map(function, batch.to_pylist())), schema)
 
-    def extract(batches: Batches) -> Batches:
-        ordered = (page for batch in bounded_slices(batches, "html") for page in batch.to_pylist())
-        for (site, _), lane in groupby(ordered, lambda page: (page["site"], page["lane"])):
-            for cohort in _cohorts(lane, cohort_pages):
-                trees = [parse_html(page["html"]) for page in cohort]
-                shared = Wrapper(trees) if site else None
-                for page, tree in zip(cohort, trees):
-                    page["text"] = (shared or Wrapper([tree])).main_text(tree)
-                yield pa.RecordBatch.from_pylist(cohort, _RESULT)
-
-    return map_batches(dealt, extract, "page_id long, url string, text string")
-
-
-def _cohorts(pages: Iterable[dict], size: int) -> Iterator[list[dict]]:
-    """Consecutive groups of pages. Half of what has gathered is held back, so that the last group isn't tiny."""
-    waiting, chars = [], 0
-    for page in pages:
-        waiting.append(page)
-        chars += len(page["html"])
-        if len(waiting) >= 2 * size or chars >= 2 * COHORT_CHARS and len(waiting) > 1:
-            half = len(waiting) // 2
-            yield waiting[:half]
-            waiting = waiting[half:]
-            chars = sum(len(page["html"]) for page in waiting)
-    yield waiting
+    return map_batches(rows, apply, columns)

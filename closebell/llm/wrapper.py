@@ -1,195 +1,204 @@
-"""Wrapper induction: what the pages of one site have in common, learned by aligning their trees.
+"""Wrapper induction: which parts of a site's pages are template, and which hold their articles.
 
-Each page is aligned with the wrapper by simple tree matching (Yang, 1991), and what doesn't match is added to it, as
-in the partial tree alignment of Zhai and Liu (2005). Neighbouring blocks of one shape, such as paragraphs, are one
-repeating node. A text that nearly all pages have at one node is template. The other texts fill varying slots, and
-those in the region where the site's varying prose lies are the content.
+Each layout of a site is aligned with the site's commonest one, and blocks that align share a slot. A text that nearly
+all pages have in a slot is constant. The content is the region where the site's varying prose lies, less the template
+within it. All of this is judged on a slot's means over the site, so a page with a very short article still gives that
+and not its longest notice. Markup only adds evidence, for furniture that varies from page to page as articles do.
 """
 
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from closebell.llm.dom import PROSE, TEXT, Node, has_title, outermost, texts_below
+from xxhash import xxh64_intdigest
 
-# A text is constant if this share of the distinct pages that fill its slot have it, and at least so many. Within an
-# element that declares itself the article it takes more pages, because articles quote each other.
+from closebell.llm.dom import HEADINGS, PROSE, TEXT, Mark, in_page_order
+from closebell.llm.tree_matching import Block, read_layout, simple_tree_matching
+
+# A text is constant if several pages have it in a slot, and this share of all that fill the slot.
 CONSTANT_SHARE = 0.9
-MIN_PAGES = 2
-MIN_PAGES_IN_ARTICLE = 5
+# Articles quote each other, so a paragraph within the content is template only on the evidence of so many pages.
+QUOTING_PAGES = 5
+# Pages are versions of one article if less than these shares of their prose, or of their content, vary.
+VARYING_PAGE_SHARE = 0.2
+VARYING_CONTENT_SHARE = 0.5
 # The content region narrows to a block that holds this share of the varying prose around it.
 REGION_SHARE = 0.85
+# In finding that region, prose counts so many times where the markup declares an article.
+ARTICLE_WEIGHT = 20
 # A slot outside a declared article is a menu if this share of its text is links.
 MENU_LINK_SHARE = 0.7
-# Children are matched with those no further than this from the diagonal, which keeps very long pages linear.
-MATCH_BAND = 32
-
-type Matching = list[tuple["Run", "Slot", "Matching"]]
-
-
-@dataclass(slots=True, eq=False)
-class Run:
-    """Neighbouring ``nodes`` of one page that have one shape, and the runs of their children."""
-
-    label: str
-    children: list["Run"]
-    nodes: list[Node]
-
-
-@dataclass(slots=True, eq=False)
-class Slot:
-    """A node of the wrapper, with how many distinct pages have each text there and how much varying text it holds."""
-
-    label: str
-    children: list["Slot"] = field(default_factory=list)
-    pages: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
-    chars: int = 0
-    link_chars: int = 0
-
-    def is_constant(self, text: str, min_pages: int) -> bool:
-        return self.texts[text] >= max(min_pages, CONSTANT_SHARE * self.pages)
-
-
-class Wrapper:
-    """The wrapper of some pages, which can then give the main text of each of them. Copies count as one page."""
-
-    def __init__(self, pages: Sequence[Node]):
-        self.root = Slot("body")
-        self._slot_of: dict[Node, Slot] = {}
-        shapes: dict[tuple, int] = {}
-        for page in pages:
-            run = _as_run([page], _shapes_of(page, shapes))
-            self._merge(run, self.root, simple_tree_matching(run, self.root)[1])
-        distinct = {tuple(leaf.text for leaf in texts_below(page)): page for page in pages}.values()
-        for page in distinct:
-            filled = {(self._slot_of[leaf], leaf.text) for leaf in texts_below(page)}
-            for slot, text in filled:
-                slot.texts[text] += 1
-            for slot in {slot for slot, _ in filled}:
-                slot.pages += 1
-        for page in distinct:
-            self._count_varying(page)
-
-    def main_text(self, page: Node) -> str:
-        """The page's content in order, joined by single spaces.
-
-        If constant text is most of a declared article, or all of a page, the pages are versions of one article, and
-        it counts as content.
-        """
-        articles = _declared_articles(page)
-        if articles:
-            leaves = [leaf for article in articles for leaf in texts_below(article)]
-            varying = [leaf for leaf in leaves if not self._is_constant(leaf, MIN_PAGES_IN_ARTICLE)]
-            enough = 2 * sum(leaf.chars for leaf in varying) >= sum(leaf.chars for leaf in leaves)
-            content = varying if enough else leaves
-        else:
-            leaves = [leaf for leaf in texts_below(self._region(page)) if not self._is_menu(leaf)]
-            content = [leaf for leaf in leaves if not self._is_constant(leaf, MIN_PAGES)]
-            if not self.root.chars:
-                content = leaves
-        return " ".join(leaf.text for leaf in content)
-
-    def _merge(self, run: Run, slot: Slot, matching: Matching) -> None:
-        """Record where the nodes of ``run`` belong, giving its unmatched children new slots in their place."""
-        self._slot_of.update(dict.fromkeys(run.nodes, slot))
-        matched = {child: (partner, below) for child, partner, below in matching}
-        old, children = iter(slot.children), []
-        for child in run.children:
-            partner, below = matched.get(child) or (Slot(child.label), [])
-            while child in matched and (passed := next(old)) is not partner:
-                children.append(passed)
-            children.append(partner)
-            self._merge(child, partner, below)
-        slot.children = [*children, *old]
-
-    def _count_varying(self, node: Node) -> tuple[int, int]:
-        if node.furniture or node.tag == TEXT and self._is_constant(node, MIN_PAGES):
-            return 0, 0
-        below = [self._count_varying(child) for child in node.children] or [(node.chars, node.link_chars)]
-        chars, link_chars = map(sum, zip(*below))
-        slot = self._slot_of[node]
-        slot.chars, slot.link_chars = slot.chars + chars, slot.link_chars + link_chars
-        return chars, link_chars
-
-    def _is_constant(self, leaf: Node, min_pages: int) -> bool:
-        return self._slot_of[leaf].is_constant(leaf.text, min_pages)
-
-    def _is_menu(self, leaf: Node) -> bool:
-        counted = self._slot_of[leaf] if self._slot_of[leaf].chars else leaf
-        return counted.link_chars >= MENU_LINK_SHARE * counted.chars
+# Elements whose text names what follows it. They belong to the content even if every page has them.
+LABELS = HEADINGS | {"caption", "dt", "summary", "th"}
+
+
+class Constant(NamedTuple):
+    """The hash of a constant text, the pages that hold it, and its characters and those in links on all of them."""
+
+    text: int
+    pages: int
+    chars: int
+    link_chars: int
+
+
+class Slot(NamedTuple):
+    """The distinct pages of a site that fill a slot, the characters that they put there, and its constant texts."""
 
-    def _region(self, node: Node) -> Node:
-        """Descend while one container holds nearly all varying prose, and no title or prose stands beside it."""
+    pages: int
+    chars: int
+    link_chars: int
+    constants: Sequence[Constant] = ()
 
-        def prose_chars(block: Node) -> int:
-            slot = self._slot_of[block]
-            return 0 if block.furniture else slot.chars - slot.link_chars
+    @property
+    def prose(self) -> float:
+        """The mean number of characters outside links."""
+        return (self.chars - self.link_chars) / self.pages
 
-        while node.children:
-            main = max(node.children, key=prose_chars)
-            beside = [child for child in node.children if child is not main and prose_chars(child)]
-            dominant = prose_chars(main) > REGION_SHARE * prose_chars(node) > 0 and main.tag not in PROSE
-            belongs = (
-                self._slot_of[child] is self._slot_of[main] or child.tag in PROSE | {TEXT} or has_title(child)
-                for child in beside
+    def varying(self) -> "Slot":
+        chars, link_chars = (sum(getattr(text, name) for text in self.constants) for name in ("chars", "link_chars"))
+        return Slot(self.pages, self.chars - chars, self.link_chars - link_chars)
+
+    def is_menu(self) -> bool:
+        counted = self.varying() if self.varying().chars else self
+        return counted.link_chars >= MENU_LINK_SHARE * counted.chars
+
+
+class Extraction(NamedTuple):
+    """For each block of a layout whether its texts are ``content``, but for those whose hashes are in ``template``."""
+
+    content: list[bool]
+    template: list[int]
+
+
+def slots_of(layout: str, commonest: str, site: int) -> list[int]:
+    """For each block of a layout, a number that the blocks in the same slot of the site's other layouts have too.
+
+    A block that has no partner in the commonest layout is named by its label and the last block before it that has.
+    """
+
+    def named(*parts: object) -> int:
+        return xxh64_intdigest(repr((site, *parts)).encode()) >> 1
+
+    blocks = read_layout(layout)
+    partners = simple_tree_matching(blocks[0], read_layout(commonest)[0])
+    slots = [named(partners[block].number) if block in partners else 0 for block in blocks]
+    for parent in blocks:
+        after, seen = None, Counter()
+        for child in parent.children:
+            if child in partners:
+                after = slots[child.number]
+            else:
+                seen[after, child.label] += 1
+                slots[child.number] = named(slots[parent.number], after, child.label, seen[after, child.label])
+    return slots
+
+
+def extraction_for(layout: str, counted: Mapping[int, Slot]) -> Extraction:
+    """What to take from the pages of a layout, given the site's counts for the slots of its text blocks by number."""
+    blocks = read_layout(layout)
+    root = blocks[0]
+    _cut_furniture(root, {block: counted[block.number].prose for block in blocks if block.tag == TEXT})
+    slots = {leaf: counted[leaf.number] for leaf in _texts_in([root])}
+    varying = {leaf: slot.varying().prose for leaf, slot in slots.items()}
+    if sum(varying.values()) < VARYING_PAGE_SHARE * sum(slot.prose for slot in slots.values()):
+        slots = {leaf: slot._replace(constants=()) for leaf, slot in slots.items()}
+        varying = {leaf: slot.prose for leaf, slot in slots.items()}
+
+    articles = _declared_articles(root)
+    declared = set(_texts_in(articles))
+    weights = {leaf: prose * (ARTICLE_WEIGHT if leaf in declared else 1) for leaf, prose in varying.items()}
+    inside = _texts_in(_region(root, _totals(root, weights), articles))
+    content = {leaf: slots[leaf] for leaf in inside if leaf in declared or not slots[leaf].is_menu()}
+    return Extraction([block in content for block in blocks], _template_within(root, content))
+
+
+def _cut_furniture(root: Block, prose: Mapping[Block, float]) -> None:
+    """Remove the blocks that markup marks as furniture, unless their slots show that they hold the article."""
+    for block in in_page_order(root):
+        block.children = [child for child in block.children if child.mark is not Mark.DECLARED]
+    held = _totals(root, prose)
+    in_paragraphs = _totals(root, {leaf: prose[leaf] for leaf in _texts_in(_outermost([root], PROSE - HEADINGS))})
+    titles, mains = (_totals(root, dict.fromkeys(_outermost([root], {tag}), 1)) for tag in ("h1", "main"))
+
+    def stays(block: Block) -> bool:
+        most_of_page = 2 * held[block] > held[root]
+        match block.mark:
+            case Mark.HINTED:
+                return most_of_page or bool(mains[block]) or 2 * in_paragraphs[block] > held[block]
+            case Mark.NAMED:
+                sole_article = block.tag == "article" and held[block] == held[root]
+                return bool(mains[block] or sole_article or most_of_page and titles[block] and in_paragraphs[block])
+        return True
+
+    for block in in_page_order(root):
+        block.children = list(filter(stays, block.children))
+
+
+def _region(root: Block, weight: Mapping[Block, float], articles: Sequence[Block]) -> Sequence[Block]:
+    """Descend while one container holds nearly all of the weight, and no title or prose stands beside it."""
+    titles = _totals(root, dict.fromkeys(_outermost([root], {"h1"}), 1))
+    declared = _totals(root, {article: weight[article] for article in articles})
+    block, stops = root, set(articles)
+    while block.children and block not in stops:
+        main = max(block.children, key=weight.get)
+        beside = [child for child in block.children if child is not main and weight[child]]
+        if declared[main]:
+            belongs = any(map(declared.get, beside))
+        else:
+            belongs = any(
+                child.tag in PROSE | {TEXT} or titles[child] or child.label == main.label != "div" for child in beside
             )
-            if not dominant or any(belongs):
-                break
-            node = main
-        return node
-
-
-def simple_tree_matching(run: Run, slot: Slot) -> tuple[int, Matching]:
-    """The most nodes that can be paired from the roots down while keeping their order, and the children's pairs."""
-    if run.label != slot.label:
-        return 0, []
-    rows, columns = len(run.children), len(slot.children)
-    # For each number of the slot's children, the best size so far, and its pairs as a linked list.
-    best: list[tuple[int, tuple | None]] = [(0, None)] * (columns + 1)
-    reached = 0
-    for row, child in enumerate(run.children):
-        first = max(0, row * columns // rows - MATCH_BAND)
-        last = min(columns, (row + 1) * columns // rows + MATCH_BAND)
-        best[reached : last + 1], reached = [best[reached]] * (last + 1 - reached), last
-        diagonal = best[first]
-        for column in range(first, last):
-            size, below = simple_tree_matching(child, slot.children[column])
-            choice = best[column] if best[column][0] > best[column + 1][0] else best[column + 1]
-            if diagonal[0] + size > choice[0]:
-                choice = diagonal[0] + size, (diagonal[1], (child, slot.children[column], below))
-            diagonal, best[column + 1] = best[column + 1], choice
-    size, chain = best[reached]
-    matching = []
-    while chain:
-        chain, pair = chain
-        matching.append(pair)
-    return size + 1, matching[::-1]
-
-
-def _shapes_of(page: Node, known: dict[tuple, int]) -> dict[Node, int]:
-    """A number for each node that is equal for equal labels with equal runs of children."""
-    found = {}
-
-    def visit(node: Node) -> int:
-        runs = [shape for shape, _ in groupby([visit(child) for child in node.children])]
-        found[node] = known.setdefault((node.label, *runs), len(known))
-        return found[node]
-
-    visit(page)
+        if belongs or main.tag in PROSE or not weight[main] > REGION_SHARE * weight[block] > 0:
+            break
+        block = main
+    if declared[block] > REGION_SHARE * weight[block]:
+        return [part for part in in_page_order(block) if part in stops]
+    return [block]
+
+
+def _template_within(root: Block, content: Mapping[Block, Slot]) -> list[int]:
+    """The texts that nearly all pages with this content region have in it, apart from the labels of varying text."""
+    pages = max((slot.pages for slot in content.values()), default=0)
+    quotable, labels = (set(_texts_in(_outermost([root], tags))) for tags in (PROSE, LABELS))
+    template, template_prose, varies_later = [], 0.0, False
+    for leaf, slot in reversed(content.items()):
+        varies_later = varies_later or slot.varying().chars > 0
+        needed = max(CONSTANT_SHARE * pages, QUOTING_PAGES if leaf in quotable else 0)
+        for text in () if leaf in labels and varies_later else slot.constants:
+            if text.pages >= needed:
+                template.append(text.text)
+                template_prose += (text.chars - text.link_chars) / slot.pages
+    all_prose = sum(slot.prose for slot in content.values())
+    return template if all_prose - template_prose >= VARYING_CONTENT_SHARE * all_prose else []
+
+
+def _declared_articles(root: Block) -> list[Block]:
+    """The articles with a title; else ``main`` if that has one; else all articles, or ``main``, or nothing."""
+    mains = _outermost([root], {"main"})
+    articles = _outermost(mains or [root], {"article"})
+    titled = [article for article in articles if _outermost([article], {"h1"})]
+    return titled or (mains if _outermost(mains, {"h1"}) else articles or mains)
+
+
+def _outermost(scopes: Sequence[Block], tags: set[str]) -> list[Block]:
+    """The blocks in ``scopes`` that have one of the tags and lie in no other that has, in page order."""
+    found, pending = [], list(reversed(scopes))
+    while pending:
+        block = pending.pop()
+        if block.tag in tags:
+            found.append(block)
+        else:
+            pending += reversed(block.children)
     return found
 
 
-def _as_run(nodes: list[Node], shape_of: dict[Node, int]) -> Run:
-    runs_of_each = [[list(run) for _, run in groupby(node.children, shape_of.get)] for node in nodes]
-    children = [_as_run([node for run in runs for node in run], shape_of) for runs in zip(*runs_of_each)]
-    return Run(nodes[0].label, children, nodes)
+def _texts_in(scopes: Sequence[Block]) -> list[Block]:
+    return _outermost(scopes, {TEXT})
 
 
-def _declared_articles(page: Node) -> list[Node]:
-    """The articles with a title; else ``main`` if that has one; else all articles, or ``main``, or nothing."""
-    mains = outermost(page, "main")
-    articles = [article for scope in mains or [page] for article in outermost(scope, "article")]
-    titled = [article for article in articles if has_title(article)]
-    return titled or (mains if any(map(has_title, mains)) else articles or mains)
+def _totals(root: Block, amounts: Mapping[Block, float]) -> dict[Block, float]:
+    """For every block, the sum of the ``amounts`` of itself and all below it."""
+    totals = {}
+    for block in reversed(in_page_order(root)):
+        totals[block] = amounts.get(block, 0) + sum(map(totals.get, block.children))
+    return totals

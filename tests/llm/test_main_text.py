@@ -1,16 +1,20 @@
 """Main text of pages that are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from closebell.llm import queries
 from closebell.llm.dom import parse_html
 from closebell.llm.main_text import extract_main_text
-from closebell.llm.wrapper import Run, Slot, Wrapper, simple_tree_matching
+from closebell.llm.tree_matching import Block, layout_of, read_layout, simple_tree_matching
+from closebell.llm.wrapper import CONSTANT_SHARE, Constant, Slot, extraction_for, slots_of
 from tests.llm.samples import prose, table
 from tests.support import bag, in_order
 
@@ -18,8 +22,35 @@ COLUMNS = "page_id long, url string, html string"
 
 
 def texts_of(*pages: str) -> list[str]:
+    """The main texts of one site's pages, with plain counting in place of Spark's."""
     trees = list(map(parse_html, pages))
-    return list(map(Wrapper(trees).main_text, trees))
+    layouts, blocks = zip(*map(layout_of, trees))
+    leaves = [list(zip(numbers, (node for node in nodes if node.text))) for numbers, nodes in zip(blocks, trees)]
+    commonest = max(layouts, key=lambda layout: (layouts.count(layout), len(layout), layout))
+    slots = {layout: slots_of(layout, commonest, 0) for layout in set(layouts)}
+    versions = {
+        (layout, *(re.sub("[0-9]", "", leaf.text) for _, leaf in own)): own for layout, own in zip(layouts, leaves)
+    }
+    filled, held = Counter(), defaultdict(Counter)
+    for (layout, *_), own in versions.items():
+        filled.update({slots[layout][block] for block, _ in own})
+        for block, text, link_chars in {(block, leaf.text, leaf.link_chars) for block, leaf in own}:
+            held[slots[layout][block]][text, link_chars] += 1
+
+    def counted(slot: int) -> Slot:
+        texts = [Constant(hash(text), n, n * len(text), n * link_chars) for (text, link_chars), n in held[slot].items()]
+        constants = [text for text in texts if text.pages >= max(2, CONSTANT_SHARE * filled[slot])]
+        return Slot(filled[slot], sum(text.chars for text in texts), sum(text.link_chars for text in texts), constants)
+
+    extractions = [extraction_for(layout, dict(enumerate(map(counted, slots[layout])))) for layout in layouts]
+    return [
+        " ".join(leaf.text for block, leaf in own if content[block] and hash(leaf.text) not in template)
+        for own, (content, template) in zip(leaves, extractions)
+    ]
+
+
+def tree(page: str) -> Block:
+    return read_layout(layout_of(parse_html(page))[0])[0]
 
 
 def story(seed: int) -> list[str]:
@@ -57,6 +88,11 @@ def unmarked_page(seed: int) -> str:
         ("<nav>only a menu</nav>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
+        pytest.param("<div>" * 5000 + "<nav>n</nav><div class=has-sidebar><main>a</main></div>x", "a", id="deep main"),
+        ("<article><h1>Title</h1><div class='entry-content has-comments'>a</div></article>", "Title a"),
+        ("<nav>n</nav><article class='post category-social'><h2>Title</h2><p>a</article>", "Title a"),
+        ("<article><p>long part<section id=related-work><h2>R</h2><p>a b</section></article>", "long part R a b"),
+        ("<article>a<div class=comment-list><p>far more than the article has</div><div id=x-ad>b</div></article>", "a"),
     ],
 )
 def test_a_single_page(page, expected):
@@ -64,13 +100,38 @@ def test_a_single_page(page, expected):
 
 
 def test_matching_keeps_order_and_needs_equal_parents():
-    def run(label: str, *children: Run) -> Run:
-        return Run(label, list(children), [])
+    page = tree("<dl><dt>x</dl><ul><li>x<p>y</ul><div><h3>z</h3></div>")
+    other = tree("<ul><li>x<p>y</ul><dl><dt>x</dl><section><h3>z</h3></section>")
+    assert [block.tag for block in simple_tree_matching(page, other)] == ["body", "ul", "li", "#text", "p", "#text"]
+
+
+TAGS = st.sampled_from(["div", "ul"])
+NESTED = st.recursive(
+    st.just("x"),
+    lambda inner: st.builds("<{0}>{1}</{0}>".format, TAGS, st.lists(inner, max_size=5).map("".join)),
+    max_leaves=12,
+)
+
+
+@settings(max_examples=300)
+@given(*[st.lists(NESTED, max_size=6).map("".join).map(tree)] * 2)
+def test_matching_pairs_as_many_blocks_as_trying_every_way(left, right):
+    def most(ones: list[Block], others: list[Block]) -> int:
+        if not ones or not others:
+            return 0
+        gain = ones[0].label == others[0].label and 1 + most(ones[0].children, others[0].children)
+        return max(gain + most(ones[1:], others[1:]), most(ones[1:], others), most(ones, others[1:]))
+
+    partners = simple_tree_matching(left, right)
+    assert len(partners) == most([left], [right])
+    for one, other in partners.items():
+        places = [other.children.index(partners[child]) for child in one.children if child in partners]
+        assert one.label == other.label and places == sorted(set(places))
+
 
-    page = run("r", run("a", run("x")), run("b", run("x"), run("y")), run("c", run("z")))
-    wrapper = Slot("r", [Slot("b", [Slot("x"), Slot("y")]), Slot("a", [Slot("x")]), Slot("d", [Slot("z")])])
-    size, matching = simple_tree_matching(page, wrapper)
-    assert size == 4 and [(child.label, len(below)) for child, _, below in matching] == [("b", 2)]
+def test_matching_finds_partners_however_far_from_the_diagonal():
+    shared, before, after = "<h2>a</h2><p>b</p>" * 300, "<h3>c</h3><pre>d</pre>" * 200, "<h4>e</h4><div>f</div>" * 200
+    assert len(simple_tree_matching(tree(before + shared), tree(shared + after))) == 1 + 2 * 600
 
 
 def test_the_template_is_learned_where_markup_says_nothing():
@@ -92,6 +153,23 @@ def test_copies_and_versions_of_one_article_are_not_a_template():
     assert texts_of(*versions) == [f"{whole} v{number}" for number in range(9)]
 
 
+@pytest.mark.parametrize("counters", [("17", "18"), ("some", "many")])
+def test_two_crawls_of_a_page_give_its_article_and_not_what_changed(counters):
+    crawls = [f"<div>{paragraphs(1)}</div><div class=x>{counter} visitors</div>" for counter in counters]
+    assert texts_of(*crawls) == [" ".join(story(1))] * 2
+
+
+@pytest.mark.parametrize("pages", [1, 2, 4, 5, 40])
+def test_a_heading_that_every_article_has_stays(pages):
+    recipes = [f"<article><h1>Dish {n}</h1><h2>Ingredients</h2>{paragraphs(n)}</article>" for n in range(pages)]
+    assert texts_of(*recipes) == [" ".join([f"Dish {seed} Ingredients", *story(seed)]) for seed in range(pages)]
+
+
+def test_the_varying_slots_win_over_an_article_element_that_is_template():
+    pages = [f"<article><h1>About</h1><p>We print daily.</article><div>{paragraphs(seed)}</div>" for seed in range(3)]
+    assert texts_of(*pages) == [" ".join(story(seed)) for seed in range(3)]
+
+
 def test_long_pages_of_alternating_blocks_are_whole():
     blocks = [[f"{page}-{index}" for index in range(1500 + 500 * page)] for page in range(3)]
     pages = ["".join(f"<h2>{block}</h2><p>{block}." for block in page) for page in blocks]
@@ -107,7 +185,7 @@ def test_any_tag_soup_gives_trimmed_text(pages):
     assert all(text == " ".join(text.split()) for text in texts_of(*pages))
 
 
-def test_a_large_host_is_split_and_odd_rows_pass_through(spark, as_if_large):
+def test_a_large_host_gets_one_wrapper_and_odd_rows_pass_through(spark, as_if_large):
     urls = [f"HTTPS://user@News.example:{port}/a" for port in range(300)]
     site = [(seed, url, unmarked_page(seed), " ".join(story(seed))) for seed, url in enumerate(urls)]
     odd = [
@@ -115,13 +193,30 @@ def test_a_large_host_is_split_and_odd_rows_pass_through(spark, as_if_large):
         (1001, "no url", "<p>Same<p>two", "Same two"),
         (1002, "http://b.example", None, ""),
         (1003, "http://b.example", "", ""),
+        (1004, "http://b.example", "<div>" * 5000 + "<article>Deep</article><p>x", "Deep"),
         *[(None, "http://c.example", "<p>Twice", "Twice")] * 2,
     ]
-    found = extract_main_text(table(spark, COLUMNS, site + odd), cohort_pages=8, lane_pages=50)
+    found = extract_main_text(table(spark, COLUMNS, site + odd))
     assert bag(found) == in_order((page_id, url, text) for page_id, url, _, text in site + odd)
     assert extract_main_text(table(spark, COLUMNS, [])).collect() == []
 
 
+def test_spark_counts_like_the_plain_version(spark):
+    draw = random.Random(0)
+    parts = [*FRAGMENTS, "<p>some longer text", "<div>a constant notice</div>", "7", "8"]
+    starts = ["".join(draw.choices(parts, k=8)) for _ in range(60)]
+    sites = [[start + " ".join(draw.choices(parts, k=9)) for _ in range(draw.randint(1, 8))] for start in starts]
+    pages = [(f"//{site}.example", *pair) for site, own in enumerate(sites) for pair in zip(own, texts_of(*own))]
+    rows = [(number, *page) for number, page in enumerate(pages)]
+    assert bag(extract_main_text(table(spark, COLUMNS, rows))) == in_order((n, url, text) for n, url, _, text in rows)
+
+
+def test_without_any_semantic_markup_the_wrapper_finds_the_same_articles(spark, data_root):
+    pages = queries.read_table(spark, str(data_root / "sf0.1"), "pages")
+    bare = F.regexp_replace(F.regexp_replace("html", "<(/?)(article|nav|footer|h1)>", "<$1div>"), ' class="[^"]*"', "")
+    assert bag(extract_main_text(pages.withColumn("html", bare))) == bag(extract_main_text(pages))
+
+
 def test_the_sample_gives_the_text_of_its_article_elements(spark, sample, sample_sql):
     def article(page: str) -> str:
         markup = page.partition("<article>")[2].partition("</article>")[0]
