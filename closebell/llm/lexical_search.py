@@ -72,7 +72,7 @@ class TermAutomaton:
         self._automaton.make_automaton()
 
     def scan(self, text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
-        """The numbers of the terms found in a UTF-8 text, how often each occurs, and its length in terms of any kind."""
+        """The numbers of the terms found in a UTF-8 text, how often each occurs, and its length in all terms."""
         guarded = b" %b " % text.translate(_FOLDED)
         blank = np.frombuffer(guarded, np.uint8) == 0x20
         matches = self._automaton.iter(guarded.decode("latin-1")) if self.terms else ()
@@ -126,7 +126,7 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _corpus_counts(corpus: DataFrame, shared: Broadcast, terms: int) -> np.ndarray:
-    """The documents that hold each term, followed by those that hold any term at all and by the sum of their lengths."""
+    """The documents that hold each term, followed by those that hold any term at all and by their total length."""
 
     def count(batches: Batches) -> Batches:
         sums = np.zeros(terms + 2, np.int64)

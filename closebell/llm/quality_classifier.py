@@ -67,7 +67,7 @@ class QualityClassifier:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``traits`` of the whole text for every row. Store them before a fit, which reads them often."""
+    """``doc_id`` and the ``traits`` of the whole text for every row. Store them before a fit, which rereads them."""
 
     def measure(batches: Batches) -> Batches:
         for batch in bounded_slices(batches, "text"):
@@ -156,7 +156,7 @@ def _density_ratio(moments: np.ndarray) -> np.ndarray:
 
 
 def _estimated_prior(examples: DataFrame, model: QualityClassifier, moments: np.ndarray) -> float:
-    """Each fold is scored by the density ratio of the other, so that trusted texts don't stand out for being learned."""
+    """Each fold is scored by the density ratio of the other, so that no text stands out for having been learned."""
     ratios = np.array([_density_ratio(of_fold) for of_fold in moments])
 
     def histograms(traits: np.ndarray, is_trusted: np.ndarray, fold: np.ndarray) -> np.ndarray:
@@ -166,7 +166,9 @@ def _estimated_prior(examples: DataFrame, model: QualityClassifier, moments: np.
     return best_bin_prior(*_summed(examples, histograms, (2, PRIOR_BINS)))
 
 
-def _with_least_risk(examples: DataFrame, model: QualityClassifier, sizes: np.ndarray, ridge: float) -> QualityClassifier:
+def _with_least_risk(
+    examples: DataFrame, model: QualityClassifier, sizes: np.ndarray, ridge: float
+) -> QualityClassifier:
     """Descend on the non-negative risk, halving any step that doesn't lower it."""
     risk, step, gain = _risk_and_step(examples, model, sizes, ridge)
     for _ in range(MAX_PASSES):
@@ -193,7 +195,7 @@ def _risk_and_step(
         sloped = features * (accepted * (1 - accepted))[:, None]
         return np.array([features[s].T @ np.column_stack([accepted[s], sloped[s]]) for s in (is_trusted, ~is_trusted)])
 
-    # The first feature is 1, so the first row holds the mean acceptance and its gradient. The rest bounds its curvature.
+    # The first feature is 1, so row 0 holds the mean acceptance and its gradient. The rest bounds its curvature.
     trusted, unlabelled = _summed(examples, acceptance, (2, _WIDTH, 1 + _WIDTH)) / sizes[:, None, None]
     rejected_good, good_slope = model.prior * (1 - trusted[0, 0]), ridge * model.weights - model.prior * trusted[0, 1:]
     accepted_bad, bad_slope = np.split(unlabelled[0] - model.prior * trusted[0], [1])

@@ -1,7 +1,7 @@
 """Each corpus operator as one call on a folder of tables, with its production parameters.
 
-The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as ``<name>.parquet`` and is only
-read. Results carry digests where the operators give ids or payloads, so that two runs are easy to compare.
+The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark`` as ``<name>.parquet`` and is
+only read. Results carry digests where the operators give ids or payloads, so that two runs are easy to compare.
 """
 
 import logging

@@ -53,7 +53,8 @@ with texts as (
         '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) as term
     from texts
 ), postings as (
-    select id as doc_id, term, count(*) as tf, sum(tf) over (partition by id) as n, count(*) over (partition by term) as df
+    select id as doc_id, term, count(*) as tf, sum(tf) over (partition by id) as n,
+           count(*) over (partition by term) as df
     from terms where not is_item group by id, term
 ), corpus as (
     select count(distinct doc_id) as docs, sum(tf) as total from postings

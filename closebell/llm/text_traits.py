@@ -7,7 +7,8 @@ from collections import Counter
 import numpy as np
 
 # Kinds of bytes. All others, which are the small letters and the characters beyond ASCII, are kind 0.
-_KINDS = (string.ascii_uppercase, string.digits, " \t\r\v\f", "\n", ".", "!?", ",;:", "'\"()-", "#$%&*+/<=>@[\\]^_`{|}~")
+_MARKS = (".", "!?", ",;:", "'\"()-", "#$%&*+/<=>@[\\]^_`{|}~")
+_KINDS = (string.ascii_uppercase, string.digits, " \t\r\v\f", "\n", *_MARKS)
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_KINDS, start=1) if chr(byte) in members), 0) for byte in range(0x100)
 )

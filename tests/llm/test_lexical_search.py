@@ -55,7 +55,8 @@ def test_the_automaton_counts_whole_terms_only(item, text):
 def test_odd_rows_and_ties_equal_brute_force_in_any_blocks(spark, as_if_large, block_bytes):
     tied = [(doc_id, "a tied text") for doc_id in (None, 58, 57, 56)] + [(n, prose(7, 30)) for n in range(70, 60, -1)]
     docs = [*odd_documents(), *tied, *((n, prose(n, n)) for n in range(20, 50))]
-    items = [*enumerate(ODD_TEXTS), (20, "TIED"), (20, "TIED"), (21, prose(7, 9)), (21, "one"), (None, "ta ko"), (22, "zz")]
+    repeated = [(20, "TIED"), (20, "TIED"), (21, prose(7, 9)), (21, "one")]
+    items = [*enumerate(ODD_TEXTS), *repeated, (None, "ta ko"), (22, "zz")]
     found = search_documents(table(spark, ITEMS, items), documents(spark, docs), top=5, block_bytes=block_bytes)
     assert bag(found) == plain_search(items, docs, 5)
 
