@@ -39,7 +39,7 @@ def digest(schema: StructType, columns: Sequence[str]) -> Column:
 
 
 def _hashed_parts(value: Column, kind: DataType) -> list[Column]:
-    """Spark's hashes skip nulls, so that (null, 5) would equal (5, null). Here every null leaves a trace, at any depth."""
+    """Spark's hashes skip nulls, so that (null, 5) would equal (5, null). Here a null at any depth leaves a trace."""
     match kind:
         case StructType():
             inner = [part for field in kind for part in _hashed_parts(value[field.name], field.dataType)]

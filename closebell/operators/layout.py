@@ -102,13 +102,13 @@ class FactLayout:
 
 def _position(curve: Sequence[str], quantiles: Mapping[str, Sequence[int]]) -> str:
     """Decoding a Gray code is linear in exclusive-or, so each key's share of the position is a constant per rank."""
-    stock_step = _RANKS >> curve.count("stock")
+    bands = reversed(range(0, _RANKS, _RANKS >> curve.count("stock")))
     ranks = {
         "volume": [(f"volume > {quantiles['volume'][-2]}", _RANKS - 1)],
         # Two bits for the quarter, and two for the month within it.
         "month": [(f"{dates.MONTH} = {month + 1}", (month // 3 * 4 + month % 3) * _RANKS // 16) for month in range(12)],
         "week": [(f"date_key % 100 div 8 = {week}", week * _RANKS // 4) for week in range(4)],
-        "stock": [(f"stock_key >= {quantiles['stock_key'][rank]}", rank) for rank in range(0, _RANKS, stock_step)[::-1]],
+        "stock": [(f"stock_key >= {quantiles['stock_key'][rank]}", rank) for rank in bands],
         **{key: _ranks_by_frequency(column, quantiles[column]) for key, column in _SEGMENTS.items()},
     }
     shares = (

@@ -60,7 +60,7 @@ def retained_facts(facts: DataFrame, as_of: date, years: int = RETAIN_YEARS) ->
 
 
 def stock_day_counts(facts: DataFrame, at_least: int = 1) -> DataFrame:
-    """The stock-days that have ``at_least`` so many facts, with their number, ``cnt``. Any ``date_key`` counts as a day.
+    """The stock-days that have ``at_least`` so many facts, with their number, ``cnt``. Any ``date_key`` is a day.
 
     Nearly every stock-day has one fact, so grouping by it would shuffle the whole table. Here a month's days are
     counted side by side instead, and the shuffle holds one row per stock and month.
@@ -71,7 +71,7 @@ def stock_day_counts(facts: DataFrame, at_least: int = 1) -> DataFrame:
 
 
 def stock_months(facts: DataFrame, *aggregates: str) -> DataFrame:
-    """Per ``stock_key`` and ``month_key``, the facts of each day from that key on in ``day_counts``, and any aggregates."""
+    """Per ``stock_key`` and ``month_key``, the ``day_counts`` of the days from that key on, and any ``aggregates``."""
     slotted = facts.selectExpr("*", f"coalesce(pmod(date_key, 100) % {_DAY_SLOTS}, 0) as _slot")
     counters = ", ".join(f"count(*) filter (where _slot = {slot})" for slot in range(_DAY_SLOTS))
     months = slotted.groupBy("stock_key", F.expr("bigint(date_key) - _slot as month_key"))

@@ -37,7 +37,7 @@ def highest_keys(store: Store) -> HighestKeys:
 
 
 def write_facts(store: Store, rows: DataFrame, slices: int | None = None, figures: Mapping | None = None) -> Table:
-    """Write facts in the clustered layout, for the caller to commit. With their profile's ``figures``, a pass is saved."""
+    """Write facts in the clustered layout, for the caller to commit. Their profile's ``figures`` save a pass."""
     group_rows = store.table(FACTS).group_rows
     layout = FactLayout.of(figures, group_rows) if figures else FactLayout.fitted_to(rows, group_rows)
     return store.write(FACTS.name, layout.clustered(rows, slices), [PARTITION], layout.group_rows)

@@ -69,7 +69,7 @@ class SqlDatabase:
         return f"{_quoted(self.name)}.{_quoted(table)}"
 
     def state(self, table: str) -> str | None:
-        """The state that ``table`` was defined for, or None if there is no such table. One of other origin is refused."""
+        """The state that ``table`` was defined for, or None if there is none. A table of other origin is refused."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
             return None
         properties = dict(self.spark.sql(f"show tblproperties {self.qualified(table)}").collect())
@@ -101,8 +101,9 @@ class SqlDatabase:
             return
         # A year can only prune if every fact lies in the folder of its own.
         keys = [FOLDER] if None in locations.values() or not locations else [PARTITION, FOLDER]
+        typed_keys = ", ".join(f"{key} int" for key in keys)
         self.spark.sql(
-            f"create table {name} ({schema.ddl}) using parquet partitioned by ({', '.join(f'{key} int' for key in keys)})"
+            f"create table {name} ({schema.ddl}) using parquet partitioned by ({typed_keys})"
             f" location {_literal(f'{self._folder}/{schema.name}')} {properties}"
         )
         partitions = []

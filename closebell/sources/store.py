@@ -185,7 +185,7 @@ class Store:
         return self.split_files(table, [*(path for (path,) in named), *folders[light:]])
 
     def files_with(self, table: Table, affected: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The ``path`` of each file that holds a row of ``affected``, which filters the rows and keeps their columns."""
+        """The ``path`` of each file with a row of ``affected``, which filters the rows and keeps their columns."""
         uris = affected(self._scan(table, with_file=True)).select(_FILE).distinct()
         return scratch.materialize(uris.select(_plain_path(_FILE).alias("path")))
 

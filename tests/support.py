@@ -176,7 +176,7 @@ def settings(spark, values: Mapping[str, object]):
 
 @contextmanager
 def work_done(spark):
-    """Gives a counter that, after the block, holds the rows that its Spark jobs ``read`` from files and ``shuffled``."""
+    """Gives a counter that, after the block, holds the rows that its jobs ``read`` from files and ``shuffled``."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setJobGroup(group, "measured by a test")
     try:

@@ -15,7 +15,18 @@ from closebell.plans.onboarding import onboard_new_symbols
 from closebell.reports import analytics, dashboard, monthly_bars
 from closebell.schemas import COMPANY_LINES, FACTS, MEASURES, PRICE_LINES, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
-from tests.support import TODAY, bag, company_line, fact, failing_write, price_line, rows, stock, work_done, write_tables
+from tests.support import (
+    TODAY,
+    bag,
+    company_line,
+    fact,
+    failing_write,
+    price_line,
+    rows,
+    stock,
+    work_done,
+    write_tables,
+)
 
 GOOD = [price_line(1, "AAA", "2021-05-05"), price_line(2, " AAA", "2021-05-06", volume="12.7", low="99")]
 SKIPPED = [price_line(3, "ZZZ", "2017-12-31"), price_line(4, "aaa", "2024-01-02", open="")]

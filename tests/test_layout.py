@@ -51,7 +51,7 @@ def test_every_key_skips_most_facts_even_after_compaction(spark, tmp_path):
 
     wh = Warehouse.of(store)
     year = keyed_facts(wh, date(2023, 1, 1), date(2023, 12, 31)).count()
-    for first, last in [(date(2023, 3, 14),) * 2, *((date(2023, month, 1), date(2023, month, 28)) for month in (1, 6, 11))]:
+    for first, last in [(date(2023, 3, 14),) * 2, *((date(2023, n, 1), date(2023, n, 28)) for n in (1, 6, 11))]:
         assert 0 < rows_scanned(keyed_facts(wh, first, last)) < year / 3
     assert 0 < rows_scanned(heavy_facts(wh, 500_000_000)) < 0.03 * total
 

@@ -92,7 +92,8 @@ def test_the_first_loaded_of_duplicates_stays(spark, tmp_path):
 
 def test_duplicates_are_counted_under_any_key_with_one_shuffled_row_per_stock_and_month(spark):
     keys = [0, -1, -(2**31), 2**31 - 1, 20250231, 20250232, 20250264, 20250299, 20250300, None]
-    odd = literal_rows(spark, FACTS.ddl, [{"stock_key": 1, "date_key": key} for n, key in enumerate(keys) for _ in range(n)])
+    repeated = [{"stock_key": 1, "date_key": key} for copies, key in enumerate(keys) for _ in range(copies)]
+    odd = literal_rows(spark, FACTS.ddl, repeated)
     assert bag(upkeep.duplicate_groups(odd)) == bag(odd.groupBy("stock_key", "date_key").count().where("count > 1"))
 
     clean = spark.range(0, 100 * 12 * 28, 1, 4).selectExpr(

@@ -90,7 +90,8 @@ def test_a_shifted_company_adds_neither_a_version_nor_a_sector(spark, store, com
     if streamed:
         track_company_versions(store, read_staged_landing(spark, companies, COMPANY_LINES))
     else:
-        dimensions.load_dimensions(store, read_companies_csv(spark, companies).withColumn("snapshot_date", F.lit(TODAY)))
+        lines = read_companies_csv(spark, companies)
+        dimensions.load_dimensions(store, lines.withColumn("snapshot_date", F.lit(TODAY)))
     assert bag(store.read(STOCKS), "symbol", "description") == [("AAA", None), ("NEW", 'Two\nlines, "quoted" \\')]
     assert rows(store.read(SECTORS), "sector_name") == [("Mills",)]
     assert malformed(store) == BAD_COMPANIES

@@ -42,7 +42,8 @@ def test_statistics_reach_the_plan_and_decide_a_join(session, sample):
 
 def test_names_and_statistics_follow_each_job_once(session, tmp_path, caplog):
     stored = [fact(key, 1, day) for key, day in enumerate([20200102, 20240102, 20240102, 20240103, 20240104, 20250102])]
-    store = Store(session, write_tables(tmp_path / "it's 100% new", dim_stock=[stock(1, "AAA")], fact_stock_prices=stored))
+    folder = write_tables(tmp_path / "it's 100% new", dim_stock=[stock(1, "AAA")], fact_stock_prices=stored)
+    store = Store(session, folder)
     publish_sql_tables(store)
     corrected = [price_line(1, "AAA", "2024-01-03", volume="7"), price_line(2, "AAA", "2026-01-02")]
     jobs = [

@@ -11,7 +11,14 @@ import pytest
 
 from closebell import Store
 from closebell.plans.dimensions import apply_industry_changes
-from closebell.plans.live_tables import LATEST_BARS, LIVE_TABLES, QUALITY_COUNTERS, VOLUME_ALERTS, FoldReport, fold_deltas
+from closebell.plans.live_tables import (
+    LATEST_BARS,
+    LIVE_TABLES,
+    QUALITY_COUNTERS,
+    VOLUME_ALERTS,
+    FoldReport,
+    fold_deltas,
+)
 from closebell.queries.catalog import QUERIES
 from closebell.schemas import (
     COMPANY_LINES,
