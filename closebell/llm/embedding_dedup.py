@@ -1,12 +1,17 @@
 """Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002), exact cosines and connected components.
 
-Each table hashes a vector to the signs of its projections on some random directions. Vectors that share a label and
-a bucket are compared exactly, and a pair counts in the first table where it meets. Equal vectors are merged first, a
-crowded bucket is compared in pairs of blocks on many tasks, and tasks report counts and a spanning forest, not pairs.
+A vector's sketch is the signs of its projections on some random directions, and each table hashes by a few of those
+bits. Only ids and sketches are shuffled into the tables' buckets, where pairs that differ in too many bits are struck
+out. Vectors are fetched just for the rest, and a pair is measured exactly in the first table where it meets. Equal
+vectors are merged first, a crowded bucket is compared in pairs of blocks on many tasks, and tasks report members,
+counts and a spanning forest, never pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,34 +27,74 @@ MIN_COSINE = 0.93
 # There are so many tables that a pair right at the threshold is missed with this probability; nearer ones far less.
 MISS_RATE = 0.001
 # Hashes get so many bits that the largest label has about so many vectors in a bucket.
-BUCKET_ROWS = 128
-MIN_BITS = 6
-BLOCK_ROWS = 512
+BUCKET_ROWS = 2048
+MIN_BITS = 4
+BLOCK_ROWS = 4096
 SEED = 0
 
-_MEMBER_FIELDS = ("node", "copies", "embedding", "buckets", "second")
+_SKETCH = ("signs_0", "signs_1", "signs_2")
+_SKETCH_BITS = 64 * len(_SKETCH)
+_CONTENT = ("high", "low")
+_MEMBER = np.dtype([("node", np.int64), ("signs", np.uint64, len(_SKETCH))])
+# A task sorts so many nodes into buckets at a time, and passes them on in parcels of this part of a block at most.
+_SORTED_ROWS = 1 << 18
+_PARCELS_PER_BLOCK = 16
+# So many members of a block are compared with the other block at a time.
+_STRIPE_ROWS = 64
 
 
 @dataclass(frozen=True)
 class SignHashing:
-    """``tables`` hashes of ``bits`` hyperplanes each, which depend on the seed and the vectors' length alone."""
+    """``tables`` hashes by ``bits`` of a sketch each. Sketches further apart than ``radius`` bits aren't compared."""
 
     bits: int
     tables: int
+    radius: int
     seed: int = SEED
 
     @classmethod
     def sized_for(cls, vectors: int, min_cosine: float, miss_rate: float, seed: int = SEED) -> "SignHashing":
-        """More vectors get more bits, and as many more tables as keep the miss rate the same."""
+        """More vectors get more bits, and as many more tables as keep the miss rate the same.
+
+        A tenth of the misses are allowed for pairs beyond the radius.
+        """
         bits = max(MIN_BITS, math.ceil(math.log2(max(1, vectors / BUCKET_ROWS))))
-        collision = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(bits, math.ceil(math.log(miss_rate) / math.log1p(-collision)) if collision < 1 else 1, seed)
+        flip, size = math.acos(min_cosine) / math.pi, _SKETCH_BITS
+        # For each distance of two sketches: its chance for a pair at the threshold, and that of sharing a bucket.
+        chance = np.array([math.comb(size, n) * flip**n * (1 - flip) ** (size - n) for n in range(size + 1)])
+        collision = np.array([math.comb(size - n, bits) / math.comb(size, bits) for n in range(size + 1)])
+        within = np.cumsum(chance[::-1])[::-1] > miss_rate / 10
+        tables = next(n for n in count(1) if chance[within] @ (1 - collision[within]) ** n <= 0.9 * miss_rate)
+        return cls(bits, tables, int(within.sum()) - 1, seed)
+
+    @cached_property
+    def masks(self) -> np.ndarray:
+        """For each table, the bits of a sketch that make its hash."""
+        chosen = np.tile(np.arange(_SKETCH_BITS) < self.bits, (self.tables, 1))
+        return np.packbits(np.random.default_rng(self.seed).permuted(chosen, axis=1), axis=1).view(np.uint64)
+
+    def buckets(self, signs: np.ndarray, table: int) -> np.ndarray:
+        """The hash of each sketch in one table."""
+        words = enumerate(self.masks[table].tolist())
+        places = [(word, bit) for word, mask in words for bit in range(64) if mask >> bit & 1]
+        return sum((signs[:, word] >> bit & 1).astype(np.int64) << rank for rank, (word, bit) in enumerate(places))
+
+    def new_pairs(self, left: np.ndarray, right: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of two lists of sketches that lie within the radius and share no bucket in a table before this."""
+        distances = sum(np.bitwise_count(one[:, None] ^ other) for one, other in zip(left.T, right.T))
+        rows, columns = np.divmod(np.flatnonzero(distances <= self.radius), len(right))
+        for mask in self.masks[:table]:
+            if not len(rows):
+                break
+            unmet = ((left[rows] ^ right[columns]) & mask).any(axis=1)
+            rows, columns = rows[unmet], columns[unmet]
+        return rows, columns
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """A row for each vector, with its bucket in each table."""
-        planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.tables * self.bits))
-        signs = (unit_rows(vectors) @ planes > 0).reshape(len(vectors), self.tables, self.bits)
-        return signs @ (1 << np.arange(self.bits))
+
+def sketches(vectors: np.ndarray, seed: int = SEED) -> np.ndarray:
+    """The packed signs of each vector, on directions that depend on the seed and the vectors' length alone."""
+    planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], _SKETCH_BITS))
+    return np.packbits(unit_rows(vectors) @ planes > 0, axis=1).view(np.uint64)
 
 
 def embedding_groups(
@@ -74,18 +119,20 @@ def embedding_groups(
     content = "named_struct('high', xxhash64(label, embedding), 'low', xxhash64(size(embedding), embedding, label))"
     hashed = embeddings.selectExpr("vec_id", "label", "embedding", f"if({usable}, {content}, null) as content")
     rows = hashed.select("vec_id", "label", "embedding", "content.*")
-    distinct = rows.where("high is not null").groupBy("label", "embedding", "high", "low")
-    merged = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = scratch_table(merged.withColumn("node", F.monotonically_increasing_id()), "distinct-vectors")
+    vectors = rows.where("high is not null")
+    nodes = scratch_table(_distinct_sketches(vectors, seed), "distinct-vectors")
 
-    largest_label = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    largest_label = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     hashing = SignHashing.sized_for(largest_label, min_cosine, miss_rate, seed)
-    found = scratch_table(_verified(_block_pairs(nodes, hashing, block_rows), min_cosine), "verified")
+    suspects = scratch_table(_suspects(_block_pairs(nodes, hashing, block_rows), hashing), "suspects")
+    is_suspect = suspects.select("node", F.lit(True).alias("is_suspect")).distinct()
+    nodes = scratch_table(nodes.join(is_suspect, "node", "left").where("is_suspect or copies > 1"), "repeated-vectors")
+    found = scratch_table(_verified(suspects, nodes.where("is_suspect"), vectors, hashing, min_cosine), "verified")
     links = found.where("root is not null").selectExpr("node as a", "root as b")
     groups = (
-        with_component_ids(nodes.drop("label", "embedding"), links)
+        with_component_ids(nodes.select("node", "first_id", "copies", *_CONTENT), links)
         .join(found.groupBy("node").agg(F.sum("neighbours").alias("neighbours")), "node", "left")
-        .selectExpr("high", "low", "copies - 1 + coalesce(neighbours, 0) as n_links", "component_id")
+        .selectExpr(*_CONTENT, "copies - 1 + coalesce(neighbours, 0) as n_links", "component_id")
     )
     linked = scratch_table(groups.where("n_links > 0"), "groups")
     return (
@@ -101,78 +148,155 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _block_pairs(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFrame:
-    """The ``members`` of each bucket, or of each pair of blocks of a bucket with more than ``block_rows``."""
-    ship_library(nodes.sparkSession)
+def _distinct_sketches(vectors: DataFrame, seed: int) -> DataFrame:
+    """A ``node`` for each distinct label and vector, with its sketch, its ``copies`` and their ``first_id``.
+
+    Only nodes of one ``space``, which stands for a label and a length of vectors, can link.
+    """
+    ship_library(vectors.sparkSession)
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        lengths = vectors.value_lengths().to_numpy()
-        found = np.empty((len(vectors), hashing.tables), np.int64)
+    @F.arrow_udf(", ".join(f"{word} long" for word in _SKETCH))
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        lengths = embeddings.value_lengths().to_numpy()
+        found = np.empty((len(embeddings), len(_SKETCH)), np.uint64)
         for length in np.unique(lengths):
             alike = lengths == length
-            found[alike] = hashing.buckets(vectors.filter(alike).flatten().to_numpy().reshape(-1, length))
-        return pa.ListArray.from_arrays(np.arange(0, found.size + 1, hashing.tables), found.ravel())
-
-    hashed = scratch_table(nodes.withColumn("buckets", buckets("embedding")), "hashed-vectors")
-    entries = hashed.selectExpr("*", "size(embedding) as width", "posexplode(buckets) as (hash_table, bucket)")
-    bucket = ["label", "width", "hash_table", "bucket"]
-    crowded = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
-    member = F.struct("node", "copies", "embedding", "buckets", F.expr("block > partner as second"))
+            found[alike] = sketches(embeddings.filter(alike).flatten().to_numpy().reshape(-1, length), seed)
+        return pa.StructArray.from_arrays(list(found.view(np.int64).T), _SKETCH)
+
+    sketched = vectors.withColumns({"space": F.xxhash64("label", F.size("embedding")), "sketch": sketch("embedding")})
+    distinct = sketched.select("*", "sketch.*").groupBy(*_CONTENT, "space").agg(
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), *(F.min(word).alias(word) for word in _SKETCH)
+    )
+    return distinct.withColumn("node", F.monotonically_increasing_id())
+
+
+def _block_pairs(nodes: DataFrame, hashing: SignHashing, block_rows: int) -> DataFrame:
+    """The packed members of each bucket, or of each ``pair`` of blocks of a bucket with more than ``block_rows``."""
+    parcels = _parcels(nodes, hashing, math.ceil(block_rows / _PARCELS_PER_BLOCK))
+    bucket = ["space", "hash_table", "bucket"]
+    crowded = parcels.groupBy(*bucket).agg(F.ceil(F.sum("size") / block_rows).alias("blocks")).where("blocks > 1")
     return (
-        join_lookup(entries, scratch_table(crowded, "crowded-buckets"), bucket, "left", row_id="node")
+        join_lookup(parcels, scratch_table(crowded, "crowded-buckets"), bucket, "left", row_id="parcel")
         .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(high, blocks) as block", "explode(sequence(0L, blocks - 1)) as partner")
-        .groupBy(*bucket, F.least("block", "partner"), F.greatest("block", "partner"), F.expr("block != partner apart"))
-        .agg(F.collect_list(member).alias("members"))
-        .where("size(members) > 1")
-        .select("hash_table", "apart", *(f"members.{name}" for name in _MEMBER_FIELDS))
+        .selectExpr("*", "pmod(xxhash64(parcel), blocks) as block", "explode(sequence(0L, blocks - 1)) as partner")
+        .selectExpr("*", "least(block, partner) as one", "greatest(block, partner) as other")
+        # Parcels are already as small as they get, so nothing is aggregated before the shuffle.
+        .repartition(*bucket, "one", "other")
+        .groupBy(*bucket, "one", "other")
+        .agg(
+            F.expr("listagg(members) filter (where block = one) as firsts"),
+            F.expr("listagg(members) filter (where block != one) as seconds"),
+        )
+        .where("firsts is not null and (one = other or seconds is not null)")
+        .select(F.monotonically_increasing_id().alias("pair"), "hash_table", "firsts", "seconds")
     )
 
 
-def _verified(block_pairs: DataFrame, min_cosine: float) -> DataFrame:
+def _parcels(nodes: DataFrame, hashing: SignHashing, parcel_rows: int) -> DataFrame:
+    """For each table, the nodes and sketches of a task by bucket, packed into ``members`` of ``size`` nodes each."""
+
+    def sorted_out(batch: pa.RecordBatch) -> Batches:
+        members = np.empty(len(batch), _MEMBER)
+        members["node"], members["signs"] = batch["node"], _signs(batch.to_struct_array())
+        spaces, space_of_node = np.unique(batch["space"], return_inverse=True)
+        for table in range(hashing.tables):
+            keys = space_of_node << hashing.bits | hashing.buckets(members["signs"], table)
+            order = np.argsort(keys, kind="stable")
+            keys, ordered = keys[order], members[order]
+            starts = np.flatnonzero((np.diff(keys, prepend=-1) != 0) | (np.arange(len(keys)) % parcel_rows == 0))
+            bounds = np.append(starts, len(keys)).astype(np.int32)
+            buffers = [None, pa.py_buffer(bounds * _MEMBER.itemsize), pa.py_buffer(ordered.tobytes())]
+            space, bucket = np.divmod(keys[starts], 1 << hashing.bits)
+            columns = [spaces[space], np.full(len(starts), table), bucket, ordered["node"][starts], np.diff(bounds)]
+            packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+            yield pa.record_batch([*columns, packed], ["space", "hash_table", "bucket", "parcel", "size", "members"])
+
+    def pack(batches: Batches) -> Batches:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _SORTED_ROWS:
+                yield from sorted_out(pa.concat_batches(held))
+                held = []
+        yield from sorted_out(pa.concat_batches(held)) if held else ()
+
+    columns = "space long, hash_table long, bucket long, parcel long, size int, members binary"
+    return map_batches(nodes.select("node", "space", *_SKETCH), pack, columns)
+
+
+def _suspects(block_pairs: DataFrame, hashing: SignHashing) -> DataFrame:
+    """The members of each block pair whose sketches leave them a possible link there."""
+
+    def prune(batches: Batches) -> Batches:
+        for batch in batches:
+            rows, nodes, seconds = [], [], []
+            for row, (table, *blocks) in enumerate(zip(batch["hash_table"], batch["firsts"], batch["seconds"])):
+                one, other = (np.frombuffer(block.as_py() or b"", _MEMBER) for block in blocks)
+                members = np.concatenate([one, other])
+                second, wanted = np.arange(len(members)) >= len(one), np.zeros(len(members), bool)
+                for left, right in _candidates(members["signs"], second, hashing, table.as_py()):
+                    wanted[left] = wanted[right] = True
+                rows.append(np.full(wanted.sum(), row))
+                nodes.append(members["node"][wanted])
+                seconds.append(second[wanted])
+            pairs = batch.select(["pair", "hash_table"]).take(np.concatenate(rows))
+            columns = [*pairs.columns, np.concatenate(nodes), np.concatenate(seconds)]
+            yield pa.record_batch(columns, [*pairs.column_names, "node", "second"])
+
+    return map_batches(block_pairs, prune, "pair long, hash_table long, node long, second boolean")
+
+
+def _verified(
+    suspects: DataFrame, nodes: DataFrame, vectors: DataFrame, hashing: SignHashing, min_cosine: float
+) -> DataFrame:
     """For each ``node`` with links in a block pair, the rows they lead to as ``neighbours``, and a spanning link."""
+    wanted = nodes.selectExpr("first_id as vec_id", *_CONTENT, "node")
+    fetched = join_lookup(vectors, wanted, ["vec_id", *_CONTENT], row_id="vec_id")
+    embeddings = fetched.groupBy("node").agg(F.first("embedding").alias("embedding")).hint("merge")
+    block_pairs = (
+        suspects.join(nodes.select("node", "copies", *_SKETCH).join(embeddings, "node").hint("merge"), "node")
+        .groupBy("pair", "hash_table")
+        .agg(F.collect_list(F.struct("node", *_SKETCH, "second", "copies", "embedding")).alias("members"))
+    )
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            for row, (table, apart) in enumerate(zip(batch["hash_table"].to_pylist(), batch["apart"].to_pylist())):
-                nodes, copies, vectors, buckets, second = (batch[name][row].values for name in _MEMBER_FIELDS)
-                units = unit_rows(vectors.flatten().to_numpy().reshape(len(nodes), -1))
-                earlier_buckets = buckets.flatten().to_numpy().reshape(len(nodes), -1)[:, :table]
-                second = second.to_numpy(zero_copy_only=False) if apart else None
-                left, right = _new_links(units, earlier_buckets, second, min_cosine)
-                if len(left):
-                    yield _summary(nodes.to_numpy(), copies.to_numpy(), left, right)
+            pairs = zip(batch["members"], batch["hash_table"].to_pylist())
+            yield pa.concat_batches([_links_among(each.values, hashing, table, min_cosine) for each, table in pairs])
 
     return map_batches(block_pairs, verify, "node long, neighbours long, root long")
 
 
-def _new_links(
-    units: np.ndarray, earlier_buckets: np.ndarray, second: np.ndarray | None, min_cosine: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The near pairs that met in no earlier table: within one block, or across two if ``second`` marks one of them.
+def _candidates(
+    signs: np.ndarray, second: np.ndarray, hashing: SignHashing, table: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The new pairs within one block, or across two if ``second`` marks one of them, a stripe at a time."""
+    order = np.argsort(second, kind="stable")
+    signs, firsts = np.asfortranarray(signs[order]), len(order) - int(second.sum())
+    for start in range(0, firsts, _STRIPE_ROWS):
+        others = firsts if firsts < len(order) else start
+        rows, columns = hashing.new_pairs(signs[start : min(start + _STRIPE_ROWS, firsts)], signs[others:], table)
+        if (once := start + rows < others + columns).any():
+            yield order[start + rows[once]], order[others + columns[once]]
 
-    Pairs that have met are struck out first, so a cluster of near copies is measured once and not in every table.
-    """
-    if second is None:
-        left = right = np.arange(len(units))
-        unmet = left[:, None] < right
-    else:
-        left, right = np.flatnonzero(~second), np.flatnonzero(second)
-        unmet = np.ones((len(left), len(right)), bool)
-    for buckets in earlier_buckets.T:
-        unmet &= buckets[left, None] != buckets[right]
-        if not unmet.any():
-            return left[:0], right[:0]
-    rows, columns = np.nonzero(unmet & (units[left] @ units[right].T >= min_cosine))
-    return left[rows], right[columns]
-
-
-def _summary(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    size = len(nodes)
-    neighbours = (np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)).astype(np.int64)
-    members, their_roots = spanning_links(left, right, size)
+
+def _signs(members: pa.StructArray) -> np.ndarray:
+    return np.column_stack([members.field(word) for word in _SKETCH]).view(np.uint64)
+
+
+def _links_among(members: pa.StructArray, hashing: SignHashing, table: int, min_cosine: float) -> pa.RecordBatch:
+    second = members.field("second").to_numpy(zero_copy_only=False)
+    nodes, copies, size = members.field("node").to_numpy(), members.field("copies").to_numpy(), len(members)
+    units = unit_rows(members.field("embedding").flatten().to_numpy().reshape(size, -1))
+    neighbours, forest = np.zeros(size), np.empty((2, 0), np.intp)
+    for left, right in _candidates(_signs(members), second, hashing, table):
+        rows, row_of_pair = np.unique(left, return_inverse=True)
+        near = (units[rows] @ units.T)[row_of_pair, right] >= min_cosine
+        left, right = left[near], right[near]
+        neighbours += np.bincount(left, copies[right], size) + np.bincount(right, copies[left], size)
+        forest = spanning_links(*np.hstack([forest, (left, right)]), size)
     roots = nodes.copy()
-    roots[members] = nodes[their_roots]
-    summary = pa.record_batch({"node": nodes, "neighbours": neighbours, "root": pa.array(roots, mask=roots == nodes)})
-    return summary.filter(neighbours > 0)
+    roots[forest[0]] = nodes[forest[1]]
+    summary = {"node": nodes, "neighbours": neighbours.astype(np.int64), "root": pa.array(roots, mask=roots == nodes)}
+    return pa.record_batch(summary).filter(neighbours > 0)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from closebell.llm import queries
-from closebell.llm.embedding_dedup import MIN_COSINE, MISS_RATE, SignHashing, embedding_groups, unit_rows
+from closebell.llm.embedding_dedup import MIN_COSINE, MISS_RATE, SignHashing, embedding_groups, sketches, unit_rows
 from tests.llm.samples import smallest_reachable, table
 from tests.support import bag, in_order
 
@@ -15,14 +15,16 @@ def at_angle(degrees: float) -> list[float]:
     return [math.cos(math.radians(degrees)), math.sin(math.radians(degrees)), 0.0]
 
 
-@pytest.mark.parametrize("vectors", [100, 10**6])
+@pytest.mark.parametrize("vectors", [100, 10**6, 10**9])
 def test_pairs_at_the_threshold_meet_as_often_at_any_size(vectors):
     draw = np.random.default_rng(1)
     first, other = (unit_rows(draw.standard_normal((4000, 32))) for _ in range(2))
     across = unit_rows(other - first * (first * other).sum(axis=1, keepdims=True))
     second = MIN_COSINE * first + math.sqrt(1 - MIN_COSINE**2) * across
     hashing = SignHashing.sized_for(vectors, MIN_COSINE, MISS_RATE)
-    assert (hashing.buckets(first) == hashing.buckets(second)).any(axis=1).mean() > 0.996
+    differences = sketches(first) ^ sketches(second)
+    meet = ((differences[:, None] & hashing.masks) == 0).all(axis=2).any(axis=1)
+    assert (meet & (np.bitwise_count(differences).sum(axis=1) <= hashing.radius)).mean() > 0.996
 
 
 def test_counts_and_groups_equal_brute_force_with_crowded_buckets(spark, as_if_large):
