@@ -141,7 +141,8 @@ def test_folding_changes_no_row_whether_it_stops_or_runs_twice(spark, tmp_path):
     tables = (LATEST_BARS, VOLUME_ALERTS, QUALITY_COUNTERS)
 
     def deliver(line_id: int, day: str) -> None:
-        land(tmp_path / "landing", PRICE_LINES, [support.price_line(line_id, "AAA", day, volume=f"{line_id}e9")])
+        line = support.price_line(line_id, "AAA", day, volume=f"{line_id}e9", landed_at=None)
+        land(tmp_path / "landing", PRICE_LINES, [line])
         for job in (bars.track_latest_bars, bars.raise_volume_alerts, bars.count_quality):
             job(store, read_landing(spark, str(tmp_path / "landing"), PRICE_LINES))
 
