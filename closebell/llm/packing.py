@@ -74,6 +74,8 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of :func:`cut_pieces` with their ``sequence_id`` and ``offset``, which count from 0 without gaps.
 
+    A null or empty text is just the end id, and a very long one fills as many sequences as it needs.
+
     Pieces are ranked by falling length, then by id, nulls first, and start; repeated rows each get their places. Only
     the histogram and the plan are ever in one place, and ``capacity`` bounds both. ``reduce`` may replace the column
     ``ids`` by something smaller before the pieces are stored and shuffled.

@@ -58,7 +58,8 @@ def simhash_groups(
 
     Null and empty texts have fingerprint 0 and link like any other. Every row stands for itself: repeated rows get
     equal results, and a null id joins its group but names it only if all ids there are null. Equal fingerprints are
-    merged before they are compared, so a group of copies costs as much as one document.
+    merged before they are compared, so a group of copies costs as much as one document. Every shingle of a very long
+    text counts.
     """
     prints = _stored_fingerprints(docs, shingle_words)
     groups = scratch_table(_groups(prints, F.col("doc_id"), radius, tile_rows).drop("first_id"), "groups")

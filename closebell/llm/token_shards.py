@@ -50,8 +50,8 @@ def write_token_shards(
     """Write the ids of all rows to the new ``folder`` in ascending order of ``doc_id``, and return the manifest.
 
     Null ids come first, and rows with one id are ordered by a hash of their text; repeated rows are all written. A
-    null or empty text is just the end id. Every attempt of a task writes files of its own, so that the manifest
-    never mixes the work of a lost task with that of its replacement.
+    null or empty text is just the end id, and a very long one lies whole in one shard. Every attempt of a task writes
+    files of its own, so that the manifest never mixes the work of a lost task with that of its replacement.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)

@@ -46,9 +46,10 @@ def write_warc(
     """Write a record per row to the new ``folder``, one archive per task; return ``path`` and ``records`` of each.
 
     The payload is the html in UTF-8, empty if it is null. Among equal payloads of at least ``min_revisit_bytes``, the
-    page with the smallest id, nulls last and then by URL, is a response, and the others revisit it. Repeated rows
-    give repeated records. A null URL is written as ``about:blank``, and spaces and control characters in URLs are
-    percent-encoded. A retried task replaces its own archive, and ``_archives/_SUCCESS`` marks the folder complete.
+    page with the smallest id, nulls last and then by URL, is a response, and the others revisit it. A repeated row
+    gives the same record again, id included, and a page of any length is one record. A null URL is written as
+    ``about:blank``, and spaces and control characters in URLs are percent-encoded. A retried task replaces its own
+    archive, and ``_archives/_SUCCESS`` marks the folder complete.
     """
     spark = pages.sparkSession
     folder = filesystem.qualified(spark, folder)

@@ -7,8 +7,10 @@ from closebell.llm.chunk_cache import tokenizer_file
 from closebell.llm.queries import WORD_TOKENIZER
 from tests.support import AS_IF_LARGE, settings
 
-# The first example of a test often pays for imports, so time limits would fail at random.
-hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+# The first example of a test often pays for imports, so time limits would fail at random. Every run tries the same.
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, derandomize=True, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
 hypothesis.settings.load_profile("untimed")
 
 

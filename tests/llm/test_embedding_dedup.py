@@ -66,3 +66,11 @@ def test_the_sample_equals_brute_force(spark, sample):
     links = ((unit_rows(vectors) @ unit_rows(vectors).T >= MIN_COSINE) & (labels[:, None] == labels)).sum(axis=1) - 1
     found = queries.dedup_embeddings(spark, sample)
     assert bag(found, "vec_id", "n_links") == in_order(zip(ids.tolist(), links.tolist()))
+
+
+def test_the_sample_at_a_threshold_low_enough_to_link_it(spark, sample):
+    embeddings = queries.read_table(spark, sample, "embeddings")
+    ids, vectors, labels = map(np.array, zip(*embeddings.collect()))
+    links = ((unit_rows(vectors) @ unit_rows(vectors).T >= 0.3) & (labels[:, None] == labels)).sum(axis=1) - 1
+    found = embedding_groups(embeddings, min_cosine=0.3, miss_rate=1e-6)
+    assert links.sum() > 50 and bag(found, "vec_id", "n_links") == in_order(zip(ids.tolist(), links.tolist()))

@@ -41,6 +41,21 @@ def test_a_plan_has_one_place_for_every_item(histogram):
     assert placed == histogram
 
 
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=9))
+def test_a_plan_needs_at_most_one_bin_more_than_trying_every_way(items):
+    def fewest(left: list[int], loads: tuple[int, ...]) -> int:
+        if not left:
+            return len(loads)
+        fitting = [place for place, load in enumerate(loads) if load + left[0] <= 20]
+        choices = {tuple(sorted((*loads[:n], loads[n] + left[0], *loads[n + 1 :]))) for n in fitting}
+        return min(fewest(left[1:], choice) for choice in {*choices, (*loads, left[0])})
+
+    optimum, histogram = fewest(items, ()), Counter(sorted(items, reverse=True))
+    _, uses = solve_relaxation(np.array(list(histogram)), np.array(list(histogram.values())), 20)
+    assert optimum - 1 <= uses.sum() <= optimum + 0.01
+    assert optimum <= plan_bins(histogram, 20).total() <= optimum + 1
+
+
 @given(st.lists(st.floats(0, 1), min_size=3, max_size=3))
 def test_the_knapsack_finds_the_dearest_pattern(prices):
     sizes = np.array([7, 5, 3])

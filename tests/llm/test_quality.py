@@ -3,7 +3,9 @@
 import math
 import random
 import re
+import string
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -52,6 +54,25 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
     assert scores == pytest.approx({1: 2 * good / 3, 2: 2 * bad / 3}, abs=1e-4)
 
 
+def test_hashed_scores_equal_a_plain_computation_even_where_buckets_collide(spark):
+    texts = [*(prose(seed, 40) for seed in range(30)), *(text or "" for _, text in odd_documents(200))]
+    marks = re.escape(string.punctuation)
+    tokens = [re.findall(rf"[^\x20\x09-\x0D{marks}]+|[{marks}]+", text) for text in texts]
+    ngrams = [[*((token, None) for token in own), *pairwise(own)] for own in tokens]
+    hashed = table(spark, "a string, b string", set().union(*ngrams)).selectExpr("a", "b", "pmod(hash(a, b), 64)")
+    bucket_of = {(a, b): bucket for a, b, bucket in hashed.collect()}
+    trusted, raw = (Counter(bucket_of[ngram] for own in part for ngram in own) for part in (ngrams[:20], ngrams))
+
+    def log_ratio(ngram: tuple) -> float:
+        expected = raw[bucket_of[ngram]] * trusted.total() / raw.total()
+        return math.log((trusted[bucket_of[ngram]] + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
+
+    docs = documents(spark, enumerate(texts))
+    found = judge_quality(docs, fit_quality_model(docs, docs.where("doc_id < 20"), buckets=64))
+    expected = {doc_id: sum(map(log_ratio, own)) / max(len(own), 1) for doc_id, own in enumerate(ngrams)}
+    assert dict(bag(found, "doc_id", "log_ratio")) == pytest.approx(expected, abs=1e-4)
+
+
 def test_every_unigram_and_bigram_counts_once_however_few_tokens_there_are(spark):
     docs = documents(spark, list(enumerate([None, " \n", "a", "a b", "a, b"])))
     scores = bag(judge_quality(docs, QualityModel((10_000,))), "doc_id", "log_ratio")
