@@ -4,10 +4,11 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebell.plans import maintenance, summaries
 from closebell.queries import DEFAULT_AS_OF
-from closebell.reports import housekeeping
+from closebell.reports import housekeeping, skipping
 from closebell.schemas import FACTS
 from closebell.sources.literals import literal_rows
 from closebell.sources.store import Store
@@ -76,8 +77,24 @@ def apply_retention(
     return housekeeping.yearly_losses(before, Warehouse.of(store))
 
 
+def remove_duplicates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Keep only the first-loaded fact of each stock and day, and return what each year lost and kept."""
+    store = Store.working_copy(spark, folder, target)
+    before = Warehouse.of(store)
+    maintenance.remove_duplicates(store)
+    return housekeeping.yearly_losses(before, Warehouse.of(store))
+
+
 def cluster_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Lay out the facts for date-range and single-stock queries, and return control totals of the new files."""
     store = Store.working_copy(spark, folder, target)
     maintenance.cluster_facts(store)
     return housekeeping.yearly_control_totals(Warehouse.of(store))
+
+
+def skipping_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The share of facts that each kind of look-up reads, in the ``stored`` files and once they are ``laid_out``."""
+    store = Store.working_copy(spark, folder, target)
+    stored = skipping.skipping_report(store).select(F.lit("stored").alias("layout"), "*")
+    maintenance.lay_out_facts(store)
+    return stored.union(skipping.skipping_report(store).select(F.lit("laid_out"), "*"))

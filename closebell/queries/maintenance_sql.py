@@ -59,3 +59,11 @@ select date_key // 10000 as year, count(*) as row_count, count(distinct stock_ke
        sum(close_price)::decimal(28,4) as total_close
 from fact_stock_prices group by 1
 """
+
+REMOVE_DUPLICATES = f"""
+with {FACTS},
+ranked as (select *, price_key = min(price_key) over (partition by stock_key, date_key) as stays from facts)
+select year, count(*) as rows_before, count(*) filter (not stays) as rows_deleted,
+       count(*) filter (stays) as remaining_rows, min(full_date) as oldest_date, max(full_date) as newest_date
+from ranked group by all
+"""

@@ -12,6 +12,7 @@ from closebell.plans import facts as fact_jobs
 from closebell.plans import live_tables, onboarding, quarantine, runs, summaries
 from closebell.plans import staging as staging_jobs
 from closebell.queries import DEFAULT_AS_OF
+from closebell.reports import audits
 from closebell.reports.housekeeping import company_overview
 from closebell.reports.summaries import SECTOR_DAILY
 from closebell.schemas import FACTS, PRICE_LINES
@@ -61,6 +62,12 @@ def onboard_new_symbols(spark: SparkSession, folder: str, target: str | None = N
     return onboarding.onboard_new_symbols(store, store.read(PRICE_LINES.name), store.read(schemas.COMPANY_LINES.name))
 
 
+def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the lines set aside by earlier loads could load by now, and why the others still can't."""
+    wh = Warehouse.open(spark, folder)
+    return audits.quarantine_backlog(wh.table(schemas.QUARANTINE_ARCHIVE.name), wh.stocks)
+
+
 def retry_quarantine(
     spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

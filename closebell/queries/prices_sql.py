@@ -104,8 +104,17 @@ with {_LINES}
 select line_id, raw_symbol as symbol, raw_date as date, reason from checked where reason is not null
 """
 
+_OPEN_LINES = f"{CURRENT_ROWS}, {_checked('(from quarantined_prices where resolved_on is null)')}"
+
+QUARANTINE_BACKLOG = f"""
+with {_OPEN_LINES}
+select coalesce(reason, 'loadable') as status, count(*) as open_lines, count(distinct checked.symbol) as symbols,
+       min(quarantined_at)::date as oldest, max(quarantined_at)::date as newest
+from checked join quarantined_prices using (line_id) group by all
+"""
+
 RETRY_QUARANTINE = f"""
-with {CURRENT_ROWS}, {_checked("(from quarantined_prices where resolved_on is null)")}
+with {_OPEN_LINES}
 select line_id, if(resolved_on is null, coalesce(checked.reason, 'loaded'), 'resolved_earlier') as status,
        if(status = 'loaded', date '2026-05-05', q.resolved_on) as resolved_on,
        a.date_key, a.stock_key, a.sector_key, a.close_price, a.volume, a.daily_return_pct

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from closebell import schemas
 from closebell.functions import dates, exact
+from closebell.operators.facts import check_bars
 from closebell.operators.ordering import with_preceding
 from closebell.operators.skew import join_codes, join_lookup
 from closebell.operators.upkeep import facts_between, stock_day_counts
@@ -224,3 +225,17 @@ def calendar_coverage(wh: Warehouse) -> DataFrame:
         "coalesce(stock_count, 0) as stock_count",
         f"(is_trading_day and fact_rows is null and date_key > {first} and date_key < {last}) is true as is_gap",
     )
+
+
+def quarantine_backlog(lines: DataFrame, stocks: DataFrame) -> DataFrame:
+    """The open lines of a quarantine by the ``status`` that a retry would give them, or ``loadable``.
+
+    Each has its number of lines and of distinct symbols, and the first and last day on which one was set aside.
+    """
+    checked = check_bars(lines.where("resolved_on is null"), stocks, keep=["quarantined_at"])
+    return checked.groupBy(F.coalesce("reason", F.lit("loadable")).alias("status")).agg(
+        F.count("*").alias("open_lines"),
+        F.count_distinct("symbol").alias("symbols"),
+        F.expr("date(min(quarantined_at)) as oldest"),
+        F.expr("date(max(quarantined_at)) as newest"),
+    )

@@ -133,6 +133,15 @@ class Store:
         """A table's rows. Partition columns come last, and are null for rows in unpartitioned files."""
         return self._scan(table if isinstance(table, Table) else self.table(table))
 
+    def read_with_row_groups(self, table: Table) -> DataFrame:
+        """A table's rows, each with a number for its ``row_group``. Files outside partitions count as one each."""
+        if not table.paths:
+            return literal_rows(self.spark, f"{table.ddl}, row_group bigint")
+        file = "_metadata.file_path"
+        group = F.when(partition_of(file).isNotNull(), F.expr(f"_metadata.row_index div nullif({table.group_rows}, 0)"))
+        scans = _scans(self.spark, table)
+        return _united(scan.withColumn("row_group", F.xxhash64(file, group)) for scan in scans)
+
     def new_folder(self, name: str, partitioned: bool = False) -> str:
         """An unused folder for the next contents of a table."""
         return f"{self.root}/{name}/{f'{_WRITE}=' if partitioned else ''}v{uuid.uuid4().hex}"
@@ -273,8 +282,7 @@ class Store:
     def _scan(self, table: Table, with_file: bool = False) -> DataFrame:
         if not table.paths:
             return literal_rows(self.spark, f"{table.ddl}, {_FILE} string" if with_file else table.ddl)
-        scans = _scans(self.spark, table, with_file)
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+        return _united(_scans(self.spark, table, with_file))
 
 
 def partition_of(path: str) -> Column:
@@ -293,6 +301,10 @@ def _scans(spark: SparkSession, table: Table, with_file: bool = False) -> Iterat
         yield scan.drop(_WRITE) if base else scan
 
 
+def _united(scans: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
 def _plain_path(uri: str) -> Column:
     """A column of file URIs in the spelling that listings use. In a path, a plus sign doesn't stand for a space."""
     return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "^([^/]+):///", "$1:/")

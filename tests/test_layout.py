@@ -11,6 +11,7 @@ from closebell import Store, Warehouse
 from closebell.operators import layout
 from closebell.plans import facts, maintenance, summaries
 from closebell.reports.lookups import MONTHLY, heavy_facts, keyed_facts
+from closebell.reports.skipping import skipping_report
 from closebell.reports.summaries import STOCK_MONTHLY
 from closebell.schemas import FACTS, PRICE_LINES
 from closebell.sources.literals import literal_rows
@@ -56,6 +57,21 @@ def test_every_key_skips_most_facts_even_after_compaction(spark, tmp_path):
     assert 0 < rows_scanned(heavy_facts(wh, 500_000_000)) < 0.03 * total
 
 
+def test_the_larger_sample_skips_within_its_years_as_the_report_says(spark, data_root):
+    store = Store.working_copy(spark, str(data_root / "sf0.1"))
+    assert set(rows(skipping_report(store), "share_read")) == {(1.0,)}
+    maintenance.lay_out_facts(store)
+    maintenance.compact_tables(store)
+    wh, report = Warehouse.of(store), dict(rows(skipping_report(store), "lookup", "share_read"))
+    year = keyed_facts(wh, date(2025, 1, 1), date(2025, 12, 31)).count()
+    assert rows_scanned(keyed_facts(wh, date(2025, 3, 1), date(2025, 3, 31))) < year / 3
+    assert report["heavy_volume"] < 0.03 and report["stock"] < 0.2 and max(report["sector"], report["tier"]) < 0.5
+
+    tiers = rows(wh.facts.dropna(subset="cap_tier_key").groupBy("cap_tier_key").count())
+    scanned = sum(count * rows_scanned(wh.facts.where(f"cap_tier_key = {key}")) for key, count in tiers)
+    assert report["tier"] == pytest.approx(scanned / sum(count for _, count in tiers) / wh.facts.count(), abs=0.01)
+
+
 def test_neighbouring_cells_of_the_curve_differ_in_one_key(spark):
     keys = ["id % 2 as country_key", "id div 2 % 2 as cap_tier_key", "id div 4 % 4 as sector_key"]
     bars = spark.range(64).selectExpr(*keys, "int(20240101 + id div 16 * 300) as date_key", "1L stock_key", "1L volume")
