@@ -75,10 +75,12 @@ def read_screened(
     fault = f"struct({reason} as reason, {count} as cell_count, {_RAW_TEXT} as raw_text, _metadata.file_path as file)"
     options = {**READ_OPTIONS, **_SCREENING_OPTIONS, "multiLine": multi_line}
     records = reader.schema(f"{schema.ddl}, {_RAW_TEXT} string").options(**options).format("csv").load(path)
+    # Spark refuses a query that needs the raw text alone, as counting the marks would, so they name a cell as well.
+    is_sound = f"concat({_RAW_TEXT}, left(coalesce(symbol, ''), 0)) is null"
     return records.selectExpr(
         *stamps,
         *(f"if({_RAW_TEXT} is null, `{cell}`, null) as `{cell}`" for cell in cells),
-        f"if({_RAW_TEXT} is null, null, {fault}) as {MALFORMED}",
+        f"if({is_sound}, null, {fault}) as {MALFORMED}",
     )
 
 

@@ -248,9 +248,9 @@ class Store:
         """The highest value in each of some integer columns, from the files' footers if all have statistics."""
         if not table.paths:
             return [None] * len(columns)
-        # Only Spark's second Parquet reader answers from footers, so a session of its own is switched to that.
-        session = self.spark.newSession()
-        for setting, value in (self.spark.conf.getAll | _FOOTER_SETTINGS).items() - session.conf.getAll.items():
+        # Only Spark's second Parquet reader answers from footers, so a copy of the session is switched to that.
+        session = SparkSession(self.spark.sparkContext, self.spark._jsparkSession.cloneSession())
+        for setting, value in _FOOTER_SETTINGS.items():
             session.conf.set(setting, value)
         try:
             rows = [scan.agg(*map(F.max, columns)).first() for scan in _scans(session, table)]

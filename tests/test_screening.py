@@ -23,7 +23,7 @@ from closebell.schemas import (
     STAGED_PRICES,
     STOCKS,
 )
-from closebell.sources.csv_files import read_companies_csv, read_prices_csv
+from closebell.sources.csv_files import read_companies_csv, read_prices_csv, read_screened
 from closebell.streaming.bars import ingest_bars
 from closebell.streaming.batches import read_staged_landing
 from closebell.streaming.companies import track_company_versions
@@ -114,6 +114,10 @@ def test_a_cell_that_is_not_of_its_type_marks_the_record(spark, tmp_path):
     assert rows(found, "symbol", "malformed.reason", "malformed.cell_count") == [(None, "unreadable_cell", 11)]
 
 
+def test_marks_can_be_counted_without_reading_any_cell(spark, prices):
+    assert read_screened(spark.read, prices, STAGED_PRICES.as_text()).where("malformed is not null").count() == 2
+
+
 def test_counts_and_raw_texts_equal_those_of_another_csv_writer(spark, tmp_path):
     draw = random.Random(0)
     pieces = ["a", " ", "\t", '"', ",", "\n", "\r", "\r\n", "\\", "é", "🙂", "#"]

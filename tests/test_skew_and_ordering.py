@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from closebell.operators import ordering, skew
 from closebell.operators.keys import assign_surrogate_keys, highest_key
+from closebell.sources.scratch import scratch_table
 from tests.support import AS_IF_LARGE, bag, rows, settings
 
 
@@ -109,3 +110,10 @@ def test_surrogate_keys_are_unique_higher_and_repeatable(spark, skewed):
     keys = keyed(skewed)
     assert len({new for _, new in keys}) == 4000 and min(new for _, new in keys) > 2**40 + 2
     assert keys == sorted(keys) == keyed(skewed.repartition(3))
+
+
+def test_arrays_that_compress_well_are_measured_before_a_broadcast(spark):
+    stored = scratch_table(spark.range(0, 300, 1, 1).selectExpr("id", "array_repeat(7L, 5000) as hashes"), "arrays")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1 << 20}):
+        assert skew.estimated_bytes(stored) < 1 << 20
+        assert skew.fits_broadcast(stored.where("id < 9")) and not skew.fits_broadcast(stored)
