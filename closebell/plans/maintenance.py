@@ -168,8 +168,8 @@ def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, Da
 
 
 def _compaction_step(store: Store) -> str:
-    fold_deltas(store)
-    return f"merged {compact_tables(store)} small files"
+    folded = sum(report.deltas_before for report in fold_deltas(store))
+    return f"folded {folded} deltas and merged {compact_tables(store)} small files"
 
 
 def _statistics_step(store: Store) -> str:

@@ -86,7 +86,7 @@ def remove_duplicates(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def cluster_facts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Lay out the facts for date-range and single-stock queries, and return control totals of the new files."""
+    """Lay out the facts for look-ups by date, volume, stock and segment, and return the new files' control totals."""
     store = Store.working_copy(spark, folder, target)
     maintenance.cluster_facts(store)
     return housekeeping.yearly_control_totals(Warehouse.of(store))
