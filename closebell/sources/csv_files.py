@@ -1,6 +1,10 @@
 """The staged CSV files, written so that any text reads back unchanged, and screened as they are read."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from closebell import schemas
@@ -45,6 +49,8 @@ _SCREENING_OPTIONS = {
     "maxColumns": 1 << 20,
 }
 _CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
+# A line break, and after it a date with the nine measures of a price line.
+_FURTHER_LINE = r"[\r\n][^\r\n]*?,[0-9]{4}-[0-9]{2}-[0-9]{2}(?:,[^,\r\n]*+){9}"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -65,16 +71,19 @@ def read_screened(
     That column is null for a sound record. For one with too many or too few cells, or with a cell that isn't of its
     declared type, it holds the ``reason``, ``cell_count``, ``raw_text`` and ``file``, and all cells are null, as they
     may have shifted. Columns before the symbol number or date the record; they stay and aren't counted as cells.
-    Without ``multi_line``, no cell may hold a line break, but large files split.
+    Without ``multi_line``, no cell may hold a line break, but large files split. With it, a quote that is left open
+    takes in the lines after it, so a cell of a price record that holds another whole price line is unreadable too.
     """
     names = list(schema.columns)
     stamps, cells = names[: names.index("symbol")], names[names.index("symbol") :]
-    count = f"length(regexp_replace({_RAW_TEXT}, r'{_CELL}', '')) + {1 - len(stamps)}"
+    count = f"{count_cells(_RAW_TEXT)} - {len(stamps)}"
     reason = f"""case sign({count} - {len(cells)})
         when 1 then '{TOO_MANY_CELLS}' when -1 then '{TOO_FEW_CELLS}' else '{UNREADABLE_CELL}' end"""
     fault = f"struct({reason} as reason, {count} as cell_count, {_RAW_TEXT} as raw_text, _metadata.file_path as file)"
     options = {**READ_OPTIONS, **_SCREENING_OPTIONS, "multiLine": multi_line}
     records = reader.schema(f"{schema.ddl}, {_RAW_TEXT} string").options(**options).format("csv").load(path)
+    if multi_line and cells == list(schemas.STAGED_PRICES.columns):
+        records = records.withColumn(_RAW_TEXT, F.coalesce(_RAW_TEXT, _text_if_it_holds_lines(schema)))
     # Spark refuses a query that needs the raw text alone, as counting the marks would, so they name a cell as well.
     is_sound = f"concat({_RAW_TEXT}, left(coalesce(symbol, ''), 0)) is null"
     return records.selectExpr(
@@ -99,7 +108,19 @@ def read_companies_csv(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(read_screened(spark.read, path, schemas.STAGED_COMPANIES.as_text()), "row_id")
 
 
+def count_cells(text: str) -> str:
+    """SQL for the number of cells in a record's text. Commas within quotes, closed or not, separate nothing."""
+    return f"(length(regexp_replace({text}, r'{_CELL}', '')) + 1)"
+
+
 def number_lines(lines: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, by file name and position in the file. The files are parsed once."""
     placed = lines.selectExpr("*", "_metadata.file_path as _file", "_metadata.file_block_start as _offset")
     return number_in_place(placed, ["_file", "_offset"], name)
+
+
+def _text_if_it_holds_lines(schema: TableSchema) -> Column:
+    """A record with further price lines in a cell, written out again: the parser finds no fault and keeps no text."""
+    texts = (F.col(name) for name, kind in schema.columns.items() if kind == "string")
+    holds_lines = reduce(or_, (text.contains(",") & text.rlike(_FURTHER_LINE) for text in texts))
+    return F.when(holds_lines, F.to_csv(F.struct(*schema.columns), {**_WRITE_OPTIONS, "header": False}))

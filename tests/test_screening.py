@@ -114,6 +114,20 @@ def test_a_cell_that_is_not_of_its_type_marks_the_record(spark, tmp_path):
     assert rows(found, "symbol", "malformed.reason", "malformed.cell_count") == [(None, "unreadable_cell", 11)]
 
 
+@pytest.mark.parametrize("load", ["reload", "append", "stream"])
+def test_a_quote_left_open_in_the_last_cell_does_not_hide_the_lines_after_it(store, tmp_path, load):
+    left_open, later = SOUND.removesuffix("3") + '"3', SOUND.replace("05-04", "05-05")
+    PRICE_LOADS[load](store, landed(tmp_path / "open", STAGED_PRICES.columns, SOUND, left_open, later))
+    ((*fault, raw_text),) = malformed(store)
+    assert fault == ["prices", 2, 11, "unreadable_cell"] and raw_text.startswith(f"{left_open}\n{later}")
+    assert store.read(FACTS).count() == 1
+
+
+def test_a_quoted_price_cell_may_hold_commas_and_line_breaks(spark, tmp_path):
+    folder = landed(tmp_path / "quoted", STAGED_PRICES.columns, SOUND.replace("1000", '"1,000\n2,000"'))
+    assert rows(read_prices_csv(spark, folder), "volume", "malformed") == [("1,000\n2,000", None)]
+
+
 def test_marks_can_be_counted_without_reading_any_cell(spark, prices):
     assert read_screened(spark.read, prices, STAGED_PRICES.as_text()).where("malformed is not null").count() == 2
 
