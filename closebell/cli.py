@@ -20,6 +20,8 @@ from closebell.plans import (
     onboarding,
     publishing,
     quarantine,
+    reclustering,
+    repairs,
     runs,
     screening,
     sql_tables,
@@ -106,6 +108,17 @@ def _retry(store: Store, options: argparse.Namespace) -> None:
         quarantine.retry_quarantine(store, options.as_of, table)
 
 
+def _write_off(store: Store, options: argparse.Namespace) -> None:
+    """Resolve the old quarantined price lines that can never load."""
+    for table in (schemas.QUARANTINE_ARCHIVE, schemas.QUARANTINE):
+        quarantine.write_off_quarantine(store, options.as_of, options.grace_days, table)
+
+
+def _repair(store: Store, options: argparse.Namespace) -> None:
+    """Fill gaps in the facts from those malformed price records whose numbers prove what they meant."""
+    repairs.repair_records(store, options.as_of, options.retain_years)
+
+
 def _history(store: Store, options: argparse.Namespace) -> None:
     """Show one symbol's stored bars up to the run date."""
     price_history(Warehouse.of(store), options.symbol, options.since, options.as_of).show(options.rows)
@@ -160,6 +173,13 @@ def _cluster(store: Store, options: argparse.Namespace) -> None:
     maintenance.cluster_facts(store)
 
 
+def _recluster(store: Store, options: argparse.Namespace) -> None:
+    """Show how far appends have scattered each year of the facts, and lay out the worst years again."""
+    reclustering.layout_drift(store).orderBy("year").show()
+    if not options.dry_run:
+        reclustering.recluster_facts(store, options.max_stray_share)
+
+
 def _superseded(store: Store, options: argparse.Namespace) -> None:
     """List the folders that the latest state no longer uses."""
     for folder in store.superseded_folders():
@@ -249,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--companies", required=True, help="company CSV files")
 
     command("retry", _retry)
+    command("write-off", _write_off)("--grace-days", type=int, default=quarantine.GRACE_DAYS)
+    command("repair", _repair)("--retain-years", type=int, default=RETAIN_YEARS)
 
     add = command("history", _history)
     add("symbol")
@@ -282,6 +304,10 @@ def _parser() -> argparse.ArgumentParser:
     command("cluster", _cluster)
     command("superseded", _superseded)
 
+    add = command("recluster", _recluster)
+    add("--max-stray-share", type=float, default=reclustering.MAX_STRAY_SHARE)
+    add("--dry-run", action="store_true", help="only show the drift")
+
     add = command("publish", _publish)
     add("output", choices=("dashboard", "charts", "insights", "reports", "tables"))
     add("--start", type=int, help="the first year of the filtered datasets")

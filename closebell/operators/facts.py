@@ -86,17 +86,22 @@ def check_bars(lines: DataFrame, stocks: DataFrame, keep: Sequence[str] = ()) ->
             *carried, *STOCK_KEYS, f"struct({arrived}) as cells", "_symbol as symbol", "date", *measure_cells
         )
     )
-    reason = f"""
-        case when {f"{MALFORMED} is not null" if screened else "false"} then '{MALFORMED}'
-             when date_key is null then '{UNKNOWN_DATE}'
-             when stock_key is null then '{UNKNOWN_SYMBOL}'
-             when {" or ".join(f"{measure} is null" for measure in REQUIRED_MEASURES)} then '{MISSING_MEASURE}'
-             when overflows then '{OVERFLOW}' end"""
+    reason = _first_fault("stock_key")
+    reason = f"if({MALFORMED} is null, {reason}, '{MALFORMED}')" if screened else reason
     return keyed.selectExpr("*", f"{reason} as reason").selectExpr(
         *carried, "symbol", "date_key", *STOCK_KEYS, *MEASURES, "reason", "if(reason is null, null, cells) as cells"
     )
 
 
+def with_lasting_fault(lines: DataFrame) -> DataFrame:
+    """The text ``lines`` as they are, each with the ``fault`` for which it can never load, whatever stocks are added.
+
+    The faults are the reasons of :func:`check_bars`, but only a blank symbol counts as unknown. Nothing is joined.
+    """
+    typed = coerce_measures(lines.select(F.struct("*").alias("_line"), *STAGED_PRICES.columns))
+    return typed.selectExpr("_line.*", f"{_first_fault('symbol')} as fault")
+
+
 def accepted_bars(checked: DataFrame) -> DataFrame:
     """The lines of :func:`check_bars` that can be loaded, with their keys and measures."""
     return checked.where("reason is null").drop("reason", "cells", MALFORMED)
@@ -205,6 +210,15 @@ def rekey(facts: DataFrame, targets: DataFrame, now: datetime) -> DataFrame:
     return moved.select(*facts.columns, "old_stock_key")
 
 
+def _first_fault(stock: str) -> str:
+    """SQL for why a row of :func:`coerce_measures` can't be a fact. The column ``stock`` is null if it has none."""
+    return f"""
+        case when date_key is null then '{UNKNOWN_DATE}'
+             when {stock} is null then '{UNKNOWN_SYMBOL}'
+             when {" or ".join(f"{measure} is null" for measure in REQUIRED_MEASURES)} then '{MISSING_MEASURE}'
+             when overflows then '{OVERFLOW}' end"""
+
+
 class _MeasureReader(NamedTuple):
     """SQL for the number in a cell and, once that has the measure's name, for its presence and its typed value."""
 

@@ -83,6 +83,23 @@ def retry_quarantine(
     )
 
 
+def write_off_quarantine(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Resolve the lines set aside over 90 days ago that can never load, and return every line with its status.
+
+    That is ``written_off`` with the line's fault as its ``reason``, ``resolved_earlier`` or ``open``.
+    """
+    store = Store.working_copy(spark, folder, target)
+    quarantine.write_off_quarantine(store, as_of, quarantine=schemas.QUARANTINE_ARCHIVE)
+    lines = schemas.QUARANTINE.conform(store.read(schemas.QUARANTINE_ARCHIVE))
+    status = f"""
+        case when resolved_on is null then 'open'
+             when resolved_on = date'{as_of}' and reason is not null and price_key is null then 'written_off'
+             else 'resolved_earlier' end"""
+    return lines.selectExpr("line_id", f"{status} as status", "reason", "resolved_on")
+
+
 def load_facts(spark: SparkSession, folder: str, target: str | None = None, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Replace the facts by the loadable lines of the price CSV files, and return each fact with its line's id."""
     store = Store.working_copy(spark, folder, target)

@@ -121,6 +121,22 @@ select line_id, if(resolved_on is null, coalesce(checked.reason, 'loaded'), 'res
 from quarantined_prices q left join checked using (line_id) left join accepted a using (line_id)
 """
 
+WRITE_OFF_QUARANTINE = f"""
+with {_OPEN_LINES},
+hopeless as (
+    select line_id,
+           case when date_key is null then 'unknown_date'
+                when typed.symbol is null then 'unknown_symbol'
+                when open_price + high_price + low_price + close_price is null or typed.volume is null
+                    then 'missing_measure'
+                when overflows then 'overflow' end as reason
+    from typed join quarantined_prices using (line_id)
+    where date '2026-05-05' - quarantined_at::date > 90)
+select line_id, if(reason is not null, 'written_off', if(q.resolved_on is null, 'open', 'resolved_earlier')) as status,
+       reason, if(reason is null, q.resolved_on, date '2026-05-05') as resolved_on
+from quarantined_prices q left join hopeless using (line_id)
+"""
+
 UNKNOWN_SYMBOL_REPORT = f"""
 with {_LINES}
 select symbol, count(*) as skipped_lines, min(full_date) as first_date, max(full_date) as last_date,

@@ -312,6 +312,23 @@ MALFORMED_RECORDS = TableSchema(
     },
 )
 
+# Each line of the malformed price records, with what the last repair made of it.
+RECORD_REPAIRS = TableSchema(
+    "record_repairs",
+    {
+        "record_id": "bigint",
+        "file": "string",
+        "line_number": "int",
+        "line_text": "string",
+        "repair": "string",
+        "status": "string",
+        "price_key": "bigint",
+        "symbol": "string",
+        "date_key": "int",
+        **{measure: FACTS.columns[measure] for measure in MEASURES},
+    },
+)
+
 # The symbols whose lines the last load skipped for want of a current version.
 UNKNOWN_SYMBOLS = TableSchema(
     "unknown_symbols",
