@@ -34,6 +34,7 @@ MERGED_TASKS = 1024
 
 # Terms are runs of ASCII letters and digits and of all other scripts' characters. Only A to Z are folded.
 _FOLDED = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(0x100)).lower()
+_BETWEEN_TERMS = r"[\p{ASCII}&&\P{Alnum}]+"
 _HITS = pa.schema({"item": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
 
 
@@ -112,9 +113,14 @@ def search_documents(
 
 
 def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items as ``item_id`` and ``text``, a bounded block at a time. There is always at least one block."""
+    """The items as ``item_id`` and ``text``, a bounded block at a time. There is always at least one block.
+
+    An item's text is just its distinct terms, so it is no larger than its part of the automaton, however many rows
+    share its id. Each task drops its repeats before the shuffle.
+    """
     rows = items.select(F.col("item_id").cast("long"), whole_text()).toDF("item_id", "text")
-    whole = rows.groupBy("item_id").agg(F.concat_ws(" ", F.collect_set("text")).alias("text"))
+    terms = rows.select("item_id", F.explode(F.split("text", _BETWEEN_TERMS)).alias("term")).distinct()
+    whole = terms.groupBy("item_id").agg(F.concat_ws(" ", F.collect_list("term")).alias("text"))
     size = "octet_length(text) + 8L"
     if (rows.selectExpr(f"sum({size})").first()[0] or 0) <= block_bytes:
         yield whole.toArrow()

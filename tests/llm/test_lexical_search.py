@@ -61,6 +61,15 @@ def test_odd_rows_and_ties_equal_brute_force_in_any_blocks(spark, as_if_large, b
     assert bag(found) == plain_search(items, docs, 5)
 
 
+def test_an_id_that_many_rows_share_is_gathered_as_its_distinct_terms_only(spark):
+    items = [(1, f"É{n % 7}_b{n % 11}\0c{n % 13}") for n in range(1001)] + [(2, "c1 " * 1000), (3, "b2"), (4, None)]
+    docs = [(n, f"É{n} é{n} B{n} c1") for n in range(15)]
+    blocks = list(lexical_search._item_blocks(table(spark, ITEMS, items), block_bytes=100))
+    assert len(blocks) == 2 and sum(block.nbytes for block in blocks) < 300
+    found = search_documents(table(spark, ITEMS, items), documents(spark, docs), top=9, block_bytes=100)
+    assert bag(found) == plain_search(items, docs, 9)
+
+
 def test_a_task_that_prunes_early_still_takes_a_later_tie_with_a_smaller_id(monkeypatch):
     monkeypatch.setattr(lexical_search, "PENDING_HITS", 1)
     scores = np.random.default_rng(0).integers(4, size=(60, 3))
