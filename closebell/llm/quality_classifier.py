@@ -10,6 +10,7 @@ Texts are read once, into a small table of traits. Each step of the fit is a pas
 add up losses, gradients and curvature. Nothing is sampled, and only those sums reach the Spark driver.
 """
 
+import json
 import logging
 import math
 from collections.abc import Callable
@@ -17,12 +18,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebell.llm.columns import ids_and_texts
 from closebell.llm.tasks import Batches, bounded_slices, map_batches
 from closebell.llm.text_traits import TRAITS, text_traits
+from closebell.sources import filesystem
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +128,40 @@ def score_documents(measured: DataFrame, model: QualityClassifier) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def explain_rejections(measured: DataFrame, model: QualityClassifier) -> DataFrame:
+    """Each document that scores below 0.5, with the ``trait`` that cost it most, its ``value`` and the ``usual`` one.
+
+    Counting the traits by source or language shows what the trusted text lacks. A text without a word is rejected for
+    its length. Of traits that tie, the first is named. Null ids and repeated rows pass through.
+    """
+
+    def explain(batches: Batches) -> Batches:
+        for batch in batches:
+            rejected = batch.filter(model.scores(_traits_of(batch)) < 0.5)
+            traits = _traits_of(rejected)
+            above, below = np.split((model.features(traits) * model.weights)[:, 1:], 2, axis=1)
+            worst = np.where(traits[:, _LENGTH] > 0, np.argmin(above + below, axis=1), _LENGTH)
+            columns = [pa.array(TRAITS).take(worst), traits[np.arange(len(traits)), worst], model.centre[worst]]
+            yield pa.record_batch([rejected["doc_id"], *columns], ["doc_id", "trait", "value", "usual"])
+
+    columns = "doc_id long, trait string, value double, usual double"
+    return map_batches(measured.select("doc_id", "traits"), explain, columns)
+
+
+def save_classifier(spark: SparkSession, model: QualityClassifier, path: str) -> None:
+    """Write the model to a new JSON file, so that later crawls can be held to the same standard without a fit."""
+    state = {name: np.asarray(value).tolist() for name, value in vars(model).items()}
+    filesystem.publish_file(spark, path, json.dumps({"traits": TRAITS, **state}, indent=1).encode())
+
+
+def load_classifier(spark: SparkSession, path: str) -> QualityClassifier:
+    """Read what :func:`save_classifier` wrote. A model that was fitted on other traits is refused."""
+    state = json.loads(filesystem.read_text(spark, path))
+    if tuple(state.pop("traits")) != TRAITS:
+        raise ValueError(f"the classifier in {path} was fitted on other traits")
+    return QualityClassifier(prior=state.pop("prior"), **{name: np.array(values) for name, values in state.items()})
+
+
 def best_bin_prior(trusted_bins: np.ndarray, unlabelled_bins: np.ndarray) -> float:
     """The class prior from two histograms of a score that is high for good texts.
 

@@ -79,6 +79,43 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
+def vocabulary_map(aligned: DataFrame) -> DataFrame:
+    """For each linked id ``b`` the id ``a`` that it is linked to most, with that ``count`` and its ``share`` of all.
+
+    Of ids that tie, the lowest is taken. This is the table from which B's embeddings can be initialised with A's.
+    """
+    return count_links(aligned).groupBy("b").agg(
+        F.min(F.when(F.col("best"), F.col("a"))).alias("a"),
+        F.max("count").alias("count"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+
+
+def group_spans(aligned: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    """One row for each group of :func:`align_documents`, to carry labels or losses from one side to the other.
+
+    It has ``doc_id``, the group's ``number`` from 0, its ids ``a`` and ``b``, and the bytes of the UTF-8 text from
+    ``start`` up to ``end`` that both spell. The space put before a text has no bytes, so a first span can be empty.
+    A document without tokens gives no row, and repeated rows give their groups again. Nothing is shuffled.
+    """
+    shared = aligned.sparkSession.sparkContext.broadcast(tokenizers)
+
+    def spans(batches: Batches) -> Batches:
+        sizes = pc.binary_length(shared.value.spellings[0]).to_numpy()
+        for batch in bounded_slices(batches, "groups"):
+            groups = pc.split_pattern(batch["groups"].cast(pa.string()), ";")
+            sides, doc = pc.split_pattern(groups.flatten(), "|"), pc.list_parent_indices(groups).to_numpy()
+            a, b = (pc.split_pattern(pc.list_element(sides, side), ",").cast(pa.list_(pa.int32())) for side in (0, 1))
+            edges = offsets_of(sizes[a.flatten().to_numpy()])[a.offsets.to_numpy()]
+            first = groups.offsets.to_numpy()[doc]
+            start, end = (np.maximum(edge - edges[first] - 1, 0) for edge in (edges[:-1], edges[1:]))
+            columns = [batch["doc_id"].take(doc), np.arange(len(doc)) - first, a, b, start, end]
+            yield pa.record_batch(columns, ["doc_id", "number", "a", "b", "start", "end"])
+
+    grouped = aligned.select("doc_id", "groups").where(F.col("groups") != "")
+    return map_batches(grouped, spans, "doc_id long, number long, a array<int>, b array<int>, start long, end long")
+
+
 def score_alignments(aligned: DataFrame) -> DataFrame:
     """The rows of :func:`align_documents` with their links replaced by how usual these are in the whole corpus.
 

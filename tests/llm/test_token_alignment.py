@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 
 from closebell.llm import queries
 from closebell.llm.chunk_cache import CHARACTER_OF_BYTE, tokenizer_file
-from closebell.llm.token_alignment import align_documents, count_links, score_alignments
+from closebell.llm.token_alignment import align_documents, count_links, group_spans, score_alignments, vocabulary_map
 from closebell.llm.tokenizer_pair import TokenizerPair
 from tests.llm.samples import documents, odd_documents
-from tests.support import bag, in_order
+from tests.support import bag, in_order, nearly
 
 RESULT = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 BYTE_OF = {character: byte for byte, character in CHARACTER_OF_BYTE.items()}
@@ -124,3 +124,23 @@ def test_the_sample_equals_brute_force(spark, sample, sample_sql, plain_tokens):
     expected = plain_result(sample_sql("select doc_id, text from documents"), plain_tokens)
     digested = [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in expected]
     assert bag(queries.align_tokenizers(spark, sample)) == in_order(digested)
+
+
+def test_spans_cut_each_text_into_what_both_sides_spell(spark, paths, warm_pair, plain_tokens):
+    rows, expected, pair = odd_documents(), [], TokenizerPair(*paths)
+    spelling = warm_pair.spellings[1].to_pylist()
+    for doc_id, text in rows:
+        groups = plain_groups(text, plain_tokens)
+        ends = accumulate((sum(len(spelling[piece]) for piece in b) for _, b in groups), initial=-1)
+        for number, (group, (start, end)) in enumerate(zip(groups, pairwise(ends))):
+            expected.append((doc_id, number, *group, max(start, 0), end))
+        assert not groups or expected[-1][-1] == len(text.encode())
+    assert bag(group_spans(align_documents(documents(spark, rows), pair), pair)) == in_order(expected)
+    assert group_spans(align_documents(documents(spark, []), pair), pair).isEmpty()
+
+
+def test_the_vocabulary_map_takes_the_commonest_link_and_the_lowest_of_a_tie(spark, paths):
+    links = [([7, 5, 9], [1, 1, 1], [2, 1, 1]), ([5, 3], [1, 2], [1, 4]), ([], [], [])]
+    aligned = spark.createDataFrame(links, "link_a array<int>, link_b array<int>, link_times array<int>")
+    assert bag(vocabulary_map(aligned)) == [nearly((1, 5, 2, 0.4)), nearly((2, 3, 4, 1.0))]
+    assert vocabulary_map(align_documents(documents(spark, []), TokenizerPair(*paths))).isEmpty()
