@@ -49,8 +49,15 @@ _SCREENING_OPTIONS = {
     "maxColumns": 1 << 20,
 }
 _CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,]*+'
-# A line break, and after it a date with the nine measures of a price line.
-_FURTHER_LINE = r"[\r\n][^\r\n]*?,[0-9]{4}-[0-9]{2}-[0-9]{2}(?:,[^,\r\n]*+){9}"
+# How a whole line shows inside another's cell, for each kind of file: as a date with nine measures, or as a ticker with
+# eleven more cells, of which the market cap and the employees are numbers or empty.
+_ANY, _DIGITS = r",[^,\r\n]*+", r",[0-9.eE+]*+"
+_FURTHER_LINE = {
+    tuple(schemas.STAGED_PRICES.columns): r"[\r\n][^\r\n]*?,[0-9]{4}-[0-9]{2}-[0-9]{2}" + 9 * _ANY,
+    tuple(schemas.STAGED_COMPANIES.columns): (
+        r"[\r\n](?:[0-9-]++,){0,2}[A-Z0-9.^=-]++" + 6 * _ANY + _DIGITS + 2 * _ANY + _DIGITS + ","
+    ),
+}
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -72,7 +79,7 @@ def read_screened(
     declared type, it holds the ``reason``, ``cell_count``, ``raw_text`` and ``file``, and all cells are null, as they
     may have shifted. Columns before the symbol number or date the record; they stay and aren't counted as cells.
     Without ``multi_line``, no cell may hold a line break, but large files split. With it, a quote that is left open
-    takes in the lines after it, so a cell of a price record that holds another whole price line is unreadable too.
+    takes in the lines after it, so a cell that holds another whole line of such a file is unreadable too.
     """
     names = list(schema.columns)
     stamps, cells = names[: names.index("symbol")], names[names.index("symbol") :]
@@ -82,8 +89,8 @@ def read_screened(
     fault = f"struct({reason} as reason, {count} as cell_count, {_RAW_TEXT} as raw_text, _metadata.file_path as file)"
     options = {**READ_OPTIONS, **_SCREENING_OPTIONS, "multiLine": multi_line}
     records = reader.schema(f"{schema.ddl}, {_RAW_TEXT} string").options(**options).format("csv").load(path)
-    if multi_line and cells == list(schemas.STAGED_PRICES.columns):
-        records = records.withColumn(_RAW_TEXT, F.coalesce(_RAW_TEXT, _text_if_it_holds_lines(schema)))
+    if multi_line and (further_line := _FURTHER_LINE.get(tuple(cells))):
+        records = records.withColumn(_RAW_TEXT, F.coalesce(_RAW_TEXT, _text_if_it_holds(further_line, schema)))
     # Spark refuses a query that needs the raw text alone, as counting the marks would, so they name a cell as well.
     is_sound = f"concat({_RAW_TEXT}, left(coalesce(symbol, ''), 0)) is null"
     return records.selectExpr(
@@ -119,8 +126,8 @@ def number_lines(lines: DataFrame, name: str) -> DataFrame:
     return number_in_place(placed, ["_file", "_offset"], name)
 
 
-def _text_if_it_holds_lines(schema: TableSchema) -> Column:
-    """A record with further price lines in a cell, written out again: the parser finds no fault and keeps no text."""
+def _text_if_it_holds(further_line: str, schema: TableSchema) -> Column:
+    """A record with a further line in a cell, written out again: the parser finds no fault and keeps no text."""
     texts = (F.col(name) for name, kind in schema.columns.items() if kind == "string")
-    holds_lines = reduce(or_, (text.contains(",") & text.rlike(_FURTHER_LINE) for text in texts))
+    holds_lines = reduce(or_, (text.contains(",") & text.rlike(further_line) for text in texts))
     return F.when(holds_lines, F.to_csv(F.struct(*schema.columns), {**_WRITE_OPTIONS, "header": False}))

@@ -123,6 +123,15 @@ def test_a_quote_left_open_in_the_last_cell_does_not_hide_the_lines_after_it(sto
     assert store.read(FACTS).count() == 1
 
 
+@pytest.mark.parametrize("description", ["Plain", '"Quoted"'])
+def test_a_description_left_open_does_not_hide_the_next_company(spark, tmp_path, description):
+    listing = 'ONE,One,NYSE,,,Mills,,5e9,,,,"Clients:\n' + ", ".join("ABCDEFGHIJKLM") + '"'
+    left_open, hidden = 'TWO,Two,NYSE,,,Mills,,5e9,,,,"Open', f"SIX,Six,NYSE,,,Mills,,5e9,,,40,{description}"
+    folder = landed(tmp_path / "open", STAGED_COMPANIES.columns, listing, left_open, hidden)
+    found = read_companies_csv(spark, folder).orderBy("row_id")
+    assert rows(found, "symbol", "malformed.reason") == [("ONE", None), (None, "unreadable_cell")]
+
+
 def test_a_quoted_price_cell_may_hold_commas_and_line_breaks(spark, tmp_path):
     folder = landed(tmp_path / "quoted", STAGED_PRICES.columns, SOUND.replace("1000", '"1,000\n2,000"'))
     assert rows(read_prices_csv(spark, folder), "volume", "malformed") == [("1,000\n2,000", None)]
