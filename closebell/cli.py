@@ -25,6 +25,7 @@ from closebell.plans import (
     runs,
     screening,
     sql_tables,
+    statistics,
     summaries,
 )
 from closebell.queries.catalog import QUERIES
@@ -168,6 +169,12 @@ def _maintain(store: Store, options: argparse.Namespace) -> int:
     return FAILED if any(outcome.startswith("failed") for outcome in report.steps.values()) else 0
 
 
+def _analyse(store: Store, options: argparse.Namespace) -> None:
+    """Bring the column statistics up to date, and show the columns whose range or share of nulls has grown."""
+    drift = statistics.refresh_statistics(store).where("range_widened or more_nulls")
+    drift.orderBy("table_name", "column_name").show(100, truncate=False)
+
+
 def _cluster(store: Store, options: argparse.Namespace) -> None:
     """Lay out the facts for filters on dates, heavy volume, a stock, a sector, a tier or a country."""
     maintenance.cluster_facts(store)
@@ -301,6 +308,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--skip-compaction", action="store_true")
     add("--skip-summaries", action="store_true")
 
+    command("analyse", _analyse)
     command("cluster", _cluster)
     command("superseded", _superseded)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from closebell import schemas
 from closebell.operators.ordering import with_preceding
 from closebell.plans.concurrency import run_together
-from closebell.plans.fact_files import write_facts
+from closebell.plans.fact_files import commit_rewritten, write_facts
 from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS
@@ -94,7 +94,7 @@ def _merge(store: Store, plan: DataFrame, planned: list[tuple[str, str | None]])
         parts[name][part] = _merged(store, parts[name][part], bins, is_year=part is not None)
 
     run_together(store.spark, *(partial(merge, *partition) for partition in planned))
-    store.commit(*(replace(store.table(name), paths=()).plus(*own.values()) for name, own in parts.items()))
+    commit_rewritten(store, *(replace(store.table(name), paths=()).plus(*own.values()) for name, own in parts.items()))
 
 
 def _merged(store: Store, table: Table, bins: list[list[str]], is_year: bool) -> Table:

@@ -26,8 +26,8 @@ class HighestKeys(NamedTuple):
 def highest_keys(store: Store) -> HighestKeys:
     """The keys that the last load noted, so that starting the next one reads no stored fact.
 
-    If anything else has changed the files since, or none was noted, the files' footers are asked as well. The keys of
-    deleted facts stay used.
+    If none was noted, or the files have since changed other than by :func:`commit_rewritten`, their footers are asked
+    as well. The keys of deleted facts stay used.
     """
     table, noted = store.table(FACTS), store.mark(_KEY_MARK) or {"state": None, "keys": HighestKeys()}
     if noted["state"] == table.fingerprint:
@@ -36,6 +36,14 @@ def highest_keys(store: Store) -> HighestKeys:
     return HighestKeys(*(max(key, found or 0) for key, found in zip(noted["keys"], stored)))
 
 
+def commit_rewritten(store: Store, *tables: Table) -> None:
+    """Commit tables whose rows were only moved to other files or deleted. Noted keys that held before still do."""
+    before, noted = store.table(FACTS), store.mark(_KEY_MARK)
+    after = next((table for table in tables if table.name == FACTS.name), before)
+    held = noted and noted["state"] == before.fingerprint
+    store.commit(*tables, marks=HighestKeys(*noted["keys"]).mark(after) if held else None)
+
+
 def write_facts(store: Store, rows: DataFrame, slices: int | None = None, figures: Mapping | None = None) -> Table:
     """Write facts in the clustered layout, for the caller to commit. Their profile's ``figures`` save a pass."""
     group_rows = store.table(FACTS).group_rows

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -10,7 +10,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from closebell import schemas
 from closebell.functions import dates
 from closebell.operators import upkeep
 from closebell.operators.layout import UNDATED
@@ -18,12 +17,13 @@ from closebell.operators.ordering import with_position
 from closebell.operators.skew import estimated_bytes
 from closebell.plans.compaction import BATCH_FILES, compact_tables
 from closebell.plans.concurrency import run_together
-from closebell.plans.fact_files import rewrite_facts, write_facts
+from closebell.plans.fact_files import commit_rewritten, rewrite_facts, write_facts
 from closebell.plans.live_tables import fold_deltas
 from closebell.plans.sql_tables import followed_by_sql_tables
+from closebell.plans.statistics import refresh_statistics
 from closebell.plans.summaries import refresh_summaries
 from closebell.reports import housekeeping
-from closebell.schemas import FACTS, TableSchema
+from closebell.schemas import FACTS
 from closebell.sources.scratch import materialize, scratch_table
 from closebell.sources.store import Store, Table
 from closebell.sources.warehouse import Warehouse
@@ -31,9 +31,10 @@ from closebell.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 CLUSTERED_FILE_BYTES = 128 << 20
-STATISTICS = "table_statistics"
 SKIPPED = "skipped"
 
+_CLEANED_MARK = "partitions_without_duplicates"
+
 
 @dataclass(frozen=True)
 class Findings:
@@ -71,7 +72,8 @@ def run_maintenance(
 ) -> MaintenanceReport:
     """Inspect the warehouse, delete expired and duplicate facts if ``clean``, then compact and refresh.
 
-    Each step commits on its own and can be repeated, so a rerun finishes what a stopped run began.
+    Each step commits on its own and can be repeated, so a rerun finishes what a stopped run began. Duplicates are
+    sought only in the years that changed since the last cleaning, and statistics are taken only of new folders.
     """
     found, duplicates = _inspect(store, as_of, retain_years)
     if clean:
@@ -84,6 +86,8 @@ def run_maintenance(
         "cleaning": f"deleted {deletion}" if clean else f"dry run: would delete {deletion}",
         "compaction": SKIPPED if skip_compaction else _compaction_step(store),
     }
+    if clean:
+        _note_cleaned(store)
     rows_after, steps["statistics"], steps["summaries"] = run_together(
         store.spark,
         store.read(FACTS.name).count,
@@ -109,7 +113,8 @@ def apply_retention(store: Store, as_of: date, years: int = upkeep.RETAIN_YEARS)
     if doomed:
         touched, untouched = store.split(table, expired)
         retained = partial(upkeep.retained_facts, as_of=as_of, years=years)
-        store.commit(untouched.plus(rewrite_facts(store, touched, retained)) if touched.paths else untouched)
+        rewritten = [rewrite_facts(store, touched, retained)] if touched.paths else []
+        commit_rewritten(store, untouched.plus(*rewritten))
     return doomed
 
 
@@ -118,11 +123,13 @@ def remove_duplicates(store: Store, batch_files: int = BATCH_FILES) -> int:
     """Delete all but the first-loaded fact of each stock and date, and return how many went.
 
     Only files that hold a duplicate are rewritten, ``batch_files`` at a time and with a commit after each batch, so a
-    run that stops keeps what it has done. A table without duplicates is read once, for two of its columns.
+    run that stops keeps what it has done. A table without duplicates is read once, for two of its columns, and a year
+    that hasn't changed since the last cleaning is not read at all.
     """
-    groups = materialize(upkeep.duplicate_groups(store.read(FACTS.name)))
+    groups = materialize(upkeep.duplicate_groups(store.read(_facts_to_clean(store))))
     if surplus := groups.agg(F.sum(F.col("cnt") - 1)).first()[0]:
         _delete_facts(store, groups, date.min, batch_files)
+    _note_cleaned(store)
     return surplus or 0
 
 
@@ -131,7 +138,7 @@ def lay_out_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> Non
     """Rewrite all facts so that a filter on dates, heavy volume, a stock, sector, tier or country reads few of them."""
     facts = store.read(FACTS.name)
     slices = max(store.spark.sparkContext.defaultParallelism, math.ceil(estimated_bytes(facts) / target_bytes))
-    store.commit(write_facts(store, facts, slices))
+    commit_rewritten(store, write_facts(store, facts, slices))
 
 
 def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> None:
@@ -140,15 +147,6 @@ def cluster_facts(store: Store, target_bytes: int = CLUSTERED_FILE_BYTES) -> Non
     refresh_statistics(store, [FACTS])
 
 
-def refresh_statistics(store: Store, tables: Sequence[TableSchema] = schemas.STAR) -> None:
-    """Replace the stored column statistics of ``tables``."""
-    statistics = housekeeping.table_statistics(Warehouse.of(store), tables)
-    if STATISTICS in store.tables:
-        others = store.read(STATISTICS).where(~F.col("table_name").isin(*(schema.name for schema in tables)))
-        statistics = statistics.union(others)
-    store.commit(store.write(STATISTICS, statistics.hint("rebalance")))
-
-
 def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, DataFrame]:
     """The findings, and the groups of duplicates behind them for a deletion to reuse."""
     wh = Warehouse.of(store)
@@ -158,7 +156,7 @@ def _inspect(store: Store, as_of: date, retain_years: int) -> tuple[Findings, Da
         lambda: housekeeping.superseded_storage(store).first(),
         lambda: housekeeping.fact_coverage(wh).first(),
         lambda: housekeeping.retention_preview(wh, as_of, retain_years).first(),
-        lambda: materialize(upkeep.duplicate_groups(wh.facts)),
+        lambda: materialize(upkeep.duplicate_groups(store.read(_facts_to_clean(store)))),
     )
     for table in storage:
         log.info("%s: %d rows, %d bytes", table.table_name, table.row_count, table.size_bytes)
@@ -194,11 +192,34 @@ def _split_at_year(store: Store, cutoff: date) -> tuple[Table, Table]:
     return old, rest if old.paths else table
 
 
+def _facts_to_clean(store: Store, cutoff: date = date.min) -> Table:
+    """The partitions that may have gained a duplicate since the last cleaning, and that of the ``cutoff``.
+
+    The facts of a stock-day share a year, so an unchanged year stays clean. Loose files can hold any day: they are
+    looked at beside every year, and if they have changed themselves, so are all years.
+    """
+    table, cleaned = store.table(FACTS.name), store.mark(_CLEANED_MARK) or ()
+    parts = store.partitions(table)
+    changed = {year for year, part in parts.items() if part.fingerprint not in cleaned}
+    if None in changed:
+        return table
+    years = changed | {str(cutoff.year)} if cutoff > date.min else changed
+    wanted = years and years | {None}
+    return replace(table, paths=()).plus(*(part for year, part in parts.items() if year in wanted))
+
+
+def _note_cleaned(store: Store) -> None:
+    states = sorted(part.fingerprint for part in store.partitions(store.table(FACTS.name)).values())
+    if states != store.mark(_CLEANED_MARK):
+        store.commit(marks={_CLEANED_MARK: states})
+
+
 def _delete_facts(store: Store, groups: DataFrame, cutoff: date, batch_files: int = BATCH_FILES) -> None:
     """Delete the later facts of the duplicate ``groups`` and all dated up to ``cutoff``, rewriting each file once."""
-    old_years, table = _split_at_year(store, cutoff)
+    old_years, younger = _split_at_year(store, cutoff)
     if old_years.paths:
-        store.commit(table)
+        commit_rewritten(store, younger)
+    table = _facts_to_clean(store, cutoff)
     firsts = materialize(upkeep.first_facts(store.read(table), groups))
     doomed = F.col("is_duplicate") | dates.on_calendar(last=cutoff)
 
@@ -208,7 +229,7 @@ def _delete_facts(store: Store, groups: DataFrame, cutoff: date, batch_files: in
     files = store.files_with(table, lambda facts: upkeep.mark_duplicates(facts, firsts).where(doomed))
     for paths in _in_batches(files, batch_files):
         touched, rest = store.split_files(store.table(FACTS), paths)
-        store.commit(rest.plus(rewrite_facts(store, touched, survivors)))
+        commit_rewritten(store, rest.plus(rewrite_facts(store, touched, survivors)))
 
 
 def _in_batches(files: DataFrame, size: int) -> Iterator[list[str]]:

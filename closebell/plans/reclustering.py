@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebell.plans.fact_files import write_facts
+from closebell.plans.fact_files import commit_rewritten, write_facts
 from closebell.plans.maintenance import CLUSTERED_FILE_BYTES
 from closebell.plans.sql_tables import followed_by_sql_tables
 from closebell.schemas import FACTS
@@ -69,4 +69,4 @@ def _lay_out(store: Store, partition: str | None, slices: int) -> None:
     parts = store.partitions(table)
     written = write_facts(store, store.read(parts.pop(partition)), slices)
     emptied = replace(table, paths=(), group_rows=table.group_rows or written.group_rows)
-    store.commit(emptied.plus(*parts.values(), written))
+    commit_rewritten(store, emptied.plus(*parts.values(), written))

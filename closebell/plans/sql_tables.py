@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 
 from closebell.operators.dimensions import build_calendar
 from closebell.plans.concurrency import run_together
-from closebell.plans.fact_files import rewrite_facts
+from closebell.plans.fact_files import commit_rewritten, rewrite_facts
+from closebell.plans.statistics import current_statistics
 from closebell.schemas import DATES, FACTS, STAR, TableSchema
 from closebell.sources import filesystem
 from closebell.sources.literals import literal_rows
-from closebell.sources.sql_catalog import SqlDatabase, planner_statistics
+from closebell.sources.sql_catalog import ColumnStatistics, SqlDatabase, TableStatistics, planner_statistics
 from closebell.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ def publish_sql_tables(store: Store, database: str | None = None) -> SqlDatabase
     The tables go into ``database``, by default the one used before or one named after the store. It becomes the
     session's current database, temporary views that would hide its tables are dropped, and cost-based planning is
     switched on. From then on, each job that changes the store brings names and statistics up to date when it ends.
+    A changed dimension is analysed again, while of the facts only the folders that the job wrote are read.
     """
     name = database or store.mark(_DATABASE_MARK) or f"closebell_{hashlib.sha256(store.root.encode()).hexdigest()[:8]}"
     if DATES.name not in store.tables:
@@ -89,12 +91,23 @@ def _follow(store: Store, database: SqlDatabase) -> None:
         if database.state(schema.name) != store.table(schema).fingerprint:
             table = _in_whole_folders(store, store.table(schema))
             locations = {path: year for year, part in store.partitions(table).items() for path in part.paths}
-            database.define(schema, locations, table.fingerprint)
+            database.define(schema, locations, table.fingerprint, _fact_statistics(store) if schema is FACTS else None)
             log.info("published %s with fresh statistics", database.qualified(schema.name))
 
     run_together(store.spark, *(partial(update, schema) for schema in PUBLISHED))
 
 
+def _fact_statistics(store: Store) -> TableStatistics:
+    columns, (size,) = run_together(
+        store.spark,
+        lambda: current_statistics(store, [FACTS]).collect(),
+        store.files(store.table(FACTS)).selectExpr("coalesce(sum(length), 0)").first,
+    )
+    figures = ("row_count", "null_count", "min_value", "max_value", "distinct_estimate")
+    known = {column.column_name: ColumnStatistics(*(column[name] for name in figures)) for column in columns}
+    return TableStatistics(columns[0].row_count, size, known)
+
+
 def _in_whole_folders(store: Store, table: Table) -> Table:
     """A catalog can't name some of a folder's files, so those that a partial rewrite left are written anew."""
     files = [path for path in table.paths if path.endswith(".parquet") and filesystem.is_file(store.spark, path)]
@@ -106,5 +119,5 @@ def _in_whole_folders(store: Store, table: Table) -> Table:
         gathered = rest.plus(rewrite_facts(store, loose, lambda rows: rows))
     else:
         gathered = rest.plus(store.write(table.name, store.read(loose)))
-    store.commit(gathered)
+    commit_rewritten(store, gathered)
     return gathered

@@ -165,17 +165,25 @@ def control_totals(wh: Warehouse) -> DataFrame:
 
 def table_statistics(wh: Warehouse, tables: Sequence[TableSchema] = schemas.STAR) -> DataFrame:
     """Per column, from one pass over its table: rows, nulls, estimated distinct values and the range of numbers."""
+    sketches = (column_sketches(wh.table(schema.name), schema) for schema in tables)
+    return with_estimates(reduce(DataFrame.union, sketches))
+
+
+def column_sketches(rows: DataFrame, schema: TableSchema, *keys: str) -> DataFrame:
+    """The :func:`table_statistics` of each group of ``rows``, with a mergeable ``sketch`` for the distinct values."""
 
     def column_statistics(name: str, kind: str) -> str:
         numeric = kind.endswith("int") or kind.startswith("decimal")
         low, high = (exact.to_scale(f"{end}({name})" if numeric else "null", 4, 28) for end in ("min", "max"))
-        distinct = f"hll_sketch_estimate({distinct_sketch(name, kind)})"
-        return f"'{name}', count(*), count(*) - count({name}), {distinct}, {low}, {high}"
+        return f"'{name}', count(*), count(*) - count({name}), {distinct_sketch(name, kind)}, {low}, {high}"
+
+    columns = ", ".join(column_statistics(name, kind) for name, kind in schema.columns.items())
+    fields = "column_name, row_count, null_count, sketch, min_value, max_value"
+    stacked = rows.groupBy(*keys).agg(F.expr(f"stack({len(schema.columns)}, {columns}) as ({fields})"))
+    return stacked.selectExpr(f"'{schema.name}' as table_name", "*")
 
-    def statistics(schema: TableSchema) -> DataFrame:
-        columns = ", ".join(column_statistics(name, kind) for name, kind in schema.columns.items())
-        fields = "column_name, row_count, null_count, distinct_estimate, min_value, max_value"
-        stacked = wh.table(schema.name).selectExpr(f"stack({len(schema.columns)}, {columns}) as ({fields})")
-        return stacked.selectExpr(f"'{schema.name}' as table_name", "*")
 
-    return reduce(DataFrame.union, map(statistics, tables))
+def with_estimates(sketches: DataFrame) -> DataFrame:
+    """Replace each ``sketch`` by its ``distinct_estimate``."""
+    estimated = sketches.withColumn("sketch", F.hll_sketch_estimate("sketch"))
+    return estimated.withColumnRenamed("sketch", "distinct_estimate")

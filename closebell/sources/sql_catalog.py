@@ -3,8 +3,10 @@
 The catalog only points at the store's folders. It needs no server, and works the same with a metastore.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,21 @@ class ColumnStatistics:
     distinct_estimate: int | None = None
 
 
+@dataclass(frozen=True)
+class TableStatistics:
+    """What is known of a table without analysing it. Extremes are numbers."""
+
+    rows: int
+    size_bytes: int
+    columns: Mapping[str, ColumnStatistics]
+
+    def with_years(self, years: Iterable[str]) -> "TableStatistics":
+        """With the statistics of the partition column, from the years that the table's folders are named for."""
+        values = set(map(int, years))
+        figures = ColumnStatistics(self.rows, 0, min(values), max(values), len(values))
+        return replace(self, columns={**self.columns, PARTITION: figures})
+
+
 def planner_statistics(query: DataFrame) -> dict[str, ColumnStatistics]:
     """What the optimized plan of a query says of each of its columns. Nothing is read."""
     spark, plan = query.sparkSession, query._jdf.queryExecution().optimizedPlan()
@@ -77,22 +94,41 @@ class SqlDatabase:
             raise FileExistsError(f"{self.qualified(table)} exists and is not a published table")
         return properties[_STATE]
 
-    def define(self, schema: TableSchema, locations: Mapping[str, str | None], state: str) -> None:
+    def define(
+        self, schema: TableSchema, locations: Mapping[str, str | None], state: str, known: TableStatistics | None = None
+    ) -> None:
         """Let a name stand for the given folders, or one file, each with its year if it is a partition of the facts.
 
-        The table is analysed in one scan under another name and then takes its place, so no query meets it without
-        statistics. Tables are external: replacing one removes no file.
+        The table gets its statistics under another name and then takes its place, so no query meets it without them.
+        Unless they are ``known``, that takes one scan. Tables are external: replacing one removes no file.
         """
         draft = f"{schema.name}__next"
         self._drop(draft)
         self._create(self.qualified(draft), schema, locations, state)
         # The planner fails on a filter over a timestamp without time zone if it has statistics for that column.
         columns = [name for name, kind in self.spark.table(self.qualified(draft)).dtypes if kind != TIMESTAMP]
-        listed = ", ".join(map(_quoted, columns))
-        self.spark.sql(f"analyze table {self.qualified(draft)} compute statistics for columns {listed}")
+        if known:
+            self._declare(draft, known.with_years(locations.values()) if PARTITION in columns else known, columns)
+        else:
+            listed = ", ".join(map(_quoted, columns))
+            self.spark.sql(f"analyze table {self.qualified(draft)} compute statistics for columns {listed}")
         self._drop(schema.name)
         self.spark.sql(f"alter table {self.qualified(draft)} rename to {self.qualified(schema.name)}")
 
+    def _declare(self, table: str, known: TableStatistics, columns: Collection[str]) -> None:
+        """Record what ``analyze table`` would have found. SQL has no statement for that, so the catalog is called.
+
+        Its argument is built from JSON, since the big integers in it can't be passed from Python.
+        """
+        described = {name: _described(figures) for name, figures in known.columns.items() if name in columns}
+        content = json.dumps({"sizeInBytes": known.size_bytes, "rowCount": known.rows, "colStats": described})
+        jvm, session = self.spark._jvm, self.spark._jsparkSession.sessionState()
+        mapper = getattr(jvm, "com.fasterxml.jackson.databind.ObjectMapper")()
+        mapper.registerModule(getattr(jvm, "com.fasterxml.jackson.module.scala.DefaultScalaModule")())
+        kind = mapper.getTypeFactory().constructFromCanonical("org.apache.spark.sql.catalyst.catalog.CatalogStatistics")
+        statistics = getattr(jvm, "scala.Some")(mapper.readValue(content, kind))
+        session.catalog().alterTableStats(session.sqlParser().parseTableIdentifier(self.qualified(table)), statistics)
+
     def _create(self, name: str, schema: TableSchema, locations: Mapping[str, str | None], state: str) -> None:
         properties = f"tblproperties ('{_STATE}' = {_literal(state)})"
         if list(locations.values()) == [None]:
@@ -118,6 +154,13 @@ class SqlDatabase:
             self.spark.sql(f"drop table {self.qualified(table)}")
 
 
+def _described(figures: ColumnStatistics) -> dict[str, object]:
+    """A column's statistics in the catalog's terms. It parses extremes by their type, so whole ones have no point."""
+    ends = {"min": figures.min_value, "max": figures.max_value}
+    extremes = {end: f"{Decimal(value).normalize():f}" for end, value in ends.items() if value is not None}
+    return {"distinctCount": figures.distinct_estimate, "nullCount": figures.null_count, **extremes}
+
+
 def _value(option):
     return option.get() if option.isDefined() else None
 

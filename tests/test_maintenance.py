@@ -8,6 +8,7 @@ from closebell import Store, Warehouse, schemas
 from closebell.operators import upkeep
 from closebell.plans import maintenance
 from closebell.plans.fact_files import rewrite_facts, write_facts
+from closebell.plans.statistics import STATISTICS
 from closebell.reports import housekeeping
 from closebell.reports.summaries import SUMMARIES
 from closebell.schemas import FACTS
@@ -33,7 +34,7 @@ def test_a_dry_run_refreshes_but_deletes_nothing(store):
     report = maintenance.run_maintenance(store, TODAY)
     assert report.found.rows_to_delete > 0 and report.steps["cleaning"].startswith("dry run")
     assert stored_facts(store) == before
-    assert {*SUMMARIES, maintenance.STATISTICS} <= set(store.tables)
+    assert {*SUMMARIES, STATISTICS.name} <= set(store.tables)
     assert list(report.steps) == ["storage", "duplicates", "cleaning", "compaction", "statistics", "summaries"]
 
 
@@ -56,7 +57,7 @@ def test_cleaning_accounts_for_every_row_and_is_done_in_one_run(store, clustered
 
 
 def test_a_rerun_finishes_a_stopped_cleaning(store):
-    with failing_write(maintenance.STATISTICS):
+    with failing_write(STATISTICS.name):
         maintenance.run_maintenance(store, TODAY, clean=True, skip_summaries=True)
     reopened = Store(store.spark, store.root)
     report = maintenance.run_maintenance(reopened, TODAY, clean=True)
@@ -131,7 +132,7 @@ def test_clustered_facts_let_date_and_stock_filters_skip_most_rows(spark, sample
     store = Store.working_copy(spark, sample)
     before = stored_facts(store)
     maintenance.cluster_facts(store)
-    assert store.read(maintenance.STATISTICS).count() == len(FACTS.columns)
+    assert store.read(STATISTICS.name).count() == len(FACTS.columns)
     maintenance.run_maintenance(store, TODAY, skip_summaries=True)
     assert stored_facts(store) == before
 
