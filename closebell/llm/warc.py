@@ -25,6 +25,8 @@ from closebell.sources.scratch import scratch_table
 
 SPLIT_BYTES = 32 << 20
 COMPRESSION_LEVEL = 3
+# The repeats of one row are written by several tasks, in runs of so many.
+REPEATS_PER_RUN = 100_000
 
 RECORD_COLUMNS = (
     "path string, offset long, length long, record_id string, record_type string, url string, page_id long,"
@@ -46,8 +48,8 @@ def write_warc(
     """Write a record per row to the new ``folder``, one archive per task; return ``path`` and ``records`` of each.
 
     The payload is the html in UTF-8, empty if it is null. Among equal payloads of at least ``min_revisit_bytes``, the
-    page with the smallest id, nulls last and then by URL, is a response, and the others revisit it. A repeated row
-    gives the same record again, id included, and a page of any length is one record. A null URL is written as
+    page with the smallest id, nulls last and then by URL, is a response. All others revisit it, repeats of its own row
+    included, and no two records share an id. A page of any length is one record. A null URL is written as
     ``about:blank``, and spaces and control characters in URLs are percent-encoded. A retried task replaces its own
     archive, and ``_archives/_SUCCESS`` marks the folder complete.
     """
@@ -62,14 +64,7 @@ def write_warc(
         whole_text("url").alias("url"),
         whole_text("html").cast("binary").alias("payload"),
     ).withColumn("sha1", F.unhex(F.sha1("payload")))
-    originals = (
-        rows.where(F.octet_length("payload") >= min_revisit_bytes)
-        .groupBy("sha1")
-        .agg(F.expr("min(struct(page_id is null, page_id, url)) as first"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .selectExpr("sha1", "first.page_id as first_id", "first.url as first_url")
-    )
-    linked = join_lookup(rows, scratch_table(originals, "originals"), ["sha1"], "left", row_id="page_id, url")
+    linked = _with_originals(rows, min_revisit_bytes)
 
     def write(batches: Batches) -> Batches:
         found = (page for batch in bounded_slices(batches, "payload") for page in batch.to_pylist())
@@ -79,7 +74,7 @@ def write_warc(
         path, records = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz", 0
         with create_shared(path) as stream:
             for page in chain([first], found):
-                stream.write(_page_member(page, date))
+                stream.write(_page_member(page, date, f"{path} {records}"))
                 records += 1
         yield pa.record_batch({"path": [path], "records": [records]})
 
@@ -115,13 +110,40 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES, sk
     return map_batches(splits.repartition(tasks), read, RECORD_COLUMNS)
 
 
-def _page_member(page: dict, date: str) -> bytes:
+def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the ``first_id`` and ``first_url`` of a payload that several rows have, and mark one row ``is_original``."""
+    originals = scratch_table(
+        rows.where(F.octet_length("payload") >= min_revisit_bytes)
+        .groupBy("sha1", "page_id", "url")
+        .count()
+        .groupBy("sha1")
+        .agg(F.expr("min(struct(page_id is null, page_id, url, count)) as first"), F.sum("count").alias("copies"))
+        .where("copies > 1")
+        .selectExpr("sha1", "first.page_id as first_id", "first.url as first_url", "first.count as repeats"),
+        "originals",
+    )
+    linked = join_lookup(rows, originals, ["sha1"], "left", row_id="page_id, url")
+    marked = linked.selectExpr("*", "page_id <=> first_id and url <=> first_url as is_original")
+    runs = originals.where("repeats > 1").selectExpr(f"sum(ceil(repeats / {REPEATS_PER_RUN}))").first()[0]
+    if not runs:
+        return marked
+    # Nothing tells the repeats of an original's row apart, so they are merged and then made again under numbers.
+    is_repeated = F.expr("is_original and repeats > 1")
+    start = f"explode(sequence(0L, repeats - 1, {REPEATS_PER_RUN})) as start"
+    number = f"explode(sequence(start, least(start + {REPEATS_PER_RUN}, repeats) - 1)) as number"
+    tasks = min(runs, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = marked.where(is_repeated).distinct().selectExpr("*", start).repartition(tasks, "sha1", "start")
+    return marked.where(~is_repeated).union(dealt.selectExpr("*", number).selectExpr(*linked.columns, "number = 0"))
+
+
+def _page_member(page: dict, date: str, place: str) -> bytes:
+    """An original's id follows from what its revisits know of it. That of any other record includes its ``place``."""
     digest = base64.b32encode(page["sha1"]).decode()
     own, original = (page["page_id"], page["url"]), (page["first_id"], page["first_url"])
-    is_revisit = page["first_url"] is not None and own != original
+    is_revisit = page["first_url"] is not None and not page["is_original"]
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(*own, digest, date),
+        "WARC-Record-ID": _record_id(*own, digest, date, "" if page["is_original"] else place),
         "WARC-Date": date,
         "WARC-Target-URI": _target_uri(page["url"]),
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -140,8 +162,8 @@ def _page_member(page: dict, date: str) -> bytes:
     return record_member(headers, block, COMPRESSION_LEVEL)
 
 
-def _record_id(page_id: int | None, url: str, digest: str, date: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {digest} {date}').urn}>"
+def _record_id(page_id: int | None, url: str, digest: str, date: str, place: str = "") -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{url} {page_id} {digest} {date} {place}').urn}>"
 
 
 def _target_uri(url: str) -> str:

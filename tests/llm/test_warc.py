@@ -8,7 +8,7 @@ from hashlib import sha1
 import pyarrow as pa
 import pytest
 
-from closebell.llm import queries
+from closebell.llm import queries, warc
 from closebell.llm.queries_sql import ARCHIVED_RECORDS
 from closebell.llm.warc import read_warc, write_warc
 from closebell.llm.warc_records import GZIP_MAGIC, Archive, DamagedArchive, record_member
@@ -50,7 +50,7 @@ def test_damage_fails_the_read_or_costs_only_its_record(split):
 def test_odd_pages_make_the_round_trip(spark, as_if_large, tmp_path):
     cases = [
         (7, "http://a.example/7", "<p>é\r\n\r\nWARC/1.1\r\n", None),
-        (7, "http://a.example/7", "<p>é\r\n\r\nWARC/1.1\r\n", None),
+        (7, "http://a.example/7", "<p>é\r\n\r\nWARC/1.1\r\n", 7),
         (None, "http://a.example/", "<p>é\r\n\r\nWARC/1.1\r\n", 7),
         (-(2**63), None, None, None),
         (2, "http://a.example/a b\r\nWARC-Type: x", "", -(2**63)),
@@ -82,6 +82,19 @@ def test_small_payloads_are_not_worth_a_revisit(spark, tmp_path):
     assert kinds == [(1, "response"), (2, "response"), (3, "response"), (4, "revisit")]
 
 
+def test_repeated_rows_give_one_response_and_records_with_ids_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "REPEATS_PER_RUN", 4)
+    pages = 9 * [(1, "u", "long")] + 3 * [(2, "u", "long")] + 2 * [(None, None, "other")] + 2 * [(3, "u", "ab")]
+    archives = write_warc(table(spark, COLUMNS, pages), str(tmp_path / "archives"), min_revisit_bytes=3).collect()
+    records = read_warc(spark, str(tmp_path / "archives")).collect()
+    responses = [record for record in records if record.record_type == "response"]
+    assert len({record.record_id for record in records}) == len(records) == len(pages)
+    assert sorted(record.payload for record in responses) == [b"ab", b"ab", b"long", b"other"]
+    plain = b"".join(gzip.open(archive.path.removeprefix("file:")).read() for archive in archives)
+    revisits = {record.page_id: plain.count(f"WARC-Refers-To: {record.record_id}".encode()) for record in responses}
+    assert revisits == {1: 11, None: 1, 3: 0}
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(table(spark, COLUMNS, []), str(tmp_path / "archives")).collect() == []
     assert read_warc(spark, str(tmp_path / "archives")).collect() == []
