@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from operator import itemgetter
 
 import ahocorasick
@@ -27,6 +28,10 @@ from closebell.sources.scratch import scratch_table
 
 # Items are searched in blocks of so many bytes plus one item, which bounds the automaton to a few hundred megabytes.
 BLOCK_BYTES = 8 << 20
+# The terms that most items hold, up to so many, are scored for several texts at once. No matrix has more cells.
+COMMON_TERMS = 128
+TEXTS_AT_ONCE = 64
+MATRIX_CELLS = 1 << 22
 # A task prunes its candidates whenever so many have gathered.
 PENDING_HITS = 1 << 16
 # The best hits of so many tasks are merged first, so that no item's candidates all meet in one task.
@@ -57,7 +62,11 @@ class Bm25:
 
 
 class TermAutomaton:
-    """Finds the terms of some items in any text, and knows which items hold each."""
+    """Finds the terms of some items in any text, and knows which items hold each.
+
+    A few common terms make most of the matches between texts and items. Each has a row of a matrix, which marks its
+    items. All others share a last row of zeros and have a list of their items instead.
+    """
 
     def __init__(self, item_ids: pa.Array, texts: Sequence[str]):
         holders: dict[bytes, list[int]] = {}
@@ -65,8 +74,15 @@ class TermAutomaton:
             for term in dict.fromkeys(text.encode().translate(_FOLDED).split()):
                 holders.setdefault(term, []).append(item)
         self.item_ids, self.terms = item_ids, len(holders)
-        self._starts = offsets_of(np.fromiter(map(len, holders.values()), np.int64))
-        self._items = np.fromiter((item for items in holders.values() for item in items), np.intp)
+        lists, max_rows = list(holders.values()), max(MATRIX_CELLS // max(len(texts), 1), 1)
+        self.texts_at_once = min(TEXTS_AT_ONCE, max_rows)
+        common = np.argsort([-len(items) for items in lists], kind="stable")[: min(COMMON_TERMS, max_rows - 1)]
+        self._matrix, self._matrix_rows = np.zeros((len(common) + 1, len(texts))), np.full(self.terms, len(common))
+        for row, term in enumerate(common):
+            self._matrix[row, lists[term]] = 1
+            self._matrix_rows[term], lists[term] = row, []
+        self._starts = offsets_of(np.fromiter(map(len, lists), np.int64))
+        self._items = np.fromiter((item for items in lists for item in items), np.intp)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, term in enumerate(holders):
             self._automaton.add_word(f" {term.decode('latin-1')} ", number)
@@ -80,14 +96,20 @@ class TermAutomaton:
         terms, occurrences = np.unique(np.fromiter(map(itemgetter(1), matches), np.int32), return_counts=True)
         return terms, occurrences, int(np.count_nonzero(blank[:-1] > blank[1:]))
 
-    def sum_by_item(self, terms: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-        """For every item, the sum of the ``amounts`` of those ``terms`` that it holds."""
-        starts = self._starts[terms]
-        sizes = self._starts[terms + 1] - starts
-        places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        sums = np.zeros(len(self.item_ids), np.int64)
-        np.add.at(sums, self._items[places + np.arange(len(places))], np.repeat(amounts, sizes))
-        return sums
+    def sums_by_item(self, terms: Sequence[np.ndarray], amounts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each of some texts, and in it for every item, the sum of the ``amounts`` of the ``terms`` that it holds.
+
+        The common terms of all the texts take one product of matrices, which is exact for sums of up to 53 bits.
+        """
+        weights = np.zeros((len(terms), len(self._matrix)))
+        for row, own_terms, own_amounts in zip(weights, terms, amounts):
+            row[self._matrix_rows[own_terms]] = own_amounts
+        for common, own_terms, own_amounts in zip(weights @ self._matrix, terms, amounts):
+            sums, starts = common.astype(np.int64), self._starts[own_terms]
+            sizes = self._starts[own_terms + 1] - starts
+            places = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+            np.add.at(sums, self._items[places + np.arange(len(places))], np.repeat(own_amounts, sizes))
+            yield sums
 
 
 def search_documents(
@@ -154,15 +176,21 @@ def _best_of_each_task(corpus: DataFrame, shared: Broadcast, counts: np.ndarray,
     *holders, documents, total_length = counts.tolist()
     weights = np.array([ranking.weight(documents, count) for count in holders], np.int32)
 
-    def search(batches: Batches) -> Batches:
-        automaton = shared.value
-        leaders = _Leaders(len(automaton.item_ids), top)
+    def matches(batches: Batches) -> Iterator[tuple[int | None, np.ndarray, np.ndarray]]:
         for batch in bounded_slices(batches, "text"):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), _encoded_texts(batch)):
-                terms, occurrences, length = automaton.scan(text)
+                terms, occurrences, length = shared.value.scan(text)
                 if len(terms):
                     amounts = weights[terms] * ranking.saturated(occurrences, length, documents, total_length)
-                    leaders.offer(doc_id, automaton.sum_by_item(terms, amounts))
+                    yield doc_id, terms, amounts
+
+    def search(batches: Batches) -> Batches:
+        automaton = shared.value
+        leaders = _Leaders(len(automaton.item_ids), top)
+        for group in batched(matches(batches), automaton.texts_at_once):
+            doc_ids, terms, amounts = zip(*group)
+            for doc_id, scores in zip(doc_ids, automaton.sums_by_item(terms, amounts)):
+                leaders.offer(doc_id, scores)
         best = leaders.pruned()
         yield from best.set_column(0, "item_id", automaton.item_ids.take(best["item"])).to_batches()
 

@@ -51,6 +51,20 @@ def test_the_automaton_counts_whole_terms_only(item, text):
     assert length == counts.total()
 
 
+@pytest.mark.parametrize("cells", [1, 400, lexical_search.MATRIX_CELLS])
+def test_sums_are_exact_however_many_terms_the_matrix_takes(monkeypatch, cells):
+    monkeypatch.setattr(lexical_search, "MATRIX_CELLS", cells)
+    draw = np.random.default_rng(0)
+    items = [" ".join(f"t{term}" for term in draw.zipf(1.2, size)) for size in range(40)]
+    vocabulary = list(dict.fromkeys(" ".join(items).split()))
+    holds = np.array([[term in item.split() for item in items] for term in vocabulary], np.int64)
+    terms = [np.flatnonzero(draw.random(len(vocabulary)) < share) for share in (0, 0.1, 0.5, 1)]
+    amounts = [draw.integers(1 << 36, size=len(own)) for own in terms]
+    found = TermAutomaton(pa.array(range(len(items))), items).sums_by_item(terms, amounts)
+    assert len(vocabulary) > lexical_search.COMMON_TERMS
+    assert [sums.tolist() for sums in found] == [(each @ holds[own]).tolist() for own, each in zip(terms, amounts)]
+
+
 @pytest.mark.parametrize("block_bytes", [lexical_search.BLOCK_BYTES, 12_000])
 def test_odd_rows_and_ties_equal_brute_force_in_any_blocks(spark, as_if_large, block_bytes):
     tied = [(doc_id, "a tied text") for doc_id in (None, 58, 57, 56)] + [(n, prose(7, 30)) for n in range(70, 60, -1)]
