@@ -3,7 +3,7 @@
 A price line states three measures that follow from its prices: change, return and spread. They serve as a checksum.
 Every way of dealing a line's pieces into the nine measures is tried, and the line is repaired only if exactly one of
 them adds up. A line is taken to have one kind of damage: surplus commas or missing ones, but not both. All of this
-happens within the row, in array functions, so nothing is shuffled.
+happens within the row, so nothing is shuffled. The search is slow, so it is kept for lines whose commas leave a choice.
 """
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,8 @@ _LEADING = len(_CELLS) - len(MEASURE_CELLS)
 # Into how many pieces separators can cut a number that fits its column. This bounds the readings of any line.
 _MOST_PIECES = {cell: 3 for cell in MEASURE_CELLS} | {"volume": 7, "daily_return_pct": 2}
 _GROUPED = r"\A[+-]?[1-9][0-9]{0,2}(?:,[0-9]{3})+(?:\.[0-9]*)?\z"
+# A comma can only be a thousands separator if three digits follow it and a piece of at most three comes before it.
+_POSSIBLE_SEPARATOR = r",(?=[0-9]{3}(?![^.,]))(?<=(?:\A|,)[+-]?[0-9]{1,3},)"
 # No writer starts a number like this, but a piece that a separator cut off can.
 _ZERO_PADDED = r"\A0[0-9]"
 
@@ -43,24 +45,23 @@ def repair_lines(records: DataFrame) -> DataFrame:
     skipped in each of its lines. A record without any text gives one unconfirmed row.
     """
     texts = r"""filter(split(raw_text, r'[\r\n]+'), line -> btrim(line, '"') != '')"""
+    is_one_line = r"""not (contains(raw_text, '\n') or contains(raw_text, '\r') or left(raw_text, 1) in ('', '"'))"""
     lines = records.selectExpr(
         "file",
         "record_id",
         f"greatest({count_cells('raw_text')} - cell_count, 0) as stamps",
-        f"posexplode_outer({texts}) as (place, line_text)",
-    )
+        f"if({is_one_line}, array(raw_text), {texts}) as texts",
+    ).selectExpr("* except (texts)", "posexplode_outer(texts) as (place, line_text)")
     origin = ("file", "record_id", "line_number", "line_text")
-    is_sound = f"not contains(line_text, '\"') and size(split(line_text, ',')) = stamps + {len(_CELLS)}"
+    is_sound = f"not contains(line_text, '\"') and {count_cells('line_text')} = stamps + {len(_CELLS)}"
     tidied = f"if({is_sound}, line_text, trim(trailing ',' from replace(line_text, '\"')))"
     cut = cells.select_once(
         lines.selectExpr("*", "place + 1 as line_number"),
         *origin,
         f"place > 0 and {is_sound} as is_freed",
-        f"slice(split({tidied}, ','), stamps + 1, length(line_text) + 1) as pieces",
+        f"slice(split({tidied}, ','), stamps + 1, octet_length(line_text) + 1) as pieces",
     )
-    confirmed = f"array_distinct(filter({_readings('pieces')}, reading -> {_adds_up('reading')}))"
-    readings = f"if(is_freed, array(pieces), {confirmed}) as readings"
-    read = cells.select_once(cut, *origin, "is_freed", "size(pieces) as found", readings)
+    read = cells.select_once(_with_readings(cut), *origin, "is_freed", "size(pieces) as found", "readings")
     repair = f"""
         case when is_freed then '{FREED}'
              when array_size(readings) > 1 then '{AMBIGUOUS}'
@@ -74,6 +75,35 @@ def repair_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_readings(lines: DataFrame) -> DataFrame:
+    """Each line with the distinct ``readings`` of its ``pieces`` that add up; a freed line is read as it stands.
+
+    If joining at every possible separator leaves nine measures, no other reading has so few, and if it leaves more,
+    there is none at all. Only lines that then have fewer are searched.
+    """
+    # No line holds a line break, so one can stand for the separators while the other commas are split at.
+    measures = f"array_join(slice(pieces, {_LEADING + 1}, size(pieces)), ',')"
+    joined = rf"split(regexp_replace({measures}, r'{_POSSIBLE_SEPARATOR}', '\n'), ',')"
+    are_numbers = " and ".join(
+        rf"""(not contains(get(joined, {place}), '\n') or replace(get(joined, {place}), '\n', ',') rlike r'{_GROUPED}'
+            and size(split(get(joined, {place}), '\n')) <= {most})"""
+        for place, most in enumerate(_MOST_PIECES.values())
+    )
+    leading = (f"get(pieces, {place})" for place in range(_LEADING))
+    numbers = (rf"replace(get(joined, {place}), '\n')" for place in range(len(MEASURE_CELLS)))
+    only = f"if(size(joined) = {len(MEASURE_CELLS)} and {are_numbers}, array({', '.join([*leading, *numbers])}), null)"
+    searched = f"array_distinct(filter({_readings('pieces')}, reading -> {_adds_up('reading')}))"
+    readings = f"""
+        case when is_freed then array(pieces)
+             when array_size(joined) < {len(MEASURE_CELLS)} then {searched}
+             when {_adds_up("only_reading")} then array(only_reading) end"""
+    return (
+        lines.selectExpr("*", f"{joined} as joined")
+        .selectExpr("*", f"{only} as only_reading")
+        .selectExpr(*lines.columns, f"{readings} as readings")
+    )
+
+
 def _readings(pieces: str) -> str:
     """All lists of eleven cells that the pieces make: by joining some if they are too many, else by adding empty ones.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closebell.functions import dates
 from closebell.operators import facts, repair, upkeep
+from closebell.operators.key_filter import KeyFilter
 from closebell.operators.ordering import with_position
 from closebell.operators.skew import join_lookup, spread_if_small
 from closebell.plans.concurrency import run_together
@@ -22,7 +23,16 @@ from closebell.plans.delivery import check_delivery
 from closebell.plans.fact_files import highest_keys, write_facts
 from closebell.plans.screening import SOURCES
 from closebell.plans.sql_tables import followed_by_sql_tables
-from closebell.schemas import FACTS, MALFORMED_RECORDS, MEASURES, PRICE_LINES, RECORD_REPAIRS, STOCK_DAY, STOCKS
+from closebell.schemas import (
+    FACTS,
+    MALFORMED_RECORDS,
+    MEASURES,
+    PRICE_LINES,
+    RECORD_REPAIRS,
+    STOCK_DAY,
+    STOCK_KEYS,
+    STOCKS,
+)
 from closebell.sources.scratch import scratch_table
 from closebell.sources.store import Store
 
@@ -32,6 +42,7 @@ LOADED = "loaded"
 UNREPAIRED = "unrepaired"
 
 _ORDER = ("record_id", "file", "line_number", "line_text")
+_FACT_KEYS = ("line_id", *STOCK_KEYS)
 
 
 @followed_by_sql_tables
@@ -51,19 +62,20 @@ def repair_records(store: Store, as_of: date, retain_years: int = upkeep.RETAIN_
     repaired = scratch_table(repair.repair_lines(spread_if_small(records, "record_id")), "repairs")
     lines, carried = with_position(repaired, _ORDER, "line_id"), [*_ORDER, "repair"]
     delivery, keys = run_together(
-        store.spark, lambda: check_delivery(lines, store.read(STOCKS.name), keep=carried), lambda: highest_keys(store)
+        store.spark,
+        lambda: check_delivery(lines, store.read(STOCKS.name), keep=carried, profiled=False),
+        lambda: highest_keys(store),
     )
-    judged = scratch_table(_with_status(store, delivery.accepted, as_of, retain_years), "repaired-bars")
+    judged = _with_status(store, delivery.accepted, as_of, retain_years)
     is_loaded, offset = F.col("status") == LOADED, delivery.key_offset(keys)
     refusal = F.when(F.col("repair").isin(repair.AMBIGUOUS, repair.UNCONFIRMED), UNREPAIRED).otherwise(F.col("reason"))
-    loadable = RECORD_REPAIRS.conform(judged.withColumn("price_key", F.when(is_loaded, F.col("line_id") + offset)))
-    refused = RECORD_REPAIRS.conform(delivery.rejected.withColumn("status", refusal))
-    recovered = facts.build_facts(judged.where(is_loaded), dates.now(), offset)
-    added, report = run_together(
-        store.spark,
-        lambda: write_facts(store, recovered),
-        lambda: store.write(RECORD_REPAIRS.name, loadable.union(refused)),
-    )
+    loadable = judged.withColumn("price_key", F.when(is_loaded, F.col("line_id") + offset))
+    refused = delivery.rejected.withColumn("status", refusal)
+    # The report's files also hold the keys that the facts need, so that the lines are written once for both.
+    outcomes = RECORD_REPAIRS.conform(loadable, *_FACT_KEYS).union(RECORD_REPAIRS.conform(refused, *_FACT_KEYS))
+    written = store.write(RECORD_REPAIRS.name, outcomes)
+    added = write_facts(store, facts.build_facts(store.read(written).where(is_loaded), dates.now(), offset))
+    report = replace(written, ddl=RECORD_REPAIRS.ddl)
     counts = Counter(dict(store.read(report).groupBy("status").count().collect()))
     grown = store.appended(added if counts[LOADED] else replace(added, paths=()))
     store.commit(grown, report, marks=(delivery.keys_after(keys) if counts[LOADED] else keys).mark(grown))
@@ -90,7 +102,12 @@ def _with_status(store: Store, bars: DataFrame, as_of: date, retain_years: int)
 
 
 def _stored_days(store: Store, days: DataFrame) -> DataFrame:
-    """Those ``days`` of current versions on which any version of the same symbol has a fact. No other day is read."""
-    stored = upkeep.on_days_of(store.read(FACTS), days, "date_key").select(*STOCK_DAY).distinct()
+    """Days of current versions on which any version of the same symbol has a fact, with all such among ``days``.
+
+    No other date is read, and few facts of other stocks are shuffled.
+    """
     successors = facts.rekey_targets(store.read(STOCKS.name)).select("stock_key", "_stock_key")
+    asked = days.selectExpr("stock_key as _stock_key", "date_key").join(successors, "_stock_key")
+    dated = upkeep.on_days_of(store.read(FACTS), days, "date_key").select(*STOCK_DAY)
+    stored = KeyFilter.of(asked, STOCK_DAY).candidates(dated).distinct()
     return stored.join(successors, "stock_key").selectExpr("_stock_key as stock_key", "date_key").distinct()

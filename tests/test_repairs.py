@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import pytest
 
@@ -15,7 +16,8 @@ from closebell.plans.screening import screen_files
 from closebell.schemas import FACTS, MALFORMED_RECORDS, RECORD_REPAIRS, STAGED_PRICES
 from closebell.sources.csv_files import read_prices_csv
 from closebell.sources.literals import literal_rows
-from tests.support import AS_IF_LARGE, TODAY, bag, fact, failing_write, rows, settings, stock, write_tables
+from closebell.sources.scratch import materialize
+from tests.support import AS_IF_LARGE, TODAY, bag, fact, failing_write, rows, settings, stock, work_done, write_tables
 from tests.test_screening import landed
 
 
@@ -99,6 +101,43 @@ def test_repairs_equal_brute_force_and_never_change_a_price_or_volume(spark):
             assert (repair, cells) == ("ambiguous" if readings else "unconfirmed", None), text
 
 
+def test_a_line_whose_commas_leave_no_choice_is_not_searched(spark):
+    cases = {
+        "10,12,9,11,10.5,1,234,567,1,10,3": ("rejoined", "10,12,9,11,10.5,1234567,1,10,3"),
+        "1,000.5,1,002,1,1,000.5,8,7,0,0,1,001": ("rejoined", "1000.5,1002,1,1000.5,8,7,0,0,1001"),
+        "10,12,9,11,11,1000,1,10,3,,": ("tidied", "10,12,9,11,11,1000,1,10,3"),
+        "10,12,9,11,10.5,1,234,2,10,3": ("unconfirmed", None),
+        "10,12,9,11,10.5,1,23,1,10,3": ("unconfirmed", None),
+    }
+    failing_search = "if(size(pieces) > 0, raise_error('searched'), array(pieces))"
+    with patch("closebell.operators.repair._readings", return_value=failing_search):
+        assert repaired(spark, list(cases)) == list(cases.values())
+
+
+def test_oddly_grouped_numbers_are_read_as_brute_force_reads_them(spark):
+    pieces = ["1", "-12", "0", "012", "123", "1234", "000", "123.5", "123.", ""]
+    numbers = [",".join(chosen) for count in (2, 3) for chosen in product(pieces, repeat=count)]
+    numbers += ["1" + ",234" * groups for groups in range(3, 9)]
+    places = ("10,12,9,11,{},7,1,10,3", "10,12,9,11,9.5,{},1,10,3")
+    texts = [place.format(number) for place in places for number in numbers]
+    for text, (repair, cells) in zip(texts, repaired(spark, texts), strict=True):
+        readings = readings_by_brute_force(text.split(","))
+        refusal = ("ambiguous" if readings else "unconfirmed", None)
+        assert (repair, cells) == (("rejoined", *readings) if len(readings) == 1 else refusal), text
+
+
+def test_neither_the_first_malformed_records_nor_the_facts_of_other_stocks_are_shuffled(spark, tmp_path):
+    stored = [fact(key, key, 20260504) for key in range(1, 2001)]
+    store = Store(spark, write_tables(tmp_path / "store", dim_stock=[stock(1, "AAA")], fact_stock_prices=stored))
+    records = read_prices_csv(spark, landed(tmp_path / "prices", STAGED_PRICES.columns, line(), line(day="2026-05-01")))
+    records = materialize(records)
+    with work_done(spark) as screening:
+        screen_files(store, records)
+    with work_done(spark) as repairing:
+        assert repair_records(store, TODAY) == {"already_stored": 1, "loaded": 1}
+    assert screening["shuffled"] == 0 and repairing["shuffled"] < len(stored) / 10
+
+
 def test_lines_are_freed_from_an_open_quote_past_the_cells_that_number_them(spark):
     text = "\r\n".join([f"7,{line(volume='\"1')}", "", "8,BBB,2026-05-04,1,1,1,1,,2,,,", f"9,{line('CCC')}"])
     records = [{"record_id": 7, "cell_count": 8, "raw_text": text}, {"record_id": 8}]
