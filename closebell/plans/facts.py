@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebell.functions import dates
 from closebell.operators import facts, upkeep
+from closebell.operators.key_filter import KeyFilter
 from closebell.operators.staging import ROW_TARGET
 from closebell.plans.concurrency import run_together
 from closebell.plans.delivery import Delivery, check_delivery
@@ -16,9 +17,9 @@ from closebell.plans.fact_files import HighestKeys, highest_keys, rewrite_facts,
 from closebell.plans.quarantine import extend_quarantine
 from closebell.plans.screening import set_aside
 from closebell.plans.sql_tables import followed_by_sql_tables
-from closebell.schemas import FACTS, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
+from closebell.schemas import FACTS, QUARANTINE, RUN_LOG, STOCK_DAY, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
-from closebell.sources.scratch import materialize
+from closebell.sources.scratch import materialize, scratch_table
 from closebell.sources.store import Change, Store, Table
 
 log = logging.getLogger(__name__)
@@ -115,21 +116,24 @@ def upsert_bars(store: Store, lines: DataFrame) -> DataFrame:
     """Merge new, late and corrected bars into the facts, rewriting only the files that hold one of their days.
 
     Returns every fact afterwards with the ``action`` taken on it. Merging the same lines again changes no value.
+    Only the facts that may have a bar are shuffled; the others go straight from their old file to a new one.
     """
     now = dates.now()
     delivery, keys = receive(store, lines)
-    latest = materialize(facts.latest_bars(delivery.accepted))
+    latest = scratch_table(facts.latest_bars(delivery.accepted), "latest-bars")
+    days = KeyFilter.of(latest, STOCK_DAY)
     touched, untouched = store.split(
-        store.table(FACTS), lambda stored: facts.facts_of(upkeep.on_days_of(stored, latest, "date_key"), latest)
+        store.table(FACTS),
+        lambda stored: facts.facts_of(days.candidates(upkeep.on_days_of(stored, latest, "date_key")), latest),
     )
 
     def insert() -> Table:
-        missing = facts.missing_facts(store.read(touched), latest, delivery.key_offset(keys), now)
+        missing = facts.missing_facts(store.read(touched), latest, delivery.key_offset(keys), now, days)
         return write_facts(store, missing, figures=delivery.layout_figures)
 
     overwritten, inserted, quarantine, malformed = run_together(
         store.spark,
-        lambda: rewrite_facts(store, touched, lambda stored: facts.overwrite_facts(stored, latest, now)),
+        lambda: rewrite_facts(store, touched, lambda stored: facts.overwrite_facts(stored, latest, now, days)),
         insert,
         lambda: extend_quarantine(store, delivery),
         lambda: malformed_records(store, delivery),

@@ -16,6 +16,7 @@ from closebell.reports import analytics, dashboard, monthly_bars
 from closebell.schemas import COMPANY_LINES, FACTS, MEASURES, PRICE_LINES, QUARANTINE, RUN_LOG, STOCKS, UNKNOWN_SYMBOLS
 from closebell.sources.literals import literal_rows
 from tests.support import (
+    AS_IF_LARGE,
     TODAY,
     bag,
     company_line,
@@ -23,6 +24,7 @@ from tests.support import (
     failing_write,
     price_line,
     rows,
+    settings,
     stock,
     work_done,
     write_tables,
@@ -165,6 +167,19 @@ def test_a_merge_rewrites_only_the_files_it_must(store):
     assert store.read(QUARANTINE).count() == 2
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_few_of_the_facts_it_keeps(spark, tmp_path):
+    stored = [fact(key, key, 20240102) for key in range(1, 3001)] + [fact(3001, 1, 20240102, volume=5)]
+    store = Store(spark, write_tables(tmp_path, dim_stock=[stock(1, "AAA")], fact_stock_prices=stored))
+    landed = lines(store, price_line(1, "AAA", "2024-01-02"), price_line(2, "AAA", "2024-01-03"))
+    with settings(spark, AS_IF_LARGE), work_done(spark) as work:
+        merged = facts.upsert_bars(store, landed)
+    assert work["shuffled"] < len(stored) / 10
+    changed = {1: "unchanged", 3001: "updated", 3003: "inserted"}
+    assert rows(merged.orderBy("price_key"), "price_key", "action") == [
+        (key, changed.get(key, "kept")) for key in (*range(1, 3002), 3003)
+    ]
+
+
 def test_merging_again_changes_no_value(spark, awkward):
     store = Store.working_copy(spark, awkward)
     facts.upsert_bars(store, store.read(PRICE_LINES))
