@@ -185,7 +185,14 @@ def work_done(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     engine, tracker = context._jsc.sc(), context.statusTracker()
     engine.listenerBus().waitUntilEmpty()
-    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+    stages = set()
+    for job in tracker.getJobIdsForGroup(group):
+        planned = list(tracker.getJobInfo(job).stageIds)
+        known = [number for number in planned if tracker.getStageInfo(number)]
+        # A long session forgets skipped stages first, however recent. They did no work, but no other may be missing.
+        assert len(planned) - len(known) <= engine.statusStore().job(job).numSkippedStages()
+        stages.update(known)
+    for number in stages:
         stage = engine.statusStore().lastStageAttempt(number)
         totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
 
